@@ -12,14 +12,17 @@ import numpy as np
 import pyarrow as pa
 
 from semblance.functions.arrow import from_pairs, repeat_with_index
-from semblance.neighbors.metrics import Metric, row_dots
+from semblance.neighbors.cells import Pairs
+from semblance.neighbors.metrics import SINGLE_ROUNDING, SINGLE_UNDERFLOW, Metric, row_dots
+from semblance.neighbors.sketch import Sketch
 
 NEIGHBORS_TYPE = "array<struct<distance: double, neighbor_id: bigint>>"
 
-_PRODUCT_COLUMNS = 4096
-_PRODUCT_ELEMENTS = 1 << 20
+_PRODUCT_COLUMNS = 1024
+_PRODUCT_ELEMENTS = 1 << 19
 _HELD_CANDIDATES = 1 << 20
-_MEASURED_AT_ONCE = 512
+_MEASURED_AT_ONCE = 256
+_SKETCHED_FROM_QUERIES = 1024
 
 
 class Matches(NamedTuple):
@@ -53,72 +56,72 @@ class Matches(NamedTuple):
 class Block:
     """Rows sorted into segments, the units that a query asks to have searched. Equal vectors are held once."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, segments: np.ndarray, metric: Metric):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, segments: np.ndarray, metric: Metric, queries: int):
+        """``queries`` is about how many will search this block."""
         mixer = np.random.default_rng(0).integers(1, 1 << 32, vectors.shape[1], np.uint64)
-        order = np.lexsort((ids, np.einsum("ij,j->i", vectors.view(np.uint32), mixer), segments))
-        vectors, segments = vectors[order], segments[order]
+        fingerprints = np.einsum("ij,j->i", vectors.view(np.uint32), mixer)
+        order = np.lexsort((ids, fingerprints, segments))
+        alike = np.flatnonzero((np.diff(segments[order]) == 0) & (np.diff(fingerprints[order]) == 0))
         is_first = np.ones(len(ids), bool)
-        is_first[1:] = (segments[1:] != segments[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1)
+        is_first[alike + 1] = (vectors[order[alike]] != vectors[order[alike + 1]]).any(axis=1)
         self._metric = metric
         self._ids = ids[order]
         self._first_id = np.append(np.flatnonzero(is_first), len(ids))
-        self._vectors = vectors[is_first]
-        self._segments = segments[is_first]
+        self._vectors = vectors[order[is_first]]
+        self._segments = segments[order[is_first]]
+        self._sketch = Sketch.fit(metric.points(self._vectors)) if queries >= _SKETCHED_FROM_QUERIES else None
 
-    def search(
-        self, vectors: np.ndarray, k: np.ndarray, visits: tuple[np.ndarray, np.ndarray], radius: np.ndarray
-    ) -> Matches:
+    def search(self, vectors: np.ndarray, k: np.ndarray, visits: Pairs, radius: np.ndarray) -> Matches:
         """Each query's ``k`` nearest rows in the segments it visits; rows beyond its ``radius`` may be left out.
 
         ``visits`` pairs positions in ``vectors`` with segments.
         """
         limit = self._metric.point_radius(radius) ** 2
-        points = self._metric.points(vectors, asking=True)
+        points = _in_safe_precision(self._metric.points(vectors, asking=True))
+        probes = self._sketch.probes(points, limit) if self._sketch and np.isfinite(limit).any() else None
         found, held, held_count = Matches(), [], 0
-        for asking, rows in self._pairings(k, *visits):
-            for candidates in self._candidates(points, k, limit, asking, rows):
-                held.append(candidates)
-                held_count += len(candidates[0])
-                if held_count > _HELD_CANDIDATES:
-                    found, held, held_count = found.merge(self._measure(vectors, k, limit, held), k), [], 0
+        for queries, rows in self._pairings(k, *visits):
+            close = None if probes is None else self._sketch.close_pairs(probes[queries], rows)
+            query, member, least = close or self._candidates(points, k, limit, queries, rows)
+            held.append((queries[query], rows.start + member, least))
+            held_count += len(query)
+            if held_count > _HELD_CANDIDATES:
+                found, held, held_count = found.merge(self._measure(vectors, k, limit, held), k), [], 0
         return found.merge(self._measure(vectors, k, limit, held), k) if held else found
 
     def _pairings(self, k: np.ndarray, queries: np.ndarray, segments: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """Stretches of rows, each with the queries that visit it."""
+        """Queries and a stretch of rows that they visit, few enough for their product to stay in the cache."""
         order = np.lexsort((k[queries], segments))
         visited, starts = np.unique(segments[order], return_index=True)
         firsts, ends = np.searchsorted(self._segments, visited), np.searchsorted(self._segments, visited, "right")
         for asking, first, end in zip(np.split(queries[order], starts[1:]), firsts, ends):
             for start in range(first, end, _PRODUCT_COLUMNS):
-                yield asking, slice(start, min(start + _PRODUCT_COLUMNS, end))
+                stop = min(start + _PRODUCT_COLUMNS, end)
+                step = _PRODUCT_ELEMENTS // max(stop - start, self._vectors.shape[1])
+                yield from ((asking[at : at + step], slice(start, stop)) for at in range(0, len(asking), step))
 
     def _candidates(
-        self, points: np.ndarray, k: np.ndarray, limit: np.ndarray, asking: np.ndarray, rows: slice
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query, row and least possible squared distance of the pairs that may be within ``limit``.
+        self, points: np.ndarray, k: np.ndarray, limit: np.ndarray, queries: np.ndarray, rows: slice
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place in ``queries``, place in ``rows`` and least possible squared distance of pairs within ``limit``.
 
         Lowers ``limit`` in place wherever these rows prove that a query has ``k`` nearer ones.
         """
-        blur = self._metric.point_radius(0.0)
         members = _in_safe_precision(self._metric.points(self._vectors[rows]))
         # Measured from one of the rows, rounding errors scale with the segment and not with the vectors.
         origin = members[len(members) // 2]
-        members = members - origin
-        member_lengths = row_dots(members, members)
-        step = _PRODUCT_ELEMENTS // max(members.shape)
-        for start in range(0, len(asking), step):
-            queries = asking[start : start + step]
-            offsets = _in_safe_precision(points[queries]) - origin
-            lengths = row_dots(offsets, offsets).astype(np.float64)
-            estimates = (-2 * offsets) @ members.T
-            estimates += member_lengths
-            rounding = (members.shape[1] + 8) * float(np.finfo(np.float32).eps)
-            slack, stretch = 3 * rounding * lengths + 1e-35, 1 + 4 * rounding
-            proven = (np.maximum(_kth_bound(estimates, k[queries]) + lengths, 0) + slack) * stretch
-            limit[queries] = np.minimum(limit[queries], (np.sqrt(proven) + blur) ** 2)
-            cut = np.minimum(limit[queries] * stretch + slack - lengths, np.finfo(estimates.dtype).max)
-            query, member = np.divmod(np.flatnonzero(estimates <= cut.astype(estimates.dtype)[:, None]), len(members))
-            yield queries[query], rows.start + member, (estimates[query, member] + (lengths - slack)[query]) / stretch
+        members, offsets = members - origin, points[queries] - origin
+        lengths = row_dots(offsets, offsets).astype(np.float64)
+        estimates = offsets @ (-2 * members).T
+        estimates += row_dots(members, members)
+
+        rounding = (members.shape[1] + 8) * SINGLE_ROUNDING
+        slack, stretch = 3 * rounding * lengths + SINGLE_UNDERFLOW, 1 + 4 * rounding
+        proven = (np.maximum(_kth_bound(estimates, k[queries]) + lengths, 0) + slack) * stretch
+        limit[queries] = np.minimum(limit[queries], (np.sqrt(proven) + self._metric.point_radius(0.0)) ** 2)
+        cut = np.minimum(limit[queries] * stretch + slack - lengths, np.finfo(estimates.dtype).max)
+        query, member = np.divmod(np.flatnonzero(estimates <= cut.astype(estimates.dtype)[:, None]), len(members))
+        return query, member, (estimates[query, member] + (lengths - slack)[query]) / stretch
 
     def _measure(self, vectors: np.ndarray, k: np.ndarray, limit: np.ndarray, held: list[tuple]) -> Matches:
         """Exact distances for the candidates that are still within ``limit``, one entry per id."""

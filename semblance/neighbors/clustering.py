@@ -22,18 +22,22 @@ MAX_SAMPLE = 65_536
 _SAMPLE_PER_CELL = 96
 _SAMPLE_COMPARISONS = 1 << 27
 _SAMPLE_TOLERANCE = 0.01
+_SEARCH_TOLERANCE = 0.2
 _MAX_PASSES = 50
 
 
-def fit_cells(vectors: DataFrame, rows: int, count: int, seed: int, tolerance: float | None) -> Cells:
+def fit_cells(vectors: DataFrame, rows: int, count: int, seed: int, tolerance: float | None = None) -> Cells:
     """At most ``count`` cells for the ``rows`` values of a ``vector`` column.
 
     With a ``tolerance``, passes over the whole table go on until no larger share of the rows is
-    nearer to the mean of another cell than to that of its own.
+    nearer to the mean of another cell than to that of its own. Without one, the cells only have to
+    be good enough to search, and passes are made only if there are too many for the sample to settle.
     """
     points, copies = sample_vectors(vectors, rows, count * _SAMPLE_PER_CELL, count, seed)
     cells, moving = cluster_points(points, count, copies)
-    if tolerance is None or (copies.sum() == rows and moving <= tolerance):
+    sample_suffices = tolerance is None or copies.sum() == rows
+    tolerance = _SEARCH_TOLERANCE if tolerance is None else tolerance
+    if sample_suffices and moving <= tolerance:
         return cells
     _, means = _refit(vectors, cells, None)
     for _ in range(_MAX_PASSES):
@@ -61,15 +65,15 @@ def sample_vectors(vectors: DataFrame, rows: int, size: int, at_least: int, seed
 def cluster_points(points: np.ndarray, count: int, weights: np.ndarray) -> tuple[Cells, float]:
     """Lloyd's iteration on a sample in random order. Also returns the share that one more step would move."""
     cells = Cells(_in_spatial_order(points[:count].astype(np.float64)))
-    home = cells.nearest(points)
-    for _ in range(min(_MAX_PASSES, _SAMPLE_COMPARISONS // (len(points) * len(cells)))):
+    home, moving = cells.nearest(points), 1.0
+    for steps_left in reversed(range(min(_MAX_PASSES, _SAMPLE_COMPARISONS // (len(points) * len(cells))))):
         means = _means(cells, _totals(points, home, len(cells), weights))
         next_home = means.nearest(points)
         moving = weights[next_home != home].sum() / weights.sum()
-        if moving <= _SAMPLE_TOLERANCE:
-            return cells, moving
+        if moving <= _SAMPLE_TOLERANCE or not steps_left:
+            break
         cells, home = means, next_home
-    return cells, 1.0
+    return cells, moving
 
 
 def nearest_cell(spark: SparkSession, cells: Cells, vector: Column | str) -> Column:

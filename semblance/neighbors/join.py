@@ -31,11 +31,10 @@ from semblance.operators.folding import fold_partitions
 from semblance.operators.joins import shuffled
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
+from semblance.session import collectable_bytes
 
 _QUERY_COLUMNS = ["vector", "k", "scopes"]
-_ROUTED_SCHEMA = (
-    "query_no bigint, vector binary, k int, scopes array<int>, radius double, cells array<int>, blocks array<int>"
-)
+_ROUTE = "vector binary, radius double, cells array<int>, blocks array<int>"
 
 # Margins take one number per pair of cells, so this many cells broadcast 32 MB.
 _MAX_CELLS = 2048
@@ -49,10 +48,10 @@ _QUERIES_PER_TASK = 1 << 17
 class Limits:
     """The sizes that choose the plan and bound what a task holds."""
 
-    corpus_broadcast_bytes: int = 128 << 20
+    corpus_broadcast_bytes: int = 256 << 20
     query_broadcast_bytes: int = 16 << 20
     block_bytes: int = 32 << 20
-    cell_rows: int = 512
+    cell_rows: int = 1024
 
 
 class Probing(NamedTuple):
@@ -97,7 +96,7 @@ def nearest_neighbors(
     if not sizes.queries or not sizes.corpus:
         return queries.drop(*_QUERY_COLUMNS).withColumn("neighbors", F.array().cast(NEIGHBORS_TYPE))
     row_bytes = 4 * sizes.dimension + 16
-    corpus_fits = sizes.corpus * row_bytes <= limits.corpus_broadcast_bytes
+    corpus_fits = sizes.corpus * row_bytes <= min(limits.corpus_broadcast_bytes, collectable_bytes(corpus.sparkSession))
     queries_fit = sizes.queries * row_bytes <= limits.query_broadcast_bytes and probing is None
     if queries_fit and (not corpus_fits or 100 * sizes.queries < sizes.corpus):
         return _broadcast_queries(queries, corpus, metric, sizes)
@@ -127,7 +126,7 @@ def _broadcast_corpus(
     else:
         (cells, home), reach = _cut_collected(metric.points(vectors), _cell_count(sizes, limits)), 1.0
     segments = rows["scope"].to_numpy().astype(np.int64) * len(cells) + home
-    shared = context.broadcast((Block(rows["neighbor_id"].to_numpy(), vectors, segments, metric), cells))
+    shared = context.broadcast((Block(rows["neighbor_id"].to_numpy(), vectors, segments, metric, sizes.queries), cells))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,13 +150,15 @@ def _broadcast_corpus(
 def _broadcast_queries(queries: DataFrame, corpus: DataFrame, metric: Metric, sizes: _Sizes) -> DataFrame:
     spark = queries.sparkSession
     asked = queries.toArrow()
-    shared = spark.sparkContext.broadcast((to_matrix(asked["vector"]), asked["k"].to_numpy(), to_pairs(asked["scopes"])))
+    arrays = to_matrix(asked["vector"]), asked["k"].to_numpy(), to_pairs(asked["scopes"])
+    shared = spark.sparkContext.broadcast(arrays)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, k, scopes = shared.value
         found = Matches()
         for batch in batches:
-            block = Block(batch["neighbor_id"].to_numpy(), to_matrix(batch["vector"]), batch["scope"].to_numpy(), metric)
+            ids, segments = batch["neighbor_id"].to_numpy(), batch["scope"].to_numpy()
+            block = Block(ids, to_matrix(batch["vector"]), segments, metric, len(k))
             found = found.merge(block.search(vectors, k, scopes, found.radius(k)), k)
         yield pa.record_batch({"query_no": np.arange(len(k)), "neighbors": found.lists(len(k))})
 
@@ -175,21 +176,23 @@ def _shuffle_by_cell(
     tiles = TiledCorpus(corpus, len(probing.cells), sizes.largest_k, block_rows, metric)
     shared = queries.sparkSession.sparkContext.broadcast((probing, tiles.placement))
 
-    numbered = materialize(queries.withColumn("query_no", F.monotonically_increasing_id()))
-    near = _route(numbered.select("query_no", *_QUERY_COLUMNS), shared, metric)
+    own = F.struct(F.monotonically_increasing_id().alias("query_no"), *queries.drop("vector", "scopes").columns)
+    near = _route(queries.withColumn("own", own).select("own", "own.query_no", *_QUERY_COLUMNS), shared, metric)
     found = materialize(_merge(tiles.search(near), sizes))
     radius = F.coalesce(F.try_element_at("neighbors", "k")["distance"], F.lit(np.inf))
     bounded = near.join(shuffled(found), "query_no", "left").withColumn("radius", radius)
-    far = _route(bounded.drop("neighbors", "blocks"), shared, metric)
-    return _attach(numbered.drop("vector", "scopes"), found.union(tiles.search(far)), sizes)
+    far = _route(bounded.drop("own", "neighbors", "blocks"), shared, metric)
+    return _attach(near.select("own.*"), found.union(tiles.search(far)), sizes)
 
 
 def _route(queries: DataFrame, shared: Broadcast, metric: Metric) -> DataFrame:
     """Choose the ``cells`` that each query searches next, and the ``blocks`` that hold them.
 
     Queries that come with ``cells`` and a ``radius`` have had their first look. They are dropped if
-    nothing else is in reach.
+    nothing else is in reach. The result is materialized, which also fixes each ``query_no`` for good.
     """
+    is_first_look, added = "cells" not in queries.columns, StructType.fromDDL(_ROUTE)
+    kept = queries.drop(*added.names).schema
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (cells, reach), placement = shared.value
@@ -203,12 +206,11 @@ def _route(queries: DataFrame, shared: Broadcast, metric: Metric) -> DataFrame:
                 chosen = cells.within(points, reach * metric.point_radius(radius), to_pairs(batch["cells"]))
             blocks = placement.route(segment_visits(chosen, to_pairs(batch["scopes"]), len(cells)))
             lists = [from_pairs(query, value.astype(np.int32), len(points)) for query, value in (chosen, blocks)]
-            columns = [batch["query_no"], to_bytes(vectors), batch["k"], batch["scopes"], pa.array(radius), *lists]
-            routed = pa.record_batch(columns, schema.names)
+            columns = [*batch.select(kept.names).columns, to_bytes(vectors), pa.array(radius), *lists]
+            routed = pa.record_batch(columns, kept.names + added.names)
             yield routed if is_first_look else routed.take(np.unique(blocks[0]))
 
-    is_first_look, schema = "cells" not in queries.columns, StructType.fromDDL(_ROUTED_SCHEMA)
-    return materialize(queries.mapInArrow(route, schema))
+    return materialize(queries.mapInArrow(route, StructType([*kept, *added])))
 
 
 def _merge(partial: DataFrame, sizes: _Sizes) -> DataFrame:

@@ -6,6 +6,10 @@ import numpy as np
 
 from semblance.functions.vectors import COSINE_NOISE
 
+# Bounds on what single precision loses: relative to one operation's result, and through underflow in a sum.
+SINGLE_ROUNDING = float(np.finfo(np.float32).eps)
+SINGLE_UNDERFLOW = 1e-35
+
 
 @dataclass(frozen=True)
 class Euclidean:
@@ -35,15 +39,15 @@ class Cosine:
     zero_below: float = COSINE_NOISE
 
     def points(self, vectors: np.ndarray, asking: bool = False) -> np.ndarray:
-        length = np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+        length = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
         # Two spare axes put zero queries and zero rows at right angles to everything.
         points = np.zeros((len(vectors), vectors.shape[1] + 2), np.float32)
-        points[:, 2:] = vectors / np.where(length > 0, length, 1.0)
-        points[:, int(asking)] = length[:, 0] == 0
+        np.multiply(vectors, 1 / np.where(length > 0, length, 1.0)[:, None], out=points[:, 2:])
+        points[:, int(asking)] = length == 0
         return points
 
     def point_radius(self, distance: np.ndarray | float) -> np.ndarray:
-        return np.sqrt(2 * (distance + self.zero_below)) + 4 * float(np.finfo(np.float32).eps)
+        return np.sqrt(2 * (distance + self.zero_below)) + 4 * SINGLE_ROUNDING
 
     def distance(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         left, right = left.astype(np.float64), right.astype(np.float64)

@@ -15,7 +15,7 @@ from semblance.functions.hashing import bucket
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block
 from semblance.neighbors.cells import Pairs, segment_visits
 from semblance.neighbors.metrics import Metric
-from semblance.operators.joins import broadcast_if_few
+from semblance.operators.joins import broadcast_if_few, is_among
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
 
@@ -66,19 +66,19 @@ class TiledCorpus:
         ``routed`` is read twice. It has ``query_no``, ``vector``, ``k``, ``radius`` and the lists
         ``scopes``, ``cells`` and ``blocks``.
         """
-        visits = routed.select("query_no", "vector", "k", "radius", "scopes", "cells", F.explode("blocks").alias("block"))
+        visits = routed.selectExpr("query_no", "vector", "k", "radius", "scopes", "cells", "explode(blocks) AS block")
         load = _count_by(visits.select("block"), self.placement.total)
         tile_count = -(-load // (_VISITS_PER_BLOCK_ROW * self._block_rows))
         tiles = self._lookup("block", load > 0, first_tile=np.cumsum(tile_count) - tile_count, tile_count=tile_count)
         first, count = F.col("first_tile"), F.col("tile_count")
         asking = visits.join(tiles, "block").withColumn("tile", first + bucket(count, "query_no"))
-        rows = self._rows_in(load > 0).join(tiles, "block")
-        rows = rows.select("neighbor_id", "vector", "segment", F.explode(F.sequence(first, first + count - 1)).alias("tile"))
+        every_tile = F.explode(F.sequence(first, first + count - 1)).alias("tile")
+        rows = self._rows_in(load > 0).join(tiles, "block").select("neighbor_id", "vector", "segment", every_tile)
         cell_count, metric, tasks = self._cell_count, self._metric, max(1, int(tile_count.sum()))
 
         def answer(queries: pa.Table, members: pa.Table) -> pa.Table:
             ids, segments = members["neighbor_id"].to_numpy(), members["segment"].to_numpy()
-            block = Block(ids, to_matrix(members["vector"]), segments, metric)
+            block = Block(ids, to_matrix(members["vector"]), segments, metric, len(queries))
             wanted = segment_visits(to_pairs(queries["cells"]), to_pairs(queries["scopes"]), cell_count)
             k, radius = queries["k"].to_numpy(), queries["radius"].to_numpy()
             found = block.search(to_matrix(queries["vector"]), k, wanted, radius)
@@ -94,7 +94,7 @@ class TiledCorpus:
         rows, cells = self._rows, np.unique(np.flatnonzero(is_needed) % self._cell_count)
         if 2 * len(cells) < self._cell_count:
             # On a stored index this filter reaches the scan, which then skips the other cells.
-            rows = rows.where(_is_among("cell", cells))
+            rows = rows.where(is_among("cell", cells))
         rows = rows.join(self._lookup("lane", is_needed, first_block=first_block, block_count=block_count), "lane")
         return rows.withColumn("block", F.col("first_block") + bucket(F.col("block_count"), "neighbor_id", "scope"))
 
@@ -118,11 +118,7 @@ def _without_surplus_copies(rows: DataFrame, lanes: np.ndarray, largest_k: int)
 
     Otherwise every copy of a very common vector would visit every block of its copies.
     """
-    is_crowded = _is_among("lane", lanes)
+    is_crowded = is_among("lane", lanes)
     crowded = rows.where(is_crowded).withColumn("fingerprint", F.xxhash64("vector"))
-    needed = top_per_group(crowded, ["fingerprint", "segment", "vector"], ["neighbor_id"], largest_k)
-    return rows.where(f"NOT ({is_crowded})").unionByName(materialize(needed.select(rows.columns)))
-
-
-def _is_among(column: str, values: np.ndarray) -> str:
-    return f"{column} IN ({', '.join(map(str, values))})" if len(values) else "false"
+    needed = top_per_group(crowded, ["fingerprint", "segment"], ["neighbor_id"], largest_k)
+    return rows.where(~is_crowded).unionByName(materialize(needed.select(rows.columns)))

@@ -4,7 +4,9 @@ Spark counts an array as one element and knows nothing of what a UDF returns, so
 estimate it would broadcast gigabytes of pixels or vectors.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BROADCAST_ROWS = 1_000_000
@@ -18,3 +20,9 @@ def shuffled(rows: DataFrame) -> DataFrame:
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Broadcast narrow rows whose known ``count`` is small, and shuffle them otherwise."""
     return F.broadcast(rows) if count <= _BROADCAST_ROWS else shuffled(rows)
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """A semi-join with a few known numbers, as a filter that reaches the scan. Far quicker to build than ``isin``."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

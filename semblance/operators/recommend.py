@@ -39,10 +39,10 @@ def recommendation_lists(
     if ids is not None:
         asking = materialize(vectors.join(ids.select("image_id").distinct(), "image_id", "left_semi"))
     if within:
-        queries = _as_queries(asking, k, within, F.array(within).alias("scopes"))
+        queries = as_queries(asking, k, within, F.array(within).alias("scopes"))
         corpus = as_corpus(vectors, probing, F.col(within).alias("scope"))
     else:
-        queries, corpus = _as_queries(asking, k), as_corpus(vectors, probing)
+        queries, corpus = as_queries(asking, k), as_corpus(vectors, probing)
     return exclude_self(nearest_neighbors(queries, corpus, metric, probing), k)
 
 
@@ -73,51 +73,11 @@ def revise_lists(lists: DataFrame, vectors: DataFrame, touched: DataFrame, k: in
     marked = vectors.join(touched.selectExpr("image_id", "1 AS scope"), "image_id", "left").fillna({"scope": 0})
     current = materialize(marked.join(standing, "image_id", "left"))
     scopes = F.when(F.col("standing").isNull(), F.lit([0, 1])).otherwise(F.lit([1])).alias("scopes")
-    found = nearest_neighbors(_as_queries(current, k, "standing", scopes), as_corpus(current, None, F.col("scope")))
+    found = nearest_neighbors(as_queries(current, k, "standing", scopes), as_corpus(current, None, F.col("scope")))
     merged = F.coalesce(F.sort_array(F.concat("neighbors", "standing")), "neighbors")
     return exclude_self(found.select("image_id", merged.alias("neighbors")), k)
 
 
-def recommend_as_of(history: DataFrame, asked: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """``recommend`` for each ``request_day`` and ``image_id``, among the vectors of ``history`` valid on that day.
-
-    The days are tiled by spans of 1, 2, 4, ... days. A vector is filed under the few spans that make
-    up its validity, and a query searches the spans that contain its day. So all days share one
-    search, in which a vector that never changed occurs once.
-    """
-    asked = materialize(asked.select("request_day", "image_id").distinct())
-    days = asked.selectExpr("unix_date(request_day) AS day")
-    first_day, last_day = days.selectExpr("nvl(min(day), 0)", "nvl(max(day), 0)").collect()[0]
-    top, until = (last_day - first_day).bit_length(), F.unix_date("valid_until")
-    periods = history.select(
-        "image_id",
-        "embedding",
-        F.greatest(F.unix_date("valid_from") - first_day, F.lit(0)).alias("start"),
-        F.when(until <= last_day, until - first_day).otherwise(1 << top).alias("stop"),
-    )
-    periods = materialize(periods.where("start < stop"))
-
-    # Spans are numbered like a heap: the whole range is 1, and the halves of n are 2n and 2n + 1.
-    containing = ", ".join(f"shiftright(day + {1 << top}, {level})" for level in range(top + 1))
-    asking = asked.withColumn("day", F.unix_date("request_day") - first_day).join(periods, "image_id")
-    asking = asking.where("start <= day AND day < stop")
-    queries = _as_queries(asking, k, "request_day", F.expr(f"array({containing}) AS scopes"))
-    corpus = as_corpus(periods, None, F.explode(_covering_spans(top)).alias("scope"))
-    lists = exclude_self(nearest_neighbors(queries, corpus), k)
-    return rank_neighbors(lists.select("request_day", "image_id", "neighbors"), "recommended_image_id")
-
-
-def _covering_spans(top: int) -> Column:
-    """The fewest spans that tile the days from ``start`` up to ``stop``: at each size, those whose twin sticks out."""
-    spans = []
-    for level in range(top + 1):
-        low = f"shiftright(start + {(1 << top) + (1 << level) - 1}, {level})"
-        high = f"shiftright(stop + {1 << top}, {level})"
-        spans.append(f"IF({low} < {high} AND ({low} & 1) = 1, {low}, NULL)")
-        spans.append(f"IF({low} < {high} AND ({high} & 1) = 1, {high} - 1, NULL)")
-    return F.array_compact(F.expr(f"array({', '.join(spans)})"))
-
-
-def _as_queries(vectors: DataFrame, k: int, *more: Column | str) -> DataFrame:
-    """Ask for one neighbour more than ``k``, since an image finds itself."""
+def as_queries(vectors: DataFrame, k: int, *more: Column | str) -> DataFrame:
+    """Images as queries of the neighbour join. They ask for one more than ``k``, since each finds itself."""
     return vectors.select("image_id", F.col("embedding").alias("vector"), F.lit(k + 1).alias("k"), *more)

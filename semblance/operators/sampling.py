@@ -6,11 +6,12 @@ however the input is ordered or partitioned, and a retried task repeats its choi
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semblance.functions.hashing import bucket, shuffle_key
-from semblance.operators.joins import broadcast_if_few
+from semblance.operators.joins import broadcast_if_few, is_among
 from semblance.operators.ranking import number_rows, top_per_group
 
 # Stepping through a class by one of these primes visits each of its images once.
@@ -34,15 +35,19 @@ def shard(shuffled_images: DataFrame, count: int) -> DataFrame:
 def first_n_per_class(images: DataFrame, classes: Sequence[int], n: int) -> DataFrame:
     """Each listed class's ``n`` smallest ids, with ``class_rank`` from 1 and ``list_position`` from 0 in list order.
 
-    Only ids and labels are ranked; the other columns are fetched for the chosen rows afterwards.
+    Only ids and labels are ranked. At most ``n`` rows per listed class are left of them, and their
+    ids go into the scan of the other columns, which can then skip nearly all of the table.
     """
     labels = filter_classes(images.select("image_id", "label"), classes)
-    chosen = top_per_group(labels, ["label"], ["image_id"], n, "class_rank")
-    # At most n rows per listed class are left, so one task can number them.
-    class_place = F.array_position(F.lit(list(classes)), F.col("label"))
-    in_list_order = Window.partitionBy(F.lit(0)).orderBy(class_place, "class_rank")
-    chosen = chosen.withColumn("list_position", F.row_number().over(in_list_order) - 1)
-    return broadcast_if_few(chosen, n * len(classes)).join(images.drop("label"), "image_id")
+    ranked = top_per_group(labels, ["label"], ["image_id"], n, "class_rank")
+    chosen = ranked.withColumn("label", F.array_position(F.lit(list(classes)), F.col("label"))).toArrow()
+    chosen = chosen.sort_by([("label", "ascending"), ("class_rank", "ascending")]).drop_columns("label")
+    places = images.sparkSession.createDataFrame(
+        chosen.append_column("list_position", pa.array(range(len(chosen)), pa.int32()))
+    )
+    wanted = images.where(is_among("image_id", chosen["image_id"].to_pylist()))
+    found = wanted.join(broadcast_if_few(places, len(chosen)), "image_id")
+    return found.select("image_id", "label", "class_rank", "list_position", *images.drop("image_id", "label").columns)
 
 
 def sample_per_class(images: DataFrame, classes: Sequence[int], n: int, seed: int) -> DataFrame:

@@ -1,18 +1,14 @@
 """The vector table's rules: a unique, non-null id and a vector of the right length with finite elements."""
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.functions.vectors import is_finite, is_sound
 from semblance.layout import DIMENSION
-
-
-class Screened(NamedTuple):
-    accepted: DataFrame
-    rejected: DataFrame
+from semblance.operators.joins import broadcast_if_few
+from semblance.scratch import materialize
 
 
 def validate_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -25,25 +21,29 @@ def validate_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFram
     return breaches.select("rule", "image_id", "bad_rows")
 
 
-def screen_vectors(staged: DataFrame, dimension: int = DIMENSION) -> Screened:
-    """Split unchecked rows into one accepted row per id, and rejected rows with a ``reason``.
-
-    Equal rows count once. An id with different sound vectors is rejected altogether, but an unsound
-    row does not spoil a sound one of the same id.
-    """
-    staged = staged.select("image_id", "embedding")
-    is_valid = F.col("image_id").isNotNull() & is_sound("embedding", dimension)
-    fingerprint = F.xxhash64("embedding")
-    by_id = (
-        staged.where(is_valid)
-        .groupBy("image_id")
-        .agg(F.first("embedding").alias("embedding"), (F.min(fingerprint) == F.max(fingerprint)).alias("agreed"))
-    )
+def accepted_vectors(staged: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """One row per id whose sound vectors all agree. An unsound row does not spoil a sound one of the same id."""
+    return _by_id(staged, dimension).where("agreed").drop("agreed")
+
+
+def rejected_vectors(staged: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """The rows that ``accepted_vectors`` has no use for, each with a ``reason``."""
+    staged, is_valid = staged.select("image_id", "embedding"), _is_valid(dimension)
     first_broken = F.coalesce(*[F.when(test, name) for name, test in _row_rules(dimension).items()])
+    conflicts = materialize(_by_id(staged, dimension).where("NOT agreed").select("image_id"))
+    conflicting = staged.where(is_valid).join(broadcast_if_few(conflicts, conflicts.count()), "image_id", "left_semi")
     invalid = staged.where(~is_valid).withColumn("reason", first_broken)
-    conflicting = staged.where(is_valid).join(by_id.where("NOT agreed"), "image_id", "left_semi")
-    rejected = invalid.union(conflicting.withColumn("reason", F.lit("conflicting_vectors")))
-    return Screened(by_id.where("agreed").drop("agreed"), rejected)
+    return invalid.union(conflicting.withColumn("reason", F.lit("conflicting_vectors")))
+
+
+def _is_valid(dimension: int) -> Column:
+    return F.col("image_id").isNotNull() & is_sound("embedding", dimension)
+
+
+def _by_id(staged: DataFrame, dimension: int) -> DataFrame:
+    valid = staged.where(_is_valid(dimension)).withColumn("fingerprint", F.xxhash64("embedding"))
+    agreed = F.min("fingerprint") == F.max("fingerprint")
+    return valid.groupBy("image_id").agg(F.first("embedding").alias("embedding"), agreed.alias("agreed"))
 
 
 def _row_rules(dimension: int) -> dict[str, Column]:

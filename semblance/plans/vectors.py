@@ -51,13 +51,13 @@ def restore_vectors_as_of(spark: SparkSession, data_dir: str, moment: datetime =
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed that turns the indexed vectors into the staged snapshot."""
     data = Dataset(spark, data_dir)
-    return changes.diff_snapshots(data.vectors(), validation.screen_vectors(data.table("staged_embeddings")).accepted)
+    return changes.diff_snapshots(data.vectors(), validation.accepted_vectors(data.table("staged_embeddings")))
 
 
 def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each image's vector would move with the staged snapshot."""
     data = Dataset(spark, data_dir)
-    return changes.embedding_drift(data.vectors(), validation.screen_vectors(data.table("staged_embeddings")).accepted)
+    return changes.embedding_drift(data.vectors(), validation.accepted_vectors(data.table("staged_embeddings")))
 
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,6 @@ def _working_copy(data: Dataset, workspace: Workspace) -> VectorTable:
 
 
 def _screened(data: Dataset, workspace: Workspace) -> DataFrame:
-    accepted, rejected = validation.screen_vectors(data.table("staged_embeddings"))
-    workspace.report("quarantined_embeddings", rejected)
-    return accepted
+    staged = data.table("staged_embeddings")
+    workspace.report("quarantined_embeddings", validation.rejected_vectors(staged))
+    return validation.accepted_vectors(staged)

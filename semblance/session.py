@@ -50,3 +50,8 @@ def ship_package(spark: SparkSession) -> None:
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is heavy for its bytes, which adaptive execution would merge into too few."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def collectable_bytes(spark: SparkSession) -> int:
+    """The most that one result may safely bring to the process that submits the jobs: an eighth of its heap."""
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory() // 8

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from semblance.functions.vectors import is_sound
 from semblance.layout import PIXELS, SPLITS
 from semblance.operators.images import pack_pixels
+from semblance.operators.joins import broadcast_if_few
 from semblance.session import ship_package
 from semblance.sources import filesystem
 from semblance.sources.files import write_files
@@ -82,7 +83,8 @@ class Dataset:
 
     def labelled_vectors(self) -> DataFrame:
         """``vectors`` with the ``label`` of their train image, null if there is none."""
-        return self.vectors().join(self.labels("train"), "image_id", "left")
+        labels = self.labels("train")
+        return self.vectors().join(broadcast_if_few(labels, labels.count()), "image_id", "left")
 
     def unpack(self, name: str, folder: str) -> str:
         """Restore a folder that the dataset archives as a table of files. Returns ``folder``."""

@@ -25,10 +25,10 @@ from semblance.sources.tables import KeyedTable, Version
 from semblance.store.vector_table import VectorTable
 
 # How far an approximate search looks; see Probing.
-DEFAULT_REACH = 0.35
+DEFAULT_REACH = 0.45
 
-# Fitting ends when at most this share of the vectors would still change cells.
-_TOLERANCE = 0.04
+# A rebuild fits until at most this share of the vectors would still change cells.
+_REBUILD_TOLERANCE = 0.06
 
 # centre_id is the nearest centre, and null for a deleted id. cell_id differs from it only in the
 # extra cells that a centre with too many vectors overflows into.
@@ -63,10 +63,15 @@ class VectorIndex:
         self.spark = spark
         self.storage = KeyedTable(spark, folder, ["image_id"], cluster_by="cell_id")
 
-    def create(self, vectors: DataFrame, dimension: int = DIMENSION, seed: int = 42) -> None:
-        """Build an index of these sound vectors, unless one exists. Further columns are kept for filters."""
+    def create(
+        self, vectors: DataFrame, dimension: int = DIMENSION, seed: int = 42, tolerance: float | None = None
+    ) -> None:
+        """Build an index of these sound vectors, unless one exists. Further columns are kept for filters.
+
+        See ``fit_cells`` for the ``tolerance``.
+        """
         if self.storage.latest() is None:
-            self._build(vectors, key="image_id", dimension=dimension, seed=seed)
+            self._build(vectors, tolerance, key="image_id", dimension=dimension, seed=seed)
 
     def follow(self, source: VectorTable, seed: int = 42) -> None:
         """Start an empty index that ``sync`` keeps in step with a table, unless one exists."""
@@ -121,13 +126,13 @@ class VectorIndex:
         live = contents.where(F.col("centre_id").isNotNull())
         rows = live.count()
         # Overflow adds at most two thirds of cell_count, which keeps the total within twice that.
-        cells = _fit(live, rows, 4 * cell_count(rows) // 3, version.properties)
+        cells = _fit(live, rows, 4 * cell_count(rows) // 3, _REBUILD_TOLERANCE, version.properties)
         assigned = materialize(self._assign(contents, cells))
         self._switch_to(_overflow(assigned, len(cells), 3 * cell_count(rows)), cells, fitted_rows=rows)
 
-    def _build(self, vectors: DataFrame, **properties) -> None:
+    def _build(self, vectors: DataFrame, tolerance: float | None = None, **properties) -> None:
         rows = vectors.count()
-        cells = _fit(vectors, rows, cell_count(rows), properties)
+        cells = _fit(vectors, rows, cell_count(rows), tolerance, properties)
         self._switch_to(self._assign(undecided(vectors), cells), cells, fitted_rows=rows, **properties)
 
     def _assign(self, rows: DataFrame, cells: Cells) -> DataFrame:
@@ -150,10 +155,10 @@ def cell_count(rows: int) -> int:
     return math.isqrt(rows - 1) + 1 if rows else 0
 
 
-def _fit(vectors: DataFrame, rows: int, count: int, properties: dict) -> Cells:
+def _fit(vectors: DataFrame, rows: int, count: int, tolerance: float | None, properties: dict) -> Cells:
     if not rows:
         return Cells(np.zeros((1, properties["dimension"])))
-    return fit_cells(vectors.select(F.col("embedding").alias("vector")), rows, count, properties["seed"], _TOLERANCE)
+    return fit_cells(vectors.select(F.col("embedding").alias("vector")), rows, count, properties["seed"], tolerance)
 
 
 def _overflow(rows: DataFrame, centres: int, capacity: int) -> DataFrame:
@@ -177,6 +182,7 @@ def _overflow(rows: DataFrame, centres: int, capacity: int) -> DataFrame:
     centre, in_order = F.col("piece.centre_id"), Window.partitionBy(F.lit(0)).orderBy("piece")
     pieces = placed.select("piece").distinct().withColumn("is_extra", centre.eqNullSafe(F.lag(centre).over(in_order)))
     extra_id = centres - 1 + F.count_if("is_extra").over(in_order)
-    cell_ids = pieces.select("piece", F.when(F.col("is_extra"), extra_id).otherwise(centre).cast("int").alias("cell_id"))
+    cell_id = F.when(F.col("is_extra"), extra_id).otherwise(centre).cast("int")
+    cell_ids = pieces.select("piece", cell_id.alias("cell_id"))
     moved = rows.where(is_crowded).drop("cell_id").join(placed.join(F.broadcast(cell_ids), "piece"), "image_id")
     return rows.where(~is_crowded).unionByName(moved.drop("piece"))

@@ -1,6 +1,7 @@
 """The neighbour join: every plan gives what brute force gives, ties included."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from semblance.neighbors.cells import Cells
 from semblance.neighbors.clustering import fit_cells, nearest_cell
 from semblance.neighbors.join import Limits, Probing, nearest_neighbors
 from semblance.neighbors.metrics import Cosine, Euclidean
+from semblance.neighbors.sketch import Sketch
 from semblance.neighbors.tiles import Placement
 from tests import brute_force
 from tests.helpers import assert_same_rows, final_plan, keyed, vector_frame
@@ -76,7 +78,7 @@ def test_cosine_search_ignores_scale_and_never_joins_all_pairs(spark, plan):
 @pytest.mark.parametrize("plan", ["broadcast corpus", "shuffle"])
 def test_a_short_reach_still_fills_the_lists_within_its_factor(spark, vectors, plan):
     corpus = vector_frame(spark, vectors).toDF("neighbor_id", "vector")
-    cells = fit_cells(corpus, len(vectors), 40, seed=0, tolerance=None)
+    cells = fit_cells(corpus, len(vectors), 40, seed=0)
     queries = corpus.selectExpr("neighbor_id AS image_id", "vector", "25 AS k")
     indexed = corpus.withColumn("cell", nearest_cell(spark, cells, "vector"))
     lists = as_lists(nearest_neighbors(queries, indexed, probing=Probing(cells, 0.25), limits=PLANS[plan]))
@@ -99,7 +101,7 @@ def test_uneven_queries_are_refused(spark):
 
 def search_block(corpus: np.ndarray, queries: np.ndarray, k: int, metric=Euclidean()) -> list[tuple]:
     everyone, counts = np.arange(len(queries)), np.full(len(queries), k)
-    held = Block(np.arange(len(corpus)), corpus, np.zeros(len(corpus), int), metric)
+    held = Block(np.arange(len(corpus)), corpus, np.zeros(len(corpus), int), metric, len(queries))
     found = held.search(queries, counts, (everyone, 0 * everyone), Matches().radius(counts))
     return list(zip(found.query.tolist(), found.neighbor_id.tolist()))
 
@@ -118,6 +120,27 @@ def test_single_precision_never_loses_a_neighbour(seed, count, k, magnitude, spr
     assert search_block(corpus, queries, k) == search_plainly(corpus, queries, k)
 
 
+@pytest.mark.parametrize("magnitude", [-80, 0, 60])
+def test_the_sketch_rules_out_most_pairs_but_none_within_the_limit(magnitude):
+    rng = np.random.default_rng(6)
+    points = ((rng.normal(size=(9000, 5)) @ rng.normal(size=(5, 64)) + 3) * 2.0**magnitude).astype("f4")
+    distances = np.array([np.square(points.astype("f8") - point).sum(axis=1) for point in points[:200]])
+    limit, sketch = np.sort(distances, axis=1)[:, 5], Sketch.fit(points)
+    with np.errstate(all="ignore"):
+        is_far = sketch.probes(points[:200], limit) @ sketch.rows.T > 0
+    assert not (is_far & (distances <= limit[:, None])).any()
+    assert magnitude or is_far.mean() > 0.99
+
+
+def test_a_sketched_corpus_gives_the_exact_neighbours(spark):
+    rng = np.random.default_rng(7)
+    matrix = (rng.integers(-9, 10, (12_000, 5)) @ rng.integers(-3, 4, (5, 48))).astype("f4")
+    corpus = spark.createDataFrame(pa.table({"neighbor_id": range(len(matrix)), "vector": list(matrix)}))
+    found = as_lists(nearest_neighbors(corpus.selectExpr("neighbor_id AS image_id", "vector", "6 AS k"), corpus))
+    expected = brute_force.nearest(dict(enumerate(matrix[:500])), dict(enumerate(matrix)), 6)
+    assert {image_id: found[image_id] for image_id in expected} == expected
+
+
 def test_a_block_settles_its_candidates_in_instalments(monkeypatch):
     monkeypatch.setattr(block, "_HELD_CANDIDATES", 10)
     monkeypatch.setattr(block, "_PRODUCT_COLUMNS", 70)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from semblance import workflow
 from semblance.operators.images import pack_pixels, unpack_pixels
 from semblance.operators.pictures import export_png, repair_png
-from semblance.operators.validation import screen_vectors
+from semblance.operators.validation import accepted_vectors, rejected_vectors
 from semblance.scratch import new_folder
 from semblance.sources.dataset import Dataset
 from semblance.sources.files import read_files, write_files
@@ -94,7 +94,7 @@ def test_the_vector_table_refuses_rows_that_break_a_rule(spark, workspace, rule,
 
 def test_rejected_rows_carry_their_reason(spark):
     staged = [(1, [1.0]), (1, [1.0]), (1, []), (2, [1.0]), (2, [2.0]), (None, None), (3, None)]
-    accepted, rejected = screen_vectors(spark.createDataFrame(staged, VECTORS), dimension=1)
+    accepted, rejected = (pick(spark.createDataFrame(staged, VECTORS), 1) for pick in (accepted_vectors, rejected_vectors))
     assert rows(accepted) == [(1, [1.0])]
     reasons = sorted((reason, image_id) for image_id, _, reason in rows(rejected))
     assert reasons == [*[("conflicting_vectors", 2)] * 2, ("null_id", None), ("null_vector", 3), ("wrong_length", 1)]
