@@ -195,7 +195,8 @@ def _differentiate(weights: Weights, batch: pa.Table, recipe: Recipe) -> tuple[f
     if recipe.dense_only:
         features, through_convolutions = to_matrix(batch["features"]), lambda upstream: {}
     else:
-        pixels, rng = to_matrix(batch["pixels"], np.int16), np.random.default_rng([recipe.seed, batch["step"][0].as_py()])
+        pixels = to_matrix(batch["pixels"], np.int16)
+        rng = np.random.default_rng([recipe.seed, batch["step"][0].as_py()])
         features, through_convolutions = network.convolutions(weights, pixels, recipe.dropout, rng)
     vectors, through_dense = network.dense(weights, features)
     result = batch_loss(vectors, batch["label"].to_numpy())

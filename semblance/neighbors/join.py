@@ -39,7 +39,13 @@ _ROUTE = "vector binary, radius double, cells array<int>, blocks array<int>"
 # Margins take one number per pair of cells, so this many cells broadcast 32 MB.
 _MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 32
+
+# The first look covers the cells that begin within this share of the distance to a query's own centre.
 _FIRST_LOOK = 0.1
+
+# Answering so few queries costs no more than counting the corpus would.
+_HANDFUL = 64
+
 _PAIRS_PER_TASK = 1 << 22
 _QUERIES_PER_TASK = 1 << 17
 
@@ -68,9 +74,9 @@ class Probing(NamedTuple):
 
 class _Sizes(NamedTuple):
     queries: int
-    corpus: int
     largest_k: int
     dimension: int
+    corpus: int = 0
 
 
 def nearest_neighbors(
@@ -92,27 +98,28 @@ def nearest_neighbors(
     if "scope" not in corpus.columns:
         queries, corpus = queries.withColumn("scopes", F.array(F.lit(0))), corpus.withColumn("scope", F.lit(0))
     corpus = corpus.select(F.col("neighbor_id").cast("bigint"), "vector", "scope", *(["cell"] if probing else []))
-    sizes = _measure(queries, corpus)
-    if not sizes.queries or not sizes.corpus:
-        return queries.drop(*_QUERY_COLUMNS).withColumn("neighbors", F.array().cast(NEIGHBORS_TYPE))
+    sizes = _measure(queries)
     row_bytes = 4 * sizes.dimension + 16
-    corpus_fits = sizes.corpus * row_bytes <= min(limits.corpus_broadcast_bytes, collectable_bytes(corpus.sparkSession))
     queries_fit = sizes.queries * row_bytes <= limits.query_broadcast_bytes and probing is None
-    if queries_fit and (not corpus_fits or 100 * sizes.queries < sizes.corpus):
+    if queries_fit and 0 < sizes.queries <= _HANDFUL:
         return _broadcast_queries(queries, corpus, metric, sizes)
-    if corpus_fits:
+    sizes = sizes._replace(corpus=corpus.count() if sizes.queries else 0)
+    if not sizes.corpus:
+        return queries.drop(*_QUERY_COLUMNS).withColumn("neighbors", F.array().cast(NEIGHBORS_TYPE))
+    if sizes.corpus * row_bytes <= min(limits.corpus_broadcast_bytes, collectable_bytes(corpus.sparkSession)):
         return _broadcast_corpus(queries, corpus, metric, probing, sizes, limits)
+    if queries_fit:
+        return _broadcast_queries(queries, corpus, metric, sizes)
     return _shuffle_by_cell(queries, corpus, metric, probing, sizes, limits)
 
 
-def _measure(queries: DataFrame, corpus: DataFrame) -> _Sizes:
-    both = queries.selectExpr("k", "array_size(vector) AS length").union(corpus.selectExpr("NULL", "NULL"))
-    totals = both.selectExpr("count(k)", "count_if(k IS NULL)", "max(k)", "max(length)", "min(length)", "min(k)")
-    *sizes, shortest, smallest_k = totals.collect()[0]
-    sizes = _Sizes(*sizes)
-    if sizes.queries and (shortest != sizes.dimension or smallest_k < 1):
+def _measure(queries: DataFrame) -> _Sizes:
+    shapes = queries.selectExpr("k", "array_size(vector) AS length")
+    totals = shapes.selectExpr("count(*)", "min(k)", "max(k)", "min(length)", "max(length)").fillna(1)
+    count, smallest_k, largest_k, shortest, longest = totals.collect()[0]
+    if shortest != longest or smallest_k < 1:
         raise ValueError("queries need equally long vectors and a k of at least 1")
-    return sizes
+    return _Sizes(count, largest_k, longest)
 
 
 def _broadcast_corpus(

@@ -67,13 +67,16 @@ class TiledCorpus:
         ``scopes``, ``cells`` and ``blocks``.
         """
         visits = routed.selectExpr("query_no", "vector", "k", "radius", "scopes", "cells", "explode(blocks) AS block")
-        load = _count_by(visits.select("block"), self.placement.total)
+        # Blocks and, numbered after them, cells are counted in one pass.
+        blocks = self.placement.total
+        places = visits.select("block").union(routed.select(F.explode("cells")).select(F.col("col") + blocks))
+        load, cell_load = np.split(_count_by(places, blocks + self._cell_count), [blocks])
         tile_count = -(-load // (_VISITS_PER_BLOCK_ROW * self._block_rows))
         tiles = self._lookup("block", load > 0, first_tile=np.cumsum(tile_count) - tile_count, tile_count=tile_count)
         first, count = F.col("first_tile"), F.col("tile_count")
         asking = visits.join(tiles, "block").withColumn("tile", first + bucket(count, "query_no"))
         every_tile = F.explode(F.sequence(first, first + count - 1)).alias("tile")
-        rows = self._rows_in(load > 0).join(tiles, "block").select("neighbor_id", "vector", "segment", every_tile)
+        rows = self._rows_in(cell_load > 0).join(tiles, "block").select("neighbor_id", "vector", "segment", every_tile)
         cell_count, metric, tasks = self._cell_count, self._metric, max(1, int(tile_count.sum()))
 
         def answer(queries: pa.Table, members: pa.Table) -> pa.Table:
@@ -88,10 +91,10 @@ class TiledCorpus:
         return asking.cogroup(rows).applyInArrow(answer, f"query_no bigint, neighbors {NEIGHBORS_TYPE}")
 
     def _rows_in(self, is_visited: np.ndarray) -> DataFrame:
-        """The rows of the lanes in visited blocks, each with its ``block``."""
+        """The rows of the visited cells, each with its ``block``."""
         first_block, block_count = self.placement.first_block, self.placement.block_count
-        is_needed = (block_count > 0) & is_visited[first_block]
-        rows, cells = self._rows, np.unique(np.flatnonzero(is_needed) % self._cell_count)
+        is_needed = (block_count > 0) & np.resize(is_visited, self._lane_count)
+        rows, cells = self._rows, np.flatnonzero(is_visited)
         if 2 * len(cells) < self._cell_count:
             # On a stored index this filter reaches the scan, which then skips the other cells.
             rows = rows.where(is_among("cell", cells))

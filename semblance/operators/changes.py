@@ -62,9 +62,11 @@ def daily_history(vectors: DataFrame, feed: DataFrame) -> DataFrame:
     A null date is an open end.
     """
     synced = decisions(feed.withColumn("valid_from", F.date_add(F.to_date("committed_at"), 1)), ("valid_from",))
-    states = vectors.select("image_id", "embedding").unionByName(synced.drop(*DECISION_ORDER), allowMissingColumns=True)
-    following = F.lead("valid_from").over(Window.partitionBy("image_id").orderBy("valid_from"))
-    return states.withColumn("valid_until", following).where(F.col("embedding").isNotNull())
+    states = undecided(vectors.select("image_id", "embedding")).unionByName(synced, allowMissingColumns=True)
+    by_day, order = Window.partitionBy("image_id").orderBy("valid_from"), F.struct(*DECISION_ORDER)
+    standing = states.withColumn("stands", order == F.max(order).over(by_day)).where("stands")
+    until = F.lead("valid_from").over(by_day).alias("valid_until")
+    return standing.select("image_id", "embedding", "valid_from", until).where(F.col("embedding").isNotNull())
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:

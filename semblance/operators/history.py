@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from semblance.layout import LIST_LENGTH
 from semblance.neighbors.join import nearest_neighbors
+from semblance.operators.joins import lookup
 from semblance.operators.recommend import as_queries, exclude_self, recommend
 from semblance.operators.search import as_corpus, rank_neighbors
 from semblance.scratch import materialize
@@ -42,10 +43,11 @@ def recommend_as_of(history: DataFrame, asked: DataFrame, k: int = LIST_LENGTH)
 def _pick_from_shortlists(asking: DataFrame, states: DataFrame, k: int) -> DataFrame:
     """Add the ``neighbors`` that the shortlist gives for the day, and whether that list ``is_settled``."""
     length = 2 * k + 2
-    nearby = recommend(states.selectExpr("state AS image_id", "embedding"), asking.selectExpr("state AS image_id"), k=length)
+    by_state = states.selectExpr("state AS image_id", "embedding")
+    nearby = recommend(by_state, asking.selectExpr("state AS image_id"), k=length)
     periods = states.selectExpr("state AS recommended_image_id", "image_id AS neighbor_id", "start", "stop")
     shortlists = (
-        nearby.join(periods, "recommended_image_id")
+        lookup(nearby, periods, "recommended_image_id")
         .groupBy(F.col("image_id").alias("state"))
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor_id", "start", "stop"))).alias("shortlist"))
     )

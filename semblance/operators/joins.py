@@ -1,7 +1,7 @@
-"""Join hints for sides whose size Spark cannot estimate.
+"""Joins that rest on measured sizes.
 
 Spark counts an array as one element and knows nothing of what a UDF returns, so by its own
-estimate it would broadcast gigabytes of pixels or vectors.
+estimate it would broadcast gigabytes of pixels, and shuffle every vector to meet a few ids.
 """
 
 from collections.abc import Iterable
@@ -9,20 +9,56 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BROADCAST_ROWS = 1_000_000
+from semblance.scratch import materialize
+from semblance.session import task_count
+
+BROADCAST_BYTES = 32 << 20
+NARROW_ROW_BYTES = 32
+
+# A key with more rows than this is hot, and is dealt over as many tasks as that takes.
+ROWS_PER_SALT = 20_000
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
-    """Join these rows by sort-merge, which spills when it must and splits skewed keys adaptively."""
+    """Join these rows by sort-merge, which spills when it must."""
     return rows.hint("merge")
 
 
+def is_few(count: int) -> bool:
+    """Whether so many narrow rows can be broadcast."""
+    return count * NARROW_ROW_BYTES <= BROADCAST_BYTES
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Broadcast narrow rows whose known ``count`` is small, and shuffle them otherwise."""
-    return F.broadcast(rows) if count <= _BROADCAST_ROWS else shuffled(rows)
+    return F.broadcast(rows) if is_few(count) else shuffled(rows)
 
 
 def is_among(column: str, numbers: Iterable[int]) -> Column:
     """A semi-join with a few known numbers, as a filter that reaches the scan. Far quicker to build than ``isin``."""
     listed = ", ".join(f"{number:d}" for number in numbers)
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, row_bytes: Column | int = NARROW_ROW_BYTES) -> DataFrame:
+    """Left-join a table with unique keys onto rows of which any share may have one key, or a null one.
+
+    The table is broadcast if its ``row_bytes`` add up to little enough. Otherwise the rows of each
+    hot key are salted, and that key's table row is copied for every salt.
+    """
+    columns = [*rows.columns, *table.drop(key).columns]
+    if (table.agg(F.sum(F.lit(row_bytes))).collect()[0][0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, "left").select(columns)
+
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    uses = materialize(rows.groupBy(key).count())
+    is_hot = F.col("count") > ROWS_PER_SALT
+    keys, hot_keys = uses.agg(F.count("*"), F.count_if(is_hot)).collect()[0]
+    if is_few(keys):
+        table = table.join(F.broadcast(uses), key, "left_semi")
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows.sparkSession)))
+    hot = broadcast_if_few(uses.where(is_hot).select(F.col(key).alias("_hot"), salts.alias("_salts")), hot_keys)
+    rows, table = (side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left") for side in (rows, table))
+    salted = rows.withColumn("_salt", F.expr("_row % nvl(_salts, 1)"))
+    copied = table.withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
+    return salted.join(shuffled(copied), [key, "_salt"], "left").select(columns)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semblance.functions.display import path_key, picture_path, rank_caption
+from semblance.layout import LIST_LENGTH, PIXELS
+from semblance.operators.joins import lookup
 from semblance.scratch import materialize
 from semblance.sources.files import file_content, write_files
 from semblance.sources.png import decode_png, encode_png
@@ -45,4 +47,14 @@ def format_results(results: DataFrame, shown: str, files: DataFrame) -> DataFram
     """Add ``path``, ``caption`` and, from a table of files, ``png`` for the train image in column ``shown``."""
     path, caption = picture_path(F.lit("train"), shown), rank_caption(F.col("rank"), shown)
     cards = results.withColumns({"path": path, "caption": caption})
-    return cards.join(files.select("path", F.col("content").alias("png")), "path", "left").select(*cards.columns, "png")
+    return lookup(cards, files.selectExpr("path", "content AS png"), "path", F.length("path") + F.length("png"))
+
+
+def picture_strips(lists: DataFrame, images: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """For each ``image_id``, one ``png`` of it and its ``k`` ``neighbors`` in a row. What is missing stays black."""
+    shown = F.array("image_id", *[F.get("neighbors.neighbor_id", index) for index in range(k)])
+    places = lists.select("image_id", F.posexplode(shown).alias("place", "shown_id"))
+    filled = lookup(places, images.selectExpr("image_id AS shown_id", "pixels"), "shown_id", 2 * PIXELS)
+    pixels = F.coalesce("pixels", F.array_repeat(F.lit(0).cast("smallint"), PIXELS)).alias("pixels")
+    gathered = filled.groupBy("image_id").agg(F.sort_array(F.collect_list(F.struct("place", pixels))).alias("places"))
+    return gathered.select("image_id", encode_png(F.flatten("places.pixels"), abreast=k + 1).alias("png"))

@@ -30,8 +30,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Columns, position:
     number of their group's rows in earlier ranges. The input is read twice, so pass narrow rows.
     """
     ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
-    ranges = ranges.withColumn("_group", F.struct(*group))
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = materialize(ranges.withColumns(places)).withColumn("_group", F.struct(*group))
     shares = ranges.groupBy("_group", "_range").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     earlier = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_range")) - F.col("_rows")
     shifts = shares.select("_group", "_range", (earlier - F.col("_first")).alias("_shift"))

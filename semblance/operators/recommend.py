@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from semblance.layout import LIST_LENGTH
 from semblance.neighbors.join import Probing, nearest_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
+from semblance.operators.joins import lookup
 from semblance.operators.requests import asked_ids
-from semblance.operators.search import as_corpus, rank_neighbors
+from semblance.operators.search import as_corpus, nearest_to, rank_neighbors
 from semblance.scratch import materialize
 
 
@@ -56,6 +57,17 @@ def recommend_for_bodies(vectors: DataFrame, requests: DataFrame, **options) ->
     return recommend(vectors, asked_ids(requests), **options)
 
 
+def recommend_for_id(vectors: DataFrame, image_id: int, k: int = LIST_LENGTH) -> DataFrame:
+    """``recommend`` for one id, among the vectors that are as long as its own: a point lookup and one scan."""
+    is_asked = F.col("image_id") == image_id
+    own = next((row.embedding for row in vectors.where(is_asked).select("embedding").take(1)), None)
+    others = vectors.where(~is_asked & (F.array_size("embedding") == len(own)) if own else F.lit(False))
+    entries = F.struct("distance", F.col("image_id").alias("neighbor_id"))
+    nearest = nearest_to(others, own or [], k).agg(F.sort_array(F.collect_list(entries)).alias("neighbors"))
+    listed = nearest.select(F.lit(image_id).cast("bigint").alias("image_id"), "neighbors")
+    return rank_neighbors(listed, "recommended_image_id")
+
+
 def recommended_ids(lists: DataFrame) -> DataFrame:
     """Replace ``neighbors`` by the bare ``recommended_image_ids``."""
     return lists.withColumn("recommended_image_ids", F.col("neighbors.neighbor_id")).drop("neighbors")
@@ -68,7 +80,8 @@ def revise_lists(lists: DataFrame, vectors: DataFrame, touched: DataFrame, k: in
     those alone. All other ids are searched afresh.
     """
     members = F.explode(F.array_append("neighbors.neighbor_id", F.col("image_id"))).alias("member")
-    stale = lists.select("image_id", members).join(touched.selectExpr("image_id AS member"), "member", "left_semi")
+    marks = touched.selectExpr("image_id AS member", "true AS is_touched")
+    stale = lookup(lists.select("image_id", members), marks, "member").where("is_touched")
     standing = lists.join(stale, "image_id", "left_anti").selectExpr("image_id", "neighbors AS standing")
     marked = vectors.join(touched.selectExpr("image_id", "1 AS scope"), "image_id", "left").fillna({"scope": 0})
     current = materialize(marked.join(standing, "image_id", "left"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.functions.requests import record_ids
+from semblance.operators.joins import lookup
 
 
 def parse_requests(log: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def hourly_outcomes(requests: DataFrame, known_ids: DataFrame) -> DataFrame:
     asked = parsed.select(
         "request_id", "received_at", F.isnull("ids").alias("malformed"), F.explode_outer("ids").alias("image_id")
     )
-    judged = (
-        asked.join(known_ids.select("image_id", F.lit(True).alias("known")), "image_id", "left")
+    tallied = (
+        lookup(asked, known_ids.select("image_id", F.lit(True).alias("known")), "image_id")
         .groupBy("request_id", "received_at", "malformed")
         .agg(F.count("image_id").alias("asked"), F.count("known").alias("known"))
     )
@@ -47,7 +48,7 @@ def hourly_outcomes(requests: DataFrame, known_ids: DataFrame) -> DataFrame:
         .when(F.col("known") > 0, "partial")
         .otherwise("unknown")
     )
-    return judged.groupBy(
+    return tallied.groupBy(
         F.to_date("received_at").alias("request_day"),
         F.hour("received_at").alias("request_hour"),
         outcome.alias("outcome"),

@@ -1,5 +1,8 @@
 """Searches by vector against a table of ``image_id`` and ``embedding``."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from semblance.layout import DIMENSION, LIST_LENGTH
 from semblance.neighbors.block import NEIGHBORS_TYPE
 from semblance.neighbors.join import Probing, nearest_neighbors
 from semblance.neighbors.metrics import Cosine, Metric
-from semblance.operators.joins import shuffled
+from semblance.operators.joins import NARROW_ROW_BYTES, lookup
 
 _SEARCH_COLUMNS = ["query_vector", "num_results", "filter_image_id", "filter_label"]
 
@@ -35,10 +38,16 @@ def knn_join(queries: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH, metri
     return rank_neighbors(nearest_neighbors(asking, as_corpus(vectors, None), metric))
 
 
-def enrich_neighbors(neighbors: DataFrame, items: DataFrame, on: str) -> DataFrame:
+def nearest_to(vectors: DataFrame, query: Sequence[float], k: int = LIST_LENGTH) -> DataFrame:
+    """The ``k`` rows nearest one vector, with their Euclidean ``distance``, in one scan and without a shuffle."""
+    literal = F.from_json(F.lit(json.dumps(list(query))), "array<double>")
+    measured = vectors.withColumn("distance", euclidean_distance("embedding", literal))
+    return measured.orderBy("distance", "image_id").limit(k)
+
+
+def enrich_neighbors(neighbors: DataFrame, items: DataFrame, on: str, item_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     """Attach the columns of the item whose ``image_id`` is in column ``on``; they are null if there is none."""
-    enriched = neighbors.join(shuffled(items.withColumnRenamed("image_id", on)), on, "left")
-    return enriched.select(*neighbors.columns, *items.drop("image_id").columns)
+    return lookup(neighbors, items.withColumnRenamed("image_id", on), on, item_bytes)
 
 
 def search_status(dimension: int = DIMENSION) -> Column:
@@ -61,13 +70,11 @@ def search_lists(
     wanted_id, wanted_label = F.col("filter_image_id"), F.col("filter_label")
 
     # An id filter leaves one candidate at most, so it is a plain join.
-    passes = (wanted_id == F.col("image_id")) & (wanted_label.isNull() | (wanted_label == F.col("label")))
-    match = F.array(F.struct(euclidean_distance("query_vector", "embedding"), "image_id")).cast(NEIGHBORS_TYPE)
-    looked_up = (
-        accepted.where(wanted_id.isNotNull())
-        .join(vectors.select("image_id", "embedding", "label"), passes, "left")
-        .select(*kept, F.slice(match, 1, F.col("image_id").isNotNull().cast("int")).alias("neighbors"))
-    )
+    items = vectors.select("image_id", "embedding", "label")
+    by_id = enrich_neighbors(accepted.where(wanted_id.isNotNull()), items, "filter_image_id", 4 * dimension)
+    passes = F.col("embedding").isNotNull() & (wanted_label.isNull() | wanted_label.eqNullSafe(F.col("label")))
+    match = F.array(F.struct(euclidean_distance("query_vector", "embedding"), wanted_id)).cast(NEIGHBORS_TYPE)
+    looked_up = by_id.select(*kept, F.slice(match, 1, passes.cast("int")).alias("neighbors"))
 
     own_label = F.array_remove(F.array(wanted_label), _ANY_LABEL)
     queries = accepted.where(wanted_id.isNull()).select(
@@ -87,8 +94,8 @@ def similarity_search(
     wants_vector = F.coalesce(F.array_contains("result_columns", "embedding"), F.lit(False))
     asked = searches.select("search_id", wants_vector.alias("wants_vector"), *_SEARCH_COLUMNS)
     results = rank_neighbors(search_lists(asked, vectors, probing, dimension), "image_id")
-    stored = vectors.select("image_id", F.lit(True).alias("wants_vector"), "embedding")
-    enriched = results.join(stored, ["image_id", "wants_vector"], "left")
+    results = results.withColumn("fetched_id", F.when(F.col("wants_vector"), F.col("image_id")))
+    enriched = enrich_neighbors(results, vectors.select("image_id", "embedding"), "fetched_id", 4 * dimension)
     return enriched.select("search_id", "rank", "image_id", "distance", "embedding")
 
 

@@ -82,13 +82,17 @@ REQUESTS = """
                    .list_transform(lambda id: TRY_CAST(id::VARCHAR AS BIGINT))
                    .list_filter(lambda id: id IS NOT NULL) END AS image_ids
         FROM bodies),
-    asked AS (SELECT DISTINCT * FROM (SELECT request_id, caller_id, received_at, unnest(image_ids) AS image_id FROM requests))"""
+    asked AS (
+        SELECT DISTINCT *
+        FROM (SELECT request_id, caller_id, received_at, unnest(image_ids) AS image_id FROM requests))"""
 
 SEARCH_RESULTS = f"""
     searches AS MATERIALIZED (SELECT * FROM search_requests WHERE {sound("query_vector")}),
     results AS (
-        SELECT search_id, c.image_id, c.embedding, result_columns, {euclidean("query_vector", "c.embedding")} AS distance,
+        SELECT search_id, c.image_id, c.embedding, result_columns,
+               {euclidean("query_vector", "c.embedding")} AS distance,
                row_number() OVER (PARTITION BY search_id ORDER BY distance, c.image_id)::INT AS rank
         FROM searches JOIN (SELECT corpus.*, label FROM corpus LEFT JOIN train_pixels USING (image_id)) c
-          ON (filter_image_id IS NULL OR filter_image_id = c.image_id) AND (filter_label IS NULL OR filter_label = label)
+          ON (filter_image_id IS NULL OR filter_image_id = c.image_id)
+         AND (filter_label IS NULL OR filter_label = label)
         QUALIFY rank <= coalesce(num_results, {LIST_LENGTH}))"""

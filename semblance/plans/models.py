@@ -1,4 +1,4 @@
-"""Jobs that apply stored models and judge them."""
+"""Jobs that apply stored models and measure them."""
 
 from functools import reduce
 
@@ -11,10 +11,11 @@ from semblance.model import loss
 from semblance.model.embedding import embed
 from semblance.model.gallery import build_gallery, match_to_gallery, order_by_label
 from semblance.model.registry import latest_versions
+from semblance.model.separation import class_separation
 from semblance.model.weights import in_double_precision, latest_weights, newest_weights, stored_versions
 from semblance.operators.evaluation import list_overlap, precision_by_class
 from semblance.operators.recommend import recommendation_lists
-from semblance.operators.search import knn_join
+from semblance.operators.search import enrich_neighbors, knn_join
 from semblance.scratch import materialize
 from semblance.sources.dataset import Dataset
 from semblance.store.workspace import Workspace
@@ -55,8 +56,8 @@ def heldout_precision_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a test image's five nearest train images share its class, for trained and held-out classes."""
     embedded = materialize(embed_images(spark, data_dir))
     queries = embedded.where("split = 'test'").select("label", "embedding")
-    labels = Dataset(spark, data_dir).labels("train").toDF("neighbor_id", "neighbor_label")
-    matches = knn_join(queries, embedded.where("split = 'train'")).join(labels, "neighbor_id", "left")
+    labels = Dataset(spark, data_dir).labels("train").toDF("image_id", "neighbor_label")
+    matches = enrich_neighbors(knn_join(queries, embedded.where("split = 'train'")), labels, "neighbor_id")
     return precision_by_class(queries, matches).select(
         "label",
         F.col("label").isin(list(TRAINING_CLASSES)).alias("trained"),
@@ -95,6 +96,16 @@ def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(score_up_to, stored_versions(stored)[::-_MODELS_PER_BROADCAST] or [0]))
 
 
+def model_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the latest model separates the test images of the trained classes, and of the held-out ones."""
+    data = Dataset(spark, data_dir)
+    version, weights = latest_weights(data.table("model_weights"))
+    embedded = materialize(embed(data.images("test", spread=True), weights))
+    groups = {"trained": TRAINING_CLASSES, "held_out": CLASSES[len(TRAINING_CLASSES) :]}
+    measured = [(version, name, *class_separation(embedded, classes)) for name, classes in groups.items()]
+    return spark.createDataFrame(measured, "version int, classes string, accuracy double, gap double")
+
+
 def loss_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the latest model's loss over the whole training set, for every weight."""
     data = Dataset(spark, data_dir)

@@ -69,7 +69,8 @@ LABEL_MIX = f"""
         SELECT coalesce(a.label, -1)::INT AS label, coalesce(b.label, -1)::INT AS recommended_label,
                count(*) AS pairs, avg(distance) AS mean_distance
         FROM recommended r
-        LEFT JOIN train_pixels a ON a.image_id = r.image_id LEFT JOIN train_pixels b ON b.image_id = recommended_image_id
+        LEFT JOIN train_pixels a ON a.image_id = r.image_id
+        LEFT JOIN train_pixels b ON b.image_id = recommended_image_id
         GROUP BY ALL)
     SELECT label, recommended_label, pairs, pairs / sum(pairs) OVER (PARTITION BY label) AS share, mean_distance
     FROM mix"""

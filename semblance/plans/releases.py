@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semblance import workflow
+from semblance.functions.display import picture_path
 from semblance.functions.requests import request_body
 from semblance.model.registry import latest_version
 from semblance.model.weights import latest_weights
 from semblance.operators.pictures import format_results
 from semblance.operators.recommend import recommend, recommend_for_bodies, recommended_ids
 from semblance.operators.search import enrich_neighbors, rank_neighbors
+from semblance.scratch import materialize
 from semblance.sources.dataset import Dataset
 from semblance.sources.png import decode_png
 from semblance.store.workspace import Workspace
@@ -47,8 +49,11 @@ def smoke_test_inference(spark: SparkSession, data_dir: str, image_id: int = wor
         images = asked.union(answer.select("rank", "recommended_image_id"))
         return images.select(F.lit(route).alias("route"), "*", version)
 
-    both = shown("table", recommend(vectors, row)).union(shown("json", recommend_for_bodies(vectors, body)))
-    return format_results(both, "image_id", data.table("png_files")).withColumn("pixels", decode_png("png")).drop("png")
+    by_table, by_json = shown("table", recommend(vectors, row)), shown("json", recommend_for_bodies(vectors, body))
+    both = materialize(by_table.union(by_json))
+    paths = [path for (path,) in both.select(picture_path(F.lit("train"), "image_id")).collect()]
+    files = data.table("png_files").where(F.col("path").isin(paths))
+    return format_results(both, "image_id", files).withColumn("pixels", decode_png("png")).drop("png")
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from semblance.layout import CLASSES, TRAINING_CLASSES
 from semblance.model.gallery import GALLERY_PER_CLASS
 from semblance.model.training import Recipe
 from semblance.operators import sampling
+from semblance.operators.images import pack_pixels
 from semblance.sources.dataset import Dataset
 
 
 def filter_training_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train images of the seven classes that the model learns from."""
-    return sampling.filter_classes(Dataset(spark, data_dir).images("train"), TRAINING_CLASSES)
+    return pack_pixels(sampling.filter_classes(Dataset(spark, data_dir).table("train_pixels"), TRAINING_CLASSES))
 
 
 def shuffle_and_shard(spark: SparkSession, data_dir: str, seed: int = 42, shards: int = 8) -> DataFrame:

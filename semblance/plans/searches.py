@@ -31,14 +31,14 @@ def knn_join_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = data.table("search_requests").selectExpr("search_id", "query_vector AS embedding")
     has_direction = is_sound("embedding") & ~is_zero("embedding")
     matches = search.knn_join(queries.where(has_direction), data.table("image_embeddings").where(has_direction))
-    labelled = matches.join(data.labels("train").toDF("neighbor_id", "neighbor_label"), "neighbor_id", "left")
+    labelled = search.enrich_neighbors(matches, data.labels("train").toDF("image_id", "neighbor_label"), "neighbor_id")
     return labelled.select("search_id", "rank", "neighbor_id", "neighbor_label", "distance")
 
 
 def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every search exactly, each with its own filters, number of results and columns."""
     data = Dataset(spark, data_dir)
-    return search.similarity_search(data.table("search_requests"), data.labelled_vectors())
+    return search.similarity_search(data.table("search_requests"), materialize(data.labelled_vectors()))
 
 
 def search_by_picture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             for path in batch.filter(pc.invert(batch["is_file"]))["path"].to_pylist():
                 yield from source.entries(path, recursive).to_batches(max_chunksize=10_000)
 
-    entries = spark.sql("SELECT CAST(NULL AS STRING) AS path, false AS is_file")
+    # Spark would take whatever grows out of a literal row to be tiny, and broadcast it.
+    entries = spark.createDataFrame([(None, False)], "path string, is_file boolean")
     for level in range(_FAN_OUT_LEVELS + 1):
         entries = entries.mapInArrow(partial(descend, recursive=level == _FAN_OUT_LEVELS), entries.schema)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")

@@ -1,7 +1,6 @@
 """Tables that are known by name in the session's catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from semblance.sources.tables import Table
 
@@ -30,13 +29,9 @@ class Namespace:
     def _register(self, name: str) -> None:
         """Point the name at the latest stored version. The entry is external, so dropping it keeps the files."""
         stored = self._stored(name)
-        version = stored.latest()
-        if version is None:
-            raise FileNotFoundError(f"no table at {stored.folder}")
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{self.name}.{name}"})
-        self.spark.catalog.createTable(
-            f"{self.name}.{name}", f"{stored.folder}/{version.parts[0]}", "parquet", StructType.fromJson(version.schema)
-        )
+        version, full_name = stored.version(), f"{self.name}.{name}"
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": full_name})
+        self.spark.catalog.createTable(full_name, f"{stored.folder}/{version.parts[0].name}", "parquet", version.schema)
 
     def _stored(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")

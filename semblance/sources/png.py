@@ -15,14 +15,14 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _FILTER_TYPES = 5
 
 
-def encode_png(pixels: Column | str, height: int = SIDE, width: int = SIDE) -> Column:
-    """The PNG file of a row-major array of grey values."""
-    head, tail = _head(height, width), _chunk(b"IEND", b"")
+def encode_png(pixels: Column | str, height: int = SIDE, width: int = SIDE, abreast: int = 1) -> Column:
+    """The PNG file of a row-major picture, or of ``abreast`` such pictures, given end to end and shown side by side."""
+    head, tail = _head(height, abreast * width), _chunk(b"IEND", b"")
 
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
-        pictures = to_matrix(column, np.uint8).reshape(len(column), height, width)
-        scanlines = np.pad(pictures, ((0, 0), (0, 0), (1, 0)))
+        pictures = to_matrix(column, np.uint8).reshape(len(column), abreast, height, width).swapaxes(1, 2)
+        scanlines = np.pad(pictures.reshape(len(column), height, abreast * width), ((0, 0), (0, 0), (1, 0)))
         return pa.array([head + _chunk(b"IDAT", zlib.compress(lines)) + tail for lines in scanlines], pa.binary())
 
     return encode(pixels)

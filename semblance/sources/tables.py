@@ -2,30 +2,38 @@
 
 Spark writes each change to a new folder. The change counts once a small numbered note lists that
 folder, so a failed write leaves the old rows readable and a reader never sees half of a change.
-A table has one writer at a time. Nothing is ever deleted here: old versions stay readable until
-the storage's retention policy takes them.
+A table has one writer at a time. Nothing is ever deleted here, so old versions stay readable.
 """
 
 import json
 import uuid
 from dataclasses import asdict, dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from semblance.operators.joins import broadcast_if_few, is_few
+from semblance.scratch import materialize
 from semblance.sources import filesystem
 
 
+class Part(NamedTuple):
+    """A folder of Parquet files from one write."""
+
+    name: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folders that hold its rows, and what its writers recorded about it."""
+    """One state of a table: the parts that hold its rows, and what its writers recorded about it."""
 
     number: int
-    parts: list[str]
-    schema: dict[str, Any]
+    parts: list[Part]
+    schema: StructType
     properties: dict[str, Any]
 
 
@@ -47,8 +55,15 @@ class Table:
                 step //= 2
         return self.version(self._known) if self._known else None
 
-    def version(self, number: int) -> Version:
-        return Version(**json.loads(filesystem.read_bytes(self.spark, self._note(number))))
+    def version(self, number: int | None = None) -> Version:
+        """A version that has to exist, by default the latest."""
+        if number is not None:
+            note = json.loads(filesystem.read_bytes(self.spark, self._note(number)))
+            parts = [Part(*part) for part in note["parts"]]
+            return Version(number, parts, StructType.fromJson(note["schema"]), note["properties"])
+        if (latest := self.latest()) is None:
+            raise FileNotFoundError(f"no table at {self.folder}")
+        return latest
 
     def properties(self) -> dict[str, Any]:
         latest = self.latest()
@@ -61,10 +76,8 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect the result."""
-        version = version or self.latest()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.folder}")
-        return self._combine(version.parts, StructType.fromJson(version.schema))
+        version = version or self.version()
+        return self._combine(version.parts, version.schema)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         self.commit([self.stage(rows)], rows.schema, **properties)
@@ -72,30 +85,30 @@ class Table:
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows. An existing table keeps its schema; columns that the rows lack read as null."""
         latest = self.latest()
-        parts, schema = (latest.parts, StructType.fromJson(latest.schema)) if latest else ([], rows.schema)
-        self.commit([*parts, self.stage(rows)], schema, **properties)
+        parts, schema = (latest.parts, latest.schema) if latest else ([], rows.schema)
+        self.commit([part for part in (*parts, self.stage(rows)) if part.rows], schema, **properties)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows beside the table without changing it. Returns the part to ``scan`` or ``commit``."""
-        part = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
+    def stage(self, rows: DataFrame) -> Part:
+        """Write rows beside the table without changing it, to ``scan`` or ``commit`` them."""
+        name, counted = f"rows-{uuid.uuid4().hex}", Observation()
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self.folder}/{name}")
+        return Part(name, counted.get["rows"])
 
-    def scan(self, parts: list[str], schema: StructType) -> DataFrame:
+    def scan(self, parts: list[Part], schema: StructType) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part}" for part in parts])
+            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part.name}" for part in parts])
 
-    def commit(self, parts: list[str], schema: StructType, **properties: Any) -> None:
+    def commit(self, parts: list[Part], schema: StructType, **properties: Any) -> None:
         """Make ``parts`` the table's next version."""
         latest = self.latest()
         number, inherited = (latest.number + 1, latest.properties) if latest else (1, {})
-        version = Version(number, parts, schema.jsonValue(), inherited | properties)
+        note = json.dumps(asdict(Version(number, parts, schema, inherited | properties)), default=StructType.jsonValue)
         draft = f"{self._note(number)}.{uuid.uuid4().hex}"
-        filesystem.write_bytes(self.spark, draft, json.dumps(asdict(version)).encode())
+        filesystem.write_bytes(self.spark, draft, note.encode())
         filesystem.rename(self.spark, draft, self._note(number))
 
-    def _combine(self, parts: list[str], schema: StructType) -> DataFrame:
+    def _combine(self, parts: list[Part], schema: StructType) -> DataFrame:
         return self.scan(parts, schema)
 
     def _note(self, number: int) -> str:
@@ -121,28 +134,39 @@ class KeyedTable(Table):
         """
         latest = self.latest()
         if latest and latest.parts and newest_by:
-            stored = self.read(latest).select(*self.key, F.struct(*newest_by).alias("_stored"))
+            rows = materialize(rows)
+            stored = self.matching(rows).select(*self.key, F.struct(*newest_by).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.struct(*newest_by) > F.col("_stored"))
             rows = rows.join(stored, self.key, "left").where(is_newer).select(rows.columns)
         if latest and len(latest.parts) > self.MAX_PATCHES:
             self._compact(latest)
         self.append(rows, **properties)
 
-    def stage(self, rows: DataFrame) -> str:
-        if self._cluster_by:
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows with the keys of some materialized rows. Few keys spare the table a shuffle."""
+        if not is_few(rows.count()):
+            return self.read()
+        return self.read().join(F.broadcast(rows.select(self.key)), self.key, "left_semi")
+
+    def stage(self, rows: DataFrame) -> Part:
+        if self._cluster_by in rows.columns:
             rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
         return super().stage(rows)
 
     def _compact(self, version: Version) -> None:
         """Fold the patches into one, or into the base once they amount to a quarter of it."""
-        base_bytes, *patch_bytes = [filesystem.usage(self.spark, f"{self.folder}/{part}")[1] for part in version.parts]
-        kept = version.parts[:1] if 4 * sum(patch_bytes) < base_bytes else []
-        schema = StructType.fromJson(version.schema)
-        self.commit([*kept, self.stage(self._combine(version.parts[len(kept) :], schema))], schema)
-
-    def _combine(self, parts: list[str], schema: StructType) -> DataFrame:
-        visible = [
-            self.scan([part], schema).join(self.scan(parts[index + 1 :], schema), self.key, "left_anti")
-            for index, part in enumerate(parts[:-1])
-        ]
-        return reduce(DataFrame.unionByName, visible, self.scan(parts[-1:], schema))
+        base, *patches = version.parts
+        kept = [base] if 4 * _row_count(patches) < base.rows else []
+        self.commit([*kept, self.stage(self._combine(version.parts[len(kept) :], version.schema))], version.schema)
+
+    def _combine(self, parts: list[Part], schema: StructType) -> DataFrame:
+        def visible(part: Part, later: list[Part]) -> DataFrame:
+            replaced = broadcast_if_few(self.scan(later, schema).select(self.key), _row_count(later))
+            return self.scan([part], schema).join(replaced, self.key, "left_anti")
+
+        older = [visible(part, parts[index + 1 :]) for index, part in enumerate(parts[:-1])]
+        return reduce(DataFrame.unionByName, older, self.scan(parts[-1:], schema))
+
+
+def _row_count(parts: list[Part]) -> int:
+    return sum(part.rows for part in parts)

@@ -21,7 +21,7 @@ from semblance.neighbors.join import Probing
 from semblance.operators.changes import DECISION_ORDER, decisions, diff_snapshots, undecided
 from semblance.operators.ranking import number_rows
 from semblance.scratch import materialize
-from semblance.sources.tables import KeyedTable, Version
+from semblance.sources.tables import KeyedTable, Part
 from semblance.store.vector_table import VectorTable
 
 # How far an approximate search looks; see Probing.
@@ -33,7 +33,7 @@ _REBUILD_TOLERANCE = 0.06
 # centre_id is the nearest centre, and null for a deleted id. cell_id differs from it only in the
 # extra cells that a centre with too many vectors overflows into.
 _ROWS = "image_id bigint, embedding array<float>, last_version bigint, last_step int, centre_id int, cell_id int"
-_CENTRES = "cell_id int, centre array<double>"
+_CENTRES = "number int, centre array<double>"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Snapshot:
 
     def cells(self) -> Cells:
         """The centres. An index that was never fitted has a single cell."""
-        stored = self.centres.toArrow().sort_by("cell_id")
+        stored = self.centres.toArrow().sort_by("number")
         return Cells(to_matrix(stored["centre"], np.float64) if len(stored) else np.zeros((1, self.dimension)))
 
     def probing(self, reach: float = DEFAULT_REACH) -> Probing:
@@ -61,7 +61,7 @@ class VectorIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.storage = KeyedTable(spark, folder, ["image_id"], cluster_by="cell_id")
+        self.storage = KeyedTable(spark, folder, ["image_id"], cluster_by="centre_id")
 
     def create(
         self, vectors: DataFrame, dimension: int = DIMENSION, seed: int = 42, tolerance: float | None = None
@@ -80,12 +80,13 @@ class VectorIndex:
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """Open the latest version, or an earlier one."""
-        version = self.storage.version(number) if number else self._latest()
+        version = self.storage.version(number)
+        centres = [Part(*part) for part in version.properties.get("centres", [])]
         return Snapshot(
             version.number,
             version.properties.get("model_version"),
             self.storage.read(version).where(F.col("centre_id").isNotNull()).drop("last_step"),
-            self.storage.scan(version.properties.get("centres", []), StructType.fromDDL(_CENTRES)),
+            self.storage.scan(centres, StructType.fromDDL(_CENTRES)),
             version.properties["dimension"],
         )
 
@@ -95,7 +96,7 @@ class VectorIndex:
         Only the differences are written. The cells are refitted instead if they were fitted to
         another model's vectors, or to less than a quarter of what the table now holds.
         """
-        known = self._latest().properties
+        known = self.storage.version().properties
         source = VectorTable(self.spark, known["source"])
         current = source.storage.latest()
         if known.get("source_version") == current.number:
@@ -121,7 +122,7 @@ class VectorIndex:
 
     def rebuild(self) -> None:
         """Fit new cells to the current contents, none holding more than three times ``cell_count`` vectors."""
-        version = self._latest()
+        version = self.storage.version()
         contents = materialize(self.storage.read(version))
         live = contents.where(F.col("centre_id").isNotNull())
         rows = live.count()
@@ -140,14 +141,9 @@ class VectorIndex:
         return assigned.withColumn("cell_id", F.col("centre_id"))
 
     def _switch_to(self, rows: DataFrame, cells: Cells, **properties) -> None:
-        centres = pa.table({"cell_id": np.arange(len(cells), dtype=np.int32), "centre": to_lists(cells.centres)})
-        self.storage.replace(rows, centres=[self.storage.stage(self.spark.createDataFrame(centres))], **properties)
-
-    def _latest(self) -> Version:
-        version = self.storage.latest()
-        if version is None:
-            raise FileNotFoundError(f"no index at {self.storage.folder}")
-        return version
+        centres = pa.table({"number": np.arange(len(cells), dtype=np.int32), "centre": to_lists(cells.centres)})
+        stored = self.storage.stage(self.spark.createDataFrame(centres).coalesce(1))
+        self.storage.replace(rows, centres=[stored], **properties)
 
 
 def cell_count(rows: int) -> int:

@@ -60,15 +60,23 @@ class VectorTable:
         self.storage.commit([part], SCHEMA, model_version=model_version)
         logger.info("replaced %s: %s", self.storage.folder, shape.get)
 
+    def put(self, vectors: DataFrame) -> None:
+        """Add and update rows without reading the table, or raise ``InvalidVectors``."""
+        offered = materialize(vectors)
+        self._validate(offered)
+        self.storage.merge(_stored_form(undecided(offered), F.lit(False)))
+
     def upsert(self, vectors: DataFrame) -> DataFrame:
-        """Add and update rows, or raise ``InvalidVectors``. Returns each offered ``image_id`` with its ``action``."""
-        compared = vectors.join(self.read().selectExpr("image_id", "embedding AS stored"), "image_id", "left")
+        """Like ``put``, but write only what differs, and return each offered ``image_id`` with its ``action``."""
+        offered = materialize(vectors)
+        self._validate(offered)
+        stored = self.storage.matching(offered).where("NOT deleted").selectExpr("image_id", "embedding AS stored")
         is_equal = F.col("stored") == F.col("embedding")
         action = F.when(F.isnull("stored"), "inserted").when(is_equal, "unchanged").otherwise("updated")
-        offered = materialize(compared.select("image_id", "embedding", action.alias("action")))
-        self._validate(offered)
-        self.storage.merge(_stored_form(undecided(offered.where("action != 'unchanged'")), F.lit(False)))
-        return offered.drop("embedding")
+        verdicts = {"action": action, "embedding": F.when(is_equal, None).otherwise(F.col("embedding"))}
+        compared = materialize(offered.join(stored, "image_id", "left").withColumns(verdicts).drop("stored"))
+        self.storage.merge(_stored_form(undecided(compared.where("action != 'unchanged'")), F.lit(False)))
+        return compared.select("image_id", "action")
 
     def apply_changes(self, feed: DataFrame) -> None:
         """Merge a change feed, taking its vectors as they are. Late and repeated changes do no harm."""

@@ -4,8 +4,7 @@ import hashlib
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from semblance.layout import DIMENSION
 from semblance.scratch import new_folder
@@ -66,6 +65,6 @@ class Workspace:
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep rows that someone should look at, such as rejected input, as a table, and log their number."""
-        counted, table = Observation(), self.table(name)
-        table.replace(rows.observe(counted, F.count("*").alias("rows")))
-        logger.info("%s: %d rows in %s", name, counted.get["rows"], table.folder)
+        table = self.table(name)
+        table.replace(rows)
+        logger.info("%s: %d rows in %s", name, table.version().parts[0].rows, table.folder)

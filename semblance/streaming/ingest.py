@@ -12,6 +12,7 @@ from semblance.model.network import Weights
 from semblance.operators.deliveries import load_deliveries, validate_deliveries
 from semblance.operators.pictures import read_png
 from semblance.scratch import materialize
+from semblance.session import task_count
 from semblance.sources.tables import KeyedTable
 from semblance.store.workspace import Workspace
 from semblance.streaming.runner import is_new, start
@@ -48,9 +49,11 @@ def embed_pictures(files: DataFrame, weights: Weights, workspace: Workspace) ->
     def handle(pictures: DataFrame, number: int) -> None:
         if is_new(rejected, number):
             rejected.append(pictures.where("status != 'ok'").select("path", "status"), batch=number)
-        vectors.upsert(embed(pictures.where("status = 'ok' AND split = 'train'").select("image_id", "pixels"), weights))
+        vectors.put(embed(pictures.where("status = 'ok' AND split = 'train'").select("image_id", "pixels"), weights))
 
-    return start(read_png(files), workspace.path("progress/embed_pictures"), handle)
+    # A batch of small files fills few partitions, and the network is the costly part.
+    dealt = files.repartition(task_count(workspace.spark), "path")
+    return start(read_png(dealt), workspace.path("progress/embed_pictures"), handle)
 
 
 def sync_index(feed: DataFrame, workspace: Workspace, until_caught_up: bool = True) -> StreamingQuery:

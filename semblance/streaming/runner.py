@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from semblance.functions.hashing import bucket
 from semblance.scratch import materialize
+from semblance.session import temporary_settings
 from semblance.sources import filesystem
 from semblance.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # No request is too late to be recognised as a repeat, so state grows without bound and belongs on disk.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,20 +30,18 @@ def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, until_caught
     The query ends by itself once it has handled what had arrived, unless ``until_caught_up`` is
     false. After a failure, Spark hands over the unfinished batch again under the same number.
     """
+    spark = stream.sparkSession
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        handle(materialize(batch), number)
+        rows = materialize(batch)
+        # A stateful stream turns adaptive execution off, but what follows is ordinary batch work.
+        with temporary_settings(rows.sparkSession, adaptive):
+            handle(rows, number)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    conf = stream.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_SETTINGS[key])
-    try:
+    with temporary_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
         return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def is_new(table: Table, batch_number: int) -> bool:

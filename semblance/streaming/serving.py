@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from semblance.operators.joins import lookup
 from semblance.operators.recommend import recommendation_lists, recommended_ids
 from semblance.operators.requests import asked_ids, hourly_outcomes
 from semblance.operators.search import search_responses
@@ -18,7 +19,8 @@ from semblance.store.vector_index import VectorIndex
 from semblance.store.workspace import Workspace
 from semblance.streaming.runner import is_new, start
 
-# From a frame of image_id to the image_id and recommended_image_ids of those that can be answered.
+# From a frame of image_id to the image_id and recommended_image_ids of those that can be
+# answered. The result is read more than once.
 Recommender = Callable[[DataFrame], DataFrame]
 
 ANSWERS, RESPONSES, OUTCOMES = "answers", "search_responses", "request_outcomes"
@@ -28,6 +30,7 @@ _ANSWERS = (
 )
 _RESPONSES = "search_id bigint, status string, image_ids array<bigint>"
 _OUTCOMES = "request_day date, request_hour int, outcome string, requests bigint"
+_LIST_BYTES = 96
 
 
 def from_precomputed(vectors: DataFrame) -> Recommender:
@@ -46,7 +49,7 @@ def from_live_index(index: VectorIndex, reach: float = 1.0) -> Recommender:
             "index_version": F.lit(snapshot.version).cast("bigint"),
             "model_version": F.lit(snapshot.model_version).cast("int"),
         }
-        return lists.withColumns(versions)
+        return materialize(lists.withColumns(versions))
 
     return recommend
 
@@ -60,7 +63,8 @@ def answer_requests(
 
     def handle(batch: DataFrame, number: int) -> None:
         if is_new(answers, number):
-            answers.append(batch.join(recommender(batch), "image_id"), batch=number)
+            answered = lookup(batch, recommender(batch), "image_id", _LIST_BYTES)
+            answers.append(answered.where("recommended_image_ids IS NOT NULL"), batch=number)
 
     asked = asked_ids(requests.select("request_id", "body").dropDuplicates(["request_id"]), "request_id")
     return start(asked, workspace.path("progress/answer_requests"), handle, until_caught_up)

@@ -72,8 +72,9 @@ def write_awkward_dataset(folder: Path) -> str:
     tables = _images(rng) | _deliveries(rng) | _vectors(rng) | _requests(rng) | _models(rng)
     for name, (columns, rows) in tables.items():
         shuffled = [rows[index] for index in rng.permutation(len(rows))]
-        arrays = {column: pa.array(values, _TYPES.get(column)) for column, values in zip(columns.split(), zip(*shuffled))}
-        pq.write_table(pa.table(dict(sorted(arrays.items()))), folder / f"{name}.parquet")
+        values = dict(zip(columns.split(), zip(*shuffled)))
+        arrays = {column: pa.array(values[column], _TYPES.get(column)) for column in sorted(values)}
+        pq.write_table(pa.table(arrays), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -87,8 +88,11 @@ def _images(rng: np.random.Generator) -> dict:
     grid = rng.integers(0, 256, (28, 28))
     good = png_file(grid)
     damaged = [b"", good[:-1], good[:-12], good[:60] + b"?" + good[61:], b"<html>404</html>", png_file(grid[:27])]
-    damaged += [png_file(grid, filters=[5]), *(png_file(grid, depth_and_kind=k) for k in [(8, 2, 0, 0, 0), (8, 0, 0, 0, 1)])]
-    files = {f"images/train/{i}.png": png_file(rng.integers(0, 256, (28, 28)), rng.permutation(5)) for i in range(12, 50)}
+    damaged += [png_file(grid, depth_and_kind=kind) for kind in [(8, 2, 0, 0, 0), (8, 0, 0, 0, 1)]]
+    damaged += [png_file(grid, filters=[5])]
+    files = {
+        f"images/train/{i}.png": png_file(rng.integers(0, 256, (28, 28)), rng.permutation(5)) for i in range(12, 50)
+    }
     files |= {f"images/train/{i}.png": content for i, content in enumerate(damaged)}
     files |= {"images/test/0.png": png_file(grid, comment=b"x" * 5000, chunks=3), "images/test/1.png": b""}
     names = ["007.png", "7.PNG", "7.png\n", "7xpng", "-3.png", "_7.png", ".7.png.crc", "a:b*[1].png", "1" * 19 + ".png"]
@@ -147,12 +151,13 @@ def _vectors(rng: np.random.Generator) -> dict:
     staged += [(100, common)] * 30 + [(101, special[0]), (101, special[1]), (57, special[1])]
 
     changes = []
+    kinds = [["delete"], ["insert"], ["delete", "insert"], ["update_preimage", "update_postimage"], ["update_preimage"]]
     for version in range(1, 60):
         image_id = 42 if version % 3 == 0 else int(rng.integers(0, 100))
-        kinds = [["delete"], ["insert"], ["delete", "insert"], ["update_preimage", "update_postimage"], ["update_preimage"]]
         for kind in kinds[rng.integers(5)]:
             vector = _UNSOUND[version % 7] if version % 8 == 0 else draw()
-            changes += [(image_id, vector, kind, 7 * version, START + timedelta(hours=2 * version))] * (1 + version % 2)
+            committed = START + timedelta(hours=2 * version + (40 if version % 9 == 0 else 0))
+            changes += [(image_id, vector, kind, 7 * version, committed)] * (1 + version % 2)
 
     searches = [
         (

@@ -69,7 +69,8 @@ def mined_pairs(vectors: np.ndarray, labels: list) -> list[tuple[list, list]]:
         other = [i for i, label in enumerate(labels) if label != labels[anchor]]
         highest = max((similarity[i] for i in other), default=-math.inf)
         lowest = min((similarity[i] for i in same), default=math.inf)
-        pairs.append(([i for i in same if similarity[i] < highest + 0.1], [i for i in other if similarity[i] > lowest - 0.1]))
+        positives = [i for i in same if similarity[i] < highest + 0.1]
+        pairs.append((positives, [i for i in other if similarity[i] > lowest - 0.1]))
     return pairs
 
 
@@ -91,7 +92,8 @@ def consecutive_batches(labels: dict, classes) -> list[list[int]]:
 
 def mean_loss(vectors: dict, labels: dict, classes=range(10)) -> float:
     batches = consecutive_batches(labels, classes)
-    return float(np.mean([batch_loss(np.array([vectors[i] for i in ids]), [labels[i] for i in ids]) for ids in batches]))
+    losses = [batch_loss(np.array([vectors[i] for i in ids]), [labels[i] for i in ids]) for ids in batches]
+    return float(np.mean(losses))
 
 
 def separation(vectors: dict, labels: dict, classes=TRAINED) -> tuple[float, float]:
@@ -117,7 +119,7 @@ def predicted(kind: int, left: int, up: int, corner: int) -> int:
     return (0, left, up, (left + up) // 2, paeth)[kind]
 
 
-def png_pixels(content: bytes | None) -> list[int] | None:
+def png_pixels(content: bytes | None, width: int = 28) -> list[int] | None:
     try:
         assert content[:8] == b"\x89PNG\r\n\x1a\n"
         chunks, rest = defaultdict(bytes), content[8:]
@@ -127,12 +129,13 @@ def png_pixels(content: bytes | None) -> list[int] | None:
             chunks[rest[4:8]] += rest[8 : 8 + size]
             rest = rest[12 + size :]
         lines = zlib.decompress(chunks[b"IDAT"])
-        assert struct.unpack(">IIBBBBB", chunks[b"IHDR"]) == (28, 28, 8, 0, 0, 0, 0) and len(lines) == 28 * 29
-        grid = [[0] * 29 for _ in range(29)]
+        assert struct.unpack(">IIBBBBB", chunks[b"IHDR"]) == (width, 28, 8, 0, 0, 0, 0)
+        assert len(lines) == 28 * (width + 1)
+        grid = [[0] * (width + 1) for _ in range(29)]
         for r in range(28):
-            for c in range(28):
-                guess = predicted(lines[29 * r], grid[r + 1][c], grid[r][c + 1], grid[r][c])
-                grid[r + 1][c + 1] = (lines[29 * r + c + 1] + guess) % 256
+            kind, *stored = lines[r * (width + 1) : (r + 1) * (width + 1)]
+            for c, value in enumerate(stored):
+                grid[r + 1][c + 1] = (value + predicted(kind, grid[r + 1][c], grid[r][c + 1], grid[r][c])) % 256
         return [value for row in grid[1:] for value in row[1:]]
     except (AssertionError, IndexError, TypeError, struct.error, zlib.error):
         return None
@@ -195,7 +198,8 @@ class Catalogue:
     @cached_property
     def decoded_files(self) -> dict:
         """The pixels of each well named picture file by split and id; None if it is unreadable."""
-        return {picture_key(path): png_pixels(file) for path, file in self.files("png_files").items() if picture_key(path)}
+        files = self.files("png_files")
+        return {picture_key(path): png_pixels(files[path]) for path in files if picture_key(path)}
 
     @cached_property
     def models(self) -> dict:
@@ -218,7 +222,8 @@ class Catalogue:
 
     @cached_property
     def corpus(self) -> dict:
-        return {row["image_id"]: row["embedding"] for row in self.table("image_embeddings") if is_sound(row["embedding"])}
+        stored = self.table("image_embeddings")
+        return {row["image_id"]: row["embedding"] for row in stored if is_sound(row["embedding"])}
 
     @cached_property
     def changed_corpus(self) -> dict:

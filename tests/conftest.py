@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC, so that a result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

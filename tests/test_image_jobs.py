@@ -1,7 +1,9 @@
 """Jobs over IDX and PNG files, against plain decoders."""
 
+import numpy as np
+
 from semblance.layout import SPLITS
-from semblance.plans import images, streams
+from semblance.plans import images, recommendations, streams
 from tests import brute_force
 from tests.helpers import assert_same_rows, keyed
 
@@ -53,3 +55,13 @@ def test_repair_keeps_readable_files_and_writes_the_rest(spark, either):
             action = "kept" if stored else "replaced" if (split, image_id) in either.decoded_files else "added"
             expected[split, image_id] = (action, stored or pixels)
     assert keyed(images.repair_png_folder(spark, either.folder), 2) == expected
+
+
+def test_a_strip_shows_the_image_and_its_recommendations_in_order(spark, awkward):
+    asked = {image_id: awkward.corpus[image_id] for _, image_id in awkward.asked if image_id in awkward.corpus}
+    lists, expected = brute_force.id_lists(brute_force.nearest(asked, awkward.corpus, 5, others_only=True)), {}
+    for image_id, found in lists.items():
+        pictures = [awkward.pictures("train").get(shown, [0] * 784) for shown in (image_id, *found)]
+        expected[image_id] = np.hstack(np.reshape(pictures, (6, 28, 28))).ravel().tolist()
+    strips = keyed(recommendations.recommendation_strips(spark, awkward.folder))
+    assert {image_id: brute_force.png_pixels(png, 6 * 28) for image_id, png in strips.items()} == expected

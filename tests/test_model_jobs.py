@@ -72,6 +72,15 @@ def test_validation_loss_of_every_version(spark, either):
     assert_same_rows(models.validation_loss(spark, either.folder), expected)
 
 
+def test_separation_of_trained_and_held_out_classes(spark, catalogue):
+    vectors, labels = catalogue.embedded("test"), catalogue.labels("test")
+    expected = [
+        (max(catalogue.models), name, *brute_force.separation(vectors, labels, classes))
+        for name, classes in (("trained", brute_force.TRAINED), ("held_out", (0, 4, 5)))
+    ]
+    assert_same_rows(models.model_separation(spark, catalogue.folder), expected, NOISE)
+
+
 def test_gradients_match_finite_differences(spark, awkward):
     labels, pictures, weights = awkward.labels("train"), awkward.pictures("train"), awkward.latest_model
     batches = [

@@ -94,7 +94,8 @@ def test_the_vector_table_refuses_rows_that_break_a_rule(spark, workspace, rule,
 
 def test_rejected_rows_carry_their_reason(spark):
     staged = [(1, [1.0]), (1, [1.0]), (1, []), (2, [1.0]), (2, [2.0]), (None, None), (3, None)]
-    accepted, rejected = (pick(spark.createDataFrame(staged, VECTORS), 1) for pick in (accepted_vectors, rejected_vectors))
+    offered = spark.createDataFrame(staged, VECTORS)
+    accepted, rejected = accepted_vectors(offered, dimension=1), rejected_vectors(offered, dimension=1)
     assert rows(accepted) == [(1, [1.0])]
     reasons = sorted((reason, image_id) for image_id, _, reason in rows(rejected))
     assert reasons == [*[("conflicting_vectors", 2)] * 2, ("null_id", None), ("null_vector", 3), ("wrong_length", 1)]
@@ -132,7 +133,7 @@ def test_a_sync_writes_only_the_differences(spark, workspace, caplog):
     latest = index.storage.latest()
     assert contents(index.snapshot().vectors) == changed and contents(before.vectors) == vectors
     assert latest.number == before.version + 1
-    assert spark.read.parquet(f"{index.storage.folder}/{latest.parts[-1]}").count() == 3
+    assert index.storage.scan(latest.parts[-1:], latest.schema).count() == latest.parts[-1].rows == 3
 
 
 def test_a_second_create_keeps_the_index(spark, workspace):

@@ -1,4 +1,4 @@
-"""Jobs that train, judged by what their embeddings achieve."""
+"""Jobs that train, measured by what their embeddings achieve."""
 
 import numpy as np
 import pytest
