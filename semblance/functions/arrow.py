@@ -50,6 +50,11 @@ def repeat_with_index(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions, np.arange(len(positions)) - (np.cumsum(counts) - counts)[positions]
 
 
+def sliced(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut to at most so many rows each."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup a partition that is sorted by ``key`` into one table per key."""
     pending, pending_key = [], None

@@ -43,7 +43,7 @@ _WATCHED_PER_CLASS = 500
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. Training ends early once a random sample of the training images meets the ``goal``."""
+    """How to train. No epoch follows one after which a random sample of the training images meets the ``goal``."""
 
     classes: tuple[int, ...] = TRAINING_CLASSES
     per_class: int = PER_CLASS
@@ -53,7 +53,7 @@ class Recipe:
     dropout: float = 0.3
     dense_only: bool = False
     local_steps: int = 46
-    goal: Separation | None = Separation(accuracy=0.93, gap=0.5)
+    goal: Separation | None = Separation(accuracy=0.92, gap=0.45)
     seed: int = 42
 
     @property
@@ -70,7 +70,7 @@ class Recipe:
 
 @dataclass
 class Progress:
-    """What a run has done so far: Adam's ``steps``, and in ``history`` the batches and losses of each epoch."""
+    """What a run has done so far: Adam's ``steps``, and in ``history`` the losses of each epoch."""
 
     steps: int = 0
     goal_met: bool = False
@@ -95,17 +95,27 @@ def fit_embedder(
     state = _saved_state(run, recipe) if run.latest() else _initial_state(start or network.random_weights(recipe.seed))
     progress = training_progress(run)
     epochs = range(len(progress.history), min(recipe.epochs, stop_after or recipe.epochs))
-    if epochs and not progress.goal_met and len((examples := _Examples(images, recipe, state)).sizes) > 1:
-        for epoch in epochs:
-            state, report = _run_epoch(examples, state, progress, recipe, epoch)
-            if validation is not None:
-                report["validation_loss"] = model_losses(validation, {epoch: _weights(state)}).collect()[0].loss
-            logger.info("finished an epoch: %s", report)
-            progress.history.append(report)
-            tensors = to_tensor_rows(run.spark, dict(zip(_STATE_COLUMNS, map(unflatten, state))))
-            run.replace(tensors, recipe=repr(recipe), progress=asdict(progress))
-            if progress.goal_met:
-                break
+    if not epochs or progress.goal_met:
+        return _weights(state)
+    examples = _Examples(images, recipe, state)
+    if len(examples.sizes) < 2:
+        return _weights(state)
+
+    for epoch in epochs:
+        total_loss = 0.0
+        for batches in recipe.cycles(epoch):
+            state, loss = _run_cycle(examples.draw(batches), state, progress.steps, recipe)
+            progress.steps += math.ceil(len(batches) / recipe.workers)
+            total_loss += loss
+        report = {"epoch": epoch + 1, "training_loss": total_loss / recipe.batches_per_epoch}
+        if validation is not None:
+            report["validation_loss"] = model_losses(validation, {epoch: _weights(state)}).collect()[0].loss
+        logger.info("finished an epoch: %s", report)
+        progress.history.append(report)
+        progress.goal_met = recipe.goal is not None and examples.separation(_weights(state)).meets(recipe.goal)
+        _save(run, recipe, state, progress)
+        if progress.goal_met:
+            break
     return _weights(state)
 
 
@@ -139,7 +149,7 @@ class _Examples:
         share = _WATCHED_PER_CLASS * len(self.sizes) / sum(self.sizes.values())
         quotas = F.map_from_arrays(F.lit(list(self.sizes)), F.lit([size * share for size in self.sizes.values()]))
         watched = self._images.where(F.col("position") < quotas[F.col("label")])
-        return class_separation(embed(watched, weights), self._recipe.classes)
+        return class_separation(materialize(embed(watched, weights)), self._recipe.classes)
 
 
 def _initial_state(weights: Weights) -> np.ndarray:
@@ -151,6 +161,11 @@ def _weights(state: np.ndarray) -> Weights:
     return unflatten(state[0])
 
 
+def _save(run: Table, recipe: Recipe, state: np.ndarray, progress: Progress) -> None:
+    tensors = to_tensor_rows(run.spark, dict(zip(_STATE_COLUMNS, map(unflatten, state))))
+    run.replace(tensors, recipe=repr(recipe), progress=asdict(progress))
+
+
 def _saved_state(run: Table, recipe: Recipe) -> np.ndarray:
     if (saved_recipe := run.properties()["recipe"]) != repr(recipe):
         raise ValueError(f"{run.folder} holds a run of another recipe: {saved_recipe}")
@@ -158,21 +173,6 @@ def _saved_state(run: Table, recipe: Recipe) -> np.ndarray:
     return np.stack([flatten(from_tensor_rows(rows, column)) for column in _STATE_COLUMNS])
 
 
-def _run_epoch(
-    examples: _Examples, state: np.ndarray, progress: Progress, recipe: Recipe, epoch: int
-) -> tuple[np.ndarray, dict]:
-    """The state after an epoch, which is cut short if the goal is met, and a report on it."""
-    done, total_loss = 0, 0.0
-    for batches in recipe.cycles(epoch):
-        state, loss = _run_cycle(examples.draw(batches), state, progress.steps, recipe)
-        done, total_loss = done + len(batches), total_loss + loss
-        progress.steps += math.ceil(len(batches) / recipe.workers)
-        progress.goal_met = recipe.goal is not None and examples.separation(_weights(state)).meets(recipe.goal)
-        if progress.goal_met:
-            break
-    return state, {"epoch": epoch + 1, "batches": done, "training_loss": total_loss / done}
-
-
 def _run_cycle(rows: DataFrame, state: np.ndarray, steps_taken: int, recipe: Recipe) -> tuple[np.ndarray, float]:
     """The workers' states, averaged by their number of batches, and the sum of the batch losses."""
     shared = rows.sparkSession.sparkContext.broadcast(state)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semblance.functions.arrow import from_pairs, to_bytes, to_matrix, to_pairs
+from semblance.functions.arrow import from_pairs, sliced, to_bytes, to_matrix, to_pairs
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block, Matches
 from semblance.neighbors.cells import Cells, segment_visits
 from semblance.neighbors.clustering import cluster_points, sample_vectors
@@ -36,10 +36,13 @@ from semblance.session import collectable_bytes
 _QUERY_COLUMNS = ["vector", "k", "scopes"]
 _ROUTE = "vector binary, radius double, cells array<int>, blocks array<int>"
 
-# Margins take one number per pair of cells, so this many cells broadcast 32 MB.
-_MAX_CELLS = 2048
+# Margins take one number per pair of cells, so this many cells broadcast 32 MB. More go without.
+_MAX_CELLS_WITH_MARGINS = 2048
 _SAMPLE_PER_CELL = 32
 
+# A task takes so few queries at a time that it holds no more pairs than this, should each visit every cell.
+_HELD_VISITS = 1 << 22
+
 # The first look covers the cells that begin within this share of the distance to a query's own centre.
 _FIRST_LOOK = 0.1
 
@@ -136,8 +139,8 @@ def _broadcast_corpus(
     shared = context.broadcast((Block(rows["neighbor_id"].to_numpy(), vectors, segments, metric, sizes.queries), cells))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block, cells = shared.value
+        block, cells = shared.value
+        for batch in sliced(batches, _HELD_VISITS // len(cells)):
             asked, k, scopes = to_matrix(batch["vector"]), batch["k"].to_numpy(), to_pairs(batch["scopes"])
             points = metric.points(asked, asking=True)
             near = cells.around(points, _FIRST_LOOK)
@@ -177,9 +180,11 @@ def _broadcast_queries(queries: DataFrame, corpus: DataFrame, metric: Metric, si
 def _shuffle_by_cell(
     queries: DataFrame, corpus: DataFrame, metric: Metric, probing: Probing | None, sizes: _Sizes, limits: Limits
 ) -> DataFrame:
-    if probing is None:
-        corpus, probing = _cut_distributed(corpus, metric, sizes.corpus, _cell_count(sizes, limits))
     block_rows = max(1, limits.block_bytes // (4 * sizes.dimension))
+    if probing is None:
+        # A query is copied to every block of a cell, so small cells matter more than margins in the end.
+        cell_count = max(_cell_count(sizes, limits), sizes.corpus // (2 * block_rows))
+        corpus, probing = _cut_distributed(corpus, metric, sizes.corpus, cell_count)
     tiles = TiledCorpus(corpus, len(probing.cells), sizes.largest_k, block_rows, metric)
     shared = queries.sparkSession.sparkContext.broadcast((probing, tiles.placement))
 
@@ -203,7 +208,7 @@ def _route(queries: DataFrame, shared: Broadcast, metric: Metric) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (cells, reach), placement = shared.value
-        for batch in batches:
+        for batch in sliced(batches, _HELD_VISITS // len(cells)):
             vectors = to_matrix(batch["vector"])
             points = metric.points(vectors, asking=True)
             if is_first_look:
@@ -235,7 +240,7 @@ def _attach(queries: DataFrame, partial: DataFrame, sizes: _Sizes) -> DataFrame:
 
 
 def _cell_count(sizes: _Sizes, limits: Limits) -> int:
-    return max(1, min(sizes.corpus // limits.cell_rows, _MAX_CELLS))
+    return max(1, min(sizes.corpus // limits.cell_rows, _MAX_CELLS_WITH_MARGINS))
 
 
 def _cut_collected(points: np.ndarray, count: int) -> tuple[Cells, np.ndarray]:
@@ -264,6 +269,8 @@ def _cut_distributed(corpus: DataFrame, metric: Metric, rows: int, count: int) -
             yield shared.value.measure_margins(metric.points(to_matrix(batch["vector"])), batch["cell"].to_numpy())
 
     assigned = materialize(corpus.mapInArrow(assign, "neighbor_id bigint, vector binary, scope int, cell int"))
+    if len(cells) > _MAX_CELLS_WITH_MARGINS:
+        return assigned, Probing(cells)
     unmeasured = np.full((len(cells), len(cells)), np.inf)
     margins = fold_partitions(assigned, context.defaultParallelism, measure, unmeasured, np.minimum)
     return assigned, Probing(Cells(cells.centres, margins))

@@ -2,7 +2,7 @@
 
 Segments are packed into blocks of bounded size, and a segment that is too large is dealt over
 several. The queries that visit a block are dealt over as many tiles as it takes to bound them as
-well. One task answers one tile, however skewed the rows or the queries are.
+well. A task holds one tile at a time, however skewed the rows or the queries are.
 """
 
 import numpy as np
@@ -18,11 +18,15 @@ from semblance.neighbors.metrics import Metric
 from semblance.operators.joins import broadcast_if_few, is_among
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
+from semblance.session import task_count
 
 # Segments are counted and placed in at most this many lanes; beyond that, several share one.
 _MAX_LANES = 1 << 19
 _VISITS_PER_BLOCK_ROW = 2
 
+# Once there are tiles for so many waves of tasks, a task answers several, one after the other.
+_MAX_WAVES = 32
+
 
 class Placement:
     """Which blocks hold each lane."""
@@ -77,7 +81,8 @@ class TiledCorpus:
         asking = visits.join(tiles, "block").withColumn("tile", first + bucket(count, "query_no"))
         every_tile = F.explode(F.sequence(first, first + count - 1)).alias("tile")
         rows = self._rows_in(cell_load > 0).join(tiles, "block").select("neighbor_id", "vector", "segment", every_tile)
-        cell_count, metric, tasks = self._cell_count, self._metric, max(1, int(tile_count.sum()))
+        cell_count, metric = self._cell_count, self._metric
+        tasks = max(1, min(int(tile_count.sum()), _MAX_WAVES * task_count(routed.sparkSession)))
 
         def answer(queries: pa.Table, members: pa.Table) -> pa.Table:
             ids, segments = members["neighbor_id"].to_numpy(), members["segment"].to_numpy()

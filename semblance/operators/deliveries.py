@@ -52,8 +52,8 @@ def load_deliveries(validated: DataFrame, files: DataFrame) -> DataFrame:
     more than once.
     """
     blocks = attach_labels(validated.where("status = 'ok' AND row_count > 0"), files)
-    records = blocks.select("split", "entry_id", "first_id", "row_count", "block", F.posexplode_outer("records"))
-    index = F.col("block") * BLOCK_RECORDS + F.col("pos")
+    records = blocks.select("split", "entry_id", "first_id", "row_count", "first_index", F.posexplode_outer("records"))
+    index = F.col("first_index") + F.col("pos")
     images = records.where(index < F.col("row_count")).select(
         "split",
         F.try_add("first_id", index).alias("image_id"),
@@ -66,17 +66,17 @@ def load_deliveries(validated: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def attach_labels(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per entry and ``block``, whose ``records`` pair the i-th picture with the i-th label."""
-    blocks = entries.withColumn("block", F.expr(f"explode(sequence(0, (row_count - 1) div {BLOCK_RECORDS}))"))
+    """One row per entry and block, whose ``records`` pair the i-th picture with the i-th label."""
+    blocks = entries.withColumn("first_index", F.expr(f"explode(sequence(0, row_count - 1, {BLOCK_RECORDS}))"))
     for file, name in (("label_file", "labels"), ("image_file", "pictures")):
         # Salting spreads a file that many entries share over as many tasks as it needs.
         copies = F.ceil(F.count("*") / _ENTRIES_PER_COPY).alias("copies")
         uses = entries.groupBy(F.col(file).alias("path")).agg(copies)
         decoded = read_idx_blocks(_dealt_out(files.join(uses, "path"))).selectExpr(
-            f"path AS {file}", "block", f"records AS {name}", "explode(sequence(0, copies - 1)) AS salt"
+            f"path AS {file}", "first_index", f"records AS {name}", "explode(sequence(0, copies - 1)) AS salt"
         )
         salted = blocks.join(uses.toDF(file, "copies"), file).withColumn("salt", bucket(F.col("copies"), "entry_id"))
-        blocks = salted.join(shuffled(decoded), [file, "block", "salt"]).drop("salt", "copies")
+        blocks = salted.join(shuffled(decoded), [file, "first_index", "salt"]).drop("salt", "copies")
     return blocks.withColumn("records", F.arrays_zip("pictures", "labels")).drop("pictures", "labels")
 
 

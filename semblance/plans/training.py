@@ -20,7 +20,7 @@ from semblance.sources.dataset import Dataset
 from semblance.store.workspace import Workspace
 
 # A step on the last layer alone is so cheap that a whole epoch makes one cycle.
-DENSE_RECIPE = Recipe(dense_only=True, learning_rate=0.005, local_steps=138, goal=Separation(accuracy=0.93, gap=0.0))
+DENSE_RECIPE = Recipe(dense_only=True, learning_rate=0.005, local_steps=138, goal=Separation(accuracy=0.92, gap=0.0))
 RIVAL_RECIPES = {
     "large": Recipe(),
     "small": Recipe(classes=CLASSES[:6], per_class=6, learning_rate=0.001, epochs=10, batches_per_epoch=1000),

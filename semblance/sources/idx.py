@@ -30,7 +30,7 @@ _BUFFER_BYTES = 1 << 22
 _HEADER_SCHEMA = pa.schema(
     {"kind": pa.string(), "record_count": pa.int64(), "height": pa.int32(), "width": pa.int32(), "fault": pa.string()}
 )
-_BLOCK_SCHEMA = pa.schema({"block": pa.int64(), "records": pa.list_(pa.binary())})
+_BLOCK_SCHEMA = pa.schema({"first_index": pa.int64(), "records": pa.list_(pa.binary())})
 
 
 class _Header(NamedTuple):
@@ -51,17 +51,20 @@ def inspect_idx(files: DataFrame) -> DataFrame:
 
 
 def read_idx_blocks(files: DataFrame) -> DataFrame:
-    """The ``records`` of each intact file in numbered blocks of ``BLOCK_RECORDS``, with its header's columns."""
+    """Blocks of the ``records`` of each intact file, with its header's columns and the block's ``first_index``.
+
+    A block has ``BLOCK_RECORDS`` records unless it is the file's last or they would take up megabytes.
+    """
     return _scan(files, _blocks, pa.unify_schemas([_HEADER_SCHEMA, _BLOCK_SCHEMA]))
 
 
 def read_idx(files: DataFrame) -> DataFrame:
     """One row per record of each intact file, with its bytes as ``record_values``."""
-    blocks = read_idx_blocks(files).repartition("path", "block")
-    records = blocks.select("path", "block", "kind", "height", "width", F.posexplode("records"))
+    blocks = read_idx_blocks(files).repartition("path", "first_index")
+    records = blocks.select("path", "first_index", "kind", "height", "width", F.posexplode("records"))
     return records.select(
         "path",
-        (F.col("block") * BLOCK_RECORDS + F.col("pos")).alias("record_index"),
+        (F.col("first_index") + F.col("pos")).alias("record_index"),
         "kind",
         "height",
         "width",
@@ -121,8 +124,9 @@ def _blocks(opener: Callable[[], BinaryIO]) -> Iterator[tuple[tuple, int]]:
     with opener() as raw, gzip.open(raw) as stream:
         header = _read_header(stream)
         size = header.record_bytes
-        for block, first in enumerate(range(0, header.record_count, BLOCK_RECORDS)):
-            count = min(BLOCK_RECORDS, header.record_count - first)
+        step = min(BLOCK_RECORDS, 1 + _BUFFER_BYTES // (size + 1))
+        for first in range(0, header.record_count, step):
+            count = min(step, header.record_count - first)
             data = stream.read(count * size)
             records = [data[index * size : (index + 1) * size] for index in range(count)]
-            yield (*header, block, records), count * (size + 8)
+            yield (*header, first, records), count * (size + 8)

@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

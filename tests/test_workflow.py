@@ -4,8 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from semblance import workflow
+from semblance.model import training
 from semblance.model.embedding import embed
 from semblance.model.network import random_weights
 from semblance.model.separation import class_separation
@@ -50,10 +52,25 @@ def test_validation_is_reported_but_never_changes_a_weight(workspace, images):
     validated = workflow.train(workspace, images.repartition(3), 2, SHORT, validation=images)
     assert all((plain[layer] == validated[layer]).all() for layer in plain)
     (report,) = training_progress(workspace.table("training_run_2")).history
-    assert report["batches"] == 10 and report["validation_loss"] > 0
+    assert report["epoch"] == 1 and report["training_loss"] > 0 and report["validation_loss"] > 0
     assert len(keyed(workspace.table(workflow.WEIGHTS).read().select("version", "layer"), 2)) == 16
 
 
+def test_tasks_that_die_halfway_and_are_retried_change_nothing(spark, workspace, images, monkeypatch):
+    expected = fit_embedder(images, workspace.table("undisturbed"), SHORT)
+    runs = training.runs
+
+    def die_after_one_batch(partition, key):
+        for batch in runs(partition, key):
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    monkeypatch.setattr(training, "runs", die_after_one_batch)
+    retried = fit_embedder(images, workspace.table("retried"), SHORT)
+    assert all((expected[layer] == retried[layer]).all() for layer in expected)
+
+
 def test_frozen_tensors_stay_exactly_as_they_were(workspace, images):
     start, run = random_weights(3), workspace.table("run")
     trained = fit_embedder(images, run, replace(SHORT, dense_only=True), start)
