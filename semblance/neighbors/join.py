@@ -63,6 +63,9 @@ class Limits:
     cell_rows: int = 1024
 
 
+DEFAULT_LIMITS = Limits()
+
+
 class Probing(NamedTuple):
     """The cells that a corpus is already sorted into, and how far to look into them.
 
@@ -87,7 +90,7 @@ def nearest_neighbors(
     corpus: DataFrame,
     metric: Metric = Euclidean(),
     probing: Probing | None = None,
-    limits: Limits = Limits(),
+    limits: Limits | None = None,
 ) -> DataFrame:
     """Give each query its ``neighbors``: structs of ``distance`` and ``neighbor_id``, nearest and then smallest first.
 
@@ -101,7 +104,7 @@ def nearest_neighbors(
     if "scope" not in corpus.columns:
         queries, corpus = queries.withColumn("scopes", F.array(F.lit(0))), corpus.withColumn("scope", F.lit(0))
     corpus = corpus.select(F.col("neighbor_id").cast("bigint"), "vector", "scope", *(["cell"] if probing else []))
-    sizes = _measure(queries)
+    sizes, limits = _measure(queries), limits or DEFAULT_LIMITS
     row_bytes = 4 * sizes.dimension + 16
     queries_fit = sizes.queries * row_bytes <= limits.query_broadcast_bytes and probing is None
     if queries_fit and 0 < sizes.queries <= _HANDFUL:
