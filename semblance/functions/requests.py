@@ -3,11 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Nearly all bodies hold ids and nothing else. For those, the digits are the answer.
-_PLAIN_RECORD = r'\{"image_id": ?(?:0|[1-9][0-9]{0,17})\}'
-_PLAIN_BODY = rf'\A\{{"dataframe_records": ?\[{_PLAIN_RECORD}(?:, ?{_PLAIN_RECORD})*+\]\}}\z'
-
-# Other bodies are parsed level by level, with each level's values kept as JSON text, so that a
+# Most bodies ask for one id and have exactly this form, so the id can be cut out by position.
+_BEFORE_ID, _AFTER_ID = '{"dataframe_records": [{"image_id": ', "}]}"
+_ID = "(?:0|[1-9][0-9]{0,17})"
+_SINGLE_BODY = rf"\A\Q{_BEFORE_ID}\E{_ID}\Q{_AFTER_ID}\E\z"
+
+# Nearly all others give every record a plain id, and add at most remarks without escapes.
+_REMARK = r'"(?!image_id"|dataframe_records")\w++": ?"[^"\\\x00-\x1f]*+"'
+_PLAIN_RECORD = rf'\{{(?:{_REMARK}, ?)*+"image_id": ?{_ID}(?:, ?{_REMARK})*+\}}'
+_PLAIN_LIST = rf"\[{_PLAIN_RECORD}(?:, ?{_PLAIN_RECORD})*+\]"
+_PLAIN_BODY = rf'\A\{{(?:{_REMARK}, ?)*+"dataframe_records": ?{_PLAIN_LIST}(?:, ?{_REMARK})*+\}}\z'
+
+# The rest are parsed level by level, with each level's values kept as JSON text, so that a
 # value of the wrong type spoils nothing around it and the last of a repeated key counts. As text,
 # "7" and 7 would look alike, so every string, keys included, first gets an underscore in front.
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -21,8 +28,13 @@ def record_ids(body: Column) -> Column:
 
     The array itself is null unless the body is one strict JSON object whose ``dataframe_records`` is a list.
     """
-    digits = F.split(F.regexp_replace(body, "[^0-9,]++", ""), ",")
-    return F.when(body.rlike(_PLAIN_BODY), digits.cast("array<bigint>")).otherwise(_parsed_ids(body))
+    single = F.array(F.substring(body, len(_BEFORE_ID) + 1, F.octet_length(body) - len(_BEFORE_ID + _AFTER_ID)))
+    plain = F.regexp_extract_all(body, F.lit('"image_id": ?([0-9]++)'))
+    return (
+        F.when(body.rlike(_SINGLE_BODY), single.cast("array<bigint>"))
+        .when(body.rlike(_PLAIN_BODY), plain.cast("array<bigint>"))
+        .otherwise(_parsed_ids(body))
+    )
 
 
 def request_body(image_ids: Column | str) -> Column:

@@ -34,7 +34,6 @@ from semblance.scratch import materialize
 from semblance.session import collectable_bytes
 
 _QUERY_COLUMNS = ["vector", "k", "scopes"]
-_ROUTE = "vector binary, radius double, cells array<int>, blocks array<int>"
 
 # Margins take one number per pair of cells, so this many cells broadcast 32 MB. More go without.
 _MAX_CELLS_WITH_MARGINS = 2048
@@ -49,8 +48,8 @@ _FIRST_LOOK = 0.1
 # Answering so few queries costs no more than counting the corpus would.
 _HANDFUL = 64
 
+# With fewer pairs of a query and a row to compare, another task is not worth starting.
 _PAIRS_PER_TASK = 1 << 22
-_QUERIES_PER_TASK = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -80,6 +79,7 @@ class Probing(NamedTuple):
 
 class _Sizes(NamedTuple):
     queries: int
+    largest_partition: int
     largest_k: int
     dimension: int
     corpus: int = 0
@@ -120,12 +120,11 @@ def nearest_neighbors(
 
 
 def _measure(queries: DataFrame) -> _Sizes:
-    shapes = queries.selectExpr("k", "array_size(vector) AS length")
-    totals = shapes.selectExpr("count(*)", "min(k)", "max(k)", "min(length)", "max(length)").fillna(1)
-    count, smallest_k, largest_k, shortest, longest = totals.collect()[0]
-    if shortest != longest or smallest_k < 1:
+    shares = queries.groupBy(F.spark_partition_id(), F.array_size("vector")).agg(F.count("*"), F.min("k"), F.max("k"))
+    _, lengths, counts, smallest_k, largest_k = zip(*shares.collect() or [(0, 1, 0, 1, 1)])
+    if len(set(lengths)) > 1 or min(smallest_k) < 1:
         raise ValueError("queries need equally long vectors and a k of at least 1")
-    return _Sizes(count, largest_k, longest)
+    return _Sizes(sum(counts), max(counts), max(largest_k), lengths[0])
 
 
 def _broadcast_corpus(
@@ -153,9 +152,9 @@ def _broadcast_corpus(
             found = found.merge(block.search(asked, k, segment_visits(far, scopes, len(cells)), radius), k)
             yield batch.append_column("neighbors", found.lists(len(k))).drop_columns(_QUERY_COLUMNS)
 
-    if sizes.queries < context.defaultParallelism * _QUERIES_PER_TASK:
-        tasks = min(context.defaultParallelism, sizes.queries * sizes.corpus // _PAIRS_PER_TASK)
-        queries = queries.repartition(tasks) if tasks > 1 else queries
+    tasks = min(context.defaultParallelism, sizes.queries * sizes.corpus // _PAIRS_PER_TASK)
+    if sizes.largest_partition * tasks > 1.5 * sizes.queries:
+        queries = queries.repartition(tasks)
     added = StructType.fromDDL(f"neighbors {NEIGHBORS_TYPE}")
     return queries.mapInArrow(answer, StructType([*queries.drop(*_QUERY_COLUMNS).schema, *added]))
 
@@ -189,43 +188,43 @@ def _shuffle_by_cell(
         cell_count = max(_cell_count(sizes, limits), sizes.corpus // (2 * block_rows))
         corpus, probing = _cut_distributed(corpus, metric, sizes.corpus, cell_count)
     tiles = TiledCorpus(corpus, len(probing.cells), sizes.largest_k, block_rows, metric)
-    shared = queries.sparkSession.sparkContext.broadcast((probing, tiles.placement))
+    shared = queries.sparkSession.sparkContext.broadcast(probing)
 
     own = F.struct(F.monotonically_increasing_id().alias("query_no"), *queries.drop("vector", "scopes").columns)
-    near = _route(queries.withColumn("own", own).select("own", "own.query_no", *_QUERY_COLUMNS), shared, metric)
+    near = _choose_cells(queries.withColumn("own", own).select("own", "own.query_no", *_QUERY_COLUMNS), shared, metric)
     found = materialize(_merge(tiles.search(near), sizes))
     radius = F.coalesce(F.try_element_at("neighbors", "k")["distance"], F.lit(np.inf))
     bounded = near.join(shuffled(found), "query_no", "left").withColumn("radius", radius)
-    far = _route(bounded.drop("own", "neighbors", "blocks"), shared, metric)
+    far = _choose_cells(bounded.drop("own", "neighbors", "blocks"), shared, metric)
     return _attach(near.select("own.*"), found.union(tiles.search(far)), sizes)
 
 
-def _route(queries: DataFrame, shared: Broadcast, metric: Metric) -> DataFrame:
-    """Choose the ``cells`` that each query searches next, and the ``blocks`` that hold them.
+def _choose_cells(queries: DataFrame, probing: Broadcast, metric: Metric) -> DataFrame:
+    """Give each query the ``cells`` that it searches next, and the ``radius`` that it is known to stay within.
 
-    Queries that come with ``cells`` and a ``radius`` have had their first look. They are dropped if
-    nothing else is in reach. The result is materialized, which also fixes each ``query_no`` for good.
+    Queries that come with both have had their first look. They are dropped if nothing else is in
+    reach. The result is materialized, which also fixes each ``query_no`` for good.
     """
-    is_first_look, added = "cells" not in queries.columns, StructType.fromDDL(_ROUTE)
+    is_first_look = "cells" not in queries.columns
+    added = StructType.fromDDL("vector binary, radius double, cells array<int>")
     kept = queries.drop(*added.names).schema
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (cells, reach), placement = shared.value
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, reach = probing.value
         for batch in sliced(batches, _HELD_VISITS // len(cells)):
             vectors = to_matrix(batch["vector"])
             points = metric.points(vectors, asking=True)
             if is_first_look:
-                radius, chosen = np.full(len(points), np.inf), cells.around(points, _FIRST_LOOK)
+                radius, (query, cell) = np.full(len(points), np.inf), cells.around(points, _FIRST_LOOK)
             else:
                 radius = batch["radius"].to_numpy()
-                chosen = cells.within(points, reach * metric.point_radius(radius), to_pairs(batch["cells"]))
-            blocks = placement.route(segment_visits(chosen, to_pairs(batch["scopes"]), len(cells)))
-            lists = [from_pairs(query, value.astype(np.int32), len(points)) for query, value in (chosen, blocks)]
-            columns = [*batch.select(kept.names).columns, to_bytes(vectors), pa.array(radius), *lists]
-            routed = pa.record_batch(columns, kept.names + added.names)
-            yield routed if is_first_look else routed.take(np.unique(blocks[0]))
-
-    return materialize(queries.mapInArrow(route, StructType([*kept, *added])))
+                query, cell = cells.within(points, reach * metric.point_radius(radius), to_pairs(batch["cells"]))
+            chosen = from_pairs(query, cell.astype(np.int32), len(points))
+            columns = [*batch.select(kept.names).columns, to_bytes(vectors), pa.array(radius), chosen]
+            extended = pa.record_batch(columns, kept.names + added.names)
+            yield extended if is_first_look else extended.take(np.unique(query))
+
+    return materialize(queries.mapInArrow(choose, StructType([*kept, *added])))
 
 
 def _merge(partial: DataFrame, sizes: _Sizes) -> DataFrame:

@@ -1,16 +1,19 @@
 """The shuffle that brings queries and rows together when neither side can be broadcast.
 
-Segments are packed into blocks of bounded size, and a segment that is too large is dealt over
-several. The queries that visit a block are dealt over as many tiles as it takes to bound them as
-well. A task holds one tile at a time, however skewed the rows or the queries are.
+The rows of one cell in one scope are a segment. Segments are packed into blocks of bounded size,
+and one that is too large is dealt over several. The queries that visit a block are dealt over as
+many tiles as it takes to bound them as well. A task holds one tile at a time, however skewed the
+rows or the queries are.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semblance.functions.arrow import repeat_with_index, to_matrix, to_pairs
+from semblance.functions.arrow import from_pairs, repeat_with_index, to_matrix, to_pairs
 from semblance.functions.hashing import bucket
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block
 from semblance.neighbors.cells import Pairs, segment_visits
@@ -20,8 +23,8 @@ from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
 from semblance.session import task_count
 
-# Segments are counted and placed in at most this many lanes; beyond that, several share one.
-_MAX_LANES = 1 << 19
+# Segments are counted and placed in this many lanes; if there are more, several share one.
+_LANES = (1 << 19) - 1
 _VISITS_PER_BLOCK_ROW = 2
 
 # Once there are tiles for so many waves of tasks, a task answers several, one after the other.
@@ -29,7 +32,7 @@ _MAX_WAVES = 32
 
 
 class Placement:
-    """Which blocks hold each lane."""
+    """Which blocks hold each lane, given the lanes' sizes. Neighbouring lanes share a block while it has room."""
 
     def __init__(self, sizes: np.ndarray, block_rows: int):
         self.first_block = np.zeros(len(sizes), np.int32)
@@ -48,69 +51,81 @@ class Placement:
         return np.divmod(np.unique(visits[0][visit] * self.total + self.first_block[lanes[visit]] + index), self.total)
 
 
+@dataclass(frozen=True)
 class TiledCorpus:
-    """Rows of ``neighbor_id``, ``vector``, ``scope`` and ``cell``, laid out in blocks."""
-
-    def __init__(self, corpus: DataFrame, cell_count: int, largest_k: int, block_rows: int, metric: Metric):
-        self._cell_count = cell_count
-        self._block_rows = block_rows
-        self._metric = metric
-        self._lane_count = _MAX_LANES // cell_count * cell_count
-        rows = corpus.withColumn("segment", F.col("scope").cast("bigint") * cell_count + F.col("cell"))
-        self._rows = rows.withColumn("lane", F.pmod("segment", F.lit(self._lane_count)))
-        sizes = _count_by(self._rows.select("lane"), self._lane_count)
-        if sizes.max() > block_rows:
-            self._rows = _without_surplus_copies(self._rows, np.flatnonzero(sizes > block_rows), largest_k)
-            sizes = _count_by(self._rows.select("lane"), self._lane_count)
-        self.placement = Placement(sizes, block_rows)
-
-    def search(self, routed: DataFrame) -> DataFrame:
+    """Rows of ``neighbor_id``, ``vector``, ``scope`` and ``cell``. A search reads only the cells that it visits."""
+
+    corpus: DataFrame
+    cell_count: int
+    largest_k: int
+    block_rows: int
+    metric: Metric
+
+    def search(self, queries: DataFrame) -> DataFrame:
         """``query_no`` and ``neighbors`` for every block that a query visits.
 
-        ``routed`` is read twice. It has ``query_no``, ``vector``, ``k``, ``radius`` and the lists
-        ``scopes``, ``cells`` and ``blocks``.
+        ``queries`` is materialized. It has ``query_no``, ``vector``, ``k``, ``radius``, ``scopes`` and ``cells``.
         """
-        visits = routed.selectExpr("query_no", "vector", "k", "radius", "scopes", "cells", "explode(blocks) AS block")
-        # Blocks and, numbered after them, cells are counted in one pass.
-        blocks = self.placement.total
-        places = visits.select("block").union(routed.select(F.explode("cells")).select(F.col("col") + blocks))
-        load, cell_load = np.split(_count_by(places, blocks + self._cell_count), [blocks])
-        tile_count = -(-load // (_VISITS_PER_BLOCK_ROW * self._block_rows))
-        tiles = self._lookup("block", load > 0, first_tile=np.cumsum(tile_count) - tile_count, tile_count=tile_count)
-        first, count = F.col("first_tile"), F.col("tile_count")
-        asking = visits.join(tiles, "block").withColumn("tile", first + bucket(count, "query_no"))
-        every_tile = F.explode(F.sequence(first, first + count - 1)).alias("tile")
-        rows = self._rows_in(cell_load > 0).join(tiles, "block").select("neighbor_id", "vector", "segment", every_tile)
-        cell_count, metric = self._cell_count, self._metric
-        tasks = max(1, min(int(tile_count.sum()), _MAX_WAVES * task_count(routed.sparkSession)))
-
-        def answer(queries: pa.Table, members: pa.Table) -> pa.Table:
+        spark, cell_count, metric = queries.sparkSession, self.cell_count, self.metric
+        rows, placement = self._place(np.flatnonzero(_count_by(queries.select(F.explode("cells")), cell_count)))
+        visits = self._route(queries, placement)
+        load = _count_by(visits.select("block"), placement.total)
+        tile_count = -(-load // (_VISITS_PER_BLOCK_ROW * self.block_rows))
+        tiles = _ranges(spark, "block", np.cumsum(tile_count) - tile_count, tile_count)
+        one_tile = F.col("first") + bucket(F.col("count"), "query_no")
+        every_tile = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
+        asking = visits.join(tiles, "block").select(*visits.columns, one_tile.alias("tile"))
+        asked = rows.join(tiles, "block").select("neighbor_id", "vector", "segment", every_tile.alias("tile"))
+
+        def answer(visitors: pa.Table, members: pa.Table) -> pa.Table:
             ids, segments = members["neighbor_id"].to_numpy(), members["segment"].to_numpy()
-            block = Block(ids, to_matrix(members["vector"]), segments, metric, len(queries))
-            wanted = segment_visits(to_pairs(queries["cells"]), to_pairs(queries["scopes"]), cell_count)
-            k, radius = queries["k"].to_numpy(), queries["radius"].to_numpy()
-            found = block.search(to_matrix(queries["vector"]), k, wanted, radius)
-            return pa.table({"query_no": queries["query_no"], "neighbors": found.lists(len(queries))})
-
-        asking, rows = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, rows))
-        return asking.cogroup(rows).applyInArrow(answer, f"query_no bigint, neighbors {NEIGHBORS_TYPE}")
-
-    def _rows_in(self, is_visited: np.ndarray) -> DataFrame:
-        """The rows of the visited cells, each with its ``block``."""
-        first_block, block_count = self.placement.first_block, self.placement.block_count
-        is_needed = (block_count > 0) & np.resize(is_visited, self._lane_count)
-        rows, cells = self._rows, np.flatnonzero(is_visited)
-        if 2 * len(cells) < self._cell_count:
-            # On a stored index this filter reaches the scan, which then skips the other cells.
-            rows = rows.where(is_among("cell", cells))
-        rows = rows.join(self._lookup("lane", is_needed, first_block=first_block, block_count=block_count), "lane")
-        return rows.withColumn("block", F.col("first_block") + bucket(F.col("block_count"), "neighbor_id", "scope"))
-
-    def _lookup(self, key: str, is_listed: np.ndarray, **columns: np.ndarray) -> DataFrame:
-        """A table from the listed positions of some arrays to their values."""
-        keys = np.flatnonzero(is_listed)
-        table = pa.table({key: keys} | {name: values[keys].astype(np.int32) for name, values in columns.items()})
-        return broadcast_if_few(self._rows.sparkSession.createDataFrame(table), len(keys))
+            block = Block(ids, to_matrix(members["vector"]), segments, metric, len(visitors))
+            wanted = segment_visits(to_pairs(visitors["cells"]), to_pairs(visitors["scopes"]), cell_count)
+            k, radius = visitors["k"].to_numpy(), visitors["radius"].to_numpy()
+            found = block.search(to_matrix(visitors["vector"]), k, wanted, radius)
+            return pa.table({"query_no": visitors["query_no"], "neighbors": found.lists(len(visitors))})
+
+        tasks = max(1, min(int(tile_count.sum()), _MAX_WAVES * task_count(spark)))
+        left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, asked))
+        return left.cogroup(right).applyInArrow(answer, f"query_no bigint, neighbors {NEIGHBORS_TYPE}")
+
+    def _place(self, cells: np.ndarray) -> tuple[DataFrame, Placement]:
+        """The rows of some cells, each with its ``segment`` and ``block``."""
+        # On a stored index this filter reaches the scan, which then skips the other cells.
+        rows = self.corpus.where(is_among("cell", cells)) if 2 * len(cells) < self.cell_count else self.corpus
+        segment = F.col("scope").cast("bigint") * self.cell_count + F.col("cell")
+        rows = rows.withColumns({"segment": segment, "lane": F.pmod(segment, F.lit(_LANES))})
+        sizes = _count_by(rows.select("lane"), _LANES)
+        if sizes.max() > self.block_rows:
+            rows = self._without_surplus_copies(rows)
+            sizes = _count_by(rows.select("lane"), _LANES)
+        placement = Placement(sizes, self.block_rows)
+        placed = rows.join(_ranges(rows.sparkSession, "lane", placement.first_block, placement.block_count), "lane")
+        block = F.col("first") + bucket(F.col("count"), "neighbor_id", "scope")
+        return placed.select("neighbor_id", "vector", "segment", block.alias("block")), placement
+
+    def _without_surplus_copies(self, rows: DataFrame) -> DataFrame:
+        """In oversized cells, keep of each vector only the ids that can make a list: ties go to the smallest.
+
+        Otherwise every copy of a very common vector would visit every block of its copies.
+        """
+        sizes = _count_by(rows.select("cell"), self.cell_count)
+        is_crowded = is_among("cell", np.flatnonzero(sizes > self.block_rows))
+        crowded = rows.where(is_crowded).withColumn("fingerprint", F.xxhash64("vector"))
+        needed = top_per_group(crowded, ["fingerprint", "segment"], ["neighbor_id"], self.largest_k)
+        return rows.where(~is_crowded).unionByName(materialize(needed.select(rows.columns)))
+
+    def _route(self, queries: DataFrame, placement: Placement) -> DataFrame:
+        """One copy of each query per ``block`` that holds any of its segments."""
+        shared, cell_count = queries.sparkSession.sparkContext.broadcast(placement), self.cell_count
+
+        @F.arrow_udf("array<bigint>")
+        def blocks(cells: pa.Array, scopes: pa.Array) -> pa.Array:
+            visits = segment_visits(to_pairs(cells), to_pairs(scopes), cell_count)
+            return from_pairs(*shared.value.route(visits), len(cells))
+
+        block = F.explode_outer(blocks("cells", "scopes")).alias("block")
+        return queries.select("query_no", "vector", "k", "radius", "scopes", "cells", block).where("block IS NOT NULL")
 
 
 def _count_by(values: DataFrame, size: int) -> np.ndarray:
@@ -121,12 +136,8 @@ def _count_by(values: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def _without_surplus_copies(rows: DataFrame, lanes: np.ndarray, largest_k: int) -> DataFrame:
-    """In oversized lanes, keep of each vector only the ids that can make a list: ties go to the smallest.
-
-    Otherwise every copy of a very common vector would visit every block of its copies.
-    """
-    is_crowded = is_among("lane", lanes)
-    crowded = rows.where(is_crowded).withColumn("fingerprint", F.xxhash64("vector"))
-    needed = top_per_group(crowded, ["fingerprint", "segment"], ["neighbor_id"], largest_k)
-    return rows.where(~is_crowded).unionByName(materialize(needed.select(rows.columns)))
+def _ranges(spark: SparkSession, key: str, first: np.ndarray, count: np.ndarray) -> DataFrame:
+    """A table to join with, from each position of the arrays to its non-empty range of numbers."""
+    keys = np.flatnonzero(count)
+    table = pa.table({key: keys, "first": first[keys].astype(np.int32), "count": count[keys].astype(np.int32)})
+    return broadcast_if_few(spark.createDataFrame(table), len(keys))

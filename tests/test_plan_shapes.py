@@ -32,7 +32,7 @@ def test_row_wise_jobs_need_no_shuffle_and_no_python(spark, awkward_dir, job):
 
 def test_requests_are_parsed_once_and_in_the_jvm(spark, awkward_dir):
     plan = final_plan(searches.lookup_embeddings(spark, awkward_dir))
-    assert plan.count("RLIKE") == 1 and not re.search("Python|Arrow", plan)
+    assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow", plan)
 
 
 def test_the_network_runs_once_per_split(spark, awkward_dir):

@@ -11,11 +11,12 @@ from tests.helpers import rows
 
 VALUES = r"""0 -0 42 -7 007 +1 4.0 4. 1e2 1E+2 1e999 "42" "" true null NaN Infinity [1] {"image_id":1} 0x1 '1'
     999999999999999999 9223372036854775807 9223372036854775808 -9223372036854775808 -9223372036854775809 ٤٢""".split()
-RECORDS = r"""{} 3 null "x" [{"image_id":4}] "{\"image_id\":5}" "{"_image_id":5}" {"image_id":6}
+RECORDS = r"""{} 3 null "x" [{"image_id":4}] "{\"image_id\":5}" "{\u0022_image_id\u0022:5}" {"image\u005fid":6}
     {"Image_ID":7} {"_image_id":7} {"image_id":1,"image_id":"x"} {"image_id":"x","image_id":2} {image_id:8}
     {"a":{"image_id":9}} {"a":{"b":1,"b":2},"image_id":3} {"a":"\\","image_id":10} {"a":"\x"} {"image_id":1,}""".split()
 ENVELOPES = [
     '{"dataframe_records": [%s]}',
+    '{"trace": "a1", "dataframe_records": [%s, {"remark": "Zoë", "image_id": 2, "image_i": "}]"}], "b": ""}',
     '{"dataframe_records":[{"image_id":1},%s,{"image_id":1}]}',
     '\n\t{ "note" : "Zoë 🫖" ,\r\n "dataframe_records" : [ %s ] }\n',
 ]
@@ -26,9 +27,10 @@ WHOLE = [
     '{"dataframe_records": [1], "dataframe_records": 3}',
     '{"dataframe_records": [1], "dataframe_records": null}',
     '{"dataframe_records": 3, "dataframe_records": [{"image_id": 1}]}',
+    '{"dataframe_records": [{"image_id": 1}], "dataframe_records": "x"}',
     '{"Dataframe_Records": []}',
     '{"dataframe_records": [], "note": "a\nb"}',
-    '﻿{"dataframe_records": []}',
+    '\ufeff{"dataframe_records": []}',
     json.dumps({"dataframe_records": [{"image_id": number} for number in range(20_000)]}),
     json.dumps({"note": '"\\' * 50_000, "dataframe_records": [{"image_id": 1}]}),
 ]
