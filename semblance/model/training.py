@@ -43,9 +43,16 @@ _WATCHED_PER_CLASS = 500
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. No epoch follows one after which a random sample of the training images meets the ``goal``."""
+    """How to train.
+
+    A batch has ``per_class`` images from each of the ``classes``, or from ``classes_per_batch`` of them.
+    ``dense_only`` freezes the convolutions and leaves out dropout. A worker takes ``local_steps``
+    steps between two averagings. No epoch follows one after which a random sample of the training
+    images meets the ``goal``.
+    """
 
     classes: tuple[int, ...] = TRAINING_CLASSES
+    classes_per_batch: int | None = None
     per_class: int = PER_CLASS
     learning_rate: float = 0.0013508067254937172
     epochs: int = 20
@@ -138,8 +145,8 @@ class _Examples:
 
     def draw(self, batches: range) -> DataFrame:
         """The rows of some batches, one partition per worker, in the order of training."""
-        recipe = self._recipe
-        draws = draw_positions(self._inputs.sparkSession, self.sizes, recipe.per_class, batches, recipe.seed)
+        spark, recipe = self._inputs.sparkSession, self._recipe
+        draws = draw_positions(spark, self.sizes, recipe.per_class, batches, recipe.seed, recipe.classes_per_batch)
         worker = ((F.col("step") - batches.start) % recipe.workers).cast("int")
         rows = self._inputs.join(draws, ["label", "position"]).repartitionById(recipe.workers, worker)
         return rows.sortWithinPartitions("step", "label", "slot").drop("position", "slot")

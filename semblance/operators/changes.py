@@ -4,6 +4,7 @@ A feed has ``image_id``, ``embedding``, ``change_type``, ``commit_version`` and
 rows may come late or twice.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,12 +20,16 @@ _COMMIT_ORDER = ["delete", "insert", "update_postimage"]
 DECISION_ORDER = ["last_version", "last_step"]
 
 
-def decisions(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
-    """Each id's last change, with the ``DECISION_ORDER`` columns. A delete leaves a null ``embedding``."""
+def decisions(feed: DataFrame, per: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Each id's last change, with the ``DECISION_ORDER`` columns. A delete leaves a null ``embedding``.
+
+    There is one for each value of the columns in ``per``. Those in ``carry`` are just taken along.
+    """
     kind = F.col("change_type")
     changes = feed.where(kind.isin(_COMMIT_ORDER)).select(
         "image_id",
         *per,
+        *carry,
         F.when(kind != "delete", F.col("embedding")).alias("embedding"),
         F.col("commit_version").cast("bigint").alias("last_version"),
         F.array_position(F.lit(_COMMIT_ORDER), kind).cast("int").alias("last_step"),
@@ -61,7 +66,7 @@ def daily_history(vectors: DataFrame, feed: DataFrame) -> DataFrame:
 
     A null date is an open end.
     """
-    synced = decisions(feed.withColumn("valid_from", F.date_add(F.to_date("committed_at"), 1)), ("valid_from",))
+    synced = decisions(feed.withColumn("valid_from", F.date_add(F.to_date("committed_at"), 1)), ["valid_from"])
     states = undecided(vectors.select("image_id", "embedding")).unionByName(synced, allowMissingColumns=True)
     by_day, order = Window.partitionBy("image_id").orderBy("valid_from"), F.struct(*DECISION_ORDER)
     standing = states.withColumn("stands", order == F.max(order).over(by_day)).where("stands")

@@ -73,7 +73,9 @@ def recommended_ids(lists: DataFrame) -> DataFrame:
     return lists.withColumn("recommended_image_ids", F.col("neighbors.neighbor_id")).drop("neighbors")
 
 
-def revise_lists(lists: DataFrame, vectors: DataFrame, touched: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def revise_lists(
+    lists: DataFrame, vectors: DataFrame, touched: DataFrame, k: int = LIST_LENGTH, metric: Metric = Euclidean()
+) -> DataFrame:
     """``recommendation_lists(vectors)``, given the ``lists`` from before the distinct ``touched`` ids were changed.
 
     An untouched id whose list names no touched id can only gain touched ones, so it is compared with
@@ -86,7 +88,8 @@ def revise_lists(lists: DataFrame, vectors: DataFrame, touched: DataFrame, k: in
     marked = vectors.join(touched.selectExpr("image_id", "1 AS scope"), "image_id", "left").fillna({"scope": 0})
     current = materialize(marked.join(standing, "image_id", "left"))
     scopes = F.when(F.col("standing").isNull(), F.lit([0, 1])).otherwise(F.lit([1])).alias("scopes")
-    found = nearest_neighbors(as_queries(current, k, "standing", scopes), as_corpus(current, None, F.col("scope")))
+    queries, corpus = as_queries(current, k, "standing", scopes), as_corpus(current, None, F.col("scope"))
+    found = nearest_neighbors(queries, corpus, metric)
     merged = F.coalesce(F.sort_array(F.concat("neighbors", "standing")), "neighbors")
     return exclude_self(found.select("image_id", merged.alias("neighbors")), k)
 

@@ -61,10 +61,20 @@ def consecutive_batches(labels: DataFrame, per_class: int) -> DataFrame:
     return numbered.withColumn("batch", F.expr(f"position div {per_class:d}")).drop("position")
 
 
-def balanced_batches(labels: DataFrame, classes: Sequence[int], per_class: int, steps: int, seed: int) -> DataFrame:
-    """``step``, ``label``, ``slot`` and ``image_id`` for batches of ``per_class`` random images from each class."""
+def balanced_batches(
+    labels: DataFrame,
+    classes: Sequence[int],
+    per_class: int,
+    steps: int,
+    seed: int,
+    classes_per_batch: int | None = None,
+) -> DataFrame:
+    """``step``, ``label``, ``slot`` and ``image_id`` for batches of ``per_class`` random images from each class.
+
+    With ``classes_per_batch``, each step takes only so many of the classes, at random.
+    """
     deck, sizes = shuffle_classes(labels, classes, seed)
-    draws = draw_positions(labels.sparkSession, sizes, per_class, range(steps), seed)
+    draws = draw_positions(labels.sparkSession, sizes, per_class, range(steps), seed, classes_per_batch)
     return deck.join(draws, ["label", "position"]).select(F.col("step").cast("int"), "label", "slot", "image_id")
 
 
@@ -74,18 +84,26 @@ def shuffle_classes(labels: DataFrame, classes: Sequence[int], seed: int) -> tup
     return number_rows(listed, ["label"], _random_order(seed)), dict(listed.groupBy("label").count().collect())
 
 
-def draw_positions(spark: SparkSession, sizes: Mapping[int, int], per_class: int, steps: range, seed: int) -> DataFrame:
+def draw_positions(
+    spark: SparkSession,
+    sizes: Mapping[int, int],
+    per_class: int,
+    steps: range,
+    seed: int,
+    classes_per_batch: int | None = None,
+) -> DataFrame:
     """The ``position`` within its class that each ``step``, ``label`` and ``slot`` takes, ready to be joined.
 
     A class is dealt out like a deck of cards: in order the first time, and from a random card by a
     random stride each time after. A batch never spans two deals, so its images differ if the class allows.
     """
     classes = ", ".join(f"struct({label:d}, {size:d}L)" for label, size in sizes.items())
-    slots = (
-        spark.range(steps.start, steps.stop)
-        .selectExpr("id AS step", f"inline(CAST(array({classes}) AS array<struct<label: int, size: bigint>>))")
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(per_class - 1))))
+    present = spark.range(steps.start, steps.stop).selectExpr(
+        "id AS step", f"inline(CAST(array({classes}) AS array<struct<label: int, size: bigint>>))"
     )
+    if classes_per_batch:
+        present = top_per_group(present, ["step"], [shuffle_key(seed, "step", "label")], classes_per_batch)
+    slots = present.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(per_class - 1))))
     size, steps_per_deal = F.col("size"), F.expr(f"(size + {per_class - 1:d}) div {per_class:d}")
     deal = F.floor(F.col("step") / steps_per_deal)
     card = F.col("step") % steps_per_deal * per_class + F.col("slot")

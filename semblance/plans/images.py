@@ -47,15 +47,10 @@ def overwrite_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both splits in one table, with one pixel array per image. ``unpack_pixels`` leads back."""
+    """Both splits in one table, with one pixel array per image. ``operators.images.unpack_pixels`` leads back."""
     return Dataset(spark, data_dir).images()
 
 
-def unpack_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed table spread into one column per pixel again, for tools that expect the wide layout."""
-    return images.unpack_pixels(materialize(pack_pixels(spark, data_dir)))
-
-
 def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every picture as a grid of floats from 0 to 1, with its label and, for train images, its id."""
     return images.project_features(Dataset(spark, data_dir).images(spread=True))

@@ -6,10 +6,6 @@ COMPACT_TRAIN_IMAGES = f"SELECT * FROM {TRAIN_IMAGES}"
 
 PACKED_IMAGES = f"SELECT 'train' AS split, * FROM {TRAIN_IMAGES} UNION ALL SELECT 'test', * FROM {TEST_IMAGES}"
 
-WIDE_IMAGES = f"""
-    SELECT split, image_id, label, {", ".join(f"pixel_{index}" for index in range(784))}
-    FROM (SELECT 'train' AS split, * FROM train_pixels UNION ALL BY NAME SELECT 'test' AS split, * FROM test_pixels)"""
-
 MODEL_INPUTS = f"""
     SELECT split, CASE WHEN split = 'train' THEN image_id END AS image_id, label,
            list_transform(range(28), lambda r: list_transform(pixels[28 * r + 1 : 28 * r + 28],

@@ -71,7 +71,7 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is heavy for its bytes, which adaptive execution would merge into too few."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def collectable_bytes(spark: SparkSession) -> int:

@@ -22,14 +22,15 @@ class RecommendationTable:
         """Replace all lists by the exact ones for these vectors."""
         self.storage.replace(recommendation_lists(vectors, metric=metric))
 
-    def refresh(self, vectors: DataFrame, touched: DataFrame) -> DataFrame:
+    def refresh(self, vectors: DataFrame, touched: DataFrame, metric: Metric = Euclidean()) -> DataFrame:
         """Catch up with ``vectors``, in which only the distinct ``touched`` ids were inserted, changed or deleted.
 
         Only lists that differ are written. Returns every old or new id with its ``status`` and its
         current ``recommended_image_ids``.
         """
         stored = self.read()
-        both = revise_lists(stored, vectors, touched).join(stored.toDF("image_id", "before"), "image_id", "full")
+        revised = revise_lists(stored, vectors, touched, metric=metric)
+        both = revised.join(stored.toDF("image_id", "before"), "image_id", "full")
         status = (
             F.when(F.isnull("neighbors"), "removed")
             .when(F.isnull("before"), "added")

@@ -97,6 +97,8 @@ class VectorIndex:
         another model's vectors, or to less than a quarter of what the table now holds.
         """
         known = self.storage.version().properties
+        if "source" not in known:
+            raise ValueError(f"the index at {self.storage.folder} follows no table")
         source = VectorTable(self.spark, known["source"])
         current = source.storage.latest()
         if known.get("source_version") == current.number:
@@ -113,11 +115,13 @@ class VectorIndex:
     def apply_changes(self, feed: DataFrame, **properties) -> None:
         """Merge a change feed into the existing cells. Late and repeated changes do no harm.
 
-        An id whose new vector is unsound leaves the index, since its old vector is out of date.
+        An id whose new vector is unsound leaves the index, since its old vector is out of date. If
+        the index has columns for filters, the feed needs them too.
         """
         snapshot = self.snapshot()
         sound = F.when(is_sound("embedding", snapshot.dimension), F.col("embedding"))
-        decided = decisions(feed).withColumn("embedding", sound)
+        filters = snapshot.vectors.drop(*StructType.fromDDL(_ROWS).names).columns
+        decided = decisions(feed, carry=filters).withColumn("embedding", sound)
         self.storage.merge(self._assign(decided, snapshot.cells()), DECISION_ORDER, **properties)
 
     def rebuild(self) -> None:

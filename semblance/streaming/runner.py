@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from semblance.functions.hashing import bucket
 from semblance.scratch import materialize
-from semblance.session import temporary_settings
+from semblance.session import task_count, temporary_settings
 from semblance.sources import filesystem
 from semblance.sources.tables import Table
 
@@ -20,7 +20,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,7 +40,8 @@ def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, until_caught
             handle(rows, number)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    with temporary_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}):
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    with temporary_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()}):
         return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
 

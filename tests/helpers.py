@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,17 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         assert _is_close(got, wanted, tolerance), f"{str(got)[:300]} is not {str(wanted)[:300]}"
 
 
+def assert_agrees_with_sql(result: DataFrame, statement: str, folder: str) -> None:
+    """The same columns and rows as DuckDB computes over the tables in the folder."""
+    with duckdb.connect() as connection:
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in statement:
+                connection.read_parquet(str(table)).create_view(table.stem)
+        expected = connection.sql(statement)
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
+
+
 def assert_same_vectors(actual: dict, expected: dict, tolerance: float = 1e-5) -> None:
     assert actual.keys() == expected.keys()
     assert all(np.linalg.norm(np.subtract(actual[key], expected[key])) <= tolerance for key in expected)

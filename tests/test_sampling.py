@@ -1,6 +1,7 @@
 """Shuffles, samples and batches are fair, reproducible and independent of partitioning."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -67,6 +68,13 @@ def test_batches_are_balanced_varied_and_fair(spark, either):
         assert len(uses) < 40 or len(set(map(frozenset, steps.values()))) > 100
 
 
+def test_a_batch_can_take_some_of_the_classes(spark):
+    labels = spark.range(50).selectExpr("id AS image_id", "int(id % 5) AS label")
+    batches = sampling.balanced_batches(labels, range(5), per_class=3, steps=200, seed=1, classes_per_batch=2)
+    chosen = [tuple(labels) for _, labels in rows(batches.groupBy("step").agg(F.sort_array(F.collect_list("label"))))]
+    assert len(chosen) == 200 and set(chosen) == {(a,) * 3 + (b,) * 3 for a, b in combinations(range(5), 2)}
+
+
 def test_a_dominant_group_is_numbered_across_tasks(spark):
     # Enough rows that adaptive execution has no reason to merge the ranges.
     count = 1_500_000

@@ -136,6 +136,13 @@ def test_a_sync_writes_only_the_differences(spark, workspace, caplog):
     assert index.storage.scan(latest.parts[-1:], latest.schema).count() == latest.parts[-1].rows == 3
 
 
+def test_changes_bring_their_filter_columns_along(spark, workspace):
+    index = workspace.index()
+    index.create(vector_frame(spark, {1: [1.0], 2: [2.0]}).withColumn("label", F.lit(7)), dimension=1)
+    index.apply_changes(spark.createDataFrame([(2, [3.0], "update_postimage", 1, 8)], f"{FEED}, label int"))
+    assert keyed(index.snapshot().vectors.select("image_id", "label")) == {1: 7, 2: 8}
+
+
 def test_a_second_create_keeps_the_index(spark, workspace):
     workspace.index().create(vector_frame(spark, {1: [1.0]}), dimension=1)
     workspace.index().create(vector_frame(spark, {2: [2.0]}), dimension=1)
