@@ -9,6 +9,10 @@ from numpy.typing import DTypeLike
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# glibc hands freed blocks back to the system unless it has seen a larger one. Showing it one, which
+# is never touched, spares a fresh worker the page faults that would double the cost of its matrices.
+np.empty(31 << 20, np.uint8)
+
 
 def to_matrix(column: ArrowColumn, dtype: DTypeLike = np.float32) -> np.ndarray:
     """One matrix row per value of a column of equally long lists, or of bytes made by ``to_bytes``."""

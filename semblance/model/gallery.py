@@ -8,7 +8,7 @@ from semblance.model.embedding import EMBEDDING_NOISE, embed
 from semblance.model.network import Weights
 from semblance.neighbors.metrics import Cosine
 from semblance.operators.sampling import first_n_per_class
-from semblance.operators.search import knn_join
+from semblance.operators.search import enrich_neighbors, knn_join
 
 GALLERY_PER_CLASS = 20
 
@@ -21,8 +21,8 @@ def build_gallery(images: DataFrame, weights: Weights, per_class: int = GALLERY_
 def match_to_gallery(embedded: DataFrame, gallery: DataFrame) -> DataFrame:
     """One row per embedded image and each of its five nearest gallery images by cosine distance, with both labels."""
     queries = embedded.selectExpr("image_id AS query_id", "label AS query_label", "embedding")
-    labels = gallery.selectExpr("image_id AS neighbor_id", "label AS neighbor_label")
-    matches = knn_join(queries, gallery, metric=Cosine(EMBEDDING_NOISE)).join(labels, "neighbor_id", "left")
+    labels = gallery.selectExpr("image_id", "label AS neighbor_label")
+    matches = enrich_neighbors(knn_join(queries, gallery, metric=Cosine(EMBEDDING_NOISE)), labels, "neighbor_id")
     return matches.select("query_id", "query_label", "rank", "neighbor_id", "neighbor_label", "distance")
 
 

@@ -4,6 +4,7 @@ Three stages of 3 x 3 convolution, ReLU and 2 x 2 max pooling feed a dense layer
 scaled to unit length. Everything is computed in the precision of the weights.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -57,7 +58,7 @@ def features(weights: Weights, pixels: np.ndarray) -> np.ndarray:
 def convolutions(
     weights: Weights, pixels: np.ndarray, dropout: float = 0.0, rng: np.random.Generator | None = None
 ) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
-    """Run the three stages. Returns their output, and the map from its gradient to the weights'."""
+    """Run the three stages. Returns their output, and a single-use map from its gradient to the weights'."""
     dtype = weights["conv1_kernel"].dtype
     x = pixels.reshape(-1, SIDE, SIDE, 1)[:, :_VISIBLE_SIDE, :_VISIBLE_SIDE].astype(dtype) / MAX_GREY
     trace = []
@@ -68,22 +69,23 @@ def convolutions(
         patches = windows.reshape(-1, len(kernel))
         corners = (patches @ kernel).reshape(4, *windows.shape[2:5], len(bias))
         pooled = corners.max(axis=0)
-        slope = (pooled > -bias).astype(dtype)
+        output = np.maximum(pooled + bias, 0)
         if dropout:
-            slope *= rng.random(slope.shape, np.float32) >= dropout
-            slope /= 1 - dropout
-        trace.append((stage, x, kernel, patches, corners, pooled, slope))
-        x = (pooled + bias) * slope
+            output *= _survivors(rng, output.shape, dropout)
+            output /= 1 - dropout
+        trace.append((stage, x, patches, corners, pooled, output))
+        x = output
 
     def backward(gradient: np.ndarray) -> Weights:
         gradients = {}
-        for stage, source, kernel, patches, corners, pooled, slope in reversed(trace):
-            gradient = gradient.reshape(slope.shape) * slope
-            spread = (_first_maximum(corners, pooled) * gradient).reshape(len(patches), -1)
+        while trace:
+            stage, source, patches, corners, pooled, output = trace.pop()
+            gradient = gradient.reshape(output.shape) * (output > 0) / (1 - dropout)
+            spread = np.multiply(_first_maximum(corners, pooled), gradient, out=corners).reshape(len(patches), -1)
             gradients[f"{stage}_bias"] = gradient.sum(axis=(0, 1, 2))
             gradients[f"{stage}_kernel"] = (patches.T @ spread).reshape(SHAPES[f"{stage}_kernel"])
             if stage != _STAGES[0]:
-                gradient = _add_windows(np.zeros_like(source), spread @ kernel.T)
+                gradient = _input_gradient(source, weights[f"{stage}_kernel"], spread)
         return gradients
 
     return x.reshape(len(x), -1), backward
@@ -126,13 +128,20 @@ def _windows(x: np.ndarray) -> np.ndarray:
     )
 
 
-def _add_windows(target: np.ndarray, patches: np.ndarray) -> np.ndarray:
-    """Add each patch onto the window of ``target`` that it was cut from."""
-    windows = _windows(target)
-    patches = patches.reshape(windows.shape)
-    for a, b, i, j in np.ndindex(2, 2, 3, 3):
-        windows[a, b, :, :, :, i, j] += patches[a, b, :, :, :, i, j]
-    return target
+def _input_gradient(source: np.ndarray, kernel: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Carry the gradient of a convolution's output back onto the windows of its input, one kernel tap at a time."""
+    gradient = np.zeros_like(source)
+    windows = _windows(gradient)
+    for i, j in np.ndindex(3, 3):
+        tap = windows[..., i, j, :]
+        tap += (spread @ kernel[i, j].T).reshape(tap.shape)
+    return gradient
+
+
+def _survivors(rng: np.random.Generator, shape: tuple[int, ...], dropout: float) -> np.ndarray:
+    """A dropout mask. Sixteen random bits per element are plenty, and a quarter of the work of whole numbers."""
+    bits = rng.bit_generator.random_raw(math.prod(shape) // 4).view(np.uint16)
+    return bits.reshape(shape) >= int(dropout * 2**16)
 
 
 def _first_maximum(corners: np.ndarray, pooled: np.ndarray) -> np.ndarray:

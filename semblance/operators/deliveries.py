@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from semblance.functions.hashing import bucket
 from semblance.functions.pixels import unsigned_bytes
 from semblance.layout import IMAGE_KEY, SIDE
-from semblance.operators.joins import shuffled
+from semblance.operators.joins import broadcast_if_few, lookup, shuffled
 from semblance.operators.ranking import first_per_group
 from semblance.scratch import materialize
 from semblance.session import task_count
@@ -19,19 +19,21 @@ from semblance.sources.idx import BLOCK_RECORDS, inspect_idx, read_idx_blocks
 # A file's blocks are copied once for every so many entries that name it.
 _ENTRIES_PER_COPY = 64
 
+# A path and two counts.
+_HEADER_ROW_BYTES = 256
+
 
 def validate_deliveries(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each entry its ``status``, ``ok`` or the first fault, and ``image_records`` and ``label_records``."""
-    listed = manifest.select(F.explode(F.array("image_file", "label_file")).alias("path")).distinct()
-    headers = inspect_idx(_dealt_out(files.join(listed, "path", "left_semi")))
+    headers = inspect_idx(_dealt_out(files.join(_file_uses(manifest), "path", "left_semi")))
     is_pictures = (F.col("kind") == "image") & (F.col("height") == SIDE) & (F.col("width") == SIDE)
     counts = F.struct(
         F.when(is_pictures, F.col("record_count")).alias("pictures"),
         F.when(F.col("kind") == "label", F.col("record_count")).alias("labels"),
     )
     found = materialize(headers.select("path", counts.alias("counts")))
-    entries = manifest.join(found.toDF("image_file", "in_images"), "image_file", "left")
-    entries = entries.join(found.toDF("label_file", "in_labels"), "label_file", "left")
+    entries = lookup(manifest, found.toDF("image_file", "in_images"), "image_file", _HEADER_ROW_BYTES)
+    entries = lookup(entries, found.toDF("label_file", "in_labels"), "label_file", _HEADER_ROW_BYTES)
     images, labels = F.col("in_images.pictures"), F.col("in_labels.labels")
     status = (
         F.when(F.isnull("in_images") | F.isnull("in_labels"), "missing_file")
@@ -67,19 +69,25 @@ def load_deliveries(validated: DataFrame, files: DataFrame) -> DataFrame:
 
 def attach_labels(entries: DataFrame, files: DataFrame) -> DataFrame:
     """One row per entry and block, whose ``records`` pair the i-th picture with the i-th label."""
+    uses = materialize(_file_uses(entries).select("path", F.ceil(F.col("count") / _ENTRIES_PER_COPY).alias("copies")))
+    decoded = read_idx_blocks(_dealt_out(files.join(uses, "path")))
+    # Salting spreads a file that many entries share over as many tasks as it needs.
+    copied = decoded.selectExpr("path", "first_index", "explode(sequence(0, copies - 1)) AS salt", "records")
+    shared = uses.where("copies > 1")
+    shared, salt = broadcast_if_few(shared, shared.count()), bucket(F.coalesce("copies", F.lit(1)), "entry_id")
     blocks = entries.withColumn("first_index", F.expr(f"explode(sequence(0, row_count - 1, {BLOCK_RECORDS}))"))
     for file, name in (("label_file", "labels"), ("image_file", "pictures")):
-        # Salting spreads a file that many entries share over as many tasks as it needs.
-        copies = F.ceil(F.count("*") / _ENTRIES_PER_COPY).alias("copies")
-        uses = entries.groupBy(F.col(file).alias("path")).agg(copies)
-        decoded = read_idx_blocks(_dealt_out(files.join(uses, "path"))).selectExpr(
-            f"path AS {file}", "first_index", f"records AS {name}", "explode(sequence(0, copies - 1)) AS salt"
-        )
-        salted = blocks.join(uses.toDF(file, "copies"), file).withColumn("salt", bucket(F.col("copies"), "entry_id"))
-        blocks = salted.join(shuffled(decoded), [file, "first_index", "salt"]).drop("salt", "copies")
+        key = [file, "first_index", "salt"]
+        salted = blocks.join(shared.toDF(file, "copies"), file, "left").withColumn("salt", salt)
+        blocks = salted.join(shuffled(copied.toDF(*key, name)), key).drop("salt", "copies")
     return blocks.withColumn("records", F.arrays_zip("pictures", "labels")).drop("pictures", "labels")
 
 
+def _file_uses(entries: DataFrame) -> DataFrame:
+    """The ``count`` of entries that name each ``path``."""
+    return entries.select(F.explode(F.array("image_file", "label_file")).alias("path")).groupBy("path").count()
+
+
 def _dealt_out(files: DataFrame) -> DataFrame:
     """Spread a listing, which is small for the work it stands for. Files held in rows stay where they are."""
     return files if "content" in files.columns else files.repartition(task_count(files.sparkSession))

@@ -40,6 +40,12 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
+def semi_join(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The table's rows whose key occurs in ``keys``. While those are few, the table is scanned but not shuffled."""
+    wanted = materialize(keys.select(key).distinct())
+    return table.join(broadcast_if_few(wanted, wanted.count()), key, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, row_bytes: Column | int = NARROW_ROW_BYTES) -> DataFrame:
     """Left-join a table with unique keys onto rows of which any share may have one key, or a null one.
 

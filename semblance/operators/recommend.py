@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from semblance.layout import LIST_LENGTH
 from semblance.neighbors.join import Probing, nearest_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
-from semblance.operators.joins import lookup
+from semblance.operators.joins import lookup, semi_join
 from semblance.operators.requests import asked_ids
 from semblance.operators.search import as_corpus, nearest_to, rank_neighbors
 from semblance.scratch import materialize
@@ -36,9 +36,7 @@ def recommendation_lists(
     Lists are made for all of ``vectors``, or for those of its ids that occur in ``ids``. ``within``
     names an int column on which neighbours have to agree; it is returned too.
     """
-    asking = vectors
-    if ids is not None:
-        asking = materialize(vectors.join(ids.select("image_id").distinct(), "image_id", "left_semi"))
+    asking = vectors if ids is None else semi_join(vectors, ids, "image_id")
     if within:
         queries = as_queries(asking, k, within, F.array(within).alias("scopes"))
         corpus = as_corpus(vectors, probing, F.col(within).alias("scope"))

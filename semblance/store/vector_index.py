@@ -57,7 +57,11 @@ class Snapshot:
 
 
 class VectorIndex:
-    """The index in a folder. It changes only when it is built or synced, and each time as a whole."""
+    """The index in a folder. It changes only when told to, and each time as a whole.
+
+    It follows either a table, through ``sync``, or a change feed, through ``apply_changes``. Their
+    version numbers are unrelated, so do not mix the two.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -3,8 +3,10 @@
 Each write records its batch number in the same commit as its rows, so a replayed batch adds nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,7 +68,7 @@ def answer_requests(
             answered = lookup(batch, recommender(batch), "image_id", _LIST_BYTES)
             answers.append(answered.where("recommended_image_ids IS NOT NULL"), batch=number)
 
-    asked = asked_ids(requests.select("request_id", "body").dropDuplicates(["request_id"]), "request_id")
+    asked = asked_ids(_first_sightings(requests.select("request_id", "body")), "request_id")
     return start(asked, workspace.path("progress/answer_requests"), handle, until_caught_up)
 
 
@@ -93,5 +95,18 @@ def count_outcomes(requests: DataFrame, known_ids: DataFrame, workspace: Workspa
             totals = counts.groupBy("request_day", "request_hour", "outcome").agg(F.sum("requests").alias("requests"))
             outcomes.replace(totals, batch=number)
 
-    distinct = requests.select("request_id", "received_at", "body").dropDuplicates(["request_id"])
+    distinct = _first_sightings(requests.select("request_id", "received_at", "body"))
     return start(distinct, workspace.path("progress/count_outcomes"), handle)
+
+
+def _first_sightings(requests: DataFrame) -> DataFrame:
+    """Each request once, ever.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies is thinned where it lies.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+
+    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])

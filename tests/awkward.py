@@ -67,8 +67,8 @@ def class_pictures(rng: np.random.Generator, labels) -> np.ndarray:
     return pictures
 
 
-def write_awkward_dataset(folder: Path) -> str:
-    rng = np.random.default_rng(7)
+def write_awkward_dataset(folder: Path, seed: int) -> str:
+    rng = np.random.default_rng(seed)
     tables = _images(rng) | _deliveries(rng) | _vectors(rng) | _requests(rng) | _models(rng)
     for name, (columns, rows) in tables.items():
         shuffled = [rows[index] for index in rng.permutation(len(rows))]

@@ -11,6 +11,7 @@ from tests.brute_force import Catalogue
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.01", help="the folder below TEST_DATA_DIR that the jobs are tested on")
+    parser.addoption("--awkward-seed", type=int, default=7, help="the seed that the awkward dataset is drawn from")
 
 
 @pytest.fixture(scope="session")
@@ -41,8 +42,8 @@ def catalogue(data_dir) -> Catalogue:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+def awkward_dir(request, tmp_path_factory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"), request.config.getoption("--awkward-seed"))
 
 
 @pytest.fixture(scope="session")
