@@ -65,9 +65,12 @@ def sample_vectors(vectors: DataFrame, rows: int, size: int, at_least: int, seed
 def cluster_points(points: np.ndarray, count: int, weights: np.ndarray) -> tuple[Cells, float]:
     """Lloyd's iteration on a sample in random order. Also returns the share that one more step would move."""
     cells = Cells(_in_spatial_order(points[:count].astype(np.float64)))
-    home, moving = cells.nearest(points), 1.0
+    home, moving, rng = cells.nearest(points), 1.0, np.random.default_rng(0)
     for steps_left in reversed(range(min(_MAX_PASSES, _SAMPLE_COMPARISONS // (len(points) * len(cells))))):
         means = _means(cells, _totals(points, home, len(cells), weights))
+        # Outliers drag centres away and leave cells empty. Those start again where the points are.
+        empty = np.setdiff1d(np.arange(len(cells)), home)
+        means.centres[empty] = points[rng.choice(len(points), len(empty), replace=False)]
         next_home = means.nearest(points)
         moving = weights[next_home != home].sum() / weights.sum()
         if moving <= _SAMPLE_TOLERANCE or not steps_left:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from semblance.functions.vectors import cosine_distance, euclidean_distance
+from semblance.functions.vectors import cosine_distance, euclidean_distance, is_zero
 from semblance.operators.ranking import first_per_group
 
 # The order of changes within one commit. An update_preimage only shows the old vector.
@@ -87,10 +87,12 @@ def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def embedding_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """How far the vector of each id in both snapshots moves, by Euclidean and by cosine distance."""
+    # Most vectors do not move, and comparing is much cheaper than measuring.
+    stays = (F.col("before") == F.col("after")) & ~is_zero("before")
     return _side_by_side(old, new, "inner").select(
         "image_id",
-        euclidean_distance("before", "after").alias("euclidean_distance"),
-        cosine_distance("before", "after").alias("cosine_distance"),
+        F.when(stays, 0.0).otherwise(euclidean_distance("before", "after")).alias("euclidean_distance"),
+        F.when(stays, 0.0).otherwise(cosine_distance("before", "after")).alias("cosine_distance"),
     )
 
 

@@ -43,7 +43,8 @@ SCHEMAS = {
     "model_weights": "version string, layer string, shape array<int>, weights array<float>",
 }
 
-_SPLIT_BYTES = 128 << 20
+# The least and the most that Spark puts into one partition of a scan, by default.
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 << 20, 128 << 20
 
 
 class Dataset:
@@ -97,7 +98,11 @@ class Dataset:
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         files, size = filesystem.usage(self.spark, self._location(name))
-        return rows.repartition(cores) if max(files, size // _SPLIT_BYTES) < cores else rows
+        pieces = max(files, size // _LARGEST_SPLIT)
+        if pieces < cores <= size // _SMALLEST_SPLIT:
+            # There are partitions enough, but only those in which a row group begins get any rows.
+            pieces = self.table(name).select(F.spark_partition_id()).distinct().count()
+        return rows.repartition(cores) if pieces < cores else rows
 
 
 def _all_splits(read: Callable[[str], DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from semblance.neighbors.join import Probing
 from semblance.operators.joins import lookup
 from semblance.operators.recommend import recommendation_lists, recommended_ids
 from semblance.operators.requests import asked_ids, hourly_outcomes
@@ -72,14 +73,19 @@ def answer_requests(
     return start(asked, workspace.path("progress/answer_requests"), handle, until_caught_up)
 
 
-def answer_searches(searches: DataFrame, vectors: DataFrame, workspace: Workspace) -> StreamingQuery:
-    """Add one response per search, refused ones included, to the table ``RESPONSES``."""
+def answer_searches(
+    searches: DataFrame, vectors: DataFrame, workspace: Workspace, probing: Probing | None = None
+) -> StreamingQuery:
+    """Add one response per search, refused ones included, to the table ``RESPONSES``.
+
+    With the ``vectors`` and ``probing`` of an index, a batch reads only the cells that it needs.
+    """
     responses = workspace.table(RESPONSES)
     responses.create(StructType.fromDDL(_RESPONSES))
 
     def handle(batch: DataFrame, number: int) -> None:
         if is_new(responses, number):
-            responses.append(search_responses(batch, vectors), batch=number)
+            responses.append(search_responses(batch, vectors, probing), batch=number)
 
     return start(searches, workspace.path("progress/answer_searches"), handle)
 

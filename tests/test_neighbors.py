@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from semblance.neighbors import block
 from semblance.neighbors.block import Block, Matches
 from semblance.neighbors.cells import Cells
-from semblance.neighbors.clustering import fit_cells, nearest_cell
+from semblance.neighbors.clustering import cluster_points, fit_cells, nearest_cell
 from semblance.neighbors.join import Limits, Probing, nearest_neighbors
 from semblance.neighbors.metrics import Cosine, Euclidean
 from semblance.neighbors.sketch import Sketch
@@ -185,6 +185,14 @@ def test_blocks_are_bounded_and_a_visit_reaches_all_blocks_of_its_lane():
     assert load.tolist() == [7, 8.75, 8.75, 8.75, 8.75, 2, 9, 10, 1]
 
 
+def test_outliers_leave_no_cell_empty():
+    rng = np.random.default_rng(8)
+    points = (rng.normal(size=(2000, 16)) + 3 * rng.normal(size=(10, 16))[rng.integers(10, size=2000)]).astype("f4")
+    points[::20] *= 1000
+    cells, _ = cluster_points(points, 45, np.ones(len(points)))
+    assert len(set(cells.nearest(points))) == 45
+
+
 def test_centres_settle_on_the_whole_table_whatever_its_partitioning(spark):
     matrix = np.random.default_rng(5).normal(size=(3000, 4)).astype("f4")
     table = vector_frame(spark, dict(enumerate(matrix))).selectExpr("embedding AS vector").checkpoint()
