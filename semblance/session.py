@@ -18,6 +18,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch of the wide pixel tables then fits the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # These three cut the fixed cost of an expression, a compiled stage and a Python task.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -40,6 +40,9 @@ class Version:
 class Table:
     """A table that is replaced or appended to. Properties carry over to later versions until set again."""
 
+    # Beyond this many parts, a write first folds some of them into one.
+    MAX_PARTS = 64
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -86,6 +89,8 @@ class Table:
         """Add rows. An existing table keeps its schema; columns that the rows lack read as null."""
         latest = self.latest()
         parts, schema = (latest.parts, latest.schema) if latest else ([], rows.schema)
+        if len(parts) >= self.MAX_PARTS:
+            parts = self._fold(parts, schema)
         self.commit([part for part in (*parts, self.stage(rows)) if part.rows], schema, **properties)
 
     def stage(self, rows: DataFrame) -> Part:
@@ -111,6 +116,11 @@ class Table:
     def _combine(self, parts: list[Part], schema: StructType) -> DataFrame:
         return self.scan(parts, schema)
 
+    def _fold(self, parts: list[Part], schema: StructType) -> list[Part]:
+        """Rewrite the smaller half of the parts as one."""
+        by_size, half = sorted(parts, key=lambda part: part.rows, reverse=True), len(parts) // 2
+        return [*by_size[:half], self.stage(self.scan(by_size[half:], schema))]
+
     def _note(self, number: int) -> str:
         return f"{self.folder}/versions/{number}.json"
 
@@ -118,7 +128,7 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key. A merge writes only its own rows, which hide older ones when read."""
 
-    MAX_PATCHES = 8
+    MAX_PARTS = 9
 
     def __init__(self, spark: SparkSession, folder: str, key: list[str], cluster_by: str | None = None):
         """``cluster_by`` keeps equal values of a column together, so that filters on it skip most row groups."""
@@ -138,10 +148,14 @@ class KeyedTable(Table):
             stored = self.matching(rows).select(*self.key, F.struct(*newest_by).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.struct(*newest_by) > F.col("_stored"))
             rows = rows.join(stored, self.key, "left").where(is_newer).select(rows.columns)
-        if latest and len(latest.parts) > self.MAX_PATCHES:
-            self._compact(latest)
         self.append(rows, **properties)
 
+    def merged_between(self, earlier: Version, later: Version) -> DataFrame | None:
+        """The rows merged after one version up to another, or None if the table was replaced or folded meanwhile."""
+        if later.parts[: len(earlier.parts)] != earlier.parts:
+            return None
+        return self._combine(later.parts[len(earlier.parts) :], later.schema)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows with the keys of some materialized rows. Few keys spare the table a shuffle."""
         if not is_few(rows.count()):
@@ -153,11 +167,11 @@ class KeyedTable(Table):
             rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
         return super().stage(rows)
 
-    def _compact(self, version: Version) -> None:
+    def _fold(self, parts: list[Part], schema: StructType) -> list[Part]:
         """Fold the patches into one, or into the base once they amount to a quarter of it."""
-        base, *patches = version.parts
+        base, *patches = parts
         kept = [base] if 4 * _row_count(patches) < base.rows else []
-        self.commit([*kept, self.stage(self._combine(version.parts[len(kept) :], version.schema))], version.schema)
+        return [*kept, self.stage(self._combine(parts[len(kept) :], schema))]
 
     def _combine(self, parts: list[Part], schema: StructType) -> DataFrame:
         def visible(part: Part, later: list[Part]) -> DataFrame:

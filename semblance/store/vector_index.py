@@ -97,8 +97,9 @@ class VectorIndex:
     def sync(self) -> None:
         """Catch up with the source table, and return once that is done.
 
-        Only the differences are written. The cells are refitted instead if they were fitted to
-        another model's vectors, or to less than a quarter of what the table now holds.
+        Only the differences are written, and unless the table was replaced only they are read. The
+        cells are refitted instead if they were fitted to another model's vectors, or to less than a
+        quarter of what the table now holds.
         """
         known = self.storage.version().properties
         if "source" not in known:
@@ -112,9 +113,11 @@ class VectorIndex:
         fitted = known.get("fitted_rows", 0) if known.get("model_version") == synced["model_version"] else 0
         if not fitted or 4 * fitted < vectors.count():
             self._build(vectors, dimension=known["dimension"], seed=known["seed"], **synced)
-        else:
-            differences = diff_snapshots(self.snapshot().vectors, vectors)
-            self.apply_changes(differences.withColumn("commit_version", F.lit(current.number)), **synced)
+            return
+        changes = source.changes_between(source.storage.version(known["source_version"]), current)
+        if changes is None:
+            changes = diff_snapshots(self.snapshot().vectors, vectors)
+        self.apply_changes(changes.withColumn("commit_version", F.lit(current.number)), **synced)
 
     def apply_changes(self, feed: DataFrame, **properties) -> None:
         """Merge a change feed into the existing cells. Late and repeated changes do no harm.

@@ -47,6 +47,12 @@ class VectorTable:
         """``image_id``, ``embedding`` and the ``last_version`` of the feed that set it, if one did."""
         return self.storage.read(version).where("NOT deleted").select("image_id", "embedding", "last_version")
 
+    def changes_between(self, earlier: Version, later: Version) -> DataFrame | None:
+        """``image_id``, ``embedding`` and ``change_type`` of what changed, if that can be read off the last writes."""
+        merged = self.storage.merged_between(earlier, later)
+        kind = F.when(F.col("deleted"), "delete").otherwise("update_postimage").alias("change_type")
+        return None if merged is None else merged.select("image_id", "embedding", kind)
+
     def replace(self, vectors: DataFrame, model_version: int | None = None, allow_unsound: bool = False) -> None:
         """Replace all rows, or raise ``InvalidVectors``.
 

@@ -54,7 +54,7 @@ def test_a_reader_keeps_its_version(spark, workspace):
 @pytest.mark.parametrize("base_rows", [1, 20_000])
 def test_patches_are_folded_without_changing_the_rows(spark, workspace, base_rows):
     table = workspace.keyed_table("numbers", ["id"])
-    table.MAX_PATCHES = 2
+    table.MAX_PARTS = 3
     table.replace(spark.range(0, base_rows, 1, 1).withColumn("age", F.lit(0)))
     base, expected = table.latest().parts[0], dict.fromkeys(range(base_rows), 0)
     for step, age in enumerate([3, 1, 4, 2]):
@@ -64,6 +64,14 @@ def test_patches_are_folded_without_changing_the_rows(spark, workspace, base_row
     assert len(table.latest().parts) <= 3 and (base in table.latest().parts) == (base_rows > 1)
 
 
+def test_appended_parts_are_folded_without_changing_the_rows(spark, workspace):
+    table = workspace.table("numbers")
+    table.MAX_PARTS = 3
+    for start in range(0, 12, 2):
+        table.append(spark.range(start, start + 2, 1, 1))
+    assert sorted(keyed(table.read())) == list(range(12)) and len(table.latest().parts) == 3
+
+
 def test_a_named_table_is_found_again_from_storage_alone(spark, workspace):
     workspace.namespace.overwrite_table("numbers", spark.range(3))
     workspace.namespace.overwrite_table("numbers", workspace.namespace.scan_table("numbers").selectExpr("-id AS x"))
@@ -136,6 +144,18 @@ def test_a_sync_writes_only_the_differences(spark, workspace, caplog):
     assert index.storage.scan(latest.parts[-1:], latest.schema).count() == latest.parts[-1].rows == 3
 
 
+def test_a_sync_after_merges_needs_no_comparison(spark, workspace, monkeypatch):
+    workflow.set_up_store(workspace, dimension=1)
+    table, index = workspace.vector_table(), workspace.index()
+    table.replace(vector_frame(spark, {1: [1.0], 2: [2.0], 3: [3.0]}))
+    index.sync()
+    table.put(vector_frame(spark, {3: [0.0], 4: [4.0], 5: [5.0]}))
+    table.apply_changes(spark.createDataFrame([(1, [1.0], "delete", 1), (5, [5.0], "delete", 1)], FEED))
+    monkeypatch.delattr("semblance.store.vector_index.diff_snapshots")
+    index.sync()
+    assert contents(index.snapshot().vectors) == {2: [2.0], 3: [0.0], 4: [4.0]}
+
+
 def test_changes_bring_their_filter_columns_along(spark, workspace):
     index = workspace.index()
     index.create(vector_frame(spark, {1: [1.0], 2: [2.0]}).withColumn("label", F.lit(7)), dimension=1)
