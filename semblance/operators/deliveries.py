@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from semblance.functions.hashing import bucket
 from semblance.functions.pixels import unsigned_bytes
 from semblance.layout import IMAGE_KEY, SIDE
-from semblance.operators.joins import broadcast_if_few, lookup, shuffled
+from semblance.operators.joins import broadcast_if_few, lookup, semi_join, shuffled
 from semblance.operators.ranking import first_per_group
 from semblance.scratch import materialize
 from semblance.session import task_count
@@ -19,21 +19,21 @@ from semblance.sources.idx import BLOCK_RECORDS, inspect_idx, read_idx_blocks
 # A file's blocks are copied once for every so many entries that name it.
 _ENTRIES_PER_COPY = 64
 
-# A path and two counts.
-_HEADER_ROW_BYTES = 256
+# A row with a path and a count or two.
+_PATH_BYTES = 256
 
 
 def validate_deliveries(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each entry its ``status``, ``ok`` or the first fault, and ``image_records`` and ``label_records``."""
-    headers = inspect_idx(_dealt_out(files.join(_file_uses(manifest), "path", "left_semi")))
+    headers = inspect_idx(_dealt_out(semi_join(files, named_files(manifest), "path", _PATH_BYTES)))
     is_pictures = (F.col("kind") == "image") & (F.col("height") == SIDE) & (F.col("width") == SIDE)
     counts = F.struct(
         F.when(is_pictures, F.col("record_count")).alias("pictures"),
         F.when(F.col("kind") == "label", F.col("record_count")).alias("labels"),
     )
     found = materialize(headers.select("path", counts.alias("counts")))
-    entries = lookup(manifest, found.toDF("image_file", "in_images"), "image_file", _HEADER_ROW_BYTES)
-    entries = lookup(entries, found.toDF("label_file", "in_labels"), "label_file", _HEADER_ROW_BYTES)
+    entries = lookup(manifest, found.toDF("image_file", "in_images"), "image_file", _PATH_BYTES)
+    entries = lookup(entries, found.toDF("label_file", "in_labels"), "label_file", _PATH_BYTES)
     images, labels = F.col("in_images.pictures"), F.col("in_labels.labels")
     status = (
         F.when(F.isnull("in_images") | F.isnull("in_labels"), "missing_file")
@@ -69,12 +69,15 @@ def load_deliveries(validated: DataFrame, files: DataFrame) -> DataFrame:
 
 def attach_labels(entries: DataFrame, files: DataFrame) -> DataFrame:
     """One row per entry and block, whose ``records`` pair the i-th picture with the i-th label."""
-    uses = materialize(_file_uses(entries).select("path", F.ceil(F.col("count") / _ENTRIES_PER_COPY).alias("copies")))
-    decoded = read_idx_blocks(_dealt_out(files.join(uses, "path")))
+    copies = F.ceil(F.count("*") / _ENTRIES_PER_COPY).alias("copies")
+    uses = materialize(named_files(entries).groupBy("path").agg(copies))
+    file_count, shared_count = uses.selectExpr("count(*)", "count_if(copies > 1)").collect()[0]
+    decoded = read_idx_blocks(_dealt_out(files.join(broadcast_if_few(uses, file_count, _PATH_BYTES), "path")))
+
     # Salting spreads a file that many entries share over as many tasks as it needs.
     copied = decoded.selectExpr("path", "first_index", "explode(sequence(0, copies - 1)) AS salt", "records")
-    shared = uses.where("copies > 1")
-    shared, salt = broadcast_if_few(shared, shared.count()), bucket(F.coalesce("copies", F.lit(1)), "entry_id")
+    shared = broadcast_if_few(uses.where("copies > 1"), shared_count, _PATH_BYTES)
+    salt = bucket(F.coalesce("copies", F.lit(1)), "entry_id")
     blocks = entries.withColumn("first_index", F.expr(f"explode(sequence(0, row_count - 1, {BLOCK_RECORDS}))"))
     for file, name in (("label_file", "labels"), ("image_file", "pictures")):
         key = [file, "first_index", "salt"]
@@ -83,9 +86,9 @@ def attach_labels(entries: DataFrame, files: DataFrame) -> DataFrame:
     return blocks.withColumn("records", F.arrays_zip("pictures", "labels")).drop("pictures", "labels")
 
 
-def _file_uses(entries: DataFrame) -> DataFrame:
-    """The ``count`` of entries that name each ``path``."""
-    return entries.select(F.explode(F.array("image_file", "label_file")).alias("path")).groupBy("path").count()
+def named_files(entries: DataFrame) -> DataFrame:
+    """The ``path`` of both files of each entry."""
+    return entries.select(F.explode(F.array("image_file", "label_file")).alias("path"))
 
 
 def _dealt_out(files: DataFrame) -> DataFrame:

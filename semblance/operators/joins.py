@@ -24,14 +24,14 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def is_few(count: int) -> bool:
-    """Whether so many narrow rows can be broadcast."""
-    return count * NARROW_ROW_BYTES <= BROADCAST_BYTES
+def is_few(count: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether so many rows can be broadcast."""
+    return count * row_bytes <= BROADCAST_BYTES
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast narrow rows whose known ``count`` is small, and shuffle them otherwise."""
-    return F.broadcast(rows) if is_few(count) else shuffled(rows)
+def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Broadcast rows whose known ``count`` is small, and shuffle them otherwise."""
+    return F.broadcast(rows) if is_few(count, row_bytes) else shuffled(rows)
 
 
 def is_among(column: str, numbers: Iterable[int]) -> Column:
@@ -40,10 +40,10 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
-def semi_join(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def semi_join(table: DataFrame, keys: DataFrame, key: str, key_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     """The table's rows whose key occurs in ``keys``. While those are few, the table is scanned but not shuffled."""
     wanted = materialize(keys.select(key).distinct())
-    return table.join(broadcast_if_few(wanted, wanted.count()), key, "left_semi")
+    return table.join(broadcast_if_few(wanted, wanted.count(), key_bytes), key, "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, row_bytes: Column | int = NARROW_ROW_BYTES) -> DataFrame:

@@ -1,15 +1,14 @@
 """Jobs that load, convert, export and check the catalogue's images."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from semblance import workflow
-from semblance.layout import IMAGE_KEY, SPLITS
+from semblance.layout import IMAGE_KEY
 from semblance.operators import audit, deliveries, images, pictures
 from semblance.scratch import materialize
-from semblance.sources.dataset import Dataset
+from semblance.sources.dataset import Dataset, all_splits
 from semblance.sources.files import list_files, read_files
 from semblance.sources.idx import inspect_idx, read_idx
 from semblance.store.workspace import Workspace
@@ -34,8 +33,7 @@ def prepare_image_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered files into pixel tables and pictures, and return the images as the tables hold them."""
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark, "prepare")
     workflow.prepare_images(workspace, data.table("idx_manifest"), data.unpack("idx_files", workspace.path("landing")))
-    prepared = [workflow.prepared_images(workspace, split).select(F.lit(split).alias("split"), "*") for split in SPLITS]
-    return reduce(DataFrame.union, prepared)
+    return all_splits(partial(workflow.prepared_images, workspace))
 
 
 def overwrite_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:

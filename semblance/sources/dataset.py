@@ -66,14 +66,14 @@ class Dataset:
     def images(self, split: str | None = None, spread: bool = False) -> DataFrame:
         """``image_id``, ``label`` and ``pixels`` of one split, or of both with a ``split`` column."""
         if split is None:
-            return _all_splits(lambda split: self.images(split, spread))
+            return all_splits(lambda split: self.images(split, spread))
         rows = pack_pixels(self.table(f"{split}_pixels"))
         return self._spread(rows, f"{split}_pixels") if spread else rows
 
     def labels(self, split: str | None = None, spread: bool = False) -> DataFrame:
         """``images`` without the pixels."""
         if split is None:
-            return _all_splits(lambda split: self.labels(split, spread))
+            return all_splits(lambda split: self.labels(split, spread))
         rows = self.spark.read.schema(_LABELS).parquet(self._location(f"{split}_pixels"))
         rows = rows.select("image_id", F.col("label").cast("int"))
         return self._spread(rows, f"{split}_pixels") if spread else rows
@@ -105,5 +105,6 @@ class Dataset:
         return rows.repartition(cores) if pieces < cores else rows
 
 
-def _all_splits(read: Callable[[str], DataFrame]) -> DataFrame:
+def all_splits(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The frames of all splits as one, with ``split`` as its first column."""
     return reduce(DataFrame.union, [read(split).select(F.lit(split).alias("split"), "*") for split in SPLITS])

@@ -7,6 +7,7 @@ and names that start with an underscore. Those are the files that a check has to
 import io
 import posixpath
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
@@ -17,9 +18,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from semblance.session import task_count
 from semblance.sources import filesystem
 
 _FAN_OUT_LEVELS = 2
+_REQUESTS_IN_FLIGHT = 16
+_LONGEST_NAME = 255
 _ENTRIES = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
 
 
@@ -30,8 +34,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = _Folder(location)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                target.write(path, content)
+            target.for_each(target.write, batch["path"], batch["content"])
         yield from ()
 
     files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
@@ -52,17 +55,31 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     entries = spark.createDataFrame([(None, False)], "path string, is_file boolean")
     for level in range(_FAN_OUT_LEVELS + 1):
         entries = entries.mapInArrow(partial(descend, recursive=level == _FAN_OUT_LEVELS), entries.schema)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = entries.repartition(task_count(spark), "path")
     return entries.where("is_file").select(F.lit(location).alias("folder"), "path")
 
 
+def find_files(paths: DataFrame, folder: str) -> DataFrame:
+    """Like ``list_files`` for just the given ``path`` values. All tasks share the work, however flat the folder is."""
+    location = filesystem.qualify(paths.sparkSession, folder)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = _Folder(location)
+        for batch in batches:
+            yield batch.filter(source.for_each(source.holds, batch["path"]))
+
+    dealt = paths.select("path").repartition(task_count(paths.sparkSession), "path")
+    return dealt.mapInArrow(find, dealt.schema).select(F.lit(location).alias("folder"), "path")
+
+
 def file_content(spark: SparkSession, folder: str, path: Column | str) -> Column:
     """The bytes of the file at ``path`` below the folder, or null if there is none."""
     location = filesystem.qualify(spark, folder)
 
     @F.arrow_udf("binary")
     def fetch(paths: pa.Array) -> pa.Array:
-        return pa.array(map(_Folder(location).read, paths.to_pylist()), pa.binary())
+        source = _Folder(location)
+        return pa.array(source.for_each(source.read, paths), pa.binary())
 
     return fetch(path)
 
@@ -89,6 +106,18 @@ class _Folder:
         self._system, self._root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
         self._made: set[str] = set()
 
+    def for_each(self, action: Callable, *columns: pa.Array) -> list:
+        """Apply a file operation to every row. On remote storage, which is slow to answer, several run at once."""
+        arguments = [column.to_pylist() for column in columns]
+        if isinstance(self._system, fs.LocalFileSystem):
+            return list(map(action, *arguments))
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            return list(pool.map(action, *arguments))
+
+    def holds(self, path: str) -> bool:
+        is_possible = "\0" not in path and max(map(len, path.encode().split(b"/"))) <= _LONGEST_NAME
+        return is_possible and self._system.get_file_info(self._locate(path)).is_file
+
     def open(self, path: str) -> BinaryIO:
         return self._system.open_input_stream(self._locate(path), compression=None)
 

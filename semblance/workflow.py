@@ -6,11 +6,11 @@ stopped run is resumed by starting it again.
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semblance.functions.display import picture_path
 from semblance.functions.requests import request_body
 from semblance.layout import CLASSES, DIMENSION, SPLITS
 from semblance.model.embedding import EMBEDDING_NOISE, embed
@@ -21,13 +21,14 @@ from semblance.model.training import Recipe, fit_embedder
 from semblance.model.weights import latest_weights, weights_table
 from semblance.neighbors.metrics import Euclidean
 from semblance.operators.audit import split_counts
-from semblance.operators.deliveries import load_deliveries, validate_deliveries
+from semblance.operators.deliveries import load_deliveries, named_files, validate_deliveries
 from semblance.operators.images import pack_pixels, unpack_pixels
 from semblance.operators.pictures import export_png
 from semblance.operators.recommend import recommend_for_bodies
 from semblance.scratch import materialize
 from semblance.sources import filesystem
-from semblance.sources.files import list_files
+from semblance.sources.dataset import all_splits
+from semblance.sources.files import find_files
 from semblance.store.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def prepare_images(workspace: Workspace, manifest: DataFrame, landing: str) -> N
     """Turn the gzip files in a folder into one pixel table per split and one picture per image, and verify both."""
     spark, namespace = workspace.spark, workspace.namespace
     filesystem.make_folder(spark, workspace.pictures)
-    files = materialize(list_files(spark, landing))
+    files = materialize(find_files(named_files(manifest).distinct(), landing))
     validated = materialize(validate_deliveries(manifest, files))
     workspace.report("rejected_deliveries", validated.where("status != 'ok'"))
     images = materialize(load_deliveries(validated, files).drop("entry_id"))
@@ -87,10 +88,11 @@ def prepare_images(workspace: Workspace, manifest: DataFrame, landing: str) -> N
         namespace.overwrite_table(f"{split}_pixels", unpack_pixels(images.where(F.col("split") == split).drop("split")))
     export_png(images, workspace.pictures)
 
-    rows = [namespace.scan_table(f"{split}_pixels").select(F.lit(split).alias("split")) for split in SPLITS]
-    for counts in split_counts(reduce(DataFrame.union, rows), list_files(spark, workspace.pictures)).collect():
+    stored = all_splits(lambda split: namespace.scan_table(f"{split}_pixels").select("image_id"))
+    pictures = find_files(stored.select(picture_path("split", "image_id").alias("path")), workspace.pictures)
+    for counts in split_counts(stored, pictures).collect():
         logger.info("prepared %s: %d rows, %d files", *counts)
-        if counts.file_count < counts.row_count:
+        if counts.file_count != counts.row_count:
             raise RuntimeError(f"pictures are missing from {workspace.pictures}: {counts}")
 
 

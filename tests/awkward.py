@@ -128,7 +128,7 @@ def _deliveries(rng: np.random.Generator) -> dict:
     entries = [("big images.gz", "_big-labels", "train", 0, 290), ("none/images.gz", "none/labels.gz", "test", 0, 0)]
     entries += [("a/images.gz", "a/labels.gz", ("train", "test")[i % 2], 280 + i % 23, i % 7 - 1) for i in range(150)]
     entries += [(path, "a/labels.gz", "train", 5, 2) for path in [*files, "A/images.gz"]]
-    entries += [("a/images.gz", path, "test", 2**40, 2) for path in [*files, "gone"]]
+    entries += [("a/images.gz", path, "test", 2**40, 2) for path in [*files, "gone", "a", "", "x" * 300, "a\0"]]
     return {
         "idx_files": ("path modified_at content", [(path, START, content) for path, content in files.items()]),
         "idx_manifest": (

@@ -5,7 +5,9 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from semblance.operators.pictures import export_png, repair_png
 from semblance.operators.validation import accepted_vectors, rejected_vectors
 from semblance.scratch import new_folder
 from semblance.sources.dataset import Dataset
-from semblance.sources.files import read_files, write_files
+from semblance.sources.files import _Folder, read_files, write_files
 from semblance.store.vector_table import InvalidVectors
 from semblance.store.workspace import Workspace
 from tests import brute_force
@@ -193,6 +195,14 @@ def test_no_path_leads_out_of_its_folder(spark, tmp_path):
     assert keyed(read_files(spark, str(tmp_path / "deep/inside"))) == files
 
 
+def test_remote_storage_is_asked_for_several_files_at_once(tmp_path):
+    folder, paths = _Folder(tmp_path.as_uri()), pa.array([f"{number % 3}/{number}" for number in range(100)])
+    # Not a LocalFileSystem, so it counts as remote.
+    folder._system, folder._root = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "bucket"
+    folder.for_each(folder.write, paths, paths.cast(pa.binary()))
+    assert folder.for_each(folder.read, paths) == paths.cast(pa.binary()).to_pylist()
+
+
 def test_exporting_again_and_repairing_twice_touch_nothing_else(spark, awkward, tmp_path):
     images = Dataset(spark, awkward.folder).images().checkpoint()
     for _ in range(2):

@@ -13,6 +13,7 @@ from semblance.model.network import random_weights
 from semblance.model.separation import class_separation
 from semblance.model.training import Recipe, fit_embedder, training_progress
 from semblance.sources.dataset import Dataset
+from semblance.sources.files import read_files
 from tests import brute_force
 from tests.helpers import keyed, vector_frame
 
@@ -38,6 +39,21 @@ def test_a_failed_stage_holds_up_later_ones_and_finished_ones_are_skipped(worksp
     assert workflow.run_stages(workspace, stages, run="next") == ["a", "b", "c"]
 
 
+def test_preparation_notices_missing_pictures_and_can_be_repeated(spark, awkward, workspace, monkeypatch):
+    data = Dataset(spark, awkward.folder)
+    deliveries = data.table("idx_manifest"), data.unpack("idx_files", workspace.path("landing"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="pictures are missing"):
+        patch.setattr(workflow, "export_png", lambda *_: None)
+        workflow.prepare_images(workspace, *deliveries)
+    workflow.prepare_images(workspace, *deliveries)
+
+    verdicts, delivered = awkward.deliveries
+    files = {path: brute_force.png_pixels(png) for path, png in keyed(read_files(spark, workspace.pictures)).items()}
+    assert files == {f"images/{split}/{image_id}.png": row[2] for (split, image_id), row in delivered.items()}
+    assert sum(workflow.prepared_images(workspace, split).count() for split in ("train", "test")) == len(delivered)
+    assert workspace.table("rejected_deliveries").read().count() == sum(verdict[2] != "ok" for verdict in verdicts)
+
+
 def test_the_index_serves_the_old_vectors_until_it_is_synced(spark, workspace, images):
     workflow.set_up_store(workspace)
     workspace.vector_table().replace(vector_frame(spark, {-1: [1.0] * 256}))
