@@ -115,6 +115,7 @@ class Block:
         estimates = offsets @ (-2 * members).T
         estimates += row_dots(members, members)
 
+        # estimates + lengths is the squared distance, give or take slack and a factor of stretch.
         rounding = (members.shape[1] + 8) * SINGLE_ROUNDING
         slack, stretch = 3 * rounding * lengths + SINGLE_UNDERFLOW, 1 + 4 * rounding
         proven = (np.maximum(_kth_bound(estimates, k[queries]) + lengths, 0) + slack) * stretch

@@ -73,6 +73,7 @@ class Cells:
         return point[is_new], cell[is_new]
 
     def _reachable(self, points: np.ndarray, radius: np.ndarray, share: float) -> Pairs:
+        """The plane between a point's home and cell j is ``(score[j] - score[home]) / (2 * spacing)`` away from it."""
         lengths = row_dots(self.centres, self.centres)
         found = [np.empty(0, np.int64)]
         for rows, scores in self.scores(points):

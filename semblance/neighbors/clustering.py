@@ -20,8 +20,11 @@ from semblance.operators.folding import fold_partitions
 MAX_SAMPLE = 65_536
 
 _SAMPLE_PER_CELL = 96
+
+# Steps on the sample end after this many comparisons of a point and a centre, or once this share moves.
 _SAMPLE_COMPARISONS = 1 << 27
 _SAMPLE_TOLERANCE = 0.01
+
 _SEARCH_TOLERANCE = 0.2
 _MAX_PASSES = 50
 
@@ -106,8 +109,9 @@ def _refit(vectors: DataFrame, cells: Cells, earlier: Cells | None) -> tuple[int
             moved = 0 if before is None else np.count_nonzero(home != before.nearest(points))
             yield np.append(_totals(points, home, len(now), np.ones(len(points))), moved)
 
-    start = np.zeros(cells.centres.size + len(cells) + 1)
-    totals = fold_partitions(vectors.select("vector"), 2 * context.defaultParallelism, summarize, start)
+    # With many cells the totals are as large as a partition, so each task sums up many partitions.
+    tasks, start = 2 * context.defaultParallelism, np.zeros(cells.centres.size + len(cells) + 1)
+    totals = fold_partitions(vectors.select("vector").coalesce(tasks), tasks, summarize, start)
     shared.destroy()
     return int(totals[-1]), _means(cells, totals[:-1].reshape(len(cells), -1))
 

@@ -273,6 +273,6 @@ def _cut_distributed(corpus: DataFrame, metric: Metric, rows: int, count: int) -
     assigned = materialize(corpus.mapInArrow(assign, "neighbor_id bigint, vector binary, scope int, cell int"))
     if len(cells) > _MAX_CELLS_WITH_MARGINS:
         return assigned, Probing(cells)
-    unmeasured = np.full((len(cells), len(cells)), np.inf)
-    margins = fold_partitions(assigned, context.defaultParallelism, measure, unmeasured, np.minimum)
+    tasks, unmeasured = context.defaultParallelism, np.full((len(cells), len(cells)), np.inf)
+    margins = fold_partitions(assigned.coalesce(tasks), tasks, measure, unmeasured, np.minimum)
     return assigned, Probing(Cells(cells.centres, margins))

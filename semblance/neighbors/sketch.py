@@ -20,6 +20,8 @@ _MEASURING_COST = 100
 
 @dataclass(frozen=True)
 class Sketch:
+    """The directions as columns of ``basis``, and the block's points, projected by ``_project``, as ``rows``."""
+
     origin: np.ndarray
     basis: np.ndarray
     rows: np.ndarray
@@ -45,18 +47,17 @@ class Sketch:
 
     def close_pairs(self, probes: np.ndarray, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
         """Probe, place in ``rows`` and a least distance of 0 for each pair that passes; None if too many do."""
-        with np.errstate(all="ignore"):
-            is_far = probes @ self.rows[rows].T > 0
-        passed = np.flatnonzero(~is_far)
-        if len(passed) * _MEASURING_COST > is_far.size:
+        is_close = probes @ self.rows[rows].T <= 0
+        passed = np.flatnonzero(is_close)
+        if len(passed) * _MEASURING_COST > is_close.size:
             return None
-        return *np.divmod(passed, is_far.shape[1]), np.zeros(len(passed))
+        return *np.divmod(passed, is_close.shape[1]), np.zeros(len(passed))
 
 
 def _project(points: np.ndarray, origin: np.ndarray, basis: np.ndarray, less: np.ndarray) -> np.ndarray:
     """Rows of a low estimate of the squared length minus ``less``, then 1, then the coordinates.
 
-    A point too large for single precision becomes NaN, which passes every test.
+    A point too large for single precision gets an estimate so low that it passes every test.
     """
     projected = np.ones((len(points), basis.shape[1] + 2), np.float32)
     for start in range(0, len(points), _SAMPLE_ROWS):
@@ -64,7 +65,7 @@ def _project(points: np.ndarray, origin: np.ndarray, basis: np.ndarray, less: np
         offsets = points[part] - origin
         coordinates, size = offsets @ basis, row_dots(offsets, offsets) + less[part]
         error = 2 * (basis.shape[1] + 8) * SINGLE_ROUNDING * size + SINGLE_UNDERFLOW
-        coordinates[size > 1e30] = np.nan
-        projected[part, 0] = row_dots(coordinates, coordinates) - less[part] - error
+        coordinates[size > 1e30] = 0
+        projected[part, 0] = np.where(size > 1e30, -1e37, row_dots(coordinates, coordinates) - less[part] - error)
         projected[part, 2:] = coordinates
     return projected

@@ -25,7 +25,7 @@ def fold_partitions(
 ) -> np.ndarray:
     """Combine all arrays that ``summarize`` yields for the partitions of ``rows``, in partition order.
 
-    ``partitions`` is an upper bound on their number. ``start`` gives the shape and type, and must be
+    ``partitions`` is about how many there are. ``start`` gives the shape and type, and must be
     neutral under ``combine``. Neighbouring results are combined on the executors until few enough
     are left to collect.
     """
@@ -45,7 +45,7 @@ def fold_partitions(
     def parent(children: pa.Table) -> pa.Table:
         return pack(children["parent"][0].as_py(), unpack(children))
 
-    nodes = rows.coalesce(partitions).mapInArrow(leaf, "node bigint, value binary")
+    nodes = rows.mapInArrow(leaf, "node bigint, value binary")
     while partitions > fan_in:
         partitions = -(-partitions // fan_in)
         children = nodes.withColumn("parent", F.expr(f"node div {fan_in}"))
