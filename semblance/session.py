@@ -72,8 +72,12 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that is heavy for its bytes, which adaptive execution would merge into too few."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    """Partitions for a stage that is heavy for its bytes, which adaptive execution would merge into too few.
+
+    That is one per core, or on a cluster, which may yet grow, as many as its shuffles were set to have.
+    """
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return cores if spark.sparkContext.master.startswith("local") else max(cores, configured)
 
 
 def collectable_bytes(spark: SparkSession) -> int:
