@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from semblance.functions.arrow import to_matrix
 from semblance.functions.hashing import shuffle_key
 from semblance.neighbors.cells import Cells
-from semblance.neighbors.metrics import row_dots
 from semblance.operators.folding import fold_partitions
 
 # Bounds the sample that is collected, and with it the number of centres that are broadcast.
@@ -38,17 +37,12 @@ def fit_cells(vectors: DataFrame, rows: int, count: int, seed: int, tolerance: f
     """
     points, copies = sample_vectors(vectors, rows, count * _SAMPLE_PER_CELL, count, seed)
     cells, moving = cluster_points(points, count, copies)
-    sample_suffices = tolerance is None or copies.sum() == rows
-    tolerance = _SEARCH_TOLERANCE if tolerance is None else tolerance
-    if sample_suffices and moving <= tolerance:
+    if tolerance is None:
+        cells = in_spatial_order(cells)
+        return cells if moving <= _SEARCH_TOLERANCE else _settle(vectors, cells, _SEARCH_TOLERANCE * rows)
+    if copies.sum() == rows and moving <= tolerance:
         return cells
-    _, means = _refit(vectors, cells, None)
-    for _ in range(_MAX_PASSES):
-        moved, next_means = _refit(vectors, means, cells)
-        if moved <= tolerance * rows:
-            break
-        cells, means = means, next_means
-    return cells
+    return _settle(vectors, in_spatial_order(cells), tolerance * rows)
 
 
 def sample_vectors(vectors: DataFrame, rows: int, size: int, at_least: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +61,7 @@ def sample_vectors(vectors: DataFrame, rows: int, size: int, at_least: int, seed
 
 def cluster_points(points: np.ndarray, count: int, weights: np.ndarray) -> tuple[Cells, float]:
     """Lloyd's iteration on a sample in random order. Also returns the share that one more step would move."""
-    cells = Cells(_in_spatial_order(points[:count].astype(np.float64)))
+    cells = Cells(points[:count].astype(np.float64))
     home, moving, rng = cells.nearest(points), 1.0, np.random.default_rng(0)
     for steps_left in reversed(range(min(_MAX_PASSES, _SAMPLE_COMPARISONS // (len(points) * len(cells))))):
         means = _means(cells, _totals(points, home, len(cells), weights))
@@ -82,6 +76,11 @@ def cluster_points(points: np.ndarray, count: int, weights: np.ndarray) -> tuple
     return cells, moving
 
 
+def in_spatial_order(cells: Cells) -> Cells:
+    """Give near centres near numbers, so that the cells that one query visits are shuffled to few blocks."""
+    return Cells(_bisected(cells.centres))
+
+
 def nearest_cell(spark: SparkSession, cells: Cells, vector: Column | str) -> Column:
     """The cell of each vector; null for a null vector."""
     shared = spark.sparkContext.broadcast(cells)
@@ -96,6 +95,17 @@ def nearest_cell(spark: SparkSession, cells: Cells, vector: Column | str) -> Col
     return assign(vector)
 
 
+def _settle(vectors: DataFrame, cells: Cells, allowed: float) -> Cells:
+    """Lloyd's iteration on the whole table, until one more step would move no more rows than ``allowed``."""
+    _, means = _refit(vectors, cells, None)
+    for _ in range(_MAX_PASSES):
+        moved, next_means = _refit(vectors, means, cells)
+        if moved <= allowed:
+            break
+        cells, means = means, next_means
+    return cells
+
+
 def _refit(vectors: DataFrame, cells: Cells, earlier: Cells | None) -> tuple[int, Cells]:
     """One pass over the table: how many rows changed their cell since ``earlier``, and the cells' means."""
     context = vectors.sparkSession.sparkContext
@@ -133,13 +143,14 @@ def _means(cells: Cells, totals: np.ndarray) -> Cells:
     return Cells(np.where(sizes > 0, totals[:, :-1] / np.maximum(sizes, 1), cells.centres))
 
 
-def _in_spatial_order(centres: np.ndarray) -> np.ndarray:
-    """Give near centres near numbers, so that the cells one query visits are stored and shuffled together."""
+def _bisected(centres: np.ndarray) -> np.ndarray:
+    """Sort along the main direction, cut where the two sides differ most, and do the same within each side."""
     if len(centres) <= 2:
         return centres
     offsets = centres - centres.mean(axis=0)
-    position = row_dots(offsets, offsets[:1])
-    for _ in range(4):
+    position = offsets @ offsets[0]
+    for _ in range(8):
         position = offsets @ (np.sign(position) @ offsets)
-    halves = np.array_split(np.argsort(position, kind="stable"), 2)
-    return np.concatenate([_in_spatial_order(centres[half]) for half in halves])
+    order, cuts = np.argsort(position, kind="stable"), np.arange(len(centres) // 8 + 1, len(centres) * 7 // 8 + 1)
+    contrast = np.cumsum(position[order])[cuts - 1] ** 2 / (cuts * (len(centres) - cuts))
+    return np.concatenate([_bisected(centres[side]) for side in np.split(order, [cuts[contrast.argmax()]])])

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from semblance.functions.arrow import from_pairs, sliced, to_bytes, to_matrix, to_pairs
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block, Matches
 from semblance.neighbors.cells import Cells, segment_visits
-from semblance.neighbors.clustering import cluster_points, sample_vectors
+from semblance.neighbors.clustering import cluster_points, in_spatial_order, sample_vectors
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.tiles import TiledCorpus
 from semblance.operators.folding import fold_partitions
@@ -257,7 +257,7 @@ def _cut_distributed(corpus: DataFrame, metric: Metric, rows: int, count: int) -
     """The corpus with a ``cell`` for each row, and those cells with their margins."""
     context = corpus.sparkSession.sparkContext
     sample, _ = sample_vectors(corpus, rows, count * _SAMPLE_PER_CELL, count, seed=0)
-    cells, _ = cluster_points(metric.points(sample), count, np.ones(len(sample)))
+    cells = in_spatial_order(cluster_points(metric.points(sample), count, np.ones(len(sample)))[0])
     shared = context.broadcast(cells)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from semblance.neighbors import block
 from semblance.neighbors.block import Block, Matches
 from semblance.neighbors.cells import Cells
-from semblance.neighbors.clustering import cluster_points, fit_cells, nearest_cell
+from semblance.neighbors.clustering import cluster_points, fit_cells, in_spatial_order, nearest_cell
 from semblance.neighbors.join import Limits, Probing, nearest_neighbors
 from semblance.neighbors.metrics import Cosine, Euclidean
 from semblance.neighbors.sketch import Sketch
@@ -184,6 +184,15 @@ def test_blocks_are_bounded_and_a_visit_reaches_all_blocks_of_its_lane():
     assert load.tolist() == [7, 8.75, 8.75, 8.75, 8.75, 2, 9, 10, 1]
 
 
+def test_centres_of_one_cluster_get_consecutive_numbers():
+    rng = np.random.default_rng(9)
+    clusters = Cells(100 * rng.normal(size=(6, 12)))
+    centres = clusters.centres[rng.integers(6, size=120)] + rng.normal(size=(120, 12))
+    ordered = in_spatial_order(Cells(centres)).centres
+    assert sorted(ordered.tolist()) == sorted(centres.tolist())
+    assert np.count_nonzero(np.diff(clusters.nearest(ordered))) == 5
+
+
 def test_outliers_leave_no_cell_empty():
     rng = np.random.default_rng(8)
     points = (rng.normal(size=(2000, 16)) + 3 * rng.normal(size=(10, 16))[rng.integers(10, size=2000)]).astype("f4")
