@@ -1,7 +1,5 @@
 """Working storage that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
-import atexit
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +10,7 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on shared storage.
-
-    A session on one machine that names none gets a temporary folder, which goes away with the process.
-    """
+    """This application's folder on shared storage. A session that names none gets one inside its warehouse."""
     context = spark.sparkContext
     current = context.getCheckpointDir()
     configured = spark.conf.get(_SETTING, None)
@@ -23,11 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(filesystem.qualify(spark, configured).rstrip("/") + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
-        temporary = tempfile.TemporaryDirectory(prefix="semblance-", ignore_cleanup_errors=True)
-        atexit.register(temporary.cleanup)
-        context.setCheckpointDir(temporary.name)
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
     return context.getCheckpointDir()
 
 

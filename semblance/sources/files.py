@@ -32,7 +32,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     location = filesystem.qualify(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Folder(location)
+        target = Folder(location)
         for batch in batches:
             target.for_each(target.write, batch["path"], batch["content"])
         yield from ()
@@ -45,7 +45,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     location = filesystem.qualify(spark, folder)
 
     def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        source = _Folder(location)
+        source = Folder(location)
         for batch in batches:
             yield batch.filter(batch["is_file"]).cast(_ENTRIES)
             for path in batch.filter(pc.invert(batch["is_file"]))["path"].to_pylist():
@@ -64,7 +64,7 @@ def find_files(paths: DataFrame, folder: str) -> DataFrame:
     location = filesystem.qualify(paths.sparkSession, folder)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = _Folder(location)
+        source = Folder(location)
         for batch in batches:
             yield batch.filter(source.for_each(source.holds, batch["path"]))
 
@@ -78,7 +78,7 @@ def file_content(spark: SparkSession, folder: str, path: Column | str) -> Column
 
     @F.arrow_udf("binary")
     def fetch(paths: pa.Array) -> pa.Array:
-        source = _Folder(location)
+        source = Folder(location)
         return pa.array(source.for_each(source.read, paths), pa.binary())
 
     return fetch(path)
@@ -94,11 +94,11 @@ def openers(batch: pa.RecordBatch) -> list[Callable[[], BinaryIO]]:
     if "content" in batch.schema.names:
         return [partial(io.BytesIO, content) for content in batch["content"].to_pylist()]
     locations = batch["folder"].to_pylist()
-    folders = {location: _Folder(location) for location in set(locations)}
+    folders = {location: Folder(location) for location in set(locations)}
     return [partial(folders[location].open, path) for location, path in zip(locations, batch["path"].to_pylist())]
 
 
-class _Folder:
+class Folder:
     """A task's handle on a folder. Paths come from data, so no path may lead out of it."""
 
     def __init__(self, location: str):
@@ -128,14 +128,20 @@ class _Folder:
         except FileNotFoundError:
             return None
 
-    def write(self, path: str, content: bytes) -> None:
+    def create(self, path: str) -> BinaryIO:
         target = self._locate(path)
         if (parent := posixpath.dirname(target)) not in self._made:
             self._system.create_dir(parent)
             self._made.add(parent)
-        with self._system.open_output_stream(target, compression=None) as stream:
+        return self._system.open_output_stream(target, compression=None)
+
+    def write(self, path: str, content: bytes) -> None:
+        with self.create(path) as stream:
             stream.write(content)
 
+    def rename(self, path: str, new_path: str) -> None:
+        self._system.move(self._locate(path), self._locate(new_path))
+
     def entries(self, path: str | None, recursive: bool) -> pa.Table:
         start = self._root if path is None else self._locate(path)
         found = self._system.get_file_info(fs.FileSelector(start, allow_not_found=True, recursive=recursive))

@@ -5,29 +5,29 @@ from pyspark.sql import SparkSession
 
 def qualify(spark: SparkSession, location: str) -> str:
     """The location as an absolute URI, which means the same on every machine."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     system.mkdirs(path)
 
 
 def usage(spark: SparkSession, location: str) -> tuple[int, int]:
     """The number of files at or below the location, and their total bytes."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     summary = system.getContentSummary(path)
     return summary.getFileCount(), summary.getLength()
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes())
@@ -37,7 +37,7 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a new small file; an existing one is an error."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.create(path, False)
     try:
         stream.write(content)
@@ -47,14 +47,15 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
-    system, source_path = _resolve(spark, source)
-    _, target_path = _resolve(spark, target)
+    system, source_path = resolve(spark, source)
+    _, target_path = resolve(spark, target)
     if system.exists(target_path):
         raise FileExistsError(target)
     if not system.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
