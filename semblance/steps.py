@@ -1,8 +1,7 @@
 """Long jobs as a series of steps, each written to shared storage so that no later failure repeats it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,22 +12,38 @@ from semblance.sources import filesystem
 # Once a step is written its shuffle files are of no more use. Spark would keep them until a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-Save = Callable[[DataFrame], DataFrame]
-
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, written as Parquet to a new folder on shared storage and read back. The folder stays."""
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
-@contextmanager
-def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
-    """A function like ``saved``, whose tables are removed when the block ends."""
-    folder, numbers = new_folder(spark, purpose), count()
-    try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
-    finally:
-        system, path = filesystem.resolve(spark, folder)
+class Steps:
+    """Intermediate tables, in a new folder on shared storage that is removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._numbers = count()
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._remove(self._folder)
+
+    def save(self, rows: DataFrame, *replaced: DataFrame) -> DataFrame:
+        """Write the rows and read them back. Then remove the ``replaced`` tables, which earlier calls returned."""
+        folder = f"{self._folder}/{next(self._numbers)}"
+        table = _write_and_read(rows, folder)
+        self._tables[table] = folder
+        for earlier in replaced:
+            self._remove(self._tables.pop(earlier))
+        return table
+
+    def _remove(self, folder: str) -> None:
+        system, path = filesystem.resolve(self._spark, folder)
         system.delete(path, True)
 
 
