@@ -1,9 +1,12 @@
 """Each corpus operator as a job over a whole table of a dataset folder, with its result condensed to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semblance.llm import suffix_dedup
+from semblance.llm import bpe, html_text, jaccard_join, one_bit_search, packing, quality, secret_scan, suffix_dedup, warc
+from semblance.llm.corpus import one_per_id
+from semblance.operators.joins import shuffled
+from semblance.scratch import new_folder
 from semblance.session import ship_package
 from semblance.sources import filesystem
 
@@ -27,3 +30,70 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document to BPE ids and decode them again."""
+    return bpe.encode(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(spark, "ids"), 256).alias("decoded_sha256"),
+        "n_chunks",
+        "n_reused",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many others have 0.8 of its five-word n-grams in common."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a web archive, with repeated payloads as revisits, and read its records back."""
+    folder = new_folder(spark, "archive")
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archive(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "path")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled as good, and whether to keep it."""
+    trusted = quality.trusted_ids(read_table(spark, data_dir, "labels"))
+    return quality.classify(read_table(spark, data_dir, "documents"), trusted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 largest inner products with every one whose id is a multiple of 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return one_bit_search.search(one_bit_search.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: how many of each base kind, and where all of them lie."""
+    docs, kinds = read_table(spark, data_dir, "documents"), [rule.kind for rule in secret_scan.RULES]
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def listed(is_wanted: Column) -> Column:
+        span = F.concat_ws(":", "kind", "start", "end").alias("span")
+        entry = F.when(is_wanted, F.struct("start", F.array_position(F.lit(kinds), F.col("kind")), span))
+        return F.array_join(F.sort_array(F.collect_list(entry))["span"], ",")
+
+    found = one_per_id(docs).select("doc_id").join(shuffled(secret_scan.find_secrets(docs)), "doc_id", "left")
+    return found.groupBy("doc_id").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(F.col("kind").isin(base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("kind").isNotNull()).alias("spans"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens, each with the corpus's own mixture of sources."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
