@@ -5,9 +5,10 @@ gives a low one. The low side is judged by the model's lowest order, so that a t
 the model has learnt it, or a copy of it, by heart.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.llm import kneser_ney
@@ -16,6 +17,7 @@ from semblance.operators.joins import broadcast_if_few, shuffled
 from semblance.steps import Steps, saved
 
 _DRAWS = 1 << 40
+_LANGUAGE_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -26,13 +28,17 @@ class Calibration:
     ``min_training_chars``, but at most half. All the others set the limits: the ``quantile`` of their perplexities
     times ``tolerance``, and the opposite quantile of their word perplexities divided by it. A language with fewer
     than ``min_held_out`` such documents has no limits.
+
+    A few words say little, so every text is judged as if it also had ``prior_words`` of the language's median
+    perplexity. Otherwise the shortest texts would decide the quantiles.
     """
 
     order: int = 3
     training_share: float = 0.05
     min_training_chars: int = 1_000_000
     quantile: float = 0.99
-    tolerance: float = 2.0
+    tolerance: float = 1.3
+    prior_words: int = 64
     min_held_out: int = 10
     seed: int = 0
 
@@ -43,7 +49,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Calibration()) -> DataFrame:
-    """Per document: the columns of ``kneser_ney.perplexities``, its language's two limits, and whether to ``keep`` it.
+    """Per document: the columns of ``kneser_ney.perplexities``, the two limits for it, and whether to ``keep`` it.
 
     ``trusted`` lists the ``doc_id`` of clean documents. A text without words, null included, is rejected. Any other
     is scored whole, and is kept if its language has no limits or it is within them; a tie is within. Null is a
@@ -59,17 +65,23 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
         share = F.least(F.greatest(enough, F.lit(calibration.training_share)), F.lit(0.5))
         shares = steps.save(known.groupBy("lang").agg(share.alias("share")))
         languages = shares.count()
-        known = known.join(broadcast_if_few(shares, languages, 128), "lang")
+        known = known.join(broadcast_if_few(shares, languages, _LANGUAGE_BYTES), "lang")
 
         training = steps.save(known.where("draw < share").select("doc_id"))
         training = steps.save(texts.join(broadcast_if_few(training, training.count()), "doc_id", "left_semi"))
         scores = kneser_ney.perplexities(texts, kneser_ney.train(training, calibration.order), calibration.order)
 
         held_out = scores.where("n_words > 0").join(shuffled(known.where("draw >= share")), "doc_id", "left_semi")
-        limits = saved(_limits(held_out, calibration), "quality-limits")
+        limits = saved(_limits(steps.save(held_out), languages, calibration), "quality-limits")
+
+    trust = _trust(calibration)
+    judged = scores.join(broadcast_if_few(limits, languages, _LANGUAGE_BYTES), "lang", "left").select(
+        *scores.columns,
+        (F.col("median") * F.exp(F.try_divide("most_excess", trust))).alias("max_perplexity"),
+        (F.col("word_median") * F.exp(F.try_divide("least_word_excess", trust))).alias("min_word_perplexity"),
+    )
     is_within = F.expr("coalesce(perplexity <= max_perplexity AND word_perplexity >= min_word_perplexity, true)")
-    judged = scores.join(broadcast_if_few(limits, languages, 128), "lang", "left")
-    return judged.select(*scores.columns, *limits.columns[1:], ((F.col("n_words") > 0) & is_within).alias("keep"))
+    return judged.withColumn("keep", (F.col("n_words") > 0) & is_within)
 
 
 def keep_clean(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Calibration()) -> DataFrame:
@@ -77,10 +89,26 @@ def keep_clean(docs: DataFrame, trusted: DataFrame, calibration: Calibration = C
     return only(docs, classify(docs, trusted, calibration).where("keep"))
 
 
-def _limits(held_out: DataFrame, calibration: Calibration) -> DataFrame:
-    high = F.percentile_approx("perplexity", calibration.quantile) * calibration.tolerance
-    low = F.percentile_approx("word_perplexity", 1 - calibration.quantile) / calibration.tolerance
-    limits = held_out.groupBy("lang").agg(
-        high.alias("max_perplexity"), low.alias("min_word_perplexity"), F.count("perplexity").alias("documents")
+def _trust(calibration: Calibration) -> Column:
+    """The weight of a text's own words against the prior ones."""
+    return F.try_divide("n_words", F.col("n_words") + calibration.prior_words)
+
+
+def _limits(held_out: DataFrame, languages: int, calibration: Calibration) -> DataFrame:
+    """Per language, the medians and how far the logarithm of a perplexity may stray from them."""
+    medians = held_out.groupBy("lang").agg(
+        F.percentile_approx("perplexity", 0.5).alias("median"),
+        F.percentile_approx("word_perplexity", 0.5).alias("word_median"),
+        F.count("perplexity").alias("documents"),
+    )
+    medians = broadcast_if_few(medians.where(F.col("documents") >= calibration.min_held_out), languages, _LANGUAGE_BYTES)
+    excess, word_excess = (_trust(calibration) * F.expr(f"ln({of}perplexity / {of}median)") for of in ("", "word_"))
+    slack = math.log(calibration.tolerance)
+    return (
+        held_out.join(medians, "lang")
+        .groupBy("lang", "median", "word_median")
+        .agg(
+            (F.percentile_approx(excess, calibration.quantile) + slack).alias("most_excess"),
+            (F.percentile_approx(word_excess, 1 - calibration.quantile) - slack).alias("least_word_excess"),
+        )
     )
-    return limits.where(F.col("documents") >= calibration.min_held_out).drop("documents")
