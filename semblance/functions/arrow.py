@@ -9,17 +9,17 @@ from numpy.typing import DTypeLike
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
-# glibc hands freed blocks back to the system unless it has seen a larger one. Showing it one, which
-# is never touched, spares a fresh worker the page faults that would double the cost of its matrices.
-np.empty(31 << 20, np.uint8)
-
 
 def to_matrix(column: ArrowColumn, dtype: DTypeLike = np.float32) -> np.ndarray:
     """One matrix row per value of a column of equally long lists, or of bytes made by ``to_bytes``."""
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        lengths = pc.binary_length(column)
         values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
     else:
+        lengths = pc.list_value_length(column)
         values = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(dtype, copy=False)
+    if column.null_count or pc.min(lengths) != pc.max(lengths):
+        raise ValueError("a matrix needs rows that are all equally long")
     return values.reshape(len(column), -1 if len(column) else 0)
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from semblance.broadcasts import share
 from semblance.functions.arrow import to_lists, to_matrix
 from semblance.model import network
 from semblance.model.network import Weights
@@ -26,7 +27,7 @@ def extract_features(images: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _apply(spark: SparkSession, layers: Callable[[Weights, np.ndarray], np.ndarray], weights: Weights) -> Column:
-    shared = spark.sparkContext.broadcast(weights)
+    shared = share(spark, weights)
 
     @F.arrow_udf("array<float>")
     def forward(pixels: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ from semblance.neighbors.metrics import SINGLE_ROUNDING, SINGLE_UNDERFLOW, Metri
 from semblance.neighbors.sketch import Sketch
 
 NEIGHBORS_TYPE = "array<struct<distance: double, neighbor_id: bigint>>"
+ENTRIES_SCHEMA = "query_no bigint, k bigint, distance double, neighbor_id bigint"
 
 _PRODUCT_COLUMNS = 1024
 _PRODUCT_ELEMENTS = 1 << 19
@@ -52,6 +53,11 @@ class Matches(NamedTuple):
         entries = pa.StructArray.from_arrays([self.distance, self.neighbor_id], ["distance", "neighbor_id"])
         return from_pairs(self.query, entries, query_count)
 
+    def entries(self, query_no: np.ndarray, k: np.ndarray) -> pa.Table:
+        """One row of ``ENTRIES_SCHEMA`` per match."""
+        asked = {"query_no": query_no[self.query], "k": k[self.query].astype(np.int64)}
+        return pa.table(asked | {"distance": self.distance, "neighbor_id": self.neighbor_id})
+
 
 class Block:
     """Rows sorted into segments, the units that a query asks to have searched. Equal vectors are held once."""

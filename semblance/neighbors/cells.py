@@ -50,6 +50,15 @@ class Cells:
             cells[rows] = scores.argmin(axis=1)
         return cells
 
+    def closest(self, points: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` cells with the nearest centres for each point, its own first."""
+        cells = np.empty((len(points), min(count, len(self))), np.int32)
+        for rows, scores in self.scores(points):
+            near = np.sort(np.argpartition(scores, cells.shape[1] - 1, axis=1)[:, : cells.shape[1]], axis=1)
+            order = np.argsort(np.take_along_axis(scores, near, axis=1), axis=1, kind="stable")
+            cells[rows] = np.take_along_axis(near, order, axis=1)
+        return cells
+
     def measure_margins(self, points: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The ``margins`` of these points. Those of several sets of points combine by minimum."""
         margins = np.full((len(self), len(self)), np.inf)

@@ -1,69 +1,117 @@
-"""k-means over a table of vectors: centres start from a bounded sample and settle on the whole table.
+"""k-means over a table of vectors. A sample only seeds the centres; they settle by passes over the whole table.
 
-Unlike MLlib's, the result does not depend on how the table is partitioned.
+Unlike MLlib's, the result does not depend on how the table is partitioned, and the centres are a table
+themselves, so there can be more of them than one machine holds.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semblance.functions.arrow import to_matrix
+from semblance.broadcasts import share
+from semblance.functions.arrow import to_lists, to_matrix
 from semblance.functions.hashing import shuffle_key
 from semblance.neighbors.cells import Cells
-from semblance.operators.folding import fold_partitions
+from semblance.operators.joins import shuffled
+from semblance.operators.ranking import number_rows
+from semblance.scratch import materialize
 
-# Bounds the sample that is collected, and with it the number of centres that are broadcast.
-MAX_SAMPLE = 65_536
+logger = logging.getLogger(__name__)
 
-_SAMPLE_PER_CELL = 96
+CENTRES_SCHEMA = "number int, centre array<float>"
 
-# Steps on the sample end after this many comparisons of a point and a centre, or once this share moves.
-_SAMPLE_COMPARISONS = 1 << 27
+# Centres of up to this size are collected and broadcast. More are only ever joined.
+CENTRE_BYTES = 64 << 20
+
+# Cells are good enough to search once at most this share of the rows would still change cells.
+SEARCH_TOLERANCE = 0.1
+
+# Where a sample of so many rows per cell fits in so many bytes, it improves the seeds first, which saves passes.
+_SAMPLE_PER_CELL, _SAMPLE_BYTES = 96, 128 << 20
 _SAMPLE_TOLERANCE = 0.01
 
-_SEARCH_TOLERANCE = 0.2
-_MAX_PASSES = 50
+
+@dataclass(frozen=True)
+class Centres:
+    """A materialized table of ``count`` centres, numbered from 0."""
+
+    table: DataFrame
+    count: int
+    dimension: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, cells: Cells) -> "Centres":
+        columns = {"number": np.arange(len(cells), dtype=np.int32), "centre": to_lists(cells.centres.astype("f4"))}
+        return cls(spark.createDataFrame(pa.table(columns)).coalesce(1), *cells.centres.shape)
+
+    @cached_property
+    def cells(self) -> Cells | None:
+        """The centres as one matrix, or None if they are too many for that."""
+        if self.count > collectable_centres(self.dimension):
+            return None
+        return Cells(to_matrix(self.table.toArrow().sort_by("number")["centre"], np.float64))
+
+
+# Adds to rows with a vector the number of its nearest centre, under the given name.
+Assign = Callable[[DataFrame, Centres, str], DataFrame]
 
 
-def fit_cells(vectors: DataFrame, rows: int, count: int, seed: int, tolerance: float | None = None) -> Cells:
-    """At most ``count`` cells for the ``rows`` values of a ``vector`` column.
+def collectable_centres(dimension: int) -> int:
+    return max(1, CENTRE_BYTES // (8 * dimension))
 
-    With a ``tolerance``, passes over the whole table go on until no larger share of the rows is
-    nearer to the mean of another cell than to that of its own. Without one, the cells only have to
-    be good enough to search, and passes are made only if there are too many for the sample to settle.
+
+def fit_centres(
+    vectors: DataFrame,
+    shape: tuple[int, int],
+    count: int,
+    seed: int,
+    assign: Assign,
+    tolerance: float = SEARCH_TOLERANCE,
+    max_passes: int = 50,
+) -> Centres:
+    """``count`` centres, given that many distinct values, for a ``vector`` column of so many rows and dimensions.
+
+    Passes go on until at most the share ``tolerance`` of all rows is nearer to the mean of another cell
+    than to that of its own. If ``max_passes`` do not get there, that is logged as a warning.
     """
-    points, copies = sample_vectors(vectors, rows, count * _SAMPLE_PER_CELL, count, seed)
-    cells, moving = cluster_points(points, count, copies)
-    if tolerance is None:
-        cells = in_spatial_order(cells)
-        return cells if moving <= _SEARCH_TOLERANCE else _settle(vectors, cells, _SEARCH_TOLERANCE * rows)
-    if copies.sum() == rows and moving <= tolerance:
-        return cells
-    return _settle(vectors, in_spatial_order(cells), tolerance * rows)
-
-
-def sample_vectors(vectors: DataFrame, rows: int, size: int, at_least: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``size`` distinct values of a ``vector`` column in random order, and the number of rows with each."""
-    size = min(size, MAX_SAMPLE)
-    keyed = vectors.select("vector", F.shiftrightunsigned(shuffle_key(seed, "vector"), 2).alias("key"))
-    share = 1.25 * size / rows
-    while True:
-        drawn = keyed.where(F.col("key") <= int(min(share, 1) * 2**62))
-        distinct = drawn.groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
-        sample = distinct.orderBy("key").limit(size).toArrow()
-        if share >= 1 or len(sample) >= min(at_least, size):
-            return to_matrix(sample["vector"]), sample["copies"].to_numpy()
-        share *= 16
-
-
-def cluster_points(points: np.ndarray, count: int, weights: np.ndarray) -> tuple[Cells, float]:
-    """Lloyd's iteration on a sample in random order. Also returns the share that one more step would move."""
+    (rows, dimension), vectors, size = shape, vectors.select("vector"), count * _SAMPLE_PER_CELL
+    if min(size, rows) * 4 * dimension > _SAMPLE_BYTES:
+        drawn = number_rows(_draw(vectors, rows, count, seed).withColumn("all", F.lit(0)), ["all"], ["key"])
+        seeds = materialize(drawn.where(F.col("position") < count).selectExpr("int(position)", "vector"))
+        centres = Centres(seeds.toDF("number", "centre"), seeds.count(), dimension)
+    else:
+        sample = _sample(vectors, min(size / rows, 1), seed).toArrow()
+        if len(sample) < count and size < rows:
+            sample = _draw(vectors, rows, count, seed).orderBy("key").limit(size).toArrow()
+        sample = sample.sort_by("key")
+        cells, moving = cluster_points(to_matrix(sample["vector"]), count, sample["copies"].to_numpy())
+        centres = Centres.of(vectors.sparkSession, in_spatial_order(cells))
+        if size >= rows and moving <= tolerance:
+            # The sample was the whole table.
+            return centres
+
+    _, centres = _refit(vectors, centres, None, assign)
+    _, means = _refit(vectors, centres, None, assign)
+    for _ in range(max_passes):
+        moved, next_means = _refit(vectors, means, centres, assign)
+        if moved <= tolerance * rows:
+            return centres
+        centres, means = means, next_means
+    logger.warning("%d cells have not settled to within %g in %d passes", centres.count, tolerance, max_passes)
+    return centres
+
+
+def cluster_points(points: np.ndarray, count: int, weights: np.ndarray, steps: int = 50) -> tuple[Cells, float]:
+    """Lloyd's iteration on points in random order. Also returns the share that one more step would move."""
     cells = Cells(points[:count].astype(np.float64))
     home, moving, rng = cells.nearest(points), 1.0, np.random.default_rng(0)
-    for steps_left in reversed(range(min(_MAX_PASSES, _SAMPLE_COMPARISONS // (len(points) * len(cells))))):
+    for steps_left in reversed(range(steps)):
         means = _means(cells, _totals(points, home, len(cells), weights))
         # Outliers drag centres away and leave cells empty. Those start again where the points are.
         empty = np.setdiff1d(np.arange(len(cells)), home)
@@ -83,7 +131,7 @@ def in_spatial_order(cells: Cells) -> Cells:
 
 def nearest_cell(spark: SparkSession, cells: Cells, vector: Column | str) -> Column:
     """The cell of each vector; null for a null vector."""
-    shared = spark.sparkContext.broadcast(cells)
+    shared = share(spark, cells)
 
     @F.arrow_udf("int")
     def assign(column: pa.Array) -> pa.Array:
@@ -95,35 +143,38 @@ def nearest_cell(spark: SparkSession, cells: Cells, vector: Column | str) -> Col
     return assign(vector)
 
 
-def _settle(vectors: DataFrame, cells: Cells, allowed: float) -> Cells:
-    """Lloyd's iteration on the whole table, until one more step would move no more rows than ``allowed``."""
-    _, means = _refit(vectors, cells, None)
-    for _ in range(_MAX_PASSES):
-        moved, next_means = _refit(vectors, means, cells)
-        if moved <= allowed:
-            break
-        cells, means = means, next_means
-    return cells
+def assign_by_broadcast(rows: DataFrame, centres: Centres, name: str) -> DataFrame:
+    """An ``Assign`` for centres that can be collected."""
+    return rows.withColumn(name, nearest_cell(rows.sparkSession, centres.cells, "vector"))
+
+
+def _sample(vectors: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """A fraction of the distinct values of ``vector``, each with a random ``key`` and its number of ``copies``."""
+    keyed = vectors.withColumn("key", F.shiftrightunsigned(shuffle_key(seed, "vector"), 2))
+    drawn = keyed.where(F.col("key") <= int(fraction * 2**62))
+    return drawn.groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+
+
+def _draw(vectors: DataFrame, rows: int, at_least: int, seed: int) -> DataFrame:
+    """A materialized ``_sample`` that has so many values, if the table has."""
+    fraction = 2 * at_least / rows
+    while (drawn := materialize(_sample(vectors, min(fraction, 1), seed))).count() < at_least and fraction < 1:
+        fraction *= 16
+    return drawn
 
 
-def _refit(vectors: DataFrame, cells: Cells, earlier: Cells | None) -> tuple[int, Cells]:
+def _refit(vectors: DataFrame, centres: Centres, earlier: Centres | None, assign: Assign) -> tuple[int, Centres]:
     """One pass over the table: how many rows changed their cell since ``earlier``, and the cells' means."""
-    context = vectors.sparkSession.sparkContext
-    shared = context.broadcast((cells, earlier))
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        now, before = shared.value
-        for batch in batches:
-            points = to_matrix(batch["vector"])
-            home = now.nearest(points)
-            moved = 0 if before is None else np.count_nonzero(home != before.nearest(points))
-            yield np.append(_totals(points, home, len(now), np.ones(len(points))), moved)
-
-    # With many cells the totals are as large as a partition, so each task sums up many partitions.
-    tasks, start = 2 * context.defaultParallelism, np.zeros(cells.centres.size + len(cells) + 1)
-    totals = fold_partitions(vectors.select("vector").coalesce(tasks), tasks, summarize, start)
-    shared.destroy()
-    return int(totals[-1]), _means(cells, totals[:-1].reshape(len(cells), -1))
+    rows = assign(vectors, centres, "number")
+    rows = assign(rows, earlier, "before") if earlier else rows.withColumn("before", F.col("number"))
+    elements = rows.select("number", (F.col("number") != F.col("before")).alias("moved"), F.posexplode_outer("vector"))
+    axes = elements.groupBy("number", "pos").agg(F.avg("col").alias("mean"), F.count_if("moved").alias("moved"))
+    mean = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].cast("array<float>")
+    means = axes.groupBy("number").agg(mean.alias("mean"), F.max("moved").alias("moved"))
+    joined = centres.table.join(shuffled(means), "number", "left")
+    refitted = materialize(joined.select("number", F.coalesce("mean", "centre").alias("centre"), "moved"))
+    moved = refitted.agg(F.sum("moved")).first()[0] if earlier else 0
+    return moved, Centres(refitted.drop("moved"), centres.count, centres.dimension)
 
 
 def _totals(points: np.ndarray, home: np.ndarray, count: int, weights: np.ndarray) -> np.ndarray:

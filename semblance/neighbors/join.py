@@ -3,11 +3,12 @@
 Both sides are counted, and the counts choose among three plans that give the same rows:
 
 * A small corpus is broadcast, and the queries are answered where they lie.
-* A few queries are broadcast, and the corpus is scanned once where it lies.
-* Otherwise both sides are shuffled by cell. Each query first searches the cells around it, which
-  bounds its k-th distance, and then only those other cells that reach inside the bound.
+* A few queries are broadcast, and the corpus, or just the cells of it that they need, is scanned where it lies.
+* Otherwise both sides are shuffled by cell.
 
-No plan forms the pairs as rows: they exist only inside a task's matrix product.
+Where there are cells, each query first searches those around it, which bounds its k-th distance, and
+then only the others that reach inside the bound. No plan forms the pairs as rows: they exist only
+inside a task's matrix product.
 """
 
 from collections.abc import Iterator
@@ -17,23 +18,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semblance.functions.arrow import from_pairs, sliced, to_bytes, to_matrix, to_pairs
+from semblance.broadcasts import share
+from semblance.functions.arrow import from_pairs, sliced, to_bytes, to_lists, to_matrix, to_pairs
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block, Matches
 from semblance.neighbors.cells import Cells, segment_visits
-from semblance.neighbors.clustering import cluster_points, in_spatial_order, sample_vectors
+from semblance.neighbors.clustering import assign_by_broadcast, cluster_points, collectable_centres, fit_centres
 from semblance.neighbors.metrics import Euclidean, Metric
+from semblance.neighbors.scan import ScannedCorpus
 from semblance.neighbors.tiles import TiledCorpus
 from semblance.operators.folding import fold_partitions
 from semblance.operators.joins import shuffled
-from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
 from semblance.session import collectable_bytes
 
-_QUERY_COLUMNS = ["vector", "k", "scopes"]
+_QUERY_COLUMNS = ["vector", "k", "scopes", "cells"]
 
 # Margins take one number per pair of cells, so this many cells broadcast 32 MB. More go without.
 _MAX_CELLS_WITH_MARGINS = 2048
@@ -76,11 +78,22 @@ class Probing(NamedTuple):
     cells: Cells
     reach: float = 1.0
 
+    @property
+    def cell_count(self) -> int:
+        return len(self.cells)
+
+
+class ChosenCells(NamedTuple):
+    """The corpus is sorted into so many cells, and each query names the distinct ``cells`` that it searches."""
+
+    cell_count: int
+
 
 class _Sizes(NamedTuple):
     queries: int
     largest_partition: int
     largest_k: int
+    most_segments: int
     dimension: int
     corpus: int = 0
 
@@ -89,114 +102,125 @@ def nearest_neighbors(
     queries: DataFrame,
     corpus: DataFrame,
     metric: Metric = Euclidean(),
-    probing: Probing | None = None,
+    probing: Probing | ChosenCells | None = None,
     limits: Limits | None = None,
+    as_rows: bool = False,
 ) -> DataFrame:
     """Give each query its ``neighbors``: structs of ``distance`` and ``neighbor_id``, nearest and then smallest first.
 
     ``queries`` has ``vector`` and ``k``, at least 1; its other columns are returned. ``corpus`` has
     ``neighbor_id`` and ``vector``, and with ``probing`` also ``cell``. All vectors are finite and
     equally long. To restrict the candidates, give the corpus an int ``scope`` and each query the
-    distinct ``scopes`` that it may see.
+    distinct ``scopes`` that it may see. Where ``k`` has no bound, ask for the result ``as_rows``, in the
+    form of ``rank_neighbors``: a list is then built only from a corpus that is small enough to broadcast.
 
     Both inputs are read more than once, so ``materialize`` those that are costly to compute.
     """
     if "scope" not in corpus.columns:
         queries, corpus = queries.withColumn("scopes", F.array(F.lit(0))), corpus.withColumn("scope", F.lit(0))
-    corpus = corpus.select(F.col("neighbor_id").cast("bigint"), "vector", "scope", *(["cell"] if probing else []))
-    sizes, limits = _measure(queries), limits or DEFAULT_LIMITS
+    cell = F.col("cell") if probing else F.lit(0).alias("cell")
+    corpus = corpus.select(F.col("neighbor_id").cast("bigint"), "vector", "scope", cell)
+    sizes, limits = _measure(queries, probing), limits or DEFAULT_LIMITS
     row_bytes = 4 * sizes.dimension + 16
-    queries_fit = sizes.queries * row_bytes <= limits.query_broadcast_bytes and probing is None
-    if queries_fit and 0 < sizes.queries <= _HANDFUL:
-        return _broadcast_queries(queries, corpus, metric, sizes)
-    sizes = sizes._replace(corpus=corpus.count() if sizes.queries else 0)
-    if not sizes.corpus:
-        return queries.drop(*_QUERY_COLUMNS).withColumn("neighbors", F.array().cast(NEIGHBORS_TYPE))
-    if sizes.corpus * row_bytes <= min(limits.corpus_broadcast_bytes, collectable_bytes(corpus.sparkSession)):
-        return _broadcast_corpus(queries, corpus, metric, probing, sizes, limits)
-    if queries_fit:
-        return _broadcast_queries(queries, corpus, metric, sizes)
-    return _shuffle_by_cell(queries, corpus, metric, probing, sizes, limits)
+    queries_fit = sizes.queries * (row_bytes + 16 * sizes.most_segments) <= limits.query_broadcast_bytes
+    if not (queries_fit and 0 < sizes.queries <= _HANDFUL):
+        sizes = sizes._replace(corpus=corpus.count() if sizes.queries else 0)
+        if sizes.corpus * row_bytes <= min(limits.corpus_broadcast_bytes, collectable_bytes(corpus.sparkSession)):
+            lists = _broadcast_corpus(queries, corpus, metric, probing, sizes, limits)
+            return rank_neighbors(lists) if as_rows else lists
 
-
-def _measure(queries: DataFrame) -> _Sizes:
-    shares = queries.groupBy(F.spark_partition_id(), F.array_size("vector")).agg(F.count("*"), F.min("k"), F.max("k"))
-    _, lengths, counts, smallest_k, largest_k = zip(*shares.collect() or [(0, 1, 0, 1, 1)])
+    if queries_fit:
+        searched = ScannedCorpus(corpus, probing.cell_count if probing else 1, metric)
+    else:
+        block_rows = max(1, limits.block_bytes // (4 * sizes.dimension))
+        if probing is None:
+            # A query is copied to every block of a cell, so small cells matter more than margins in the end.
+            cell_count = max(_cell_count(sizes, limits), sizes.corpus // (2 * block_rows))
+            corpus, probing = _cut_distributed(corpus, metric, sizes, cell_count)
+        searched = TiledCorpus(corpus, probing.cell_count, sizes.largest_k, block_rows, metric)
+    numbered, entries = _search(queries, searched, probing, sizes)
+    if as_rows:
+        return numbered.join(shuffled(entries.drop("k")), "query_no").drop("query_no")
+    lists = entries.groupBy("query_no").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))))
+    answered = numbered.join(shuffled(lists.toDF("query_no", "neighbors")), "query_no", "left")
+    return answered.withColumn("neighbors", F.coalesce("neighbors", F.array().cast(NEIGHBORS_TYPE))).drop("query_no")
+
+
+def rank_neighbors(lists: DataFrame, name: str = "neighbor_id") -> DataFrame:
+    """One row per entry of each ``neighbors`` list: ``rank`` from 1, the neighbour's id as ``name``, ``distance``."""
+    keys = lists.drop("neighbors").columns
+    entries = lists.select(*keys, F.posexplode_outer("neighbors")).where("pos IS NOT NULL")
+    return entries.select(*keys, (F.col("pos") + 1).alias("rank"), F.col("col.neighbor_id").alias(name), "col.distance")
+
+
+def _measure(queries: DataFrame, probing: Probing | ChosenCells | None) -> _Sizes:
+    cells = F.array_size("cells") if isinstance(probing, ChosenCells) else F.lit(probing.cell_count if probing else 1)
+    measures = F.count("*"), F.min("k"), F.max("k"), F.max(F.array_size("scopes").cast("bigint") * cells)
+    shares = queries.groupBy(F.spark_partition_id(), F.array_size("vector")).agg(*measures)
+    _, lengths, counts, smallest_k, largest_k, segments = zip(*shares.collect() or [(0, 1, 0, 1, 1, 0)])
     if len(set(lengths)) > 1 or min(smallest_k) < 1:
         raise ValueError("queries need equally long vectors and a k of at least 1")
-    return _Sizes(sum(counts), max(counts), max(largest_k), lengths[0])
+    return _Sizes(sum(counts), max(counts), max(largest_k), max(segments), lengths[0])
 
 
 def _broadcast_corpus(
-    queries: DataFrame, corpus: DataFrame, metric: Metric, probing: Probing | None, sizes: _Sizes, limits: Limits
+    queries: DataFrame,
+    corpus: DataFrame,
+    metric: Metric,
+    probing: Probing | ChosenCells | None,
+    sizes: _Sizes,
+    limits: Limits,
 ) -> DataFrame:
-    context = queries.sparkSession.sparkContext
+    spark, kept = queries.sparkSession, queries.drop(*_QUERY_COLUMNS).schema
+    if not sizes.corpus:
+        return queries.select(*kept.names, F.array().cast(NEIGHBORS_TYPE).alias("neighbors"))
     rows = corpus.toArrow()
-    vectors = to_matrix(rows["vector"])
-    if probing:
-        (cells, reach), home = probing, rows["cell"].to_numpy()
-    else:
-        (cells, home), reach = _cut_collected(metric.points(vectors), _cell_count(sizes, limits)), 1.0
-    segments = rows["scope"].to_numpy().astype(np.int64) * len(cells) + home
-    shared = context.broadcast((Block(rows["neighbor_id"].to_numpy(), vectors, segments, metric, sizes.queries), cells))
+    vectors, home = to_matrix(rows["vector"]), rows["cell"].to_numpy()
+    if probing is None:
+        probing, home = _cut_collected(metric.points(vectors), _cell_count(sizes, limits))
+    cell_count = probing.cell_count
+    segments = rows["scope"].to_numpy().astype(np.int64) * cell_count + home
+    shared = share(spark, (Block(rows["neighbor_id"].to_numpy(), vectors, segments, metric, sizes.queries), probing))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, cells = shared.value
-        for batch in sliced(batches, _HELD_VISITS // len(cells)):
+        block, probing = shared.value
+        looks_twice = isinstance(probing, Probing)
+        for batch in sliced(batches, max(1, _HELD_VISITS // cell_count)):
             asked, k, scopes = to_matrix(batch["vector"]), batch["k"].to_numpy(), to_pairs(batch["scopes"])
             points = metric.points(asked, asking=True)
-            near = cells.around(points, _FIRST_LOOK)
-            found = block.search(asked, k, segment_visits(near, scopes, len(cells)), Matches().radius(k))
-            radius = found.radius(k)
-            far = cells.within(points, reach * metric.point_radius(radius), near)
-            found = found.merge(block.search(asked, k, segment_visits(far, scopes, len(cells)), radius), k)
-            yield batch.append_column("neighbors", found.lists(len(k))).drop_columns(_QUERY_COLUMNS)
-
-    tasks = min(context.defaultParallelism, sizes.queries * sizes.corpus // _PAIRS_PER_TASK)
+            near = probing.cells.around(points, _FIRST_LOOK) if looks_twice else to_pairs(batch["cells"])
+            found = block.search(asked, k, segment_visits(near, scopes, cell_count), Matches().radius(k))
+            if looks_twice:
+                radius = found.radius(k)
+                far = probing.cells.within(points, probing.reach * metric.point_radius(radius), near)
+                found = found.merge(block.search(asked, k, segment_visits(far, scopes, cell_count), radius), k)
+            yield batch.append_column("neighbors", found.lists(len(k))).select([*kept.names, "neighbors"])
+
+    tasks = min(spark.sparkContext.defaultParallelism, sizes.queries * sizes.corpus // _PAIRS_PER_TASK)
     if sizes.largest_partition * tasks > 1.5 * sizes.queries:
         queries = queries.repartition(tasks)
-    added = StructType.fromDDL(f"neighbors {NEIGHBORS_TYPE}")
-    return queries.mapInArrow(answer, StructType([*queries.drop(*_QUERY_COLUMNS).schema, *added]))
-
-
-def _broadcast_queries(queries: DataFrame, corpus: DataFrame, metric: Metric, sizes: _Sizes) -> DataFrame:
-    spark = queries.sparkSession
-    asked = queries.toArrow()
-    arrays = to_matrix(asked["vector"]), asked["k"].to_numpy(), to_pairs(asked["scopes"])
-    shared = spark.sparkContext.broadcast(arrays)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, k, scopes = shared.value
-        found = Matches()
-        for batch in batches:
-            ids, segments = batch["neighbor_id"].to_numpy(), batch["scope"].to_numpy()
-            block = Block(ids, to_matrix(batch["vector"]), segments, metric, len(k))
-            found = found.merge(block.search(vectors, k, scopes, found.radius(k)), k)
-        yield pa.record_batch({"query_no": np.arange(len(k)), "neighbors": found.lists(len(k))})
-
-    numbered = asked.drop_columns(["vector", "scopes"]).append_column("query_no", pa.array(np.arange(len(asked))))
-    partial = corpus.mapInArrow(scan, f"query_no bigint, neighbors {NEIGHBORS_TYPE}")
-    return _attach(spark.createDataFrame(numbered), partial, sizes)
-
-
-def _shuffle_by_cell(
-    queries: DataFrame, corpus: DataFrame, metric: Metric, probing: Probing | None, sizes: _Sizes, limits: Limits
-) -> DataFrame:
-    block_rows = max(1, limits.block_bytes // (4 * sizes.dimension))
-    if probing is None:
-        # A query is copied to every block of a cell, so small cells matter more than margins in the end.
-        cell_count = max(_cell_count(sizes, limits), sizes.corpus // (2 * block_rows))
-        corpus, probing = _cut_distributed(corpus, metric, sizes.corpus, cell_count)
-    tiles = TiledCorpus(corpus, len(probing.cells), sizes.largest_k, block_rows, metric)
-    shared = queries.sparkSession.sparkContext.broadcast(probing)
-
-    own = F.struct(F.monotonically_increasing_id().alias("query_no"), *queries.drop("vector", "scopes").columns)
-    near = _choose_cells(queries.withColumn("own", own).select("own", "own.query_no", *_QUERY_COLUMNS), shared, metric)
-    found = materialize(_merge(tiles.search(near), sizes))
-    radius = F.coalesce(F.try_element_at("neighbors", "k")["distance"], F.lit(np.inf))
-    bounded = near.join(shuffled(found), "query_no", "left").withColumn("radius", radius)
-    far = _choose_cells(bounded.drop("own", "neighbors", "blocks"), shared, metric)
-    return _attach(near.select("own.*"), found.union(tiles.search(far)), sizes)
+    return queries.mapInArrow(answer, StructType([*kept, *StructType.fromDDL(f"neighbors {NEIGHBORS_TYPE}")]))
+
+
+def _search(
+    queries: DataFrame, corpus: ScannedCorpus | TiledCorpus, probing: Probing | ChosenCells | None, sizes: _Sizes
+) -> tuple[DataFrame, DataFrame]:
+    """The queries' own columns with a ``query_no``, and the ranked neighbours of each of those."""
+    own = F.struct(F.monotonically_increasing_id().alias("query_no"), *queries.drop(*_QUERY_COLUMNS).columns)
+    asked = [name for name in _QUERY_COLUMNS if name in queries.columns]
+    numbered = queries.withColumn("own", own).select("own", "own.query_no", *asked)
+    if not isinstance(probing, Probing):
+        cells = F.col("cells") if probing else F.array(F.lit(0))
+        numbered = materialize(numbered.withColumns({"radius": F.lit(np.inf), "cells": cells}))
+        return numbered.select("own.*"), _ranked(corpus.search(numbered), sizes)
+
+    shared = share(queries.sparkSession, probing)
+    near = _choose_cells(numbered, shared, corpus.metric)
+    found = materialize(_ranked(corpus.search(near), sizes))
+    radii = found.where("rank = k").selectExpr("query_no", "distance AS radius")
+    bounded = near.drop("own", "radius").join(shuffled(radii), "query_no", "left").fillna(np.inf, "radius")
+    far = corpus.search(_choose_cells(bounded, shared, corpus.metric))
+    return near.select("own.*"), _ranked(found.drop("rank").unionByName(far), sizes)
 
 
 def _choose_cells(queries: DataFrame, probing: Broadcast, metric: Metric) -> DataFrame:
@@ -227,44 +251,47 @@ def _choose_cells(queries: DataFrame, probing: Broadcast, metric: Metric) -> Dat
     return materialize(queries.mapInArrow(choose, StructType([*kept, *added])))
 
 
-def _merge(partial: DataFrame, sizes: _Sizes) -> DataFrame:
-    """One list per ``query_no`` from the lists that several tasks found for it."""
-    entries = partial.select("query_no", F.inline("neighbors"))
-    nearest = top_per_group(entries, ["query_no"], ["distance", "neighbor_id"], sizes.largest_k)
-    gathered = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id")))
-    return nearest.groupBy("query_no").agg(gathered.alias("neighbors"))
-
-
-def _attach(queries: DataFrame, partial: DataFrame, sizes: _Sizes) -> DataFrame:
-    neighbors = F.coalesce(F.slice("neighbors", 1, F.col("k")), F.array().cast(NEIGHBORS_TYPE))
-    answered = queries.join(shuffled(_merge(partial, sizes)), "query_no", "left")
-    return answered.withColumn("neighbors", neighbors).drop("query_no", "k")
+def _ranked(entries: DataFrame, sizes: _Sizes) -> DataFrame:
+    """Each query's ``k`` nearest of the entries that several tasks found for it, with their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("query_no").orderBy("distance", "neighbor_id"))
+    ranked = entries.select("query_no", "k", rank.alias("rank"), "neighbor_id", "distance")
+    # The constant bound lets Spark cut before the shuffle too.
+    return ranked.where(f"rank <= k AND rank <= {sizes.largest_k}")
 
 
 def _cell_count(sizes: _Sizes, limits: Limits) -> int:
     return max(1, min(sizes.corpus // limits.cell_rows, _MAX_CELLS_WITH_MARGINS))
 
 
-def _cut_collected(points: np.ndarray, count: int) -> tuple[Cells, np.ndarray]:
+def _cut_collected(points: np.ndarray, count: int) -> tuple[Probing, np.ndarray]:
     """Cells with margins for a corpus that is about to be broadcast, and the cell of each point."""
     sample = points[np.random.default_rng(0).permutation(len(points))[: count * _SAMPLE_PER_CELL]]
     cells, _ = cluster_points(sample, count, np.ones(len(sample)))
     home = cells.nearest(points)
-    return Cells(cells.centres, cells.measure_margins(points, home)), home
+    return Probing(Cells(cells.centres, cells.measure_margins(points, home))), home
+
+
+def _cut_distributed(corpus: DataFrame, metric: Metric, sizes: _Sizes, count: int) -> tuple[DataFrame, Probing]:
+    """The corpus with a ``cell`` for each row, and those cells with their margins.
+
+    These cells only spare work, so there are never more of them than can be broadcast.
+    """
 
+    @F.arrow_udf("array<float>")
+    def as_points(vectors: pa.Array) -> pa.Array:
+        return to_lists(metric.points(to_matrix(vectors)))
 
-def _cut_distributed(corpus: DataFrame, metric: Metric, rows: int, count: int) -> tuple[DataFrame, Probing]:
-    """The corpus with a ``cell`` for each row, and those cells with their margins."""
-    context = corpus.sparkSession.sparkContext
-    sample, _ = sample_vectors(corpus, rows, count * _SAMPLE_PER_CELL, count, seed=0)
-    cells = in_spatial_order(cluster_points(metric.points(sample), count, np.ones(len(sample)))[0])
-    shared = context.broadcast(cells)
+    context, dimension = corpus.sparkSession.sparkContext, metric.points(np.ones((1, sizes.dimension), "f4")).shape[1]
+    points = corpus if isinstance(metric, Euclidean) else materialize(corpus.select(as_points("vector").alias("vector")))
+    count = min(count, collectable_centres(dimension))
+    cells = fit_centres(points, (sizes.corpus, dimension), count, seed=0, assign=assign_by_broadcast).cells
+    shared = share(corpus.sparkSession, cells)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = to_matrix(batch["vector"])
             home = pa.array(shared.value.nearest(metric.points(vectors)))
-            yield batch.set_column(1, "vector", to_bytes(vectors)).append_column("cell", home)
+            yield batch.set_column(1, "vector", to_bytes(vectors)).set_column(3, "cell", home)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:

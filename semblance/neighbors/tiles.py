@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from semblance.broadcasts import share
 from semblance.functions.arrow import from_pairs, repeat_with_index, to_matrix, to_pairs
 from semblance.functions.hashing import bucket
-from semblance.neighbors.block import NEIGHBORS_TYPE, Block
+from semblance.neighbors.block import ENTRIES_SCHEMA, Block
 from semblance.neighbors.cells import Pairs, segment_visits
 from semblance.neighbors.metrics import Metric
+from semblance.neighbors.scan import in_cells
 from semblance.operators.joins import broadcast_if_few, is_among
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
@@ -62,7 +64,7 @@ class TiledCorpus:
     metric: Metric
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """``query_no`` and ``neighbors`` for every block that a query visits.
+        """Each query's ``k`` nearest rows in every block that it visits, as ``ENTRIES_SCHEMA``.
 
         ``queries`` is materialized. It has ``query_no``, ``vector``, ``k``, ``radius``, ``scopes`` and ``cells``.
         """
@@ -83,16 +85,15 @@ class TiledCorpus:
             wanted = segment_visits(to_pairs(visitors["cells"]), to_pairs(visitors["scopes"]), cell_count)
             k, radius = visitors["k"].to_numpy(), visitors["radius"].to_numpy()
             found = block.search(to_matrix(visitors["vector"]), k, wanted, radius)
-            return pa.table({"query_no": visitors["query_no"], "neighbors": found.lists(len(visitors))})
+            return found.entries(visitors["query_no"].to_numpy(), k)
 
         tasks = max(1, min(int(tile_count.sum()), _MAX_WAVES * task_count(spark)))
         left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, asked))
-        return left.cogroup(right).applyInArrow(answer, f"query_no bigint, neighbors {NEIGHBORS_TYPE}")
+        return left.cogroup(right).applyInArrow(answer, ENTRIES_SCHEMA)
 
     def _place(self, cells: np.ndarray) -> tuple[DataFrame, Placement]:
         """The rows of some cells, each with its ``segment`` and ``block``."""
-        # On a stored index this filter reaches the scan, which then skips the other cells.
-        rows = self.corpus.where(is_among("cell", cells)) if 2 * len(cells) < self.cell_count else self.corpus
+        rows = in_cells(self.corpus, cells, self.cell_count)
         segment = F.col("scope").cast("bigint") * self.cell_count + F.col("cell")
         rows = rows.withColumns({"segment": segment, "lane": F.pmod(segment, F.lit(_LANES))})
         sizes = _count_by(rows.select("lane"), _LANES)
@@ -111,13 +112,12 @@ class TiledCorpus:
         """
         sizes = _count_by(rows.select("cell"), self.cell_count)
         is_crowded = is_among("cell", np.flatnonzero(sizes > self.block_rows))
-        crowded = rows.where(is_crowded).withColumn("fingerprint", F.xxhash64("vector"))
-        needed = top_per_group(crowded, ["fingerprint", "segment"], ["neighbor_id"], self.largest_k)
+        needed = top_per_group(rows.where(is_crowded), ["segment", "vector"], ["neighbor_id"], self.largest_k)
         return rows.where(~is_crowded).unionByName(materialize(needed.select(rows.columns)))
 
     def _route(self, queries: DataFrame, placement: Placement) -> DataFrame:
         """One copy of each query per ``block`` that holds any of its segments."""
-        shared, cell_count = queries.sparkSession.sparkContext.broadcast(placement), self.cell_count
+        shared, cell_count = share(queries.sparkSession, placement), self.cell_count
 
         @F.arrow_udf("array<bigint>")
         def blocks(cells: pa.Array, scopes: pa.Array) -> pa.Array:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.layout import LIST_LENGTH
-from semblance.neighbors.join import nearest_neighbors
+from semblance.neighbors.join import nearest_neighbors, rank_neighbors
 from semblance.operators.joins import lookup
 from semblance.operators.recommend import as_queries, exclude_self, recommend
-from semblance.operators.search import as_corpus, rank_neighbors
+from semblance.operators.search import as_corpus
 from semblance.scratch import materialize
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.layout import LIST_LENGTH
-from semblance.neighbors.join import Probing, nearest_neighbors
+from semblance.neighbors.join import ChosenCells, nearest_neighbors, rank_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
+from semblance.neighbors.probes import CellChoice, Probes, find_neighbors, nearest_cells
 from semblance.operators.joins import lookup, semi_join
 from semblance.operators.requests import asked_ids
-from semblance.operators.search import as_corpus, nearest_to, rank_neighbors
+from semblance.operators.search import as_corpus, nearest_to
 from semblance.scratch import materialize
 
 
@@ -23,26 +24,36 @@ def exclude_self(lists: DataFrame, k: int) -> DataFrame:
     return lists.withColumn("neighbors", F.slice(others, 1, k))
 
 
-def recommendation_lists(
+def recommendation_lists(vectors: DataFrame, ids: DataFrame | None = None, **options) -> DataFrame:
+    """``lists_for`` all of ``vectors``, or for those of its ids that occur in ``ids``."""
+    return lists_for(vectors if ids is None else semi_join(vectors, ids, "image_id"), vectors, **options)
+
+
+def lists_for(
+    asking: DataFrame,
     vectors: DataFrame,
-    ids: DataFrame | None = None,
     k: int = LIST_LENGTH,
     within: str | None = None,
     metric: Metric = Euclidean(),
-    probing: Probing | None = None,
+    probing: CellChoice = None,
 ) -> DataFrame:
-    """``image_id`` and its ``k`` nearest other ``neighbors``, ties to the smaller id.
+    """For some rows of ``vectors``: ``image_id`` and its ``k`` nearest other ``neighbors``, ties to the smaller id.
 
-    Lists are made for all of ``vectors``, or for those of its ids that occur in ``ids``. ``within``
-    names an int column on which neighbours have to agree; it is returned too.
+    ``within`` names an int column on which neighbours have to agree; it is returned too.
     """
-    asking = vectors if ids is None else semi_join(vectors, ids, "image_id")
     if within:
         queries = as_queries(asking, k, within, F.array(within).alias("scopes"))
         corpus = as_corpus(vectors, probing, F.col(within).alias("scope"))
     else:
         queries, corpus = as_queries(asking, k), as_corpus(vectors, probing)
-    return exclude_self(nearest_neighbors(queries, corpus, metric, probing), k)
+    return exclude_self(find_neighbors(queries, corpus, probing, metric), k)
+
+
+def probed_lists(indexed: DataFrame, asking: DataFrame, probes: Probes, k: int = LIST_LENGTH) -> DataFrame:
+    """For some rows of an index, their ascending ``probed_cells`` and the ``neighbors`` there, even if those are few."""
+    queries = materialize(nearest_cells(as_queries(asking, k), probes)).withColumn("probed_cells", F.sort_array("cells"))
+    found = nearest_neighbors(queries, as_corpus(indexed, probes), probing=ChosenCells(probes.centres.count))
+    return exclude_self(found, k)
 
 
 def recommend(vectors: DataFrame, ids: DataFrame | None = None, **options) -> DataFrame:

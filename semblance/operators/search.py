@@ -9,29 +9,23 @@ from pyspark.sql import functions as F
 from semblance.functions.vectors import euclidean_distance, is_sound
 from semblance.layout import DIMENSION, LIST_LENGTH
 from semblance.neighbors.block import NEIGHBORS_TYPE
-from semblance.neighbors.join import Probing, nearest_neighbors
+from semblance.neighbors.join import nearest_neighbors, rank_neighbors
 from semblance.neighbors.metrics import Cosine, Metric
+from semblance.neighbors.probes import CellChoice, find_neighbors
 from semblance.operators.joins import NARROW_ROW_BYTES, lookup
 
 _SEARCH_COLUMNS = ["query_vector", "num_results", "filter_image_id", "filter_label"]
 
-# The scope of searches without a label filter. Labels are bytes, so none can collide with it.
-_ANY_LABEL = -(2**31)
+# The scope of vectors without a label. Labels are bytes, so none can collide with it and there are few.
+_NO_LABEL = -(2**31)
 
 
-def as_corpus(vectors: DataFrame, probing: Probing | None, *more: Column) -> DataFrame:
+def as_corpus(vectors: DataFrame, probing: CellChoice, *more: Column) -> DataFrame:
     """A vector table under the column names of the neighbour join. An index's rows bring their ``centre_id``."""
     cell = [F.col("centre_id").alias("cell")] if probing else []
     return vectors.select(F.col("image_id").alias("neighbor_id"), F.col("embedding").alias("vector"), *cell, *more)
 
 
-def rank_neighbors(lists: DataFrame, name: str = "neighbor_id") -> DataFrame:
-    """One row per entry of each ``neighbors`` list: ``rank`` from 1, the neighbour's id as ``name``, ``distance``."""
-    keys = lists.drop("neighbors").columns
-    entries = lists.select(*keys, F.posexplode_outer("neighbors")).where("pos IS NOT NULL")
-    return entries.select(*keys, (F.col("pos") + 1).alias("rank"), F.col("col.neighbor_id").alias(name), "col.distance")
-
-
 def knn_join(queries: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH, metric: Metric = Cosine()) -> DataFrame:
     """Replace each query's ``embedding`` by ``rank``, ``neighbor_id`` and ``distance`` of its ``k`` nearest vectors."""
     asking = queries.withColumnRenamed("embedding", "vector").withColumn("k", F.lit(k))
@@ -56,10 +50,14 @@ def search_status(dimension: int = DIMENSION) -> Column:
     return F.when(~is_sound("query_vector", dimension), "bad_vector").when(is_bad_count, "bad_count").otherwise("ok")
 
 
-def search_lists(
-    searches: DataFrame, vectors: DataFrame, probing: Probing | None = None, dimension: int = DIMENSION
+def search_neighbors(
+    searches: DataFrame,
+    vectors: DataFrame,
+    probing: CellChoice = None,
+    dimension: int = DIMENSION,
+    as_rows: bool = True,
 ) -> DataFrame:
-    """The ``neighbors`` of each search that is not refused, by Euclidean distance.
+    """The ``nearest_neighbors`` of each search that is not refused, by Euclidean distance.
 
     A search has a ``query_vector``, ``num_results`` (five if null) and the equality filters
     ``filter_image_id`` and ``filter_label`` (null for none), which apply before the cut. Its other
@@ -76,34 +74,36 @@ def search_lists(
     match = F.array(F.struct(euclidean_distance("query_vector", "embedding"), wanted_id)).cast(NEIGHBORS_TYPE)
     looked_up = by_id.select(*kept, F.slice(match, 1, passes.cast("int")).alias("neighbors"))
 
-    own_label = F.array_remove(F.array(wanted_label), _ANY_LABEL)
+    corpus = as_corpus(vectors, probing, F.coalesce("label", F.lit(_NO_LABEL)).alias("scope"))
+    all_labels = F.lit([scope for (scope,) in corpus.select("scope").distinct().collect()]).cast("array<int>")
+    own_label = F.array_remove(F.array(wanted_label), _NO_LABEL)
     queries = accepted.where(wanted_id.isNull()).select(
         *kept,
         F.col("query_vector").alias("vector"),
         F.coalesce("num_results", F.lit(LIST_LENGTH)).alias("k"),
-        F.when(wanted_label.isNull(), F.lit([_ANY_LABEL])).otherwise(own_label).alias("scopes"),
+        F.when(wanted_label.isNull(), all_labels).otherwise(own_label).alias("scopes"),
     )
-    corpus = as_corpus(vectors, probing, F.explode(F.array(F.lit(_ANY_LABEL), "label")).alias("scope"))
-    return nearest_neighbors(queries, corpus.where("scope IS NOT NULL"), probing=probing).unionByName(looked_up)
+    found = find_neighbors(queries, corpus, probing, as_rows=as_rows)
+    return found.unionByName(rank_neighbors(looked_up) if as_rows else looked_up)
 
 
 def similarity_search(
-    searches: DataFrame, vectors: DataFrame, probing: Probing | None = None, dimension: int = DIMENSION
+    searches: DataFrame, vectors: DataFrame, probing: CellChoice = None, dimension: int = DIMENSION
 ) -> DataFrame:
     """One row per ``search_id`` and result. ``embedding`` is filled where ``result_columns`` asks for it."""
     wants_vector = F.coalesce(F.array_contains("result_columns", "embedding"), F.lit(False))
     asked = searches.select("search_id", wants_vector.alias("wants_vector"), *_SEARCH_COLUMNS)
-    results = rank_neighbors(search_lists(asked, vectors, probing, dimension), "image_id")
+    results = search_neighbors(asked, vectors, probing, dimension).withColumnRenamed("neighbor_id", "image_id")
     results = results.withColumn("fetched_id", F.when(F.col("wants_vector"), F.col("image_id")))
     enriched = enrich_neighbors(results, vectors.select("image_id", "embedding"), "fetched_id", 4 * dimension)
     return enriched.select("search_id", "rank", "image_id", "distance", "embedding")
 
 
 def search_responses(
-    searches: DataFrame, vectors: DataFrame, probing: Probing | None = None, dimension: int = DIMENSION
+    searches: DataFrame, vectors: DataFrame, probing: CellChoice = None, dimension: int = DIMENSION
 ) -> DataFrame:
     """One row per ``search_id``: its ``status`` and, unless it is refused, its ``image_ids``, nearest first."""
-    lists = search_lists(searches.select("search_id", *_SEARCH_COLUMNS), vectors, probing, dimension)
+    lists = search_neighbors(searches.select("search_id", *_SEARCH_COLUMNS), vectors, probing, dimension, as_rows=False)
     answered = lists.selectExpr("search_id", "'ok' AS status", "neighbors.neighbor_id AS image_ids")
     refused = searches.select("search_id", search_status(dimension).alias("status")).where("status != 'ok'")
     return answered.unionByName(refused, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from semblance.functions.vectors import is_finite, is_sound
 from semblance.layout import DIMENSION
-from semblance.operators.joins import broadcast_if_few
+from semblance.operators.joins import lookup
 from semblance.scratch import materialize
 
 
@@ -30,8 +30,8 @@ def rejected_vectors(staged: DataFrame, dimension: int = DIMENSION) -> DataFrame
     """The rows that ``accepted_vectors`` has no use for, each with a ``reason``."""
     staged, is_valid = staged.select("image_id", "embedding"), _is_valid(dimension)
     first_broken = F.coalesce(*[F.when(test, name) for name, test in _row_rules(dimension).items()])
-    conflicts = materialize(_by_id(staged, dimension).where("NOT agreed").select("image_id"))
-    conflicting = staged.where(is_valid).join(broadcast_if_few(conflicts, conflicts.count()), "image_id", "left_semi")
+    conflicts = materialize(_by_id(staged, dimension).where("NOT agreed").drop("embedding"))
+    conflicting = lookup(staged.where(is_valid), conflicts, "image_id").where("NOT agreed").drop("agreed")
     invalid = staged.where(~is_valid).withColumn("reason", first_broken)
     return invalid.union(conflicting.withColumn("reason", F.lit("conflicting_vectors")))
 
@@ -41,9 +41,8 @@ def _is_valid(dimension: int) -> Column:
 
 
 def _by_id(staged: DataFrame, dimension: int) -> DataFrame:
-    valid = staged.where(_is_valid(dimension)).withColumn("fingerprint", F.xxhash64("embedding"))
-    agreed = F.min("fingerprint") == F.max("fingerprint")
-    return valid.groupBy("image_id").agg(F.first("embedding").alias("embedding"), agreed.alias("agreed"))
+    valid, agreed = staged.where(_is_valid(dimension)), F.min("embedding") == F.max("embedding")
+    return valid.groupBy("image_id").agg(F.min("embedding").alias("embedding"), agreed.alias("agreed"))
 
 
 def _row_rules(dimension: int) -> dict[str, Column]:

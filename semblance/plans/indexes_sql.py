@@ -1,9 +1,17 @@
 """What the jobs in ``indexes`` return, in DuckDB SQL."""
 
-from semblance.plans.common_sql import CORPUS
+from semblance.plans.common_sql import CORPUS, after_changes, sound
 
 ROWS_PER_SETUP_PHASE = f"""
     WITH {CORPUS}
     SELECT unnest(['created', 'loaded', 'synced', 'rerun']) AS phase,
            unnest([0, n, n, n]) AS table_rows, unnest([0, 0, n, n]) AS index_rows
     FROM (SELECT count(*) AS n FROM corpus)"""
+
+INDEX_BEFORE_AND_AFTER_SYNC = f"""
+    WITH {CORPUS}, synced AS (SELECT * FROM {after_changes()} WHERE {sound("embedding")})
+    SELECT image_id,
+           CASE WHEN synced.embedding IS NULL THEN 'removed' WHEN corpus.embedding IS NULL THEN 'added'
+                WHEN corpus.embedding = synced.embedding THEN 'same' ELSE 'changed' END AS status,
+           synced.embedding
+    FROM corpus FULL JOIN synced USING (image_id)"""

@@ -11,9 +11,10 @@ from semblance.functions.display import picture_path
 from semblance.functions.requests import request_body
 from semblance.model.registry import latest_version
 from semblance.model.weights import latest_weights
+from semblance.neighbors.join import rank_neighbors
 from semblance.operators.pictures import format_results
 from semblance.operators.recommend import recommend, recommend_for_bodies, recommended_ids
-from semblance.operators.search import enrich_neighbors, rank_neighbors
+from semblance.operators.search import enrich_neighbors
 from semblance.scratch import materialize
 from semblance.sources.dataset import Dataset
 from semblance.sources.png import decode_png

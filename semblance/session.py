@@ -24,6 +24,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.unix.domain.socket.enabled": "true",
+    # Python workers then reuse the memory of freed matrices instead of faulting in new pages for each.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
 }
 
 _shipped: WeakSet[SparkContext] = WeakSet()

@@ -27,11 +27,12 @@ class Namespace:
         return self.spark.table(f"{self.name}.{name}")
 
     def _register(self, name: str) -> None:
-        """Point the name at the latest stored version. The entry is external, so dropping it keeps the files."""
-        stored = self._stored(name)
-        version, full_name = stored.version(), f"{self.name}.{name}"
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": full_name})
-        self.spark.catalog.createTable(full_name, f"{stored.folder}/{version.parts[0].name}", "parquet", version.schema)
+        """Point the name at the latest stored version. It is a view, so one statement moves rows and schema."""
+        stored, full_name = self._stored(name), f"{self.name}.{name}"
+        (part,) = stored.version().parts
+        location = f"{stored.folder}/{part}".replace("`", "``")
+        verb = "ALTER" if self.spark.catalog.tableExists(full_name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW `{self.name}`.`{name}` AS SELECT * FROM parquet.`{location}`")
 
     def _stored(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")

@@ -2,37 +2,33 @@
 
 Spark writes each change to a new folder. The change counts once a small numbered note lists that
 folder, so a failed write leaves the old rows readable and a reader never sees half of a change.
-A table has one writer at a time. Nothing is ever deleted here, so old versions stay readable.
+A read is a plain scan of the listed folders. A table has one writer at a time. Nothing is ever
+deleted here, so old versions stay readable.
 """
 
 import json
 import uuid
 from dataclasses import asdict, dataclass
-from functools import reduce
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semblance.operators.joins import broadcast_if_few, is_few
+from semblance.functions.hashing import bucket
+from semblance.operators.joins import broadcast_if_few
+from semblance.operators.ranking import first_per_group
 from semblance.scratch import materialize
+from semblance.session import task_count
 from semblance.sources import filesystem
 
 
-class Part(NamedTuple):
-    """A folder of Parquet files from one write."""
-
-    name: str
-    rows: int
-
-
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the parts that hold its rows, and what its writers recorded about it."""
+    """One state of a table: the folders, or ``parts``, that hold its rows, and what its writers recorded about it."""
 
     number: int
-    parts: list[Part]
+    parts: list[str]
     schema: StructType
     properties: dict[str, Any]
 
@@ -40,9 +36,6 @@ class Version:
 class Table:
     """A table that is replaced or appended to. Properties carry over to later versions until set again."""
 
-    # Beyond this many parts, a write first folds some of them into one.
-    MAX_PARTS = 64
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -62,8 +55,7 @@ class Table:
         """A version that has to exist, by default the latest."""
         if number is not None:
             note = json.loads(filesystem.read_bytes(self.spark, self._note(number)))
-            parts = [Part(*part) for part in note["parts"]]
-            return Version(number, parts, StructType.fromJson(note["schema"]), note["properties"])
+            return Version(number, note["parts"], StructType.fromJson(note["schema"]), note["properties"])
         if (latest := self.latest()) is None:
             raise FileNotFoundError(f"no table at {self.folder}")
         return latest
@@ -80,31 +72,29 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect the result."""
         version = version or self.version()
-        return self._combine(version.parts, version.schema)
+        return self.scan(version.parts, version.schema)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
-        self.commit([self.stage(rows)], rows.schema, **properties)
+        self.commit(self.stage(rows), rows.schema, **properties)
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows. An existing table keeps its schema; columns that the rows lack read as null."""
         latest = self.latest()
         parts, schema = (latest.parts, latest.schema) if latest else ([], rows.schema)
-        if len(parts) >= self.MAX_PARTS:
-            parts = self._fold(parts, schema)
-        self.commit([part for part in (*parts, self.stage(rows)) if part.rows], schema, **properties)
+        self.commit(parts + self.stage(rows), schema, **properties)
 
-    def stage(self, rows: DataFrame) -> Part:
-        """Write rows beside the table without changing it, to ``scan`` or ``commit`` them."""
-        name, counted = f"rows-{uuid.uuid4().hex}", Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(f"{self.folder}/{name}")
-        return Part(name, counted.get["rows"])
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows beside the table without changing it. Returns their parts, to ``scan`` or ``commit``."""
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{name}")
+        return [name]
 
-    def scan(self, parts: list[Part], schema: StructType) -> DataFrame:
+    def scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
             return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part.name}" for part in parts])
+        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part}" for part in parts])
 
-    def commit(self, parts: list[Part], schema: StructType, **properties: Any) -> None:
+    def commit(self, parts: list[str], schema: StructType, **properties: Any) -> None:
         """Make ``parts`` the table's next version."""
         latest = self.latest()
         number, inherited = (latest.number + 1, latest.properties) if latest else (1, {})
@@ -113,74 +103,74 @@ class Table:
         filesystem.write_bytes(self.spark, draft, note.encode())
         filesystem.rename(self.spark, draft, self._note(number))
 
-    def _combine(self, parts: list[Part], schema: StructType) -> DataFrame:
-        return self.scan(parts, schema)
-
-    def _fold(self, parts: list[Part], schema: StructType) -> list[Part]:
-        """Rewrite the smaller half of the parts as one."""
-        by_size, half = sorted(parts, key=lambda part: part.rows, reverse=True), len(parts) // 2
-        return [*by_size[:half], self.stage(self.scan(by_size[half:], schema))]
-
     def _note(self, number: int) -> str:
         return f"{self.folder}/versions/{number}.json"
 
 
 class KeyedTable(Table):
-    """A table with one row per key. A merge writes only its own rows, which hide older ones when read."""
+    """A partitioned table with one row per key. A merge overwrites only the partitions that it touches.
+
+    Partitions follow a hash of the key; their number is that of the session's tasks at the first write.
+    """
 
-    MAX_PARTS = 9
+    # So many consecutive values of ``cluster_by`` share a partition.
+    CLUSTERS_PER_PARTITION = 16
 
     def __init__(self, spark: SparkSession, folder: str, key: list[str], cluster_by: str | None = None):
-        """``cluster_by`` keeps equal values of a column together, so that filters on it skip most row groups."""
+        """With ``cluster_by``, partitions and the order in them follow that number, so filters on it skip most rows."""
         super().__init__(spark, folder)
         self.key = key
         self._cluster_by = cluster_by
+        self._first_partition_count = task_count(spark)
 
     def merge(self, rows: DataFrame, newest_by: list[str] | None = None, **properties: Any) -> None:
         """Add or replace rows, at most one per key.
 
-        With ``newest_by``, a row replaces only a row that sorts before it on those columns, so late
-        and repeated rows change nothing.
+        With ``newest_by``, a row replaces no row that sorts after it on those columns, so late and
+        repeated rows change nothing.
         """
         latest = self.latest()
-        if latest and latest.parts and newest_by:
-            rows = materialize(rows)
-            stored = self.matching(rows).select(*self.key, F.struct(*newest_by).alias("_stored"))
-            is_newer = F.col("_stored").isNull() | (F.struct(*newest_by) > F.col("_stored"))
-            rows = rows.join(stored, self.key, "left").where(is_newer).select(rows.columns)
-        self.append(rows, **properties)
-
-    def merged_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows merged after one version up to another, or None if the table was replaced or folded meanwhile."""
-        if later.parts[: len(earlier.parts)] != earlier.parts:
-            return None
-        return self._combine(later.parts[len(earlier.parts) :], later.schema)
+        if latest is None or not latest.parts:
+            return self.append(rows, **properties)
+        rows = materialize(rows)
+        homes = rows.select(self._partition())
+        if self._cluster_by:
+            # A key may move to another cluster, so its old place has to be looked up.
+            homes = homes.union(self.matching(rows).select(self._partition()))
+        touched = self._parts_of(latest, homes)
+        both = self.scan(touched, latest.schema).unionByName(rows.withColumn("_new", F.lit(1)), allowMissingColumns=True)
+        merged = first_per_group(both, self.key, [F.desc(name) for name in (*(newest_by or []), "_new")]).drop("_new")
+        self.commit(sorted({*latest.parts} - {*touched}) + self.stage(merged), latest.schema, **properties)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows with the keys of some materialized rows. Few keys spare the table a shuffle."""
-        if not is_few(rows.count()):
-            return self.read()
-        return self.read().join(F.broadcast(rows.select(self.key)), self.key, "left_semi")
-
-    def stage(self, rows: DataFrame) -> Part:
-        if self._cluster_by in rows.columns:
-            rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
-        return super().stage(rows)
-
-    def _fold(self, parts: list[Part], schema: StructType) -> list[Part]:
-        """Fold the patches into one, or into the base once they amount to a quarter of it."""
-        base, *patches = parts
-        kept = [base] if 4 * _row_count(patches) < base.rows else []
-        return [*kept, self.stage(self._combine(parts[len(kept) :], schema))]
-
-    def _combine(self, parts: list[Part], schema: StructType) -> DataFrame:
-        def visible(part: Part, later: list[Part]) -> DataFrame:
-            replaced = broadcast_if_few(self.scan(later, schema).select(self.key), _row_count(later))
-            return self.scan([part], schema).join(replaced, self.key, "left_anti")
-
-        older = [visible(part, parts[index + 1 :]) for index, part in enumerate(parts[:-1])]
-        return reduce(DataFrame.unionByName, older, self.scan(parts[-1:], schema))
-
-
-def _row_count(parts: list[Part]) -> int:
-    return sum(part.rows for part in parts)
+        """The stored rows with the keys of some materialized rows. Few keys spare the table a shuffle."""
+        latest, keys = self.version(), broadcast_if_few(rows.select(self.key), rows.count())
+        parts = latest.parts if self._cluster_by else self._parts_of(latest, rows.select(self._partition()))
+        return self.scan(parts, latest.schema).join(keys, self.key, "left_semi")
+
+    def rewritten(self, version: Version, other: Version) -> DataFrame:
+        """The rows of a version in the partitions that it does not have in common with another."""
+        return self.scan(sorted({*version.parts} - {*other.parts}), version.schema)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        name, order = f"rows-{uuid.uuid4().hex}", [self._cluster_by] if self._cluster_by else self.key
+        dealt = rows.withColumn("part", self._partition()).hint("rebalance", "part").sortWithinPartitions("part", *order)
+        dealt.write.partitionBy("part").parquet(f"{self.folder}/{name}")
+        return [f"{name}/{part}" for part in filesystem.subfolders(self.spark, f"{self.folder}/{name}")]
+
+    def commit(self, parts: list[str], schema: StructType, **properties: Any) -> None:
+        super().commit(parts, schema, partitions=self._partition_count(), **properties)
+
+    def _partition_count(self) -> int:
+        return self.properties().get("partitions") or self._first_partition_count
+
+    def _partition(self) -> Column:
+        """Keys are hashed as text, so that an id lands in the same place whatever its integer type."""
+        by_key = bucket(self._partition_count(), *(F.col(name).cast("string") for name in self.key))
+        if self._cluster_by is None:
+            return by_key
+        return F.coalesce(F.expr(f"{self._cluster_by} div {self.CLUSTERS_PER_PARTITION}"), by_key)
+
+    def _parts_of(self, version: Version, partitions: DataFrame) -> list[str]:
+        names = {f"part={number}" for (number,) in partitions.distinct().collect()}
+        return [part for part in version.parts if part.rpartition("/")[2] in names]

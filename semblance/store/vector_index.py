@@ -7,33 +7,35 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semblance.functions.arrow import to_lists, to_matrix
 from semblance.functions.vectors import is_sound
 from semblance.layout import DIMENSION
 from semblance.neighbors.cells import Cells
-from semblance.neighbors.clustering import fit_cells, nearest_cell
+from semblance.neighbors.clustering import CENTRES_SCHEMA, SEARCH_TOLERANCE, Centres, fit_centres
 from semblance.neighbors.join import Probing
-from semblance.operators.changes import DECISION_ORDER, decisions, diff_snapshots, undecided
+from semblance.neighbors.probes import Probes, assign_cells
+from semblance.operators.changes import DECISION_ORDER, decisions, undecided
+from semblance.operators.joins import broadcast_if_few
 from semblance.operators.ranking import number_rows
 from semblance.scratch import materialize
-from semblance.sources.tables import KeyedTable, Part
+from semblance.sources.tables import KeyedTable, Table
 from semblance.store.vector_table import VectorTable
 
-# How far an approximate search looks; see Probing.
+# How far a search by distance looks; see Probing.
 DEFAULT_REACH = 0.45
 
+# The cells of a small index hold so few vectors that a search by probes needs at least this many.
+MIN_PROBES = 8
+
 # A rebuild fits until at most this share of the vectors would still change cells.
 _REBUILD_TOLERANCE = 0.06
 
 # centre_id is the nearest centre, and null for a deleted id. cell_id differs from it only in the
 # extra cells that a centre with too many vectors overflows into.
 _ROWS = "image_id bigint, embedding array<float>, last_version bigint, last_step int, centre_id int, cell_id int"
-_CENTRES = "number int, centre array<double>"
 
 
 @dataclass(frozen=True)
@@ -43,17 +45,20 @@ class Snapshot:
     version: int
     model_version: int | None
     vectors: DataFrame
-    centres: DataFrame
-    dimension: int
+    centres: Centres
+
+    def probes(self, count: int | None = None) -> Probes:
+        """Have a search visit so many cells per query, by default the square root of their number."""
+        if count is not None and count < 1:
+            raise ValueError("a search has to probe at least one cell")
+        return Probes(self.centres, count or max(MIN_PROBES, cell_count(self.centres.count)))
 
-    def cells(self) -> Cells:
-        """The centres. An index that was never fitted has a single cell."""
-        stored = self.centres.toArrow().sort_by("number")
-        return Cells(to_matrix(stored["centre"], np.float64) if len(stored) else np.zeros((1, self.dimension)))
+    def probing(self, reach: float = DEFAULT_REACH) -> Probing | None:
+        """Have a search visit all cells within a ``reach``, of which 1 is exact.
 
-    def probing(self, reach: float = DEFAULT_REACH) -> Probing:
-        """What the search operators need to use the cells of ``vectors``. A ``reach`` of 1 is exact."""
-        return Probing(self.cells(), reach)
+        That needs the centres in every task. If they are too many, this is None: an exact search of its own.
+        """
+        return self.centres.cells and Probing(self.centres.cells, reach)
 
 
 class VectorIndex:
@@ -66,13 +71,15 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.storage = KeyedTable(spark, folder, ["image_id"], cluster_by="centre_id")
+        self.quarantine = Table(spark, f"{folder}/quarantine")
+        self._centres = Table(spark, f"{folder}/centres")
 
     def create(
-        self, vectors: DataFrame, dimension: int = DIMENSION, seed: int = 42, tolerance: float | None = None
+        self, vectors: DataFrame, dimension: int = DIMENSION, seed: int = 42, tolerance: float = SEARCH_TOLERANCE
     ) -> None:
         """Build an index of these sound vectors, unless one exists. Further columns are kept for filters.
 
-        See ``fit_cells`` for the ``tolerance``.
+        See ``fit_centres`` for the ``tolerance``.
         """
         if self.storage.latest() is None:
             self._build(vectors, tolerance, key="image_id", dimension=dimension, seed=seed)
@@ -85,39 +92,40 @@ class VectorIndex:
     def snapshot(self, number: int | None = None) -> Snapshot:
         """Open the latest version, or an earlier one."""
         version = self.storage.version(number)
-        centres = [Part(*part) for part in version.properties.get("centres", [])]
-        return Snapshot(
-            version.number,
-            version.properties.get("model_version"),
-            self.storage.read(version).where(F.col("centre_id").isNotNull()).drop("last_step"),
-            self.storage.scan(centres, StructType.fromDDL(_CENTRES)),
-            version.properties["dimension"],
-        )
+        known = version.properties
+        if "centres" in known:
+            table = self._centres.scan(known["centres"], StructType.fromDDL(CENTRES_SCHEMA))
+            centres = Centres(table, known["centre_count"], known["dimension"])
+        else:
+            centres = _single_cell(self.spark, known["dimension"])
+        vectors = self.storage.read(version).where(F.col("centre_id").isNotNull()).drop("last_step")
+        return Snapshot(version.number, known.get("model_version"), vectors, centres)
 
     def sync(self) -> None:
-        """Catch up with the source table, and return once that is done.
+        """Catch up with the source table's sound vectors, and return once that is done.
 
-        Only the differences are written, and unless the table was replaced only they are read. The
-        cells are refitted instead if they were fitted to another model's vectors, or to less than a
-        quarter of what the table now holds.
+        Unsound ones go to the table ``quarantine``, and take their id's earlier vector out of the index.
+        Only what the table has changed since the last sync is carried over, into the existing cells;
+        call ``rebuild`` when it has outgrown them. Cells are fitted here only if there are none yet
+        for the model that made the vectors.
         """
         known = self.storage.version().properties
         if "source" not in known:
             raise ValueError(f"the index at {self.storage.folder} follows no table")
         source = VectorTable(self.spark, known["source"])
-        current = source.storage.latest()
+        current, is_usable = source.storage.latest(), is_sound("embedding", known["dimension"])
         if known.get("source_version") == current.number:
             return
-        vectors = source.read(current).drop("last_version")
         synced = {"source_version": current.number, "model_version": current.properties["model_version"]}
-        fitted = known.get("fitted_rows", 0) if known.get("model_version") == synced["model_version"] else 0
-        if not fitted or 4 * fitted < vectors.count():
-            self._build(vectors, dimension=known["dimension"], seed=known["seed"], **synced)
-            return
-        changes = source.changes_between(source.storage.version(known["source_version"]), current)
-        if changes is None:
-            changes = diff_snapshots(self.snapshot().vectors, vectors)
-        self.apply_changes(changes.withColumn("commit_version", F.lit(current.number)), **synced)
+        if known.get("fitted_rows") and known["model_version"] == synced["model_version"]:
+            changes = materialize(source.changes_between(source.storage.version(known["source_version"]), current))
+            offered = changes.where(F.col("change_type").isin("insert", "update_postimage"))
+            self._set_aside(offered.where(~is_usable), current.number)
+            self.apply_changes(changes.withColumn("commit_version", F.lit(current.number)), **synced)
+        else:
+            offered = source.read(current).drop("last_version")
+            self._set_aside(offered.where(~is_usable), current.number)
+            self._build(offered.where(is_usable), dimension=known["dimension"], seed=known["seed"], **synced)
 
     def apply_changes(self, feed: DataFrame, **properties) -> None:
         """Merge a change feed into the existing cells. Late and repeated changes do no harm.
@@ -126,35 +134,35 @@ class VectorIndex:
         the index has columns for filters, the feed needs them too.
         """
         snapshot = self.snapshot()
-        sound = F.when(is_sound("embedding", snapshot.dimension), F.col("embedding"))
+        sound = F.when(is_sound("embedding", snapshot.centres.dimension), F.col("embedding"))
         filters = snapshot.vectors.drop(*StructType.fromDDL(_ROWS).names).columns
         decided = decisions(feed, carry=filters).withColumn("embedding", sound)
-        self.storage.merge(self._assign(decided, snapshot.cells()), DECISION_ORDER, **properties)
+        self.storage.merge(_assign(decided, snapshot.centres), DECISION_ORDER, **properties)
 
     def rebuild(self) -> None:
         """Fit new cells to the current contents, none holding more than three times ``cell_count`` vectors."""
         version = self.storage.version()
-        contents = materialize(self.storage.read(version))
+        contents = self.storage.read(version)
         live = contents.where(F.col("centre_id").isNotNull())
         rows = live.count()
         # Overflow adds at most two thirds of cell_count, which keeps the total within twice that.
-        cells = _fit(live, rows, 4 * cell_count(rows) // 3, _REBUILD_TOLERANCE, version.properties)
-        assigned = materialize(self._assign(contents, cells))
-        self._switch_to(_overflow(assigned, len(cells), 3 * cell_count(rows)), cells, fitted_rows=rows)
+        centres = _fit(live, rows, 4 * cell_count(rows) // 3, _REBUILD_TOLERANCE, version.properties)
+        assigned = materialize(_assign(contents, centres))
+        self._switch_to(_overflow(assigned, centres.count, 3 * cell_count(rows)), centres, fitted_rows=rows)
 
-    def _build(self, vectors: DataFrame, tolerance: float | None = None, **properties) -> None:
+    def _build(self, vectors: DataFrame, tolerance: float = SEARCH_TOLERANCE, **properties) -> None:
         rows = vectors.count()
-        cells = _fit(vectors, rows, cell_count(rows), tolerance, properties)
-        self._switch_to(self._assign(undecided(vectors), cells), cells, fitted_rows=rows, **properties)
+        centres = _fit(vectors, rows, cell_count(rows), tolerance, properties)
+        self._switch_to(_assign(undecided(vectors), centres), centres, fitted_rows=rows, **properties)
 
-    def _assign(self, rows: DataFrame, cells: Cells) -> DataFrame:
-        assigned = rows.withColumn("centre_id", nearest_cell(self.spark, cells, "embedding"))
-        return assigned.withColumn("cell_id", F.col("centre_id"))
+    def _switch_to(self, rows: DataFrame, centres: Centres, **properties) -> None:
+        self.storage.replace(rows, centres=self._centres.stage(centres.table), centre_count=centres.count, **properties)
 
-    def _switch_to(self, rows: DataFrame, cells: Cells, **properties) -> None:
-        centres = pa.table({"number": np.arange(len(cells), dtype=np.int32), "centre": to_lists(cells.centres)})
-        stored = self.storage.stage(self.spark.createDataFrame(centres).coalesce(1))
-        self.storage.replace(rows, centres=[stored], **properties)
+    def _set_aside(self, unsound: DataFrame, source_version: int) -> None:
+        """Quarantine rows, unless an earlier attempt at the same sync did."""
+        if self.quarantine.properties().get("source_version") != source_version:
+            rows = unsound.select("image_id", "embedding", F.lit(source_version).alias("source_version"))
+            self.quarantine.append(rows, source_version=source_version)
 
 
 def cell_count(rows: int) -> int:
@@ -162,10 +170,20 @@ def cell_count(rows: int) -> int:
     return math.isqrt(rows - 1) + 1 if rows else 0
 
 
-def _fit(vectors: DataFrame, rows: int, count: int, tolerance: float | None, properties: dict) -> Cells:
+def _single_cell(spark: SparkSession, dimension: int) -> Centres:
+    return Centres.of(spark, Cells(np.zeros((1, dimension))))
+
+
+def _fit(vectors: DataFrame, rows: int, count: int, tolerance: float, properties: dict) -> Centres:
     if not rows:
-        return Cells(np.zeros((1, properties["dimension"])))
-    return fit_cells(vectors.select(F.col("embedding").alias("vector")), rows, count, properties["seed"], tolerance)
+        return _single_cell(vectors.sparkSession, properties["dimension"])
+    points, shape = vectors.select(F.col("embedding").alias("vector")), (rows, properties["dimension"])
+    return fit_centres(points, shape, count, properties["seed"], assign_cells, tolerance)
+
+
+def _assign(rows: DataFrame, centres: Centres) -> DataFrame:
+    assigned = assign_cells(rows.withColumnRenamed("embedding", "vector"), centres, "centre_id")
+    return assigned.withColumnRenamed("vector", "embedding").withColumn("cell_id", F.col("centre_id"))
 
 
 def _overflow(rows: DataFrame, centres: int, capacity: int) -> DataFrame:
@@ -190,6 +208,6 @@ def _overflow(rows: DataFrame, centres: int, capacity: int) -> DataFrame:
     pieces = placed.select("piece").distinct().withColumn("is_extra", centre.eqNullSafe(F.lag(centre).over(in_order)))
     extra_id = centres - 1 + F.count_if("is_extra").over(in_order)
     cell_id = F.when(F.col("is_extra"), extra_id).otherwise(centre).cast("int")
-    cell_ids = pieces.select("piece", cell_id.alias("cell_id"))
-    moved = rows.where(is_crowded).drop("cell_id").join(placed.join(F.broadcast(cell_ids), "piece"), "image_id")
+    cell_ids = broadcast_if_few(pieces.select("piece", cell_id.alias("cell_id")), centres, 64)
+    moved = rows.where(is_crowded).drop("cell_id").join(placed.join(cell_ids, "piece"), "image_id")
     return rows.where(~is_crowded).unionByName(moved.drop("piece"))

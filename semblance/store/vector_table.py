@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, FloatType, IntegerType, LongType, StructField, StructType
 
 from semblance.layout import DIMENSION
-from semblance.operators.changes import DECISION_ORDER, decisions, undecided
+from semblance.operators.changes import DECISION_ORDER, decisions, diff_snapshots, undecided
 from semblance.operators.validation import validate_vectors
 from semblance.scratch import materialize
 from semblance.sources.tables import KeyedTable, Version
@@ -47,11 +47,10 @@ class VectorTable:
         """``image_id``, ``embedding`` and the ``last_version`` of the feed that set it, if one did."""
         return self.storage.read(version).where("NOT deleted").select("image_id", "embedding", "last_version")
 
-    def changes_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """``image_id``, ``embedding`` and ``change_type`` of what changed, if that can be read off the last writes."""
-        merged = self.storage.merged_between(earlier, later)
-        kind = F.when(F.col("deleted"), "delete").otherwise("update_postimage").alias("change_type")
-        return None if merged is None else merged.select("image_id", "embedding", kind)
+    def changes_between(self, earlier: Version, later: Version) -> DataFrame:
+        """The ``diff_snapshots`` of two versions. Only the partitions that were written in between are read."""
+        old, new = self.storage.rewritten(earlier, later), self.storage.rewritten(later, earlier)
+        return diff_snapshots(old.where("NOT deleted"), new.where("NOT deleted"))
 
     def replace(self, vectors: DataFrame, model_version: int | None = None, allow_unsound: bool = False) -> None:
         """Replace all rows, or raise ``InvalidVectors``.
@@ -61,9 +60,9 @@ class VectorTable:
         """
         shape, length = Observation(), F.array_size("embedding")
         measures = F.count("*").alias("vectors"), F.min(length).alias("min_length"), F.max(length).alias("max_length")
-        part = self.storage.stage(_stored_form(undecided(vectors), F.lit(False)).observe(shape, *measures))
-        self._validate(self.storage.scan([part], SCHEMA), allow_unsound)
-        self.storage.commit([part], SCHEMA, model_version=model_version)
+        parts = self.storage.stage(_stored_form(undecided(vectors), F.lit(False)).observe(shape, *measures))
+        self._validate(self.storage.scan(parts, SCHEMA), allow_unsound)
+        self.storage.commit(parts, SCHEMA, model_version=model_version)
         logger.info("replaced %s: %s", self.storage.folder, shape.get)
 
     def put(self, vectors: DataFrame) -> None:

@@ -4,7 +4,8 @@ import hashlib
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from semblance.layout import DIMENSION
 from semblance.scratch import new_folder
@@ -63,8 +64,9 @@ class Workspace:
         table.create(dimension)
         return table
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        """Keep rows that someone should look at, such as rejected input, as a table, and log their number."""
-        table = self.table(name)
-        table.replace(rows)
-        logger.info("%s: %d rows in %s", name, table.version().parts[0].rows, table.folder)
+    def report(self, name: str, rows: DataFrame) -> int:
+        """Keep rows that someone should look at, such as rejected input, as a table. Logs and returns their number."""
+        table, counted = self.table(name), Observation()
+        table.replace(rows.observe(counted, F.count("*").alias("rows")))
+        logger.info("%s: %d rows in %s", name, counted.get["rows"], table.folder)
+        return counted.get["rows"]

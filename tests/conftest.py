@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from semblance.session import build_session
+from semblance.neighbors import join
+from semblance.operators import joins
+from semblance.session import build_session, temporary_settings
 from semblance.store.workspace import Workspace
 from tests.awkward import write_awkward_dataset
 from tests.brute_force import Catalogue
@@ -12,6 +14,7 @@ from tests.brute_force import Catalogue
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.01", help="the folder below TEST_DATA_DIR that the jobs are tested on")
     parser.addoption("--awkward-seed", type=int, default=7, help="the seed that the awkward dataset is drawn from")
+    parser.addoption("--large-plans", action="store_true", help="run every test with the plans for large tables")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +60,21 @@ def either(request) -> Catalogue:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def large_plans(spark, monkeypatch):
+    """Broadcast nothing that grows with the data, as on a large table."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(join, "DEFAULT_LIMITS", join.Limits(0, 0, block_bytes=20_000, cell_rows=10))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(autouse=True)
+def chosen_plans(request):
+    if request.config.getoption("--large-plans"):
+        request.getfixturevalue("large_plans")
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "work space"))

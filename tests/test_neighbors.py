@@ -6,12 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from semblance.neighbors import block
+from semblance.functions.arrow import to_matrix
+from semblance.neighbors import block, clustering
 from semblance.neighbors.block import Block, Matches
 from semblance.neighbors.cells import Cells
-from semblance.neighbors.clustering import cluster_points, fit_cells, in_spatial_order, nearest_cell
-from semblance.neighbors.join import Limits, Probing, nearest_neighbors
+from semblance.neighbors.clustering import cluster_points, fit_centres, in_spatial_order, nearest_cell
+from semblance.neighbors.join import Limits, Probing, nearest_neighbors, rank_neighbors
 from semblance.neighbors.metrics import Cosine, Euclidean
+from semblance.neighbors.probes import Probes, assign_cells, find_neighbors
 from semblance.neighbors.sketch import Sketch
 from semblance.neighbors.tiles import Placement
 from tests import brute_force
@@ -75,10 +77,10 @@ def test_cosine_search_ignores_scale_and_never_joins_all_pairs(spark, plan):
     assert not any(node in final_plan(found) for node in ("Cartesian", "NestedLoop"))
 
 
-@pytest.mark.parametrize("plan", ["broadcast corpus", "shuffle"])
+@pytest.mark.parametrize("plan", PLANS)
 def test_a_short_reach_still_fills_the_lists_within_its_factor(spark, vectors, plan):
     corpus = vector_frame(spark, vectors).toDF("neighbor_id", "vector")
-    cells = fit_cells(corpus, len(vectors), 40, seed=0)
+    cells = fit_centres(corpus, (len(vectors), 6), 40, 0, assign_cells).cells
     queries = corpus.selectExpr("neighbor_id AS image_id", "vector", "25 AS k")
     indexed = corpus.withColumn("cell", nearest_cell(spark, cells, "vector"))
     lists = as_lists(nearest_neighbors(queries, indexed, probing=Probing(cells, 0.25), limits=PLANS[plan]))
@@ -86,6 +88,30 @@ def test_a_short_reach_still_fills_the_lists_within_its_factor(spark, vectors, p
         assert len(lists[image_id]) == 25 and lists[image_id][-1][0] <= 4 * exact[-1][0]
 
 
+@pytest.mark.parametrize("as_rows", [False, True])
+def test_lists_that_the_probed_cells_do_not_fill_are_widened(spark, as_rows):
+    corpus = vector_frame(spark, {number: [number**2] for number in range(40)}).toDF("neighbor_id", "vector")
+    centres = fit_centres(corpus, (40, 1), 10, 0, assign_cells)
+    queries = spark.createDataFrame([(k, [0.0], k) for k in (1, 30, 50)], "number int, vector array<float>, k int")
+    found = find_neighbors(queries, assign_cells(corpus, centres, "cell"), Probes(centres, 1), as_rows=as_rows)
+    expected = [(k, rank + 1, rank, float(rank**2)) for k in (1, 30, 50) for rank in range(min(k, 40))]
+    assert_same_rows(found if as_rows else rank_neighbors(found), expected)
+
+
+def test_more_results_than_candidates_come_back_as_rows_that_no_list_held(spark, vectors):
+    corpus, asked = vector_frame(spark, vectors).toDF("neighbor_id", "vector"), [1.0] * 6
+    queries = spark.createDataFrame([(k, asked, k) for k in (2, 2**31 - 1)], "number int, vector array<float>, k int")
+    found = nearest_neighbors(queries, corpus, limits=PLANS["shuffle"], as_rows=True)
+    expected = brute_force.nearest({2: asked}, vectors, 2) | brute_force.nearest({2**31 - 1: asked}, vectors, 600)
+    assert_same_rows(found, brute_force.ranked(expected))
+    assert "collect_list" not in final_plan(found)
+
+
+def test_rows_of_unequal_length_make_no_matrix():
+    with pytest.raises(ValueError, match="equally long"):
+        to_matrix(pa.array([[1.0], [2.0, 3.0, 4.0]]))
+
+
 def test_an_empty_side_gives_empty_lists(spark):
     one = vector_frame(spark, {1: [1.0]})
     queries, corpus = one.selectExpr("image_id", "embedding AS vector", "3 AS k"), one.toDF("neighbor_id", "vector")
@@ -204,6 +230,25 @@ def test_outliers_leave_no_cell_empty():
 def test_centres_settle_on_the_whole_table_whatever_its_partitioning(spark):
     matrix = np.random.default_rng(5).normal(size=(3000, 4)).astype("f4")
     table = vector_frame(spark, dict(enumerate(matrix))).selectExpr("embedding AS vector").checkpoint()
-    fitted = [fit_cells(table.repartition(parts), 3000, 4, seed=1, tolerance=0.02).nearest(matrix) for parts in (1, 7)]
+    fits = [fit_centres(table.repartition(parts), matrix.shape, 4, 1, assign_cells, tolerance=0.02) for parts in (1, 7)]
+    fitted = [centres.cells.nearest(matrix) for centres in fits]
     assert (fitted[0] == fitted[1]).all()
     assert brute_force.share_nearest_own_mean(fitted[0], matrix.astype("f8")) >= 0.98
+
+
+def test_rows_outside_the_sample_move_the_centres_of_a_default_fit(spark):
+    table = spark.range(5000).selectExpr("array(float(id * id)) AS vector")
+    centres = fit_centres(table, (5000, 1), 1, 0, assign_cells)
+    assert centres.cells.centres[0, 0] == pytest.approx(np.mean(np.arange(5000) ** 2))
+
+
+def test_more_cells_than_a_sample_or_a_broadcast_holds(spark, monkeypatch, caplog):
+    monkeypatch.setattr(clustering, "_SAMPLE_BYTES", 10 * 4 * 2)
+    monkeypatch.setattr(clustering, "CENTRE_BYTES", 10 * 8 * 2)
+    matrix = np.random.default_rng(10).normal(size=(2000, 2)).astype("f4")
+    table = vector_frame(spark, dict(enumerate(matrix))).toDF("image_id", "vector").checkpoint()
+    centres = fit_centres(table, matrix.shape, 60, 0, assign_cells, tolerance=0, max_passes=1)
+    assert centres.cells is None and "have not settled" in caplog.text
+    stored = np.array([centre for _, centre in sorted(keyed(centres.table).items())])
+    home = keyed(assign_cells(table, centres, "cell").drop("vector"))
+    assert home == dict(enumerate(Cells(stored).nearest(matrix))) and len({*home.values()}) == 60

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from semblance.neighbors.join import Limits, nearest_neighbors
+from semblance.neighbors.scan import ScannedCorpus
 from semblance.neighbors.tiles import TiledCorpus
 from semblance.operators import joins
+from semblance.operators.recommend import probed_lists
 from semblance.operators.search import as_corpus
 from semblance.plans import images, models, recommendations, sampling, searches, vectors
 from semblance.session import temporary_settings
@@ -67,22 +69,23 @@ def test_a_lookup_deals_a_hot_key_over_the_tasks(spark, monkeypatch, hot_key):
     assert max(Counter(row[3] for row in found).values()) < 2000
 
 
-def test_a_patched_table_is_read_without_a_shuffle(spark, workspace):
+def test_a_merged_table_is_read_by_a_plain_scan(spark, workspace, large_plans):
     table = workspace.keyed_table("numbers", ["id"])
     for count in (1000, 10, 5):
         table.merge(spark.range(count))
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Exchange hashpartitioning" not in final_plan(table.read())
+    assert not re.search("Exchange|Join", final_plan(table.read()))
 
 
-def test_a_search_reads_only_the_cells_it_visits(spark, workspace):
+@pytest.mark.parametrize("corpus, limits", [(TiledCorpus, Limits(0, 0)), (ScannedCorpus, Limits())])
+def test_a_search_reads_only_the_cells_it_visits(spark, workspace, monkeypatch, corpus, limits):
     matrix = np.random.default_rng(0).normal(size=(900, 2))
     workspace.index().create(vector_frame(spark, dict(enumerate(matrix))), dimension=2)
     snapshot = workspace.index().snapshot()
     query, probing = vector_frame(spark, {0: [0, 0]}).selectExpr("embedding AS vector", "70 AS k"), snapshot.probing(1)
-    scans = []
-    search = TiledCorpus.search
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(TiledCorpus, "search", lambda *given: scans.append(search(*given)) or scans[-1])
-        nearest_neighbors(query, as_corpus(snapshot.vectors, probing), probing=probing, limits=Limits(0, 0))
-    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(centre_id", final_plan(scans[0]))
+    scans, search = [], corpus.search
+    monkeypatch.setattr(corpus, "search", lambda *given: scans.append(search(*given)) or scans[-1])
+    monkeypatch.setattr("semblance.neighbors.join.DEFAULT_LIMITS", limits)
+    nearest_neighbors(query, as_corpus(snapshot.vectors, probing), probing=probing)
+    probed_lists(snapshot.vectors, snapshot.vectors.where("image_id = 42"), snapshot.probes(3))
+    for scan in (scans[0], scans[-1]):
+        assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(centre_id", final_plan(scan))

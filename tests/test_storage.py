@@ -1,6 +1,7 @@
 """Tables, the vector store and loose files."""
 
 import logging
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,7 +18,8 @@ from semblance.operators.pictures import export_png, repair_png
 from semblance.operators.validation import accepted_vectors, rejected_vectors
 from semblance.scratch import new_folder
 from semblance.sources.dataset import Dataset
-from semblance.sources.files import _Folder, read_files, write_files
+from semblance.sources.files import Folder, read_files, write_files
+from semblance.sources.tables import KeyedTable
 from semblance.store.vector_table import InvalidVectors
 from semblance.store.workspace import Workspace
 from tests import brute_force
@@ -54,30 +56,31 @@ def test_a_reader_keeps_its_version(spark, workspace):
 
 
 @pytest.mark.parametrize("base_rows", [1, 20_000])
-def test_patches_are_folded_without_changing_the_rows(spark, workspace, base_rows):
+def test_merges_keep_the_newest_row_of_each_key(spark, workspace, base_rows):
     table = workspace.keyed_table("numbers", ["id"])
-    table.MAX_PARTS = 3
     table.replace(spark.range(0, base_rows, 1, 1).withColumn("age", F.lit(0)))
-    base, expected = table.latest().parts[0], dict.fromkeys(range(base_rows), 0)
+    expected = dict.fromkeys(range(base_rows), 0)
     for step, age in enumerate([3, 1, 4, 2]):
         table.merge(spark.range(step, step + 3, 1, 1).withColumn("age", F.lit(age)), newest_by=["age"])
         expected |= {key: max(age, expected.get(key, 0)) for key in range(step, step + 3)}
     assert keyed(table.read()) == expected
-    assert len(table.latest().parts) <= 3 and (base in table.latest().parts) == (base_rows > 1)
 
 
-def test_appended_parts_are_folded_without_changing_the_rows(spark, workspace):
-    table = workspace.table("numbers")
-    table.MAX_PARTS = 3
-    for start in range(0, 12, 2):
-        table.append(spark.range(start, start + 2, 1, 1))
-    assert sorted(keyed(table.read())) == list(range(12)) and len(table.latest().parts) == 3
+def test_a_small_merge_rewrites_only_its_own_partition(spark, workspace, monkeypatch):
+    monkeypatch.setattr("semblance.sources.tables.task_count", lambda spark: 20)
+    table = workspace.keyed_table("numbers", ["id"])
+    table.replace(spark.range(2000).withColumn("age", F.lit(0)))
+    before = table.latest()
+    table.merge(spark.range(7, 8).withColumn("age", F.lit(1)))
+    after = table.latest()
+    assert len(after.parts) == 20 and len({*after.parts} - {*before.parts}) == 1
+    assert keyed(table.rewritten(after, before))[7] == 1 and table.rewritten(after, before).count() < 200
 
 
 def test_a_named_table_is_found_again_from_storage_alone(spark, workspace):
     workspace.namespace.overwrite_table("numbers", spark.range(3))
     workspace.namespace.overwrite_table("numbers", workspace.namespace.scan_table("numbers").selectExpr("-id AS x"))
-    spark.sql(f"DROP TABLE {workspace.namespace.name}.numbers")
+    spark.sql(f"DROP VIEW {workspace.namespace.name}.numbers")
     found = Workspace(spark, workspace.folder).namespace.scan_table("numbers")
     assert found.columns == ["x"] and sorted(rows(found)) == [(-2,), (-1,), (0,)]
 
@@ -126,7 +129,7 @@ def test_late_and_repeated_changes_do_no_harm(spark, workspace):
     assert contents(index.snapshot().vectors) == {2: [5.0]}
 
 
-def test_a_sync_writes_only_the_differences(spark, workspace, caplog):
+def test_a_sync_carries_over_only_the_differences(spark, workspace, caplog):
     vectors = {image_id: [float(image_id), 1.0] for image_id in range(50)}
     workflow.set_up_store(workspace, dimension=2)
     table, index = workspace.vector_table(), workspace.index()
@@ -143,19 +146,43 @@ def test_a_sync_writes_only_the_differences(spark, workspace, caplog):
     latest = index.storage.latest()
     assert contents(index.snapshot().vectors) == changed and contents(before.vectors) == vectors
     assert latest.number == before.version + 1
-    assert index.storage.scan(latest.parts[-1:], latest.schema).count() == latest.parts[-1].rows == 3
+    assert keyed(index.storage.read().where("last_version IS NOT NULL")).keys() == {7, 8, 99}
 
 
-def test_a_sync_after_merges_needs_no_comparison(spark, workspace, monkeypatch):
+def test_a_sync_after_merges_keeps_the_cells_however_much_the_table_grew(spark, workspace, monkeypatch):
     workflow.set_up_store(workspace, dimension=1)
-    table, index = workspace.vector_table(), workspace.index()
+    table, index, grown = workspace.vector_table(), workspace.index(), {key: [key] for key in range(10, 90)}
     table.replace(vector_frame(spark, {1: [1.0], 2: [2.0], 3: [3.0]}))
     index.sync()
-    table.put(vector_frame(spark, {3: [0.0], 4: [4.0], 5: [5.0]}))
+    table.put(vector_frame(spark, {3: [0.0], 4: [4.0], 5: [5.0]} | grown))
     table.apply_changes(spark.createDataFrame([(1, [1.0], "delete", 1), (5, [5.0], "delete", 1)], FEED))
-    monkeypatch.delattr("semblance.store.vector_index.diff_snapshots")
+    monkeypatch.delattr("semblance.store.vector_index.fit_centres")
     index.sync()
-    assert contents(index.snapshot().vectors) == {2: [2.0], 3: [0.0], 4: [4.0]}
+    assert contents(index.snapshot().vectors) == {2: [2.0], 3: [0.0], 4: [4.0]} | grown
+
+
+def test_the_first_and_later_syncs_quarantine_unsound_vectors(spark, workspace):
+    workflow.set_up_store(workspace, dimension=2)
+    table, index = workspace.vector_table(), workspace.index()
+    first = {1: [1.0, 1.0], 2: [2.0, 2.0], 3: [3.0], 4: [4.0, 4.0, 4.0]}
+    table.replace(vector_frame(spark, first), allow_unsound=True)
+    index.sync()
+    assert contents(index.snapshot().vectors) == {1: [1.0, 1.0], 2: [2.0, 2.0]}
+    feed = [(2, [None, 2.0], "update_postimage", 1), (3, [3.0, 3.0], "update_postimage", 1), (5, [], "insert", 1)]
+    table.apply_changes(spark.createDataFrame(feed, FEED))
+    index.sync()
+    assert contents(index.snapshot().vectors) == {1: [1.0, 1.0], 3: [3.0, 3.0]}
+    assert contents(index.quarantine.read()) == {3: [3.0], 4: [4.0, 4.0, 4.0], 2: [None, 2.0], 5: []}
+
+
+def test_a_vector_that_moves_to_another_partition_leaves_its_old_one(spark, workspace, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "CLUSTERS_PER_PARTITION", 1)
+    index, vectors = workspace.index(), {image_id: [image_id] for image_id in range(100)}
+    index.create(vector_frame(spark, vectors), dimension=1)
+    before = index.storage.latest()
+    index.apply_changes(spark.createDataFrame([(0, [99.0], "update_postimage", 1)], FEED))
+    assert contents(index.snapshot().vectors) == vectors | {0: [99.0]}
+    assert len({*index.storage.latest().parts} & {*before.parts}) == 8
 
 
 def test_changes_bring_their_filter_columns_along(spark, workspace):
@@ -195,12 +222,24 @@ def test_no_path_leads_out_of_its_folder(spark, tmp_path):
     assert keyed(read_files(spark, str(tmp_path / "deep/inside"))) == files
 
 
+def test_a_mounted_folder_is_listed_as_it_is_read(tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number}.png").touch()
+    folder = Folder(tmp_path.as_uri())
+    tracemalloc.start()
+    count = sum(is_file for _, is_file in folder.entries(None, recursive=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 5000 and peak < 50_000
+
+
 def test_remote_storage_is_asked_for_several_files_at_once(tmp_path):
-    folder, paths = _Folder(tmp_path.as_uri()), pa.array([f"{number % 3}/{number}" for number in range(100)])
+    folder, paths = Folder(tmp_path.as_uri()), pa.array([f"{number % 3}/{number}" for number in range(100)])
     # Not a LocalFileSystem, so it counts as remote.
     folder._system, folder._root = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "bucket"
     folder.for_each(folder.write, paths, paths.cast(pa.binary()))
     assert folder.for_each(folder.read, paths) == paths.cast(pa.binary()).to_pylist()
+    assert {path for path, is_file in folder.entries(None, recursive=True) if is_file} == {*paths.to_pylist()}
 
 
 def test_exporting_again_and_repairing_twice_touch_nothing_else(spark, awkward, tmp_path):
