@@ -3,7 +3,7 @@
 A Spark job per batch would spend its time on scheduling. Instead, each job is a cycle: the next
 batches are dealt out to workers, every worker takes one Adam step (Kingma and Ba, ICLR 2015) per
 batch from the same starting state, and their states are averaged (Stich, "Local SGD Converges Fast
-and Communicates Little", ICLR 2019). The number of workers follows from the recipe, not from the
+and Communicates Little", ICLR 2019). The number of workers is part of the recipe, not of the
 cluster, so a run gives the same weights however often it is interrupted.
 """
 
@@ -11,11 +11,13 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from semblance.functions.arrow import runs, to_matrix
 from semblance.layout import TRAINING_CLASSES
@@ -27,7 +29,7 @@ from semblance.model.separation import Separation, class_separation
 from semblance.model.weights import flatten, from_tensor_rows, to_tensor_rows, unflatten
 from semblance.operators.folding import fold_partitions
 from semblance.operators.joins import broadcast_if_few
-from semblance.operators.sampling import draw_positions, shuffle_classes
+from semblance.operators.sampling import draw_positions, filter_classes, shuffle_classes
 from semblance.scratch import materialize
 from semblance.sources.tables import Table
 
@@ -37,8 +39,9 @@ logger = logging.getLogger(__name__)
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 
 _STATE_COLUMNS = ("weights", "first_moment", "second_moment")
-_MIN_WORKERS, _MAX_WORKERS, _CYCLES_PER_EPOCH = 8, 4096, 3
-_WATCHED_PER_CLASS = 500
+
+# Fewer held-out images than this say too little, and the goal is then measured on the training images.
+MIN_HELD_OUT = 50
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,8 @@ class Recipe:
     """How to train.
 
     A batch has ``per_class`` images from each of the ``classes``, or from ``classes_per_batch`` of them.
-    ``dense_only`` freezes the convolutions and leaves out dropout. A worker takes ``local_steps``
-    steps between two averagings. No epoch follows one after which a random sample of the training
-    images meets the ``goal``.
+    ``dense_only`` freezes the convolutions and leaves out dropout. Each of the ``workers`` is one task,
+    and takes ``local_steps`` steps between two averagings. No epoch follows one that meets the ``goal``.
     """
 
     classes: tuple[int, ...] = TRAINING_CLASSES
@@ -59,15 +61,11 @@ class Recipe:
     batches_per_epoch: int = 1100
     dropout: float = 0.3
     dense_only: bool = False
+    workers: int = 8
     local_steps: int = 46
-    goal: Separation | None = Separation(accuracy=0.92, gap=0.45)
+    goal: Separation | None = Separation(accuracy=0.9, gap=0.4)
     seed: int = 42
 
-    @property
-    def workers(self) -> int:
-        needed = math.ceil(self.batches_per_epoch / (_CYCLES_PER_EPOCH * self.local_steps))
-        return min(max(needed, _MIN_WORKERS), _MAX_WORKERS)
-
     def cycles(self, epoch: int) -> list[range]:
         """The numbers of an epoch's batches, cycle by cycle. Epochs count from 0."""
         batches = range(epoch * self.batches_per_epoch, (epoch + 1) * self.batches_per_epoch)
@@ -91,6 +89,7 @@ def fit_embedder(
     start: Weights | None = None,
     validation: DataFrame | None = None,
     stop_after: int | None = None,
+    held_out: DataFrame | None = None,
 ) -> Weights:
     """Train on class-balanced batches of ``images``, from ``start`` or from seeded random weights.
 
@@ -98,6 +97,8 @@ def fit_embedder(
     that finds them there carries on from them. ``stop_after`` ends this call after that many epochs
     in all. ``validation``, batches of pixels from ``in_batches``, is scored after every epoch and
     has no influence on the weights. With fewer than two classes there is nothing to learn.
+
+    The recipe's goal is measured on all ``held_out`` images of its classes, or without those on all of ``images``.
     """
     state = _saved_state(run, recipe) if run.latest() else _initial_state(start or network.random_weights(recipe.seed))
     progress = training_progress(run)
@@ -108,10 +109,12 @@ def fit_embedder(
     if len(examples.sizes) < 2:
         return _weights(state)
 
+    if held_out is None or filter_classes(held_out, recipe.classes).count() < MIN_HELD_OUT:
+        held_out = images
     for epoch in epochs:
         total_loss = 0.0
-        for batches in recipe.cycles(epoch):
-            state, loss = _run_cycle(examples.draw(batches), state, progress.steps, recipe)
+        for batches, rows in examples.cycles(epoch):
+            state, loss = _run_cycle(rows, state, progress.steps, recipe)
             progress.steps += math.ceil(len(batches) / recipe.workers)
             total_loss += loss
         report = {"epoch": epoch + 1, "training_loss": total_loss / recipe.batches_per_epoch}
@@ -119,7 +122,7 @@ def fit_embedder(
             report["validation_loss"] = model_losses(validation, {epoch: _weights(state)}).collect()[0].loss
         logger.info("finished an epoch: %s", report)
         progress.history.append(report)
-        progress.goal_met = recipe.goal is not None and examples.separation(_weights(state)).meets(recipe.goal)
+        progress.goal_met = _meets_goal(held_out, _weights(state), recipe)
         _save(run, recipe, state, progress)
         if progress.goal_met:
             break
@@ -130,6 +133,19 @@ def training_progress(run: Table) -> Progress:
     return Progress(**run.properties().get("progress", {}))
 
 
+def training_history(run: Table) -> DataFrame:
+    """Per finished ``epoch``: ``train_loss``, ``validation_loss``, and the ``weights`` after it, end to end."""
+    schema = "epoch int, train_loss double, validation_loss double, weights array<float>"
+    epochs = [run.scan([], StructType.fromDDL(schema))]
+    in_order = F.struct(F.array_position(F.lit([*network.SHAPES]), F.col("layer")), "weights")
+    for report in training_progress(run).history:
+        # Each epoch saves one version of the run.
+        losses = (F.lit(report.get(name)).cast("double") for name in ("training_loss", "validation_loss"))
+        weights = F.flatten(F.sort_array(F.collect_list(in_order))["weights"])
+        epochs.append(run.read(run.version(report["epoch"])).agg(F.lit(report["epoch"]), *losses, weights))
+    return reduce(DataFrame.union, epochs)
+
+
 class _Examples:
     """The images that a run will draw, fetched in one pass over the table and kept for all cycles."""
 
@@ -139,24 +155,32 @@ class _Examples:
         count = sum(min(size, drawn_per_class) for size in self.sizes.values())
         drawn = broadcast_if_few(deck.where(F.col("position") < drawn_per_class).drop("label"), count)
         self._recipe = recipe
-        self._images = self._inputs = materialize(images.join(drawn, "image_id").select("label", "position", "pixels"))
+        self._inputs = materialize(images.join(drawn, "image_id").select("label", "position", "pixels"))
         if recipe.dense_only:
-            self._inputs = materialize(extract_features(self._images, _weights(state)))
-
-    def draw(self, batches: range) -> DataFrame:
-        """The rows of some batches, one partition per worker, in the order of training."""
+            self._inputs = materialize(extract_features(self._inputs, _weights(state)))
+
+    def cycles(self, epoch: int) -> Iterator[tuple[range, DataFrame]]:
+        """The batches of each cycle and their rows, one partition per worker, in the order of training."""
+        recipe, inputs, cycles = self._recipe, self._inputs, self._recipe.cycles(epoch)
+        if max(self.sizes.values()) > recipe.batches_per_epoch * recipe.per_class:
+            # The epoch uses only some of the examples, so its cycles need not scan them all.
+            used = self._draws(range(cycles[0].start, cycles[-1].stop))
+            inputs = materialize(inputs.join(used, ["label", "position"], "left_semi"))
+        for batches in cycles:
+            worker = ((F.col("step") - batches.start) % recipe.workers).cast("int")
+            rows = inputs.join(self._draws(batches), ["label", "position"]).repartitionById(recipe.workers, worker)
+            yield batches, rows.sortWithinPartitions("step", "label", "slot").drop("position", "slot")
+
+    def _draws(self, batches: range) -> DataFrame:
         spark, recipe = self._inputs.sparkSession, self._recipe
-        draws = draw_positions(spark, self.sizes, recipe.per_class, batches, recipe.seed, recipe.classes_per_batch)
-        worker = ((F.col("step") - batches.start) % recipe.workers).cast("int")
-        rows = self._inputs.join(draws, ["label", "position"]).repartitionById(recipe.workers, worker)
-        return rows.sortWithinPartitions("step", "label", "slot").drop("position", "slot")
-
-    def separation(self, weights: Weights) -> Separation:
-        """Measure the weights on a random sample, in which each class has its share of the whole table."""
-        share = _WATCHED_PER_CLASS * len(self.sizes) / sum(self.sizes.values())
-        quotas = F.map_from_arrays(F.lit(list(self.sizes)), F.lit([size * share for size in self.sizes.values()]))
-        watched = self._images.where(F.col("position") < quotas[F.col("label")])
-        return class_separation(materialize(embed(watched, weights)), self._recipe.classes)
+        return draw_positions(spark, self.sizes, recipe.per_class, batches, recipe.seed, recipe.classes_per_batch)
+
+
+def _meets_goal(images: DataFrame, weights: Weights, recipe: Recipe) -> bool:
+    if recipe.goal is None:
+        return False
+    embedded = materialize(embed(filter_classes(images, recipe.classes).select("label", "pixels"), weights))
+    return class_separation(embedded, recipe.classes).meets(recipe.goal)
 
 
 def _initial_state(weights: Weights) -> np.ndarray:

@@ -68,11 +68,12 @@ def load_deliveries(validated: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def attach_labels(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per entry and block, whose ``records`` pair the i-th picture with the i-th label."""
+    """One row per validated entry and block, whose ``records`` pair the i-th picture with the i-th label."""
     copies = F.ceil(F.count("*") / _ENTRIES_PER_COPY).alias("copies")
     uses = materialize(named_files(entries).groupBy("path").agg(copies))
     file_count, shared_count = uses.selectExpr("count(*)", "count_if(copies > 1)").collect()[0]
-    decoded = read_idx_blocks(_dealt_out(files.join(broadcast_if_few(uses, file_count, _PATH_BYTES), "path")))
+    used = files.join(broadcast_if_few(uses, file_count, _PATH_BYTES), "path")
+    decoded = read_idx_blocks(_dealt_out(used), known_intact=True)
 
     # Salting spreads a file that many entries share over as many tasks as it needs.
     copied = decoded.selectExpr("path", "first_index", "explode(sequence(0, copies - 1)) AS salt", "records")

@@ -47,7 +47,8 @@ def format_results(results: DataFrame, shown: str, files: DataFrame) -> DataFram
     """Add ``path``, ``caption`` and, from a table of files, ``png`` for the train image in column ``shown``."""
     path, caption = picture_path(F.lit("train"), shown), rank_caption(F.col("rank"), shown)
     cards = results.withColumns({"path": path, "caption": caption})
-    return lookup(cards, files.selectExpr("path", "content AS png"), "path", F.length("path") + F.length("png"))
+    train_files = files.where(F.col("path").startswith("images/train/")).selectExpr("path", "content AS png")
+    return lookup(cards, train_files, "path", F.length("path") + F.length("png"))
 
 
 def picture_strips(lists: DataFrame, images: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

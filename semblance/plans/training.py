@@ -20,7 +20,7 @@ from semblance.sources.dataset import Dataset
 from semblance.store.workspace import Workspace
 
 # A step on the last layer alone is so cheap that a whole epoch makes one cycle.
-DENSE_RECIPE = Recipe(dense_only=True, learning_rate=0.005, local_steps=138, goal=Separation(accuracy=0.92, gap=0.0))
+DENSE_RECIPE = Recipe(dense_only=True, learning_rate=0.005, local_steps=138, goal=Separation(accuracy=0.9, gap=0.0))
 RIVAL_RECIPES = {
     "large": Recipe(),
     "small": Recipe(classes=CLASSES[:6], per_class=6, learning_rate=0.001, epochs=10, batches_per_epoch=1000),
@@ -30,8 +30,17 @@ RIVAL_RECIPES = {
 def fit_embedder(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Train the whole network, and embed the test images, which it never learns from, with the saved weights."""
     data = Dataset(spark, data_dir)
-    train, test = data.images("train", spread=True), data.images("test", spread=True)
-    return embed(test, workflow.train(Workspace.scratch(spark, "fit"), train, 1, recipe, validation=test))
+    train, test = data.images("train", spread=True), materialize(data.images("test", spread=True))
+    return embed(test, workflow.train(Workspace.scratch(spark, "fit"), train, 1, recipe, None, test, held_out=test))
+
+
+def training_history(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
+    """Train the whole network, and write each epoch's training loss, test loss and weights as a table."""
+    data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark, "history")
+    test, history = materialize(data.images("test", spread=True)), workspace.table("training_history")
+    workflow.train(workspace, data.images("train", spread=True), 1, recipe, validation=test, held_out=test)
+    history.replace(training.training_history(workflow.training_run(workspace, 1)))
+    return history.read()
 
 
 def fit_dense_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +72,7 @@ def compare_training_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = data.images("train", spread=True), materialize(data.images("test", spread=True))
     batches = materialize(in_batches(test, CLASSES))
     models = [
-        training.fit_embedder(train, workspace.table(name), recipe, validation=batches)
+        training.fit_embedder(train, workspace.table(name), recipe, validation=batches, held_out=test)
         for name, recipe in RIVAL_RECIPES.items()
     ]
     losses = [row.loss for row in sorted(model_losses(batches, dict(enumerate(models))).collect())]

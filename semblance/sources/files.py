@@ -5,10 +5,12 @@ and names that start with an underscore. Those are the files that a check has to
 """
 
 import io
+import os
 import posixpath
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import batched
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from semblance.session import task_count
 from semblance.sources import filesystem
 
+LISTED_AT_ONCE = 10_000
+
 _FAN_OUT_LEVELS = 2
 _REQUESTS_IN_FLIGHT = 16
 _LONGEST_NAME = 255
@@ -41,7 +45,10 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``folder`` and relative ``path`` of every file below a folder. Each subfolder is listed by its own task."""
+    """``folder`` and relative ``path`` of every file below a folder.
+
+    Each subfolder is listed by its own task, which passes the names on in batches as it reads them.
+    """
     location = filesystem.qualify(spark, folder)
 
     def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
@@ -49,7 +56,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             yield batch.filter(batch["is_file"]).cast(_ENTRIES)
             for path in batch.filter(pc.invert(batch["is_file"]))["path"].to_pylist():
-                yield from source.entries(path, recursive).to_batches(max_chunksize=10_000)
+                for entries in batched(source.entries(path, recursive), LISTED_AT_ONCE):
+                    yield pa.record_batch([*zip(*entries)], _ENTRIES)
 
     # Spark would take whatever grows out of a literal row to be tiny, and broadcast it.
     entries = spark.createDataFrame([(None, False)], "path string, is_file boolean")
@@ -142,11 +150,22 @@ class Folder:
     def rename(self, path: str, new_path: str) -> None:
         self._system.move(self._locate(path), self._locate(new_path))
 
-    def entries(self, path: str | None, recursive: bool) -> pa.Table:
-        start = self._root if path is None else self._locate(path)
-        found = self._system.get_file_info(fs.FileSelector(start, allow_not_found=True, recursive=recursive))
-        paths = ["/".join(map(_unescape, info.path[len(self._root) + 1 :].split("/"))) for info in found]
-        return pa.table({"path": paths, "is_file": [info.is_file for info in found]}, _ENTRIES)
+    def entries(self, path: str | None, recursive: bool) -> Iterator[tuple[str, bool]]:
+        """The path of everything in a subfolder, or in the folder itself, and whether it is a file."""
+        for name, is_file in self._names(self._root if path is None else self._locate(path)):
+            entry = _unescape(name) if path is None else f"{path}/{_unescape(name)}"
+            yield entry, is_file
+            if recursive and not is_file:
+                yield from self.entries(entry, recursive)
+
+    def _names(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """A mounted folder is streamed. For other storage PyArrow only offers all names of one folder at once."""
+        if not isinstance(self._system, fs.LocalFileSystem):
+            found = self._system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            yield from ((info.base_name, info.is_file) for info in found)
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as found:
+                yield from ((entry.name, entry.is_file()) for entry in found)
 
     def _locate(self, path: str) -> str:
         return "/".join([self._root, *map(_escape, path.split("/"))])

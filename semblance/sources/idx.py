@@ -9,6 +9,7 @@ import gzip
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -50,12 +51,13 @@ def inspect_idx(files: DataFrame) -> DataFrame:
     return _scan(files, lambda opener: [(_inspect(opener), 0)], _HEADER_SCHEMA)
 
 
-def read_idx_blocks(files: DataFrame) -> DataFrame:
+def read_idx_blocks(files: DataFrame, known_intact: bool = False) -> DataFrame:
     """Blocks of the ``records`` of each intact file, with its header's columns and the block's ``first_index``.
 
     A block has ``BLOCK_RECORDS`` records unless it is the file's last or they would take up megabytes.
+    A file is inflated twice, first to check it, unless ``inspect_idx`` has shown all to be ``known_intact``.
     """
-    return _scan(files, _blocks, pa.unify_schemas([_HEADER_SCHEMA, _BLOCK_SCHEMA]))
+    return _scan(files, partial(_blocks, known_intact=known_intact), pa.unify_schemas([_HEADER_SCHEMA, _BLOCK_SCHEMA]))
 
 
 def read_idx(files: DataFrame) -> DataFrame:
@@ -118,8 +120,8 @@ def _inspect(opener: Callable[[], BinaryIO]) -> _Header:
     return header if header.fault or size == header.record_count * header.record_bytes else _Header(fault="wrong_size")
 
 
-def _blocks(opener: Callable[[], BinaryIO]) -> Iterator[tuple[tuple, int]]:
-    if _inspect(opener).fault:
+def _blocks(opener: Callable[[], BinaryIO], known_intact: bool) -> Iterator[tuple[tuple, int]]:
+    if not known_intact and _inspect(opener).fault:
         return
     with opener() as raw, gzip.open(raw) as stream:
         header = _read_header(stream)

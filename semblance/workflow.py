@@ -28,7 +28,8 @@ from semblance.operators.recommend import recommend_for_bodies
 from semblance.scratch import materialize
 from semblance.sources import filesystem
 from semblance.sources.dataset import all_splits
-from semblance.sources.files import find_files
+from semblance.sources.files import find_files, list_files
+from semblance.sources.tables import Table
 from semblance.store.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -87,13 +88,25 @@ def prepare_images(workspace: Workspace, manifest: DataFrame, landing: str) -> N
     for split in SPLITS:
         namespace.overwrite_table(f"{split}_pixels", unpack_pixels(images.where(F.col("split") == split).drop("split")))
     export_png(images, workspace.pictures)
+    verify_images(workspace, dict(images.groupBy("split").count().collect()))
 
-    stored = all_splits(lambda split: namespace.scan_table(f"{split}_pixels").select("image_id"))
-    pictures = find_files(stored.select(picture_path("split", "image_id").alias("path")), workspace.pictures)
-    for counts in split_counts(stored, pictures).collect():
-        logger.info("prepared %s: %d rows, %d files", *counts)
-        if counts.file_count != counts.row_count:
-            raise RuntimeError(f"pictures are missing from {workspace.pictures}: {counts}")
+
+def verify_images(workspace: Workspace, loaded: Mapping[str, int]) -> None:
+    """Raise unless each split's table and picture folder hold as many rows and files as were ``loaded``.
+
+    Files that belong to no row are listed in the table ``surplus_pictures``, for someone to remove.
+    """
+    stored = all_splits(lambda split: workspace.namespace.scan_table(f"{split}_pixels").select("image_id"))
+    files = materialize(list_files(workspace.spark, workspace.pictures).select("path"))
+    surplus = files.join(stored.select(picture_path("split", "image_id").alias("path")), "path", "left_anti")
+    if count := workspace.report("surplus_pictures", surplus):
+        raise RuntimeError(f"{count} files in {workspace.pictures} belong to no image")
+    for split, rows, pictures in split_counts(stored, files).collect():
+        logger.info("prepared %s: %d rows, %d files", split, rows, pictures)
+        if rows != loaded.get(split, 0):
+            raise RuntimeError(f"{loaded.get(split, 0)} {split} images were loaded, but {rows} rows are stored")
+        if pictures != rows:
+            raise RuntimeError(f"pictures are missing from {workspace.pictures}: {pictures} for {rows} {split} rows")
 
 
 def prepared_images(workspace: Workspace, split: str) -> DataFrame:
@@ -124,6 +137,11 @@ def publish(
     workspace.index().sync()
 
 
+def training_run(workspace: Workspace, version: int) -> Table:
+    """Where ``train`` keeps a model version's state after each epoch."""
+    return workspace.table(f"training_run_{version}")
+
+
 def train(
     workspace: Workspace,
     images: DataFrame,
@@ -131,10 +149,14 @@ def train(
     recipe: Recipe = Recipe(),
     start: Weights | None = None,
     validation: DataFrame | None = None,
+    held_out: DataFrame | None = None,
 ) -> Weights:
-    """Train a model version, or finish training it, add it to the weights table and return it as stored there."""
+    """Train a model version, or finish training it, add it to the weights table and return it as stored there.
+
+    ``validation`` images are scored after each epoch. ``held_out`` ones are those that have to meet the goal.
+    """
     batches = None if validation is None else materialize(in_batches(validation, CLASSES))
-    weights = fit_embedder(images, workspace.table(f"training_run_{version}"), recipe, start, batches)
+    weights = fit_embedder(images, training_run(workspace, version), recipe, start, batches, held_out=held_out)
     stored = workspace.table(WEIGHTS)
     if stored.properties().get("model_version") != version:
         stored.append(weights_table(workspace.spark, weights, version), model_version=version)

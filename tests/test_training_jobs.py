@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from semblance.model.embedding import embed
+from semblance.model.weights import unflatten
 from semblance.plans import releases, training
+from semblance.sources.dataset import Dataset
 from tests import brute_force
 from tests.helpers import keyed
 
@@ -26,6 +29,17 @@ def test_trained_network_separates_unseen_images(spark, catalogue):
     assert_separates(checked_vectors(keyed(training.fit_embedder(spark, catalogue.folder)), labels), labels)
 
 
+def test_each_epoch_of_the_history_has_the_test_loss_of_its_own_weights(spark, catalogue):
+    history, labels = keyed(training.training_history(spark, catalogue.folder)), catalogue.labels("test")
+    images = Dataset(spark, catalogue.folder).images("test")
+    assert sorted(history) == [*range(1, len(history) + 1)]
+    for _, (train_loss, validation_loss, weights) in sorted(history.items()):
+        vectors = checked_vectors(keyed(embed(images, unflatten(np.float32(weights)))), labels)
+        assert len(weights) == 232_320 and 0 < train_loss < 3.6
+        assert validation_loss == pytest.approx(brute_force.mean_loss(vectors, labels), rel=1e-6)
+    assert_separates(vectors, labels)
+
+
 def test_last_layer_alone_separates_the_classes(spark, catalogue):
     labels = catalogue.labels("train")
     vectors = checked_vectors(keyed(training.fit_dense_layer(spark, catalogue.folder)), labels)

@@ -1,5 +1,6 @@
 """Stages, publishing and training, where something goes wrong or is done twice."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,8 +11,10 @@ from semblance import workflow
 from semblance.model import training
 from semblance.model.embedding import embed
 from semblance.model.network import random_weights
-from semblance.model.separation import class_separation
-from semblance.model.training import Recipe, fit_embedder, training_progress
+from semblance.model.separation import Separation, class_separation
+from semblance.model.training import Recipe, fit_embedder, training_history, training_progress
+from semblance.model.weights import flatten
+from semblance.sources import filesystem
 from semblance.sources.dataset import Dataset
 from semblance.sources.files import read_files
 from tests import brute_force
@@ -39,7 +42,7 @@ def test_a_failed_stage_holds_up_later_ones_and_finished_ones_are_skipped(worksp
     assert workflow.run_stages(workspace, stages, run="next") == ["a", "b", "c"]
 
 
-def test_preparation_notices_missing_pictures_and_can_be_repeated(spark, awkward, workspace, monkeypatch):
+def test_preparation_notices_what_is_missing_or_surplus_and_can_be_repeated(spark, awkward, workspace, monkeypatch):
     data = Dataset(spark, awkward.folder)
     deliveries = data.table("idx_manifest"), data.unpack("idx_files", workspace.path("landing"))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="pictures are missing"):
@@ -53,6 +56,14 @@ def test_preparation_notices_missing_pictures_and_can_be_repeated(spark, awkward
     assert sum(workflow.prepared_images(workspace, split).count() for split in ("train", "test")) == len(delivered)
     assert workspace.table("rejected_deliveries").read().count() == sum(verdict[2] != "ok" for verdict in verdicts)
 
+    loaded = Counter(split for split, _ in delivered)
+    with pytest.raises(RuntimeError, match="rows are stored"):
+        workflow.verify_images(workspace, loaded + Counter(["train"]))
+    filesystem.write_bytes(spark, f"{workspace.pictures}/images/test/123456789.png", b"")
+    with pytest.raises(RuntimeError, match="belong to no image"):
+        workflow.verify_images(workspace, loaded)
+    assert "images/test/123456789.png" in keyed(workspace.table("surplus_pictures").read())
+
 
 def test_the_index_serves_the_old_vectors_until_it_is_synced(spark, workspace, images):
     workflow.set_up_store(workspace)
@@ -95,10 +106,25 @@ def test_frozen_tensors_stay_exactly_as_they_were(workspace, images):
         fit_embedder(images, run, SHORT, start)
 
 
-def test_cycles_cover_every_batch_once_and_workers_grow_with_the_epoch():
-    recipe = Recipe()
+@pytest.mark.parametrize("workers", [1, 8, 500])
+def test_cycles_cover_every_batch_once(workers):
+    recipe = Recipe(workers=workers)
     assert [batch for epoch in range(2) for cycle in recipe.cycles(epoch) for batch in cycle] == list(range(2200))
-    assert Recipe(batches_per_epoch=100_000).workers > 50 * recipe.workers
+
+
+def test_training_goes_on_while_only_the_training_images_meet_the_goal(spark, workspace):
+    # Made up for the test: two plain patterns, which the held-out labels have nothing to do with.
+    pixels = "transform(sequence(0, 783), place -> smallint(if(place % (2 + id % 2 * 5) = 0, 255, 0))) AS pixels"
+    train, held_out = (
+        spark.range(0, 80, 1, 2).selectExpr("id AS image_id", f"int(2 + {label} % 2) AS label", pixels)
+        for label in ("id", "id div 2")
+    )
+    recipe = replace(SHORT, epochs=2, workers=2, goal=Separation(accuracy=0.9, gap=-1))
+    fit_embedder(train, workspace.table("alone"), recipe)
+    weights = fit_embedder(train, workspace.table("checked"), recipe, held_out=held_out)
+    alone, checked = (keyed(training_history(workspace.table(name))) for name in ("alone", "checked"))
+    assert alone.keys() == {1} and checked.keys() == {1, 2} and not training_progress(workspace.table("checked")).goal_met
+    assert checked[1] == alone[1] and checked[1][2] != checked[2][2] == flatten(weights).tolist()
 
 
 def test_separation_from_class_sums_equals_that_from_pairs(awkward, images):
