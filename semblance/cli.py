@@ -1,4 +1,4 @@
-"""The command line: ``python -m semblance list | job | run``."""
+"""The command line: ``python -m semblance list | job | run | stream``."""
 
 import argparse
 import inspect
@@ -8,23 +8,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from semblance import workflow
-from semblance.plans import (
-    images,
-    indexes,
-    models,
-    recommendations,
-    releases,
-    sampling,
-    searches,
-    streams,
-    training,
-    vectors,
-)
+from semblance.model.weights import latest_weights
+from semblance.plans import images, indexes, models, recommendations, releases, sampling, searches, training, vectors
 from semblance.session import build_session
 from semblance.sources.dataset import SCHEMAS
 from semblance.store.workspace import Workspace
+from semblance.streaming import ingest, serving
+from semblance.streaming.runner import read_inbox
 
-_JOB_MODULES = (images, sampling, vectors, searches, recommendations, indexes, models, training, releases, streams)
+_JOB_MODULES = (images, sampling, vectors, searches, recommendations, indexes, models, training, releases)
+
+# Each stream, and the input table whose rows its inbox receives.
+_STREAMS = {
+    "deliveries": "idx_manifest",
+    "pictures": "png_files",
+    "changes": "embedding_changes",
+    "requests": "recommend_requests",
+    "searches": "search_requests",
+    "outcomes": "recommend_requests",
+}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -61,6 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--workspace", required=True, help="the folder for tables, pictures and the index")
     run.add_argument("--name", default="default", help="stages that finished under this name are skipped")
     run.set_defaults(command=_run)
+
+    stream = commands.add_parser("stream", help="handle what has landed in an inbox since the last call")
+    stream.add_argument("name", choices=_STREAMS, help="what to do with it")
+    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files land")
+    stream.add_argument("--workspace", required=True, help="the folder for tables, the index and the stream's progress")
+    stream.add_argument("--landing", help="for deliveries, the folder that the manifest's paths are relative to")
+    stream.add_argument("--max-bytes", type=int, default=1 << 30, help="the most that one batch takes from the inbox")
+    stream.set_defaults(command=_stream)
     return parser
 
 
@@ -84,5 +94,26 @@ def _run(arguments: argparse.Namespace) -> None:
     print(f"ran {', '.join(stages)}" if stages else "nothing was left to do")
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    if arguments.name == "deliveries" and not arguments.landing:
+        raise SystemExit("deliveries need --landing")
+    workspace = Workspace(_session(), arguments.workspace)
+    inbox = read_inbox(workspace.spark, arguments.inbox, _STREAMS[arguments.name], arguments.max_bytes)
+    match arguments.name:
+        case "deliveries":
+            query = ingest.ingest_deliveries(inbox, arguments.landing, workspace)
+        case "pictures":
+            query = ingest.embed_pictures(inbox, latest_weights(workspace.table(workflow.WEIGHTS).read())[1], workspace)
+        case "changes":
+            query = ingest.sync_index(inbox, workspace)
+        case "requests":
+            query = serving.answer_requests(inbox, serving.from_live_index(workspace), workspace)
+        case "searches":
+            query = serving.answer_searches(inbox, workspace)
+        case _:
+            query = serving.count_outcomes(inbox, workspace.index().snapshot().vectors, workspace)
+    query.awaitTermination()
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()

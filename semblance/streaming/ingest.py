@@ -9,10 +9,11 @@ from semblance.functions.vectors import is_sound
 from semblance.layout import IMAGE_KEY
 from semblance.model.embedding import embed
 from semblance.model.network import Weights
-from semblance.operators.deliveries import load_deliveries, validate_deliveries
+from semblance.operators.deliveries import load_deliveries, named_files, validate_deliveries
 from semblance.operators.pictures import read_png
 from semblance.scratch import materialize
 from semblance.session import task_count
+from semblance.sources.files import find_files
 from semblance.sources.tables import KeyedTable
 from semblance.store.workspace import Workspace
 from semblance.streaming.runner import is_new, start
@@ -25,15 +26,17 @@ def image_table(workspace: Workspace) -> KeyedTable:
     return workspace.keyed_table("images", IMAGE_KEY)
 
 
-def ingest_deliveries(manifest: DataFrame, files: DataFrame, workspace: Workspace) -> StreamingQuery:
+def ingest_deliveries(manifest: DataFrame, landing: str, workspace: Workspace) -> StreamingQuery:
     """Load arriving manifest entries into the image table, where the highest ``entry_id`` keeps an image.
 
-    Entries that do not load go to the table ``rejected_deliveries``.
+    A batch fetches just its own files from the ``landing`` folder. Entries that do not load go
+    to the table ``rejected_deliveries``.
     """
     images, rejected = image_table(workspace), workspace.table("rejected_deliveries")
     images.create(StructType.fromDDL(_IMAGES))
 
     def handle(entries: DataFrame, number: int) -> None:
+        files = materialize(find_files(named_files(entries).distinct(), landing))
         validated = materialize(validate_deliveries(entries, files))
         if is_new(rejected, number):
             rejected.append(validated.where("status != 'ok'"), batch=number)

@@ -1,14 +1,14 @@
-"""Starting streams from their saved progress, and replaying a logged table as a stream."""
+"""Reading an inbox folder as a stream, and starting streams from their saved progress."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from semblance.functions.hashing import bucket
+from semblance.broadcasts import released_afterwards
 from semblance.scratch import materialize
 from semblance.session import task_count, temporary_settings
-from semblance.sources import filesystem
+from semblance.sources.dataset import SCHEMAS
 from semblance.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -24,6 +24,12 @@ _STATE_DEFAULTS = {
 }
 
 
+def read_inbox(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """The Parquet files that land below a folder, as a stream with the schema of one of the input tables."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
 def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, until_caught_up: bool = True) -> StreamingQuery:
     """Pass each new batch to ``handle``, which may read it any number of times.
 
@@ -36,7 +42,7 @@ def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, until_caught
     def on_batch(batch: DataFrame, number: int) -> None:
         rows = materialize(batch)
         # A stateful stream turns adaptive execution off, but what follows is ordinary batch work.
-        with temporary_settings(rows.sparkSession, adaptive):
+        with temporary_settings(rows.sparkSession, adaptive), released_afterwards():
             handle(rows, number)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -48,31 +54,3 @@ def start(stream: DataFrame, checkpoint: str, handle: BatchHandler, until_caught
 def is_new(table: Table, batch_number: int) -> bool:
     """Whether a table that records ``batch`` with each write has yet to take this batch."""
     return batch_number > table.properties().get("batch", -1)
-
-
-class Replay:
-    """A stored table that arrives again, in waves, as files in an inbox.
-
-    Rows are dealt to the waves regardless of their order, so a job meets late and repeated rows at
-    least as often as it would have the first time.
-    """
-
-    def __init__(self, table: DataFrame, folder: str, waves: int = 3):
-        """``table`` has to come straight from Parquet files."""
-        self._spark, self._folder, self._waves = table.sparkSession, folder, waves
-        dealt = table.withColumn("wave", bucket(waves, "_metadata.file_name", "_metadata.row_index"))
-        dealt.write.partitionBy("wave").parquet(f"{folder}/pending")
-        filesystem.make_folder(self._spark, f"{folder}/inbox")
-        self.stream = self._spark.readStream.schema(table.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
-
-    def arrivals(self) -> Iterator[int]:
-        """Put the next wave into the inbox at each step."""
-        for wave in range(self._waves):
-            if filesystem.exists(self._spark, pending := f"{self._folder}/pending/wave={wave}"):
-                filesystem.rename(self._spark, pending, f"{self._folder}/inbox/{wave}")
-            yield wave
-
-    def run(self, job: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Trigger a job after each wave, as a schedule would: it starts from saved progress, catches up and stops."""
-        for _ in self.arrivals():
-            job(self.stream).awaitTermination()

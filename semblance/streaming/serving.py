@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from semblance.neighbors.join import Probing
-from semblance.operators.joins import lookup
-from semblance.operators.recommend import recommendation_lists, recommended_ids
+from semblance.neighbors.probes import CellChoice
+from semblance.operators.joins import lookup, semi_join
+from semblance.operators.recommend import lists_for, recommended_ids
 from semblance.operators.requests import asked_ids, hourly_outcomes
 from semblance.operators.search import search_responses
 from semblance.scratch import materialize
-from semblance.store.vector_index import VectorIndex
+from semblance.store.vector_index import Snapshot, VectorIndex
 from semblance.store.workspace import Workspace
 from semblance.streaming.runner import is_new, start
 
@@ -26,33 +26,49 @@ from semblance.streaming.runner import is_new, start
 # answered. The result is read more than once.
 Recommender = Callable[[DataFrame], DataFrame]
 
-ANSWERS, RESPONSES, OUTCOMES = "answers", "search_responses", "request_outcomes"
+ANSWERS, LISTS, RESPONSES, OUTCOMES = "answers", "served_lists", "search_responses", "request_outcomes"
 
 _ANSWERS = (
     "request_id bigint, image_id bigint, recommended_image_ids array<bigint>, index_version bigint, model_version int"
 )
+_LISTS = "image_id bigint, recommended_image_ids array<bigint>"
 _RESPONSES = "search_id bigint, status string, image_ids array<bigint>"
 _OUTCOMES = "request_day date, request_hour int, outcome string, requests bigint"
 _LIST_BYTES = 96
 
 
-def from_precomputed(vectors: DataFrame) -> Recommender:
-    """For vectors that do not change: search once for all of them, and answer every batch by a join."""
-    lists = materialize(recommended_ids(recommendation_lists(vectors)))
-    return lambda ids: lists
+class LiveIndex:
+    """An index as each batch finds it. Its centres are loaded once per version."""
 
+    def __init__(self, index: VectorIndex):
+        self._index, self._snapshot = index, index.snapshot()
 
-def from_live_index(index: VectorIndex, reach: float = 1.0) -> Recommender:
-    """Answer each batch from the index version that is current when the batch begins, and name that version."""
+    def current(self) -> Snapshot:
+        if self._index.storage.version().number != self._snapshot.version:
+            self._snapshot = self._index.snapshot()
+        return self._snapshot
+
+
+def from_live_index(workspace: Workspace, probes: int | None = None) -> Recommender:
+    """Answer each batch from the index version that is current when the batch begins, and name that version.
+
+    Lists are exact, unless a number of cells to probe is given. They are kept in the table ``LISTS`` while
+    the version stands, so a batch searches only for those of its ids that none before it asked for.
+    """
+    index, known = LiveIndex(workspace.index()), workspace.table(LISTS)
 
     def recommend(ids: DataFrame) -> DataFrame:
-        snapshot = index.snapshot()
-        lists = recommended_ids(recommendation_lists(snapshot.vectors, ids, probing=snapshot.probing(reach)))
+        snapshot = index.current()
+        if known.properties().get("made_with") != [snapshot.version, probes]:
+            known.commit([], StructType.fromDDL(_LISTS), made_with=[snapshot.version, probes])
+        new_ids = ids.select("image_id").distinct().join(known.read(), "image_id", "left_anti")
+        asking = materialize(semi_join(snapshot.vectors, new_ids, "image_id"))
+        known.append(recommended_ids(lists_for(asking, snapshot.vectors, probing=_cell_choice(snapshot, probes))))
         versions = {
             "index_version": F.lit(snapshot.version).cast("bigint"),
             "model_version": F.lit(snapshot.model_version).cast("int"),
         }
-        return materialize(lists.withColumns(versions))
+        return known.read().withColumns(versions)
 
     return recommend
 
@@ -73,19 +89,18 @@ def answer_requests(
     return start(asked, workspace.path("progress/answer_requests"), handle, until_caught_up)
 
 
-def answer_searches(
-    searches: DataFrame, vectors: DataFrame, workspace: Workspace, probing: Probing | None = None
-) -> StreamingQuery:
+def answer_searches(searches: DataFrame, workspace: Workspace, probes: int | None = None) -> StreamingQuery:
     """Add one response per search, refused ones included, to the table ``RESPONSES``.
 
-    With the ``vectors`` and ``probing`` of an index, a batch reads only the cells that it needs.
+    The workspace's index needs a ``label``. Results are exact, unless a number of cells to probe is given.
     """
-    responses = workspace.table(RESPONSES)
+    index, responses = LiveIndex(workspace.index()), workspace.table(RESPONSES)
     responses.create(StructType.fromDDL(_RESPONSES))
 
     def handle(batch: DataFrame, number: int) -> None:
         if is_new(responses, number):
-            responses.append(search_responses(batch, vectors, probing), batch=number)
+            snapshot = index.current()
+            responses.append(search_responses(batch, snapshot.vectors, _cell_choice(snapshot, probes)), batch=number)
 
     return start(searches, workspace.path("progress/answer_searches"), handle)
 
@@ -105,6 +120,10 @@ def count_outcomes(requests: DataFrame, known_ids: DataFrame, workspace: Workspa
     return start(distinct, workspace.path("progress/count_outcomes"), handle)
 
 
+def _cell_choice(snapshot: Snapshot, probes: int | None) -> CellChoice:
+    return snapshot.probing(reach=1.0) if probes is None else snapshot.probes(probes)
+
+
 def _first_sightings(requests: DataFrame) -> DataFrame:
     """Each request once, ever.
 

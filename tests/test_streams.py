@@ -1,14 +1,21 @@
 """Streams that fail after writing a batch, and are started again, neither lose nor double anything."""
 
+import json
+from datetime import date, datetime
+
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
+from semblance.broadcasts import share
+from semblance.cli import main
 from semblance.model.weights import latest_weights
-from semblance.sources.dataset import Dataset
+from semblance.neighbors import join
+from semblance.sources.dataset import SCHEMAS, Dataset
 from semblance.streaming import ingest, runner, serving
-from semblance.streaming.runner import Replay
 from tests import brute_force
-from tests.helpers import assert_same_vectors, keyed, rows
+from tests.helpers import assert_same_vectors, keyed, rows, vector_frame
 
 
 @pytest.fixture
@@ -17,8 +24,8 @@ def data(spark, awkward) -> Dataset:
 
 
 @pytest.fixture
-def run_with_crash(data, workspace, monkeypatch):
-    """Replay a table in two waves. The second batch is handled, fails before its progress is saved, and comes again."""
+def run_with_crash(data, workspace, tmp_path, monkeypatch):
+    """Stream a table in two batches. The second is handled, fails before its progress is saved, and comes again."""
     handled = []
 
     def start(stream, checkpoint, handle, *options):
@@ -32,10 +39,13 @@ def run_with_crash(data, workspace, monkeypatch):
         return runner.start(stream, checkpoint, handle_then_crash, *options)
 
     def run(table, job):
-        replay = Replay(data.table(table), workspace.path("replay"), waves=2)
+        logged = pq.read_table(f"{data.folder}/{table}.parquet")
+        for half in (0, 1):
+            pq.write_to_dataset(logged.take([*range(half, len(logged), 2)]), tmp_path / "inbox")
+        stream = runner.read_inbox(data.spark, str(tmp_path / "inbox"), table, max_bytes_per_batch=1)
         with pytest.raises(StreamingQueryException, match="power cut"):
-            replay.run(job)
-        job(replay.stream).awaitTermination()
+            job(stream).awaitTermination()
+        job(stream).awaitTermination()
         assert handled == [0, 1, 1]
 
     monkeypatch.setattr(ingest, "start", start)
@@ -44,7 +54,8 @@ def run_with_crash(data, workspace, monkeypatch):
 
 
 def test_requests_are_answered_once(spark, awkward, data, workspace, run_with_crash):
-    recommender = serving.from_precomputed(data.vectors())
+    workspace.index().create(data.vectors())
+    recommender = serving.from_live_index(workspace)
     run_with_crash("recommend_requests", lambda log: serving.answer_requests(log, recommender, workspace))
     answerable = {pair for pair in awkward.asked if pair[1] in awkward.corpus}
     assert keyed(workspace.table(serving.ANSWERS).read(), 2).keys() == answerable
@@ -57,9 +68,12 @@ def test_requests_are_counted_once(awkward, data, workspace, run_with_crash):
     assert sum(keyed(workspace.table(serving.OUTCOMES).read(), 3).values()) == len(distinct)
 
 
-def test_searches_get_one_response(awkward, data, workspace, run_with_crash):
-    vectors = data.labelled_vectors().checkpoint()
-    run_with_crash("search_requests", lambda log: serving.answer_searches(log, vectors, workspace))
+def test_searches_get_one_response_from_cells_fitted_once(awkward, data, workspace, run_with_crash, monkeypatch):
+    workspace.index().create(data.labelled_vectors())
+    monkeypatch.setattr(join, "_HANDFUL", 0)
+    for clustering in ("fit_centres", "cluster_points"):
+        monkeypatch.delattr(join, clustering)
+    run_with_crash("search_requests", lambda log: serving.answer_searches(log, workspace))
     assert len(keyed(workspace.table(serving.RESPONSES).read())) == len(awkward.table("search_requests"))
 
 
@@ -77,8 +91,8 @@ def test_changes_are_applied_and_quarantined_once(awkward, data, workspace, run_
 
 
 def test_deliveries_are_loaded_and_reported_once(awkward, data, workspace, run_with_crash):
-    files = data.table("idx_files")
-    run_with_crash("idx_manifest", lambda entries: ingest.ingest_deliveries(entries, files, workspace))
+    landing = data.unpack("idx_files", workspace.path("landing"))
+    run_with_crash("idx_manifest", lambda entries: ingest.ingest_deliveries(entries, landing, workspace))
     verdicts, images = awkward.deliveries
     assert keyed(ingest.image_table(workspace).read(), 2) == images
     reported = workspace.table("rejected_deliveries").read().select("entry_id", "status")
@@ -92,3 +106,47 @@ def test_pictures_are_embedded_and_reported_once(awkward, data, workspace, run_w
     keys = {path: brute_force.picture_key(path) for path in awkward.files("png_files")}
     unusable = {path for path, key in keys.items() if not awkward.decoded_files.get(key)}
     assert keyed(workspace.table("rejected_files").read()).keys() == unusable
+
+
+def land_requests(spark, inbox: str, requests: list[tuple[int, datetime, list[int] | None]]) -> None:
+    """Requests that are made up for the test. One without a list of ids has a broken body."""
+
+    def body(ids: list[int] | None) -> str:
+        return "{" if ids is None else json.dumps({"dataframe_records": [{"image_id": each} for each in ids]})
+
+    logged = [(request_id, at, at, None, body(ids)) for request_id, at, ids in requests]
+    spark.createDataFrame(logged, SCHEMAS["recommend_requests"]).coalesce(1).write.mode("append").parquet(inbox)
+
+
+def test_only_asked_ids_are_searched_and_each_once_per_index_version(spark, workspace, tmp_path):
+    inbox, index, noon = str(tmp_path / "inbox"), workspace.index(), datetime(2025, 3, 3, 12)
+    index.create(vector_frame(spark, {image_id: [image_id] for image_id in range(30)}), dimension=1)
+    for request_id, (ids, searched) in enumerate([([1, 2, 99], {1, 2}), ([2, 3], {1, 2, 3}), ([2], {2})]):
+        if request_id == 2:
+            feed = "image_id bigint, embedding array<float>, change_type string, commit_version bigint"
+            index.apply_changes(spark.createDataFrame([(1, [1.0], "delete", 1)], feed))
+        land_requests(spark, inbox, [(request_id, noon, ids)])
+        main(["stream", "requests", "--inbox", inbox, "--workspace", workspace.folder])
+        assert keyed(workspace.table(serving.LISTS).read()).keys() == searched
+    answers = keyed(workspace.table(serving.ANSWERS).read().drop("model_version"), 2)
+    assert answers[0, 2] == answers[1, 2] == ([1, 3, 0, 4, 5], 1) and answers[2, 2] == ([3, 0, 4, 5, 6], 2)
+
+
+def test_late_and_repeated_requests_count_once_in_their_own_hour(spark, workspace, tmp_path):
+    inbox, late, early = str(tmp_path / "inbox"), datetime(2025, 3, 3, 23, 59, 59), datetime(2025, 3, 4)
+    first = [(1, late, [1, 1]), (2, early, [1, 9]), (3, early, [9]), (4, early, []), (5, early, None)]
+    for requests in (first, [(1, late, [1, 1]), (6, late, [0, 1])]):
+        land_requests(spark, inbox, requests)
+        stream = runner.read_inbox(spark, inbox, "recommend_requests")
+        serving.count_outcomes(stream, spark.range(2).toDF("image_id"), workspace).awaitTermination()
+    expected = {(date(2025, 3, 4), 0, outcome): 1 for outcome in ("partial", "unknown", "empty", "malformed")}
+    assert keyed(workspace.table(serving.OUTCOMES).read(), 3) == expected | {(date(2025, 3, 3), 23, "answered"): 2}
+
+
+def test_what_a_batch_broadcasts_is_released_after_it(spark, workspace, tmp_path):
+    made, inbox = [], str(tmp_path / "inbox")
+    land_requests(spark, inbox, [(1, datetime(2025, 3, 3), [1])])
+    stream = runner.read_inbox(spark, inbox, "recommend_requests")
+    runner.start(stream, workspace.path("progress"), lambda *_: made.append(share(spark, "value"))).awaitTermination()
+    with pytest.raises(Py4JJavaError, match="destroyed"):
+        made[0].unpersist()
