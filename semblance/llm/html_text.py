@@ -2,167 +2,61 @@
 
 Stripping the markup leaves a page as lines: text where it had paragraphs, and blanks where it had containers, menus
 and other furniture. Text lengths are summed over a sliding window of lines. The main text begins where that sum
-surges, and ends where it dives to nothing after its last surge.
+surges, and ends where it dives to nothing.
 """
 
-import re
-from collections import Counter
-from html import unescape
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Elements by their part in a page's layout.
-_CONTAINERS = {"article", "body", "center", "div", "header", "main", "section", "table"}
-_LINE_BREAKS = {
-    *("address", "blockquote", "br", "caption", "dd", "details", "dl", "dt", "figcaption", "figure"),
-    *("h1", "h2", "h3", "h4", "h5", "h6", "hr", "li", "ol", "p", "pre", "summary", "td", "th", "tr", "ul"),
-}
-_FURNITURE = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select", "svg", "template"}
-_EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_BLOCKS = _CONTAINERS | _LINE_BREAKS | _FURNITURE - {"button", "select", "svg", "template"}
-
-# Words in a class, id or role that mark furniture, and words that only say what else a page has.
-_FURNITURE_NAMES = {
-    *("ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments"),
-    *("complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "footer", "masthead", "menu"),
-    *("modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related"),
-    *("replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"),
-}
-_QUALIFIERS = {"category", "has", "no", "tag", "with"}
+from semblance.llm.html_lines import Line, strip_markup
 
-# Whatever is left open runs to the end of the page, as in a browser. That also keeps the search linear.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_MARKUP = re.compile(
-    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
-    r"|<[!?/][^>]*+>?",
-    re.DOTALL | re.IGNORECASE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_OVERLONG_NUMBER = re.compile(r"(?<=&#)0*+(\d{0,8})\d*(?<=\d)")
+# Text that follows a page's title outweighs up to so many times as much elsewhere, such as in a long discussion.
+_TITLE_WEIGHT = 4
 
 
 def main_text(html: Column | str, window: int = 3, surge: int = 120) -> Column:
     """The main text of a whole page: its blocks in page order, with references decoded and single spaces.
 
-    ``surge`` is the number of characters in ``window`` lines that marks main text; a page that never reaches it has
-    its main text at its peak. A null or empty page, or one with only furniture, gives an empty text. Broken markup
-    is never an error. Rows are independent, so ids, repeats and other columns play no part.
+    A null or empty page, or one with only furniture, gives an empty text. Broken markup is never an error. Rows are
+    independent, so ids, repeats and other columns play no part. See ``between_surge_and_dive`` for the settings.
     """
     if window < 1 or surge < 1:
         raise ValueError("the window and the surge must be positive")
 
     @F.arrow_udf("string")
     def texts(pages: pa.Array) -> pa.Array:
-        return pa.array((between_surge_and_dive(strip_markup(page.as_py() or ""), window, surge) for page in pages), pa.string())
+        stripped = (strip_markup(page.as_py() or "") for page in pages)
+        return pa.array((between_surge_and_dive(lines, window, surge) for lines in stripped), pa.string())
 
     return texts(html)
 
 
-def between_surge_and_dive(lines: list[str], window: int, surge: int) -> str:
-    """The lines from the foot of the first surge to the dive after the last, joined."""
-    if not any(lines):
-        return ""
-    # sums[i] covers the window that ends with line i.
-    sums = np.convolve([len(line) for line in lines], np.ones(window, int))
-    surges, dives = np.flatnonzero(sums >= min(surge, sums.max())), np.flatnonzero(sums == 0)
-    start, end = dives[dives < surges[0]].max(initial=0), dives[dives > surges[-1]].min(initial=len(lines))
-    return " ".join(filter(None, lines[start:end]))
-
-
-def strip_markup(html: str) -> list[str]:
-    """A page as lines of text and blank lines. If it marks its article or its main part, all outside that is blank."""
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        page.add_text(html[position : markup.start()])
-        _, slash, name, attributes = markup.groups()
-        if name and slash:
-            page.close(name.lower())
-        elif name:
-            page.open(name.lower(), attributes)
-        position = markup.end()
-    page.add_text(html[position:])
-    page.end_line()
-    focus = max((focus for text, focus in page.lines if text), default=0)
-    return [text if own == focus else "" for text, own in page.lines]
-
-
-class _Element(NamedTuple):
-    """An open element. ``focus`` is 2 within an article, else 1 within the page's main part, else 0."""
-
-    name: str = ""
-    is_furniture: bool = False
-    focus: int = 0
+def between_surge_and_dive(lines: list[Line], window: int, surge: int) -> str:
+    """The lines from the foot of the main text's first surge to the dive after its last, joined.
 
+    The sums over ``window`` lines form hills between dives. The one with the most text, on a tie the first, is main
+    text. The layout may have cut off more of it: hills in the same container, or in one of the same kind. Where that
+    kind has no class to tell it from furniture, they have to surge to ``surge`` characters. A title just before the
+    main text is part of it.
+    """
+    # sums[i] covers the window that ends with line i.
+    sums = np.convolve([len(line.text) for line in lines] + [0], np.ones(window, int))
+    edges = np.flatnonzero(np.diff(sums > 0, prepend=False)).reshape(-1, 2)
+    if not (hills := [slice(*pair) for pair in edges.tolist()]):
+        return ""
 
-class _Page:
-    """The lines of a page so far, and the elements that are still open."""
-
-    def __init__(self) -> None:
-        self.lines: list[tuple[str, int]] = []
-        self._open, self._depths = [_Element()], Counter()
-        self._pieces, self._has_own_words, self._has_links = [], False, False
-
-    def add_text(self, text: str) -> None:
-        if text and not self._open[-1].is_furniture:
-            if "&" in text:
-                text = unescape(_OVERLONG_NUMBER.sub(r"0\1", text))
-            self._pieces.append(text)
-            self._has_own_words = self._has_own_words or (not self._depths["a"] and any(map(str.isalnum, text)))
-            self._has_links = self._has_links or self._depths["a"] > 0
-
-    def open(self, name: str, attributes: str) -> None:
-        if name in _BLOCKS and self._depths["p"] and name != "br":
-            self.close("p")
-        if name in ("a", "li", "td", "th", "dd", "dt") and self._open[-1].name == name:
-            self.close(name)
-        parent = self._open[-1]
-        is_furniture = name != "main" and (parent.is_furniture or _is_furniture(name, attributes, parent.focus))
-        if name in _BLOCKS:
-            self._edge(_Element(name, is_furniture), parent)
-        if name not in _EMPTY and not (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
-            self._open.append(_Element(name, is_furniture, max(parent.focus, {"main": 1, "article": 2}.get(name, 0))))
-            self._depths[name] += 1
-
-    def close(self, name: str) -> None:
-        if name in _BLOCKS:
-            self.end_line()
-        depth = self._depths[name]
-        while depth and self._depths[name] == depth:
-            element = self._open.pop()
-            self._depths[element.name] -= 1
-            if element.name in _BLOCKS:
-                self._edge(element, self._open[-1])
-
-    def end_line(self) -> None:
-        """Finish the current line. One that only has links is a menu entry, unless it is a paragraph of an article."""
-        focus = self._open[-1].focus
-        if text := " ".join("".join(self._pieces).split()):
-            is_menu = self._has_links and not self._has_own_words and (not focus or self._depths["li"])
-            self.lines.append(("" if is_menu else text, focus))
-        self._pieces, self._has_own_words, self._has_links = [], False, False
-
-    def _edge(self, element: _Element, parent: _Element) -> None:
-        """Leave blank lines at an edge of a container or of furniture. Within a marked part, nothing separates."""
-        self.end_line()
-        if not parent.focus and not parent.is_furniture:
-            self.lines += [("", 0)] * (1 if element.is_furniture else 2 * (element.name in _CONTAINERS))
+    def has_title(hill: slice) -> bool:
+        return any(line.is_title for line in lines[hill])
 
+    def belongs(hill: slice) -> bool:
+        is_telling = core.has_class or sums[hill].max() >= surge
+        return any(line.container == core or (is_telling and line.container.kind == core.kind) for line in lines[hill])
 
-def _is_furniture(name: str, attributes: str, focus: int) -> bool:
-    """Whether an element is no part of the main text. The header of an article is, since it holds the title."""
-    if name in _FURNITURE or (name == "header" and not focus):
-        return True
-    if not attributes or name in ("html", "body"):
-        return False
-    values = {key: "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).replace("_", "-").split()
-    words = {word for label in labels if _QUALIFIERS.isdisjoint(parts := label.split("-")) for word in parts}
-    return bool(words & _FURNITURE_NAMES) or ("header" in words and not focus)
+    highest = max(hills, key=lambda hill: sums[hill].sum() * (_TITLE_WEIGHT if has_title(hill) else 1))
+    core = max(lines[highest], key=lambda line: len(line.text)).container
+    parts = [hill for hill in hills if belongs(hill)]
+    title = [line for line in [line for line in lines[: parts[0].start] if line.text][-1:] if line.is_title]
+    kept = lines[parts[0].start : parts[-1].stop]
+    return " ".join(line.text for line in (kept if has_title(parts[0]) else title + kept) if line.text)

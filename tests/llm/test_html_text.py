@@ -7,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from semblance.llm import jobs
-from semblance.llm.html_text import between_surge_and_dive, main_text, strip_markup
+from semblance.llm.html_lines import Container, Line, strip_markup
+from semblance.llm.html_text import between_surge_and_dive, main_text
 from tests.llm.samples import by_id, prose, stored, untidy
 
 # Pages that are made up for the tests.
@@ -37,6 +38,11 @@ def extract(html: str) -> str:
         ('<title>T</title><script>"</p><p>no"</SCRIPT><style>p{}</style><!-- <p>no --><P>yes<!-- open', "yes"),
         ("<p>text<script>never closed", "text"),
         (f"<nav>{ONE}</nav>{MENU}", ""),
+        (f"<div class=a>{TWO}</div><div class=b><h1>T</h1>{ONE}</div><div class=c>{TWO}<p>{THREE}</div>", f"T {ONE}"),
+        (f"<div class=t><h1>T</h1></div><div class=p>A.</div><div class=p>{ONE}</div><div class=q>B.", f"T A. {ONE}"),
+        (f"<div><p>{ONE}</p>{MENU}<p>End.</p></div><div><div>{TWO[:150]}</div></div>", f"{ONE} End."),
+        (f"<div><h1>T</h1>{ONE}</div><div><article>A teaser.</article></div>", f"T {ONE}"),
+        (f"<article>{ONE}<article>{TWO}</article></article>", ONE),
         ("no markup", "no markup"),
     ],
 )
@@ -45,7 +51,8 @@ def test_main_text(html, text):
 
 
 def test_text_runs_from_the_foot_of_the_surge_to_the_dive():
-    lines = ["menu", "", "", "", "title", "", "x" * 20, "end", "", "", "", "footer"]
+    texts = ["menu", "", "", "", "title", "", "x" * 20, "end", "", "", "", "footer"]
+    lines = [Line(text, Container(number)) for number, text in enumerate(texts)]
     assert between_surge_and_dive(lines, window=3, surge=20) == f"title {'x' * 20} end"
     assert between_surge_and_dive(lines, window=4, surge=20) == f"menu title {'x' * 20} end footer"
 
