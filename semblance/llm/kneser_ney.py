@@ -76,7 +76,7 @@ def train(docs: DataFrame, order: int = 3) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: int = 1 << 19) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity`` and ``word_perplexity``, that of the lowest order.
+    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity`` and the lowest order's ``word_perplexity``.
 
     The end of a text counts as a word, so a null or empty text has a perplexity too. Both are null for a language
     that the model lacks. The ``hot_grams`` most frequent n-grams would overload their shards of the join, so they are
@@ -159,8 +159,8 @@ def _counts(texts: DataFrame, order: int, steps: Steps) -> DataFrame:
             columns = [np.delete(column, grams.beginnings) for pair in zip(grams.keys, contexts) for column in pair]
             yield pa.record_batch(columns, names(order))
 
-    longer = texts.mapInArrow(occurrences, ", ".join(f"{name} long" for name in names(order))).withColumn("seen", F.lit(1))
-    levels = []
+    schema = ", ".join(f"{name} long" for name in names(order))
+    longer, levels = texts.mapInArrow(occurrences, schema).withColumn("seen", F.lit(1)), []
     for n in range(order, 0, -1):
         longer = steps.save(longer.groupBy(names(n)).agg(F.count("*").alias("count"), F.sum("seen").alias("seen")))
         keys = [f"key{n} AS key", f"context{n} AS context", f"key{max(n - 1, 1)} AS suffix", "context1 AS root"]
@@ -170,7 +170,7 @@ def _counts(texts: DataFrame, order: int, steps: Steps) -> DataFrame:
 
 def _discounts(counts: DataFrame) -> DataFrame:
     """Per language and order, the three ``discounts`` that follow from how many n-grams have a count of 1 to 4."""
-    tallies = counts.groupBy("root", "order").agg(*(F.count_if(F.col("count") == k).alias(f"n{k}") for k in (1, 2, 3, 4)))
+    tallies = counts.groupBy("root", "order").agg(*(F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)))
     estimates = [F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})") for k in (1, 2, 3)]
     is_sound = (F.least("n1", "n2", "n3", "n4") > 0) & (F.least(*estimates) > 0)
     discounts = F.when(is_sound, F.array(estimates)).otherwise(F.lit([*FALLBACK_DISCOUNTS]))

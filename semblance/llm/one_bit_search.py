@@ -85,7 +85,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, confidence: float
     asked = saved(_in_blocks(queries).applyInArrow(pack, _PACKED), "queries")
     tiles = copied(index, "stored", asked, "asked").join(shuffled(copied(asked, "asked", index, "stored")), tile)
     found = tiles.select("stored", "asked").mapInArrow(search_tiles, "query_id long, vec_id long, score double")
-    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _in_blocks(vectors: DataFrame) -> GroupedData:

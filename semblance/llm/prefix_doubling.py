@@ -115,7 +115,8 @@ class _Pass:
             codes[pairs.positions] = np.where(is_kept, np.cumsum(is_kept) - 1, _DROPPED)[pairs.codes]
             return block.select(_EXCERPTS).append_column("state", [[self._write_state(codes, ranks[is_kept])]])
 
-        return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(with_ranks, f"block long, {_BLOCK}")
+        answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        return answered.applyInArrow(with_ranks, f"block long, {_BLOCK}")
 
     def first_docs(self, blocks: DataFrame, doc_ids: tuple[int, int]) -> DataFrame:
         """Replies that give each pair the earliest document with its rank."""
@@ -148,7 +149,7 @@ class _Pass:
     def _sort(
         self, blocks: DataFrame, note: Callable, notes: tuple[int, int], reply: Callable, replies: Records
     ) -> DataFrame:
-        """Sort the blocks' pairs, each with a ``note``, and ``reply`` to each from its place among the distinct ones."""
+        """Sort all pairs, each with a ``note``, and ``reply`` to each from its place among the distinct ones."""
         ranks = (0, (1 << 8 * self.width) - 1 if self.reads_bytes else self.most_ranks)
         requests = Records(ranks, ranks, notes)
 

@@ -101,11 +101,11 @@ def _limits(held_out: DataFrame, languages: int, calibration: Calibration) -> Da
         F.percentile_approx("word_perplexity", 0.5).alias("word_median"),
         F.count("perplexity").alias("documents"),
     )
-    medians = broadcast_if_few(medians.where(F.col("documents") >= calibration.min_held_out), languages, _LANGUAGE_BYTES)
+    medians = medians.where(F.col("documents") >= calibration.min_held_out)
     excess, word_excess = (_trust(calibration) * F.expr(f"ln({of}perplexity / {of}median)") for of in ("", "word_"))
     slack = math.log(calibration.tolerance)
     return (
-        held_out.join(medians, "lang")
+        held_out.join(broadcast_if_few(medians, languages, _LANGUAGE_BYTES), "lang")
         .groupBy("lang", "median", "word_median")
         .agg(
             (F.percentile_approx(excess, calibration.quantile) + slack).alias("most_excess"),

@@ -6,6 +6,7 @@ particular trigram runs on all of them.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from semblance.llm.trigram_index import ANY_TEXT, build_index, search_index, tri
 from semblance.operators.joins import shuffled
 from semblance.steps import saved
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,19 @@ class Rule:
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 # Other well-known forms of credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("bearer", r"(?i)authorization: bearer [A-Za-z0-9._~+/=-]{20,}"),
@@ -61,11 +67,12 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     found = []
     if queries:
         candidates = search_index(build_index(texts) if index is None else index, queries)
-        matches = [F.when(F.array_contains("names", rule.kind), _matches(rule)) for rule in rules if rule.kind in queries]
+        indexed = [rule for rule in rules if rule.kind in queries]
+        matches = [F.when(F.array_contains("names", rule.kind), _matches(rule)) for rule in indexed]
         found.append(_positions(texts.join(shuffled(candidates), "doc_id"), matches))
     if matches := [_matches(rule) for rule in rules if rule.kind not in queries]:
         found.append(_positions(texts, matches))
-    return found[0].union(found[1]) if len(found) > 1 else found[0]
+    return reduce(DataFrame.union, found)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]") -> DataFrame:
@@ -86,14 +93,14 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "
 
 
 def _matches(rule: Rule) -> Column:
-    """The lengths of a rule's matches in ``text``, of their groups and of the gaps before them. Null without a match."""
+    """The lengths of a rule's matches in ``text``, of their groups and of the gaps before them, or null."""
     pattern = F.lit(rule.pattern)
     lists = {
         "gap": F.split("text", pattern),
         "size": F.regexp_extract_all("text", pattern, 0),
         "group_size": F.regexp_extract_all("text", pattern, rule.group),
     }
-    sizes = F.arrays_zip(*(F.transform(strings, lambda each: F.length(each)).alias(name) for name, strings in lists.items()))
+    sizes = F.arrays_zip(*(F.transform(strings, F.length).alias(name) for name, strings in lists.items()))
     described = F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.min_length).alias("least"), sizes.alias("sizes"))
     return F.when(F.regexp_like("text", pattern), described)
 

@@ -70,11 +70,11 @@ def _as_bytes(docs: DataFrame) -> DataFrame:
 def _excerpts(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """The bytes of the stretches, in overlapping pieces of bounded size, with like ones side by side."""
     step = _SUFFIXES_PER_EXCERPT
-    pieces = stretches.selectExpr("*", f"explode(sequence(0, end - start - {length}, {step})) AS skip").selectExpr(
-        "doc_id", f"struct(anchor, skip, start + skip AS start, least(end - start - skip, {step + length - 1}) AS size) AS p"
-    )
-    listed = texts.join(shuffled(pieces.groupBy("doc_id").agg(F.collect_list("p").alias("pieces"))), "doc_id")
-    piece = "struct(p.anchor AS anchor, p.skip AS skip, p.start AS start, substring(bytes, p.start + 1, p.size) AS bytes)"
+    pieces = stretches.selectExpr("*", f"explode(sequence(0, end - start - {length}, {step})) AS skip")
+    place = f"struct(anchor, skip, start + skip AS start, least(end - start - skip, {step + length - 1}) AS size)"
+    listed = texts.join(shuffled(pieces.groupBy("doc_id").agg(F.expr(f"collect_list({place}) AS pieces"))), "doc_id")
+    piece = """struct(p.anchor AS anchor, p.skip AS skip, p.start AS start,
+                      substring(bytes, p.start + 1, p.size) AS bytes)"""
     order = ["anchor", "skip", "doc_id"]
     excerpts = listed.selectExpr("doc_id", f"inline(transform(pieces, p -> {piece}))")
     return excerpts.repartitionByRange(*order).sortWithinPartitions(order).select("doc_id", "start", "bytes")

@@ -34,7 +34,7 @@ ANY_TEXT = AllOf(frozenset())
 
 
 def build_index(texts: DataFrame) -> DataFrame:
-    """The postings of ``doc_id`` and ``text``: bit ``i`` of ``docs`` says that id ``64 * block + i`` has the ``trigram``."""
+    """The texts' postings: bit ``i`` of ``docs`` says that ``doc_id = 64 * block + i`` has the ``trigram``."""
     lowered = texts.selectExpr(
         "shiftright(doc_id, 6) AS block", "shiftleft(1L, int(doc_id & 63)) AS bit", "binary(lower(text)) AS bytes"
     )
@@ -52,7 +52,10 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
         raise ValueError("the index can only answer queries that need a trigram")
     wanted = sorted(set().union(*map(_trigrams, queries.values())))
     columns = {trigram: f"docs{number}" for number, trigram in enumerate(wanted)}
-    bitmaps = [F.bit_or(F.when(F.col("trigram") == each, F.col("docs")).otherwise(0)).alias(columns[each]) for each in wanted]
+    bitmaps = [
+        F.bit_or(F.when(F.col("trigram") == trigram, F.col("docs")).otherwise(0)).alias(column)
+        for trigram, column in columns.items()
+    ]
 
     def matching(query: Query) -> Column:
         if isinstance(query, str):

@@ -36,6 +36,7 @@ MANIFEST = "manifest"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _SORTED_URL_CHARS = 256
 _BATCH_BYTES = 4 << 20
@@ -90,10 +91,12 @@ def write_archive(
 
         @F.arrow_udf("int")
         def shard(keys: pa.Array, ids: pa.Array) -> pa.Array:
-            return pa.array([bisect_right(bounds.value, row) for row in zip(keys.to_pylist(), ids.to_pylist())], pa.int32())
+            places = zip(keys.to_pylist(), ids.to_pylist())
+            return pa.array([bisect_right(bounds.value, place) for place in places], pa.int32())
 
         # A revisit's note meets its page in the sort itself, which spares the payloads a second shuffle.
-        firsts = digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
+        large = digests.where(F.col("size") >= min_revisit_bytes)
+        firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"))
         notes = digests.join(shuffled(firsts), "digest").where("first < page_id").select("key", "page_id", "first")
         rows = pages.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard("key", "page_id"))
         rows = rows.repartitionById(len(bounds.value) + 1, "shard")
@@ -171,7 +174,7 @@ class _Writer:
             first = row["first"]
             page = row if first is None else next(rows)
             payload = page["payload"]
-            head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+            head = _HTTP_HEAD % len(payload)
             fields = {
                 "WARC-Target-URI": quote(page["url"], safe=_URI_PUNCTUATION),
                 "WARC-Payload-Digest": _digest(payload),

@@ -19,10 +19,10 @@ ODD_TEXTS = [
     "\n\t \r\n",
     "a",
     "It's 12 o'clock!! WE'LL see, they've said...",
-    "İstanbul ΟΔΥΣΣΕΥΣ ẞ ǅ é ́ ẋ̣. 각",
+    "İstanbul ΟΔΥΣΣΕΥΣ ẞ ǅ e\u0301 \u0301 x\u0323\u0307. \u1100\u1161\u11a8",
     "漢字かな交じり文" * 300,
-    "🙂👩‍👩‍👧 " * 90,
-    "﻿no break   em  space　 \u0085 next\x1c\x00 nul",
+    "🙂👩\u200d👩\u200d👧 " * 90,
+    "\ufeffno\u00a0break \u00a0 em\u2003 space\u3000 \u0085 next\x1c\x00 nul",
     "before<|endoftext|>after <|startoftext|>. <|ENDOFTEXT|>",
     "x" * 5000,
     " " * 3000 + "late",

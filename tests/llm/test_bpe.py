@@ -14,7 +14,8 @@ from semblance.llm.chunking import Chunker
 from semblance.llm.vocabulary import DEFAULT_TOKENIZER, Vocabulary
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored, untidy
 
-FRAGMENTS = [*" \n\t\r.,'!1aZéÀßµ́  　\x1c漢🙂", "'s", "'ll", "the", "<|endoftext|>", "  ", "İ", " "]
+FRAGMENTS = [*" \n\t\r.,'!1aZéÀßµ\u0301\u00a0\u2003\u3000\x1c漢🙂", "'s", "'ll", "the", "<|endoftext|>", "  ", "İ", "\u1680"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), min_size=30).map("".join)
 
 
 def tokenizer_file(name: str) -> Path:
@@ -28,7 +29,7 @@ def both(request) -> tuple[str, Tokenizer, Vocabulary]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), min_size=30).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_repaired_chunks_equal_whole_texts(both, texts):
     _, library, vocabulary = both
     texts = [text * 3 for text in texts]

@@ -14,6 +14,8 @@ from tests.llm.samples import by_id, prose, stored, untidy
 # Pages that are made up for the tests.
 ONE, TWO, THREE = (prose(seed, 40) for seed in range(3))
 MENU = "<div><ul>" + '<li><a href="/x">Entry</a></li>' * 9 + "</ul></div>"
+FRAGMENTS = [*"<>/=\"'!-& ;#1", "<p>", "</p>", "<a ", "<div>", "</div>", "<article>", "<nav>", "word"]
+UNCLOSED = ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</div>", "<b>x", "&#1", "1", "<a b='>"]
 
 
 def extract(html: str) -> str:
@@ -34,7 +36,8 @@ def extract(html: str) -> str:
         (f'<p class="cookie-notice">{TWO}<p>{ONE}', ONE),
         ("<article><p><a href=x>Only a link</a><ul><li><a href=y>More</a><li>Item</ul></article>", "Only a link Item"),
         ('<p title="a>b">Un<b>broken</b>, <a href=x>linked</a>\n\t text<br>next</p>', "Unbroken, linked text next"),
-        ("<p>1 < 2 &amp;&amp; &lt;b&gt; &#233;&#xE9;&eacute;&nbsp; &amp;lt; &#0000000065;</p>", "1 < 2 && <b> ééé &lt; A"),
+        ("<p>1 < 2 &amp;&amp; &lt;b&gt;</p>", "1 < 2 && <b>"),
+        ("<p>&#233;&#xE9;&eacute;&nbsp; &amp;lt; &#0000000065;</p>", "ééé &lt; A"),
         ('<title>T</title><script>"</p><p>no"</SCRIPT><style>p{}</style><!-- <p>no --><P>yes<!-- open', "yes"),
         ("<p>text<script>never closed", "text"),
         (f"<nav>{ONE}</nav>{MENU}", ""),
@@ -57,13 +60,13 @@ def test_text_runs_from_the_foot_of_the_surge_to_the_dive():
     assert between_surge_and_dive(lines, window=4, surge=20) == f"menu title {'x' * 20} end footer"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'!-& ;#1", "<p>", "</p>", "<a ", "<div>", "</div>", "<article>", "<nav>", "word"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_text(pieces):
     text = extract("".join(pieces))
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</div>", "<b>x", "&#1", "1", "<a b='>"])
+@pytest.mark.parametrize("piece", UNCLOSED)
 def test_repeated_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     extract("&#" + piece * 100_000)

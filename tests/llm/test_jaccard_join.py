@@ -12,7 +12,7 @@ from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored, untidy
 def brute_force(texts: dict[int, str | None], threshold: float = 0.8) -> dict[int, tuple[int, int]]:
     """Each document's class and number of links, from all pairs."""
     words = {doc_id: (text or "").lower().split() for doc_id, text in texts.items()}
-    grams = {key: {tuple(own[start : start + 5]) for start in range(max(len(own) - 4, 1))} for key, own in words.items()}
+    grams = {key: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for key, own in words.items()}
     parent, links = {key: key for key in texts}, dict.fromkeys(texts, 0)
 
     def root(key: int) -> int:
@@ -51,7 +51,8 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
     long = prose(0, 100_000)
     chain = [numbered(1000 + 8 * step, 104) for step in range(20)]
     random.Random(1).shuffle(chain)
-    texts = [*ODD_TEXTS, *chain, numbered(0, 104), numbered(0, 84), numbered(21, 83), "A  b", "a B\n", long, long + " more"]
+    texts = [*ODD_TEXTS, *chain, numbered(0, 104), numbered(0, 84), numbered(21, 83)]
+    texts += ["A  b", "a B\n", long, long + " more"]
     expected = brute_force(dict(enumerate(texts)))
     assert expected[texts.index(numbered(0, 104))][1] == 1
     assert classes(jaccard_join.similarity_classes(untidy(documents(spark, texts)))) == expected
@@ -60,7 +61,7 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark):
 def test_a_group_of_near_copies_larger_than_a_cell_loses_no_link(spark):
     draw, base = random.Random(2), numbered(0, 100).split()
     edits = [set(draw.sample(range(100), draw.choice([1, 1, 2]))) for _ in range(1100)]
-    near = [" ".join(f"e{n}" if place in own else word for place, word in enumerate(base)) for n, own in enumerate(edits)]
+    near = [" ".join(f"e{n}" if at in own else word for at, word in enumerate(base)) for n, own in enumerate(edits)]
     texts = [*near, *[near[7]] * 300]
     assert classes(jaccard_join.similarity_classes(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
 
@@ -85,4 +86,5 @@ def test_components_of_a_long_path_in_any_order(spark):
 
 
 def test_job_equals_brute_force(spark, data_dir):
-    assert classes(jobs.similar_documents(spark, data_dir)) == brute_force(stored(data_dir, "documents", "doc_id", "text"))
+    texts = stored(data_dir, "documents", "doc_id", "text")
+    assert classes(jobs.similar_documents(spark, data_dir)) == brute_force(texts)

@@ -67,7 +67,8 @@ def test_odd_rows_are_packed_whole_and_alike_on_any_partitioning(spark):
     assert_tiles(pieces, token_ids(texts), 48)
 
     sequences = by_id(packing.sequences(one, 48), "sequence_id")
-    assert b"".join(sequences[key]["ids"] for key in sorted(sequences)).startswith(b"".join(each["ids"] for each in pieces))
+    joined = b"".join(sequences[key]["ids"] for key in sorted(sequences))
+    assert joined.startswith(b"".join(each["ids"] for each in pieces))
 
 
 def test_given_weights_hold_until_a_source_runs_dry(spark):
@@ -96,4 +97,5 @@ def test_job_packs_every_token_in_the_proportions_of_the_corpus(spark, data_dir)
     assert_tiles(pieces, token_ids(stored(data_dir, "documents", "doc_id", "text")), 2048)
     windows = tokens_by_source(pieces)
     corpus = sum(windows, Counter())
-    assert all(abs(window[source] - 2048 * corpus[source] / corpus.total()) < 4 for window in windows[:-1] for source in corpus)
+    for source, tokens in corpus.items():
+        assert all(abs(window[source] - 2048 * tokens / corpus.total()) < 4 for window in windows[:-1])

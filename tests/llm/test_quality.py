@@ -41,28 +41,33 @@ class PlainModel:
         return math.exp(-sum(count * math.log(self.probability(gram)) for gram, count in grams.items()) / grams.total())
 
 
+def in_languages(spark, texts: dict[str | None, list]):
+    """Each language's documents are numbered from a multiple of 100."""
+    rows = [(100 * k + n, text, lang, "s", 0) for k, lang in enumerate(texts) for n, text in enumerate(texts[lang])]
+    return spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
+
+
 def test_the_plain_model_is_a_distribution():
     model = PlainModel([prose(seed, 100, 60) for seed in range(20)], 3)
     for context in [("lo", "lo"), (" begin", " begin"), ("unknown", "mé")]:
-        assert sum(model.probability((*context, word)) for word in [*model.followers[()], "unknown"]) == pytest.approx(1)
+        total = sum(model.probability((*context, word)) for word in [*model.followers[()], "unknown"])
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_perplexities_equal_the_definition_however_much_is_broadcast(spark, order):
     training = {"a": [prose(seed, 150, 900) for seed in range(30)] + ["", "lo"], None: ["lo mé lo", "mé mé"]}
-    rows = [(100 * (lang is None) + n, text, lang, "s", 0) for lang in training for n, text in enumerate(training[lang])]
-    model = kneser_ney.train(spark.createDataFrame(rows, DOCUMENTS), order)
+    model = kneser_ney.train(in_languages(spark, training), order)
     plain = {lang or "": PlainModel(texts, order) for lang, texts in training.items()}
 
     texts = [*ODD_TEXTS, training["a"][0], prose(99, 300, 900), "lo mé lo"]
-    rows = [(100 * k + n, text, lang, "s", 0) for k, lang in enumerate(["a", None, "new"]) for n, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
+    docs = in_languages(spark, dict.fromkeys(["a", None, "new"], texts))
     joined, mixed = (by_id(kneser_ney.perplexities(docs, model, order, hot_grams)) for hot_grams in (0, 300))
-    assert joined == mixed and len(joined) == len(rows)
+    assert joined == mixed and len(joined) == 3 * len(texts)
     for doc_id, row in joined.items():
         own, text = plain.get(row["lang"]), texts[doc_id % 100]
-        expected = [own.perplexity(text, order), own.perplexity(text, 1)] if own else [None, None]
-        assert [row["perplexity"], row["word_perplexity"]] == pytest.approx(expected, rel=1e-5)
+        expected = pytest.approx([own.perplexity(text, n) for n in (order, 1)], rel=1e-5) if own else [None, None]
+        assert [row["perplexity"], row["word_perplexity"]] == expected
 
 
 def test_junk_goes_and_clean_text_stays_even_if_learnt_by_heart(spark):
@@ -84,7 +89,8 @@ def test_without_trusted_text_there_are_no_limits(spark, texts):
 
 
 def test_trusted_documents_are_good_and_not_toxic(spark):
-    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, None)], "doc_id long, quality int, toxic int")
+    rows = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, None)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
     assert quality.trusted_ids(labels).agg(F.sort_array(F.collect_list("doc_id"))).first()[0] == [1, 5]
 
 
@@ -93,7 +99,8 @@ def test_accuracy_on_labels_that_were_held_back(spark, data_dir):
     result = by_id(quality.classify(docs, quality.trusted_ids(labels.where("doc_id % 4 > 0"))))
     assert result.keys() == stored(data_dir, "documents", "doc_id", "text").keys()
     truth = stored(data_dir, "labels", "doc_id", "quality")
-    good = [result[key]["keep"] for key, label in truth.items() if label == 1 and key % 4 == 0 and result[key]["n_words"]]
+    held_back = [result[key] for key, label in truth.items() if label == 1 and key % 4 == 0]
+    good = [row["keep"] for row in held_back if row["n_words"]]
     bad = [result[key]["keep"] for key, label in truth.items() if label == 0 and result[key]["max_perplexity"]]
     assert sum(good) >= 0.98 * len(good) > 0
     assert sum(bad) <= 0.15 * len(bad) and bad

@@ -17,7 +17,8 @@ def brute_force(texts: dict[int, str | None], length: int) -> dict[int, tuple[li
     seen, result = set(), {}
     for doc_id, text in sorted(texts.items()):
         data = (text or "").encode()
-        windows, removed = [data[start : start + length] for start in range(len(data) - length + 1)], bytearray(len(data))
+        windows = [data[start : start + length] for start in range(len(data) - length + 1)]
+        removed = bytearray(len(data))
         for start, window in enumerate(windows):
             if window in seen:
                 removed[start : start + length] = b"\1" * length
@@ -42,7 +43,8 @@ def test_texts_of_few_letters_where_repeats_overlap_everywhere(spark, length):
 
 def test_odd_rows_long_texts_and_a_passage_in_most_documents(spark):
     long, line, digits = prose(0, 60_000), prose(1, 20), "".join(map(str, range(100, 140)))
-    texts = [*ODD_TEXTS, *(f"<{text}>" for text in ODD_TEXTS), *ODD_TEXTS, long, "x" + long[:200_000] + "y" + long[200_001:]]
+    texts = [*ODD_TEXTS, *(f"<{text}>" for text in ODD_TEXTS), *ODD_TEXTS]
+    texts += [long, "x" + long[:200_000] + "y" + long[200_001:]]
     texts += [digits, f"({digits[:49]})", f"[{digits[5:55]}]", digits[:25], digits[25:50], prose(2, 30) * 3]
     texts += [f"{prose(seed, 9)} {line} {prose(-seed, 9)}" for seed in range(10, 400)]
     texts = dict(enumerate(texts, -5)) | {-(2**63): line, 2**63 - 1: long[:70]}

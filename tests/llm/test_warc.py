@@ -12,7 +12,8 @@ PAGES = "page_id long, url string, html string"
 
 # Made up for the test: payloads and an address that look like parts of a record.
 TRICKY = ["a\r\n\r\nb", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
-HTML = dict(enumerate([*ODD_TEXTS, *TRICKY, prose(0, 300_000), *(prose(seed, 60) for seed in range(200)), *["same"] * 100], -3))
+PLAIN = [prose(0, 300_000), *(prose(seed, 60) for seed in range(200)), *["same"] * 100]
+HTML = dict(enumerate([*ODD_TEXTS, *TRICKY, *PLAIN], -3))
 URLS = {-3: None, -2: "", -1: "http://é.example/a b\r\nWARC-Type: revisit"}
 
 
@@ -46,7 +47,8 @@ def test_odd_pages_come_back(spark, tmp_path, least):
     records = by_id(warc.read_archive(spark, str(tmp_path)), "page_id")
     assert summary(records) == expected_records(HTML, least)
     assert all(row["payload"] == (HTML[key] or "").encode() for key, row in records.items() if row["refers_to"] is None)
-    assert [records[key]["url"] for key in URLS] == ["about:blank", "", "http://%C3%A9.example/a%20b%0D%0AWARC-Type:%20revisit"]
+    escaped = "http://%C3%A9.example/a%20b%0D%0AWARC-Type:%20revisit"
+    assert [records[key]["url"] for key in URLS] == ["about:blank", "", escaped]
 
 
 def test_files_are_sorted_rolled_listed_and_the_same_on_any_partitioning(spark, tmp_path):
