@@ -282,8 +282,9 @@ def _cut_distributed(corpus: DataFrame, metric: Metric, sizes: _Sizes, count: in
         return to_lists(metric.points(to_matrix(vectors)))
 
     context, dimension = corpus.sparkSession.sparkContext, metric.points(np.ones((1, sizes.dimension), "f4")).shape[1]
-    points = corpus if isinstance(metric, Euclidean) else materialize(corpus.select(as_points("vector").alias("vector")))
-    count = min(count, collectable_centres(dimension))
+    points, count = corpus, min(count, collectable_centres(dimension))
+    if not isinstance(metric, Euclidean):
+        points = materialize(corpus.select(as_points("vector").alias("vector")))
     cells = fit_centres(points, (sizes.corpus, dimension), count, seed=0, assign=assign_by_broadcast).cells
     shared = share(corpus.sparkSession, cells)
 

@@ -50,8 +50,9 @@ def lists_for(
 
 
 def probed_lists(indexed: DataFrame, asking: DataFrame, probes: Probes, k: int = LIST_LENGTH) -> DataFrame:
-    """For some rows of an index, their ascending ``probed_cells`` and the ``neighbors`` there, even if those are few."""
-    queries = materialize(nearest_cells(as_queries(asking, k), probes)).withColumn("probed_cells", F.sort_array("cells"))
+    """For some rows of an index, their ascending ``probed_cells`` and the ``neighbors`` there, however few."""
+    queries = materialize(nearest_cells(as_queries(asking, k), probes))
+    queries = queries.withColumn("probed_cells", F.sort_array("cells"))
     found = nearest_neighbors(queries, as_corpus(indexed, probes), probing=ChosenCells(probes.centres.count))
     return exclude_self(found, k)
 

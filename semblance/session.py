@@ -80,7 +80,7 @@ def task_count(spark: SparkSession) -> int:
     That is one per core, or on a cluster, which may yet grow, as many as its shuffles were set to have.
     """
     cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return cores if spark.sparkContext.master.startswith("local") else max(cores, configured)
+    return cores if spark.sparkContext.master.partition("[")[0] == "local" else max(cores, configured)
 
 
 def collectable_bytes(spark: SparkSession) -> int:

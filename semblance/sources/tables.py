@@ -137,8 +137,8 @@ class KeyedTable(Table):
         if self._cluster_by:
             # A key may move to another cluster, so its old place has to be looked up.
             homes = homes.union(self.matching(rows).select(self._partition()))
-        touched = self._parts_of(latest, homes)
-        both = self.scan(touched, latest.schema).unionByName(rows.withColumn("_new", F.lit(1)), allowMissingColumns=True)
+        touched, new = self._parts_of(latest, homes), rows.withColumn("_new", F.lit(True))
+        both = self.scan(touched, latest.schema).unionByName(new, allowMissingColumns=True)
         merged = first_per_group(both, self.key, [F.desc(name) for name in (*(newest_by or []), "_new")]).drop("_new")
         self.commit(sorted({*latest.parts} - {*touched}) + self.stage(merged), latest.schema, **properties)
 
@@ -154,8 +154,8 @@ class KeyedTable(Table):
 
     def stage(self, rows: DataFrame) -> list[str]:
         name, order = f"rows-{uuid.uuid4().hex}", [self._cluster_by] if self._cluster_by else self.key
-        dealt = rows.withColumn("part", self._partition()).hint("rebalance", "part").sortWithinPartitions("part", *order)
-        dealt.write.partitionBy("part").parquet(f"{self.folder}/{name}")
+        dealt = rows.withColumn("part", self._partition()).hint("rebalance", "part")
+        dealt.sortWithinPartitions("part", *order).write.partitionBy("part").parquet(f"{self.folder}/{name}")
         return [f"{name}/{part}" for part in filesystem.subfolders(self.spark, f"{self.folder}/{name}")]
 
     def commit(self, parts: list[str], schema: StructType, **properties: Any) -> None:

@@ -123,7 +123,8 @@ def test_training_goes_on_while_only_the_training_images_meet_the_goal(spark, wo
     fit_embedder(train, workspace.table("alone"), recipe)
     weights = fit_embedder(train, workspace.table("checked"), recipe, held_out=held_out)
     alone, checked = (keyed(training_history(workspace.table(name))) for name in ("alone", "checked"))
-    assert alone.keys() == {1} and checked.keys() == {1, 2} and not training_progress(workspace.table("checked")).goal_met
+    assert alone.keys() == {1} and checked.keys() == {1, 2}
+    assert not training_progress(workspace.table("checked")).goal_met
     assert checked[1] == alone[1] and checked[1][2] != checked[2][2] == flatten(weights).tolist()
 
 
