@@ -3,25 +3,29 @@
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from semblance.llm.buffers import cut, flat_bytes
+from semblance.llm.buffers import cut, flat_bytes, mix, offsets_of
 from semblance.session import ship_package
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _LARGEST_FILE = 64 << 20
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED_WORD = 48
+_CACHED_WORDS = 1 << 20
+_CACHED_BYTES = 24
 _BLANKS = " \t\n\r"
 _LETTERS = "".join(chr(code) for code in [*range(128), *range(0xC0, 0x100)] if chr(code).isalpha())
+_IS_BLANK = np.isin(np.arange(256), [*_BLANKS.encode()])
+_IS_PUNCTUATION = np.isin(np.arange(256), [*b"!\"#$%&'()*+,-./:;?@"])
+_ENDS_A_LETTER = np.isin(np.arange(256), [letter.encode()[-1] for letter in _LETTERS])
 # The last byte but one of every white-space character outside ASCII.
 _MAY_END_A_BLANK = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 _PROBE = "It's  2 o'clock.\n\n Été, NAÏVE é   x.. y,\r\n\tz \n"
@@ -41,14 +45,15 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Callable[[]
 def word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The texts' offsets, and the places between them that no token spans: ascending, without repeats.
 
-    Those are the start of a run of white space, and a full stop or comma after an ASCII letter.
+    Those are the start of a run of white space, and common punctuation after a Latin letter.
     """
+    # All those characters sort before the letters.
+    places = np.flatnonzero(data[1:] < ord("A")) + 1
+    own, last, last_but_one = data[places], data[places - 1], data[places - 2]
+    follows_word = np.where(last < 128, last > 32, ~_MAY_END_A_BLANK[last_but_one])
+    follows_letter = _ENDS_A_LETTER[last] & ((last < 128) | (last_but_one == 0xC3))
     is_edge = np.zeros(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    is_blank = (after == 32) | (after == 9) | (after == 10) | (after == 13)
-    is_edge[1:-1] = is_blank & (before > 32) | ((after == 44) | (after == 46)) & ((before | 32) - np.uint8(97) < 26)
-    after_wide = np.flatnonzero(is_blank & (before > 127)) + 1
-    is_edge[after_wide] = ~_MAY_END_A_BLANK[data[after_wide - 2]]
+    is_edge[places] = _IS_BLANK[own] & follows_word | _IS_PUNCTUATION[own] & follows_letter
     is_edge[offsets] = True
     return np.flatnonzero(is_edge)
 
@@ -66,26 +71,22 @@ class Vocabulary:
         size = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(size)), pa.string())
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._cache = np.zeros((_CACHED_WORDS, 2, _CACHED_BYTES), np.uint8)
 
         # A word of Latin letters is normalised letter by letter and stays whole, so it can go straight to the merges.
         leads = "".join(blank for blank in _BLANKS if len(self._split(blank + "a")) == 1)
         self._is_plain = re.compile(f"(?:{'|'.join(leads)})?[{_LETTERS}]+").fullmatch
         self._spelling = {ord(each): self._split(each + "a")[0][:-1] for each in leads + _LETTERS}
         self._merge = self._tokenizer.model.tokenize
-        if self.encode(*flat_bytes(pa.array([_PROBE])))[0].tolist() != self._library_ids(_PROBE):
+        probe = _PROBE + " x ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()) + " x"
+        if self.encode(*flat_bytes(pa.array([probe])))[0].tolist() != self._library_ids(probe):
             raise ValueError("this tokenizer does not encode words independently of each other")
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a buffer of UTF-8, and each text's offsets among them."""
         edges = word_edges(data, offsets)
         words = cut(data, edges).dictionary_encode()
-        if len(self._recent) > _CACHED_WORDS:
-            self._recent, self._older = {}, self._recent
-        known = self._recent.get
-        encoded = [known(word) or self._word_ids(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, ends = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return ids.view(self.id_type), ends[np.searchsorted(edges, offsets)] // self.id_type.itemsize
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -96,17 +97,30 @@ class Vocabulary:
         texts = self._tokenizer.decode_batch([each or [] for each in ids.to_pylist()], skip_special_tokens=False)
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
-    def _word_ids(self, word: bytes) -> bytes:
-        if (packed := self._older.get(word)) is None:
-            text = word.decode(errors="replace")
-            if self._is_plain(text):
-                ids = [token.id for token in self._merge(text.translate(self._spelling))]
-            else:
-                ids = self._library_ids(text)
-            packed = np.array(ids, self.id_type).tobytes()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self._recent[word] = packed
-        return packed
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Short ones are remembered, each in the slot that its hash names."""
+        keys = _fixed_width(words)
+        slots = reduce(lambda total, part: mix(total + part), keys.view(np.uint64).T, 0) % _CACHED_WORDS
+        held = self._cache.take(slots.astype(np.intp), axis=0)
+        new = np.flatnonzero((held[:, 0].view(np.uint64) != keys.view(np.uint64)).any(axis=1))
+        sizes = held[:, 1, -1]
+        remembered = cut(held[:, 1][np.arange(_CACHED_BYTES, dtype=np.uint8) < sizes[:, None]], offsets_of(sizes))
+
+        texts = (word.decode(errors="replace") for word in words.take(new).to_numpy(zero_copy_only=False))
+        lists = pa.array(map(self._word_ids, texts), pa.list_(pa.from_numpy_dtype(self.id_type)))
+        fresh = cut(lists.values.to_numpy(), lists.offsets.to_numpy())
+        entries = np.stack([keys[new], _fixed_width(fresh)], axis=1)
+        fits = (entries[:, :, -1] < _CACHED_BYTES).all(axis=1)
+        self._cache[slots[new[fits]]] = entries[fits]
+
+        sources = np.arange(len(words))
+        sources[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([remembered, fresh]).take(sources)
+
+    def _word_ids(self, word: str) -> list[int]:
+        if self._is_plain(word):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
+        return self._library_ids(word)
 
     def _library_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -117,6 +131,16 @@ class Vocabulary:
         return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
+def _fixed_width(strings: pa.Array) -> np.ndarray:
+    """A row of bytes for each string: as much of it as fits, zeros, and last its length."""
+    data, offsets = flat_bytes(strings)
+    lengths = np.minimum(np.diff(offsets), _CACHED_BYTES).astype(np.uint8)
+    rows = sliding_window_view(np.pad(data, (0, _CACHED_BYTES)), _CACHED_BYTES)[offsets[:-1]]
+    rows *= np.arange(_CACHED_BYTES, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows
+
+
 @lru_cache(maxsize=1)
 def _parsed(definition: bytes) -> Vocabulary:
     return Vocabulary(definition)
