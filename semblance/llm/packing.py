@@ -25,7 +25,7 @@ from semblance.steps import saved
 
 _ENCODED_AT_ONCE = 1 << 21
 _WINDOWS_PER_STRETCH = 512
-_DOCS_PER_RANGE = 1 << 12
+_DOCS_PER_RANGE, _FEWEST_RANGES = 1 << 16, 255
 _TURN = ["queue", "taken_from", "taken", "sequence_id", "offset"]
 
 
@@ -146,7 +146,7 @@ def _queues(tokens: DataFrame, weights: Mapping[str | None, float] | None, max_q
 
 def _enqueue(docs: DataFrame, seed: int) -> DataFrame:
     """Add ``queued_at``: the tokens before a document in its queue. Sums run within ranges, and then across them."""
-    bits = max(1, (docs.count() // _DOCS_PER_RANGE).bit_length())
+    bits = max(docs.count() // _DOCS_PER_RANGE, task_count(docs.sparkSession), _FEWEST_RANGES).bit_length()
     docs = docs.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("range", F.shiftright("draw", 64 - bits))
     ranges = docs.groupBy("queue", "range").agg(F.sum("doc_tokens").alias("tokens"))
     before_range = F.sum("tokens").over(Window.partitionBy("queue").orderBy("range")) - F.col("tokens")
