@@ -28,11 +28,12 @@ _DECODED_AT_ONCE = 256
 _DIGEST_BYTES = 16
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, chunk_bytes: int = 512) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str | None = None, chunk_bytes: int = 512, round_trip: bool = False) -> DataFrame:
     """Per document: ``doc_id``, the ``ids`` of its whole text, its ``n_chunks`` and how many of them were ``n_reused``.
 
     The ids are exactly those of the ``tokenizers`` library for the file ``tokenizer``, whatever ``chunk_bytes`` is.
     A null or empty text has none. The rule for ids applies, and other columns are ignored.
+    ``round_trip`` adds the ``decoded`` ids in the same pass, which needs far less memory than a ``decode`` after it.
     """
     texts, chunker = texts_of(docs), Chunker(chunk_bytes)
     vocabulary = load_vocabulary(docs.sparkSession, tokenizer)
@@ -52,6 +53,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, chunk_bytes: int = 512
         for batch in by_size(batches, "text", _ENCODED_AT_ONCE):
             chunks = _Chunks(_inflate(batch["text"]), chunker)
             columns = chunks.assemble(*batch["shared"].flatten().flatten(), vocabulary())
+            if round_trip:
+                columns["decoded"] = vocabulary().decode(columns["ids"])
             yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
     # Texts cross two shuffles, and take a third less room there than Spark's own compression leaves them.
@@ -64,7 +67,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, chunk_bytes: int = 512
         encoded = steps.save(owners.mapInArrow(encode_shared, "digest binary, ids binary"))
         reuses = uses.join(shuffled(encoded), "digest").groupBy("doc_id")
         shared = saved(reuses.agg(F.collect_list(F.struct("digest", "ids")).alias("shared")), "shared-chunks")
-    schema = "doc_id long, ids array<int>, n_chunks long, n_reused long"
+    schema = "doc_id long, ids array<int>, n_chunks long, n_reused long" + (", decoded string" if round_trip else "")
     return deflated.join(shuffled(shared), "doc_id", "left").mapInArrow(encode_rest, schema)
 
 

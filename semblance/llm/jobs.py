@@ -34,11 +34,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document to BPE ids and decode them again."""
-    return bpe.encode(read_table(spark, data_dir, "documents")).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_chunks",
         "n_reused",
     )
