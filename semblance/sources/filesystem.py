@@ -26,12 +26,6 @@ def usage(spark: SparkSession, location: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def subfolders(spark: SparkSession, location: str) -> list[str]:
-    """The names of the folders directly below a location."""
-    system, path = resolve(spark, location)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory())
-
-
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     system, path = resolve(spark, location)
     stream = system.open(path)

@@ -2,30 +2,28 @@
 
 Spark writes each change to a new folder. The change counts once a small numbered note lists that
 folder, so a failed write leaves the old rows readable and a reader never sees half of a change.
-A read is a plain scan of the listed folders. A table has one writer at a time. Nothing is ever
+A read is a plain scan of what is listed. A table has one writer at a time. Nothing is ever
 deleted here, so old versions stay readable.
 """
 
 import json
+import posixpath
 import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semblance.functions.hashing import bucket
 from semblance.operators.joins import broadcast_if_few
-from semblance.operators.ranking import first_per_group
 from semblance.scratch import materialize
-from semblance.session import task_count
 from semblance.sources import filesystem
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folders, or ``parts``, that hold its rows, and what its writers recorded about it."""
+    """One state of a table: the ``parts``, folders or files, that hold its rows, and what its writers recorded."""
 
     number: int
     parts: list[str]
@@ -108,69 +106,55 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A partitioned table with one row per key. A merge overwrites only the partitions that it touches.
+    """A table with one row per key. Its parts are single files, and a merge rewrites only those that hold its keys."""
 
-    Partitions follow a hash of the key; their number is that of the session's tasks at the first write.
-    """
-
-    # So many consecutive values of ``cluster_by`` share a partition.
-    CLUSTERS_PER_PARTITION = 16
+    ROWS_PER_FILE = 1 << 16
 
     def __init__(self, spark: SparkSession, folder: str, key: list[str], cluster_by: str | None = None):
-        """With ``cluster_by``, partitions and the order in them follow that number, so filters on it skip most rows."""
+        """``cluster_by`` keeps equal values of a column together, so that filters on it skip most row groups."""
         super().__init__(spark, folder)
         self.key = key
         self._cluster_by = cluster_by
-        self._first_partition_count = task_count(spark)
 
     def merge(self, rows: DataFrame, newest_by: list[str] | None = None, **properties: Any) -> None:
         """Add or replace rows, at most one per key.
 
-        With ``newest_by``, a row replaces no row that sorts after it on those columns, so late and
-        repeated rows change nothing.
+        With ``newest_by``, a row replaces only a row that sorts before it on those columns, so late
+        and repeated rows change nothing.
         """
         latest = self.latest()
         if latest is None or not latest.parts:
             return self.append(rows, **properties)
-        rows = materialize(rows)
-        homes = rows.select(self._partition())
-        if self._cluster_by:
-            # A key may move to another cluster, so its old place has to be looked up.
-            homes = homes.union(self.matching(rows).select(self._partition()))
-        touched, new = self._parts_of(latest, homes), rows.withColumn("_new", F.lit(True))
-        both = self.scan(touched, latest.schema).unionByName(new, allowMissingColumns=True)
-        merged = first_per_group(both, self.key, [F.desc(name) for name in (*(newest_by or []), "_new")]).drop("_new")
-        self.commit(sorted({*latest.parts} - {*touched}) + self.stage(merged), latest.schema, **properties)
+        rows, age = materialize(rows), F.struct(*newest_by or self.key)
+        stored = self.read(latest).select(*self.key, age.alias("_age"), F.col("_metadata.file_name").alias("_file"))
+        offered = rows.join(self._restrict(stored, rows), self.key, "left")
+        taken = materialize(offered.where(F.isnull("_age") | (age > F.col("_age"))) if newest_by else offered)
+
+        per_file = dict(taken.groupBy("_file").count().collect())
+        touched = {part for part in latest.parts if posixpath.basename(part) in per_file}
+        keys = broadcast_if_few(taken.select(self.key), sum(per_file.values()))
+        merged = self.scan(sorted(touched), latest.schema).join(keys, self.key, "left_anti")
+        staged = self.stage(merged.unionByName(taken.select(rows.columns))) if per_file else []
+        self.commit([part for part in latest.parts if part not in touched] + staged, latest.schema, **properties)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of some materialized rows. Few keys spare the table a shuffle."""
-        latest, keys = self.version(), broadcast_if_few(rows.select(self.key), rows.count())
-        parts = latest.parts if self._cluster_by else self._parts_of(latest, rows.select(self._partition()))
-        return self.scan(parts, latest.schema).join(keys, self.key, "left_semi")
+        """The stored rows with the keys of some materialized rows."""
+        return self._restrict(self.read(), rows)
 
     def rewritten(self, version: Version, other: Version) -> DataFrame:
-        """The rows of a version in the partitions that it does not have in common with another."""
+        """The rows of a version in the files that it does not have in common with another."""
         return self.scan(sorted({*version.parts} - {*other.parts}), version.schema)
 
     def stage(self, rows: DataFrame) -> list[str]:
-        name, order = f"rows-{uuid.uuid4().hex}", [self._cluster_by] if self._cluster_by else self.key
-        dealt = rows.withColumn("part", self._partition()).hint("rebalance", "part")
-        dealt.sortWithinPartitions("part", *order).write.partitionBy("part").parquet(f"{self.folder}/{name}")
-        return [f"{name}/{part}" for part in filesystem.subfolders(self.spark, f"{self.folder}/{name}")]
-
-    def commit(self, parts: list[str], schema: StructType, **properties: Any) -> None:
-        super().commit(parts, schema, partitions=self._partition_count(), **properties)
-
-    def _partition_count(self) -> int:
-        return self.properties().get("partitions") or self._first_partition_count
-
-    def _partition(self) -> Column:
-        """Keys are hashed as text, so that an id lands in the same place whatever its integer type."""
-        by_key = bucket(self._partition_count(), *(F.col(name).cast("string") for name in self.key))
-        if self._cluster_by is None:
-            return by_key
-        return F.coalesce(F.expr(f"{self._cluster_by} div {self.CLUSTERS_PER_PARTITION}"), by_key)
-
-    def _parts_of(self, version: Version, partitions: DataFrame) -> list[str]:
-        names = {f"part={number}" for (number,) in partitions.distinct().collect()}
-        return [part for part in version.parts if part.rpartition("/")[2] in names]
+        if self._cluster_by:
+            rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", self.ROWS_PER_FILE).parquet(f"{self.folder}/{name}")
+        return sorted(f"{name}/{posixpath.basename(file)}" for file in self.scan([name], rows.schema).inputFiles())
+
+    def _restrict(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Few keys spare the table a shuffle, and their range lets the scan skip the row groups outside it."""
+        last = F.col(self.key[-1])
+        count, least, greatest = rows.agg(F.count("*"), F.min(last), F.max(last)).first()
+        keys = broadcast_if_few(rows.select(self.key), count)
+        return stored.where(last.between(least, greatest)).join(keys, self.key, "left_semi")

@@ -48,7 +48,7 @@ class VectorTable:
         return self.storage.read(version).where("NOT deleted").select("image_id", "embedding", "last_version")
 
     def changes_between(self, earlier: Version, later: Version) -> DataFrame:
-        """The ``diff_snapshots`` of two versions. Only the partitions that were written in between are read."""
+        """The ``diff_snapshots`` of two versions. Only the files that were written in between are read."""
         old, new = self.storage.rewritten(earlier, later), self.storage.rewritten(later, earlier)
         return diff_snapshots(old.where("NOT deleted"), new.where("NOT deleted"))
 

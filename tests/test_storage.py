@@ -66,15 +66,16 @@ def test_merges_keep_the_newest_row_of_each_key(spark, workspace, base_rows):
     assert keyed(table.read()) == expected
 
 
-def test_a_small_merge_rewrites_only_its_own_partition(spark, workspace, monkeypatch):
-    monkeypatch.setattr("semblance.sources.tables.task_count", lambda spark: 20)
+def test_a_merge_rewrites_only_the_files_in_which_it_replaces_a_row(spark, workspace, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "ROWS_PER_FILE", 100)
     table = workspace.keyed_table("numbers", ["id"])
-    table.replace(spark.range(2000).withColumn("age", F.lit(0)))
-    before = table.latest()
-    table.merge(spark.range(7, 8).withColumn("age", F.lit(1)))
+    table.replace(spark.range(0, 2000, 1, 1).withColumn("age", F.lit(1)))
+    before, batch = table.latest(), spark.createDataFrame([(7, 2), (500, 0), (9999, 0)], "id bigint, age int")
+    table.merge(batch, newest_by=["age"])
     after = table.latest()
-    assert len(after.parts) == 20 and len({*after.parts} - {*before.parts}) == 1
-    assert keyed(table.rewritten(after, before))[7] == 1 and table.rewritten(after, before).count() < 200
+    assert keyed(table.rewritten(after, before)) == dict.fromkeys(range(100), 1) | {7: 2, 9999: 0}
+    table.merge(batch, newest_by=["age"])
+    assert table.latest().parts == after.parts and table.read().count() == 2001
 
 
 def test_a_named_table_is_found_again_from_storage_alone(spark, workspace):
@@ -175,14 +176,14 @@ def test_the_first_and_later_syncs_quarantine_unsound_vectors(spark, workspace):
     assert contents(index.quarantine.read()) == {3: [3.0], 4: [4.0, 4.0, 4.0], 2: [None, 2.0], 5: []}
 
 
-def test_a_vector_that_moves_to_another_partition_leaves_its_old_one(spark, workspace, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "CLUSTERS_PER_PARTITION", 1)
+def test_a_vector_that_moves_to_another_cell_leaves_its_old_one(spark, workspace, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "ROWS_PER_FILE", 10)
     index, vectors = workspace.index(), {image_id: [image_id] for image_id in range(100)}
     index.create(vector_frame(spark, vectors), dimension=1)
     before = index.storage.latest()
     index.apply_changes(spark.createDataFrame([(0, [99.0], "update_postimage", 1)], FEED))
     assert contents(index.snapshot().vectors) == vectors | {0: [99.0]}
-    assert len({*index.storage.latest().parts} & {*before.parts}) == 8
+    assert len({*index.storage.latest().parts} & {*before.parts}) == 9
 
 
 def test_changes_bring_their_filter_columns_along(spark, workspace):
