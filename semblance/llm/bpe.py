@@ -28,7 +28,9 @@ _DECODED_AT_ONCE = 256
 _DIGEST_BYTES = 16
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, chunk_bytes: int = 512, round_trip: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: str | None = None, chunk_bytes: int = 512, round_trip: bool = False
+) -> DataFrame:
     """Per document: ``doc_id``, the ``ids`` of its whole text, its ``n_chunks`` and how many of them were ``n_reused``.
 
     The ids are exactly those of the ``tokenizers`` library for the file ``tokenizer``, whatever ``chunk_bytes`` is.
@@ -95,7 +97,7 @@ class _Chunks:
 
     def encode(self, numbers: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
         """The packed ids of some chunks, each encoded on its own."""
-        return cut(*self._encode_spans(self.cuts[numbers], self.cuts[numbers + 1], vocabulary)).cast(pa.binary())
+        return cut(*vocabulary.encode(*gather(self.data, self.cuts[numbers], self.cuts[numbers + 1]))).cast(pa.binary())
 
     def assemble(self, digests: pa.Array, known_ids: pa.Array, vocabulary: Vocabulary) -> dict[str, pa.Array]:
         """The texts' ids, from the known ids of some chunks and fresh ones for the others."""
@@ -113,6 +115,10 @@ class _Chunks:
         Windows begin and end between words. They widen until they begin with the id that the chunk on the left has
         there and end with that of the chunk on the right, or reach the text's ends. Windows that meet become one.
         """
+
+        def encoded(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return vocabulary.encode(*gather(self.data, starts, ends))
+
         joins = np.flatnonzero(np.diff(self.owners) == 0) + 1
         places, owners, edges = self.cuts[joins], self.owners[joins], word_edges(self.data, self.offsets)
         text_starts, text_ends, words = self.offsets[owners], self.offsets[owners + 1], np.ones(len(joins), np.int64)
@@ -123,9 +129,9 @@ class _Chunks:
             first = np.flatnonzero(starts >= np.append(0, ends)[:-1])
             last = np.append(first, len(joins))[1:] - 1
 
-            patches, patch_cuts = self._encode_spans(starts[first], ends[last], vocabulary)
-            stale_from = id_cuts[joins[first]] - np.diff(self._encode_spans(starts[first], places[first], vocabulary)[1])
-            stale_to = id_cuts[joins[last]] + np.diff(self._encode_spans(places[last], ends[last], vocabulary)[1])
+            patches, patch_cuts = encoded(starts[first], ends[last])
+            stale_from = id_cuts[joins[first]] - np.diff(encoded(starts[first], places[first])[1])
+            stale_to = id_cuts[joins[last]] + np.diff(encoded(places[last], ends[last])[1])
             both, patch_cuts = np.concatenate([ids, patches, np.zeros(1, ids.dtype)]), patch_cuts + len(ids)
             agrees_left = (starts == text_starts)[first] | (both[stale_from] == both[patch_cuts[:-1]])
             agrees_right = (ends == text_ends)[last] | (both[stale_to - 1] == both[patch_cuts[1:] - 1])
@@ -141,9 +147,6 @@ class _Chunks:
         repaired = gather(both, range_starts, range_ends)[0].astype(np.int32)
         return pa.ListArray.from_arrays(text_cuts.astype(np.int32), repaired)
 
-    def _encode_spans(self, starts: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-        return vocabulary.encode(*gather(self.data, starts, ends))
-
 
 def _deflate(texts: pa.Array) -> pa.Array:
     compress = ZstdCompressor(level=1).compress

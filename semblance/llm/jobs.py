@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semblance.llm import bpe, html_text, jaccard_join, one_bit_search, packing, quality, secret_scan, suffix_dedup, warc
+from semblance.llm import (
+    bpe,
+    html_text,
+    jaccard_join,
+    one_bit_search,
+    packing,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    warc,
+)
 from semblance.llm.corpus import one_per_id
 from semblance.operators.joins import shuffled
 from semblance.scratch import new_folder

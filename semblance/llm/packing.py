@@ -115,7 +115,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Per sequence: ``sequence_id``, ``n_tokens`` and its ``ids``, padded to ``length`` unless they are a power of two."""
+    """Per sequence: ``sequence_id``, ``n_tokens`` and ``ids``, padded to ``length`` except at a power of two."""
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids")
     )
@@ -147,11 +147,13 @@ def _queues(tokens: DataFrame, weights: Mapping[str | None, float] | None, max_q
 def _enqueue(docs: DataFrame, seed: int) -> DataFrame:
     """Add ``queued_at``: the tokens before a document in its queue. Sums run within ranges, and then across them."""
     bits = max(docs.count() // _DOCS_PER_RANGE, task_count(docs.sparkSession), _FEWEST_RANGES).bit_length()
-    docs = docs.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("range", F.shiftright("draw", 64 - bits))
+    docs = docs.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    docs = docs.withColumn("range", F.shiftright("draw", 64 - bits))
     ranges = docs.groupBy("queue", "range").agg(F.sum("doc_tokens").alias("tokens"))
     before_range = F.sum("tokens").over(Window.partitionBy("queue").orderBy("range")) - F.col("tokens")
     within = F.sum("doc_tokens").over(Window.partitionBy("queue", "range").orderBy("draw", "doc_id"))
-    joined = docs.withColumn("within", within).join(shuffled(ranges.withColumn("before", before_range)), ["queue", "range"])
+    ranges = shuffled(ranges.withColumn("before", before_range))
+    joined = docs.withColumn("within", within).join(ranges, ["queue", "range"])
     return joined.selectExpr("doc_id", "doc_tokens", "queue", "before + within - doc_tokens AS queued_at")
 
 
@@ -168,12 +170,13 @@ def _turns(spark: SparkSession, mixture: Mixture, length: int) -> DataFrame:
 
 
 def _cut_documents(queued: DataFrame, turns: DataFrame, length: int) -> DataFrame:
-    """Each document's ``pieces``: where it overlaps the turns of its queue. Both meet in bins of one window's length."""
+    """Each document's ``pieces``: where it overlaps the turns of its queue. They meet in bins of ``length``."""
 
     def binned(rows: DataFrame, start: str, size: str) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence({start} div {length}, ({start} + {size} - 1) div {length})) AS bin")
+        bins = F.expr(f"sequence({start} div {length}, ({start} + {size} - 1) div {length})")
+        return shuffled(rows.withColumn("bin", F.explode(bins)))
 
-    met = binned(queued, "queued_at", "doc_tokens").join(shuffled(binned(turns, "taken_from", "taken")), ["queue", "bin"])
+    met = binned(queued, "queued_at", "doc_tokens").join(binned(turns, "taken_from", "taken"), ["queue", "bin"])
     first, end = "greatest(queued_at, taken_from)", "least(queued_at + doc_tokens, taken_from + taken)"
     piece = f"""struct({first} - queued_at AS start, {end} - {first} AS length,
                        sequence_id, offset + {first} - taken_from AS offset)"""

@@ -28,7 +28,7 @@ _IS_PUNCTUATION = np.isin(np.arange(256), [*b"!\"#$%&'()*+,-./:;?@"])
 _ENDS_A_LETTER = np.isin(np.arange(256), [letter.encode()[-1] for letter in _LETTERS])
 # The last byte but one of every white-space character outside ASCII.
 _MAY_END_A_BLANK = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
-_PROBE = "It's  2 o'clock.\n\n Été, NAÏVE é   x.. y,\r\n\tz \n"
+_PROBE = "It's  2 o'clock.\n\n Été, NAÏVE e\u0301\u00a0 \u2003x.. y,\r\n\tz \n"
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Callable[[], "Vocabulary"]:
@@ -78,7 +78,7 @@ class Vocabulary:
         self._is_plain = re.compile(f"(?:{'|'.join(leads)})?[{_LETTERS}]+").fullmatch
         self._spelling = {ord(each): self._split(each + "a")[0][:-1] for each in leads + _LETTERS}
         self._merge = self._tokenizer.model.tokenize
-        probe = _PROBE + " x ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()) + " x"
+        probe = _PROBE + "".join(f"{token.content} x " for token in self._tokenizer.get_added_tokens_decoder().values())
         if self.encode(*flat_bytes(pa.array([probe])))[0].tolist() != self._library_ids(probe):
             raise ValueError("this tokenizer does not encode words independently of each other")
 
@@ -93,7 +93,8 @@ class Vocabulary:
         """The text of each list of ids, special tokens included. Null stays null."""
         if self._tokenizer.decoder is None:
             ids = pa.concat_arrays([ids])
-            return pc.binary_join(type(ids).from_arrays(ids.offsets, self._tokens.take(ids.values), mask=ids.is_null()), " ")
+            tokens = type(ids).from_arrays(ids.offsets, self._tokens.take(ids.values), mask=ids.is_null())
+            return pc.binary_join(tokens, " ")
         texts = self._tokenizer.decode_batch([each or [] for each in ids.to_pylist()], skip_special_tokens=False)
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
