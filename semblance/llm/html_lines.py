@@ -145,14 +145,14 @@ class _Page:
         self._pieces, self._has_own_words, self._has_links = [], False, False
 
     def _edge(self, element: _Element, parent: _Element) -> None:
-        """Leave two blank lines at an edge of a container, and one at furniture. Within an article nothing separates."""
+        """Leave two blank lines at an edge of a container, and one at furniture; within an article, none."""
         self.end_line()
         if parent.mark != _IN_ARTICLE and not parent.is_furniture:
             self.lines += [Line()] * (1 if element.is_furniture else 2 * (element.name in _CONTAINERS))
 
 
 def _is_furniture(name: str, attributes: dict[str, str], mark: int) -> bool:
-    """Whether an element is no part of the main text. An article's header holds its title; its articles are comments."""
+    """Whether an element is no main text. An article's header holds its title, and its articles are comments."""
     if name in _FURNITURE or (name, mark) in (("header", _UNMARKED), ("article", _IN_ARTICLE)):
         return True
     if not attributes or name in ("html", "body"):

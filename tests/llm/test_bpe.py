@@ -14,7 +14,8 @@ from semblance.llm.chunking import Chunker
 from semblance.llm.vocabulary import DEFAULT_TOKENIZER, Vocabulary
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored, untidy
 
-FRAGMENTS = [*" \n\t\r.,'!1aZéÀßµ\u0301\u00a0\u2003\u3000\x1c漢🙂", "'s", "'ll", "the", "<|endoftext|>", "  ", "İ", "\u1680"]
+FRAGMENTS = [*" \n\t\r.,'!1aZéÀßµ\u0301\u00a0\u2003\u3000\x1c漢🙂"]
+FRAGMENTS += ["'s", "'ll", "the", "<|endoftext|>", "  ", "İ", "\u1680"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), min_size=30).map("".join)
 
 
