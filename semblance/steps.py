@@ -9,8 +9,13 @@ from semblance.scratch import new_folder
 from semblance.session import temporary_settings
 from semblance.sources import filesystem
 
-# Once a step is written its shuffle files are of no more use. Spark would keep them until a garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step is written its shuffle files are of no more use. Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds several copies of a batch, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
@@ -48,6 +53,6 @@ class Steps:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder, compression="zstd")
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
