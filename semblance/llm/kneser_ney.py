@@ -8,15 +8,16 @@ Words are whatever white space separates, case and punctuation included. An n-gr
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semblance.functions.arrow import from_pairs
+from semblance.broadcasts import released_afterwards, share
 from semblance.llm.buffers import by_size, hash_words, mix, random_words, split_words
 from semblance.llm.corpus import texts_of
 from semblance.operators.joins import broadcast_if_few, shuffled
@@ -28,6 +29,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of 1 / _SCALE, so that their sum does not depend on its order.
 _SCALE = 1 << 20
 _BEGIN, _END = random_words("text marks", 2)
+_WEIGHTS = ("weight", "word_weight")
+_ASKED = "doc_id long, key long, root long, n_words long, weight long, word_weight long"
 _HASHED_AT_ONCE = 1 << 19
 _FILTER_BITS_PER_GRAM = 32
 _FILTER_PAGE_BITS = 1 << 22
@@ -83,42 +86,42 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: i
     broadcast instead. So is a bit filter of at most 32 MB that keeps most unknown n-grams out of the shuffle.
     Neither changes the result.
     """
-    head = _hottest(model, hot_grams)
-    lookup = docs.sparkSession.sparkContext.broadcast((head, _presence_filter(model)))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, presence = lookup.value
-        for batch in by_size(batches, "text", _HASHED_AT_ONCE):
-            grams = _Grams(batch, order)
-            keys, owners = np.column_stack(grams.keys).ravel(), np.repeat(grams.owners, order)
-            bits = keys & 8 * len(presence) - 1
-            is_possible = presence[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
-            keys, owners = keys[is_possible], owners[is_possible]
-            places = head.index.get_indexer(keys)
-            is_hot = places >= 0
-            sums = {
-                name: np.bincount(owners[is_hot], head[name].to_numpy()[places[is_hot]], len(batch)).astype(np.int64)
-                for name in ("weight", "word_weight")
-            }
-            rest = from_pairs(owners[~is_hot], keys[~is_hot], len(batch))
-            known = {"doc_id": batch["doc_id"], "lang": batch["lang"], "root": grams.roots, "n_words": grams.lengths}
-            yield pa.record_batch(known | sums | {"rest": rest})
-
-    schema = "doc_id long, lang string, root long, n_words long, weight long, word_weight long, rest array<long>"
-    with Steps(docs.sparkSession, "perplexities") as steps:
-        texts = steps.save(_texts(docs).mapInArrow(look_up, schema))
-        asked = texts.selectExpr("doc_id", "explode(rest) AS key").join(shuffled(model), "key")
-        found = asked.groupBy("doc_id").agg(F.sum("weight").alias("more"), F.sum("word_weight").alias("more_word"))
-        languages = steps.save(texts.selectExpr("root AS key").distinct())
-        count = languages.count()
-        unknown = model.join(broadcast_if_few(languages, count), "key").selectExpr("key AS root", "weight AS unknown")
-
-        def perplexity(hot: str, rest: str) -> Column:
-            return F.expr(f"exp(-(unknown + ({hot} + coalesce({rest}, 0)) / (n_words + 1)) / {_SCALE})")
-
-        scored = texts.join(broadcast_if_few(unknown, count), "root", "left").join(shuffled(found), "doc_id", "left")
-        scores = {"perplexity": perplexity("weight", "more"), "word_perplexity": perplexity("word_weight", "more_word")}
-        return saved(scored.withColumns(scores).select("doc_id", "lang", "n_words", *scores), "perplexities")
+    texts = _texts(docs)
+    with Steps(docs.sparkSession, "perplexities") as steps, released_afterwards():
+        lookup = share(docs.sparkSession, (_hottest(model, hot_grams), _presence_filter(model)))
+        asked = texts.mapInArrow(partial(_look_up, lookup=lookup, order=order), _ASKED).alias("asked")
+        sums = [F.sum(F.coalesce(f"asked.{name}", f"model.{name}")).alias(name) for name in _WEIGHTS]
+        found = asked.join(shuffled(model.alias("model")), "key", "left").groupBy("doc_id")
+        totals = steps.save(found.agg(F.max("root").alias("root"), F.max("n_words").alias("n_words"), *sums))
+
+        roots = steps.save(totals.selectExpr("root AS key").distinct())
+        count = roots.count()
+        unknown = model.join(broadcast_if_few(roots, count), "key").selectExpr("key AS root", "weight AS unknown")
+        totals = totals.join(broadcast_if_few(unknown, count), "root", "left")
+        scores = [f"exp(-(unknown + {of}weight / (n_words + 1)) / {_SCALE}) AS {of}perplexity" for of in ("", "word_")]
+        scored = texts.drop("text").join(shuffled(totals), "doc_id")
+        return saved(scored.selectExpr("doc_id", "lang", "n_words", *scores), "perplexities")
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], lookup: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
+    """A row for each text with the sums over its hot n-grams, and one with only a ``key`` for each of the others."""
+    head, presence = lookup.value
+    for batch in by_size(batches, "text", _HASHED_AT_ONCE):
+        grams = _Grams(batch, order)
+        keys, owners = np.column_stack(grams.keys).ravel(), np.repeat(grams.owners, order)
+        bits = keys & 8 * len(presence) - 1
+        is_possible = presence[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
+        keys, owners = keys[is_possible], owners[is_possible]
+        places = head.index.get_indexer(keys)
+        is_hot = places >= 0
+        own = {"root": grams.roots, "n_words": grams.lengths} | {
+            name: np.bincount(owners[is_hot], head[name].to_numpy()[places[is_hot]], len(batch)).astype(np.int64)
+            for name in _WEIGHTS
+        }
+        # The key of a text's own row only spreads it: its sums take precedence over whatever that key finds.
+        yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["doc_id"]} | own)
+        rest = {"doc_id": batch["doc_id"].take(owners[~is_hot]), "key": keys[~is_hot]}
+        yield pa.record_batch(rest | dict.fromkeys(own, pa.nulls(len(rest["key"]), pa.int64())))
 
 
 class _Grams:
