@@ -25,9 +25,9 @@ class Calibration:
     """How the trusted documents of each language are used.
 
     The model is fitted on a sample of them: ``training_share`` of their text, or more if that is less than
-    ``min_training_chars``, but at most half. All the others set the limits: the ``quantile`` of their perplexities
-    times ``tolerance``, and the opposite quantile of their word perplexities divided by it. A language with fewer
-    than ``min_held_out`` such documents has no limits.
+    ``min_training_chars``, but at most half and about ``max_training_chars``. All the others set the limits: the
+    ``quantile`` of their perplexities times ``tolerance``, and the opposite quantile of their word perplexities divided
+    by it. A language with fewer than ``min_held_out`` such documents has no limits.
 
     A few words say little, so every text is judged as if it also had ``prior_words`` of the language's median
     perplexity. Otherwise the shortest texts would decide the quantiles.
@@ -36,6 +36,7 @@ class Calibration:
     order: int = 3
     training_share: float = 0.05
     min_training_chars: int = 1_000_000
+    max_training_chars: int = 1_000_000_000
     quantile: float = 0.99
     tolerance: float = 1.3
     prior_words: int = 64
@@ -61,8 +62,9 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
     with Steps(docs.sparkSession, "quality") as steps:
         known = texts.select("doc_id", "lang", F.length("text").alias("chars"), draw.alias("draw"))
         known = steps.save(steps.save(known).join(shuffled(trusted.select("doc_id")), "doc_id", "left_semi"))
-        enough = F.try_divide(F.lit(calibration.min_training_chars), F.sum("chars"))
-        share = F.least(F.greatest(enough, F.lit(calibration.training_share)), F.lit(0.5))
+        least = F.try_divide(F.lit(calibration.min_training_chars), F.sum("chars"))
+        most = F.try_divide(F.lit(calibration.max_training_chars), F.sum("chars"))
+        share = F.least(F.greatest(least, F.lit(calibration.training_share)), most, F.lit(0.5))
         shares = steps.save(known.groupBy("lang").agg(share.alias("share")))
         languages = shares.count()
         known = known.join(broadcast_if_few(shares, languages, _LANGUAGE_BYTES), "lang")
