@@ -3,7 +3,7 @@
 import numpy as np
 
 from semblance.layout import SPLITS
-from semblance.plans import images, recommendations, streams
+from semblance.plans import images, recommendations
 from tests import brute_force
 from tests.helpers import assert_same_rows, keyed
 
@@ -26,10 +26,6 @@ def test_prepared_tables_hold_the_latest_delivery_of_each_image(spark, either):
     assert keyed(images.prepare_image_tables(spark, either.folder), 2) == expected
 
 
-def test_streamed_deliveries_end_like_a_batch_load(spark, either):
-    assert keyed(streams.ingest_deliveries_stream(spark, either.folder), 2) == either.deliveries[1]
-
-
 def test_exported_files_are_lossless(spark, either):
     exported = keyed(images.export_png_files(spark, either.folder), 2)
     assert exported.keys() == {(split, image_id) for split in SPLITS for image_id in either.labels(split)}

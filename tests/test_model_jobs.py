@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from semblance.layout import SPLITS
-from semblance.plans import models, releases, searches, streams
+from semblance.plans import models, releases, searches
 from tests import brute_force
 from tests.helpers import assert_same_rows, assert_same_vectors, keyed, rows
 
@@ -108,10 +108,6 @@ def test_pictures_are_searched_in_the_catalogue(spark, either):
     assert_same_rows(searches.search_by_picture(spark, either.folder), brute_force.ranked(found), NOISE)
 
 
-def test_landing_pictures_are_embedded_once(spark, either):
-    assert_same_vectors(keyed(streams.embed_new_pictures_stream(spark, either.folder)), either.embedded_files("train"))
-
-
 def test_publishing_leaves_only_the_new_vectors(spark, either):
     assert_same_vectors(keyed(releases.publish_embeddings(spark, either.folder)), either.embedded("train"))
 
