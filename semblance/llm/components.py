@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame, steps: Steps) -> DataFrame:
     """
     used_up = []
     while True:
-        least = shuffled(edges.groupBy("node").agg(F.min("parent").alias("least")))
+        used_up.append(steps.save(edges.groupBy("node").agg(F.min("parent").alias("least"))))
+        least = shuffled(used_up[-1])
         hooks = edges.join(least, "node").where("parent > least").selectExpr("parent AS node", "least AS parent")
         above = least.toDF("node", "via").join(least.toDF("via", "beyond"), "via", "left")
         jumps = above.selectExpr("node", "coalesce(beyond, via) AS parent", "beyond IS NOT NULL AS moved")

@@ -1,7 +1,7 @@
 """What the corpus operators assume of their input, and DataFrame steps that several of them share.
 
 **The rule for ids.** Results are keyed by id, so an operator that relates rows to each other leaves out
-rows without an id, and of rows that share an id it takes one: the last in the order of the other columns.
+rows without an id, and of rows that share an id it takes one: that whose JSON form sorts last.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from semblance.operators.joins import shuffled
 from semblance.operators.ranking import first_per_group
 from semblance.session import ship_package
+from semblance.steps import Steps
 
 MAX_RANGES = 1 << 15
 _SAMPLES_PER_RANGE = 16
@@ -57,6 +58,14 @@ def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.join(shuffled(kept.select("doc_id")), "doc_id", "left_semi").select("row.*")
 
 
+def join_back(rows: DataFrame, totals: DataFrame, key: str, steps: Steps) -> DataFrame:
+    """Join rows with an aggregate of them by a key that may be hot.
+
+    The aggregate is stored first, because Spark splits a skewed partition only if it has shuffled both sides itself.
+    """
+    return rows.join(shuffled(steps.save(totals)), key)
+
+
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Join the spans (``doc_id``, ``start``, exclusive ``end``) that overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

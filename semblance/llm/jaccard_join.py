@@ -3,11 +3,11 @@
 Copies are folded into one text first. Texts that agree on a band of MinHash values are candidates, and candidates are
 verified on their full n-gram sets. Pairs never become rows: candidates are gathered in *cells* of bounded size, and a
 task compares two cells that share a band as one matrix product. So a huge group of near copies is spread over many
-tasks, though counting its links is by nature quadratic in the number of its different texts.
+tasks. Counting its links is by nature quadratic in its different texts; finding only its class is not.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import pairwise
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from semblance.functions.arrow import repeat_with_index, to_lists
 from semblance.llm.buffers import by_size, factorize, hash_words, mix, offsets_of, random_words, runs_of, split_words
 from semblance.llm.components import connected_components
-from semblance.llm.corpus import only, texts_of
+from semblance.llm.corpus import join_back, only, texts_of
 from semblance.operators.joins import shuffled
 from semblance.session import task_count
 from semblance.steps import Steps, saved
@@ -47,13 +47,21 @@ def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int,
 
 
 def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.99999, max_hashes: int = 160
+    docs: DataFrame,
+    threshold: float = 0.8,
+    words: int = 5,
+    recall: float = 0.99999,
+    max_hashes: int = 160,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` and ``n_links``, the number of others at least ``threshold`` similar.
 
-    A class is a connected component of those links, and is named by its smallest id. Words are lower-cased and split
-    at white space. A text with fewer than ``words`` is a single n-gram, so null, empty and blank texts are copies of
-    each other. Texts of any length count whole. The rule for ids applies, and other columns are ignored.
+    A class is a connected component of those links, and is named by its smallest id. Without ``count_links`` the
+    classes are the same, but texts that are already known to share one are not compared.
+
+    Words are lower-cased and split at white space. A text with fewer than ``words`` is a single n-gram, so null, empty
+    and blank texts are copies of each other. Texts of any length count whole. The rule for ids applies, and other
+    columns are ignored.
     """
     texts, (bands, rows) = texts_of(docs), choose_bands(threshold, recall, max_hashes)
     with Steps(docs.sparkSession, "jaccard") as steps:
@@ -61,45 +69,86 @@ def similarity_classes(
         signed = steps.save(texts.mapInArrow(sign, "doc_id long, size long, digest binary, buckets array<long>"))
         originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         originals = shuffled(steps.save(originals))
-
-        cells, tiles = _cells_and_tiles(signed.drop("digest").join(originals.drop("digest"), "doc_id"), steps)
-        links = steps.save(_verify(texts, cells, tiles, threshold, words))
-        edges = links.where("least < doc_id").selectExpr("doc_id AS node", "least AS parent")
-        classes = connected_components(edges, steps).toDF("doc_id", "class_id")
-        counts = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-
-        per_text = originals.join(shuffled(classes), "doc_id", "left").join(shuffled(counts), "doc_id", "left")
-        per_text = per_text.selectExpr(
-            "digest", "coalesce(class_id, doc_id) AS class_id", "coalesce(links, 0) + copies - 1 AS n_links"
-        )
-        return saved(signed.join(shuffled(per_text), "digest").select("doc_id", "class_id", "n_links"), "classes")
+        entries = _shared_buckets(signed.join(originals, ["doc_id", "digest"], "left_semi"), steps)
+
+        leaders = entries.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+        candidates = signed.select("doc_id", "size").join(originals, "doc_id").join(shuffled(leaders), "doc_id")
+        candidates = steps.save(texts.join(candidates.drop("digest"), "doc_id"))
+        verify = partial(_verify, candidates, threshold=threshold, words=words)
+        cells, touched = _cells(candidates, entries, steps)
+
+        if count_links:
+            links = steps.save(verify(cells, _tiles(touched, touched)))
+            classes, counts = _classes(links, steps), links.groupBy("doc_id").agg(F.sum("links").alias("links"))
+            originals = originals.join(shuffled(counts), "doc_id", "left")
+            originals = originals.withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
+        else:
+            classes = _classes_only(candidates, entries, cells, touched, verify, steps)
+        per_text = originals.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        result = signed.join(shuffled(per_text.drop("doc_id")), "digest")
+        return saved(result.select("doc_id", "class_id", *(["n_links"] if count_links else [])), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """The document with the smallest id of each class of ``similarity_classes``, with all its columns."""
-    return only(docs, similarity_classes(docs, threshold, words).where("doc_id = class_id"))
+    return only(docs, similarity_classes(docs, threshold, words, count_links=False).where("doc_id = class_id"))
 
 
-def _cells_and_tiles(texts: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """The ``cell`` of each text that has a candidate, and the pairs of cells (``low`` ≤ ``high``) to compare.
+def _shared_buckets(signed: DataFrame, steps: Steps) -> DataFrame:
+    """Each ``doc_id`` with each ``bucket`` that it is not alone in, and that bucket's smallest id as ``leader``."""
+    entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    return steps.save(join_back(entries, buckets.where("leader < last").drop("last"), "bucket", steps))
+
+
+def _cells(candidates: DataFrame, entries: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The ``cell`` of each ``doc_id``, and the cells that each ``bucket`` touches.
 
     A text follows the smallest id in any of its buckets, which near copies mostly agree on. The followers of one
-    leader are split into as many cells as their size needs. A pair of texts thus belongs to just one pair of cells.
+    ``leader`` are split into as many cells as their size needs. A pair of texts thus has just one pair of cells.
     """
-    entries = texts.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    entries = steps.save(entries.join(shuffled(buckets.where("leader < last").drop("last")), "bucket"))
-
-    followers = entries.groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    followers = texts.drop("buckets").join(shuffled(followers), "doc_id")
     room = F.greatest("size", F.lit(_CELL_BYTES // _CELL_TEXTS))
-    splits = followers.groupBy("leader").agg(F.ceil(F.sum(room) / _CELL_BYTES).alias("splits"))
-    cell = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "splits"))
-    cells = steps.save(followers.join(shuffled(splits), "leader").select("doc_id", "copies", cell.alias("cell")))
+    splits = candidates.groupBy("leader").agg(F.ceil(F.sum(room) / _CELL_BYTES).alias("splits"))
+    cell = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "splits")).alias("cell")
+    cells = shuffled(steps.save(join_back(candidates, splits, "leader", steps).select("doc_id", cell)))
+    return cells, steps.save(entries.join(cells, "doc_id").select("bucket", "cell").distinct())
 
-    touched = entries.join(shuffled(cells), "doc_id").select("bucket", "cell").distinct()
-    met = touched.toDF("bucket", "low").join(shuffled(touched.toDF("bucket", "high")), "bucket")
-    return cells, steps.save(met.where("low <= high").select("low", "high").distinct())
+
+def _tiles(some: DataFrame, touched: DataFrame) -> DataFrame:
+    """The pairs (``low`` ≤ ``high``) of one of ``some`` cells and any that touches the same bucket."""
+    met = some.toDF("bucket", "other").join(shuffled(touched), "bucket")
+    return met.select(F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high")).distinct()
+
+
+def _classes(links: DataFrame, steps: Steps) -> DataFrame:
+    edges = links.where("least < doc_id").selectExpr("doc_id AS node", "least AS parent")
+    return shuffled(connected_components(edges, steps).toDF("doc_id", "class_id"))
+
+
+def _classes_only(
+    candidates: DataFrame, entries: DataFrame, cells: DataFrame, touched: DataFrame, verify: Callable, steps: Steps
+) -> DataFrame:
+    """Compare each cell with itself and with one hub per bucket, which already connects most near copies.
+
+    Any link that this leaves out and that would join two classes has a *stray* at one end: a text outside the most
+    common class of a bucket with three cells or more. So only strays are then compared with all of their bucket.
+    """
+    hubs = steps.save(touched.groupBy("bucket").agg(F.min("cell").alias("cell"), F.count("*").alias("cells")))
+    alone = touched.select(F.col("cell").alias("low"), F.col("cell").alias("high"))
+    links = steps.save(verify(cells, _tiles(hubs.drop("cells"), touched).union(alone).distinct()))
+    classes = _classes(links, steps)
+
+    wide = entries.drop("leader").join(shuffled(hubs.where("cells > 2")), "bucket", "left_semi")
+    wide = steps.save(wide.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    common = wide.groupBy("bucket", "class_id").count().groupBy("bucket").agg(F.max_by("class_id", "count"))
+    wide = steps.save(join_back(wide, common.toDF("bucket", "common"), "bucket", steps))
+    if (strays := wide.where("class_id != common")).isEmpty():
+        return classes
+    kinds = wide.groupBy("doc_id").agg(F.bool_or(F.col("class_id") != F.col("common")).alias("is_stray"))
+    apart = candidates.join(shuffled(kinds), "doc_id").withColumn("leader", F.xxhash64("leader", "is_stray"))
+    cells, touched = _cells(apart, wide, steps)
+    tiles = _tiles(strays.join(cells, "doc_id").select("bucket", "cell").distinct(), touched)
+    return _classes(links.union(steps.save(verify(cells, tiles))), steps)
 
 
 def _verify(texts: DataFrame, cells: DataFrame, tiles: DataFrame, threshold: float, words: int) -> DataFrame:
@@ -115,7 +164,7 @@ def _verify(texts: DataFrame, cells: DataFrame, tiles: DataFrame, threshold: flo
         return pa.table({"doc_id": doc_id, "links": linked @ copies, "least": least}).filter(linked.any(axis=1))
 
     needs = tiles.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("cell"))
-    members = texts.join(shuffled(cells.join(shuffled(needs), "cell")), "doc_id")
+    members = texts.select("doc_id", "copies", "text").join(shuffled(cells.join(shuffled(needs), "cell")), "doc_id")
     dealt = members.repartition(task_count(texts.sparkSession), "low", "high")
     return dealt.groupBy("low", "high").applyInArrow(compare, "doc_id long, links long, least long")
 

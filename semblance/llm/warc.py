@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from semblance.llm.buffers import by_size
-from semblance.llm.corpus import one_per_id, range_bounds
-from semblance.operators.joins import shuffled
+from semblance.llm.corpus import join_back, one_per_id, range_bounds
 from semblance.session import ship_package, task_count
 from semblance.sources import filesystem
 from semblance.sources.files import Folder
@@ -97,7 +96,7 @@ def write_archive(
         # A revisit's note meets its page in the sort itself, which spares the payloads a second shuffle.
         large = digests.where(F.col("size") >= min_revisit_bytes)
         firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"))
-        notes = digests.join(shuffled(firsts), "digest").where("first < page_id").select("key", "page_id", "first")
+        notes = join_back(digests, firsts, "digest", steps).where("first < page_id").select("key", "page_id", "first")
         rows = pages.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard("key", "page_id"))
         rows = rows.repartitionById(len(bounds.value) + 1, "shard")
         rows = rows.sortWithinPartitions("shard", "key", "page_id", F.col("first").asc_nulls_last()).drop("key")

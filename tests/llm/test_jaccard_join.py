@@ -66,6 +66,16 @@ def test_a_group_of_near_copies_larger_than_a_cell_loses_no_link(spark):
     assert classes(jaccard_join.similarity_classes(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
 
 
+def test_classes_without_counts_are_the_same_even_where_the_hub_connects_little(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_CELL_TEXTS", 4)
+    chains = [numbered(1000 * chain + 10 * step, 104) for chain in range(3) for step in range(8)]
+    pairs = [f"{numbered(5000, 80)} {numbered(6000 + 100 * (n // 2), 25)} end{n}" for n in range(60)]
+    texts = random.Random(4).sample(chains + pairs, len(chains + pairs))
+    result = by_id(jaccard_join.similarity_classes(documents(spark, texts), count_links=False))
+    expected = {key: class_id for key, (class_id, _) in brute_force(dict(enumerate(texts))).items()}
+    assert {key: row["class_id"] for key, row in result.items()} == expected and len({*expected.values()}) == 33
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     docs = untidy(documents(spark, {5: prose(1, 200), 3: prose(1, 200) + " end", 9: prose(2, 200), 4: None, 8: ""}))
     kept = jaccard_join.drop_near_duplicates(docs)
