@@ -32,6 +32,7 @@ _BEGIN, _END = random_words("text marks", 2)
 _WEIGHTS = ("weight", "word_weight")
 _ASKED = "doc_id long, key long, root long, n_words long, weight long, word_weight long"
 _HASHED_AT_ONCE = 1 << 19
+_FILTER_SHIFTS = (0, 32)
 _FILTER_BITS_PER_GRAM = 32
 _FILTER_PAGE_BITS = 1 << 22
 _MOST_FILTER_PAGES = 64
@@ -83,12 +84,12 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: i
 
     The end of a text counts as a word, so a null or empty text has a perplexity too. Both are null for a language
     that the model lacks. The ``hot_grams`` most frequent n-grams would overload their shards of the join, so they are
-    broadcast instead. So is a bit filter of at most 32 MB that keeps most unknown n-grams out of the shuffle.
+    broadcast instead. So is a Bloom filter of at most 32 MB that keeps most unknown n-grams out of the shuffle.
     Neither changes the result.
     """
     texts = _texts(docs)
     with Steps(docs.sparkSession, "perplexities") as steps, released_afterwards():
-        lookup = share(docs.sparkSession, (_hottest(model, hot_grams), _presence_filter(model)))
+        lookup = share(docs.sparkSession, (_hottest(model, hot_grams), _presence_filter(model, steps)))
         asked = texts.mapInArrow(partial(_look_up, lookup=lookup, order=order), _ASKED).alias("asked")
         sums = [F.sum(F.coalesce(f"asked.{name}", f"model.{name}")).alias(name) for name in _WEIGHTS]
         found = asked.join(shuffled(model.alias("model")), "key", "left").groupBy("doc_id")
@@ -109,9 +110,10 @@ def _look_up(batches: Iterator[pa.RecordBatch], lookup: Broadcast, order: int) -
     for batch in by_size(batches, "text", _HASHED_AT_ONCE):
         grams = _Grams(batch, order)
         keys, owners = np.column_stack(grams.keys).ravel(), np.repeat(grams.owners, order)
-        bits = keys & 8 * len(presence) - 1
-        is_possible = presence[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
-        keys, owners = keys[is_possible], owners[is_possible]
+        for shift in _FILTER_SHIFTS:
+            bits = (keys >> shift) & (8 * len(presence) - 1)
+            possible = np.flatnonzero((presence[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1)
+            keys, owners = keys[possible], owners[possible]
         places = head.index.get_indexer(keys)
         is_hot = places >= 0
         own = {"root": grams.roots, "n_words": grams.lengths} | {
@@ -189,8 +191,8 @@ def _hottest(model: DataFrame, count: int) -> pd.DataFrame:
     return hottest.toArrow().to_pandas().set_index("key")
 
 
-def _presence_filter(model: DataFrame) -> np.ndarray:
-    """Bits, a power of two of them, of which the one that the low bits of each key name is set."""
+def _presence_filter(model: DataFrame, steps: Steps) -> np.ndarray:
+    """A Bloom filter of a power of two of bits, in which each half of every key sets one."""
     needed = model.count() * _FILTER_BITS_PER_GRAM // _FILTER_PAGE_BITS
     pages = np.zeros((min(1 << needed.bit_length(), _MOST_FILTER_PAGES), _FILTER_PAGE_BITS // 8), np.uint8)
 
@@ -199,8 +201,9 @@ def _presence_filter(model: DataFrame) -> np.ndarray:
         flags[page["bit"].to_numpy() % _FILTER_PAGE_BITS] = True
         return pa.table({"page": page["page"][:1], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
 
-    bits = model.selectExpr(f"int(key & {8 * pages.size - 1}) AS bit").distinct()
+    halves = [F.shiftright("key", shift).bitwiseAND(8 * pages.size - 1) for shift in _FILTER_SHIFTS]
+    bits = model.select(F.explode(F.array(halves).cast("array<int>")).alias("bit")).distinct()
     by_page = bits.withColumn("page", F.expr(f"bit div {_FILTER_PAGE_BITS}")).groupBy("page")
-    for page, content in by_page.applyInArrow(fill, "page long, bits binary").collect():
+    for page, content in steps.save(by_page.applyInArrow(fill, "page long, bits binary")).collect():
         pages[page] = np.frombuffer(content, np.uint8)
     return pages.ravel()
