@@ -7,7 +7,8 @@ tasks. Counting its links is by nature quadratic in its different texts; finding
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
 from itertools import pairwise
@@ -30,6 +31,7 @@ _SIGNED_AT_ONCE = 1 << 19
 _CELL_BYTES = 2 << 20
 _CELL_TEXTS = 512
 _MATRIX_ELEMENTS = 1 << 22
+_LINKS = "doc_id long, links long, least long"
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -71,19 +73,18 @@ def similarity_classes(
         originals = shuffled(steps.save(originals))
         entries = _shared_buckets(signed.join(originals, ["doc_id", "digest"], "left_semi"), steps)
 
-        leaders = entries.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+        leaders = entries.groupBy("doc_id").agg(F.max_by("leader", F.struct("members", "bucket")).alias("leader"))
         candidates = signed.select("doc_id", "size").join(originals, "doc_id").join(shuffled(leaders), "doc_id")
         candidates = steps.save(texts.join(candidates.drop("digest"), "doc_id"))
-        verify = partial(_verify, candidates, threshold=threshold, words=words)
-        cells, touched = _cells(candidates, entries, steps)
+        comparison = _Comparison(candidates, entries.select("bucket", "doc_id"), threshold, words, steps)
 
         if count_links:
-            links = steps.save(verify(cells, _tiles(touched, touched)))
-            classes, counts = _classes(links, steps), links.groupBy("doc_id").agg(F.sum("links").alias("links"))
+            links = comparison.all_links()
+            classes, counts = comparison.classes(links), links.groupBy("doc_id").agg(F.sum("links").alias("links"))
             originals = originals.join(shuffled(counts), "doc_id", "left")
             originals = originals.withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
         else:
-            classes = _classes_only(candidates, entries, cells, touched, verify, steps)
+            classes = comparison.classes_only()
         per_text = originals.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
         result = signed.join(shuffled(per_text.drop("doc_id")), "digest")
         return saved(result.select("doc_id", "class_id", *(["n_links"] if count_links else [])), "classes")
@@ -95,78 +96,107 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5
 
 
 def _shared_buckets(signed: DataFrame, steps: Steps) -> DataFrame:
-    """Each ``doc_id`` with each ``bucket`` that it is not alone in, and that bucket's smallest id as ``leader``."""
+    """Each ``doc_id`` with each ``bucket`` that it is not alone in, its ``members`` and its least id as ``leader``."""
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return steps.save(join_back(entries, buckets.where("leader < last").drop("last"), "bucket", steps))
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
+    return steps.save(join_back(entries, buckets.where("members > 1"), "bucket", steps))
 
 
-def _cells(candidates: DataFrame, entries: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """The ``cell`` of each ``doc_id``, and the cells that each ``bucket`` touches.
+@dataclass(frozen=True)
+class _Comparison:
+    """Verifies the ``candidates`` that share a bucket of ``entries``.
 
-    A text follows the smallest id in any of its buckets, which near copies mostly agree on. The followers of one
-    ``leader`` are split into as many cells as their size needs. A pair of texts thus has just one pair of cells.
+    A text follows the leader of its largest bucket, which near copies mostly agree on. The followers of one leader are
+    split into as many cells as their size needs. A pair of texts thus belongs to just one *tile*: a pair of cells.
     """
-    room = F.greatest("size", F.lit(_CELL_BYTES // _CELL_TEXTS))
-    splits = candidates.groupBy("leader").agg(F.ceil(F.sum(room) / _CELL_BYTES).alias("splits"))
-    cell = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "splits")).alias("cell")
-    cells = shuffled(steps.save(join_back(candidates, splits, "leader", steps).select("doc_id", cell)))
-    return cells, steps.save(entries.join(cells, "doc_id").select("bucket", "cell").distinct())
 
-
-def _tiles(some: DataFrame, touched: DataFrame) -> DataFrame:
-    """The pairs (``low`` ≤ ``high``) of one of ``some`` cells and any that touches the same bucket."""
-    met = some.toDF("bucket", "other").join(shuffled(touched), "bucket")
-    return met.select(F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high")).distinct()
-
-
-def _classes(links: DataFrame, steps: Steps) -> DataFrame:
-    edges = links.where("least < doc_id").selectExpr("doc_id AS node", "least AS parent")
-    return shuffled(connected_components(edges, steps).toDF("doc_id", "class_id"))
-
-
-def _classes_only(
-    candidates: DataFrame, entries: DataFrame, cells: DataFrame, touched: DataFrame, verify: Callable, steps: Steps
-) -> DataFrame:
-    """Compare each cell with itself and with one hub per bucket, which already connects most near copies.
-
-    Any link that this leaves out and that would join two classes has a *stray* at one end: a text outside the most
-    common class of a bucket with three cells or more. So only strays are then compared with all of their bucket.
-    """
-    hubs = steps.save(touched.groupBy("bucket").agg(F.min("cell").alias("cell"), F.count("*").alias("cells")))
-    alone = touched.select(F.col("cell").alias("low"), F.col("cell").alias("high"))
-    links = steps.save(verify(cells, _tiles(hubs.drop("cells"), touched).union(alone).distinct()))
-    classes = _classes(links, steps)
-
-    wide = entries.drop("leader").join(shuffled(hubs.where("cells > 2")), "bucket", "left_semi")
-    wide = steps.save(wide.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")))
-    common = wide.groupBy("bucket", "class_id").count().groupBy("bucket").agg(F.max_by("class_id", "count"))
-    wide = steps.save(join_back(wide, common.toDF("bucket", "common"), "bucket", steps))
-    if (strays := wide.where("class_id != common")).isEmpty():
-        return classes
-    kinds = wide.groupBy("doc_id").agg(F.bool_or(F.col("class_id") != F.col("common")).alias("is_stray"))
-    apart = candidates.join(shuffled(kinds), "doc_id").withColumn("leader", F.xxhash64("leader", "is_stray"))
-    cells, touched = _cells(apart, wide, steps)
-    tiles = _tiles(strays.join(cells, "doc_id").select("bucket", "cell").distinct(), touched)
-    return _classes(links.union(steps.save(verify(cells, tiles))), steps)
-
-
-def _verify(texts: DataFrame, cells: DataFrame, tiles: DataFrame, threshold: float, words: int) -> DataFrame:
-    """Per tile and linked text: ``doc_id``, its ``links`` there, and the ``least`` id it is connected with there."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        doc_id, copies, cell = (tile[name].to_numpy() for name in ("doc_id", "copies", "cell"))
-        sides = doc_id if tile["low"][0] == tile["high"][0] else cell
-        linked = (_similarities(tile["text"].combine_chunks(), words) >= threshold) & (sides[:, None] != sides)
-        least, before = doc_id, None
-        while not np.array_equal(least, before):
-            least, before = np.where(linked, least, least[:, None]).min(axis=1), least
-        return pa.table({"doc_id": doc_id, "links": linked @ copies, "least": least}).filter(linked.any(axis=1))
-
-    needs = tiles.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("cell"))
-    members = texts.select("doc_id", "copies", "text").join(shuffled(cells.join(shuffled(needs), "cell")), "doc_id")
-    dealt = members.repartition(task_count(texts.sparkSession), "low", "high")
-    return dealt.groupBy("low", "high").applyInArrow(compare, "doc_id long, links long, least long")
+    candidates: DataFrame
+    entries: DataFrame
+    threshold: float
+    words: int
+    steps: Steps
+
+    def all_links(self) -> DataFrame:
+        """The links in every tile whose cells share a bucket."""
+        cells = self._cells(self.candidates)
+        return self._verify(cells, self._tiles(cells, self.entries, self.entries))
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        """The ``class_id`` of each ``doc_id`` that the links connect with a smaller one."""
+        edges = links.where("least < doc_id").selectExpr("doc_id AS node", "least AS parent")
+        return shuffled(connected_components(edges, self.steps).toDF("doc_id", "class_id"))
+
+    def classes_only(self) -> DataFrame:
+        """The ``classes`` of ``all_links``, from far fewer tiles.
+
+        Comparing each cell with itself and with its leader's first cell connects most near copies. A link that this
+        misses, and that would join two classes, lies in a bucket with several cells and several classes. One of its
+        ends is a *stray*, outside that bucket's most common class. So only strays are compared with all of a bucket.
+        """
+        save, cells = self.steps.save, self._cells(self.candidates)
+        links = self._verify(cells, cells.selectExpr("cell", "explode(array(cell, first_cell)) AS other"))
+        classes = self.classes(links)
+
+        known = cells.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        entries = save(self.entries.join(known.drop("first_cell"), "doc_id"))
+        mixed = entries.groupBy("bucket").agg(
+            F.expr("min(cell) < max(cell) AND min(class_id) < max(class_id) AS is_mixed")
+        )
+        entries = save(join_back(entries, mixed.where("is_mixed"), "bucket", self.steps).drop("cell"))
+        if entries.isEmpty():
+            return classes
+        sizes = entries.groupBy("bucket", "class_id").count()
+        common = sizes.groupBy("bucket").agg(F.max_by("class_id", "count").alias("common"))
+        entries = save(join_back(entries, common, "bucket", self.steps))
+        kinds = entries.groupBy("doc_id").agg(F.expr("bool_or(class_id != common) AS is_stray"))
+        apart = self.candidates.join(shuffled(kinds), "doc_id")
+        cells = self._cells(apart.withColumn("leader", F.xxhash64("leader", "is_stray")))
+        more_links = self._verify(cells, self._tiles(cells, entries.where("class_id != common"), entries))
+        return self.classes(links.union(more_links))
+
+    def _cells(self, texts: DataFrame) -> DataFrame:
+        """The ``cell`` of each ``doc_id`` and the ``first_cell`` of its leader. Cells sort by their ``room``."""
+        room = F.sum(F.greatest("size", F.lit(_CELL_BYTES // _CELL_TEXTS)))
+        splits = texts.groupBy("leader").agg(room.alias("room"), F.ceil(room / _CELL_BYTES).alias("splits"))
+        cell = "struct(room div splits AS room, leader, {} AS split)".format
+        cells = join_back(texts, splits, "leader", self.steps).selectExpr(
+            "doc_id", f"{cell('pmod(xxhash64(doc_id), splits)')} AS cell", f"{cell('0L')} AS first_cell"
+        )
+        return shuffled(self.steps.save(cells))
+
+    def _tiles(self, cells: DataFrame, some: DataFrame, entries: DataFrame) -> DataFrame:
+        """The ``cell`` of each of ``some`` entries with each ``other`` cell in the same bucket."""
+        own, others = (side.join(cells, "doc_id").select("bucket", "cell").distinct() for side in (some, entries))
+        return own.join(shuffled(others.toDF("bucket", "other")), "bucket")
+
+    def _verify(self, cells: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Rows of a ``doc_id``, some of its ``links``, and the ``least`` id that those connect it with.
+
+        The larger cell of a tile is its *host*. A host's guests come in parties of about a full cell, so that
+        many small cells do not each need a copy of a large one.
+        """
+        tiles = tiles.selectExpr("greatest(cell, other) AS host", "least(cell, other) AS guest").distinct()
+        so_far = "sum(if(guest = host, 0, guest.room)) OVER (PARTITION BY host ORDER BY guest DESC)"
+        parties = tiles.selectExpr("*", f"({so_far}) div {_CELL_BYTES} AS party").groupBy("host", "party")
+        needs = parties.agg(F.collect_list("guest").alias("guests")).selectExpr(
+            "host", "party", "array_contains(guests, host) AS with_itself", "explode(array_union(guests, array(host)))"
+        )
+        members = self.candidates.join(shuffled(cells.join(needs.withColumnRenamed("col", "cell"), "cell")), "doc_id")
+        members = members.selectExpr("host", "party", "with_itself", "cell = host AS hosts", "doc_id", "copies", "text")
+        dealt = members.repartition(task_count(members.sparkSession), "host", "party").groupBy("host", "party")
+        threshold, words = self.threshold, self.words
+        return self.steps.save(dealt.applyInArrow(lambda party: _links(party, threshold, words), _LINKS))
+
+
+def _links(party: pa.Table, threshold: float, words: int) -> pa.Table:
+    doc_id, copies, hosts = (party[name].to_numpy() for name in ("doc_id", "copies", "hosts"))
+    is_pair = hosts[:, None] | hosts if party["with_itself"][0].as_py() else hosts[:, None] != hosts
+    np.fill_diagonal(is_pair, False)
+    linked = is_pair & (_similarities(party["text"].combine_chunks(), words) >= threshold)
+    least, before = doc_id, None
+    while not np.array_equal(least, before):
+        least, before = np.where(linked, least, least[:, None]).min(axis=1), least
+    return pa.table({"doc_id": doc_id, "links": linked @ copies, "least": least}).filter(linked.any(axis=1))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
