@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from semblance.functions.arrow import to_matrix
 from semblance.llm.corpus import one_per_id
-from semblance.operators.joins import broadcast_if_few, shuffled
+from semblance.operators.joins import broadcast_if_few
 from semblance.operators.ranking import top_per_group
 from semblance.session import task_count
 from semblance.steps import saved
@@ -65,26 +65,23 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, confidence: float
     if k < 1:
         raise ValueError("k must be positive")
 
-    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for stored, asked in zip(batch["stored"], batch["asked"]):
-                yield from _search_block(stored.as_py(), asked.as_py(), k, confidence)
+    def search_tile(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_search_block(*stored.to_pylist(), *asked.to_pylist(), k, confidence))
 
     def pack(block: pa.Table) -> pa.Table:
         return pa.table(_packed(block))
 
-    def copied(blocks: DataFrame, name: str, others: DataFrame, other_name: str) -> DataFrame:
-        """Each block once for every block of the other side."""
+    def copied(blocks: DataFrame, name: str, others: DataFrame, other_name: str) -> GroupedData:
+        """Each block once for every block of the other side, with the pairs dealt to the tasks in turn."""
         counts = others.groupBy("dimension").agg(F.max("block").alias("last"))
-        rows = blocks.select("dimension", F.col("block").alias(f"{name}_block"), F.struct("*").alias(name))
-        rows = rows.join(broadcast_if_few(counts, counts.count()), "dimension")
-        rows = rows.withColumn(f"{other_name}_block", F.explode(F.sequence(F.lit(0), "last")))
-        return rows.repartition(task_count(blocks.sparkSession), *tile)
-
-    tile = ["dimension", "stored_block", "asked_block"]
-    asked = saved(_in_blocks(queries).applyInArrow(pack, _PACKED), "queries")
-    tiles = copied(index, "stored", asked, "asked").join(shuffled(copied(asked, "asked", index, "stored")), tile)
-    found = tiles.select("stored", "asked").mapInArrow(search_tiles, "query_id long, vec_id long, score double")
+        rows = blocks.withColumnRenamed("block", name).join(broadcast_if_few(counts, counts.count()), "dimension")
+        rows = rows.withColumn(other_name, F.explode(F.sequence(F.lit(0), "last")))
+        rows = rows.withColumn("task", F.pmod(F.col("stored") + F.hash("asked"), F.lit(tasks)).cast("int"))
+        return rows.repartitionById(tasks, "task").groupBy("task", "dimension", "stored", "asked")
+
+    tasks, asked = task_count(index.sparkSession), saved(_in_blocks(queries).applyInArrow(pack, _PACKED), "queries")
+    tiles = copied(index, "stored", asked, "asked").cogroup(copied(asked, "asked", index, "stored"))
+    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
 
