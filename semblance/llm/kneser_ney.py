@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semblance.broadcasts import released_afterwards, share
-from semblance.llm.buffers import by_size, hash_words, mix, random_words, split_words
+from semblance.llm.buffers import by_size, hash_words, mix, random_words, runs_of, split_words
 from semblance.llm.corpus import texts_of
 from semblance.operators.joins import broadcast_if_few, shuffled
 from semblance.steps import Steps, saved
@@ -30,7 +30,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SCALE = 1 << 20
 _BEGIN, _END = random_words("text marks", 2)
 _WEIGHTS = ("weight", "word_weight")
-_ASKED = "doc_id long, key long, root long, n_words long, weight long, word_weight long"
+_OF_TEXT = ("root", "n_words", "repetition")
+_ASKED = "doc_id long, key long, root long, n_words long, repetition double, weight long, word_weight long"
 _HASHED_AT_ONCE = 1 << 19
 _FILTER_SHIFTS = (0, 32)
 _FILTER_BITS_PER_GRAM = 32
@@ -80,7 +81,10 @@ def train(docs: DataFrame, order: int = 3) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: int = 1 << 19) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity`` and the lowest order's ``word_perplexity``.
+    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``word_perplexity`` and ``repetition``.
+
+    ``word_perplexity`` is that under the lowest order. ``repetition`` needs no model: it is the sum, over a text's
+    words, of the logarithm of how often the text has that word, and so 0 if all are different.
 
     The end of a text counts as a word, so a null or empty text has a perplexity too. Both are null for a language
     that the model lacks. The ``hot_grams`` most frequent n-grams would overload their shards of the join, so they are
@@ -93,7 +97,7 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: i
         asked = texts.mapInArrow(partial(_look_up, lookup=lookup, order=order), _ASKED).alias("asked")
         sums = [F.sum(F.coalesce(f"asked.{name}", f"model.{name}")).alias(name) for name in _WEIGHTS]
         found = asked.join(shuffled(model.alias("model")), "key", "left").groupBy("doc_id")
-        totals = steps.save(found.agg(F.max("root").alias("root"), F.max("n_words").alias("n_words"), *sums))
+        totals = steps.save(found.agg(*(F.max(name).alias(name) for name in _OF_TEXT), *sums))
 
         roots = steps.save(totals.selectExpr("root AS key").distinct())
         count = roots.count()
@@ -101,7 +105,7 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: i
         totals = totals.join(broadcast_if_few(unknown, count), "root", "left")
         scores = [f"exp(-(unknown + {of}weight / (n_words + 1)) / {_SCALE}) AS {of}perplexity" for of in ("", "word_")]
         scored = texts.drop("text").join(shuffled(totals), "doc_id")
-        return saved(scored.selectExpr("doc_id", "lang", "n_words", *scores), "perplexities")
+        return saved(scored.selectExpr("doc_id", "lang", "n_words", *scores, "repetition"), "perplexities")
 
 
 def _look_up(batches: Iterator[pa.RecordBatch], lookup: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
@@ -116,14 +120,15 @@ def _look_up(batches: Iterator[pa.RecordBatch], lookup: Broadcast, order: int) -
             keys, owners = keys[possible], owners[possible]
         places = head.index.get_indexer(keys)
         is_hot = places >= 0
-        own = {"root": grams.roots, "n_words": grams.lengths} | {
+        own = {"root": grams.roots, "n_words": grams.lengths, "repetition": grams.repetition()} | {
             name: np.bincount(owners[is_hot], head[name].to_numpy()[places[is_hot]], len(batch)).astype(np.int64)
             for name in _WEIGHTS
         }
         # The key of a text's own row only spreads it: its sums take precedence over whatever that key finds.
-        yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["doc_id"]} | own)
+        summed = pa.record_batch({"doc_id": batch["doc_id"], "key": batch["doc_id"]} | own)
+        yield summed
         rest = {"doc_id": batch["doc_id"].take(owners[~is_hot]), "key": keys[~is_hot]}
-        yield pa.record_batch(rest | dict.fromkeys(own, pa.nulls(len(rest["key"]), pa.int64())))
+        yield pa.record_batch(rest | {name: pa.nulls(len(rest["key"]), summed[name].type) for name in own})
 
 
 class _Grams:
@@ -146,6 +151,15 @@ class _Grams:
             keys.append(mix(contexts) + keys[0])
         self.roots, self.keys = roots.view(np.int64), [each.view(np.int64) for each in keys]
 
+    def repetition(self) -> np.ndarray:
+        """Each text's sum of ``count * ln(count)`` over its different words."""
+        text_bits = len(self.lengths).bit_length()
+        word_bits = 64 - text_bits
+        words = np.sort(self.owners.astype(np.uint64) << word_bits | self.keys[0].view(np.uint64) >> text_bits)
+        starts, counts = runs_of(words)
+        terms = np.round(counts * np.log(counts) * _SCALE)
+        return np.bincount((words[starts] >> word_bits).astype(np.int64), terms, len(self.lengths)) / _SCALE
+
 
 def _texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs, "lang").withColumn("lang", F.coalesce(F.col("lang").cast("string"), F.lit("")))

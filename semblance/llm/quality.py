@@ -2,7 +2,8 @@
 
 Junk is either unlike the trusted text, which gives a high perplexity, or a few common words over and over, which
 gives a low one. The low side is judged by the model's lowest order, so that a text is not taken for junk just because
-the model has learnt it, or a copy of it, by heart.
+the model has learnt it, or a copy of it, by heart. Repeating words of middling frequency gives an ordinary perplexity
+under the model, but a low one under the text's own word counts, as in a cache model (Kuhn and De Mori 1990).
 """
 
 import math
@@ -26,11 +27,11 @@ class Calibration:
 
     The model is fitted on a sample of them: ``training_share`` of their text, or more if that is less than
     ``min_training_chars``, but at most half and about ``max_training_chars``. All the others set the limits: the
-    ``quantile`` of their perplexities times ``tolerance``, and the opposite quantile of their word perplexities divided
-    by it. A language with fewer than ``min_held_out`` such documents has no limits.
+    ``quantile`` of their perplexities times ``tolerance``, and the opposite quantiles of their word perplexities and
+    own perplexities divided by it. A language with fewer than ``min_held_out`` such documents has no limits.
 
-    A few words say little, so every text is judged as if it also had ``prior_words`` of the language's median
-    perplexity. Otherwise the shortest texts would decide the quantiles.
+    A few words say little, so every text is judged as if it also had ``prior_words`` different words of the language's
+    median perplexity. Otherwise the shortest texts would decide the quantiles.
     """
 
     order: int = 3
@@ -50,7 +51,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Calibration()) -> DataFrame:
-    """Per document: the columns of ``kneser_ney.perplexities``, the two limits for it, and whether to ``keep`` it.
+    """Per document: ``kneser_ney.perplexities``, ``own_perplexity``, its three limits, and whether to ``keep`` it.
 
     ``trusted`` lists the ``doc_id`` of clean documents. A text without words, null included, is rejected. Any other
     is scored whole, and is kept if its language has no limits or it is within them; a tie is within. Null is a
@@ -72,6 +73,8 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
         training = steps.save(known.where("draw < share").select("doc_id"))
         training = steps.save(texts.join(broadcast_if_few(training, training.count()), "doc_id", "left_semi"))
         scores = kneser_ney.perplexities(texts, kneser_ney.train(training, calibration.order), calibration.order)
+        words = F.col("n_words") + calibration.prior_words
+        scores = scores.withColumn("own_perplexity", words / F.exp(F.try_divide("repetition", words)))
 
         held_out = scores.where("n_words > 0").join(shuffled(known.where("draw >= share")), "doc_id", "left_semi")
         limits = saved(_limits(steps.save(held_out), languages, calibration), "quality-limits")
@@ -81,8 +84,10 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
         *scores.columns,
         (F.col("median") * F.exp(F.try_divide("most_excess", trust))).alias("max_perplexity"),
         (F.col("word_median") * F.exp(F.try_divide("least_word_excess", trust))).alias("min_word_perplexity"),
+        "min_own_perplexity",
     )
-    is_within = F.expr("coalesce(perplexity <= max_perplexity AND word_perplexity >= min_word_perplexity, true)")
+    is_varied = "word_perplexity >= min_word_perplexity AND own_perplexity >= min_own_perplexity"
+    is_within = F.expr(f"coalesce(perplexity <= max_perplexity AND {is_varied}, true)")
     return judged.withColumn("keep", (F.col("n_words") > 0) & is_within)
 
 
@@ -97,7 +102,7 @@ def _trust(calibration: Calibration) -> Column:
 
 
 def _limits(held_out: DataFrame, languages: int, calibration: Calibration) -> DataFrame:
-    """Per language, the medians and how far the logarithm of a perplexity may stray from them."""
+    """Per language, the medians, how far the logarithm of a perplexity may stray from them, and the least own one."""
     medians = held_out.groupBy("lang").agg(
         F.percentile_approx("perplexity", 0.5).alias("median"),
         F.percentile_approx("word_perplexity", 0.5).alias("word_median"),
@@ -106,11 +111,14 @@ def _limits(held_out: DataFrame, languages: int, calibration: Calibration) -> Da
     medians = medians.where(F.col("documents") >= calibration.min_held_out)
     excess, word_excess = (_trust(calibration) * F.expr(f"ln({of}perplexity / {of}median)") for of in ("", "word_"))
     slack = math.log(calibration.tolerance)
+    # A text's own perplexity grows with its length, so none is held to more than that of the prior words alone.
+    least_own = F.least(F.percentile_approx("own_perplexity", 1 - calibration.quantile), F.lit(calibration.prior_words))
     return (
         held_out.join(broadcast_if_few(medians, languages, _LANGUAGE_BYTES), "lang")
         .groupBy("lang", "median", "word_median")
         .agg(
             (F.percentile_approx(excess, calibration.quantile) + slack).alias("most_excess"),
             (F.percentile_approx(word_excess, 1 - calibration.quantile) - slack).alias("least_word_excess"),
+            (least_own / calibration.tolerance).alias("min_own_perplexity"),
         )
     )

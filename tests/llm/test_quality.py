@@ -68,6 +68,8 @@ def test_perplexities_equal_the_definition_however_much_is_broadcast(spark, orde
         own, text = plain.get(row["lang"]), texts[doc_id % 100]
         expected = pytest.approx([own.perplexity(text, n) for n in (order, 1)], rel=1e-5) if own else [None, None]
         assert [row["perplexity"], row["word_perplexity"]] == expected
+        counts = Counter((text or "").split()).values()
+        assert row["repetition"] == pytest.approx(sum(count * math.log(count) for count in counts), abs=1e-3)
 
 
 def test_junk_goes_and_clean_text_stays_even_if_learnt_by_heart(spark):
@@ -82,6 +84,20 @@ def test_junk_goes_and_clean_text_stays_even_if_learnt_by_heart(spark):
     assert by_id(kept).keys() == {*range(len(texts) - len(junk)), 900, 901}
 
 
+def test_repeated_words_go_although_the_model_finds_them_ordinary(spark):
+    clean = [prose(seed, 200, 500) for seed in range(80)]
+    # Junk that is made up for the test: a few ordinary words, fifty times over.
+    few_words = [prose(seed, 8, 500) for seed in range(100, 120)]
+    texts = [*clean, *few_words, *(f"{words} " * 50 for words in few_words)]
+    result = by_id(quality.classify(documents(spark, texts), spark.range(80).toDF("doc_id")))
+    assert [key for key in sorted(result) if result[key]["keep"]] == [*range(100)]
+    assert any(
+        row["perplexity"] <= row["max_perplexity"] and row["word_perplexity"] >= row["min_word_perplexity"]
+        for row in result.values()
+        if not row["keep"]
+    )
+
+
 @pytest.mark.parametrize("texts", [[], ["some words"]])
 def test_without_trusted_text_there_are_no_limits(spark, texts):
     result = quality.classify(documents(spark, texts), spark.range(0).toDF("doc_id"))
