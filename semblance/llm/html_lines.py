@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from itertools import count
 from typing import NamedTuple
@@ -16,6 +17,10 @@ _FURNITURE_BLOCKS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE = _FURNITURE_BLOCKS | {"button", "select", "svg", "template"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _BLOCKS = _CONTAINERS | _LINE_BREAKS | _FURNITURE_BLOCKS
+_WRAPPERS = _CONTAINERS - {"header"} | {"form"}
+
+# A site's name and motto are shorter than this.
+_LEAST_WRAPPED_CHARS = 200
 
 # Words in a class, id or role that mark furniture, and words that only say what else a page has.
 _FURNITURE_NAMES = {
@@ -62,45 +67,69 @@ class Line(NamedTuple):
 
 
 def strip_markup(html: str) -> list[Line]:
-    """A page's lines. Furniture is blank, and so is all outside the article or main part if the page marks one."""
-    page, position = _Page(), 0
+    """A page's lines. Furniture is blank, and so is all outside the article or main part if the page marks one.
+
+    Some pages lie wholly inside a form, or a container named after its sidebar. If that leaves neither a title nor a
+    marked part, what holds a title and most of the page's text is not taken for furniture.
+    """
+    page = _read(html)
+    if not any(line.is_title or line.mark != _UNMARKED for line in page.lines) and (wrappers := page.wrappers()):
+        page = _read(html, wrappers)
+
+    mark = max((line.mark for line in page.lines), default=_UNMARKED)
+    # Marked parts that have neither the title nor most of the text are only teasers.
+    if {line.mark == mark for line in page.lines if line.is_title} == {False}:
+        if sum(len(line.text) * (1 if line.mark == mark else -1) for line in page.lines) < 0:
+            return page.lines
+    return [line if line.mark == mark else Line() for line in page.lines]
+
+
+def _read(html: str, wrappers: Collection[int] = ()) -> "_Page":
+    """Go through a page once. The elements that begin at the positions ``wrappers`` are no furniture by their names."""
+    page, position = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         _, slash, name, attributes = markup.groups()
         if name and slash:
             page.close(name.lower())
         elif name:
-            page.open(name.lower(), attributes)
+            page.open(name.lower(), attributes, markup.start())
         position = markup.end()
     page.add_text(html[position:])
     page.end_line()
-
-    mark = max((line.mark for line in page.lines), default=_UNMARKED)
-    # Marked parts that have neither the title nor most of the text are only teasers.
-    if {line.mark == mark for line in page.lines if line.is_title} == {False}:
-        if sum(len(line.text) * (1 if line.mark == mark else -1) for line in page.lines) < 0:
-            return page.lines
-    return [line if line.mark == mark else Line() for line in page.lines]
+    return page
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it, and where in the page it began."""
 
     name: str = ""
     is_furniture: bool = False
     container: Container = Container(0, 0)
     mark: int = _UNMARKED
+    position: int = 0
+    chars_before: int = 0
 
 
 class _Page:
     """The lines of a page so far, and the elements that are still open."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[int]):
         self.lines: list[Line] = []
         self._open, self._depths, self._numbers, self._kinds = [_Element()], Counter(), count(1), {}
         self._pieces, self._has_own_words, self._has_links = [], False, False
+        self._wrappers, self._chars, self._last_title, self._titled_sizes = wrappers, 0, -1, {}
+
+    def wrappers(self) -> set[int]:
+        """The positions of the furniture that holds a title and most of the text outside links."""
+        for element in self._open:
+            self._measure(element)
+        least = max(self._chars / 2, _LEAST_WRAPPED_CHARS)
+        return {position for position, chars in self._titled_sizes.items() if chars > least}
 
     def add_text(self, text: str) -> None:
+        if text and not self._depths["a"]:
+            self._chars += len(text.strip())
         if text and not self._open[-1].is_furniture:
             if "&" in text:
                 text = unescape(_OVERLONG_NUMBER.sub(r"0\1", text))
@@ -108,19 +137,24 @@ class _Page:
             self._has_own_words = self._has_own_words or (not self._depths["a"] and any(map(str.isalnum, text)))
             self._has_links = self._has_links or self._depths["a"] > 0
 
-    def open(self, name: str, attributes: str) -> None:
+    def open(self, name: str, attributes: str, position: int) -> None:
         if name in _BLOCKS and name != "br" and self._depths["p"]:
             self.close("p")
         if name in ("a", "li", "td", "th", "dd", "dt") and self._open[-1].name == name:
             self.close(name)
+        if name == "h1":
+            self._last_title = position
         parent = self._open[-1]
         values = {key: "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes.lower())}
-        is_furniture = name != "main" and (parent.is_furniture or _is_furniture(name, values, parent.mark))
+        is_furniture = name != "main" and (
+            parent.is_furniture or (position not in self._wrappers and _is_furniture(name, values, parent.mark))
+        )
         container = parent.container
         if name in _CONTAINERS:
             number, style = next(self._numbers), values.get("class")
             container = Container(number, self._kinds.setdefault((container.kind, name, style), number), bool(style))
-        element = _Element(name, is_furniture, container, max(parent.mark, _MARKS.get(name, _UNMARKED)))
+        mark = max(parent.mark, _MARKS.get(name, _UNMARKED))
+        element = _Element(name, is_furniture, container, mark, position, self._chars)
         if name in _BLOCKS:
             self._edge(element, parent)
         if name not in _EMPTY and not (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
@@ -134,16 +168,21 @@ class _Page:
         while depth and self._depths[name] == depth:
             if self._open[-1].name in _BLOCKS:
                 self._edge(self._open[-1], self._open[-2])
+            self._measure(self._open[-1])
             self._depths[self._open.pop().name] -= 1
 
     def end_line(self) -> None:
         """Finish the current line. One that only has links is a menu entry, unless it is a paragraph of an article."""
         if text := " ".join("".join(self._pieces).split()):
-            _, _, container, mark = self._open[-1]
+            container, mark = self._open[-1].container, self._open[-1].mark
             is_menu = self._has_links and not self._has_own_words and (mark != _IN_ARTICLE or self._depths["li"])
             self.lines.append(Line() if is_menu else Line(text, container, mark, self._depths["h1"] > 0))
         self._pieces, self._has_own_words, self._has_links = [], False, False
 
+    def _measure(self, element: _Element) -> None:
+        if element.is_furniture and element.name in _WRAPPERS and element.position < self._last_title:
+            self._titled_sizes[element.position] = self._chars - element.chars_before
+
     def _edge(self, element: _Element, parent: _Element) -> None:
         """Leave two blank lines at an edge of a container, and one at furniture; within an article, none."""
         self.end_line()

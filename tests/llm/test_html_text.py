@@ -46,6 +46,11 @@ def extract(html: str) -> str:
         (f"<div><p>{ONE}</p>{MENU}<p>End.</p></div><div><div>{TWO[:150]}</div></div>", f"{ONE} End."),
         (f"<div><h1>T</h1>{ONE}</div><div><article>A teaser.</article></div>", f"T {ONE}"),
         (f"<article>{ONE}<article>{TWO}</article></article>", ONE),
+        (f"<form>{MENU}<div><h1>T</h1><p>{ONE}<p>{TWO}</div><footer>{THREE}</footer></form>", f"T {ONE} {TWO}"),
+        (f"<form><div class=sidebar-left><div class=sidebar>More</div><article><h1>T</h1><p>{ONE}", f"T {ONE}"),
+        (f"<div class=related><h1>Other</h1><p>{TWO}<p>{THREE}</div><article><p>{ONE}</article>", ONE),
+        (f"<div class=masthead><h1>Site</h1><p>Its motto</div>{MENU}", ""),
+        (f"<div class=masthead><h1>Site</h1></div><div id=comments><p>{ONE}<p>{TWO}</div>", ""),
         ("no markup", "no markup"),
     ],
 )
