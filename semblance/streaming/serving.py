@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from semblance.neighbors.probes import CellChoice
-from semblance.operators.joins import lookup, semi_join
+from semblance.operators.joins import broadcast_if_few, lookup
 from semblance.operators.recommend import lists_for, recommended_ids
 from semblance.operators.requests import asked_ids, hourly_outcomes
 from semblance.operators.search import search_responses
@@ -54,6 +54,7 @@ def from_live_index(workspace: Workspace, probes: int | None = None) -> Recommen
 
     Lists are exact, unless a number of cells to probe is given. They are kept in the table ``LISTS`` while
     the version stands, so a batch searches only for those of its ids that none before it asked for.
+    The lists and the vectors are narrowed to a batch's ids where they are read, so neither is shuffled for it.
     """
     index, known = LiveIndex(workspace.index()), workspace.table(LISTS)
 
@@ -61,14 +62,20 @@ def from_live_index(workspace: Workspace, probes: int | None = None) -> Recommen
         snapshot = index.current()
         if known.properties().get("made_with") != [snapshot.version, probes]:
             known.commit([], StructType.fromDDL(_LISTS), made_with=[snapshot.version, probes])
-        new_ids = ids.select("image_id").distinct().join(known.read(), "image_id", "left_anti")
-        asking = materialize(semi_join(snapshot.vectors, new_ids, "image_id"))
+        asked = materialize(ids.select("image_id").distinct())
+        count = asked.count()
+
+        def narrowed(table: DataFrame) -> DataFrame:
+            return table.join(broadcast_if_few(asked, count), "image_id", "left_semi")
+
+        answered = broadcast_if_few(narrowed(known.read()).select("image_id"), count)
+        asking = materialize(narrowed(snapshot.vectors).join(answered, "image_id", "left_anti"))
         known.append(recommended_ids(lists_for(asking, snapshot.vectors, probing=_cell_choice(snapshot, probes))))
         versions = {
             "index_version": F.lit(snapshot.version).cast("bigint"),
             "model_version": F.lit(snapshot.model_version).cast("int"),
         }
-        return known.read().withColumns(versions)
+        return narrowed(known.read()).withColumns(versions)
 
     return recommend
 

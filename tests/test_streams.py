@@ -15,7 +15,7 @@ from semblance.neighbors import join
 from semblance.sources.dataset import SCHEMAS, Dataset
 from semblance.streaming import ingest, runner, serving
 from tests import brute_force
-from tests.helpers import assert_same_vectors, keyed, rows, vector_frame
+from tests.helpers import assert_same_vectors, final_plan, keyed, rows, vector_frame
 
 
 @pytest.fixture
@@ -132,6 +132,15 @@ def test_only_asked_ids_are_searched_and_each_once_per_index_version(spark, work
     assert answers[0, 2] == answers[1, 2] == ([1, 3, 0, 4, 5], 1) and answers[2, 2] == ([3, 0, 4, 5, 6], 2)
 
 
+def test_a_batch_takes_only_its_own_stored_lists_and_shuffles_none(spark, workspace, request):
+    workspace.index().create(vector_frame(spark, {image_id: [image_id] for image_id in range(30)}), dimension=1)
+    recommender = serving.from_live_index(workspace)
+    recommender(spark.range(20).toDF("image_id"))
+    lists = recommender(spark.range(19, 21).toDF("image_id"))
+    assert keyed(lists).keys() == {19, 20} and workspace.table(serving.LISTS).read().count() == 21
+    assert ("hashpartitioning" in final_plan(lists)) == request.config.getoption("--large-plans")
+
+
 def test_late_and_repeated_requests_count_once_in_their_own_hour(spark, workspace, tmp_path):
     inbox, late, early = str(tmp_path / "inbox"), datetime(2025, 3, 3, 23, 59, 59), datetime(2025, 3, 4)
     first = [(1, late, [1, 1]), (2, early, [1, 9]), (3, early, [9]), (4, early, []), (5, early, None)]
