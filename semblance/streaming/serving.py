@@ -54,7 +54,7 @@ def from_live_index(workspace: Workspace, probes: int | None = None) -> Recommen
 
     Lists are exact, unless a number of cells to probe is given. They are kept in the table ``LISTS`` while
     the version stands, so a batch searches only for those of its ids that none before it asked for.
-    The lists and the vectors are narrowed to a batch's ids where they are read, so neither is shuffled for it.
+    While a batch's ids are few enough to broadcast, neither the lists nor the vectors are shuffled to find them.
     """
     index, known = LiveIndex(workspace.index()), workspace.table(LISTS)
 
