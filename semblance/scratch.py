@@ -10,7 +10,10 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on shared storage. A session that names none gets one inside its warehouse."""
+    """This application's folder on shared storage.
+
+    A session that names none gets one inside its warehouse, unless that is a local folder and there are other machines.
+    """
     context = spark.sparkContext
     current = context.getCheckpointDir()
     configured = spark.conf.get(_SETTING, None)
@@ -18,10 +21,18 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(filesystem.qualify(spark, configured).rstrip("/") + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+        warehouse = filesystem.qualify(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        context.setCheckpointDir(f"{reachable_by_all(warehouse, context.master)}/_scratch")
     return context.getCheckpointDir()
 
 
+def reachable_by_all(location: str, master: str) -> str:
+    """The location, if every executor of that master is sure to see the same files there."""
+    if location.startswith("file:") and not master.startswith("local"):
+        raise ValueError(f"{location} is local to one machine: set {_SETTING} to a folder that all executors share")
+    return location
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location on shared storage."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

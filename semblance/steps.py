@@ -38,9 +38,13 @@ class Steps:
     def __exit__(self, *error: object) -> None:
         self._remove(self._folder)
 
+    def new_folder(self) -> str:
+        """An unused location that is removed with the steps, for files that tasks write themselves."""
+        return f"{self._folder}/{next(self._numbers)}"
+
     def save(self, rows: DataFrame, *replaced: DataFrame) -> DataFrame:
         """Write the rows and read them back. Then remove the ``replaced`` tables, which earlier calls returned."""
-        folder = f"{self._folder}/{next(self._numbers)}"
+        folder = self.new_folder()
         table = _write_and_read(rows, folder)
         self._tables[table] = folder
         for earlier in replaced:

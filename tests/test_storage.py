@@ -16,7 +16,7 @@ from semblance import workflow
 from semblance.operators.images import pack_pixels, unpack_pixels
 from semblance.operators.pictures import export_png, repair_png
 from semblance.operators.validation import accepted_vectors, rejected_vectors
-from semblance.scratch import new_folder
+from semblance.scratch import new_folder, reachable_by_all
 from semblance.sources.dataset import Dataset
 from semblance.sources.files import Folder, read_files, write_files
 from semblance.sources.tables import KeyedTable
@@ -37,6 +37,12 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert urlparse(new_folder(spark, "x")).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_folder_is_no_scratch_space_for_a_cluster():
+    assert reachable_by_all("file:/warehouse", "local[8]") and reachable_by_all("hdfs:///warehouse", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        reachable_by_all("file:/warehouse", "yarn")
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, workspace):
     table = workspace.keyed_table("numbers", ["id"])
     table.replace(spark.range(3))
