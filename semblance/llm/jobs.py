@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semblance.llm import (
+    best_fit,
     bpe,
     html_text,
     jaccard_join,
     one_bit_search,
     packing,
+    periodic_runs,
+    prefix_trie,
     quality,
     secret_scan,
     suffix_dedup,
@@ -107,3 +110,20 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, each with the corpus's own mixture of sources."""
     pieces = packing.pack(read_table(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
+
+
+def looping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of repeating words in each document, and its text without the repetitions."""
+    return periodic_runs.find_runs(read_table(spark, data_dir, "documents"))
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of all documents in few sequences of at most 2,048 tokens. Only longer documents are cut."""
+    pieces = best_fit.cut_documents(read_table(spark, data_dir, "documents"))
+    return best_fit.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations: how many share it, and how much text that saves below it."""
+    turns = prefix_trie.ordered_turns(read_table(spark, data_dir, "conversations"))
+    return prefix_trie.with_ending_digests(prefix_trie.build_trie(turns)).drop("node", "parent")
