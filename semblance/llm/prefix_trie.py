@@ -178,7 +178,8 @@ def _with_totals(nodes: DataFrame, paths: DataFrame, sharding: Sharding, steps:
         tops = subtree_totals(deep, _TOTALS, [], sharding.queue_items, steps).where(is_top)
         strides = paths.where(is_top).select("conv_id", band, F.col("node").alias("digest"), "n_chars")
         coarse_paths, key = steps.save(_paths(strides, sharding)), ["conv_id", "depth"]
-        coarse = _nodes(coarse_paths, sharding, steps).join(shuffled(tops.select("conv_id", band, *_TOTALS)), key, "left")
+        within_bands = shuffled(tops.select("conv_id", band, *_TOTALS))
+        coarse = _nodes(coarse_paths, sharding, steps).join(within_bands, key, "left")
         summed = _with_totals(steps.save(coarse.fillna(0, _TOTALS)), coarse_paths, sharding, steps)
         below = [tops.select("conv_id", band, "parent").join(shuffled(summed.select(*key, *_TOTALS)), key)]
     return subtree_totals(nodes, _TOTALS, below, sharding.queue_items, steps)

@@ -41,7 +41,8 @@ class SpillingQueue:
         with folder.create(name) as file:
             while runs := [run for run in runs if len(run.head)]:
                 bound = min(run.head["key"][-1] for run in runs)
-                file.write(_by_key(np.concatenate([part for run in runs for part in run.take_through(bound)])).tobytes())
+                parts = [part for run in runs for part in run.take_through(bound)]
+                file.write(_by_key(np.concatenate(parts)).tobytes())
         return _Run(self._chunks(folder, name))
 
     def _chunks(self, folder: Folder, name: str) -> Iterator[np.ndarray]:

@@ -50,7 +50,8 @@ def subtree_totals(
     for tier, count in sorted(nodes.groupBy("tier").count().collect()):
         rows = nodes.where(F.col("tier") == tier)
         if roots := [*below, *(done.where("node = shard AND node < parent") for done in swept)]:
-            sent = reduce(DataFrame.union, (each.selectExpr("parent AS node", "1 n_children", *values) for each in roots))
+            messages = [each.selectExpr("parent AS node", "1 AS n_children", *values) for each in roots]
+            sent = reduce(DataFrame.union, messages)
             inbox = sent.groupBy("node").agg(F.struct(*(F.sum(name).alias(name) for name in totals)).alias("inbox"))
             received = {name: F.col(name) + F.coalesce(f"inbox.{name}", F.lit(0)) for name in totals}
             rows = rows.join(shuffled(inbox), "node", "left").withColumns(received).select(nodes.columns)
@@ -61,7 +62,7 @@ def subtree_totals(
 
 
 def _sweep(nodes: DataFrame, totals: list[str], queue_items: int, spill_folder: str) -> DataFrame:
-    """Add to each node what its children in the same shard send: 1 for the first total, and their own for the others."""
+    """Add to each node what its children in the same shard send: 1 for the first total, then their own."""
     message = np.dtype([("key", _KEY), ("totals", np.int64, (len(totals),))])
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def branching_rows(count: int, longest: int, seed: int = 0) -> list[tuple]:
         opening = (earlier := draw.choice(made))[: draw.randint(len(earlier) // 2, len(earlier))]
         made.append((opening + ["é" * draw.randint(0, 3) for _ in range(draw.randint(0, 5))])[:longest])
     ids = draw.sample(range(-50, 10**6), len(made))
-    return [(conv_id, 3 * turn, "ab"[turn % 2], text) for conv_id, own in zip(ids, made) for turn, text in enumerate(own)]
+    return [(conv_id, 3 * n, "ab"[n % 2], text) for conv_id, own in zip(ids, made) for n, text in enumerate(own)]
 
 
 def described(turns, **options):
@@ -101,7 +101,8 @@ def test_nulls_ties_repeats_and_many_copies_without_broadcasts(spark, large_plan
     rows += [(24, 1, "b", "x"), (24, 1, "a", "z"), (24, 1, "a", "y"), (24, 1, "a", "y"), (24, None, "", "")]
     rows += [(25, turn, role, text) for turn, (role, text) in enumerate([("", ""), ("a", "y"), ("a", "y"), ("a", "z")])]
     rows += [(number**9 + 99, turn, "user", "same") for number in range(-100, 100) for turn in range(2)]
-    turns = spark.createDataFrame(rows, TURNS).select("*", *(F.lit(1).alias(name) for name in [*CLASHING, "tie", "node"]))
+    extra = [F.lit(1).alias(name) for name in [*CLASHING, "tie", "node"]]
+    turns = spark.createDataFrame(rows, TURNS).select("*", *extra)
     silent = spark.createDataFrame([(30,), (20,), (None,)], "conv_id long")
     assert_same_rows(described(turns, conv_ids=silent), plain_trie(plain_conversations(rows) | {30: []}))
 
