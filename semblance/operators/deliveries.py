@@ -73,7 +73,7 @@ def attach_labels(entries: DataFrame, files: DataFrame) -> DataFrame:
     uses = materialize(named_files(entries).groupBy("path").agg(copies))
     file_count, shared_count = uses.selectExpr("count(*)", "count_if(copies > 1)").collect()[0]
     used = files.join(broadcast_if_few(uses, file_count, _PATH_BYTES), "path")
-    decoded = read_idx_blocks(_dealt_out(used), known_intact=True)
+    decoded = read_idx_blocks(_dealt_out(used))
 
     # Salting spreads a file that many entries share over as many tasks as it needs.
     copied = decoded.selectExpr("path", "first_index", "explode(sequence(0, copies - 1)) AS salt", "records")

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from semblance import workflow
 from semblance.layout import IMAGE_KEY
 from semblance.operators import audit, deliveries, images, pictures
-from semblance.scratch import materialize
 from semblance.sources.dataset import Dataset, all_splits
 from semblance.sources.files import list_files, read_files
-from semblance.sources.idx import inspect_idx, read_idx
+from semblance.sources.idx import read_idx
 from semblance.store.workspace import Workspace
 
 
 def read_idx_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every intact IDX file in the landing folder. The other files are reported."""
     workspace = Workspace.scratch(spark, "idx-records")
-    files = materialize(list_files(spark, Dataset(spark, data_dir).unpack("idx_files", workspace.path("landing"))))
-    workspace.report("damaged_files", inspect_idx(files).where("fault IS NOT NULL").select("path", "fault"))
-    return read_idx(files)
+    decoded = read_idx(list_files(spark, Dataset(spark, data_dir).unpack("idx_files", workspace.path("landing"))))
+    workspace.report("damaged_files", decoded.damaged)
+    return decoded.records
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

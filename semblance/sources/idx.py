@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from semblance.functions.pixels import unsigned_bytes
+from semblance.operators.joins import broadcast_if_few
 from semblance.sources.files import openers
+from semblance.steps import saved
 
 BLOCK_RECORDS = 256
 
@@ -28,6 +30,7 @@ _IMAGE_MAGIC = 2051
 _LABEL_MAGIC = 2049
 
 _BUFFER_BYTES = 1 << 22
+_PATH_BYTES = 256
 _HEADER_SCHEMA = pa.schema(
     {"kind": pa.string(), "record_count": pa.int64(), "height": pa.int32(), "width": pa.int32(), "fault": pa.string()}
 )
@@ -46,37 +49,43 @@ class _Header(NamedTuple):
         return self.height * self.width if self.kind == "image" else 1
 
 
+class Decoded(NamedTuple):
+    """The ``records`` of the intact files, and the ``path`` and ``fault`` of the ``damaged`` ones."""
+
+    records: DataFrame
+    damaged: DataFrame
+
+
 def inspect_idx(files: DataFrame) -> DataFrame:
     """One row per file: ``kind``, ``record_count``, ``height`` and ``width`` if it is intact, else its ``fault``."""
-    return _scan(files, lambda opener: [(_inspect(opener), 0)], _HEADER_SCHEMA)
+    return _scan(files, partial(_decode, with_records=False)).drop(*_BLOCK_SCHEMA.names)
 
 
-def read_idx_blocks(files: DataFrame, known_intact: bool = False) -> DataFrame:
-    """Blocks of the ``records`` of each intact file, with its header's columns and the block's ``first_index``.
+def read_idx_blocks(files: DataFrame) -> DataFrame:
+    """Blocks of the ``records`` of files that are known to be intact, with the header and the ``first_index``.
 
     A block has ``BLOCK_RECORDS`` records unless it is the file's last or they would take up megabytes.
-    A file is inflated twice, first to check it, unless ``inspect_idx`` has shown all to be ``known_intact``.
     """
-    return _scan(files, partial(_blocks, known_intact=known_intact), pa.unify_schemas([_HEADER_SCHEMA, _BLOCK_SCHEMA]))
+    return _scan(files, _decode).where("records IS NOT NULL")
 
 
-def read_idx(files: DataFrame) -> DataFrame:
-    """One row per record of each intact file, with its bytes as ``record_values``."""
-    blocks = read_idx_blocks(files).repartition("path", "first_index")
-    records = blocks.select("path", "first_index", "kind", "height", "width", F.posexplode("records"))
-    return records.select(
-        "path",
-        (F.col("first_index") + F.col("pos")).alias("record_index"),
-        "kind",
-        "height",
-        "width",
-        unsigned_bytes("col").alias("record_values"),
-    )
+def read_idx(files: DataFrame) -> Decoded:
+    """One row per record of each intact file, with its bytes as ``record_values``. Each file is inflated once.
+
+    Only a file's end shows whether it is complete, so all blocks are staged, and those of damaged files left out.
+    """
+    staged = saved(_scan(files, _decode), "idx-blocks")
+    damaged = staged.where("fault IS NOT NULL").select("path", "fault")
+    blocks = staged.join(broadcast_if_few(damaged, damaged.count(), _PATH_BYTES), "path", "left_anti")
+    records = blocks.repartition("path", "first_index").select("*", F.posexplode("records"))
+    index = (F.col("first_index") + F.col("pos")).alias("record_index")
+    values = unsigned_bytes("col").alias("record_values")
+    return Decoded(records.select("path", index, "kind", "height", "width", values), damaged)
 
 
-def _scan(files: DataFrame, read: Callable, schema: pa.Schema) -> DataFrame:
+def _scan(files: DataFrame, read: Callable) -> DataFrame:
     """Extend the files' other columns by the rows that ``read`` yields, each with its size in bytes."""
-    kept = files.drop("content", "folder").schema
+    kept, schema = files.drop("content", "folder").schema, pa.unify_schemas([_HEADER_SCHEMA, _BLOCK_SCHEMA])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,28 +116,29 @@ def _read_header(stream: BinaryIO) -> _Header:
     return _Header("image" if shape else "label", count, *shape)
 
 
-def _inspect(opener: Callable[[], BinaryIO]) -> _Header:
-    """Stream through the whole file, since only its end shows whether it is complete."""
+def _decode(opener: Callable[[], BinaryIO], with_records: bool = True) -> Iterator[tuple[tuple, int]]:
+    """Stream through a file: its blocks as far as they go, and then a row without records that has the verdict."""
     try:
         with opener() as raw, gzip.open(raw) as stream:
             header = _read_header(stream)
-            size = sum(map(len, iter(lambda: stream.read1(_BUFFER_BYTES), b"")))
+            size = 0 if header.fault else header.record_bytes
+            step, pending, first = min(BLOCK_RECORDS, 1 + _BUFFER_BYTES // (size + 1)), bytearray(), 0
+            missing = size * (header.record_count or 0)
+            while chunk := stream.read(_BUFFER_BYTES):
+                missing -= len(chunk)
+                if with_records and missing >= 0:
+                    pending += chunk
+                    while len(pending) >= step * size or pending and not missing:
+                        block, pending[: step * size] = bytes(pending[: step * size]), b""
+                        records = [block[start : start + size] for start in range(0, len(block), size)]
+                        yield (*header, first, records), len(block) + 8 * step
+                        first += step
+        verdict = _Header(fault="wrong_size") if missing and not header.fault else header
     except (gzip.BadGzipFile, EOFError, zlib.error):
-        return _Header(fault="bad_gzip")
+        verdict = _Header(fault="bad_gzip")
     except struct.error:
-        return _Header(fault="bad_header")
-    return header if header.fault or size == header.record_count * header.record_bytes else _Header(fault="wrong_size")
-
-
-def _blocks(opener: Callable[[], BinaryIO], known_intact: bool) -> Iterator[tuple[tuple, int]]:
-    if not known_intact and _inspect(opener).fault:
-        return
-    with opener() as raw, gzip.open(raw) as stream:
-        header = _read_header(stream)
-        size = header.record_bytes
-        step = min(BLOCK_RECORDS, 1 + _BUFFER_BYTES // (size + 1))
-        for first in range(0, header.record_count, step):
-            count = min(step, header.record_count - first)
-            data = stream.read(count * size)
-            records = [data[index * size : (index + 1) * size] for index in range(count)]
-            yield (*header, first, records), count * (size + 8)
+        verdict = _Header(fault="bad_header")
+    if with_records and not verdict.fault and not verdict.record_bytes:
+        for first in range(0, verdict.record_count, BLOCK_RECORDS):
+            yield (*verdict, first, [b""] * min(BLOCK_RECORDS, verdict.record_count - first)), 8 * BLOCK_RECORDS
+    yield (*verdict, None, None), 0

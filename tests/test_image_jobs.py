@@ -1,9 +1,15 @@
 """Jobs over IDX and PNG files, against plain decoders."""
 
+import gzip
+import struct
+from collections import Counter
+
 import numpy as np
 
 from semblance.layout import SPLITS
 from semblance.plans import images, recommendations
+from semblance.session import ship_package
+from semblance.sources import files, idx
 from tests import brute_force
 from tests.helpers import assert_same_rows, keyed
 
@@ -17,6 +23,33 @@ def test_every_record_of_every_intact_file_is_read(spark, either):
     assert keyed(images.read_idx_records(spark, either.folder), 2) == expected
 
 
+def test_each_file_is_inflated_once_and_a_late_fault_leaves_no_rows(spark, tmp_path, monkeypatch):
+    # Made up for the test: a file of several buffers, copies of it that go wrong at the very end, and empty pictures.
+    body = struct.pack(">iiii", 2051, 100, 300, 300) + np.random.default_rng(0).bytes(9000) * 1000
+    whole, empty = gzip.compress(body, 1), struct.pack(">iiii", 2051, 300, 0, 28)
+    contents = {"whole": whole, "cut": whole[:-3], "short": gzip.compress(body[:-1], 1), "empty": gzip.compress(empty)}
+    contents |= {"long": whole + gzip.compress(b"x"), "not empty": gzip.compress(empty + b"x")}
+    log = tmp_path / "opened"
+
+    def noting(batch):
+        for path, opener in zip(batch["path"].to_pylist(), files.openers(batch)):
+
+            def note(path=path, opener=opener):
+                with log.open("a") as opened:
+                    opened.write(f"{path}\n")
+                return opener()
+
+            yield note
+
+    ship_package(spark)
+    monkeypatch.setattr(idx, "openers", noting)
+    decoded = idx.read_idx(spark.createDataFrame(contents.items(), "path string, content binary"))
+    assert keyed(decoded.records.groupBy("path").count()) == {"whole": 100, "empty": 300}
+    assert keyed(decoded.damaged) == {"cut": "bad_gzip"} | dict.fromkeys(["short", "long", "not empty"], "wrong_size")
+    assert bytes(decoded.records.where("path = 'whole' AND record_index = 99").first().record_values) == body[-90_000:]
+    assert Counter(log.read_text().splitlines()) == Counter(contents.keys())
+
+
 def test_each_entry_gets_its_first_fault(spark, either):
     assert_same_rows(images.validate_deliveries(spark, either.folder), either.deliveries[0])
 
