@@ -63,7 +63,7 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup a partition that is sorted by ``key`` into one table per key."""
     pending, pending_key = [], None
     for batch in batches:
-        keys, starts, counts = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
+        keys, starts, counts = np.unique(np.asarray(batch[key]), return_index=True, return_counts=True)
         for value, start, count in zip(keys, starts, counts):
             if pending and value != pending_key:
                 yield pa.Table.from_batches(pending)

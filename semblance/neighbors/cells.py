@@ -15,6 +15,7 @@ from semblance.neighbors.metrics import row_dots
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+_NO_PAIRS = np.empty(0, np.int64), np.empty(0, np.int64)
 _SCORE_ELEMENTS = 1 << 19
 _ROUNDING = 1e-12
 
@@ -75,7 +76,7 @@ class Cells:
         """Pairs of a point and a cell that begins within ``share`` of the point's distance to its own centre."""
         return self._reachable(points, np.zeros(len(points)), share)
 
-    def within(self, points: np.ndarray, radius: np.ndarray, searched: Pairs) -> Pairs:
+    def within(self, points: np.ndarray, radius: np.ndarray, searched: Pairs = _NO_PAIRS) -> Pairs:
         """Pairs of a point and a cell, not ``searched`` yet, that may hold something within its ``radius``."""
         point, cell = self._reachable(points, radius, 0.0)
         is_new = ~np.isin(point * len(self) + cell, searched[0] * len(self) + searched[1], assume_unique=True)

@@ -1,13 +1,15 @@
-"""k-means over a table of vectors. A sample only seeds the centres; they settle by passes over the whole table.
+"""k-means over a table of vectors, by one method at every size.
 
-Unlike MLlib's, the result does not depend on how the table is partitioned, and the centres are a table
-themselves, so there can be more of them than one machine holds.
+A sample of the table is cut into regions, and each region's task seeds its share of the centres. They then settle by
+passes over the whole table, in which a task sends on one partial sum per cell. Unlike MLlib's, the result does not
+depend on how the table is partitioned, and neither the sample nor the centres have to fit one machine.
 """
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semblance.broadcasts import share
-from semblance.functions.arrow import to_lists, to_matrix
-from semblance.functions.hashing import shuffle_key
+from semblance.functions.arrow import runs, to_bytes, to_lists, to_matrix
+from semblance.functions.hashing import bucket, shuffle_key
 from semblance.neighbors.cells import Cells
+from semblance.neighbors.kmeans import cluster_points, in_spatial_order, next_centres, successors, totals_by
+from semblance.neighbors.regions import split_into_regions
 from semblance.operators.joins import shuffled
-from semblance.operators.ranking import number_rows
 from semblance.scratch import materialize
-
-logger = logging.getLogger(__name__)
+from semblance.session import task_count
 
 CENTRES_SCHEMA = "number int, centre array<float>"
 
@@ -32,9 +34,15 @@ CENTRE_BYTES = 64 << 20
 # Cells are good enough to search once at most this share of the rows would still change cells.
 SEARCH_TOLERANCE = 0.1
 
-# Where a sample of so many rows per cell fits in so many bytes, it improves the seeds first, which saves passes.
-_SAMPLE_PER_CELL, _SAMPLE_BYTES = 96, 128 << 20
-_SAMPLE_TOLERANCE = 0.01
+_SAMPLE_PER_CELL, _REGION_ROWS = 96, 1 << 14
+_HELD_SUMS_BYTES = 128 << 20
+
+# During the first passes, empty cells are seeded again, and so are light ones within a cell of so many times the mean.
+_RESEEDING_PASSES, _CROWDED = 6, 3.0
+
+
+class UnsettledCells(RuntimeError):
+    """The passes ran out before the cells had settled."""
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,7 @@ class Centres:
 
     @classmethod
     def of(cls, spark: SparkSession, cells: Cells) -> "Centres":
-        columns = {"number": np.arange(len(cells), dtype=np.int32), "centre": to_lists(cells.centres.astype("f4"))}
-        return cls(spark.createDataFrame(pa.table(columns)).coalesce(1), *cells.centres.shape)
+        return cls(spark.createDataFrame(_numbered(cells.centres, 0)).coalesce(1), *cells.centres.shape)
 
     @cached_property
     def cells(self) -> Cells | None:
@@ -62,6 +69,13 @@ class Centres:
 Assign = Callable[[DataFrame, Centres, str], DataFrame]
 
 
+class Seeds(NamedTuple):
+    """First ``centres``, and the most that is known of the share of all rows that would still be ``moving``."""
+
+    centres: Centres
+    moving: float
+
+
 def collectable_centres(dimension: int) -> int:
     return max(1, CENTRE_BYTES // (8 * dimension))
 
@@ -74,59 +88,55 @@ def fit_centres(
     assign: Assign,
     tolerance: float = SEARCH_TOLERANCE,
     max_passes: int = 50,
+    accept_unsettled: bool = False,
 ) -> Centres:
     """``count`` centres, given that many distinct values, for a ``vector`` column of so many rows and dimensions.
 
-    Passes go on until at most the share ``tolerance`` of all rows is nearer to the mean of another cell
-    than to that of its own. If ``max_passes`` do not get there, that is logged as a warning.
+    Near centres have near numbers. Passes go on until at most the share ``tolerance`` of all rows is nearer to the
+    mean of another cell than to that of its own. If ``max_passes`` do not get there, ``UnsettledCells`` is raised,
+    unless the caller will ``accept_unsettled`` ones.
     """
-    (rows, dimension), vectors, size = shape, vectors.select("vector"), count * _SAMPLE_PER_CELL
-    if min(size, rows) * 4 * dimension > _SAMPLE_BYTES:
-        drawn = number_rows(_draw(vectors, rows, count, seed).withColumn("all", F.lit(0)), ["all"], ["key"])
-        seeds = materialize(drawn.where(F.col("position") < count).selectExpr("int(position)", "vector"))
-        centres = Centres(seeds.toDF("number", "centre"), seeds.count(), dimension)
-    else:
-        sample = _sample(vectors, min(size / rows, 1), seed).toArrow()
-        if len(sample) < count and size < rows:
-            sample = _draw(vectors, rows, count, seed).orderBy("key").limit(size).toArrow()
-        sample = sample.sort_by("key")
-        cells, moving = cluster_points(to_matrix(sample["vector"]), count, sample["copies"].to_numpy())
-        centres = Centres.of(vectors.sparkSession, in_spatial_order(cells))
-        if size >= rows and moving <= tolerance:
-            # The sample was the whole table.
-            return centres
-
-    _, centres = _refit(vectors, centres, None, assign)
-    _, means = _refit(vectors, centres, None, assign)
-    for _ in range(max_passes):
-        moved, next_means = _refit(vectors, means, centres, assign)
-        if moved <= tolerance * rows:
+    vectors = vectors.select("vector")
+    centres, moving = seed_centres(vectors, shape, count, seed)
+    if moving <= tolerance:
+        return centres
+    sums = _sum_cells(vectors, centres, None, assign)
+    for number in range(max_passes):
+        heirs = successors(sums.half_sizes, _CROWDED) if number < _RESEEDING_PASSES else np.ones(centres.count, int)
+        is_trial = number > 0 and (heirs == 1).all()
+        following = sums.centres(heirs)
+        sums = _sum_cells(vectors, following, centres if is_trial else None, assign)
+        if is_trial and sums.moved <= tolerance * shape[0]:
             return centres
-        centres, means = means, next_means
-    logger.warning("%d cells have not settled to within %g in %d passes", centres.count, tolerance, max_passes)
-    return centres
-
-
-def cluster_points(points: np.ndarray, count: int, weights: np.ndarray, steps: int = 50) -> tuple[Cells, float]:
-    """Lloyd's iteration on points in random order. Also returns the share that one more step would move."""
-    cells = Cells(points[:count].astype(np.float64))
-    home, moving, rng = cells.nearest(points), 1.0, np.random.default_rng(0)
-    for steps_left in reversed(range(steps)):
-        means = _means(cells, _totals(points, home, len(cells), weights))
-        # Outliers drag centres away and leave cells empty. Those start again where the points are.
-        empty = np.setdiff1d(np.arange(len(cells)), home)
-        means.centres[empty] = points[rng.choice(len(points), len(empty), replace=False)]
-        next_home = means.nearest(points)
-        moving = weights[next_home != home].sum() / weights.sum()
-        if moving <= _SAMPLE_TOLERANCE or not steps_left:
-            break
-        cells, home = means, next_home
-    return cells, moving
+        centres = following
+    if accept_unsettled:
+        return centres
+    raise UnsettledCells(f"{centres.count} cells have not settled to within {tolerance} in {max_passes} passes")
 
 
-def in_spatial_order(cells: Cells) -> Cells:
-    """Give near centres near numbers, so that the cells that one query visits are shuffled to few blocks."""
-    return Cells(_bisected(cells.centres))
+def seed_centres(vectors: DataFrame, shape: tuple[int, int], count: int, seed: int) -> Seeds:
+    """The first half of ``fit_centres``, which reads the table once. It is enough for cells that only spare work."""
+    (rows, dimension), fraction = shape, count * _SAMPLE_PER_CELL / shape[0]
+    while (drawn := (sample := _sample(vectors, min(fraction, 1), seed)).count()) < count and fraction < 1:
+        fraction *= 16
+    regions, quotas = [""], np.array([min(count, drawn)])
+    if drawn > _REGION_ROWS:
+        sample = split_into_regions(sample, _REGION_ROWS, dimension)
+        # A region holds the sample of many cells, so these rows are far fewer than the centres.
+        regions, *shares = zip(*sorted(sample.groupBy("region").agg(F.sum("copies"), F.count("*")).collect()))
+        quotas = _apportion(count, *map(np.array, shares))
+    numbers = {region: range(end - quota, end) for region, quota, end in zip(regions, quotas, np.cumsum(quotas))}
+
+    def seed_region(members: pa.Table) -> pa.Table:
+        own, members = numbers[members["region"][0].as_py()], members.sort_by("key")
+        cells, moving = cluster_points(to_matrix(members["vector"]), max(len(own), 1), members["copies"].to_numpy())
+        seeded = _numbered(in_spatial_order(cells).centres[: len(own)], own.start)
+        return seeded.append_column("moving", pa.array(np.full(len(own), moving)))
+
+    groups = sample.repartition(min(len(regions), task_count(vectors.sparkSession)), "region").groupBy("region")
+    table = materialize(groups.applyInArrow(seed_region, f"{CENTRES_SCHEMA}, moving double"))
+    centres = Centres(table.drop("moving"), int(quotas.sum()), dimension)
+    return Seeds(centres, table.first().moving if fraction >= 1 and len(regions) == 1 else 1.0)
 
 
 def nearest_cell(spark: SparkSession, cells: Cells, vector: Column | str) -> Column:
@@ -148,60 +158,88 @@ def assign_by_broadcast(rows: DataFrame, centres: Centres, name: str) -> DataFra
     return rows.withColumn(name, nearest_cell(rows.sparkSession, centres.cells, "vector"))
 
 
+@dataclass(frozen=True)
+class _CellSums:
+    """One pass: a ``table`` of each centre with the ``sums`` of its cell's halves, and two numbers for each cell."""
+
+    table: DataFrame
+    dimension: int
+    half_sizes: np.ndarray
+    moved: int
+
+    def centres(self, heirs: np.ndarray) -> Centres:
+        """The ``successors`` of all centres. Two that replace one are numbered side by side, which keeps the order."""
+        shared, dimension = share(self.table.sparkSession, (heirs, np.cumsum(heirs) - heirs)), self.dimension
+
+        def succeed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own, first = (values[batch["number"].to_numpy()] for values in shared.value)
+                halves = to_matrix(batch["sums"], np.float64).reshape(len(batch), 2, -1)[:, :, :-1]
+                centres = to_lists(next_centres(to_matrix(batch["centre"]), halves, own).astype(np.float32))
+                numbers = (first[:, None] + np.arange(2))[np.arange(2) < own[:, None]]
+                yield pa.record_batch({"number": numbers.astype(np.int32), "centre": centres})
+
+        return Centres(materialize(self.table.mapInArrow(succeed, CENTRES_SCHEMA)), len(heirs), dimension)
+
+
+def _sum_cells(vectors: DataFrame, centres: Centres, earlier: Centres | None, assign: Assign) -> _CellSums:
+    """For each half of each cell: the sum of its vectors, their number, and how many had another cell ``earlier``."""
+    width = centres.dimension + 2
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            terms = np.column_stack([to_matrix(batch["vector"]), np.ones(len(batch), "f4"), batch["moved"]])
+            for half, total in zip(*totals_by(batch["half"].to_numpy(), terms)):
+                held.setdefault(half // 2, np.zeros((2, width)))[half % 2] += total
+            if len(held) * 16 * width > _HELD_SUMS_BYTES:
+                yield as_rows(held)
+                held = {}
+        if held:
+            yield as_rows(held)
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partials = runs(batches, "number")
+        cells = ((own["number"][0].as_py(), to_matrix(own["sums"], np.float64).sum(axis=0)) for own in partials)
+        return (as_rows(dict(some)) for some in batched(cells, 1024))
+
+    def as_rows(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        halves = np.array([*sums.values()]).reshape(len(sums), 2, width)
+        packed = {"number": np.array([*sums], np.int32), "sums": to_bytes(halves.reshape(len(sums), -1))}
+        return pa.record_batch(packed | {"sizes": to_lists(halves[:, :, -2]), "moved": halves[:, :, -1].sum(axis=1)})
+
+    rows = assign(vectors, centres, "number")
+    rows = assign(rows, earlier, "before") if earlier else rows.withColumn("before", F.col("number"))
+    half, moved = 2 * F.col("number") + bucket(2, "vector"), (F.col("number") != F.col("before")).cast("float")
+    schema = "number int, sums binary, sizes array<double>, moved double"
+    partial = rows.select("vector", half.alias("half"), moved.alias("moved")).mapInArrow(add_rows, schema)
+    summed = partial.repartition("number").sortWithinPartitions("number").mapInArrow(add_sums, schema)
+    table = materialize(centres.table.join(shuffled(summed), "number", "left"))
+
+    counts = table.where("sums IS NOT NULL").select("number", "sizes", "moved").toArrow()
+    half_sizes = np.zeros((centres.count, 2))
+    half_sizes[counts["number"].to_numpy()] = to_matrix(counts["sizes"], np.float64)
+    filled = table.select("number", "centre", F.coalesce("sums", F.lit(bytes(16 * width))).alias("sums"))
+    return _CellSums(filled, centres.dimension, half_sizes, int(counts["moved"].to_numpy().sum()))
+
+
 def _sample(vectors: DataFrame, fraction: float, seed: int) -> DataFrame:
     """A fraction of the distinct values of ``vector``, each with a random ``key`` and its number of ``copies``."""
     keyed = vectors.withColumn("key", F.shiftrightunsigned(shuffle_key(seed, "vector"), 2))
-    drawn = keyed.where(F.col("key") <= int(fraction * 2**62))
-    return drawn.groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+    drawn = keyed.where(F.col("key") <= int(fraction * 2**62)).groupBy("key")
+    distinct = drawn.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+    return materialize(distinct.withColumn("region", F.lit("")))
 
 
-def _draw(vectors: DataFrame, rows: int, at_least: int, seed: int) -> DataFrame:
-    """A materialized ``_sample`` that has so many values, if the table has."""
-    fraction = 2 * at_least / rows
-    while (drawn := materialize(_sample(vectors, min(fraction, 1), seed))).count() < at_least and fraction < 1:
-        fraction *= 16
-    return drawn
+def _apportion(total: int, weights: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Whole shares of a total in proportion to the weights, none above its ``most``."""
+    shares = np.zeros_like(most)
+    while left := min(total, most.sum()) - shares.sum():
+        running = np.cumsum(weights * (shares < most), dtype=np.float64)
+        shares = np.minimum(shares + np.diff(np.round(running / running[-1] * left), prepend=0).astype(np.int64), most)
+    return shares
 
 
-def _refit(vectors: DataFrame, centres: Centres, earlier: Centres | None, assign: Assign) -> tuple[int, Centres]:
-    """One pass over the table: how many rows changed their cell since ``earlier``, and the cells' means."""
-    rows = assign(vectors, centres, "number")
-    rows = assign(rows, earlier, "before") if earlier else rows.withColumn("before", F.col("number"))
-    elements = rows.select("number", (F.col("number") != F.col("before")).alias("moved"), F.posexplode_outer("vector"))
-    axes = elements.groupBy("number", "pos").agg(F.avg("col").alias("mean"), F.count_if("moved").alias("moved"))
-    mean = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].cast("array<float>")
-    means = axes.groupBy("number").agg(mean.alias("mean"), F.max("moved").alias("moved"))
-    joined = centres.table.join(shuffled(means), "number", "left")
-    refitted = materialize(joined.select("number", F.coalesce("mean", "centre").alias("centre"), "moved"))
-    moved = refitted.agg(F.sum("moved")).first()[0] if earlier else 0
-    return moved, Centres(refitted.drop("moved"), centres.count, centres.dimension)
-
-
-def _totals(points: np.ndarray, home: np.ndarray, count: int, weights: np.ndarray) -> np.ndarray:
-    """Per cell, the weighted sum of its points and, in the last column, of their weights."""
-    totals = np.zeros((count, points.shape[1] + 1))
-    order = np.argsort(home, kind="stable")
-    present, starts = np.unique(home[order], return_index=True)
-    for cell, members in zip(present, np.split(order, starts[1:])):
-        totals[cell, :-1] = weights[members].astype(np.float64) @ points[members].astype(np.float64)
-    totals[:, -1] = np.bincount(home, weights, count)
-    return totals
-
-
-def _means(cells: Cells, totals: np.ndarray) -> Cells:
-    """Centres at the cells' means. An empty cell keeps its centre."""
-    sizes = totals[:, -1:]
-    return Cells(np.where(sizes > 0, totals[:, :-1] / np.maximum(sizes, 1), cells.centres))
-
-
-def _bisected(centres: np.ndarray) -> np.ndarray:
-    """Sort along the main direction, cut where the two sides differ most, and do the same within each side."""
-    if len(centres) <= 2:
-        return centres
-    offsets = centres - centres.mean(axis=0)
-    position = offsets @ offsets[0]
-    for _ in range(8):
-        position = offsets @ (np.sign(position) @ offsets)
-    order, cuts = np.argsort(position, kind="stable"), np.arange(len(centres) // 8 + 1, len(centres) * 7 // 8 + 1)
-    contrast = np.cumsum(position[order])[cuts - 1] ** 2 / (cuts * (len(centres) - cuts))
-    return np.concatenate([_bisected(centres[side]) for side in np.split(order, [cuts[contrast.argmax()]])])
+def _numbered(centres: np.ndarray, first: int) -> pa.Table:
+    numbers = np.arange(first, first + len(centres), dtype=np.int32)
+    return pa.table({"number": numbers, "centre": to_lists(centres.astype(np.float32))})

@@ -13,7 +13,8 @@ inside a task's matrix product.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from semblance.broadcasts import share
 from semblance.functions.arrow import from_pairs, sliced, to_bytes, to_lists, to_matrix, to_pairs
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block, Matches
 from semblance.neighbors.cells import Cells, segment_visits
-from semblance.neighbors.clustering import assign_by_broadcast, cluster_points, collectable_centres, fit_centres
+from semblance.neighbors.clustering import collectable_centres, seed_centres
+from semblance.neighbors.corpus import Corpus
+from semblance.neighbors.kmeans import cluster_points
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.scan import ScannedCorpus
 from semblance.neighbors.tiles import TiledCorpus
@@ -45,9 +48,10 @@ _SAMPLE_PER_CELL = 32
 _HELD_VISITS = 1 << 22
 
 # The first look covers the cells that begin within this share of the distance to a query's own centre.
-_FIRST_LOOK = 0.1
+FIRST_LOOK = 0.1
 
-# Answering so few queries costs no more than counting the corpus would.
+# Answering so few queries costs no more than counting the corpus would. Fewer queries than a stored corpus has cells
+# are a handful too, since they leave some of it unread.
 _HANDFUL = 64
 
 # With fewer pairs of a query and a row to compare, another task is not worth starting.
@@ -89,6 +93,18 @@ class ChosenCells(NamedTuple):
     cell_count: int
 
 
+class CellChooser(Protocol):
+    """Does what ``Probing`` does, by a plan of its own. See ``_choose_cells`` for what ``choose`` returns."""
+
+    @property
+    def cell_count(self) -> int: ...
+
+    def choose(self, queries: DataFrame, metric: Metric) -> DataFrame: ...
+
+
+CellUse = Probing | CellChooser | ChosenCells | None
+
+
 class _Sizes(NamedTuple):
     queries: int
     largest_partition: int
@@ -100,9 +116,9 @@ class _Sizes(NamedTuple):
 
 def nearest_neighbors(
     queries: DataFrame,
-    corpus: DataFrame,
+    corpus: DataFrame | Corpus,
     metric: Metric = Euclidean(),
-    probing: Probing | ChosenCells | None = None,
+    probing: CellUse = None,
     limits: Limits | None = None,
     as_rows: bool = False,
 ) -> DataFrame:
@@ -116,16 +132,20 @@ def nearest_neighbors(
 
     Both inputs are read more than once, so ``materialize`` those that are costly to compute.
     """
-    if "scope" not in corpus.columns:
-        queries, corpus = queries.withColumn("scopes", F.array(F.lit(0))), corpus.withColumn("scope", F.lit(0))
-    cell = F.col("cell") if probing else F.lit(0).alias("cell")
-    corpus = corpus.select(F.col("neighbor_id").cast("bigint"), "vector", "scope", cell)
+    if isinstance(corpus, DataFrame):
+        corpus = Corpus.of(corpus, probing.cell_count if probing else 1)
+    scope, cell = F.col("scope"), F.col("cell") if probing else F.lit(0).alias("cell")
+    if "scopes" not in queries.columns:
+        queries, scope = queries.withColumn("scopes", F.array(F.lit(0))), F.lit(0).alias("scope")
+    corpus = corpus.transform(lambda rows: rows.select(F.col("neighbor_id").cast("bigint"), "vector", scope, cell))
     sizes, limits = _measure(queries, probing), limits or DEFAULT_LIMITS
     row_bytes = 4 * sizes.dimension + 16
     queries_fit = sizes.queries * (row_bytes + 16 * sizes.most_segments) <= limits.query_broadcast_bytes
-    if not (queries_fit and 0 < sizes.queries <= _HANDFUL):
-        sizes = sizes._replace(corpus=corpus.count() if sizes.queries else 0)
-        if sizes.corpus * row_bytes <= min(limits.corpus_broadcast_bytes, collectable_bytes(corpus.sparkSession)):
+    handful = max(_HANDFUL, probing.cell_count if probing and corpus.count else 0)
+    if not (queries_fit and 0 < sizes.queries <= handful):
+        sizes = sizes._replace(corpus=sizes.queries and (corpus.count or corpus.read(None).count()))
+        room = min(limits.corpus_broadcast_bytes, collectable_bytes(queries.sparkSession))
+        if sizes.corpus * row_bytes <= (room if isinstance(probing, Probing | ChosenCells | None) else 0):
             lists = _broadcast_corpus(queries, corpus, metric, probing, sizes, limits)
             return rank_neighbors(lists) if as_rows else lists
 
@@ -136,7 +156,8 @@ def nearest_neighbors(
         if probing is None:
             # A query is copied to every block of a cell, so small cells matter more than margins in the end.
             cell_count = max(_cell_count(sizes, limits), sizes.corpus // (2 * block_rows))
-            corpus, probing = _cut_distributed(corpus, metric, sizes, cell_count)
+            assigned, probing = _cut_distributed(corpus.read(None), metric, sizes, cell_count)
+            corpus = Corpus.of(assigned, probing.cell_count)
         searched = TiledCorpus(corpus, probing.cell_count, sizes.largest_k, block_rows, metric)
     numbered, entries = _search(queries, searched, probing, sizes)
     if as_rows:
@@ -153,7 +174,7 @@ def rank_neighbors(lists: DataFrame, name: str = "neighbor_id") -> DataFrame:
     return entries.select(*keys, (F.col("pos") + 1).alias("rank"), F.col("col.neighbor_id").alias(name), "col.distance")
 
 
-def _measure(queries: DataFrame, probing: Probing | ChosenCells | None) -> _Sizes:
+def _measure(queries: DataFrame, probing: CellUse) -> _Sizes:
     cells = F.array_size("cells") if isinstance(probing, ChosenCells) else F.lit(probing.cell_count if probing else 1)
     measures = F.count("*"), F.min("k"), F.max("k"), F.max(F.array_size("scopes").cast("bigint") * cells)
     shares = queries.groupBy(F.spark_partition_id(), F.array_size("vector")).agg(*measures)
@@ -165,7 +186,7 @@ def _measure(queries: DataFrame, probing: Probing | ChosenCells | None) -> _Size
 
 def _broadcast_corpus(
     queries: DataFrame,
-    corpus: DataFrame,
+    corpus: Corpus,
     metric: Metric,
     probing: Probing | ChosenCells | None,
     sizes: _Sizes,
@@ -174,7 +195,7 @@ def _broadcast_corpus(
     spark, kept = queries.sparkSession, queries.drop(*_QUERY_COLUMNS).schema
     if not sizes.corpus:
         return queries.select(*kept.names, F.array().cast(NEIGHBORS_TYPE).alias("neighbors"))
-    rows = corpus.toArrow()
+    rows = corpus.read(None).toArrow()
     vectors, home = to_matrix(rows["vector"]), rows["cell"].to_numpy()
     if probing is None:
         probing, home = _cut_collected(metric.points(vectors), _cell_count(sizes, limits))
@@ -188,7 +209,7 @@ def _broadcast_corpus(
         for batch in sliced(batches, max(1, _HELD_VISITS // cell_count)):
             asked, k, scopes = to_matrix(batch["vector"]), batch["k"].to_numpy(), to_pairs(batch["scopes"])
             points = metric.points(asked, asking=True)
-            near = probing.cells.around(points, _FIRST_LOOK) if looks_twice else to_pairs(batch["cells"])
+            near = probing.cells.around(points, FIRST_LOOK) if looks_twice else to_pairs(batch["cells"])
             found = block.search(asked, k, segment_visits(near, scopes, cell_count), Matches().radius(k))
             if looks_twice:
                 radius = found.radius(k)
@@ -203,27 +224,28 @@ def _broadcast_corpus(
 
 
 def _search(
-    queries: DataFrame, corpus: ScannedCorpus | TiledCorpus, probing: Probing | ChosenCells | None, sizes: _Sizes
+    queries: DataFrame, corpus: ScannedCorpus | TiledCorpus, probing: CellUse, sizes: _Sizes
 ) -> tuple[DataFrame, DataFrame]:
     """The queries' own columns with a ``query_no``, and the ranked neighbours of each of those."""
     own = F.struct(F.monotonically_increasing_id().alias("query_no"), *queries.drop(*_QUERY_COLUMNS).columns)
     asked = [name for name in _QUERY_COLUMNS if name in queries.columns]
     numbered = queries.withColumn("own", own).select("own", "own.query_no", *asked)
-    if not isinstance(probing, Probing):
+    if probing is None or isinstance(probing, ChosenCells):
         cells = F.col("cells") if probing else F.array(F.lit(0))
         numbered = materialize(numbered.withColumns({"radius": F.lit(np.inf), "cells": cells}))
         return numbered.select("own.*"), _ranked(corpus.search(numbered), sizes)
 
-    shared = share(queries.sparkSession, probing)
-    near = _choose_cells(numbered, shared, corpus.metric)
+    is_shared = isinstance(probing, Probing)
+    choose = partial(_choose_cells, share(queries.sparkSession, probing)) if is_shared else probing.choose
+    near = choose(numbered, corpus.metric)
     found = materialize(_ranked(corpus.search(near), sizes))
     radii = found.where("rank = k").selectExpr("query_no", "distance AS radius")
     bounded = near.drop("own", "radius").join(shuffled(radii), "query_no", "left").fillna(np.inf, "radius")
-    far = corpus.search(_choose_cells(bounded, shared, corpus.metric))
+    far = corpus.search(choose(bounded, corpus.metric))
     return near.select("own.*"), _ranked(found.drop("rank").unionByName(far), sizes)
 
 
-def _choose_cells(queries: DataFrame, probing: Broadcast, metric: Metric) -> DataFrame:
+def _choose_cells(probing: Broadcast, queries: DataFrame, metric: Metric) -> DataFrame:
     """Give each query the ``cells`` that it searches next, and the ``radius`` that it is known to stay within.
 
     Queries that come with both have had their first look. They are dropped if nothing else is in
@@ -239,7 +261,7 @@ def _choose_cells(queries: DataFrame, probing: Broadcast, metric: Metric) -> Dat
             vectors = to_matrix(batch["vector"])
             points = metric.points(vectors, asking=True)
             if is_first_look:
-                radius, (query, cell) = np.full(len(points), np.inf), cells.around(points, _FIRST_LOOK)
+                radius, (query, cell) = np.full(len(points), np.inf), cells.around(points, FIRST_LOOK)
             else:
                 radius = batch["radius"].to_numpy()
                 query, cell = cells.within(points, reach * metric.point_radius(radius), to_pairs(batch["cells"]))
@@ -274,7 +296,7 @@ def _cut_collected(points: np.ndarray, count: int) -> tuple[Probing, np.ndarray]
 def _cut_distributed(corpus: DataFrame, metric: Metric, sizes: _Sizes, count: int) -> tuple[DataFrame, Probing]:
     """The corpus with a ``cell`` for each row, and those cells with their margins.
 
-    These cells only spare work, so there are never more of them than can be broadcast.
+    These cells only spare work, so they are seeded but not settled, and never more than can be broadcast.
     """
 
     @F.arrow_udf("array<float>")
@@ -282,10 +304,8 @@ def _cut_distributed(corpus: DataFrame, metric: Metric, sizes: _Sizes, count: in
         return to_lists(metric.points(to_matrix(vectors)))
 
     context, dimension = corpus.sparkSession.sparkContext, metric.points(np.ones((1, sizes.dimension), "f4")).shape[1]
-    points, count = corpus, min(count, collectable_centres(dimension))
-    if not isinstance(metric, Euclidean):
-        points = materialize(corpus.select(as_points("vector").alias("vector")))
-    cells = fit_centres(points, (sizes.corpus, dimension), count, seed=0, assign=assign_by_broadcast).cells
+    points = corpus.select("vector" if isinstance(metric, Euclidean) else as_points("vector").alias("vector"))
+    cells = seed_centres(points, (sizes.corpus, dimension), min(count, collectable_centres(dimension)), 0).centres.cells
     shared = share(corpus.sparkSession, cells)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ Finding those centres is itself a neighbour search. Few centres are broadcast. M
 neighbour join, which groups them into cells in their turn, so an index of any size has at most two levels.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,26 +14,44 @@ from pyspark.sql import functions as F
 from semblance.broadcasts import share
 from semblance.functions.arrow import to_lists, to_matrix
 from semblance.neighbors.clustering import Centres, assign_by_broadcast
-from semblance.neighbors.join import ChosenCells, Probing, nearest_neighbors
+from semblance.neighbors.corpus import Corpus
+from semblance.neighbors.join import CellChooser, ChosenCells, Probing, nearest_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.operators.joins import shuffled
 from semblance.scratch import materialize
 
 
 class Probes(NamedTuple):
-    """Search the ``count`` cells whose centres are nearest to a query."""
+    """Search the ``count`` cells whose centres are nearest to a query.
+
+    Rows are found by their nearest centre, unless the corpus has been cut into so many ``bounded_cells``. The centres
+    then belong to the first of those, and the others are searched only as a last resort.
+    """
 
     centres: Centres
     count: int
+    bounded_cells: int = 0
+
+    @property
+    def column(self) -> str:
+        """The column of an index that the probed numbers refer to."""
+        return "cell_id" if self.bounded_cells else "centre_id"
+
+    @property
+    def chosen(self) -> ChosenCells:
+        return ChosenCells(self.bounded_cells or self.centres.count)
 
 
 # How a search uses the cells of an index, if it has one.
-CellChoice = Probing | Probes | None
+CellChoice = Probing | CellChooser | Probes | None
+
+# A query whose list comes back short probes so many times the cells next.
+_WIDENING = 4
 
 
 def nearest_cells(rows: DataFrame, probes: Probes) -> DataFrame:
     """Add the ``cells`` that each row's ``vector`` probes, nearest first."""
-    centres, count = probes
+    centres, count, _ = probes
     if centres.cells is None:
         queries = materialize(rows.select(F.struct("*").alias("row"), "vector", F.lit(count).alias("k")))
         found = nearest_neighbors(queries, centres.table.toDF("neighbor_id", "vector"))
@@ -56,17 +75,26 @@ def assign_cells(rows: DataFrame, centres: Centres, name: str) -> DataFrame:
 
 
 def find_neighbors(
-    queries: DataFrame, corpus: DataFrame, choice: CellChoice, metric: Metric = Euclidean(), as_rows: bool = False
+    queries: DataFrame,
+    corpus: DataFrame | Corpus,
+    choice: CellChoice,
+    metric: Metric = Euclidean(),
+    as_rows: bool = False,
 ) -> DataFrame:
-    """``nearest_neighbors``, also by ``Probes``. A query whose probed cells do not fill its list searches all cells."""
+    """``nearest_neighbors``, also by ``Probes``. A query probes more and more cells until its list is full."""
     if not isinstance(choice, Probes):
         return nearest_neighbors(queries, corpus, metric, choice, as_rows=as_rows)
     marks = {"_query": F.monotonically_increasing_id(), "_wanted": F.col("k")}
-    probing = materialize(nearest_cells(queries, choice).withColumns(marks))
-    found = materialize(nearest_neighbors(probing, corpus, metric, ChosenCells(choice.centres.count), as_rows=as_rows))
-    full = found.where(F.col("_wanted") == (F.col("rank") if as_rows else F.array_size("neighbors"))).select("_query")
-    if full.count() < probing.count():
-        short = materialize(probing.drop("cells").join(shuffled(full), "_query", "left_anti"))
-        widened = nearest_neighbors(short, corpus, metric, as_rows=as_rows)
-        found = found.join(shuffled(full), "_query", "left_semi").unionByName(widened)
-    return found.drop(*marks)
+    short, answers = queries.withColumns(marks), []
+    while choice.count < choice.centres.count:
+        probing = materialize(nearest_cells(short, choice))
+        found = materialize(nearest_neighbors(probing, corpus, metric, choice.chosen, as_rows=as_rows))
+        full = found.where(F.col("_wanted") == (F.col("rank") if as_rows else F.size("neighbors"))).select("_query")
+        if full.count() == probing.count():
+            return reduce(DataFrame.unionByName, answers, found).drop(*marks)
+        answers.append(found.join(shuffled(full), "_query", "left_semi"))
+        short = probing.drop("cells").join(shuffled(full), "_query", "left_anti")
+        choice = choice._replace(count=_WIDENING * choice.count)
+    everywhere = materialize(short).withColumn("cells", F.expr(f"sequence(0, {choice.chosen.cell_count - 1})"))
+    found = nearest_neighbors(everywhere, corpus, metric, choice.chosen, as_rows=as_rows)
+    return reduce(DataFrame.unionByName, answers, found).drop(*marks)

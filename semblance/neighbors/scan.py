@@ -11,8 +11,8 @@ from semblance.broadcasts import share
 from semblance.functions.arrow import to_matrix, to_pairs
 from semblance.neighbors.block import ENTRIES_SCHEMA, Block, Matches
 from semblance.neighbors.cells import segment_visits
+from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.metrics import Metric
-from semblance.operators.joins import is_among
 
 # A task hands its matches on once it holds so many.
 _HELD_MATCHES = 1 << 20
@@ -22,7 +22,7 @@ _HELD_MATCHES = 1 << 20
 class ScannedCorpus:
     """Like ``TiledCorpus``, for queries that are few enough to broadcast."""
 
-    corpus: DataFrame
+    corpus: Corpus
     cell_count: int
     metric: Metric
 
@@ -47,9 +47,4 @@ class ScannedCorpus:
                     found = Matches()
             yield from found.entries(query_no, k).to_batches()
 
-        return in_cells(self.corpus, np.unique(cells[1]), cell_count).mapInArrow(scan, ENTRIES_SCHEMA)
-
-
-def in_cells(corpus: DataFrame, cells: np.ndarray, cell_count: int) -> DataFrame:
-    """At least the rows of some cells. On a stored index the filter reaches the scan, which then skips the others."""
-    return corpus.where(is_among("cell", cells)) if 2 * len(cells) < cell_count else corpus
+        return self.corpus.read(np.unique(cells[1])).mapInArrow(scan, ENTRIES_SCHEMA)

@@ -18,8 +18,8 @@ from semblance.functions.arrow import from_pairs, repeat_with_index, to_matrix,
 from semblance.functions.hashing import bucket
 from semblance.neighbors.block import ENTRIES_SCHEMA, Block
 from semblance.neighbors.cells import Pairs, segment_visits
+from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.metrics import Metric
-from semblance.neighbors.scan import in_cells
 from semblance.operators.joins import broadcast_if_few, is_among
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
@@ -57,7 +57,7 @@ class Placement:
 class TiledCorpus:
     """Rows of ``neighbor_id``, ``vector``, ``scope`` and ``cell``. A search reads only the cells that it visits."""
 
-    corpus: DataFrame
+    corpus: Corpus
     cell_count: int
     largest_k: int
     block_rows: int
@@ -93,7 +93,7 @@ class TiledCorpus:
 
     def _place(self, cells: np.ndarray) -> tuple[DataFrame, Placement]:
         """The rows of some cells, each with its ``segment`` and ``block``."""
-        rows = in_cells(self.corpus, cells, self.cell_count)
+        rows = self.corpus.read(cells)
         segment = F.col("scope").cast("bigint") * self.cell_count + F.col("cell")
         rows = rows.withColumns({"segment": segment, "lane": F.pmod(segment, F.lit(_LANES))})
         sizes = _count_by(rows.select("lane"), _LANES)

@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.layout import LIST_LENGTH
-from semblance.neighbors.join import ChosenCells, nearest_neighbors, rank_neighbors
+from semblance.neighbors.descent import Descent, descend
+from semblance.neighbors.join import nearest_neighbors, rank_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.probes import CellChoice, Probes, find_neighbors, nearest_cells
-from semblance.operators.joins import lookup, semi_join
+from semblance.operators.joins import lookup
 from semblance.operators.requests import asked_ids
-from semblance.operators.search import as_corpus, nearest_to
+from semblance.operators.search import Vectors, as_corpus, nearest_to, rows_of
 from semblance.scratch import materialize
 
 
-def lookup_embedding(ids: DataFrame, vectors: DataFrame) -> DataFrame:
+def lookup_embedding(ids: DataFrame, vectors: Vectors) -> DataFrame:
     """Attach the ``embedding`` of each row's ``image_id``, or null if it has none."""
+    if not isinstance(vectors, DataFrame):
+        vectors = vectors.lookup(ids := materialize(ids))
     return ids.join(vectors.select("image_id", "embedding"), "image_id", "left")
 
 
@@ -24,14 +27,14 @@ def exclude_self(lists: DataFrame, k: int) -> DataFrame:
     return lists.withColumn("neighbors", F.slice(others, 1, k))
 
 
-def recommendation_lists(vectors: DataFrame, ids: DataFrame | None = None, **options) -> DataFrame:
+def recommendation_lists(vectors: Vectors, ids: DataFrame | None = None, **options) -> DataFrame:
     """``lists_for`` all of ``vectors``, or for those of its ids that occur in ``ids``."""
-    return lists_for(vectors if ids is None else semi_join(vectors, ids, "image_id"), vectors, **options)
+    return lists_for(rows_of(vectors, ids), vectors, **options)
 
 
 def lists_for(
     asking: DataFrame,
-    vectors: DataFrame,
+    vectors: Vectors,
     k: int = LIST_LENGTH,
     within: str | None = None,
     metric: Metric = Euclidean(),
@@ -49,20 +52,36 @@ def lists_for(
     return exclude_self(find_neighbors(queries, corpus, probing, metric), k)
 
 
-def probed_lists(indexed: DataFrame, asking: DataFrame, probes: Probes, k: int = LIST_LENGTH) -> DataFrame:
+def probed_lists(indexed: Vectors, asking: DataFrame, probes: Probes, k: int = LIST_LENGTH) -> DataFrame:
     """For some rows of an index, their ascending ``probed_cells`` and the ``neighbors`` there, however few."""
     queries = materialize(nearest_cells(as_queries(asking, k), probes))
     queries = queries.withColumn("probed_cells", F.sort_array("cells"))
-    found = nearest_neighbors(queries, as_corpus(indexed, probes), probing=ChosenCells(probes.centres.count))
+    found = nearest_neighbors(queries, as_corpus(indexed, probes), probing=probes.chosen)
     return exclude_self(found, k)
 
 
-def recommend(vectors: DataFrame, ids: DataFrame | None = None, **options) -> DataFrame:
+def approximate_lists(vectors: DataFrame, k: int = LIST_LENGTH, descent: Descent = Descent()) -> DataFrame:
+    """Nearly the ``recommendation_lists`` of a whole table, by ``descend``. Lists that it leaves short are exact."""
+    *_, graph = descend(vectors.selectExpr("image_id AS id", "embedding AS vector"), k, descent)
+    full = as_lists(graph.links).where(F.array_size("neighbors") == k)
+    done = graph.links.where(F.col("rank") == k).selectExpr("id AS image_id")
+    if done.count() == vectors.count():
+        return full
+    return full.union(recommendation_lists(vectors, vectors.select("image_id").subtract(done), k=k))
+
+
+def as_lists(links: DataFrame) -> DataFrame:
+    """The links of a neighbour graph as ``image_id`` and ``neighbors``."""
+    entries = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id")))
+    return links.groupBy(F.col("id").alias("image_id")).agg(entries.alias("neighbors"))
+
+
+def recommend(vectors: Vectors, ids: DataFrame | None = None, **options) -> DataFrame:
     """``recommendation_lists`` as rows of ``image_id``, ``rank``, ``recommended_image_id`` and ``distance``."""
     return rank_neighbors(recommendation_lists(vectors, ids, **options), "recommended_image_id")
 
 
-def recommend_for_bodies(vectors: DataFrame, requests: DataFrame, **options) -> DataFrame:
+def recommend_for_bodies(vectors: Vectors, requests: DataFrame, **options) -> DataFrame:
     """``recommend`` for every id that the JSON ``body`` of some request asks for."""
     return recommend(vectors, asked_ids(requests), **options)
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from semblance.functions.vectors import euclidean_distance, is_sound
 from semblance.layout import DIMENSION, LIST_LENGTH
 from semblance.neighbors.block import NEIGHBORS_TYPE
+from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.join import nearest_neighbors, rank_neighbors
 from semblance.neighbors.metrics import Cosine, Metric
-from semblance.neighbors.probes import CellChoice, find_neighbors
-from semblance.operators.joins import NARROW_ROW_BYTES, lookup
+from semblance.neighbors.probes import CellChoice, Probes, find_neighbors
+from semblance.operators.joins import NARROW_ROW_BYTES, lookup, semi_join
 
 _SEARCH_COLUMNS = ["query_vector", "num_results", "filter_image_id", "filter_label"]
 
@@ -20,10 +22,42 @@ _SEARCH_COLUMNS = ["query_vector", "num_results", "filter_image_id", "filter_lab
 _NO_LABEL = -(2**31)
 
 
-def as_corpus(vectors: DataFrame, probing: CellChoice, *more: Column) -> DataFrame:
-    """A vector table under the column names of the neighbour join. An index's rows bring their ``centre_id``."""
-    cell = [F.col("centre_id").alias("cell")] if probing else []
-    return vectors.select(F.col("image_id").alias("neighbor_id"), F.col("embedding").alias("vector"), *cell, *more)
+class Indexed(Protocol):
+    """Vectors that are stored by cell and can be found by id."""
+
+    row_count: int
+
+    @property
+    def vectors(self) -> DataFrame: ...
+
+    def in_cells(self, numbers: Sequence[int], column: str) -> DataFrame: ...
+
+    def lookup(self, ids: DataFrame) -> DataFrame: ...
+
+
+# A frame is scanned whole. Of an index, only the parts that are needed are read.
+Vectors = DataFrame | Indexed
+
+
+def rows_of(vectors: Vectors, ids: DataFrame | None = None) -> DataFrame:
+    """All rows, or those whose ``image_id`` occurs in ``ids``."""
+    if isinstance(vectors, DataFrame):
+        return vectors if ids is None else semi_join(vectors, ids, "image_id")
+    return vectors.vectors if ids is None else vectors.lookup(ids)
+
+
+def as_corpus(vectors: Vectors, probing: CellChoice, *more: Column) -> DataFrame | Corpus:
+    """Vectors under the column names of the neighbour join. An index's rows bring their cell."""
+    column = probing.column if isinstance(probing, Probes) else "centre_id"
+    cell = [F.col(column).alias("cell")] if probing else []
+    columns = F.col("image_id").alias("neighbor_id"), F.col("embedding").alias("vector"), *cell, *more
+    if isinstance(vectors, DataFrame) or not probing:
+        return rows_of(vectors).select(*columns)
+
+    def read(cells: Sequence[int] | None) -> DataFrame:
+        return (vectors.vectors if cells is None else vectors.in_cells(cells, column)).select(*columns)
+
+    return Corpus(read, vectors.row_count)
 
 
 def knn_join(queries: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH, metric: Metric = Cosine()) -> DataFrame:
@@ -52,7 +86,7 @@ def search_status(dimension: int = DIMENSION) -> Column:
 
 def search_neighbors(
     searches: DataFrame,
-    vectors: DataFrame,
+    vectors: Vectors,
     probing: CellChoice = None,
     dimension: int = DIMENSION,
     as_rows: bool = True,
@@ -68,14 +102,15 @@ def search_neighbors(
     wanted_id, wanted_label = F.col("filter_image_id"), F.col("filter_label")
 
     # An id filter leaves one candidate at most, so it is a plain join.
-    items = vectors.select("image_id", "embedding", "label")
+    named = vectors if isinstance(vectors, DataFrame) else vectors.lookup(accepted.select(wanted_id.alias("image_id")))
+    items = named.select("image_id", "embedding", "label")
     by_id = enrich_neighbors(accepted.where(wanted_id.isNotNull()), items, "filter_image_id", 4 * dimension)
     passes = F.col("embedding").isNotNull() & (wanted_label.isNull() | wanted_label.eqNullSafe(F.col("label")))
     match = F.array(F.struct(euclidean_distance("query_vector", "embedding"), wanted_id)).cast(NEIGHBORS_TYPE)
     looked_up = by_id.select(*kept, F.slice(match, 1, passes.cast("int")).alias("neighbors"))
 
-    corpus = as_corpus(vectors, probing, F.coalesce("label", F.lit(_NO_LABEL)).alias("scope"))
-    all_labels = F.lit([scope for (scope,) in corpus.select("scope").distinct().collect()]).cast("array<int>")
+    scope = F.coalesce("label", F.lit(_NO_LABEL)).alias("scope")
+    all_labels = F.lit([label for (label,) in rows_of(vectors).select(scope).distinct().collect()]).cast("array<int>")
     own_label = F.array_remove(F.array(wanted_label), _NO_LABEL)
     queries = accepted.where(wanted_id.isNull()).select(
         *kept,
@@ -83,7 +118,7 @@ def search_neighbors(
         F.coalesce("num_results", F.lit(LIST_LENGTH)).alias("k"),
         F.when(wanted_label.isNull(), all_labels).otherwise(own_label).alias("scopes"),
     )
-    found = find_neighbors(queries, corpus, probing, as_rows=as_rows)
+    found = find_neighbors(queries, as_corpus(vectors, probing, scope), probing, as_rows=as_rows)
     return found.unionByName(rank_neighbors(looked_up) if as_rows else looked_up)
 
 
@@ -100,7 +135,7 @@ def similarity_search(
 
 
 def search_responses(
-    searches: DataFrame, vectors: DataFrame, probing: CellChoice = None, dimension: int = DIMENSION
+    searches: DataFrame, vectors: Vectors, probing: CellChoice = None, dimension: int = DIMENSION
 ) -> DataFrame:
     """One row per ``search_id``: its ``status`` and, unless it is refused, its ``image_ids``, nearest first."""
     lists = search_neighbors(searches.select("search_id", *_SEARCH_COLUMNS), vectors, probing, dimension, as_rows=False)

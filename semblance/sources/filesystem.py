@@ -19,6 +19,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly below the location."""
+    system, path = resolve(spark, location)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory())
+
+
 def usage(spark: SparkSession, location: str) -> tuple[int, int]:
     """The number of files at or below the location, and their total bytes."""
     system, path = resolve(spark, location)

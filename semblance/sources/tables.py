@@ -7,7 +7,6 @@ deleted here, so old versions stay readable.
 """
 
 import json
-import posixpath
 import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -16,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semblance.operators.joins import broadcast_if_few
-from semblance.scratch import materialize
 from semblance.sources import filesystem
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the ``parts``, folders or files, that hold its rows, and what its writers recorded."""
+    """One state of a table: the folders that hold its rows, as ``parts``, and what its writers recorded."""
 
     number: int
     parts: list[str]
@@ -103,58 +100,3 @@ class Table:
 
     def _note(self, number: int) -> str:
         return f"{self.folder}/versions/{number}.json"
-
-
-class KeyedTable(Table):
-    """A table with one row per key. Its parts are single files, and a merge rewrites only those that hold its keys."""
-
-    ROWS_PER_FILE = 1 << 16
-
-    def __init__(self, spark: SparkSession, folder: str, key: list[str], cluster_by: str | None = None):
-        """``cluster_by`` keeps equal values of a column together, so that filters on it skip most row groups."""
-        super().__init__(spark, folder)
-        self.key = key
-        self._cluster_by = cluster_by
-
-    def merge(self, rows: DataFrame, newest_by: list[str] | None = None, **properties: Any) -> None:
-        """Add or replace rows, at most one per key.
-
-        With ``newest_by``, a row replaces only a row that sorts before it on those columns, so late
-        and repeated rows change nothing.
-        """
-        latest = self.latest()
-        if latest is None or not latest.parts:
-            return self.append(rows, **properties)
-        rows, age = materialize(rows), F.struct(*newest_by or self.key)
-        stored = self.read(latest).select(*self.key, age.alias("_age"), F.col("_metadata.file_name").alias("_file"))
-        offered = rows.join(self._restrict(stored, rows), self.key, "left")
-        taken = materialize(offered.where(F.isnull("_age") | (age > F.col("_age"))) if newest_by else offered)
-
-        per_file = dict(taken.groupBy("_file").count().collect())
-        touched = {part for part in latest.parts if posixpath.basename(part) in per_file}
-        keys = broadcast_if_few(taken.select(self.key), sum(per_file.values()))
-        merged = self.scan(sorted(touched), latest.schema).join(keys, self.key, "left_anti")
-        staged = self.stage(merged.unionByName(taken.select(rows.columns))) if per_file else []
-        self.commit([part for part in latest.parts if part not in touched] + staged, latest.schema, **properties)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of some materialized rows."""
-        return self._restrict(self.read(), rows)
-
-    def rewritten(self, version: Version, other: Version) -> DataFrame:
-        """The rows of a version in the files that it does not have in common with another."""
-        return self.scan(sorted({*version.parts} - {*other.parts}), version.schema)
-
-    def stage(self, rows: DataFrame) -> list[str]:
-        if self._cluster_by:
-            rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
-        name = f"rows-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", self.ROWS_PER_FILE).parquet(f"{self.folder}/{name}")
-        return sorted(f"{name}/{posixpath.basename(file)}" for file in self.scan([name], rows.schema).inputFiles())
-
-    def _restrict(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Few keys spare the table a shuffle, and their range lets the scan skip the row groups outside it."""
-        last = F.col(self.key[-1])
-        count, least, greatest = rows.agg(F.count("*"), F.min(last), F.max(last)).first()
-        keys = broadcast_if_few(rows.select(self.key), count)
-        return stored.where(last.between(least, greatest)).join(keys, self.key, "left_semi")

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from semblance.neighbors.block import NEIGHBORS_TYPE
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.operators.recommend import recommendation_lists, recommended_ids, revise_lists
 from semblance.scratch import materialize
-from semblance.sources.tables import KeyedTable
+from semblance.sources.partitioned import KeyedTable
 
 
 class RecommendationTable:
@@ -15,9 +17,17 @@ class RecommendationTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.storage = KeyedTable(spark, folder, ["image_id"])
 
+    def create(self) -> None:
+        """Start an empty table, unless one exists."""
+        self.storage.create(StructType.fromDDL(f"image_id bigint, neighbors {NEIGHBORS_TYPE}"))
+
     def read(self) -> DataFrame:
         return self.storage.read().where(F.col("neighbors").isNotNull())
 
+    def matching(self, ids: DataFrame) -> DataFrame:
+        """The lists of some materialized ids. Only their buckets are read."""
+        return self.storage.matching(ids).where(F.col("neighbors").isNotNull())
+
     def compute(self, vectors: DataFrame, metric: Metric = Euclidean()) -> None:
         """Replace all lists by the exact ones for these vectors."""
         self.storage.replace(recommendation_lists(vectors, metric=metric))

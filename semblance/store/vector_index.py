@@ -1,27 +1,30 @@
-"""The vector index: a keyed copy of a vector table, stored by cell so that searches can skip most of it.
+"""The vector index: a keyed copy of a vector table, stored so that requests and changes touch little of it.
 
-The layout is an inverted file (Jégou et al., TPAMI 2011) with about as many cells as vectors per cell.
+It is an inverted file (Jégou et al., TPAMI 2011) with a folder for each cell, or for each few neighbouring cells while
+they are small. A directory, bucketed by id, tells the cell of every id. So fetching a vector reads one bucket and one
+folder, a search reads the folders of the cells that it visits, and a sync rewrites those that its changes leave or
+enter. Each version of the cells names its version of the directory, which makes the two change as one.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+from functools import cached_property
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from semblance.functions.vectors import is_sound
 from semblance.layout import DIMENSION
-from semblance.neighbors.cells import Cells
-from semblance.neighbors.clustering import CENTRES_SCHEMA, SEARCH_TOLERANCE, Centres, fit_centres
-from semblance.neighbors.join import Probing
-from semblance.neighbors.probes import Probes, assign_cells
+from semblance.neighbors.clustering import CENTRES_SCHEMA, Centres
+from semblance.neighbors.probes import CellChoice, Probes
+from semblance.neighbors.reach import within_reach
 from semblance.operators.changes import DECISION_ORDER, decisions, undecided
-from semblance.operators.joins import broadcast_if_few
-from semblance.operators.ranking import number_rows
+from semblance.operators.joins import broadcast_if_few, is_among
 from semblance.scratch import materialize
-from semblance.sources.tables import KeyedTable, Table
+from semblance.sources.partitioned import KeyedTable, PartitionedTable
+from semblance.sources.tables import Table, Version
+from semblance.store.cell_layout import CellLayout, Fit, arrange, cell_count, in_nearest_cells, single_cell
 from semblance.store.vector_table import VectorTable
 
 # How far a search by distance looks; see Probing.
@@ -33,32 +36,78 @@ MIN_PROBES = 8
 # A rebuild fits until at most this share of the vectors would still change cells.
 _REBUILD_TOLERANCE = 0.06
 
-# centre_id is the nearest centre, and null for a deleted id. cell_id differs from it only in the
-# extra cells that a centre with too many vectors overflows into.
+# With so many times the rows that they were fitted to, cells are twice as large as new ones would be.
+_OUTGROWN = 4
+
 _ROWS = "image_id bigint, embedding array<float>, last_version bigint, last_step int, centre_id int, cell_id int"
 
+# A deleted id stays in the directory without a cell, so that a late, older change cannot bring it back.
+_ENTRY = ["image_id", "cell_id", *DECISION_ORDER]
+_ORDER = ["cell_id", "image_id"]
+
 
-@dataclass(frozen=True)
 class Snapshot:
-    """One version of an index. It stays as it is, whatever is synced or rebuilt afterwards."""
+    """One version of an index. It stays as it is, whatever is synced or rebuilt afterwards.
 
-    version: int
-    model_version: int | None
-    vectors: DataFrame
-    centres: Centres
+    Pass it to a search in place of a table of vectors, and only the folders that the search needs are read.
+    """
 
-    def probes(self, count: int | None = None) -> Probes:
-        """Have a search visit so many cells per query, by default the square root of their number."""
+    def __init__(self, index: "VectorIndex", stored: Version):
+        self._index, self._stored = index, stored
+        self.version: int = stored.number
+        self.model_version: int | None = stored.properties.get("model_version")
+        self.row_count: int = stored.properties.get("row_count", 0)
+        self.layout = CellLayout(**stored.properties.get("layout", {}))
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """All rows: ``image_id``, ``embedding``, the columns for filters, ``centre_id`` and ``cell_id``."""
+        return self._index.storage.read(self._stored).drop("last_step")
+
+    @cached_property
+    def centres(self) -> Centres:
+        return self._first_centres(self.layout.centre_count)
+
+    def in_cells(self, numbers: Sequence[int], column: str = "cell_id") -> DataFrame:
+        """The rows with one of these numbers as their ``cell_id``, or as their ``centre_id``."""
+        cells = numbers if column == "cell_id" else self.layout.cells_around(numbers)
+        rows = self._index.storage.read_partitions(self.layout.folders(cells), self._stored).drop("last_step")
+        return rows.where(is_among("cell_id", cells)) if self.layout.cells_per_folder > 1 else rows
+
+    def lookup(self, ids: DataFrame) -> DataFrame:
+        """The rows whose ``image_id`` occurs in ``ids``."""
+        directory = self._index.directory
+        entries = directory.version(self._stored.properties["directory"])
+        found = materialize(directory.matching(materialize(ids.select("image_id").distinct()), entries))
+        cells, count = found.agg(F.collect_set("cell_id"), F.count("*")).first()
+        return self.in_cells(cells).join(broadcast_if_few(found.select("image_id"), count), "image_id", "left_semi")
+
+    def probes(self, count: int | None = None, all_copies: bool = False) -> Probes:
+        """Have a search visit so many cells per query, by default the square root of their number.
+
+        Of a much-copied vector that takes in only the smallest ids. Filtered searches may need ``all_copies``.
+        """
         if count is not None and count < 1:
             raise ValueError("a search has to probe at least one cell")
-        return Probes(self.centres, count or max(MIN_PROBES, cell_count(self.centres.count)))
+        layout, count = self.layout, count or max(MIN_PROBES, cell_count(self.layout.cell_count))
+        if all_copies or not layout.heads or layout.spare_copies < 0:
+            return Probes(self.centres, count)
+        return Probes(self._probed_centres, count, layout.cell_count)
 
-    def probing(self, reach: float = DEFAULT_REACH) -> Probing | None:
-        """Have a search visit all cells within a ``reach``, of which 1 is exact.
+    def probing(self, reach: float = DEFAULT_REACH) -> CellChoice:
+        """Have a search visit all cells within a ``reach``, of which 1 is exact."""
+        return within_reach(self.centres, reach)
 
-        That needs the centres in every task. If they are too many, this is None: an exact search of its own.
-        """
-        return self.centres.cells and Probing(self.centres.cells, reach)
+    @cached_property
+    def _probed_centres(self) -> Centres:
+        return self._first_centres(self.layout.centre_count + self.layout.heads)
+
+    def _first_centres(self, count: int) -> Centres:
+        known = self._stored.properties
+        if "centres" not in known:
+            return single_cell(self._index.spark, known["dimension"])
+        table = self._index.centres.scan(known["centres"], StructType.fromDDL(CENTRES_SCHEMA))
+        return Centres(table.where(F.col("number") < count), count, known["dimension"])
 
 
 class VectorIndex:
@@ -70,36 +119,31 @@ class VectorIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.storage = KeyedTable(spark, folder, ["image_id"], cluster_by="centre_id")
+        self.storage = PartitionedTable(spark, folder)
+        self.directory = KeyedTable(spark, f"{folder}/directory", ["image_id"])
+        self.centres = Table(spark, f"{folder}/centres")
         self.quarantine = Table(spark, f"{folder}/quarantine")
-        self._centres = Table(spark, f"{folder}/centres")
-
-    def create(
-        self, vectors: DataFrame, dimension: int = DIMENSION, seed: int = 42, tolerance: float = SEARCH_TOLERANCE
-    ) -> None:
-        """Build an index of these sound vectors, unless one exists. Further columns are kept for filters.
 
-        See ``fit_centres`` for the ``tolerance``.
-        """
+    def create(self, vectors: DataFrame, dimension: int = DIMENSION, fit: Fit = Fit()) -> None:
+        """Build an index of these sound vectors, unless one exists. Further columns are kept for filters."""
         if self.storage.latest() is None:
-            self._build(vectors, tolerance, key="image_id", dimension=dimension, seed=seed)
+            self._build(undecided(vectors), dimension, fit, key="image_id")
 
-    def follow(self, source: VectorTable, seed: int = 42) -> None:
+    def follow(self, source: VectorTable, seed: int = Fit.seed) -> None:
         """Start an empty index that ``sync`` keeps in step with a table, unless one exists."""
         settings = {"key": "image_id", "dimension": source.storage.properties()["dimension"], "seed": seed}
-        self.storage.create(StructType.fromDDL(_ROWS), source=source.storage.folder, **settings)
+        schema = StructType.fromDDL(_ROWS)
+        self.directory.create(StructType([schema[name] for name in _ENTRY]))
+        self.storage.create(schema, source=source.storage.folder, directory=1, **settings)
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """Open the latest version, or an earlier one."""
-        version = self.storage.version(number)
-        known = version.properties
-        if "centres" in known:
-            table = self._centres.scan(known["centres"], StructType.fromDDL(CENTRES_SCHEMA))
-            centres = Centres(table, known["centre_count"], known["dimension"])
-        else:
-            centres = _single_cell(self.spark, known["dimension"])
-        vectors = self.storage.read(version).where(F.col("centre_id").isNotNull()).drop("last_step")
-        return Snapshot(version.number, known.get("model_version"), vectors, centres)
+        return Snapshot(self, self.storage.version(number))
+
+    def is_outgrown(self) -> bool:
+        """Whether so many vectors have been added that a ``rebuild`` would halve the cells' size."""
+        known = self.storage.properties()
+        return known.get("row_count", 0) > _OUTGROWN * known.get("fitted_rows", 0)
 
     def sync(self) -> None:
         """Catch up with the source table's sound vectors, and return once that is done.
@@ -123,9 +167,9 @@ class VectorIndex:
             self._set_aside(offered.where(~is_usable), current.number)
             self.apply_changes(changes.withColumn("commit_version", F.lit(current.number)), **synced)
         else:
-            offered = source.read(current).drop("last_version")
+            offered = source.read(current)
             self._set_aside(offered.where(~is_usable), current.number)
-            self._build(offered.where(is_usable), dimension=known["dimension"], seed=known["seed"], **synced)
+            self._build(undecided(offered.where(is_usable)), known["dimension"], Fit(known["seed"]), **synced)
 
     def apply_changes(self, feed: DataFrame, **properties) -> None:
         """Merge a change feed into the existing cells. Late and repeated changes do no harm.
@@ -133,81 +177,58 @@ class VectorIndex:
         An id whose new vector is unsound leaves the index, since its old vector is out of date. If
         the index has columns for filters, the feed needs them too.
         """
-        snapshot = self.snapshot()
-        sound = F.when(is_sound("embedding", snapshot.centres.dimension), F.col("embedding"))
-        filters = snapshot.vectors.drop(*StructType.fromDDL(_ROWS).names).columns
-        decided = decisions(feed, carry=filters).withColumn("embedding", sound)
-        self.storage.merge(_assign(decided, snapshot.centres), DECISION_ORDER, **properties)
-
-    def rebuild(self) -> None:
+        stored = self.storage.version()
+        snapshot, entries = Snapshot(self, stored), self.directory.version(stored.properties["directory"])
+        sound = F.when(is_sound("embedding", stored.properties["dimension"]), F.col("embedding"))
+        filters = [name for name in stored.schema.names if name not in StructType.fromDDL(_ROWS).names]
+        decided = in_nearest_cells(decisions(feed, carry=filters).withColumn("embedding", sound), snapshot.centres)
+        changes = self.directory.newer(materialize(decided), entries, DECISION_ORDER, shown=["cell_id"])
+
+        layout, old_cell = snapshot.layout, F.col("replaced.cell_id")
+        entered, left, count, growth, lost_copies = changes.agg(
+            F.collect_set(layout.folder()),
+            F.collect_set(layout.folder("replaced.cell_id")),
+            F.count("*"),
+            F.count("cell_id") - F.count(old_cell),
+            F.count_if(old_cell.between(layout.centre_count, layout.centre_count + layout.heads - 1)),
+        ).first()
+        parts = self.storage.parts_outside(entered + left, stored)
+        if entered or left:
+            changed_ids = broadcast_if_few(changes.select("image_id"), count)
+            staying = self.storage.read_partitions(entered + left, stored).join(changed_ids, "image_id", "left_anti")
+            arriving = changes.where("cell_id IS NOT NULL").drop("replaced")
+            parts += self.storage.stage_partitions(staying.unionByName(arriving), layout.folder(), _ORDER)
+        self.directory.take(changes, entries)
+        layout = replace(layout, spare_copies=layout.spare_copies - lost_copies)
+        self._commit(parts, stored.schema, layout, row_count=snapshot.row_count + growth, **properties)
+
+    def rebuild(self, accept_unsettled: bool = False) -> None:
         """Fit new cells to the current contents, none holding more than three times ``cell_count`` vectors."""
-        version = self.storage.version()
-        contents = self.storage.read(version)
-        live = contents.where(F.col("centre_id").isNotNull())
-        rows = live.count()
-        # Overflow adds at most two thirds of cell_count, which keeps the total within twice that.
-        centres = _fit(live, rows, 4 * cell_count(rows) // 3, _REBUILD_TOLERANCE, version.properties)
-        assigned = materialize(_assign(contents, centres))
-        self._switch_to(_overflow(assigned, centres.count, 3 * cell_count(rows)), centres, fitted_rows=rows)
-
-    def _build(self, vectors: DataFrame, tolerance: float = SEARCH_TOLERANCE, **properties) -> None:
-        rows = vectors.count()
-        centres = _fit(vectors, rows, cell_count(rows), tolerance, properties)
-        self._switch_to(_assign(undecided(vectors), centres), centres, fitted_rows=rows, **properties)
-
-    def _switch_to(self, rows: DataFrame, centres: Centres, **properties) -> None:
-        self.storage.replace(rows, centres=self._centres.stage(centres.table), centre_count=centres.count, **properties)
+        known = self.storage.properties()
+        deleted = self.directory.read(self.directory.version(known["directory"])).where("cell_id IS NULL")
+        fit = Fit(known["seed"], _REBUILD_TOLERANCE, accept_unsettled, hard_bound=True)
+        self._build(self.storage.read().drop("centre_id", "cell_id"), known["dimension"], fit, deleted)
+
+    def _build(
+        self, vectors: DataFrame, dimension: int, fit: Fit, deleted: DataFrame | None = None, **properties
+    ) -> None:
+        count = vectors.count()
+        rows, layout, centres = arrange(vectors, (count, dimension), fit)
+        parts = self.storage.stage_partitions(rows, layout.folder(), _ORDER)
+        if deleted is None:
+            self.directory.lay_out(rows.select(_ENTRY), count)
+        else:
+            self.directory.replace(rows.select(_ENTRY).unionByName(deleted))
+        fitted = {"centres": self.centres.stage(centres), "dimension": dimension, "seed": fit.seed}
+        self._commit(parts, rows.schema, layout, row_count=count, fitted_rows=count, **fitted, **properties)
+
+    def _commit(self, parts: list[str], schema: StructType, layout: CellLayout, **properties) -> None:
+        """Switch to new folders and to the directory's latest version, which counts for nothing until then."""
+        directory = self.directory.version().number
+        self.storage.commit(parts, schema, layout=asdict(layout), directory=directory, **properties)
 
     def _set_aside(self, unsound: DataFrame, source_version: int) -> None:
         """Quarantine rows, unless an earlier attempt at the same sync did."""
         if self.quarantine.properties().get("source_version") != source_version:
             rows = unsound.select("image_id", "embedding", F.lit(source_version).alias("source_version"))
             self.quarantine.append(rows, source_version=source_version)
-
-
-def cell_count(rows: int) -> int:
-    """The square root of the number of rows, or the next whole number above it."""
-    return math.isqrt(rows - 1) + 1 if rows else 0
-
-
-def _single_cell(spark: SparkSession, dimension: int) -> Centres:
-    return Centres.of(spark, Cells(np.zeros((1, dimension))))
-
-
-def _fit(vectors: DataFrame, rows: int, count: int, tolerance: float, properties: dict) -> Centres:
-    if not rows:
-        return _single_cell(vectors.sparkSession, properties["dimension"])
-    points, shape = vectors.select(F.col("embedding").alias("vector")), (rows, properties["dimension"])
-    return fit_centres(points, shape, count, properties["seed"], assign_cells, tolerance)
-
-
-def _assign(rows: DataFrame, centres: Centres) -> DataFrame:
-    assigned = assign_cells(rows.withColumnRenamed("embedding", "vector"), centres, "centre_id")
-    return assigned.withColumnRenamed("vector", "embedding").withColumn("cell_id", F.col("centre_id"))
-
-
-def _overflow(rows: DataFrame, centres: int, capacity: int) -> DataFrame:
-    """Split the cells that hold more than ``capacity`` rows, numbering the extra cells from ``centres``.
-
-    Copies of a vector that would fill half a cell get cells to themselves, so that they do not drag
-    the mean of a cell away from its other vectors. Crowded cells, such vectors and the pieces are
-    all fewer than the centres.
-    """
-    sizes = rows.groupBy("centre_id").agg(F.count("centre_id").alias("size"))
-    crowded = [row.centre_id for row in sizes.where(F.col("size") > capacity).collect()]
-    if not crowded:
-        return rows
-    is_crowded = F.coalesce(F.col("centre_id").isin(crowded), F.lit(False))
-    members = rows.where(is_crowded).select("image_id", "centre_id", F.xxhash64("embedding").alias("family"))
-    common = [row.family for row in members.groupBy("family").count().where(2 * F.col("count") > capacity).collect()]
-    members = members.withColumn("family", F.when(F.col("family").isin(common), F.col("family")).otherwise(0))
-    numbered = number_rows(members, ["centre_id", "family"], ["image_id"])
-    placed = numbered.select("image_id", F.expr(f"struct(centre_id, family, position div {capacity}) AS piece"))
-
-    centre, in_order = F.col("piece.centre_id"), Window.partitionBy(F.lit(0)).orderBy("piece")
-    pieces = placed.select("piece").distinct().withColumn("is_extra", centre.eqNullSafe(F.lag(centre).over(in_order)))
-    extra_id = centres - 1 + F.count_if("is_extra").over(in_order)
-    cell_id = F.when(F.col("is_extra"), extra_id).otherwise(centre).cast("int")
-    cell_ids = broadcast_if_few(pieces.select("piece", cell_id.alias("cell_id")), centres, 64)
-    moved = rows.where(is_crowded).drop("cell_id").join(placed.join(cell_ids, "piece"), "image_id")
-    return rows.where(~is_crowded).unionByName(moved.drop("piece"))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, FloatType, IntegerType, LongType, StructField, StructType
 
@@ -10,7 +10,8 @@ from semblance.layout import DIMENSION
 from semblance.operators.changes import DECISION_ORDER, decisions, diff_snapshots, undecided
 from semblance.operators.validation import validate_vectors
 from semblance.scratch import materialize
-from semblance.sources.tables import KeyedTable, Version
+from semblance.sources.partitioned import KeyedTable
+from semblance.sources.tables import Version
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,7 @@ SCHEMA = StructType(
 
 _SCHEMA_RULES = ["null_id", "repeated_id", "null_vector"]
 _BREACHES_SHOWN = 5
+_LEAST_BUCKET_ROWS = 384
 
 
 class InvalidVectors(ValueError):
@@ -37,7 +39,7 @@ class VectorTable:
     """Every write either takes effect as a whole or leaves the old rows readable."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.storage = KeyedTable(spark, folder, ["image_id"])
+        self.storage = KeyedTable(spark, folder, ["image_id"], _LEAST_BUCKET_ROWS)
 
     def create(self, dimension: int = DIMENSION) -> None:
         """Start an empty table, unless one exists."""
@@ -48,25 +50,25 @@ class VectorTable:
         return self.storage.read(version).where("NOT deleted").select("image_id", "embedding", "last_version")
 
     def changes_between(self, earlier: Version, later: Version) -> DataFrame:
-        """The ``diff_snapshots`` of two versions. Only the files that were written in between are read."""
+        """The ``diff_snapshots`` of two versions. Only the buckets that were written in between are read."""
         old, new = self.storage.rewritten(earlier, later), self.storage.rewritten(later, earlier)
         return diff_snapshots(old.where("NOT deleted"), new.where("NOT deleted"))
 
     def replace(self, vectors: DataFrame, model_version: int | None = None, allow_unsound: bool = False) -> None:
         """Replace all rows, or raise ``InvalidVectors``.
 
-        The rows are computed once, into a staging folder, and validated there before the table takes
-        them. With ``allow_unsound`` only keys and null vectors are checked, to adopt a table as it is.
+        The rows are computed once, and validated before the table takes them.
+        With ``allow_unsound`` only keys and null vectors are checked, to adopt a table as it is.
         """
-        shape, length = Observation(), F.array_size("embedding")
+        rows, length = materialize(_stored_form(undecided(vectors), F.lit(False))), F.array_size("embedding")
+        self._validate(rows, allow_unsound)
         measures = F.count("*").alias("vectors"), F.min(length).alias("min_length"), F.max(length).alias("max_length")
-        parts = self.storage.stage(_stored_form(undecided(vectors), F.lit(False)).observe(shape, *measures))
-        self._validate(self.storage.scan(parts, SCHEMA), allow_unsound)
-        self.storage.commit(parts, SCHEMA, model_version=model_version)
-        logger.info("replaced %s: %s", self.storage.folder, shape.get)
+        shape = rows.agg(*measures).first()
+        self.storage.lay_out(rows, shape.vectors, SCHEMA, model_version=model_version)
+        logger.info("replaced %s: %s", self.storage.folder, shape.asDict())
 
     def put(self, vectors: DataFrame) -> None:
-        """Add and update rows without reading the table, or raise ``InvalidVectors``."""
+        """Add and update rows without comparing them, or raise ``InvalidVectors``."""
         offered = materialize(vectors)
         self._validate(offered)
         self.storage.merge(_stored_form(undecided(offered), F.lit(False)))

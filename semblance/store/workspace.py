@@ -12,13 +12,16 @@ from semblance.scratch import new_folder
 from semblance.session import ship_package
 from semblance.sources import filesystem
 from semblance.sources.namespace import Namespace
-from semblance.sources.tables import KeyedTable, Table
+from semblance.sources.partitioned import KeyedTable
+from semblance.sources.tables import Table
 from semblance.store.recommendation_table import RecommendationTable
 from semblance.store.vector_index import VectorIndex
 from semblance.store.vector_table import VectorTable
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_INDEX = "image_embeddings_index"
+
 
 class Workspace:
     """Hands out what is stored by name. It keeps no state, so any session can pick up where another stopped."""
@@ -55,7 +58,7 @@ class Workspace:
     def recommendation_table(self, name: str = "recommendation_lists") -> RecommendationTable:
         return RecommendationTable(self.spark, self.path(f"tables/{name}"))
 
-    def index(self, name: str = "image_embeddings_index") -> VectorIndex:
+    def index(self, name: str = DEFAULT_INDEX) -> VectorIndex:
         return VectorIndex(self.spark, self.path(f"indexes/{name}"))
 
     def create_vector_table(self, dimension: int = DIMENSION) -> VectorTable:

@@ -14,7 +14,7 @@ from semblance.operators.pictures import read_png
 from semblance.scratch import materialize
 from semblance.session import task_count
 from semblance.sources.files import find_files
-from semblance.sources.tables import KeyedTable
+from semblance.sources.partitioned import KeyedTable
 from semblance.store.workspace import Workspace
 from semblance.streaming.runner import is_new, start
 
@@ -22,29 +22,36 @@ _IMAGES = "split string, image_id bigint, entry_id bigint, label int, pixels arr
 
 
 def image_table(workspace: Workspace) -> KeyedTable:
-    """The table that ``ingest_deliveries`` fills."""
-    return workspace.keyed_table("images", IMAGE_KEY)
+    """The table that deliveries are loaded into, created empty if it is missing."""
+    images = workspace.keyed_table("images", IMAGE_KEY)
+    images.create(StructType.fromDDL(_IMAGES))
+    return images
 
 
 def ingest_deliveries(manifest: DataFrame, landing: str, workspace: Workspace) -> StreamingQuery:
-    """Load arriving manifest entries into the image table, where the highest ``entry_id`` keeps an image.
-
-    A batch fetches just its own files from the ``landing`` folder. Entries that do not load go
-    to the table ``rejected_deliveries``.
-    """
-    images, rejected = image_table(workspace), workspace.table("rejected_deliveries")
-    images.create(StructType.fromDDL(_IMAGES))
+    """``load_batch`` for manifest entries as they arrive."""
 
     def handle(entries: DataFrame, number: int) -> None:
-        files = materialize(find_files(named_files(entries).distinct(), landing))
-        validated = materialize(validate_deliveries(entries, files))
-        if is_new(rejected, number):
-            rejected.append(validated.where("status != 'ok'"), batch=number)
-        images.merge(load_deliveries(validated, files), newest_by=["entry_id"])
+        load_batch(entries, number, landing, workspace)
 
     return start(manifest, workspace.path("progress/ingest_deliveries"), handle)
 
 
+def load_batch(entries: DataFrame, number: int, landing: str, workspace: Workspace) -> DataFrame:
+    """Offer the images of some manifest entries to the image table, where the highest ``entry_id`` keeps an image.
+
+    Just their own files are fetched from the ``landing`` folder. Entries that do not load go to the
+    table ``rejected_deliveries``. Returns the offered images.
+    """
+    files = materialize(find_files(named_files(entries).distinct(), landing))
+    validated, rejected = materialize(validate_deliveries(entries, files)), workspace.table("rejected_deliveries")
+    if is_new(rejected, number):
+        rejected.append(validated.where("status != 'ok'"), batch=number)
+    offered = materialize(load_deliveries(validated, files))
+    image_table(workspace).merge(offered, newest_by=["entry_id"])
+    return offered
+
+
 def embed_pictures(files: DataFrame, weights: Weights, workspace: Workspace) -> StreamingQuery:
     """Embed arriving train pictures into the vector table. Misnamed and unreadable files go to ``rejected_files``."""
     vectors, rejected = workspace.create_vector_table(), workspace.table("rejected_files")

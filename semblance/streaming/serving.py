@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from semblance.neighbors.probes import CellChoice
-from semblance.operators.joins import broadcast_if_few, lookup
+from semblance.operators.joins import lookup
 from semblance.operators.recommend import lists_for, recommended_ids
 from semblance.operators.requests import asked_ids, hourly_outcomes
 from semblance.operators.search import search_responses
@@ -52,34 +52,37 @@ class LiveIndex:
 def from_live_index(workspace: Workspace, probes: int | None = None) -> Recommender:
     """Answer each batch from the index version that is current when the batch begins, and name that version.
 
-    Lists are exact, unless a number of cells to probe is given. They are kept in the table ``LISTS`` while
-    the version stands, so a batch searches only for those of its ids that none before it asked for.
-    While a batch's ids are few enough to broadcast, neither the lists nor the vectors are shuffled to find them.
+    Lists are exact, unless a number of cells to probe is given. They are kept by id in the table ``LISTS`` while
+    the version stands. A batch reads the buckets of its own ids there, and searches only for those that are missing.
     """
-    index, known = LiveIndex(workspace.index()), workspace.table(LISTS)
+    index, known = LiveIndex(workspace.index()), workspace.keyed_table(LISTS, ["image_id"])
 
     def recommend(ids: DataFrame) -> DataFrame:
         snapshot = index.current()
         if known.properties().get("made_with") != [snapshot.version, probes]:
             known.commit([], StructType.fromDDL(_LISTS), made_with=[snapshot.version, probes])
         asked = materialize(ids.select("image_id").distinct())
-        count = asked.count()
-
-        def narrowed(table: DataFrame) -> DataFrame:
-            return table.join(broadcast_if_few(asked, count), "image_id", "left_semi")
-
-        answered = broadcast_if_few(narrowed(known.read()).select("image_id"), count)
-        asking = materialize(narrowed(snapshot.vectors).join(answered, "image_id", "left_anti"))
-        known.append(recommended_ids(lists_for(asking, snapshot.vectors, probing=_cell_choice(snapshot, probes))))
+        lists = known.matching(asked)
+        asking = materialize(snapshot.lookup(asked.join(lists, "image_id", "left_anti")))
+        if not asking.isEmpty():
+            fresh = materialize(recommended_ids(lists_for(asking, snapshot, probing=_cell_choice(snapshot, probes))))
+            known.merge(fresh)
+            lists = lists.union(fresh)
         versions = {
             "index_version": F.lit(snapshot.version).cast("bigint"),
             "model_version": F.lit(snapshot.model_version).cast("int"),
         }
-        return narrowed(known.read()).withColumns(versions)
+        return lists.withColumns(versions)
 
     return recommend
 
 
+def from_stored_lists(workspace: Workspace) -> Recommender:
+    """Answer each batch by a join with the precomputed lists as they then stand. It reads only its own ids' buckets."""
+    table = workspace.recommendation_table()
+    return lambda ids: recommended_ids(table.matching(materialize(ids.select("image_id").distinct())))
+
+
 def answer_requests(
     requests: DataFrame, recommender: Recommender, workspace: Workspace, until_caught_up: bool = True
 ) -> StreamingQuery:
@@ -107,7 +110,8 @@ def answer_searches(searches: DataFrame, workspace: Workspace, probes: int | Non
     def handle(batch: DataFrame, number: int) -> None:
         if is_new(responses, number):
             snapshot = index.current()
-            responses.append(search_responses(batch, snapshot.vectors, _cell_choice(snapshot, probes)), batch=number)
+            cells = _cell_choice(snapshot, probes, all_copies=True)
+            responses.append(search_responses(batch, snapshot, cells), batch=number)
 
     return start(searches, workspace.path("progress/answer_searches"), handle)
 
@@ -127,8 +131,8 @@ def count_outcomes(requests: DataFrame, known_ids: DataFrame, workspace: Workspa
     return start(distinct, workspace.path("progress/count_outcomes"), handle)
 
 
-def _cell_choice(snapshot: Snapshot, probes: int | None) -> CellChoice:
-    return snapshot.probing(reach=1.0) if probes is None else snapshot.probes(probes)
+def _cell_choice(snapshot: Snapshot, probes: int | None, all_copies: bool = False) -> CellChoice:
+    return snapshot.probing(reach=1.0) if probes is None else snapshot.probes(probes, all_copies)
 
 
 def _first_sightings(requests: DataFrame) -> DataFrame:

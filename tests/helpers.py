@@ -1,11 +1,16 @@
 """Small tools for comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,6 +60,41 @@ def vector_frame(spark: SparkSession, vectors: dict) -> DataFrame:
     return spark.createDataFrame(listed, "image_id bigint, embedding array<float>").coalesce(2)
 
 
+def matrix_frame(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """A stored table of the matrix's rows, with their numbers as ids."""
+    table = pa.table({"image_id": np.arange(len(matrix)), "embedding": list(matrix.astype(np.float32))})
+    return spark.createDataFrame(table).repartition(4).checkpoint()
+
+
+def clustered(count: int, dimension: int, seed: int = 0) -> np.ndarray:
+    """Vectors in ten overlapping clouds."""
+    rng = np.random.default_rng(seed)
+    centres = 2 * rng.normal(size=(10, dimension))
+    return (centres[np.arange(count) % 10] + rng.normal(size=(count, dimension))).astype("f4")
+
+
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Counts, once the block has ended, the rows that its tasks have ``read`` from files and ``written`` to them."""
+    context, jvm, name, moved = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    where = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, *where, settings)
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            moved["read"] += metrics["Input Metrics"]["Records Read"]
+            moved["written"] += metrics["Output Metrics"]["Records Written"]
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution ended up with."""
     frame.collect()

@@ -7,17 +7,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from semblance.functions.arrow import to_matrix
-from semblance.neighbors import block, clustering
+from semblance.neighbors import block, clustering, regions
 from semblance.neighbors.block import Block, Matches
 from semblance.neighbors.cells import Cells
-from semblance.neighbors.clustering import cluster_points, fit_centres, in_spatial_order, nearest_cell
+from semblance.neighbors.clustering import Centres, UnsettledCells, fit_centres, nearest_cell, seed_centres
 from semblance.neighbors.join import Limits, Probing, nearest_neighbors, rank_neighbors
+from semblance.neighbors.kmeans import cluster_points, in_spatial_order
 from semblance.neighbors.metrics import Cosine, Euclidean
 from semblance.neighbors.probes import Probes, assign_cells, find_neighbors
+from semblance.neighbors.reach import within_reach
 from semblance.neighbors.sketch import Sketch
 from semblance.neighbors.tiles import Placement
+from semblance.operators import joins
 from tests import brute_force
-from tests.helpers import assert_same_rows, final_plan, keyed, vector_frame
+from tests.helpers import assert_same_rows, clustered, final_plan, keyed, matrix_frame, vector_frame
 
 PLANS = {
     "broadcast corpus": Limits(query_broadcast_bytes=0, cell_rows=20),
@@ -242,13 +245,61 @@ def test_rows_outside_the_sample_move_the_centres_of_a_default_fit(spark):
     assert centres.cells.centres[0, 0] == pytest.approx(np.mean(np.arange(5000) ** 2))
 
 
-def test_more_cells_than_a_sample_or_a_broadcast_holds(spark, monkeypatch, caplog):
-    monkeypatch.setattr(clustering, "_SAMPLE_BYTES", 10 * 4 * 2)
+def test_more_cells_than_a_task_or_a_broadcast_holds(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_REGION_ROWS", 500)
     monkeypatch.setattr(clustering, "CENTRE_BYTES", 10 * 8 * 2)
     matrix = np.random.default_rng(10).normal(size=(2000, 2)).astype("f4")
-    table = vector_frame(spark, dict(enumerate(matrix))).toDF("image_id", "vector").checkpoint()
-    centres = fit_centres(table, matrix.shape, 60, 0, assign_cells, tolerance=0, max_passes=1)
-    assert centres.cells is None and "have not settled" in caplog.text
+    table = matrix_frame(spark, matrix).toDF("image_id", "vector")
+    centres = fit_centres(table, matrix.shape, 60, 0, assign_cells, tolerance=0, max_passes=1, accept_unsettled=True)
+    assert centres.cells is None
     stored = np.array([centre for _, centre in sorted(keyed(centres.table).items())])
     home = keyed(assign_cells(table, centres, "cell").drop("vector"))
     assert home == dict(enumerate(Cells(stored).nearest(matrix))) and len({*home.values()}) == 60
+
+
+def test_cells_that_do_not_settle_are_refused(spark):
+    table = matrix_frame(spark, clustered(2000, 2)).toDF("image_id", "vector")
+    with pytest.raises(UnsettledCells):
+        fit_centres(table, (2000, 2), 5, 0, assign_cells, tolerance=0, max_passes=2)
+
+
+def test_centres_that_several_tasks_seed_are_in_spatial_order(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_REGION_ROWS", 400)
+    rng = np.random.default_rng(9)
+    clusters = Cells(100 * rng.normal(size=(6, 12)))
+    matrix = clusters.centres[rng.integers(6, size=3000)] + rng.normal(size=(3000, 12))
+    seeds = seed_centres(matrix_frame(spark, matrix).toDF("image_id", "vector"), matrix.shape, 60, 0).centres.cells
+    assert len(set(seeds.nearest(matrix))) == 60 and np.count_nonzero(np.diff(clusters.nearest(seeds.centres))) == 5
+
+
+def test_passes_move_the_centres_of_empty_cells_next_to_a_crowded_one(spark, monkeypatch):
+    poor = Centres.of(spark, Cells(np.array([[-1e6], [-1e5], [100.0], [990.0], [1e5]])))
+    monkeypatch.setattr(clustering, "seed_centres", lambda *_: clustering.Seeds(poor, 1.0))
+    table = spark.range(1000).selectExpr("array(float(id)) AS vector")
+    cells = fit_centres(table, (1000, 1), 5, 0, assign_cells).cells
+    sizes = np.bincount(cells.nearest(np.arange(1000.0)[:, None]), minlength=5)
+    assert sizes.min() > 50 and sizes.max() < 400 and cells.centres[:2].max() < cells.centres[3:].min()
+
+
+def test_regions_are_bounded_around_copies_and_outliers_whether_or_not_forks_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(regions, "_ROUTED_AT_ONCE", 300)
+    table = matrix_frame(spark, hard_vectors(np.random.default_rng(0), 1500))
+    points, found = table.selectExpr("xxhash64(image_id) AS key", "'' AS region", "embedding AS vector"), []
+    for limit in (joins.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        found.append(keyed(regions.split_into_regions(points, 200, 6).select("key", "region")))
+    assert found[0] == found[1] and len(found[0]) == 1500
+    assert np.unique([*found[0].values()], return_counts=True)[1].max() <= 200
+
+
+def test_a_reach_finds_the_same_when_the_centres_are_too_many_to_broadcast(spark, monkeypatch):
+    matrix = clustered(1500, 8)
+    corpus = matrix_frame(spark, matrix).toDF("neighbor_id", "vector")
+    centres = fit_centres(corpus, matrix.shape, 40, 0, assign_cells)
+    indexed = assign_cells(corpus, centres, "cell").checkpoint()
+    queries = corpus.selectExpr("neighbor_id AS image_id", "vector", "6 AS k")
+    expected = as_lists(nearest_neighbors(queries, indexed, probing=within_reach(centres, 0.1)))
+    monkeypatch.setattr(clustering, "CENTRE_BYTES", 15 * 8 * 8)
+    joined = within_reach(Centres(centres.table, 40, 8), 0.1)
+    assert not isinstance(joined, Probing) and expected != as_lists(nearest_neighbors(queries, corpus))
+    assert as_lists(nearest_neighbors(queries, indexed, probing=joined)) == expected

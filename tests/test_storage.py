@@ -19,11 +19,12 @@ from semblance.operators.validation import accepted_vectors, rejected_vectors
 from semblance.scratch import new_folder, reachable_by_all
 from semblance.sources.dataset import Dataset
 from semblance.sources.files import Folder, read_files, write_files
-from semblance.sources.tables import KeyedTable
+from semblance.sources.partitioned import KeyedTable
+from semblance.store import cell_layout
 from semblance.store.vector_table import InvalidVectors
 from semblance.store.workspace import Workspace
 from tests import brute_force
-from tests.helpers import keyed, rows, vector_frame
+from tests.helpers import keyed, rows, rows_moved, vector_frame
 
 VECTORS = "image_id bigint, embedding array<float>"
 FEED = f"{VECTORS}, change_type string, commit_version bigint"
@@ -72,16 +73,28 @@ def test_merges_keep_the_newest_row_of_each_key(spark, workspace, base_rows):
     assert keyed(table.read()) == expected
 
 
-def test_a_merge_rewrites_only_the_files_in_which_it_replaces_a_row(spark, workspace, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "ROWS_PER_FILE", 100)
-    table = workspace.keyed_table("numbers", ["id"])
-    table.replace(spark.range(0, 2000, 1, 1).withColumn("age", F.lit(1)))
-    before, batch = table.latest(), spark.createDataFrame([(7, 2), (500, 0), (9999, 0)], "id bigint, age int")
-    table.merge(batch, newest_by=["age"])
+def test_a_merge_touches_only_the_buckets_of_its_keys(spark, workspace, tmp_path):
+    table = KeyedTable(spark, workspace.path("numbers"), ["id"], least_bucket_rows=1000)
+    table.replace(spark.range(30_000).withColumn("age", F.lit(1)))
+    before, batch = table.latest(), spark.createDataFrame([(7, 2), (5000, 0), (99_999, 0)], "id bigint, age int")
+    with rows_moved(spark, tmp_path) as moved:
+        table.merge(batch, newest_by=["age"])
     after = table.latest()
-    assert keyed(table.rewritten(after, before)) == dict.fromkeys(range(100), 1) | {7: 2, 9999: 0}
+    assert keyed(table.read()) == dict.fromkeys(range(30_000), 1) | {7: 2, 99_999: 0}
+    assert len({*before.parts} - {*after.parts}) == 2 and moved["read"] < 8000 and moved["written"] < 4000
+    assert all(Path(urlparse(table.folder).path, part).is_dir() for part in after.parts)
     table.merge(batch, newest_by=["age"])
-    assert table.latest().parts == after.parts and table.read().count() == 2001
+    assert table.latest().parts == after.parts
+
+
+def test_a_growing_table_gains_buckets_and_its_keys_are_still_found(spark, workspace):
+    table, counts = KeyedTable(spark, workspace.path("numbers"), ["kind", "id"], least_bucket_rows=100), []
+    for end in (100, 150, 1000, 1100):
+        table.merge(spark.range(end).selectExpr("string(id % 2) AS kind", "(id - 50) * 1099511627776 AS id"))
+        counts.append(len(table.latest().parts))
+    wanted = spark.createDataFrame([("0", -50 * 2**40), ("1", 999 * 2**40), ("1", 0)], "kind string, id bigint")
+    assert counts == [1, 1, 10, 10] and table.read().count() == 1100
+    assert sorted(rows(table.matching(wanted))) == sorted(rows(wanted))[::2]
 
 
 def test_a_named_table_is_found_again_from_storage_alone(spark, workspace):
@@ -153,7 +166,7 @@ def test_a_sync_carries_over_only_the_differences(spark, workspace, caplog):
     latest = index.storage.latest()
     assert contents(index.snapshot().vectors) == changed and contents(before.vectors) == vectors
     assert latest.number == before.version + 1
-    assert keyed(index.storage.read().where("last_version IS NOT NULL")).keys() == {7, 8, 99}
+    assert keyed(index.directory.read().where("last_version IS NOT NULL")).keys() == {7, 8, 99}
 
 
 def test_a_sync_after_merges_keeps_the_cells_however_much_the_table_grew(spark, workspace, monkeypatch):
@@ -163,7 +176,7 @@ def test_a_sync_after_merges_keeps_the_cells_however_much_the_table_grew(spark,
     index.sync()
     table.put(vector_frame(spark, {3: [0.0], 4: [4.0], 5: [5.0]} | grown))
     table.apply_changes(spark.createDataFrame([(1, [1.0], "delete", 1), (5, [5.0], "delete", 1)], FEED))
-    monkeypatch.delattr("semblance.store.vector_index.fit_centres")
+    monkeypatch.delattr("semblance.store.cell_layout.fit_centres")
     index.sync()
     assert contents(index.snapshot().vectors) == {2: [2.0], 3: [0.0], 4: [4.0]} | grown
 
@@ -183,13 +196,13 @@ def test_the_first_and_later_syncs_quarantine_unsound_vectors(spark, workspace):
 
 
 def test_a_vector_that_moves_to_another_cell_leaves_its_old_one(spark, workspace, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "ROWS_PER_FILE", 10)
+    monkeypatch.setattr(cell_layout, "LEAST_FOLDER_ROWS", 1)
     index, vectors = workspace.index(), {image_id: [image_id] for image_id in range(100)}
     index.create(vector_frame(spark, vectors), dimension=1)
     before = index.storage.latest()
     index.apply_changes(spark.createDataFrame([(0, [99.0], "update_postimage", 1)], FEED))
     assert contents(index.snapshot().vectors) == vectors | {0: [99.0]}
-    assert len({*index.storage.latest().parts} & {*before.parts}) == 9
+    assert len(before.parts) == 10 and len({*before.parts} - {*index.storage.latest().parts}) == 2
 
 
 def test_changes_bring_their_filter_columns_along(spark, workspace):
