@@ -16,21 +16,27 @@ from semblance.model.network import Weights
 EMBEDDING_NOISE = 1e-5
 
 
+def embedding(spark: SparkSession, weights: Weights, pixels: Column | str = "pixels") -> Column:
+    """The vector of each picture. It depends on that picture alone."""
+    return _apply(spark, network.embed, weights)(pixels)
+
+
 def embed(images: DataFrame, weights: Weights) -> DataFrame:
-    """Replace ``pixels`` by ``embedding``. A vector depends on its own picture alone."""
-    return images.withColumn("embedding", _apply(images.sparkSession, network.embed, weights)).drop("pixels")
+    """Replace ``pixels`` by ``embedding``."""
+    return images.withColumn("embedding", embedding(images.sparkSession, weights)).drop("pixels")
 
 
 def extract_features(images: DataFrame, weights: Weights) -> DataFrame:
     """Replace ``pixels`` by ``features``, the input of the dense layer."""
-    return images.withColumn("features", _apply(images.sparkSession, network.features, weights)).drop("pixels")
+    features = _apply(images.sparkSession, network.features, weights)
+    return images.withColumn("features", features("pixels")).drop("pixels")
 
 
-def _apply(spark: SparkSession, layers: Callable[[Weights, np.ndarray], np.ndarray], weights: Weights) -> Column:
+def _apply(spark: SparkSession, layers: Callable[[Weights, np.ndarray], np.ndarray], weights: Weights) -> Callable:
     shared = share(spark, weights)
 
     @F.arrow_udf("array<float>")
     def forward(pixels: pa.Array) -> pa.Array:
         return to_lists(layers(shared.value, to_matrix(pixels, np.int16)).astype(np.float32, copy=False))
 
-    return forward("pixels")
+    return forward

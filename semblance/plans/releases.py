@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semblance import workflow
+from semblance import releases, workflow
 from semblance.functions.display import picture_path
 from semblance.functions.requests import request_body
 from semblance.model.registry import latest_version
 from semblance.model.weights import latest_weights
 from semblance.neighbors.join import rank_neighbors
+from semblance.operators.joins import shuffled
 from semblance.operators.pictures import format_results
 from semblance.operators.recommend import recommend, recommend_for_bodies, recommended_ids
 from semblance.operators.search import enrich_neighbors
@@ -33,11 +34,27 @@ def train_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, publish and register the next version of the served model, and return the synced index."""
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark, "release")
     workflow.set_up_store(workspace)
-    workspace.table(workflow.REGISTRY).replace(data.table("model_versions"))
+    workspace.table(releases.REGISTRY).replace(data.table("model_versions"))
     version = workflow.train_and_publish(workspace, data.images("train", spread=True), data.images("test"))
     return _labelled_index(workspace, data.labels("train")).withColumn("model_version", F.lit(version))
 
 
+def release_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the latest network as the next version, load that by name, and apply it to every train picture and id."""
+    data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark, "model-release")
+    images, (_, weights) = data.images("train", spread=True), latest_weights(data.table("model_weights"))
+    workflow.set_up_store(workspace)
+    workspace.table(releases.REGISTRY).replace(data.table("model_versions"))
+    version = releases.next_version(workspace)
+    workflow.publish(workspace, images, version, weights)
+    releases.register(workspace, weights, version)
+
+    model = releases.load_latest(Workspace(spark, workspace.folder))
+    loaded_version = F.lit(model.getOrDefault("version")).alias("model_version")
+    embedded = model.transform(images).select("image_id", loaded_version, "embedding")
+    return embedded.join(shuffled(model.answer(data.labels("train"))), "image_id")
+
+
 def smoke_test_inference(spark: SparkSession, data_dir: str, image_id: int = workflow.SAMPLE_IMAGE_ID) -> DataFrame:
     """Ask for one image as a table row and as JSON, and load its picture and those of both answers."""
     data = Dataset(spark, data_dir)

@@ -31,14 +31,15 @@ def fit_embedder(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe())
     """Train the whole network, and embed the test images, which it never learns from, with the saved weights."""
     data = Dataset(spark, data_dir)
     train, test = data.images("train", spread=True), materialize(data.images("test", spread=True))
-    return embed(test, workflow.train(Workspace.scratch(spark, "fit"), train, 1, recipe, None, test, held_out=test))
+    workspace = Workspace.scratch(spark, "fit")
+    return embed(test, workflow.train(workspace, train, 1, recipe, validation=test, goal_on_validation=True))
 
 
 def training_history(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Train the whole network, and write each epoch's training loss, test loss and weights as a table."""
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark, "history")
     test, history = materialize(data.images("test", spread=True)), workspace.table("training_history")
-    workflow.train(workspace, data.images("train", spread=True), 1, recipe, validation=test, held_out=test)
+    workflow.train(workspace, data.images("train", spread=True), 1, recipe, validation=test, goal_on_validation=True)
     history.replace(training.training_history(workflow.training_run(workspace, 1)))
     return history.read()
 

@@ -10,14 +10,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semblance import releases
 from semblance.functions.display import picture_path
 from semblance.functions.requests import request_body
-from semblance.layout import CLASSES, DIMENSION, SPLITS
+from semblance.layout import DIMENSION, SPLITS
 from semblance.model.embedding import EMBEDDING_NOISE, embed
-from semblance.model.loss import in_batches
+from semblance.model.estimator import Embedder, EmbedderModel
 from semblance.model.network import Weights
-from semblance.model.registry import latest_version, registry_entry
-from semblance.model.training import Recipe, fit_embedder
+from semblance.model.training import Recipe
 from semblance.model.weights import latest_weights, weights_table
 from semblance.neighbors.metrics import Euclidean
 from semblance.operators.audit import split_counts
@@ -25,7 +25,7 @@ from semblance.operators.deliveries import load_deliveries, named_files, validat
 from semblance.operators.images import pack_pixels, unpack_pixels
 from semblance.operators.pictures import export_png
 from semblance.operators.recommend import recommend_for_bodies
-from semblance.scratch import materialize
+from semblance.scratch import materialize, new_folder
 from semblance.sources import filesystem
 from semblance.sources.dataset import all_splits
 from semblance.sources.files import find_files, list_files
@@ -34,7 +34,7 @@ from semblance.store.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-WEIGHTS, REGISTRY = "model_weights", "model_versions"
+WEIGHTS = "model_weights"
 
 # The image that a release is tried with.
 SAMPLE_IMAGE_ID = 42
@@ -149,15 +149,21 @@ def train(
     recipe: Recipe = Recipe(),
     start: Weights | None = None,
     validation: DataFrame | None = None,
-    held_out: DataFrame | None = None,
+    goal_on_validation: bool = False,
 ) -> Weights:
     """Train a model version, or finish training it, add it to the weights table and return it as stored there.
 
-    ``validation`` images are scored after each epoch. ``held_out`` ones are those that have to meet the goal.
+    ``validation`` images are scored after each epoch. With ``goal_on_validation``, they also have to meet the goal.
     """
-    batches = None if validation is None else materialize(in_batches(validation, CLASSES))
-    weights = fit_embedder(images, training_run(workspace, version), recipe, start, batches, held_out=held_out)
-    stored = workspace.table(WEIGHTS)
+    embedder = Embedder.following(recipe, runFolder=training_run(workspace, version).folder)
+    if start is not None:
+        embedder.setParams(initialModel=new_folder(workspace.spark, "initial-model"))
+        EmbedderModel(start).save(embedder.getOrDefault("initialModel"))
+    if validation is not None:
+        embedder.setParams(validationIndicatorCol="is_validation", goalOnValidation=goal_on_validation)
+        sides = images.selectExpr("*", "false AS is_validation"), validation.selectExpr("*", "true AS is_validation")
+        images = DataFrame.unionByName(*sides)
+    weights, stored = embedder.fit(images).weights, workspace.table(WEIGHTS)
     if stored.properties().get("model_version") != version:
         stored.append(weights_table(workspace.spark, weights, version), model_version=version)
     return latest_weights(stored.read().where(F.col("version") == str(version)))[1]
@@ -165,11 +171,10 @@ def train(
 
 def train_and_publish(workspace: Workspace, images: DataFrame, validation: DataFrame, recipe: Recipe = Recipe()) -> int:
     """Train the next version of the served model and publish its vectors. It is registered last, and returned."""
-    registry = workspace.table(REGISTRY)
-    previous = latest_version(registry.read()) if registry.latest() else None
-    version = (previous or 0) + 1
-    publish(workspace, images, version, train(workspace, images, version, recipe, validation=validation))
-    registry.append(registry_entry(workspace.spark, version, f"training_run_{version}"))
+    version = releases.next_version(workspace)
+    weights = train(workspace, images, version, recipe, validation=validation)
+    publish(workspace, images, version, weights)
+    releases.register(workspace, weights, version)
     return version
 
 
