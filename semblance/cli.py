@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from semblance import workflow
+from semblance.model.network import Weights
 from semblance.model.weights import latest_weights
 from semblance.plans import images, indexes, models, recommendations, releases, sampling, searches, training, vectors
 from semblance.session import build_session
 from semblance.sources.dataset import SCHEMAS
 from semblance.store.workspace import Workspace
-from semblance.streaming import ingest, serving
+from semblance.streaming import catalogue, ingest, serving
 from semblance.streaming.runner import read_inbox
 
 _JOB_MODULES = (images, sampling, vectors, searches, recommendations, indexes, models, training, releases)
@@ -21,9 +22,11 @@ _JOB_MODULES = (images, sampling, vectors, searches, recommendations, indexes, m
 # Each stream, and the input table whose rows its inbox receives.
 _STREAMS = {
     "deliveries": "idx_manifest",
+    "catalogue": "idx_manifest",
     "pictures": "png_files",
     "changes": "embedding_changes",
     "requests": "recommend_requests",
+    "lookups": "recommend_requests",
     "searches": "search_requests",
     "outcomes": "recommend_requests",
 }
@@ -95,19 +98,23 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    if arguments.name == "deliveries" and not arguments.landing:
+    if _STREAMS[arguments.name] == "idx_manifest" and not arguments.landing:
         raise SystemExit("deliveries need --landing")
     workspace = Workspace(_session(), arguments.workspace)
     inbox = read_inbox(workspace.spark, arguments.inbox, _STREAMS[arguments.name], arguments.max_bytes)
     match arguments.name:
         case "deliveries":
             query = ingest.ingest_deliveries(inbox, arguments.landing, workspace)
+        case "catalogue":
+            query = catalogue.keep_current(inbox, arguments.landing, _latest_network(workspace), workspace)
         case "pictures":
-            query = ingest.embed_pictures(inbox, latest_weights(workspace.table(workflow.WEIGHTS).read())[1], workspace)
+            query = ingest.embed_pictures(inbox, _latest_network(workspace), workspace)
         case "changes":
             query = ingest.sync_index(inbox, workspace)
         case "requests":
             query = serving.answer_requests(inbox, serving.from_live_index(workspace), workspace)
+        case "lookups":
+            query = serving.answer_requests(inbox, serving.from_stored_lists(workspace), workspace)
         case "searches":
             query = serving.answer_searches(inbox, workspace)
         case _:
@@ -115,5 +122,9 @@ def _stream(arguments: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _latest_network(workspace: Workspace) -> Weights:
+    return latest_weights(workspace.table(workflow.WEIGHTS).read())[1]
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()

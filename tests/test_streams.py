@@ -12,8 +12,9 @@ from semblance.broadcasts import share
 from semblance.cli import main
 from semblance.model.weights import latest_weights
 from semblance.neighbors import join
+from semblance.operators.recommend import recommended_ids
 from semblance.sources.dataset import SCHEMAS, Dataset
-from semblance.streaming import ingest, runner, serving
+from semblance.streaming import catalogue, ingest, runner, serving
 from tests import brute_force
 from tests.helpers import assert_same_vectors, final_plan, keyed, rows, vector_frame
 
@@ -48,8 +49,8 @@ def run_with_crash(data, workspace, tmp_path, monkeypatch):
         job(stream).awaitTermination()
         assert handled == [0, 1, 1]
 
-    monkeypatch.setattr(ingest, "start", start)
-    monkeypatch.setattr(serving, "start", start)
+    for module in (catalogue, ingest, serving):
+        monkeypatch.setattr(module, "start", start)
     return run
 
 
@@ -71,7 +72,7 @@ def test_requests_are_counted_once(awkward, data, workspace, run_with_crash):
 def test_searches_get_one_response_from_cells_fitted_once(awkward, data, workspace, run_with_crash, monkeypatch):
     workspace.index().create(data.labelled_vectors())
     monkeypatch.setattr(join, "_HANDFUL", 0)
-    for clustering in ("fit_centres", "cluster_points"):
+    for clustering in ("seed_centres", "cluster_points"):
         monkeypatch.delattr(join, clustering)
     run_with_crash("search_requests", lambda log: serving.answer_searches(log, workspace))
     assert len(keyed(workspace.table(serving.RESPONSES).read())) == len(awkward.table("search_requests"))
@@ -99,6 +100,26 @@ def test_deliveries_are_loaded_and_reported_once(awkward, data, workspace, run_w
     assert keyed(reported) == {entry_id: status for entry_id, _, status, *_ in verdicts if status != "ok"}
 
 
+def test_the_whole_chain_follows_the_deliveries(awkward, data, workspace, run_with_crash):
+    landing = data.unpack("idx_files", workspace.path("landing"))
+    _, weights = latest_weights(data.table("model_weights"))
+    run_with_crash("idx_manifest", lambda entries: catalogue.keep_current(entries, landing, weights, workspace))
+    pictures = {key[1]: pixels for key, (*_, pixels) in awkward.deliveries[1].items() if key[0] == "train"}
+    indexed = keyed(workspace.index().snapshot().vectors.select("image_id", "embedding"))
+    assert_same_vectors(indexed, brute_force.embed_all(awkward.latest_model, pictures))
+    nearest = brute_force.nearest(indexed, indexed, 5, others_only=True, zero_below=1e-5)
+    assert keyed(recommended_ids(workspace.recommendation_table().read())) == brute_force.id_lists(nearest)
+
+
+def test_requests_are_answered_from_stored_lists(awkward, data, workspace, run_with_crash):
+    workspace.recommendation_table().compute(data.vectors())
+    recommender = serving.from_stored_lists(workspace)
+    run_with_crash("recommend_requests", lambda log: serving.answer_requests(log, recommender, workspace))
+    lists = brute_force.id_lists(brute_force.nearest(awkward.corpus, awkward.corpus, 5, others_only=True))
+    answers = keyed(workspace.table(serving.ANSWERS).read().drop("index_version", "model_version"), 2)
+    assert answers == {pair: lists[pair[1]] for pair in awkward.asked if pair[1] in lists}
+
+
 def test_pictures_are_embedded_and_reported_once(awkward, data, workspace, run_with_crash):
     _, weights = latest_weights(data.table("model_weights"))
     run_with_crash("png_files", lambda files: ingest.embed_pictures(files, weights, workspace))
