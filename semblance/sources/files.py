@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from semblance.session import task_count
 from semblance.sources import filesystem
+from semblance.sources.listing import Keys, keys_of, list_by_ranges
 
 LISTED_AT_ONCE = 10_000
 
 _FAN_OUT_LEVELS = 2
 _REQUESTS_IN_FLIGHT = 16
 _LONGEST_NAME = 255
+_ESCAPED_NAME = r"(?<![^/])%(%*\.{0,2})(?![^/])"
 _ENTRIES = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
 
 
@@ -44,12 +46,16 @@ def write_files(files: DataFrame, folder: str) -> None:
     files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, keys: Keys | None = None) -> DataFrame:
     """``folder`` and relative ``path`` of every file below a folder.
 
-    Each subfolder is listed by its own task, which passes the names on in batches as it reads them.
+    An object store is listed by ranges of names: through its ``keys_of``, or through the given ``keys``. Elsewhere
+    each subfolder is listed by its own task, which passes the names on in batches as it reads them.
     """
     location = filesystem.qualify(spark, folder)
+    if keys := keys or keys_of(location):
+        paths = list_by_ranges(spark, keys).withColumn("path", F.regexp_replace("path", _ESCAPED_NAME, "$1"))
+        return paths.repartition(task_count(spark), "path").select(F.lit(location).alias("folder"), "path")
 
     def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         source = Folder(location)
@@ -92,9 +98,9 @@ def file_content(spark: SparkSession, folder: str, path: Column | str) -> Column
     return fetch(path)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, keys: Keys | None = None) -> DataFrame:
     """``path`` and ``content`` of every file below a folder."""
-    return list_files(spark, folder).select("path", file_content(spark, folder, "path").alias("content"))
+    return list_files(spark, folder, keys).select("path", file_content(spark, folder, "path").alias("content"))
 
 
 def openers(batch: pa.RecordBatch) -> list[Callable[[], BinaryIO]]:
@@ -159,7 +165,7 @@ class Folder:
                 yield from self.entries(entry, recursive)
 
     def _names(self, folder: str) -> Iterator[tuple[str, bool]]:
-        """A mounted folder is streamed. For other storage PyArrow only offers all names of one folder at once."""
+        """A mounted folder is streamed. Otherwise PyArrow gives all names of a folder, which HDFS itself bounds."""
         if not isinstance(self._system, fs.LocalFileSystem):
             found = self._system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
             yield from ((info.base_name, info.is_file) for info in found)
