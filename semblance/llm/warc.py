@@ -10,7 +10,6 @@ import math
 import uuid
 import zlib
 from base64 import b32encode
-from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha1, sha256
@@ -25,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from semblance.llm.buffers import by_size
-from semblance.llm.corpus import join_back, one_per_id, range_bounds
+from semblance.llm.corpus import join_back, one_per_id
+from semblance.llm.ranges import in_ranges, range_bounds
 from semblance.session import ship_package, task_count
 from semblance.sources import filesystem
 from semblance.sources.files import Folder
@@ -37,7 +37,6 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
-_SORTED_URL_CHARS = 256
 _BATCH_BYTES = 4 << 20
 _GZIP = 16 + zlib.MAX_WBITS
 
@@ -69,8 +68,8 @@ def write_archive(
 
     The payload is the html in UTF-8; null is empty, and a null address is ``about:blank``. Of equal payloads with at
     least ``min_revisit_bytes``, the smallest id is the response and the others are revisits of it. A file passes
-    ``max_file_bytes`` only for a single larger record. There is a shard for about every ``shard_bytes`` of payload,
-    up to ``corpus.MAX_RANGES``. No pages give an empty manifest. The rule for ids applies; other columns are ignored.
+    ``max_file_bytes`` only for a single larger record. There is a shard for about every ``shard_bytes`` of payload.
+    Equal addresses go by id. No pages give an empty manifest. The rule for ids applies; other columns are ignored.
     """
     spark, location = pages.sparkSession, filesystem.qualify(pages.sparkSession, folder)
     if filesystem.exists(spark, f"{location}/{MANIFEST}"):
@@ -78,28 +77,20 @@ def write_archive(
     pages = one_per_id(pages, "page_id").selectExpr(
         "page_id", "coalesce(url, 'about:blank') AS url", "binary(coalesce(html, '')) AS payload"
     )
-    pages = pages.withColumn("key", F.left("url", F.lit(_SORTED_URL_CHARS)))
     writer = _Writer(location, quote(collection, safe=""), captured_at, max_file_bytes)
 
     with Steps(spark, "archive") as steps:
-        digests = pages.selectExpr("key", "page_id", "length(payload) AS size", "unhex(sha2(payload, 256)) AS digest")
+        digests = pages.selectExpr("url", "page_id", "length(payload) AS size", "unhex(sha2(payload, 256)) AS digest")
         digests = steps.save(digests)
         count, size = digests.agg(F.count("*"), F.sum("size")).first()
-        bounds = range_bounds(digests.select("key", "page_id"), count, math.ceil((size or 0) / shard_bytes))
-        bounds = spark.sparkContext.broadcast([tuple(bound) for bound in bounds])
-
-        @F.arrow_udf("int")
-        def shard(keys: pa.Array, ids: pa.Array) -> pa.Array:
-            places = zip(keys.to_pylist(), ids.to_pylist())
-            return pa.array([bisect_right(bounds.value, place) for place in places], pa.int32())
+        bounds = range_bounds(digests.select("url", "page_id"), count, math.ceil((size or 0) / shard_bytes))
 
         # A revisit's note meets its page in the sort itself, which spares the payloads a second shuffle.
         large = digests.where(F.col("size") >= min_revisit_bytes)
         firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"))
-        notes = join_back(digests, firsts, "digest", steps).where("first < page_id").select("key", "page_id", "first")
-        rows = pages.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard("key", "page_id"))
-        rows = rows.repartitionById(len(bounds.value) + 1, "shard")
-        rows = rows.sortWithinPartitions("shard", "key", "page_id", F.col("first").asc_nulls_last()).drop("key")
+        notes = join_back(digests, firsts, "digest", steps).where("first < page_id").select("url", "page_id", "first")
+        rows = in_ranges(pages.unionByName(notes, allowMissingColumns=True), bounds, steps)
+        rows = rows.sortWithinPartitions("range", "url", "page_id", F.col("first").asc_nulls_last())
 
         draft = f"{location}/_{MANIFEST}-{uuid.uuid4().hex}"
         rows.mapInArrow(writer.write, from_arrow_schema(_FILES)).write.parquet(draft)
@@ -113,7 +104,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The page records of the files that the manifest lists. A file that is damaged or incomplete is an error.
+    """The page records of the files that the manifest lists. A file that differs from its entry is an error.
 
     Each has ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` (base32 SHA-1),
     its ``payload`` unless it is a revisit, and the ``path`` of its file.
@@ -124,19 +115,32 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             pending, size, count = [], 0, 0
-            with Folder(location).open(file["path"]) as stream, gzip.open(stream) as inflated:
+            with Folder(location).open(file["path"]) as stream, gzip.open(seen := _Tally(stream)) as inflated:
                 for count, record in enumerate(_page_records(inflated), 1):
                     pending.append(record | {"path": file["path"]})
                     if (size := size + record["payload_bytes"] + 512) > _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(pending, _RECORDS)
                         pending, size = [], 0
-            if count != file["records"]:
-                raise ValueError(f"{file['path']} has {count} records, but the manifest lists {file['records']}")
+            if (count, seen.size, seen.digest.hexdigest()) != (file["records"], file["bytes"], file["sha256"]):
+                raise ValueError(f"{file['path']} is damaged: its records, size or digest are not the manifest's")
             yield pa.RecordBatch.from_pylist(pending, _RECORDS)
 
     return read_manifest(spark, location).repartition(task_count(spark)).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+class _Tally:
+    """A stream that counts and digests what is read from it."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.size, self.digest = stream, 0, sha256()
+
+    def read(self, count: int) -> bytes:
+        content = self._stream.read(count)
+        self.size += len(content)
+        self.digest.update(content)
+        return content
+
+
 class _Writer:
     """Writes sorted shards inside tasks."""
 
@@ -147,13 +151,13 @@ class _Writer:
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write the shards of a partition, and list their files."""
         rows = (row for batch in by_size(batches, "payload", _BATCH_BYTES) for row in batch.to_pylist())
-        for shard, own_rows in groupby(rows, itemgetter("shard")):
+        for shard, own_rows in groupby(rows, itemgetter("range")):
             yield pa.RecordBatch.from_pylist([*self._write_files(shard, self._members(own_rows))], _FILES)
 
     def _write_files(self, shard: int, members: Iterator[bytes]) -> Iterator[dict]:
         folder, number, member = Folder(self._location), 0, next(members, None)
         while member is not None:
-            path, draft = f"{self._collection}-{shard:05d}-{number:05d}.warc.gz", f"_{uuid.uuid4().hex}.open"
+            path, draft = f"{self._collection}-{shard:08d}-{number:05d}.warc.gz", f"_{uuid.uuid4().hex}.open"
             fields = {"WARC-Filename": path, "Content-Type": "application/warc-fields"}
             info = self._member("warcinfo", path, fields, b"format: WARC File Format 1.1\r\n")
             records, size, digest = 0, len(info), sha256(info)

@@ -1,5 +1,6 @@
 from semblance.llm.__main__ import main
-from semblance.llm.corpus import merge_spans, one_per_id, range_bounds
+from semblance.llm.corpus import merge_spans, one_per_id
+from semblance.llm.ranges import range_bounds
 from tests.llm.samples import stored
 
 
@@ -15,7 +16,7 @@ def test_spans_that_overlap_touch_or_nest_become_one(spark):
 
 
 def test_range_bounds_are_even_and_do_not_depend_on_the_partitioning(spark):
-    one, other = (range_bounds(spark.range(0, 100_000, 1, partitions), 100_000, 10) for partitions in (1, 7))
+    one, other = (sorted(range_bounds(spark.range(0, 100_000, 1, n), 100_000, 10).collect()) for n in (1, 7))
     edges = [0, *(bound.id for bound in one), 100_000]
     assert one == other and 7 <= len(one) <= 13 and all(0 < b - a < 25_000 for a, b in zip(edges, edges[1:]))
 

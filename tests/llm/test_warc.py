@@ -5,7 +5,7 @@ from hashlib import sha1, sha256
 import pytest
 from pyspark.errors import PythonException
 
-from semblance.llm import jobs, warc
+from semblance.llm import jobs, ranges, warc
 from tests.llm.samples import ODD_TEXTS, by_id, prose, stored, untidy
 
 PAGES = "page_id long, url string, html string"
@@ -67,6 +67,17 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_any_partitioning(spark,
     assert len(addresses) == len(HTML) - len(URLS) and addresses == sorted(addresses)
 
 
+def test_long_addresses_sort_whole_and_two_levels_of_bounds_give_the_same_files(spark, tmp_path, monkeypatch):
+    rows = [(key, f"http://h.example/{'x' * 400}/{key * 37 % 500:03d}", f"page {key % 450}") for key in range(500)]
+    long_pages = spark.createDataFrame(rows, PAGES)
+    assert warc.write_archive(long_pages, str(tmp_path / "one"), shard_bytes=100).count() > 30
+    monkeypatch.setattr(ranges, "_BROADCAST_BYTES", 3000)
+    warc.write_archive(long_pages, str(tmp_path / "two"), shard_bytes=100)
+    assert files(tmp_path / "one") == files(tmp_path / "two")
+    lines = b"".join(map(gzip.decompress, files(tmp_path / "two").values())).decode().split("\r\n")
+    assert [line[17:] for line in lines if line.startswith("WARC-Target-URI")] == sorted(url for _, url, _ in rows)
+
+
 def test_only_listed_files_count_and_damage_is_an_error(spark, tmp_path):
     (file,) = warc.write_archive(pages(spark), str(tmp_path)).collect()
     content = (tmp_path / file.path).read_bytes()
@@ -76,9 +87,10 @@ def test_only_listed_files_count_and_damage_is_an_error(spark, tmp_path):
         warc.write_archive(pages(spark), str(tmp_path))
 
     # Deliberately corrupted for the test.
-    (tmp_path / file.path).write_bytes(gzip.compress(gzip.decompress(content).replace(b"same", b"sane"), 1))
-    with pytest.raises(PythonException, match="damaged"):
-        warc.read_archive(spark, str(tmp_path)).collect()
+    for right, wrong in [(b"same", b"sane"), (b"h07.example", b"h99.example")]:
+        (tmp_path / file.path).write_bytes(gzip.compress(gzip.decompress(content).replace(right, wrong), 1))
+        with pytest.raises(PythonException, match="damaged"):
+            warc.read_archive(spark, str(tmp_path)).collect()
 
 
 def test_no_pages(spark, tmp_path):
