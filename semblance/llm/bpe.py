@@ -34,7 +34,8 @@ def encode(
     """Per document: ``doc_id``, the ``ids`` of its whole text, its ``n_chunks`` and how many of them were ``n_reused``.
 
     The ids are exactly those of the ``tokenizers`` library for the file ``tokenizer``, whatever ``chunk_bytes`` is.
-    A null or empty text has none. The rule for ids applies, and other columns are ignored.
+    A null or empty text has none, and an empty table gives no rows. A long text is encoded whole, with about 16 times
+    its size in memory. The rule for ids applies, and other columns are ignored.
     ``round_trip`` adds the ``decoded`` ids in the same pass, which needs far less memory than a ``decode`` after it.
     """
     texts, chunker = texts_of(docs), Chunker(chunk_bytes)

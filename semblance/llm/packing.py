@@ -3,9 +3,12 @@
 Every source is a queue of tokens: its documents end to end, in a seeded random order. Deficit round-robin
 (Shreedhar and Varghese 1996) fills one window after another from the queues. The deficits at the start of any window
 follow from its number, so tasks schedule their stretches of windows independently and still carry them exactly.
+
+There may be any number of sources, so they are a table and form a tree. A window's room is shared among groups of
+sources, and a group's turns among its members by the same round-robin. No task needs more than one group's totals.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, batched
@@ -13,20 +16,26 @@ from math import lcm
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from semblance.functions.arrow import sliced
 from semblance.llm.buffers import by_size, cut, flat_bytes
 from semblance.llm.corpus import texts_of
 from semblance.llm.vocabulary import load_vocabulary
-from semblance.operators.joins import shuffled
+from semblance.operators.joins import lookup, shuffled
+from semblance.operators.ranking import number_rows
 from semblance.session import task_count
-from semblance.steps import saved
+from semblance.steps import Steps, saved
 
 _ENCODED_AT_ONCE = 1 << 21
 _WINDOWS_PER_STRETCH = 512
+_GROUP_MEMBERS, _TOKENS_PER_BUNDLE = 64, 1 << 17
 _DOCS_PER_RANGE, _FEWEST_RANGES = 1 << 16, 255
 _TURN = ["queue", "taken_from", "taken", "sequence_id", "offset"]
+_TURNS = ", ".join(f"{name} long" for name in _TURN)
+
+Turn = tuple[int, int, int, int, int]
 
 
 @dataclass(frozen=True)
@@ -36,14 +45,19 @@ class Mixture:
     tokens: tuple[int, ...]
     weights: tuple[int, ...]
 
-    def schedule(self, windows: range, length: int) -> Iterator[tuple[int, int, int, int, int]]:
-        """The turns that fill the windows: queue, tokens it gave before, tokens it gives now, window, offset there.
+    def schedule(self, windows: range, length: int) -> Iterator[Turn]:
+        """The turns that fill the windows: queue, tokens it gave before, tokens it gives now, window, offset there."""
+        total = sum(self.tokens)
+        return self.share(windows.start * length, ((each, 0, min(length, total - each * length)) for each in windows))
+
+    def share(self, earlier: int, slots: Iterable[tuple[int, int, int]]) -> Iterator[Turn]:
+        """The turns that fill slots, each a window, an offset and its room, after so many ``earlier`` tokens.
 
         Each queue in turn is credited its share of the room that is left, gives as many whole tokens as its credit
         allows, and carries the rest of the credit as its deficit. The last queue's share is all the room, so windows
         are full, and a queue that has run dry leaves its share to those after it.
         """
-        total, sharing = sum(self.tokens), [*accumulate(reversed(self.weights))][::-1]
+        sharing = [*accumulate(reversed(self.weights))][::-1]
         given, deficits = [0] * len(self.tokens), [0] * len(self.tokens)
 
         def fill(room: int) -> Iterator[tuple[int, int]]:
@@ -55,11 +69,10 @@ class Mixture:
                     room -= taken
 
         # Credit only adds up, so one round over all the earlier room leaves the state that its windows would.
-        for _ in fill(windows.start * length):
+        for _ in fill(earlier):
             pass
-        for window in windows:
-            offset = 0
-            for queue, taken in fill(min(length, total - window * length)):
+        for window, offset, room in slots:
+            for queue, taken in fill(room):
                 yield queue, given[queue], taken, window, offset
                 offset += taken
 
@@ -70,7 +83,7 @@ def pack(
     weights: Mapping[str | None, float] | None = None,
     end_id: int = 1,
     tokenizer: str | None = None,
-    max_queues: int = 64,
+    quantum: int = 1,
     seed: int = 0,
 ) -> DataFrame:
     """The pieces that the documents are cut into. All sequences but the last have exactly ``length`` tokens.
@@ -79,12 +92,16 @@ def pack(
     A piece has ``doc_id``, ``source``, ``doc_tokens``, its ``start`` and ``length`` in the document, its
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit integers.
 
-    ``weights`` gives the target proportions of sources, which hold until a source runs dry. Null and unlisted sources
-    share one queue, whose weight has the key ``None``. By default the ``max_queues`` largest sources have queues of
-    their own, and the targets are the corpus's proportions. The rule for ids applies; other columns are ignored.
+    Every source has its own queue, null included. ``weights`` gives target proportions, which hold until a source runs
+    dry. Null and unlisted sources share the weight of the key ``None`` in proportion to their tokens, and by default
+    all sources do. A ``quantum`` that divides ``length`` cuts documents less often: sources give whole multiples of
+    it and carry the rest as deficits. The sequence in which a source ends is then short by less than that.
+
+    An empty table gives no rows. A long text is encoded whole, with about 16 times its size in memory. The rule for
+    ids applies; other columns are ignored.
     """
-    if length < 1 or any(weight <= 0 for weight in (weights or {}).values()):
-        raise ValueError("the length and all weights must be positive")
+    if min(length, quantum) < 1 or length % quantum or any(weight <= 0 for weight in (weights or {}).values()):
+        raise ValueError("all weights must be positive, and the length a positive multiple of the quantum")
     spark, vocabulary = docs.sparkSession, load_vocabulary(docs.sparkSession, tokenizer)
     id_type = vocabulary().id_type
 
@@ -102,9 +119,13 @@ def pack(
 
     texts = texts_of(docs, "source").withColumn("source", F.col("source").cast("string"))
     tokens = saved(texts.mapInArrow(tokenize, "doc_id long, source string, doc_tokens long, ids binary"), "tokens")
-    queue, mixture = _queues(tokens, weights, max_queues)
-    queued = _enqueue(tokens.select("doc_id", "doc_tokens", queue.alias("queue")), seed)
-    layout = saved(_cut_documents(queued, _turns(spark, mixture, length), length), "packing")
+    with Steps(spark, "queues") as steps:
+        sizes = tokens.select("doc_id", "doc_tokens", F.struct("source").alias("origin"))
+        queues = steps.save(_queues(sizes, [*(weights or ())], quantum))
+        turns = _turns(queues, weights, length // quantum)
+        numbered = lookup(sizes, queues.select("origin", "queue"), "origin", 64 + F.length(F.to_json("origin")))
+        queued = _enqueue(numbered.drop("origin"), seed)
+        layout = saved(_cut_documents(queued, _in_tokens(turns, queues, quantum), length), "packing")
 
     size = id_type.itemsize
     piece = f"""struct(p.start AS start, p.length AS length, p.sequence_id AS sequence_id, p.offset AS offset,
@@ -123,25 +144,13 @@ def sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFra
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _queues(tokens: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int) -> tuple[Column, Mixture]:
-    """The queue number of a ``source``, and the mixture of those queues."""
-    sizes = tokens.where("source IS NOT NULL").groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    if weights is None:
-        totals = dict(sizes.orderBy(F.desc("tokens"), "source").take(max_queues))
-    else:
-        totals = dict(sizes.where(F.col("source").isin([*weights])).collect())
-    if others := (tokens.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(totals.values()):
-        if weights is not None and None not in weights:
-            raise ValueError("some sources have no weight: list them, or give them a common one under the key None")
-        totals[None] = others
-
-    shares = {source: Fraction(str((weights or totals)[source])) for source in totals}
-    scale = lcm(*(share.denominator for share in shares.values()))
-    order = sorted(totals, key=lambda source: (totals[source] / shares[source], totals[source], repr(source)))
-    queue = F.lit(order.index(None) if others else None).cast("long")
-    if named := [F.lit(each) for number, source in enumerate(order) if source is not None for each in (source, number)]:
-        queue = F.coalesce(F.try_element_at(F.create_map(named), F.col("source")), queue)
-    return queue, Mixture(tuple(totals[each] for each in order), tuple(int(shares[each] * scale) for each in order))
+def _queues(docs: DataFrame, listed: list[str | None], quantum: int) -> DataFrame:
+    """Each ``origin`` with its ``tokens``, its ``quanta`` and its ``queue``: from 0 up, or if listed from -1 down."""
+    is_listed = F.col("origin.source").isin(listed).eqNullSafe(True)
+    sources = docs.groupBy("origin").agg(F.sum("doc_tokens").alias("tokens")).withColumn("is_listed", is_listed)
+    return number_rows(sources, ["is_listed"], ["tokens", "origin"]).selectExpr(
+        "origin", "tokens", f"(tokens - 1) div {quantum} + 1 AS quanta", "if(is_listed, ~position, position) AS queue"
+    )
 
 
 def _enqueue(docs: DataFrame, seed: int) -> DataFrame:
@@ -157,16 +166,76 @@ def _enqueue(docs: DataFrame, seed: int) -> DataFrame:
     return joined.selectExpr("doc_id", "doc_tokens", "queue", "before + within - doc_tokens AS queued_at")
 
 
-def _turns(spark: SparkSession, mixture: Mixture, length: int) -> DataFrame:
+def _turns(queues: DataFrame, weights: Mapping[str | None, float] | None, length: int) -> DataFrame:
+    """The turns of all queues, counted in quanta. At the top of the tree, all unlisted sources are group 0."""
+    top = [F.least("queue", F.lit(0)).alias("queue"), F.expr("if(queue < 0, origin.source, NULL) AS source")]
+    tops = queues.groupBy(top).agg(F.sum("quanta").alias("quanta"), F.max("queue").alias("last")).collect()
+    shares = {source: Fraction(str(weight)) for source, weight in ({None: 1} if weights is None else weights).items()}
+    if any(each.source not in shares for each in tops):
+        raise ValueError("some sources have no weight: list them, or give them a common one under the key None")
+    scale = lcm(*(share.denominator for share in shares.values()))
+    tops.sort(key=lambda each: (each.quanta / shares[each.source], each.queue))
+    mixture = Mixture(tuple(each.quanta for each in tops), tuple(int(shares[each.source] * scale) for each in tops))
+    turns = _top_turns(queues.sparkSession, mixture, [each.queue for each in tops], length)
+
+    spans = []
+    while any(each.last >= _GROUP_MEMBERS ** len(spans) for each in tops):
+        spans.append(_GROUP_MEMBERS ** len(spans))
+    for span in reversed(spans):
+        turns = _members_turns(turns, queues, span)
+    return turns
+
+
+def _top_turns(spark: SparkSession, mixture: Mixture, queues: list[int], length: int) -> DataFrame:
     windows = range(-(-sum(mixture.tokens) // length))
 
     def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = (first for batch in batches for first in batch["id"].to_pylist())
-        turns = (turn for first in firsts for turn in mixture.schedule(windows[first:][:_WINDOWS_PER_STRETCH], length))
-        return (pa.record_batch([*np.array(rows, np.int64).T], _TURN) for rows in batched(turns, 1 << 14))
-
-    stretches = spark.range(0, len(windows), _WINDOWS_PER_STRETCH, task_count(spark))
-    return stretches.mapInArrow(schedule, ", ".join(f"{name} long" for name in _TURN))
+        for first in (first for batch in batches for first in batch["id"].to_pylist()):
+            yield from _as_batches(mixture.schedule(windows[first:][:_WINDOWS_PER_STRETCH], length), queues)
+
+    tasks = min(len(windows) // _WINDOWS_PER_STRETCH + 1, task_count(spark))
+    return spark.range(0, len(windows), _WINDOWS_PER_STRETCH, tasks).mapInArrow(schedule, _TURNS)
+
+
+def _members_turns(turns: DataFrame, queues: DataFrame, span: int) -> DataFrame:
+    """Go down the tree to members of ``span`` sources each. A listed source keeps its turns."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (bundle,) in (batch.to_pylist() for batch in sliced(batches, 1)):
+            sizes, numbers = zip(*(member.values() for member in bundle["members"]))
+            slots = (slot.values() for slot in bundle["slots"])
+            yield from _as_batches(Mixture(sizes, sizes).share(bundle["earlier"], slots), numbers)
+
+    members = queues.where("queue >= 0").groupBy(F.expr(f"queue div {span} AS number")).agg(F.expr("sum(quanta) size"))
+    groups = members.groupBy(F.expr(f"number div {_GROUP_MEMBERS} AS queue"))
+    groups = groups.agg(F.expr("sort_array(collect_list(struct(size, number))) AS members"))
+    dealt = turns.withColumn("bundle", F.expr(f"taken_from div {_TOKENS_PER_BUNDLE}"))
+    bundles = dealt.groupBy("queue", "bundle").agg(
+        F.expr("min(taken_from) AS earlier"),
+        F.expr("max(taken_from + taken) AS size"),
+        F.expr("sort_array(collect_list(struct(sequence_id, offset, taken))) AS slots"),
+    )
+    known = lookup(bundles, groups, "queue", 32 * _GROUP_MEMBERS)
+    known = known.withColumn("members", F.expr("nvl(members, array(struct(size, queue AS number)))"))
+    return known.mapInArrow(share, _TURNS)
+
+
+def _as_batches(turns: Iterator[Turn], queues: Iterable[int]) -> Iterator[pa.RecordBatch]:
+    """A mixture's turns, with the numbers that its queues have outside it."""
+    for rows in batched(turns, 1 << 14):
+        own, *others = np.array(rows, np.int64).T
+        yield pa.record_batch([np.array(queues, np.int64)[own], *others], _TURN)
+
+
+def _in_tokens(turns: DataFrame, queues: DataFrame, quantum: int) -> DataFrame:
+    """Count turns in tokens instead of quanta, and close the gap after a source's last, which may be incomplete."""
+    if quantum == 1:
+        return turns
+    sized = lookup(turns, queues.select("queue", "tokens"), "queue")
+    scaled = sized.withColumn("taken_from", F.col("taken_from") * quantum)
+    scaled = scaled.withColumn("taken", F.expr(f"least(taken * {quantum}, tokens - taken_from)"))
+    before = F.sum("taken").over(Window.partitionBy("sequence_id").orderBy("offset")) - F.col("taken")
+    return scaled.withColumn("offset", before).select(_TURN)
 
 
 def _cut_documents(queued: DataFrame, turns: DataFrame, length: int) -> DataFrame:

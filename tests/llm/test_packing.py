@@ -57,11 +57,13 @@ def test_a_share_below_one_token_per_window_is_made_up_by_deficits():
     assert [window for queue, _, _, window, _ in turns if queue == 0] == [*range(9, 100, 10)]
 
 
-def test_odd_rows_are_packed_whole_and_alike_on_any_partitioning(spark):
+def test_odd_rows_are_packed_whole_and_alike_on_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_GROUP_MEMBERS", 2)
+    monkeypatch.setattr(packing, "_TOKENS_PER_BUNDLE", 5000)
     texts = dict(enumerate([*ODD_TEXTS, prose(0, 30_000), *[None] * 200, *(prose(seed, 40) for seed in range(50))], -9))
     rows = [(key, text, None, [None, "", "a", "a", "b", "c"][key % 6], None) for key, text in texts.items()]
     docs = spark.createDataFrame(rows, DOCUMENTS)
-    one, other = (packing.pack(each, 48, max_queues=2) for each in (untidy(docs), docs.coalesce(1)))
+    one, other = (packing.pack(each, 48) for each in (untidy(docs), docs.coalesce(1)))
     pieces = one.orderBy("sequence_id", "offset").toArrow().to_pylist()
     assert pieces == other.orderBy("sequence_id", "offset").toArrow().to_pylist()
     assert_tiles(pieces, token_ids(texts), 48)
@@ -81,6 +83,32 @@ def test_given_weights_hold_until_a_source_runs_dry(spark):
         packing.pack(docs, 100, {"s0": 1})
 
 
+@pytest.mark.parametrize("sources, length", [(100, 400), (5000, 1000)])
+def test_each_of_many_sources_keeps_its_share(spark, sources, length):
+    texts = {key: prose(key, 8 + key % 7 if sources == 100 else key % 3) for key in range(5000)}
+    docs = spark.createDataFrame([(key, text, None, str(key % sources), 0) for key, text in texts.items()], DOCUMENTS)
+    pieces = packing.pack(docs, length).toArrow().to_pylist()
+    assert_tiles(pieces, token_ids(texts), length)
+    given = np.array([[window[str(source)] for source in range(sources)] for window in tokens_by_source(pieces)])
+    so_far = given.cumsum(axis=0)
+    assert np.abs(so_far - np.outer(so_far.sum(axis=1), so_far[-1] / given.sum())).max() < 4
+
+
+def test_a_quantum_cuts_less_and_its_deficits_keep_the_shares(spark):
+    texts = {key: prose(key, 20 + 20 * (key % 3)) for key in range(300)}
+    plain, coarse = (packing.pack(documents(spark, texts), 64, quantum=each).toArrow().to_pandas() for each in (1, 32))
+    assert len(coarse) < 0.8 * len(plain)
+    joined = coarse.sort_values("start").groupby("doc_id")["ids"].agg(b"".join)
+    assert joined.to_dict() == {key: ids.tobytes() for key, ids in token_ids(texts).items()}
+
+    coarse = coarse.sort_values(["sequence_id", "offset"])
+    by_window = coarse.groupby("sequence_id")["length"]
+    assert (by_window.cumsum() - coarse["length"]).equals(coarse["offset"])
+    assert by_window.sum().max() == 64 and (by_window.sum() < 64).sum() <= 3
+    so_far = coarse.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum().to_numpy()
+    assert np.abs(so_far - np.outer(so_far.sum(axis=1), so_far[-1] / so_far[-1].sum())).max() < 2 * 32
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(0, 1, 2, b"bbbbcccc"), (0, 0, 1, b"aaaa"), (1, 0, 2, b"ddddeeee")]
     pieces = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
