@@ -1,35 +1,57 @@
-"""Stripping a page's markup, so that what is left are lines of text with blank lines for its layout."""
+"""Stripping a page's markup, so that what is left are lines of text with blank lines for its layout.
+
+Every block that a reader would see stays. What the markup says of a block only sets the weight of its lines.
+"""
 
 import re
 from collections import Counter
 from collections.abc import Collection
+from functools import lru_cache
 from html import unescape
 from itertools import count
 from typing import NamedTuple
 
 # Elements by their part in a page's layout.
 _CONTAINERS = {"article", "body", "center", "div", "header", "main", "section", "table", "td"}
-_LINE_BREAKS = {
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_LINE_BREAKS = _HEADINGS | {
     *("address", "blockquote", "br", "caption", "dd", "details", "dl", "dt", "figcaption", "figure"),
-    *("h1", "h2", "h3", "h4", "h5", "h6", "hr", "li", "ol", "p", "pre", "summary", "th", "tr", "ul"),
+    *("hr", "li", "ol", "p", "pre", "summary", "th", "tr", "ul"),
 }
 _FURNITURE_BLOCKS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE = _FURNITURE_BLOCKS | {"button", "select", "svg", "template"}
+_CONTROLS = {"button", "select", "svg", "template"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _BLOCKS = _CONTAINERS | _LINE_BREAKS | _FURNITURE_BLOCKS
 _WRAPPERS = _CONTAINERS - {"header"} | {"form"}
 
+# What a line's length counts for. Weights multiply as elements nest.
+PLAIN, DOUBTFUL, FURNITURE = 1, 1 / 2, 1 / 64
+
+# The blank lines at an edge of a container, and where the weight or the marked part changes.
+_CONTAINER_GAP, _PART_GAP = 2, 4
+
 # A site's name and motto are shorter than this.
 _LEAST_WRAPPED_CHARS = 200
 
-# Words in a class, id or role that mark furniture, and words that only say what else a page has.
+# Words in a class, id or role: those for furniture, those for places and parts, and those for what else a page has.
 _FURNITURE_NAMES = {
     *("ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments"),
     *("complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "footer", "masthead", "menu"),
     *("modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related"),
     *("replies", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"),
 }
+_LAYOUT_NAMES = {
+    *("area", "article", "articles", "author", "bar", "block", "body", "bottom", "box", "button", "buttons", "column"),
+    *("container", "content", "entry", "form", "global", "icons", "inline", "inner", "item", "items", "left", "link"),
+    *("links", "list", "main", "media", "meta", "outer", "page", "panel", "post", "posts", "primary", "reader"),
+    *("right", "secondary", "section", "signup", "site", "slot", "stories", "text", "thread", "title", "top", "unit"),
+    *("user", "widget", "wrap", "wrapper"),
+}
 _QUALIFIERS = {"category", "has", "no", "tag", "with"}
+_KNOWN_WORD = "|".join(sorted(_FURNITURE_NAMES | _LAYOUT_NAMES | {"header"}))
+# Takes a label apart if it consists of known words alone, whether they are run together or not.
+_NEXT_KNOWN_WORD = re.compile(rf"[-_\d]*+({_KNOWN_WORD})(?=(?:[-_\d]|{_KNOWN_WORD})*$)")
+_LONGEST_LABEL = 64
 
 # How plainly the markup says that something is main text.
 _UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -64,24 +86,28 @@ class Line(NamedTuple):
     container: Container = Container()
     mark: int = _UNMARKED
     is_title: bool = False
+    weight: float = PLAIN
 
 
 def strip_markup(html: str) -> list[Line]:
-    """A page's lines. Furniture is blank, and so is all outside the article or main part if the page marks one.
+    """A page's lines. If it marks an article or a main part, all that lies outside weighs like furniture.
 
     Some pages lie wholly inside a form, or a container named after its sidebar. If that leaves neither a title nor a
     marked part, what holds a title and most of the page's text is not taken for furniture.
     """
     page = _read(html)
-    if not any(line.is_title or line.mark != _UNMARKED for line in page.lines) and (wrappers := page.wrappers()):
+    if not any(line.is_title or line.mark != _UNMARKED for line in page.prose()) and (wrappers := page.wrappers()):
         page = _read(html, wrappers)
 
-    mark = max((line.mark for line in page.lines), default=_UNMARKED)
+    prose = page.prose()
+    mark = max((line.mark for line in prose), default=_UNMARKED)
     # Marked parts that have neither the title nor most of the text are only teasers.
-    if {line.mark == mark for line in page.lines if line.is_title} == {False}:
-        if sum(len(line.text) * (1 if line.mark == mark else -1) for line in page.lines) < 0:
+    if {line.mark == mark for line in prose if line.is_title} == {False}:
+        if sum(len(line.text) * (1 if line.mark == mark else -1) for line in prose) < 0:
             return page.lines
-    return [line if line.mark == mark else Line() for line in page.lines]
+    return [
+        line._replace(weight=line.weight * FURNITURE) if line.text and line.mark < mark else line for line in page.lines
+    ]
 
 
 def _read(html: str, wrappers: Collection[int] = ()) -> "_Page":
@@ -104,7 +130,7 @@ class _Element(NamedTuple):
     """An open element, with what it inherits from those around it, and where in the page it began."""
 
     name: str = ""
-    is_furniture: bool = False
+    weight: float = PLAIN
     container: Container = Container(0, 0)
     mark: int = _UNMARKED
     position: int = 0
@@ -120,6 +146,9 @@ class _Page:
         self._pieces, self._has_own_words, self._has_links = [], False, False
         self._wrappers, self._chars, self._last_title, self._titled_sizes = wrappers, 0, -1, {}
 
+    def prose(self) -> list[Line]:
+        return [line for line in self.lines if line.text and line.weight > FURNITURE]
+
     def wrappers(self) -> set[int]:
         """The positions of the furniture that holds a title and most of the text outside links."""
         for element in self._open:
@@ -130,7 +159,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         if text and not self._depths["a"]:
             self._chars += len(text.strip())
-        if text and not self._open[-1].is_furniture:
+        if text and self._open[-1].weight:
             if "&" in text:
                 text = unescape(_OVERLONG_NUMBER.sub(r"0\1", text))
             self._pieces.append(text)
@@ -146,15 +175,16 @@ class _Page:
             self._last_title = position
         parent = self._open[-1]
         values = {key: "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes.lower())}
-        is_furniture = name != "main" and (
-            parent.is_furniture or (position not in self._wrappers and _is_furniture(name, values, parent.mark))
-        )
+        is_code = self._depths["pre"] + self._depths["code"] > 0
+        weight = PLAIN if position in self._wrappers or name == "main" else _weight(name, values, parent.mark, is_code)
         container = parent.container
-        if name in _CONTAINERS:
+        # An article is one container, whatever its inner layout.
+        if weight == FURNITURE or (weight == PLAIN and name in _CONTAINERS and parent.mark != _IN_ARTICLE):
             number, style = next(self._numbers), values.get("class")
-            container = Container(number, self._kinds.setdefault((container.kind, name, style), number), bool(style))
-        mark = max(parent.mark, _MARKS.get(name, _UNMARKED))
-        element = _Element(name, is_furniture, container, mark, position, self._chars)
+            kind = self._kinds.setdefault((container.kind, name, style, weight), number)
+            container = Container(number, kind, bool(style))
+        mark, inherited = max(parent.mark, _MARKS.get(name, _UNMARKED)), PLAIN if name == "main" else parent.weight
+        element = _Element(name, inherited * weight, container, mark, position, self._chars)
         if name in _BLOCKS:
             self._edge(element, parent)
         if name not in _EMPTY and not (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
@@ -174,30 +204,48 @@ class _Page:
     def end_line(self) -> None:
         """Finish the current line. One that only has links is a menu entry, unless it is a paragraph of an article."""
         if text := " ".join("".join(self._pieces).split()):
-            container, mark = self._open[-1].container, self._open[-1].mark
+            _, weight, container, mark, *_ = self._open[-1]
             is_menu = self._has_links and not self._has_own_words and (mark != _IN_ARTICLE or self._depths["li"])
-            self.lines.append(Line() if is_menu else Line(text, container, mark, self._depths["h1"] > 0))
+            self.lines.append(Line() if is_menu else Line(text, container, mark, self._depths["h1"] > 0, weight))
         self._pieces, self._has_own_words, self._has_links = [], False, False
 
     def _measure(self, element: _Element) -> None:
-        if element.is_furniture and element.name in _WRAPPERS and element.position < self._last_title:
+        if element.weight <= FURNITURE and element.name in _WRAPPERS and element.position < self._last_title:
             self._titled_sizes[element.position] = self._chars - element.chars_before
 
     def _edge(self, element: _Element, parent: _Element) -> None:
-        """Leave two blank lines at an edge of a container, and one at furniture; within an article, none."""
+        """End the line, and leave the blank lines that stand for an edge of the element."""
         self.end_line()
-        if parent.mark != _IN_ARTICLE and not parent.is_furniture:
-            self.lines += [Line()] * (1 if element.is_furniture else 2 * (element.name in _CONTAINERS))
-
-
-def _is_furniture(name: str, attributes: dict[str, str], mark: int) -> bool:
-    """Whether an element is no main text. An article's header holds its title, and its articles are comments."""
-    if name in _FURNITURE or (name, mark) in (("header", _UNMARKED), ("article", _IN_ARTICLE)):
-        return True
+        if element.weight and (element.weight, element.mark) != (parent.weight, parent.mark):
+            self.lines += [Line()] * _PART_GAP
+        elif element.weight and element.container != parent.container:
+            self.lines += [Line()] * _CONTAINER_GAP
+
+
+def _weight(name: str, attributes: dict[str, str], mark: int, is_code: bool) -> float:
+    """An element's own weight, 0 if it is no text. An article's header has its title; its articles are comments."""
+    if name in _CONTROLS:
+        return 0
+    if name in _FURNITURE_BLOCKS or (name, mark) in (("header", _UNMARKED), ("article", _IN_ARTICLE)):
+        return FURNITURE
     if not attributes or name in ("html", "body"):
-        return False
+        return PLAIN
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).replace("_", "-").split()
-    words = {word for label in labels if _QUALIFIERS.isdisjoint(parts := label.split("-")) for word in parts}
-    return bool(words & _FURNITURE_NAMES) or ("header" in words and mark == _UNMARKED)
+        return 0
+    # Classes in code name its syntax, and the id of a heading repeats its words.
+    keys = () if is_code else ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    labels = [label for key in keys for label in attributes.get(key, "").split() if len(label) <= _LONGEST_LABEL]
+    weight = min((_label_weight(label, mark) for label in labels), default=PLAIN)
+    if weight == DOUBTFUL:
+        return DOUBTFUL if name in ("div", "ol", "table", "ul") else PLAIN
+    return weight if name in _BLOCKS or weight == PLAIN else 0
+
+
+@lru_cache(maxsize=1 << 14)
+def _label_weight(label: str, mark: int) -> float:
+    """A label such as ``commentlist`` names furniture. One such as ``ad-free``, with an unknown word, only may."""
+    names = _FURNITURE_NAMES | {"header"} if mark == _UNMARKED else _FURNITURE_NAMES
+    if _NEXT_KNOWN_WORD.match(label):
+        return PLAIN if names.isdisjoint(_NEXT_KNOWN_WORD.findall(label)) else FURNITURE
+    words = re.split("[-_]", label)
+    return PLAIN if names.isdisjoint(words) or not _QUALIFIERS.isdisjoint(words) else DOUBTFUL

@@ -1,16 +1,18 @@
 """The main text of web pages, by the distribution of text over blocks of lines (Chen 2010).
 
-Stripping the markup leaves a page as lines: text where it had paragraphs, and blanks where it had containers, menus
-and other furniture. Text lengths are summed over a sliding window of lines. The main text begins where that sum
-surges, and ends where it dives to nothing.
+Stripping the markup leaves a page as lines: text where it had blocks, and blanks where it had containers and links.
+The lines' weighted lengths are summed over a sliding window. The main text begins where that sum surges, and ends
+where it dives to nothing.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from semblance.llm.html_lines import Line, strip_markup
+from semblance.llm.html_lines import FURNITURE, Line, strip_markup
 
 # Text that follows a page's title outweighs up to so many times as much elsewhere, such as in a long discussion.
 _TITLE_WEIGHT = 4
@@ -20,7 +22,8 @@ def main_text(html: Column | str, window: int = 3, surge: int = 120) -> Column:
     """The main text of a whole page: its blocks in page order, with references decoded and single spaces.
 
     A null or empty page, or one with only furniture, gives an empty text. Broken markup is never an error. Rows are
-    independent, so ids, repeats and other columns play no part. See ``between_surge_and_dive`` for the settings.
+    independent, so ids, repeats and other columns play no part, and an empty table gives no rows. A page takes time
+    and memory in proportion to its length. See ``between_surge_and_dive`` for the settings.
     """
     if window < 1 or surge < 1:
         raise ValueError("the window and the surge must be positive")
@@ -36,27 +39,48 @@ def main_text(html: Column | str, window: int = 3, surge: int = 120) -> Column:
 def between_surge_and_dive(lines: list[Line], window: int, surge: int) -> str:
     """The lines from the foot of the main text's first surge to the dive after its last, joined.
 
-    The sums over ``window`` lines form hills between dives. The one with the most text, on a tie the first, is main
-    text. The layout may have cut off more of it: hills in the same container, or in one of the same kind. Where that
-    kind has no class to tell it from furniture, they have to surge to ``surge`` characters. A title just before the
-    main text is part of it.
+    The sums over ``window`` lines form hills between dives. A hill surges if it reaches ``surge`` or, unless it is
+    furniture, half of the page's highest. Of those, the one with the most text, on a tie the first, is main text.
+
+    The layout may have cut off more of it: hills in the same container, or in one of the same kind. Where that kind has
+    no class to tell it from furniture, they have to reach ``surge``. Hills whose lines weigh less than the main text's
+    have to surge in spite of that. A title just before the main text is part of it.
     """
     # sums[i] covers the window that ends with line i.
-    sums = np.convolve([len(line.text) for line in lines] + [0], np.ones(window, int))
-    edges = np.flatnonzero(np.diff(sums > 0, prepend=False)).reshape(-1, 2)
-    if not (hills := [slice(*pair) for pair in edges.tolist()]):
+    sums = np.convolve([len(line.text) * line.weight for line in lines] + [0], np.ones(window))
+    edges, sums = np.flatnonzero(np.diff(sums > 0, prepend=False)).reshape(-1, 2).tolist(), sums.tolist()
+    hills = [_Hill([line for line in lines[foot:dive] if line.text], sums[foot:dive]) for foot, dive in edges]
+    height = min(surge, max((max(hill.sums) / 2 for hill in hills if hill.weight() > FURNITURE), default=surge))
+
+    def surges(hill: _Hill) -> bool:
+        return max(hill.sums) >= (height if hill.weight() > FURNITURE else surge)
+
+    if not any(map(surges, hills)):
         return ""
+    highest = max(filter(surges, hills), key=lambda hill: sum(hill.sums) * (_TITLE_WEIGHT if hill.has_title() else 1))
+    core = max(highest.lines, key=lambda line: len(line.text)).container
+
+    def belongs(hill: _Hill) -> bool:
+        is_telling = core.has_class or max(hill.sums) >= surge
+        return any(line.container == core or (is_telling and line.container.kind == core.kind) for line in hill.lines)
+
+    usual = highest.weight()
+    hills = [hill for hill in hills if surges(hill) or hill.weight() >= usual]
+    parts = [number for number, hill in enumerate(hills) if belongs(hill)]
+    first, kept = parts[0], [line for hill in hills[parts[0] : parts[-1] + 1] for line in hill.lines]
+    if first and not hills[first].has_title() and hills[first - 1].lines[-1].is_title:
+        kept.insert(0, hills[first - 1].lines[-1])
+    return " ".join(line.text for line in kept)
+
+
+class _Hill(NamedTuple):
+    """The lines with text between two dives, and the sums over them."""
 
-    def has_title(hill: slice) -> bool:
-        return any(line.is_title for line in lines[hill])
+    lines: list[Line]
+    sums: list[float]
 
-    def belongs(hill: slice) -> bool:
-        is_telling = core.has_class or sums[hill].max() >= surge
-        return any(line.container == core or (is_telling and line.container.kind == core.kind) for line in lines[hill])
+    def weight(self) -> float:
+        return max(line.weight for line in self.lines)
 
-    highest = max(hills, key=lambda hill: sums[hill].sum() * (_TITLE_WEIGHT if has_title(hill) else 1))
-    core = max(lines[highest], key=lambda line: len(line.text)).container
-    parts = [hill for hill in hills if belongs(hill)]
-    title = [line for line in [line for line in lines[: parts[0].start] if line.text][-1:] if line.is_title]
-    kept = lines[parts[0].start : parts[-1].stop]
-    return " ".join(line.text for line in (kept if has_title(parts[0]) else title + kept) if line.text)
+    def has_title(self) -> bool:
+        return any(line.is_title for line in self.lines)

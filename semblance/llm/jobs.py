@@ -78,7 +78,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    texts = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.main_text("html").alias("text"))
+    pages = one_per_id(read_table(spark, data_dir, "pages"), "page_id")
+    texts = pages.select("page_id", "url", html_text.main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

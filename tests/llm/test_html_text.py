@@ -52,6 +52,16 @@ def extract(html: str) -> str:
         (f"<div class=masthead><h1>Site</h1><p>Its motto</div>{MENU}", ""),
         (f"<div class=masthead><h1>Site</h1></div><div id=comments><p>{ONE}<p>{TWO}</div>", ""),
         ("no markup", "no markup"),
+        (f'{MENU}<article class="post comments-open"><h2>T</h2><p>{ONE}</article>', f"T {ONE}"),
+        (f'<article><h1>T</h1><div class="story ad-free"><p>{ONE}<p>End.</div></article>', f"T {ONE} End."),
+        (f'<div><h1>T</h1><p>Lead.<div class="entry-content social-enabled">{ONE}</div></div>', f"T Lead. {ONE}"),
+        ('<article><h1>A long title</h1><div class="story ad-free">A short story.', "A long title A short story."),
+        (f'<article><p>{ONE}<section id="related-work"><h2>R</h2><p>End.</section></article>', f"{ONE} R End."),
+        (f'<article><p>{ONE}<h2 id="social-impact">S</h2><h3 id=cookies>C</h3><p>{TWO}', f"{ONE} S C {TWO}"),
+        (f'<article>{ONE} <span class="hljs-comment">a</span><pre><i class=comment>b</i></pre>', f"{ONE} a b"),
+        (f'<article><p>{ONE}<ol class="commentlist"><li>{TWO}<li>{THREE}</ol></article>', ONE),
+        (f'<article><p>{ONE}<div class="ad-leaderboard">Buy!</div><div class=adSlot2>{TWO}</div>End.', f"{ONE} End."),
+        (f"<div>Only this.</div><div id=comments>{f'<p>{TWO}' * 20}</div>", "Only this."),
     ],
 )
 def test_main_text(html, text):
@@ -65,6 +75,12 @@ def test_text_runs_from_the_foot_of_the_surge_to_the_dive():
     assert between_surge_and_dive(lines, window=4, surge=20) == f"menu title {'x' * 20} end footer"
 
 
+def test_short_lines_are_no_main_text_unless_they_surge():
+    lines = strip_markup(f"<div class=tags>{'<p>a tag' * 200}</div><div class=text>{ONE}</div>")
+    assert between_surge_and_dive(lines, window=3, surge=120) == ONE
+    assert between_surge_and_dive(lines, window=3, surge=15) == " ".join(["a tag"] * 200)
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_text(pieces):
     text = extract("".join(pieces))
@@ -95,6 +111,24 @@ def test_job_gives_the_text_of_each_article(spark, data_dir):
         assert (result[page_id]["text"], result[page_id]["n_chars"]) == (text, len(text))
 
 
+def test_job_keeps_what_lies_between_the_first_surge_and_the_next_dive(spark, data_dir):
+    result = by_id(jobs.page_texts(spark, data_dir), "page_id")
+    for page_id, html in stored(data_dir, "pages", "page_id", "html").items():
+        if text := result[page_id]["text"]:
+            lines = [Line()] * 3 + strip_markup(html)
+            sums = [sum(len(line.text) * line.weight for line in lines[at : at + 3]) for at in range(len(lines) + 1)]
+            surge = next(at for at, total in enumerate(sums) if total >= min(120, max(sums) / 2))
+            foot, dive = max(at for at in range(surge) if not sums[at]), sums.index(0, surge)
+            assert text == " ".join(line.text for line in lines[foot:dive] if line.text)
+            assert text != " ".join(line.text for line in lines if line.text)
+
+
+def test_job_follows_the_rule_for_ids(spark, tmp_path):
+    pages = spark.createDataFrame([(1, None, "<p>text")], "page_id long, url string, html string")
+    untidy(pages, "page_id").write.parquet(str(tmp_path / "pages.parquet"))
+    assert [tuple(row) for row in jobs.page_texts(spark, str(tmp_path)).collect()] == [(1, None, "text", 4)]
+
+
 def test_the_distribution_alone_finds_the_articles_when_no_element_is_named(data_dir):
     pages = [html for html in stored(data_dir, "pages", "page_id", "html").values() if html]
     unnamed = [re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", html) for html in pages]
