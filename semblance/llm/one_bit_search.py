@@ -1,58 +1,54 @@
-"""Approximate search for the largest inner products, with randomly rotated one-bit codes (RaBitQ, Gao and Long 2024).
+"""Approximate search for the largest inner products, over coarse cells of ``one_bit_codes``.
 
-A vector's offset from a centre is rotated at random, and only the signs are kept. With three scalars they give an
-unbiased estimate of any inner product and a bound on its error. A vector is read and scored exactly only if, within
-that bound, it could be among a query's best.
+Hierarchical k-means groups near vectors into blocks of bounded size. A query first searches the block whose centre
+suits it best, which gives it a score to beat. It then visits only the blocks that could hold such a score, since no
+inner product exceeds that with the centre by more than the query's length times the block's radius. How many that
+spares depends on how clustered the vectors are.
 
-The index is a table of self-contained blocks of bounded size, and every block of queries meets every one of them.
+Queries travel to the blocks, so the index is moved about once for each of the two steps, however many there are.
 """
 
-import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semblance.functions.arrow import to_matrix
+from semblance.functions.arrow import sliced, to_matrix
 from semblance.llm.corpus import one_per_id
-from semblance.operators.joins import broadcast_if_few
-from semblance.operators.ranking import top_per_group
+from semblance.llm.one_bit_codes import BLOCK, Block, quantize
+from semblance.neighbors.regions import split_into_regions
+from semblance.operators.joins import broadcast_if_few, lookup, shuffled
+from semblance.operators.ranking import first_per_group, top_per_group
 from semblance.session import task_count
-from semblance.steps import saved
+from semblance.steps import Steps, saved
 
-_BLOCK_ELEMENTS = 1 << 19
-_BLOCK_ROWS = 1 << 13
-_ESTIMATES_AT_ONCE = 1 << 20
-_PRODUCTS_AT_ONCE = 1 << 17
-_PACKED = "dimension long, block long, ids binary, points binary"
+_BLOCK_ELEMENTS, _BLOCK_ROWS = 1 << 20, 1 << 14
+_PAGE_BYTES, _ROUTED_AT_ONCE = 2 << 20, 64
+_VISITS = "block long, query_id long, query binary, floor double"
+_FOUND = "query_id long, vec_id long, score double"
+
+# Turns a batch of a host's visitors into results.
+Service = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> DataFrame:
     """Index every usable row of ``vec_id`` and ``embedding``, with a code of one bit per dimension or ``min_bits``.
 
-    Vectors that are null, empty or zero, or have a null or non-finite component, are not usable.
-    The rule for ids applies, and other columns are ignored.
+    Vectors that are null, empty or zero, or have a null or non-finite component, are not usable. Without any, the
+    index is empty. The rule for ids applies, and other columns are ignored.
     """
 
-    def quantize(block: pa.Table) -> pa.Table:
-        block = block.sort_by("vec_id")
-        points = to_matrix(block["embedding"], np.float64)
-        centre = points.mean(axis=0)
-        directions, lengths = _directions(points - centre)
-        bits = 64 * math.ceil(max(points.shape[1], min_bits) / 64)
-        rotated = directions @ _rotation(points.shape[1], bits, seed)
-        # The cosine between a direction and its code, about 0.8, corrects the estimate and sets its error.
-        cosines = np.where(lengths > 0, np.abs(rotated).sum(axis=1) / math.sqrt(bits), 1)
-        errors = lengths * np.sqrt(np.maximum(1 / cosines**2 - 1, 0) / (bits - 1))
-        scalars = np.stack([lengths / (cosines * math.sqrt(bits)), (points - centre) @ centre, errors])
-        arrays = {"centre": centre, "codes": np.packbits(rotated > 0), "scalars": scalars}
-        return pa.table(_packed(block) | {name: [array.tobytes()] for name, array in arrays.items()} | {"seed": [seed]})
+    def encode(members: pa.Table) -> pa.Table:
+        members = members.sort_by("vec_id")
+        fields = quantize(members["vec_id"].to_numpy(), to_matrix(members["embedding"], precision), min_bits, seed)
+        return pa.Table.from_pylist([{name: members[name][0].as_py() for name in ("dimension", "vec_id")} | fields])
 
-    schema = f"{_PACKED}, centre binary, codes binary, scalars binary, seed long"
-    return saved(_in_blocks(vectors).applyInArrow(quantize, schema), "one-bit-index")
+    precision, groups = _precision(vectors), _in_regions(_usable(vectors)).groupBy("region")
+    blocks = groups.applyInArrow(encode, f"dimension long, vec_id long, {BLOCK}")
+    return saved(blocks.withColumnRenamed("vec_id", "block"), "one-bit-index")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 2.5) -> DataFrame:
@@ -62,97 +58,131 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, confidence: float
     precision, and ties go to the smaller id. Lists are full if there are that many vectors. ``confidence`` is the
     width of the error bound in standard deviations: a wider one reads more vectors and misses fewer.
     """
+    return search_with_visits(index, queries, k, confidence)[0]
+
+
+def search_with_visits(index: DataFrame, queries: DataFrame, k: int, confidence: float) -> tuple[DataFrame, int]:
+    """``search``, and how often a query visited a block for it."""
     if k < 1:
         raise ValueError("k must be positive")
+    precision = _precision(queries)
+    scan = partial(_scanner, precision, k, confidence)
+    with Steps(index.sparkSession, "one-bit-search") as steps:
+        pages = steps.save(_directory(index, k))
+        page_count, blocks, dimensions = pages.agg(F.count("*"), F.sum("size"), F.count_distinct("dimension")).first()
 
-    def search_tile(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_block(*stored.to_pylist(), *asked.to_pylist(), k, confidence))
+        def routed(asking: DataFrame) -> DataFrame:
+            listed = broadcast_if_few(pages.select("dimension", "page"), page_count)
+            return _visit(pages, asking.join(listed, "dimension"), "page", partial(_router, precision), _VISITS)
 
-    def pack(block: pa.Table) -> pa.Table:
-        return pa.table(_packed(block))
+        homes = steps.save(first_per_group(routed(_packed(queries)), ["query_id"], [F.desc("floor"), "block"]))
+        found, visits = _visit(index, homes.withColumn("floor", F.lit(-np.inf)), "block", scan, _FOUND), homes.count()
+        if (blocks or 0) > dimensions:
+            found = steps.save(found)
+            floors = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+            asking = homes.drop("floor").join(shuffled(floors), "query_id", "left").fillna({"floor": -np.inf})
+            further = steps.save(routed(asking.selectExpr("*", f"length(query) div {precision.itemsize} AS dimension")))
+            found, visits = found.union(_visit(index, further, "block", scan, _FOUND)), visits + further.count()
+        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return saved(best.select("query_id", "rank", "vec_id", "score"), "nearest"), visits
 
-    def copied(blocks: DataFrame, name: str, others: DataFrame, other_name: str) -> GroupedData:
-        """Each block once for every block of the other side, with the pairs dealt to the tasks in turn."""
-        counts = others.groupBy("dimension").agg(F.max("block").alias("last"))
-        rows = blocks.withColumnRenamed("block", name).join(broadcast_if_few(counts, counts.count()), "dimension")
-        rows = rows.withColumn(other_name, F.explode(F.sequence(F.lit(0), "last")))
-        rows = rows.withColumn("task", F.pmod(F.col("stored") + F.hash("asked"), F.lit(tasks)).cast("int"))
-        return rows.repartitionById(tasks, "task").groupBy("task", "dimension", "stored", "asked")
 
-    tasks, asked = task_count(index.sparkSession), saved(_in_blocks(queries).applyInArrow(pack, _PACKED), "queries")
-    tiles = copied(index, "stored", asked, "asked").cogroup(copied(asked, "asked", index, "stored"))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+def _precision(vectors: DataFrame) -> np.dtype:
+    return np.dtype("f4" if dict(vectors.dtypes)["embedding"] == "array<float>" else "f8")
 
 
-def _in_blocks(vectors: DataFrame) -> GroupedData:
-    """The usable vectors, grouped by length and by a hash of their id, so that no vector or region is hot."""
+def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     usable = one_per_id(vectors, "vec_id").where(f"{is_finite} AND exists(embedding, x -> x != 0)")
-    usable = usable.selectExpr("vec_id", "embedding", "bigint(size(embedding)) AS dimension")
-    rows = F.greatest(F.least(_BLOCK_ELEMENTS / F.col("dimension"), F.lit(_BLOCK_ROWS)), F.lit(1))
-    counts = saved(usable.groupBy("dimension").agg(F.ceil(F.count("*") / rows).alias("blocks")), "block-counts")
-    dealt = usable.join(broadcast_if_few(counts, counts.count()), "dimension")
-    return dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).groupBy("dimension", "block")
-
-
-def _packed(block: pa.Table) -> dict[str, list]:
-    """A block's ids and vectors as one row. Single precision stays single."""
-    is_single = pa.types.is_float32(block["embedding"].type.value_type)
-    points = to_matrix(block["embedding"], np.float32 if is_single else np.float64)
-    place = {name: block[name][:1] for name in ("dimension", "block")}
-    return place | {"ids": [block["vec_id"].to_numpy().tobytes()], "points": [points.tobytes()]}
-
-
-def _unpacked(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(block["ids"], np.int64)
-    width = len(block["points"]) // (len(ids) * block["dimension"])
-    return ids, np.frombuffer(block["points"], f"f{width}").reshape(len(ids), -1).astype(np.float64)
-
-
-def _search_block(stored: dict, asked: dict, k: int, confidence: float) -> Iterator[pa.RecordBatch]:
-    (ids, points), (all_query_ids, all_queries) = _unpacked(stored), _unpacked(asked)
-    centre, (scales, shifts, errors) = np.frombuffer(stored["centre"]), np.frombuffer(stored["scalars"]).reshape(3, -1)
-    signs = np.unpackbits(np.frombuffer(stored["codes"], np.uint8)).reshape(len(ids), -1).astype(np.float32) * 2 - 1
-    rotation = _rotation(len(centre), signs.shape[1], stored["seed"])
-
-    # One more than k are kept until the end, as one of them may be the query itself.
-    wanted, step = min(k + 1, len(ids)), math.ceil(_ESTIMATES_AT_ONCE / len(ids))
-    for start in range(0, len(all_query_ids), step):
-        query_ids, queries = all_query_ids[start : start + step], all_queries[start : start + step]
-        directions, lengths = _directions(queries - centre)
-        offsets = ((directions @ rotation).astype(np.float32) @ signs.T) * scales + confidence * errors
-        upper_bounds = offsets * lengths[:, None] + shifts + (queries @ centre)[:, None]
-
-        likeliest = np.argpartition(upper_bounds, -wanted, axis=1)[:, -wanted:]
-        rows = np.repeat(np.arange(len(queries)), wanted)
-        to_beat = _exact_scores(queries, rows, points, likeliest.ravel()).reshape(-1, wanted).min(axis=1)
-        is_candidate = upper_bounds >= (to_beat - 1e-9 * np.abs(queries) @ np.abs(centre))[:, None]
-        is_candidate[rows, likeliest.ravel()] = True
-
-        rows, columns = np.nonzero(is_candidate & (query_ids[:, None] != ids))
-        scores = _exact_scores(queries, rows, points, columns)
-        order = np.flatnonzero(scores >= to_beat[rows])
-        order = order[np.lexsort((-scores[order], rows[order]))]
-        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-        yield pa.record_batch({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
-
-
-def _exact_scores(queries: np.ndarray, rows: np.ndarray, points: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The inner products of some pairs, summed from left to right so that equal vectors tie exactly."""
-    scores, step = np.empty(len(rows)), math.ceil(_PRODUCTS_AT_ONCE / points.shape[1])
-    for part in (slice(start, start + step) for start in range(0, len(rows), step)):
-        scores[part] = np.cumsum(queries[rows[part]] * points[columns[part]], axis=1)[:, -1]
-    return scores
-
-
-def _directions(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(offsets, axis=1)
-    return offsets / np.where(lengths > 0, lengths, 1)[:, None], lengths
-
-
-@lru_cache(maxsize=4)
-def _rotation(dimension: int, bits: int, seed: int) -> np.ndarray:
-    """A random rotation of vectors that are padded with zeros to ``bits`` dimensions, without the padding's rows."""
-    return np.linalg.qr(np.random.RandomState(seed).standard_normal((bits, dimension)))[0].T
+    return usable.selectExpr("vec_id", "embedding", "bigint(size(embedding)) AS dimension")
+
+
+def _packed(queries: DataFrame) -> DataFrame:
+    precision = _precision(queries)
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return pa.array([np.asarray(vector.values, precision).tobytes() for vector in vectors], pa.binary())
+
+    return _usable(queries).select("dimension", F.col("vec_id").alias("query_id"), pack("embedding").alias("query"))
+
+
+def _in_regions(vectors: DataFrame) -> DataFrame:
+    """Add a ``region`` of near vectors of one length. Longer ones get smaller regions, and copies are dealt out."""
+    rows = vectors.selectExpr("*", "string(dimension) AS region", "shiftleft(1L, ceil(log2(dimension))) AS width")
+    sizes, parts = rows.groupBy("width", "dimension").count().groupBy("width").max("count").collect(), []
+    for width, count in sizes:
+        own, bound = rows.where(F.col("width") == width), max(1, min(_BLOCK_ROWS, _BLOCK_ELEMENTS // width))
+        if count > bound:
+            # Squared distances between these fit single precision.
+            vector = F.expr("transform(embedding, x -> float(greatest(least(x, 1e12), -1e12)))")
+            own = split_into_regions(own.withColumns({"vector": vector, "key": F.xxhash64("vec_id")}), bound, width)
+        parts.append(own.select(rows.columns))
+    return reduce(DataFrame.union, parts) if parts else rows
+
+
+def _directory(index: DataFrame, k: int) -> DataFrame:
+    """The blocks' centres and radii, in pages of bounded size that are named by their first block."""
+    pages = index.groupBy("dimension").agg(F.ceil(F.sum(F.length("centre") + 32) / _PAGE_BYTES).alias("pages"))
+    entry = F.struct("block", "centre", "radius", (F.length("ids") > 8 * k).alias("is_ample")).alias("entry")
+    dealt = lookup(index.select("dimension", "block", entry), pages, "dimension")
+    return dealt.groupBy("dimension", F.pmod(F.xxhash64("block"), "pages").alias("draw")).agg(
+        F.min("block").alias("page"), F.count("*").alias("size"), F.sort_array(F.collect_list("entry")).alias("entries")
+    )
+
+
+def _router(precision: np.dtype, page: dict) -> Service:
+    """A query's visits among a page's blocks: first the most promising one, and later all that can reach its floor."""
+    blocks, centres, radii, is_ample = zip(*(entry.values() for entry in page["entries"]))
+    blocks, centres = np.array(blocks), np.frombuffer(b"".join(centres)).reshape(len(blocks), -1)
+    # Rounding must not hide a block that ties with a floor.
+    reach = radii + 1e-9 * (radii + np.linalg.norm(centres, axis=1))
+
+    def route(visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for batch in sliced([visitors], _ROUTED_AT_ONCE):
+            queries = to_matrix(batch["query"], precision).astype(np.float64)
+            if "floor" in batch.schema.names:
+                floors, homes = batch["floor"].to_numpy(), batch["block"].to_numpy()
+                highest = queries @ centres.T + np.outer(np.linalg.norm(queries, axis=1), reach)
+                rows, columns = np.nonzero((highest >= floors[:, None]) & (blocks != homes[:, None]))
+            else:
+                promise = np.where(is_ample, np.einsum("qd,bd->qb", queries, centres), -np.inf)
+                floors, rows, columns = promise.max(axis=1), np.arange(len(batch)), promise.argmax(axis=1)
+            asking = {name: batch[name].take(rows) for name in ("query_id", "query")}
+            yield pa.record_batch({"block": blocks[columns]} | asking | {"floor": floors[rows]})
+
+    return route
+
+
+def _scanner(precision: np.dtype, k: int, confidence: float, stored: dict) -> Service:
+    block = Block.of(stored)
+
+    def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        queries = to_matrix(batch["query"], precision).astype(np.float64)
+        return block.search(batch["query_id"].to_numpy(), queries, batch["floor"].to_numpy(), k, confidence)
+
+    return scan
+
+
+def _visit(hosts: DataFrame, visitors: DataFrame, key: str, work: Callable[[dict], Service], schema: str) -> DataFrame:
+    """Stream queries past the host with their ``key``. Only a host with over a task's share of them is copied."""
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        serve = None
+        for batch in batches:
+            arrivals = np.flatnonzero(batch["host"].is_valid()).tolist()
+            for arrival, end in zip([-1, *arrivals], [*arrivals, len(batch)]):
+                if arrival >= 0:
+                    serve = work(batch["host"][arrival].as_py())
+                if end > arrival + 1:
+                    yield from serve(batch[arrival + 1 : end])
+
+    tasks, loads = task_count(hosts.sparkSession), visitors.groupBy(key).count()
+    visited, total = loads.agg(F.count("*"), F.sum("count")).first()
+    salts = broadcast_if_few(loads.select(key, F.ceil(F.col("count") * tasks / (total or 1)).alias("salts")), visited)
+    guests = visitors.join(salts, key).withColumn("salt", F.pmod(F.xxhash64("query_id"), "salts"))
+    copies = hosts.select(key, F.struct("*").alias("host")).join(salts, key)
+    copies = copies.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    both = copies.unionByName(guests, allowMissingColumns=True)
+    dealt = both.repartitionById(tasks, F.pmod(F.hash(key) + F.col("salt"), F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions(key, "salt", "query_id").mapInArrow(receive, schema)

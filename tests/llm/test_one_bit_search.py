@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from semblance.llm import jobs, one_bit_search
+from semblance.llm.one_bit_codes import Block
 from tests.llm.samples import stored, untidy
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -22,11 +23,11 @@ def recall(found: dict, vectors: dict[int, list[float]], k: int) -> float:
     ids, points, hits = np.array([*vectors]), np.array([*vectors.values()], np.float32).astype(np.float64), 0
     assert found.keys() == {key for key in vectors if key % 20 == 0}
     for query_id, results in found.items():
-        scores = dict(zip(ids.tolist(), points @ points[ids == query_id][0]))
+        scores = dict(zip(ids.tolist(), (points @ points[ids == query_id][0]).tolist()))
         del scores[query_id]
         assert len(dict(results)) == k and results == sorted(results, key=lambda result: (-result[1], result[0]))
         assert [score for _, score in results] == pytest.approx([scores[key] for key, _ in results], rel=1e-12)
-        hits += len(dict(results).keys() & sorted(scores, key=scores.get)[-k:])
+        hits += len(dict(results).keys() & sorted(scores, key=lambda key: (-round(scores[key], 12), key))[:k])
     return hits / (k * len(found))
 
 
@@ -36,19 +37,31 @@ def test_recall_over_many_blocks_of_uneven_vectors_far_from_the_origin(spark, mo
     vectors = dict(enumerate((3 + draw.normal(size=(3000, 24)) * draw.uniform(0.2, 3, (3000, 1))).tolist()))
     table = spark.createDataFrame([*vectors.items()], VECTORS)
     index = one_bit_search.build_index(table)
-    assert index.count() == 30
+    sizes = [len(block.ids) // 8 for block in index.collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 100
     assert recall(lists(one_bit_search.search(index, table.where("vec_id % 20 = 0"), k=5)), vectors, 5) >= 0.98
 
 
+def test_clusters_spare_most_visits_although_a_third_of_the_vectors_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(one_bit_search, "_BLOCK_ROWS", 200)
+    monkeypatch.setattr(one_bit_search, "_PAGE_BYTES", 10_000)
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(41, 32))[np.arange(6000) % 41] + 0.1 * draw.normal(size=(6000, 32))
+    points[4000:] = points[4000]
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    table = spark.createDataFrame([*vectors.items()], VECTORS)
+    index = one_bit_search.build_index(table)
+    result, visits = one_bit_search.search_with_visits(index, table.where("vec_id % 20 = 0"), 5, 2.5)
+    assert recall(lists(result), vectors, 5) >= 0.98 and visits < 0.25 * 300 * index.count()
+
+
 def test_estimates_are_unbiased_and_within_their_bounds(spark):
     draw = np.random.default_rng(1)
     points, query = draw.normal(size=(4000, 48)).astype(np.float32), draw.normal(size=48)
     (block,) = one_bit_search.build_index(spark.createDataFrame([*enumerate(points.tolist())], VECTORS)).collect()
     assert len(block.codes) == 4000 * 256 // 8
-    centre, (scales, shifts, errors) = np.frombuffer(block.centre), np.frombuffer(block.scalars).reshape(3, -1)
-    signs = np.unpackbits(np.frombuffer(block.codes, np.uint8)).reshape(4000, -1) * 2.0 - 1
-    estimates = signs @ ((query - centre) @ one_bit_search._rotation(48, 256, 0)) * scales + shifts + query @ centre
-    deviations = (estimates - points @ query) / (errors * np.linalg.norm(query - centre))
+    estimates, raised = (Block.of(block).estimates(query[None], deviations)[:, 0] for deviations in (0, 1))
+    deviations = (estimates - points @ query) / (raised - estimates)
     assert abs(deviations.mean()) < 0.1 and 0.85 < deviations.std() < 1.15
 
 
