@@ -2,12 +2,13 @@
 
 **The rule for ids.** Results are keyed by id, so an operator that relates rows to each other leaves out
 rows without an id, and of rows that share an id it takes one: that whose JSON form sorts last.
+
+**Empty tables.** Every operator takes a table without rows, and returns none, with its usual columns.
 """
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from semblance.operators.joins import shuffled
@@ -15,9 +16,6 @@ from semblance.operators.ranking import first_per_group
 from semblance.session import ship_package
 from semblance.steps import Steps
 
-MAX_RANGES = 1 << 15
-_SAMPLES_PER_RANGE = 16
-
 Edit = Callable[[Column, Column], Column]
 
 
@@ -52,10 +50,10 @@ def with_text(docs: DataFrame, spans: DataFrame, edit: Edit, drop: Edit | None =
     return rows.select(F.when(spans.isNull(), F.col("row")).otherwise(edited).alias("row")).select("row.*")
 
 
-def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``kept``, with all their columns, under the rule for ids."""
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in a stored table, with all their columns, under the rule for ids."""
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(shuffled(kept.select("doc_id")), "doc_id", "left_semi").select("row.*")
+    return rows.join(shuffled(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
 
 
 def join_back(rows: DataFrame, totals: DataFrame, key: str, steps: Steps) -> DataFrame:
@@ -79,13 +77,3 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def span_lists(spans: DataFrame) -> DataFrame:
     """``doc_id`` and its ``spans`` as one ascending list."""
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-
-
-def range_bounds(keys: DataFrame, count: int, ranges: int) -> list[Row]:
-    """Ascending rows of ``keys`` that cut its ``count`` distinct rows into about so many ranges, up to ``MAX_RANGES``.
-
-    Unlike the bounds of ``repartitionByRange``, these depend only on the rows and not on how they are partitioned.
-    """
-    stride = max(1, math.ceil(count / (min(max(ranges, 1), MAX_RANGES) * _SAMPLES_PER_RANGE)))
-    sample = sorted(keys.where(F.pmod(F.xxhash64(*keys.columns), F.lit(stride)) == 0).collect())
-    return sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]

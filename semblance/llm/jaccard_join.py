@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from semblance.functions.arrow import repeat_with_index, to_lists
 from semblance.llm.buffers import by_size, factorize, hash_words, mix, offsets_of, random_words, runs_of, split_words
 from semblance.llm.components import connected_components
-from semblance.llm.corpus import join_back, only, texts_of
-from semblance.operators.joins import shuffled
+from semblance.llm.corpus import join_back, texts_of, without
+from semblance.operators.joins import broadcast_if_few, shuffled
 from semblance.session import task_count
 from semblance.steps import Steps, saved
 
 _SIGNED_AT_ONCE = 1 << 19
 _CELL_BYTES = 2 << 20
 _CELL_TEXTS = 512
+_CELLS_PER_SALT = 64
 _MATRIX_ELEMENTS = 1 << 22
 _LINKS = "doc_id long, links long, least long"
 
@@ -62,8 +63,8 @@ def similarity_classes(
     classes are the same, but texts that are already known to share one are not compared.
 
     Words are lower-cased and split at white space. A text with fewer than ``words`` is a single n-gram, so null, empty
-    and blank texts are copies of each other. Texts of any length count whole. The rule for ids applies, and other
-    columns are ignored.
+    and blank texts are copies of each other. Texts of any length count whole, and an empty table gives no rows. The
+    rule for ids applies, and other columns are ignored.
     """
     texts, (bands, rows) = texts_of(docs), choose_bands(threshold, recall, max_hashes)
     with Steps(docs.sparkSession, "jaccard") as steps:
@@ -92,7 +93,7 @@ def similarity_classes(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """The document with the smallest id of each class of ``similarity_classes``, with all its columns."""
-    return only(docs, similarity_classes(docs, threshold, words, count_links=False).where("doc_id = class_id"))
+    return without(docs, similarity_classes(docs, threshold, words, count_links=False).where("doc_id != class_id"))
 
 
 def _shared_buckets(signed: DataFrame, steps: Steps) -> DataFrame:
@@ -165,9 +166,19 @@ class _Comparison:
         return shuffled(self.steps.save(cells))
 
     def _tiles(self, cells: DataFrame, some: DataFrame, entries: DataFrame) -> DataFrame:
-        """The ``cell`` of each of ``some`` entries with each ``other`` cell in the same bucket."""
+        """The ``cell`` of each of ``some`` entries with each ``other`` cell in the same bucket.
+
+        The cells of a crowded bucket are salted, so that many tasks share the listing of its tiles.
+        """
         own, others = (side.join(cells, "doc_id").select("bucket", "cell").distinct() for side in (some, entries))
-        return own.join(shuffled(others.toDF("bucket", "other")), "bucket")
+        others = self.steps.save(others)
+        salts = others.groupBy("bucket").agg(F.ceil(F.count("*") / _CELLS_PER_SALT).alias("salts")).where("salts > 1")
+        salts = broadcast_if_few(salts, salts.count())
+        own, others = (side.join(salts, "bucket", "left") for side in (others if some is entries else own, others))
+        own = own.selectExpr("bucket", "cell", "pmod(xxhash64(cell), nvl(salts, 1)) AS salt")
+        others = others.selectExpr("bucket", "cell AS other", "explode(sequence(0, nvl(salts, 1) - 1)) AS salt")
+        key = ["bucket", "salt"]
+        return own.repartition(task_count(cells.sparkSession), *key).join(shuffled(others), key)
 
     def _verify(self, cells: DataFrame, tiles: DataFrame) -> DataFrame:
         """Rows of a ``doc_id``, some of its ``links``, and the ``least`` id that those connect it with.

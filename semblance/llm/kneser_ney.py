@@ -5,6 +5,7 @@ model knows, plus a gain for each n-gram ending in it that the model knows. Thos
 So the model is one ``weight`` per n-gram, and a text is scored by joining its n-grams with that table and summing.
 
 Words are whatever white space separates, case and punctuation included. An n-gram of a language is a 64-bit hash.
+Documents need ids of their own, as ``corpus.one_per_id`` gives them.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from semblance.broadcasts import released_afterwards, share
 from semblance.llm.buffers import by_size, hash_words, mix, random_words, runs_of, split_words
-from semblance.llm.corpus import texts_of
 from semblance.operators.joins import broadcast_if_few, shuffled
 from semblance.steps import Steps, saved
 
@@ -162,7 +162,7 @@ class _Grams:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return texts_of(docs, "lang").withColumn("lang", F.coalesce(F.col("lang").cast("string"), F.lit("")))
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text", "nvl(string(lang), '') AS lang")
 
 
 def _counts(texts: DataFrame, order: int, steps: Steps) -> DataFrame:

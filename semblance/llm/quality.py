@@ -2,24 +2,29 @@
 
 Junk is either unlike the trusted text, which gives a high perplexity, or a few common words over and over, which
 gives a low one. The low side is judged by the model's lowest order, so that a text is not taken for junk just because
-the model has learnt it, or a copy of it, by heart. Repeating words of middling frequency gives an ordinary perplexity
-under the model, but a low one under the text's own word counts, as in a cache model (Kuhn and De Mori 1990).
+the model has learnt it, or a copy of it, by heart.
+
+Repeating words of middling frequency gives an ordinary perplexity under the model. Such texts are flagged separately,
+by a low one under their own word counts, as in a cache model (Kuhn and De Mori 1990).
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from semblance.llm import kneser_ney
-from semblance.llm.corpus import only, texts_of
+from semblance.llm.corpus import texts_of, without
 from semblance.operators.joins import broadcast_if_few, shuffled
 from semblance.steps import Steps, saved
 
 _DRAWS = 1 << 40
 _LANGUAGE_BYTES = 128
 
+# Logarithms are rounded to multiples of 1 / _BINS. Their quantiles are then exact, from a histogram of bounded size.
+_BINS = 1024
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -28,7 +33,10 @@ class Calibration:
     The model is fitted on a sample of them: ``training_share`` of their text, or more if that is less than
     ``min_training_chars``, but at most half and about ``max_training_chars``. All the others set the limits: the
     ``quantile`` of their perplexities times ``tolerance``, and the opposite quantiles of their word perplexities and
-    own perplexities divided by it. A language with fewer than ``min_held_out`` such documents has no limits.
+    own perplexities divided by it. Given two different texts, there is always at least one for each purpose.
+
+    A few documents say little of a quantile, so each language's is averaged with that of all languages together, which
+    counts as ``prior_documents``. Both are measured from the language's own median.
 
     A few words say little, so every text is judged as if it also had ``prior_words`` different words of the language's
     median perplexity. Otherwise the shortest texts would decide the quantiles.
@@ -41,7 +49,7 @@ class Calibration:
     quantile: float = 0.99
     tolerance: float = 1.3
     prior_words: int = 64
-    min_held_out: int = 10
+    prior_documents: int = 100
     seed: int = 0
 
 
@@ -51,22 +59,24 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Calibration()) -> DataFrame:
-    """Per document: ``kneser_ney.perplexities``, ``own_perplexity``, its three limits, and whether to ``keep`` it.
+    """Per document: ``kneser_ney.perplexities``, their limits, whether to ``keep`` it, and if it ``is_repetitive``.
 
     ``trusted`` lists the ``doc_id`` of clean documents. A text without words, null included, is rejected. Any other
-    is scored whole, and is kept if its language has no limits or it is within them; a tie is within. Null is a
-    language of its own, shown as empty. The rule for ids applies, and other columns are ignored.
+    is scored whole, and is kept if it is within its limits; a tie is within. A language with fewer than two different
+    trusted texts has no limits: its texts are kept, but ``is_judged`` is false. Null is a language of its own, shown
+    as empty. An empty table gives no rows. The rule for ids applies, and other columns are ignored.
     """
     texts = texts_of(docs, "lang").withColumn("lang", F.coalesce(F.col("lang").cast("string"), F.lit("")))
     # Drawing by text keeps all copies of a text on the same side of the split.
-    draw = F.pmod(F.xxhash64("text", F.lit(calibration.seed)), F.lit(_DRAWS)) / _DRAWS
+    draw = F.pmod(F.xxhash64("text", F.lit(calibration.seed)), F.lit(_DRAWS))
     with Steps(docs.sparkSession, "quality") as steps:
         known = texts.select("doc_id", "lang", F.length("text").alias("chars"), draw.alias("draw"))
         known = steps.save(steps.save(known).join(shuffled(trusted.select("doc_id")), "doc_id", "left_semi"))
         least = F.try_divide(F.lit(calibration.min_training_chars), F.sum("chars"))
         most = F.try_divide(F.lit(calibration.max_training_chars), F.sum("chars"))
         share = F.least(F.greatest(least, F.lit(calibration.training_share)), most, F.lit(0.5))
-        shares = steps.save(known.groupBy("lang").agg(share.alias("share")))
+        share = F.greatest(F.least(share * _DRAWS, F.max("draw")), F.min("draw") + 1)
+        shares = steps.save(known.where("chars > 0").groupBy("lang").agg(share.alias("share")))
         languages = shares.count()
         known = known.join(broadcast_if_few(shares, languages, _LANGUAGE_BYTES), "lang")
 
@@ -77,23 +87,32 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
         scores = scores.withColumn("own_perplexity", words / F.exp(F.try_divide("repetition", words)))
 
         held_out = scores.where("n_words > 0").join(shuffled(known.where("draw >= share")), "doc_id", "left_semi")
-        limits = saved(_limits(steps.save(held_out), languages, calibration), "quality-limits")
+        limits = saved(_limits(steps.save(held_out), languages, calibration, steps), "quality-limits")
 
     trust = _trust(calibration)
-    judged = scores.join(broadcast_if_few(limits, languages, _LANGUAGE_BYTES), "lang", "left").select(
+    limited = scores.join(broadcast_if_few(limits, languages, _LANGUAGE_BYTES), "lang", "left").select(
         *scores.columns,
-        (F.col("median") * F.exp(F.try_divide("most_excess", trust))).alias("max_perplexity"),
-        (F.col("word_median") * F.exp(F.try_divide("least_word_excess", trust))).alias("min_word_perplexity"),
+        F.exp(F.col("median") + F.try_divide("most_excess", trust)).alias("max_perplexity"),
+        F.exp(F.col("word_median") + F.try_divide("least_word_excess", trust)).alias("min_word_perplexity"),
         "min_own_perplexity",
     )
-    is_varied = "word_perplexity >= min_word_perplexity AND own_perplexity >= min_own_perplexity"
-    is_within = F.expr(f"coalesce(perplexity <= max_perplexity AND {is_varied}, true)")
-    return judged.withColumn("keep", (F.col("n_words") > 0) & is_within)
+    return judge(limited)
+
+
+def judge(limited: DataFrame) -> DataFrame:
+    """The last step of ``classify``, which can be repeated on its result with other limits."""
+    is_within = "perplexity <= max_perplexity AND word_perplexity >= min_word_perplexity"
+    verdicts = {
+        "is_judged": "n_words = 0 OR max_perplexity IS NOT NULL",
+        "is_repetitive": "nvl(own_perplexity < min_own_perplexity, false)",
+        "keep": f"n_words > 0 AND nvl({is_within}, true)",
+    }
+    return limited.withColumns({name: F.expr(verdict) for name, verdict in verdicts.items()})
 
 
 def keep_clean(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Calibration()) -> DataFrame:
-    """The documents that ``classify`` keeps, with all their columns."""
-    return only(docs, classify(docs, trusted, calibration).where("keep"))
+    """The documents that ``classify`` keeps and does not find repetitive, with all their columns."""
+    return without(docs, classify(docs, trusted, calibration).where("is_repetitive OR NOT keep"))
 
 
 def _trust(calibration: Calibration) -> Column:
@@ -101,24 +120,40 @@ def _trust(calibration: Calibration) -> Column:
     return F.try_divide("n_words", F.col("n_words") + calibration.prior_words)
 
 
-def _limits(held_out: DataFrame, languages: int, calibration: Calibration) -> DataFrame:
-    """Per language, the medians, how far the logarithm of a perplexity may stray from them, and the least own one."""
-    medians = held_out.groupBy("lang").agg(
-        F.percentile_approx("perplexity", 0.5).alias("median"),
-        F.percentile_approx("word_perplexity", 0.5).alias("word_median"),
-        F.count("perplexity").alias("documents"),
+def _limits(held_out: DataFrame, languages: int, calibration: Calibration, steps: Steps) -> DataFrame:
+    """Per language, the median logarithms of perplexities, how far one may stray from them, and the least own one."""
+    high, low = calibration.quantile, 1 - calibration.quantile
+    logs = {f"{of}median": (F.ln(f"{of}perplexity"), 0.5) for of in ("", "word_")}
+    medians = broadcast_if_few(steps.save(_quantiles(held_out, logs).drop("documents")), languages, _LANGUAGE_BYTES)
+    excess, word_excess = (_trust(calibration) * (value - F.col(median)) for median, (value, _) in logs.items())
+    tails = {"most": (excess, high), "least": (word_excess, low), "least_own": (F.ln("own_perplexity"), low)}
+    twice = held_out.join(medians, "lang").withColumn("lang", F.explode(F.array("lang", F.lit(None))))
+    quantiles = steps.save(_quantiles(twice, tails))
+
+    pool, documents = quantiles.where("lang IS NULL").first() or dict.fromkeys(tails, 0), F.col("documents")
+    evidence = documents / (documents + calibration.prior_documents)
+    most, least, least_own = (evidence * F.col(name) + (1 - evidence) * pool[name] for name in tails)
+    # The median of few documents is itself uncertain, which widens the limits as it does a prediction interval.
+    width, slack = F.sqrt(1 + 1 / documents), math.log(calibration.tolerance)
+    return quantiles.join(medians, "lang").select(
+        *medians.columns,
+        (width * most + slack).alias("most_excess"),
+        (width * least - slack).alias("least_word_excess"),
+        # A text's own perplexity grows with its length, so none is held to more than that of the prior words alone.
+        (F.least(F.exp(least_own), F.lit(calibration.prior_words)) / calibration.tolerance).alias("min_own_perplexity"),
     )
-    medians = medians.where(F.col("documents") >= calibration.min_held_out)
-    excess, word_excess = (_trust(calibration) * F.expr(f"ln({of}perplexity / {of}median)") for of in ("", "word_"))
-    slack = math.log(calibration.tolerance)
-    # A text's own perplexity grows with its length, so none is held to more than that of the prior words alone.
-    least_own = F.least(F.percentile_approx("own_perplexity", 1 - calibration.quantile), F.lit(calibration.prior_words))
-    return (
-        held_out.join(broadcast_if_few(medians, languages, _LANGUAGE_BYTES), "lang")
-        .groupBy("lang", "median", "word_median")
-        .agg(
-            (F.percentile_approx(excess, calibration.quantile) + slack).alias("most_excess"),
-            (F.percentile_approx(word_excess, 1 - calibration.quantile) - slack).alias("least_word_excess"),
-            (least_own / calibration.tolerance).alias("min_own_perplexity"),
-        )
+
+
+def _quantiles(rows: DataFrame, wanted: dict[str, tuple[Column, float]]) -> DataFrame:
+    """Per ``lang``, its number of ``documents``, and by name the least value that a given share does not exceed."""
+    measures = [
+        F.struct(F.lit(name).alias("name"), F.lit(share).alias("share"), F.rint(value * _BINS).alias("bin"))
+        for name, (value, share) in wanted.items()
+    ]
+    tallies = rows.select("lang", F.inline(F.array(measures))).groupBy("lang", "name", "share", "bin").count()
+    whole = Window.partitionBy("lang", "name")
+    sums = {"documents": F.sum("count").over(whole), "reached": F.sum("count").over(whole.orderBy("bin"))}
+    above = tallies.repartition("lang").withColumns(sums).where("reached >= share * documents")
+    return above.groupBy("lang", "documents").agg(
+        *((F.min(F.when(F.col("name") == name, F.col("bin"))) / _BINS).alias(name) for name in wanted)
     )

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from semblance.llm import jaccard_join, jobs
 from semblance.llm.components import connected_components
@@ -68,6 +69,7 @@ def test_a_group_of_near_copies_larger_than_a_cell_loses_no_link(spark):
 
 def test_classes_without_counts_are_the_same_even_where_the_hub_connects_little(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_CELL_TEXTS", 4)
+    monkeypatch.setattr(jaccard_join, "_CELLS_PER_SALT", 2)
     chains = [numbered(1000 * chain + 10 * step, 104) for chain in range(3) for step in range(8)]
     pairs = [f"{numbered(5000, 80)} {numbered(6000 + 100 * (n // 2), 25)} end{n}" for n in range(60)]
     texts = random.Random(4).sample(chains + pairs, len(chains + pairs))
@@ -76,6 +78,16 @@ def test_classes_without_counts_are_the_same_even_where_the_hub_connects_little(
     assert {key: row["class_id"] for key, row in result.items()} == expected and len({*expected.values()}) == 33
 
 
+def test_the_tiles_of_a_crowded_bucket_are_listed_by_several_tasks(spark):
+    entries = spark.range(403).selectExpr("id AS doc_id", "id div 400 AS bucket")
+    with Steps(spark, "test") as steps:
+        comparison = jaccard_join._Comparison(entries, entries, 0.8, 5, steps)
+        tiles = comparison._tiles(entries.selectExpr("doc_id", "doc_id AS cell"), entries, entries)
+        listed = tiles.select("cell", "other", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert len(listed) == len(listed.drop_duplicates(["cell", "other"])) == 400**2 + 3**2
+    assert listed["task"].value_counts().max() < 0.6 * len(listed)
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     docs = untidy(documents(spark, {5: prose(1, 200), 3: prose(1, 200) + " end", 9: prose(2, 200), 4: None, 8: ""}))
     kept = jaccard_join.drop_near_duplicates(docs)

@@ -47,6 +47,10 @@ def in_languages(spark, texts: dict[str | None, list]):
     return spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
 
 
+def stays(row) -> bool:
+    return row["keep"] and not row["is_repetitive"]
+
+
 def test_the_plain_model_is_a_distribution():
     model = PlainModel([prose(seed, 100, 60) for seed in range(20)], 3)
     for context in [("lo", "lo"), (" begin", " begin"), ("unknown", "mé")]:
@@ -90,12 +94,51 @@ def test_repeated_words_go_although_the_model_finds_them_ordinary(spark):
     few_words = [prose(seed, 8, 500) for seed in range(100, 120)]
     texts = [*clean, *few_words, *(f"{words} " * 50 for words in few_words)]
     result = by_id(quality.classify(documents(spark, texts), spark.range(80).toDF("doc_id")))
-    assert [key for key in sorted(result) if result[key]["keep"]] == [*range(100)]
-    assert any(
-        row["perplexity"] <= row["max_perplexity"] and row["word_perplexity"] >= row["min_word_perplexity"]
-        for row in result.values()
-        if not row["keep"]
-    )
+    assert [key for key in sorted(result) if stays(result[key])] == [*range(100)]
+    assert any(row["keep"] and row["is_repetitive"] for row in result.values())
+
+
+def test_junk_goes_in_a_language_with_few_trusted_texts(spark):
+    # The junk is made up for the test.
+    rare = [*(prose(seed, 300, 500) for seed in range(200, 210)), prose(1, 300).upper(), "lo " * 300]
+    docs = in_languages(spark, {"common": [prose(seed, 200, 500) for seed in range(80)], "rare": rare, "none": ["X"]})
+    result = by_id(quality.classify(docs, spark.range(104).toDF("doc_id")))
+    assert [key for key in sorted(result) if not result[key]["keep"]] == [110, 111]
+    assert [key for key, row in result.items() if not row["is_judged"]] == [200]
+
+
+def test_limits_and_verdicts_equal_a_plain_version_on_any_partitioning(spark):
+    texts = {"a": [prose(seed, 20 + 3 * seed, 300 + 40 * seed) for seed in range(70)]}
+    texts["b"] = [prose(seed, 150, 100 << seed % 9) for seed in range(100, 120)]
+    docs, settings = in_languages(spark, texts), quality.Calibration(quantile=0.8, tolerance=1.01, prior_documents=10)
+    one, other = (by_id(quality.classify(docs.repartition(n), docs, settings)) for n in (1, 5))
+    assert one == other
+
+    def quantile(values: list[float], share: float) -> float:
+        return sorted(round(value * 1024) / 1024 for value in values)[math.ceil(share * len(values)) - 1]
+
+    def trust(row: dict) -> float:
+        return row["n_words"] / (row["n_words"] + 64)
+
+    held_out = [one[key] for key in by_id(docs.where(f"pmod(xxhash64(text, 0), {2**40}) >= {2**39}"))]
+    by_lang, kept = {lang: [row for row in held_out if row["lang"] == lang] for lang in texts}, {*one}
+    for name, limit, share, sign in [("perplexity", "max", 0.8, 1), ("word_perplexity", "min", 1 - 0.8, -1)]:
+        median = {lang: quantile([math.log(row[name]) for row in rows], 0.5) for lang, rows in by_lang.items()}
+        excess = {lang: [trust(row) * (math.log(row[name]) - median[lang]) for row in by_lang[lang]] for lang in texts}
+        for key, row in one.items():
+            own = excess[row["lang"]]
+            mean = (len(own) * quantile(own, share) + 10 * quantile(sum(excess.values(), []), share)) / (len(own) + 10)
+            allowed = mean * math.sqrt(1 + 1 / len(own)) + sign * math.log(1.01)
+            expected = math.exp(median[row["lang"]] + allowed / trust(row))
+            assert row[f"{limit}_{name}"] == pytest.approx(expected)
+            kept -= {key} if sign * row[name] > sign * expected else set()
+    assert kept == {key for key, row in one.items() if row["keep"]} and 20 < len(kept) < 80
+
+
+def test_a_tie_is_within_the_limits(spark):
+    names = ["perplexity", "word_perplexity", "own_perplexity"]
+    names += ["n_words", "max_perplexity", "min_word_perplexity", "min_own_perplexity"]
+    assert stays(quality.judge(spark.range(1).select(*(F.lit(7.0).alias(name) for name in names))).first())
 
 
 @pytest.mark.parametrize("texts", [[], ["some words"]])
@@ -116,7 +159,7 @@ def test_accuracy_on_labels_that_were_held_back(spark, data_dir):
     assert result.keys() == stored(data_dir, "documents", "doc_id", "text").keys()
     truth = stored(data_dir, "labels", "doc_id", "quality")
     held_back = [result[key] for key, label in truth.items() if label == 1 and key % 4 == 0]
-    good = [row["keep"] for row in held_back if row["n_words"]]
-    bad = [result[key]["keep"] for key, label in truth.items() if label == 0 and result[key]["max_perplexity"]]
+    good = [stays(row) for row in held_back if row["n_words"]]
+    bad = [stays(result[key]) for key, label in truth.items() if label == 0 and result[key]["max_perplexity"]]
     assert sum(good) >= 0.98 * len(good) > 0
     assert sum(bad) <= 0.15 * len(bad) and bad
