@@ -39,13 +39,15 @@ _FILTER_PAGE_BITS = 1 << 22
 _MOST_FILTER_PAGES = 64
 
 
-def train(docs: DataFrame, order: int = 3) -> DataFrame:
+def train(docs: DataFrame, order: int = 3, min_vocabulary: int = 1) -> DataFrame:
     """The model of each ``lang`` among the documents: per n-gram ``key``, its ``weight`` and how often it was ``seen``.
 
-    ``word_weight`` is the part of the weight that belongs to the lowest order. A null language is a language too.
+    Below the lowest order, all known words and one unknown are equally likely. Little text knows few words and would
+    make unknown ones too likely, so there are taken to be ``min_vocabulary`` at least. ``word_weight`` is the weight
+    under the lowest order alone, with only its own words. A null language is a language too.
     """
-    if order < 1:
-        raise ValueError("the order must be positive")
+    if order < 1 or min_vocabulary < 1:
+        raise ValueError("the order and the vocabulary must be positive")
     with Steps(docs.sparkSession, "kneser-ney") as steps:
         counts = _counts(_texts(docs), order, steps)
         discounts = steps.save(_discounts(counts))
@@ -64,20 +66,18 @@ def train(docs: DataFrame, order: int = 3) -> DataFrame:
         grams = steps.save(grams)
 
         # The empty context occurs once per word, and stands for the probability of an unknown one.
-        terms = [contexts.selectExpr("order", "context", "ln(back_off * if(order = 1, uniform, 1))", "uses")]
-        level = grams.where("order = 1").withColumn("lower", F.col("uniform"))
+        base, if_word = f"least(uniform, 1D / {min_vocabulary})", "if(order = 1, {}, 0)".format
+        unknown = [f"ln(back_off * if(order = 1, {base}, 1))", if_word("ln(back_off * uniform)")]
+        gains = ["log1p(own / (back_off * lower))", if_word("log1p(own / (back_off * uniform))")]
+        terms = [contexts.selectExpr("context", *unknown, "uses")]
+        level = grams.where("order = 1").withColumn("lower", F.expr(base))
         for next_order in range(2, order + 2):
-            terms.append(level.selectExpr("order", "key", "log1p(own / (back_off * lower))", "seen"))
+            terms.append(level.selectExpr("key", *gains, "seen"))
             lower = level.selectExpr("key AS suffix", "own + back_off * lower AS lower")
             level = grams.where(F.col("order") == next_order).join(shuffled(lower), "suffix")
-        weight = F.round(F.col("term") * _SCALE).cast("long")
-        model = reduce(DataFrame.union, terms).toDF("order", "key", "term", "seen").groupBy("key")
-        model = model.agg(
-            F.sum(weight).alias("weight"),
-            F.sum(F.when(F.col("order") == 1, weight).otherwise(0)).alias("word_weight"),
-            F.max("seen").alias("seen"),
-        )
-        return saved(model, "language-model")
+        sums = [F.sum(F.round(F.col(name) * _SCALE).cast("long")).alias(name) for name in _WEIGHTS]
+        model = reduce(DataFrame.union, terms).toDF("key", *_WEIGHTS, "seen").groupBy("key")
+        return saved(model.agg(*sums, F.max("seen").alias("seen")), "language-model")
 
 
 def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: int = 1 << 19) -> DataFrame:
@@ -101,9 +101,10 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = 3, hot_grams: i
 
         roots = steps.save(totals.selectExpr("root AS key").distinct())
         count = roots.count()
-        unknown = model.join(broadcast_if_few(roots, count), "key").selectExpr("key AS root", "weight AS unknown")
-        totals = totals.join(broadcast_if_few(unknown, count), "root", "left")
-        scores = [f"exp(-(unknown + {of}weight / (n_words + 1)) / {_SCALE}) AS {of}perplexity" for of in ("", "word_")]
+        unknown = model.join(broadcast_if_few(roots, count), "key").select("key", *_WEIGHTS)
+        totals = totals.join(broadcast_if_few(unknown.toDF("root", "unknown", "word_unknown"), count), "root", "left")
+        mean = "({0}unknown + {0}weight / (n_words + 1))".format
+        scores = [f"exp(-{mean(of)} / {_SCALE}) AS {of}perplexity" for of in ("", "word_")]
         scored = texts.drop("text").join(shuffled(totals), "doc_id")
         return saved(scored.selectExpr("doc_id", "lang", "n_words", *scores, "repetition"), "perplexities")
 

@@ -43,6 +43,7 @@ class Calibration:
     """
 
     order: int = 3
+    min_vocabulary: int = 1 << 13
     training_share: float = 0.05
     min_training_chars: int = 1_000_000
     max_training_chars: int = 1_000_000_000
@@ -82,7 +83,8 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
 
         training = steps.save(known.where("draw < share").select("doc_id"))
         training = steps.save(texts.join(broadcast_if_few(training, training.count()), "doc_id", "left_semi"))
-        scores = kneser_ney.perplexities(texts, kneser_ney.train(training, calibration.order), calibration.order)
+        model = kneser_ney.train(training, calibration.order, calibration.min_vocabulary)
+        scores = kneser_ney.perplexities(texts, model, calibration.order)
         words = F.col("n_words") + calibration.prior_words
         scores = scores.withColumn("own_perplexity", words / F.exp(F.try_divide("repetition", words)))
 

@@ -28,17 +28,18 @@ class PlainModel:
         words = [" begin"] * (self.order - 1) + (text or "").split() + [" end"]
         return [tuple(words[start : start + self.order]) for start in range(len(words) - self.order + 1)]
 
-    def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.followers[()]) + 1)
+    def probability(self, gram: tuple, words: int = 1) -> float:
+        lower = self.probability(gram[1:], words) if len(gram) > 1 else 1 / max(len(self.followers[()]) + 1, words)
         if not (followers := self.followers.get(gram[:-1])):
             return lower
         discounts, count = [0, *self.discounts[len(gram)]], followers.get(gram[-1], 0)
         freed = sum(discounts[min(each, 3)] for each in followers.values())
         return (count - discounts[min(count, 3)] + freed * lower) / sum(followers.values())
 
-    def perplexity(self, text: str | None, order: int) -> float:
+    def perplexity(self, text: str | None, order: int, words: int = 1) -> float:
         grams = Counter(gram[-order:] for gram in self.grams(text))
-        return math.exp(-sum(count * math.log(self.probability(gram)) for gram, count in grams.items()) / grams.total())
+        total = sum(count * math.log(self.probability(gram, words)) for gram, count in grams.items())
+        return math.exp(-total / grams.total())
 
 
 def in_languages(spark, texts: dict[str | None, list]):
@@ -58,10 +59,10 @@ def test_the_plain_model_is_a_distribution():
         assert total == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_perplexities_equal_the_definition_however_much_is_broadcast(spark, order):
+@pytest.mark.parametrize("order, words", [(1, 1), (3, 1), (4, 100)])
+def test_perplexities_equal_the_definition_however_much_is_broadcast(spark, order, words):
     training = {"a": [prose(seed, 150, 900) for seed in range(30)] + ["", "lo"], None: ["lo mé lo", "mé mé"]}
-    model = kneser_ney.train(in_languages(spark, training), order)
+    model = kneser_ney.train(in_languages(spark, training), order, words)
     plain = {lang or "": PlainModel(texts, order) for lang, texts in training.items()}
 
     texts = [*ODD_TEXTS, training["a"][0], prose(99, 300, 900), "lo mé lo"]
@@ -70,8 +71,8 @@ def test_perplexities_equal_the_definition_however_much_is_broadcast(spark, orde
     assert joined == mixed and len(joined) == 3 * len(texts)
     for doc_id, row in joined.items():
         own, text = plain.get(row["lang"]), texts[doc_id % 100]
-        expected = pytest.approx([own.perplexity(text, n) for n in (order, 1)], rel=1e-5) if own else [None, None]
-        assert [row["perplexity"], row["word_perplexity"]] == expected
+        expected = [own.perplexity(text, order, words), own.perplexity(text, 1)] if own else [None, None]
+        assert [row["perplexity"], row["word_perplexity"]] == pytest.approx(expected, rel=1e-5)
         counts = Counter((text or "").split()).values()
         assert row["repetition"] == pytest.approx(sum(count * math.log(count) for count in counts), abs=1e-3)
 
