@@ -11,11 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from semblance.operators.joins import shuffled
+from semblance.operators.joins import broadcast_if_few, shuffled
 from semblance.operators.ranking import first_per_group
 from semblance.session import ship_package
 from semblance.steps import Steps
 
+_SPAN_BYTES = 128
+
 Edit = Callable[[Column, Column], Column]
 
 
@@ -37,9 +39,11 @@ def texts_of(docs: DataFrame, *columns: str) -> DataFrame:
 def with_text(docs: DataFrame, spans: DataFrame, edit: Edit, drop: Edit | None = None) -> DataFrame:
     """The documents with all their columns, where those that have ``spans`` get the text ``edit(text, spans)``.
 
-    An ``n_chars`` column follows the text. Documents for which ``drop(text, spans)`` holds are left out.
+    An ``n_chars`` column follows the text. Documents for which ``drop(text, spans)`` holds are left out. The spans are
+    counted first, and while they are few the texts are not shuffled.
     """
-    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(shuffled(spans), "doc_id", "left")
+    spans = broadcast_if_few(spans, spans.agg(F.sum(F.size("spans"))).first()[0] or 0, _SPAN_BYTES)
+    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
     text, spans = F.col("row.text"), F.col("spans")
     if drop:
         rows = rows.where(spans.isNull() | ~drop(text, spans))
@@ -53,7 +57,7 @@ def with_text(docs: DataFrame, spans: DataFrame, edit: Edit, drop: Edit | None =
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in a stored table, with all their columns, under the rule for ids."""
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(shuffled(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
+    return rows.join(broadcast_if_few(dropped.select("doc_id"), dropped.count()), "doc_id", "left_anti").select("row.*")
 
 
 def join_back(rows: DataFrame, totals: DataFrame, key: str, steps: Steps) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from semblance.llm.corpus import merge_spans, span_lists, texts_of, with_text
 from semblance.llm.trigram_index import ANY_TEXT, build_index, search_index, trigram_query
-from semblance.operators.joins import shuffled
+from semblance.operators.joins import broadcast_if_few
 from semblance.steps import saved
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
@@ -66,10 +66,11 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     found = []
     if queries:
-        candidates = search_index(build_index(texts) if index is None else index, queries)
+        candidates = saved(search_index(build_index(texts) if index is None else index, queries), "candidates")
+        candidates = broadcast_if_few(candidates, candidates.count(), 32 * (len(queries) + 1))
         indexed = [rule for rule in rules if rule.kind in queries]
         matches = [F.when(F.array_contains("names", rule.kind), _matches(rule)) for rule in indexed]
-        found.append(_positions(texts.join(shuffled(candidates), "doc_id"), matches))
+        found.append(_positions(texts.join(candidates, "doc_id"), matches))
     if matches := [_matches(rule) for rule in rules if rule.kind not in queries]:
         found.append(_positions(texts, matches))
     return reduce(DataFrame.union, found)
