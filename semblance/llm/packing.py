@@ -210,6 +210,7 @@ def _members_turns(turns: DataFrame, queues: DataFrame, span: int) -> DataFrame:
     groups = members.groupBy(F.expr(f"number div {_GROUP_MEMBERS} AS queue"))
     groups = groups.agg(F.expr("sort_array(collect_list(struct(size, number))) AS members"))
     dealt = turns.withColumn("bundle", F.expr(f"taken_from div {_TOKENS_PER_BUNDLE}"))
+    dealt = dealt.repartition(task_count(turns.sparkSession), "queue", "bundle")
     bundles = dealt.groupBy("queue", "bundle").agg(
         F.expr("min(taken_from) AS earlier"),
         F.expr("max(taken_from + taken) AS size"),
