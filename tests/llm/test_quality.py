@@ -72,7 +72,7 @@ def test_perplexities_equal_the_definition_however_much_is_broadcast(spark, orde
     for doc_id, row in joined.items():
         own, text = plain.get(row["lang"]), texts[doc_id % 100]
         expected = [own.perplexity(text, order, words), own.perplexity(text, 1)] if own else [None, None]
-        assert [row["perplexity"], row["word_perplexity"]] == pytest.approx(expected, rel=1e-5)
+        assert [row["perplexity"], row["word_perplexity"]] == (pytest.approx(expected, rel=1e-5) if own else expected)
         counts = Counter((text or "").split()).values()
         assert row["repetition"] == pytest.approx(sum(count * math.log(count) for count in counts), abs=1e-3)
 
