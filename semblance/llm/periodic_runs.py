@@ -16,13 +16,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from semblance.functions.arrow import from_pairs, repeat_with_index
 from semblance.llm.buffers import by_size, offsets_of, runs_of
-from semblance.llm.corpus import texts_of
+from semblance.llm.corpus import merge_spans, span_lists, texts_of, with_text
+from semblance.steps import saved
 
 _SEARCHED_AT_ONCE = 1 << 18
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 _RESULT = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
 
@@ -52,6 +55,27 @@ def find_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     return texts_of(docs).mapInArrow(search, _RESULT)
 
 
+def collapse_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
+    """The documents with all their columns, where every run is cut to its first period and the layout is kept.
+
+    The words are those of ``collapsed``, but each takes along the white space before it, so line breaks survive and a
+    text without runs, null included, stays as it is. An ``n_chars`` column follows the text. Long texts, empty tables
+    and ids are treated as in ``find_runs``.
+    """
+
+    def cut(text: Column, spans: Column) -> Column:
+        def between_spans(words: Column) -> Column:
+            starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words).cast("long"))
+            return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
+
+        # Passing the words as an argument splits the text once, and not once per span.
+        return F.array_join(F.transform(F.array(F.split(text, _WORD_END)), between_spans)[0], "")
+
+    runs = find_runs(docs, min_length).select("doc_id", F.inline("runs"))
+    repeats = runs.selectExpr("doc_id", "start + period AS start", "start + length AS end")
+    return with_text(docs, saved(span_lists(merge_spans(repeats)), "runs"), cut)
+
+
 class _Factors(NamedTuple):
     """One level of the dictionary: the factors of ``length`` words that occur more than once in their text.
 

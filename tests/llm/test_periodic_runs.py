@@ -85,3 +85,23 @@ def test_texts_are_not_shuffled(spark, data_dir):
 def test_job_finds_the_runs_of_the_stored_documents(spark, data_dir):
     texts = stored(data_dir, "documents", "doc_id", "text")
     assert_finds_all_runs(by_id(jobs.looping_documents(spark, data_dir)), texts)
+
+
+def test_collapsing_keeps_the_layout_and_all_columns(spark):
+    # Made-up texts that loop.
+    looping = " Title\n\n" + "buy now\n" * 8 + "\tthe end " + "ha " * 30 + "\n"
+    overlapping = " ".join(["a b"] * 7 + ["a b c"] * 5 + ["c"] * 12)
+    long = " ".join(f"{number}\n" + "again " * 12 for number in range(5000))
+    texts = dict(enumerate([looping, overlapping, long, *ODD_TEXTS]))
+    docs = untidy(documents(spark, texts))
+    result = periodic_runs.collapse_runs(docs)
+    collapsed = {row.doc_id: row.text for row in result.collect()}
+    assert result.columns == docs.columns and collapsed.keys() == texts.keys()
+    assert collapsed[0] == " Title\n\nbuy now\n\tthe end ha \n"
+    assert collapsed[2] == " ".join(f"{number}\nagain " for number in range(5000))
+    for doc_id in texts.keys() - {2}:
+        words = words_of(texts[doc_id])
+        found = plain_runs(words)
+        assert " ".join(words_of(collapsed[doc_id])) == plain_collapse(words, found)
+        assert found or collapsed[doc_id] == texts[doc_id]
+    assert periodic_runs.collapse_runs(documents(spark, [])).isEmpty()
