@@ -60,8 +60,19 @@ class CellLayout:
     def cell_count(self) -> int:
         return self.centre_count + len(self.overflow)
 
-    def folder(self, cell: str = "cell_id") -> Column:
-        return F.expr(f"{cell} div {self.cells_per_folder}")
+    @property
+    def head_cells(self) -> range:
+        return range(self.centre_count, self.centre_count + self.heads)
+
+    @property
+    def tail_cells(self) -> range:
+        return range(self.centre_count + self.heads, self.cell_count)
+
+    def home(self, extra_cell: int) -> int:
+        return self.overflow[extra_cell - self.centre_count]
+
+    def folder(self) -> Column:
+        return F.expr(f"cell_id div {self.cells_per_folder}")
 
     def folders(self, cells: Iterable[int]) -> set[int]:
         return {cell // self.cells_per_folder for cell in cells}
@@ -108,7 +119,7 @@ def arrange(vectors: DataFrame, shape: tuple[int, int], fit: Fit) -> Arrangement
 
     layout = CellLayout(centres.count, max(1, LEAST_FOLDER_ROWS // max(root, 1)))
     if crowds or fit.hard_bound:
-        return _with_overflow(placed, layout, centres.table, root, 3 * root if fit.hard_bound else rows)
+        return with_overflow(placed, layout, centres.table, root, 3 * root if fit.hard_bound else rows)
     return Arrangement(placed.drop("family"), layout, centres.table)
 
 
@@ -118,7 +129,7 @@ def in_nearest_cells(rows: DataFrame, centres: Centres) -> DataFrame:
     return assigned.withColumnRenamed("vector", "embedding").withColumn("cell_id", F.col("centre_id"))
 
 
-def _with_overflow(rows: DataFrame, plain: CellLayout, centres: DataFrame, root: int, largest: int) -> Arrangement:
+def with_overflow(rows: DataFrame, plain: CellLayout, centres: DataFrame, root: int, largest: int) -> Arrangement:
     """Cut piles into cells of twice ``root``. A pile is a ``family`` of copies, or a cell's rest beyond ``largest``."""
     spark, key, size = rows.sparkSession, ["centre_id", "family"], 2 * root
     sizes = rows.groupBy(key).agg(F.min("image_id").alias("first_id"), F.count("*").alias("size"))

@@ -6,9 +6,11 @@ folder, a search reads the folders of the cells that it visits, and a sync rewri
 enter. Each version of the cells names its version of the directory, which makes the two change as one.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +22,12 @@ from semblance.neighbors.clustering import CENTRES_SCHEMA, Centres
 from semblance.neighbors.probes import CellChoice, Probes
 from semblance.neighbors.reach import within_reach
 from semblance.operators.changes import DECISION_ORDER, decisions, undecided
-from semblance.operators.joins import broadcast_if_few, is_among
+from semblance.operators.joins import broadcast_if_few, is_among, shuffled
 from semblance.scratch import materialize
 from semblance.sources.partitioned import KeyedTable, PartitionedTable
 from semblance.sources.tables import Table, Version
-from semblance.store.cell_layout import CellLayout, Fit, arrange, cell_count, in_nearest_cells, single_cell
+from semblance.store.cell_layout import Arrangement, CellLayout, Fit, arrange, cell_count, in_nearest_cells, single_cell
+from semblance.store.cell_splits import cells_to_split, split_cells, surplus
 from semblance.store.vector_table import VectorTable
 
 # How far a search by distance looks; see Probing.
@@ -46,6 +49,26 @@ _ENTRY = ["image_id", "cell_id", *DECISION_ORDER]
 _ORDER = ["cell_id", "image_id"]
 
 
+class _Moves(NamedTuple):
+    """Materialized ``rows`` with the entries that they have ``replaced``, and how many enter and leave each cell."""
+
+    rows: DataFrame
+    row_count: int
+    entering: Counter[int]
+    leaving: Counter[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Moves":
+        ends = rows.selectExpr("stack(2, cell_id, true, replaced.cell_id, false) AS (cell, enters)")
+        counts = ends.groupBy("cell").agg(F.count_if("enters"), F.count_if(~F.col("enters"))).collect()
+        entering, leaving = (Counter({row.cell: row[n] for row in counts if row.cell is not None}) for n in (1, 2))
+        return cls(rows, sum(row[1] for row in counts), entering, leaving)
+
+    def applied_to(self, sizes: Sequence[int], layout: CellLayout) -> list[int]:
+        after = Counter(dict(enumerate(sizes))) + self.entering - self.leaving
+        return [after[cell] for cell in range(layout.cell_count)]
+
+
 class Snapshot:
     """One version of an index. It stays as it is, whatever is synced or rebuilt afterwards.
 
@@ -68,6 +91,27 @@ class Snapshot:
     def centres(self) -> Centres:
         return self._first_centres(self.layout.centre_count)
 
+    @property
+    def centres_name(self) -> str:
+        """Versions with the same name have the same centres."""
+        return ",".join(self._stored.properties.get("centres", ()))
+
+    @cached_property
+    def cell_sizes(self) -> list[int]:
+        """The rows of each cell. Every change records them, so they need no scan."""
+        return self._stored.properties.get("cell_sizes") or _count_cells(self.vectors, self.layout)
+
+    def changes_since(self, version: int) -> DataFrame:
+        """Each ``image_id`` whose ``embedding`` differs from that ``before``, in an earlier version; null for none.
+
+        Only folders that were rewritten in between are read. A vector that is still there has its ``centre_id``.
+        """
+        storage = self._index.storage
+        earlier = storage.version(version)
+        before = storage.rewritten(earlier, self._stored).selectExpr("image_id", "embedding AS before")
+        after = storage.rewritten(self._stored, earlier).select("image_id", "embedding", "centre_id")
+        return after.join(shuffled(before), "image_id", "full").where("NOT embedding <=> before")
+
     def in_cells(self, numbers: Sequence[int], column: str = "cell_id") -> DataFrame:
         """The rows with one of these numbers as their ``cell_id``, or as their ``centre_id``."""
         cells = numbers if column == "cell_id" else self.layout.cells_around(numbers)
@@ -92,14 +136,15 @@ class Snapshot:
         layout, count = self.layout, count or max(MIN_PROBES, cell_count(self.layout.cell_count))
         if all_copies or not layout.heads or layout.spare_copies < 0:
             return Probes(self.centres, count)
-        return Probes(self._probed_centres, count, layout.cell_count)
+        return Probes(self.probed_centres, count, layout.cell_count)
 
     def probing(self, reach: float = DEFAULT_REACH) -> CellChoice:
         """Have a search visit all cells within a ``reach``, of which 1 is exact."""
         return within_reach(self.centres, reach)
 
     @cached_property
-    def _probed_centres(self) -> Centres:
+    def probed_centres(self) -> Centres:
+        """The ``centres``, and after them each much-copied vector."""
         return self._first_centres(self.layout.centre_count + self.layout.heads)
 
     def _first_centres(self, count: int) -> Centres:
@@ -150,7 +195,7 @@ class VectorIndex:
 
         Unsound ones go to the table ``quarantine``, and take their id's earlier vector out of the index.
         Only what the table has changed since the last sync is carried over, into the existing cells;
-        call ``rebuild`` when it has outgrown them. Cells are fitted here only if there are none yet
+        ``rebalance`` splits those that this crowds. Cells are fitted here only if there are none yet
         for the model that made the vectors.
         """
         known = self.storage.version().properties
@@ -183,24 +228,37 @@ class VectorIndex:
         filters = [name for name in stored.schema.names if name not in StructType.fromDDL(_ROWS).names]
         decided = in_nearest_cells(decisions(feed, carry=filters).withColumn("embedding", sound), snapshot.centres)
         changes = self.directory.newer(materialize(decided), entries, DECISION_ORDER, shown=["cell_id"])
+        moves, layout = _Moves.of(changes), snapshot.layout
+        lost_copies = sum(moves.leaving[cell] for cell in layout.head_cells)
+        self._move(moves, stored, replace(layout, spare_copies=layout.spare_copies - lost_copies), **properties)
 
-        layout, old_cell = snapshot.layout, F.col("replaced.cell_id")
-        entered, left, count, growth, lost_copies = changes.agg(
-            F.collect_set(layout.folder()),
-            F.collect_set(layout.folder("replaced.cell_id")),
-            F.count("*"),
-            F.count("cell_id") - F.count(old_cell),
-            F.count_if(old_cell.between(layout.centre_count, layout.centre_count + layout.heads - 1)),
-        ).first()
-        parts = self.storage.parts_outside(entered + left, stored)
-        if entered or left:
-            changed_ids = broadcast_if_few(changes.select("image_id"), count)
-            staying = self.storage.read_partitions(entered + left, stored).join(changed_ids, "image_id", "left_anti")
-            arriving = changes.where("cell_id IS NOT NULL").drop("replaced")
-            parts += self.storage.stage_partitions(staying.unionByName(arriving), layout.folder(), _ORDER)
-        self.directory.take(changes, entries)
-        layout = replace(layout, spare_copies=layout.spare_copies - lost_copies)
-        self._commit(parts, stored.schema, layout, row_count=snapshot.row_count + growth, **properties)
+    def keep_cells_small(self) -> None:
+        """``rebalance`` after changes, or ``rebuild`` if the index has outgrown all cells or one cannot be split."""
+        if self.is_outgrown() or not self.rebalance():
+            self.rebuild(accept_unsettled=True)
+
+    def rebalance(self) -> bool:
+        """Split the cells with more than three times ``cell_count`` vectors, and tell whether none is left.
+
+        Without such cells this reads and writes nothing. Otherwise each round scans the index once, and rewrites the
+        folders that vectors leave or enter. Distinct vectors that no centres tell apart stay together, until a
+        ``rebuild`` cuts them by id.
+        """
+        while True:
+            stored = self.storage.version()
+            snapshot, known = Snapshot(self, stored), stored.properties
+            sizes, layout = snapshot.cell_sizes, snapshot.layout
+            if not (cells := cells_to_split(sizes, layout)):
+                return True
+            crowd = self.storage.read_partitions(layout.folders(cells), stored).where(is_among("cell_id", cells))
+            whole = Arrangement(self.storage.read(stored), layout, snapshot.probed_centres.table)
+            split = split_cells(whole, crowd, sizes, known["dimension"], known["seed"])
+            replaced = F.struct(F.col("old_cell").alias("cell_id"))
+            moves = _Moves.of(materialize(split.rows.withColumn("replaced", replaced).drop("old_cell")))
+            remaining = surplus(moves.applied_to(sizes, split.layout), split.layout)
+            if sum(remaining.values()) >= sum(surplus(sizes, layout).values()):
+                return False
+            self._move(moves, stored, split.layout, centres=self.centres.stage(split.centres))
 
     def rebuild(self, accept_unsettled: bool = False) -> None:
         """Fit new cells to the current contents, none holding more than three times ``cell_count`` vectors."""
@@ -220,15 +278,33 @@ class VectorIndex:
         else:
             self.directory.replace(rows.select(_ENTRY).unionByName(deleted))
         fitted = {"centres": self.centres.stage(centres), "dimension": dimension, "seed": fit.seed}
-        self._commit(parts, rows.schema, layout, row_count=count, fitted_rows=count, **fitted, **properties)
+        self._commit(parts, rows.schema, layout, _count_cells(rows, layout), fitted_rows=count, **fitted, **properties)
+
+    def _move(self, moves: _Moves, stored: Version, layout: CellLayout, **properties) -> None:
+        """Rewrite the folders of a version that rows leave or enter, and those rows' buckets of the directory."""
+        folders = layout.folders([*moves.entering, *moves.leaving])
+        parts = self.storage.parts_outside(folders, stored)
+        if folders:
+            moved_ids = broadcast_if_few(moves.rows.select("image_id"), moves.row_count)
+            staying = self.storage.read_partitions(folders, stored).join(moved_ids, "image_id", "left_anti")
+            arriving = moves.rows.where("cell_id IS NOT NULL").drop("replaced")
+            parts += self.storage.stage_partitions(staying.unionByName(arriving), layout.folder(), _ORDER)
+        self.directory.take(moves.rows, self.directory.version(stored.properties["directory"]))
+        sizes = moves.applied_to(Snapshot(self, stored).cell_sizes, layout)
+        self._commit(parts, stored.schema, layout, sizes, **properties)
 
-    def _commit(self, parts: list[str], schema: StructType, layout: CellLayout, **properties) -> None:
+    def _commit(self, parts: list[str], schema: StructType, layout: CellLayout, sizes: list[int], **properties) -> None:
         """Switch to new folders and to the directory's latest version, which counts for nothing until then."""
-        directory = self.directory.version().number
-        self.storage.commit(parts, schema, layout=asdict(layout), directory=directory, **properties)
+        cells = {"layout": asdict(layout), "cell_sizes": sizes, "row_count": sum(sizes)}
+        self.storage.commit(parts, schema, directory=self.directory.version().number, **cells, **properties)
 
     def _set_aside(self, unsound: DataFrame, source_version: int) -> None:
         """Quarantine rows, unless an earlier attempt at the same sync did."""
         if self.quarantine.properties().get("source_version") != source_version:
             rows = unsound.select("image_id", "embedding", F.lit(source_version).alias("source_version"))
             self.quarantine.append(rows, source_version=source_version)
+
+
+def _count_cells(rows: DataFrame, layout: CellLayout) -> list[int]:
+    counts = dict(rows.groupBy("cell_id").count().collect())
+    return [counts.get(cell, 0) for cell in range(layout.cell_count)]

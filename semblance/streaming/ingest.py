@@ -67,7 +67,10 @@ def embed_pictures(files: DataFrame, weights: Weights, workspace: Workspace) ->
 
 
 def sync_index(feed: DataFrame, workspace: Workspace, until_caught_up: bool = True) -> StreamingQuery:
-    """Apply an arriving change feed to the index. New vectors that are unsound go to ``quarantined_changes``."""
+    """Apply an arriving change feed to the index, and split the cells that it crowds.
+
+    New vectors that are unsound go to ``quarantined_changes``.
+    """
     index, quarantine = workspace.index(), workspace.table("quarantined_changes")
     sets_vector = F.col("change_type").isin("insert", "update_postimage")
     is_unsound = ~is_sound("embedding", index.storage.properties()["dimension"])
@@ -76,5 +79,6 @@ def sync_index(feed: DataFrame, workspace: Workspace, until_caught_up: bool = Tr
         if is_new(quarantine, number):
             quarantine.append(changes.where(sets_vector & is_unsound), batch=number)
         index.apply_changes(changes)
+        index.keep_cells_small()
 
     return start(feed, workspace.path("progress/sync_index"), handle, until_caught_up)

@@ -60,6 +60,13 @@ def vector_frame(spark: SparkSession, vectors: dict) -> DataFrame:
     return spark.createDataFrame(listed, "image_id bigint, embedding array<float>").coalesce(2)
 
 
+def change_feed(spark: SparkSession, vectors: dict, version: int = 1) -> DataFrame:
+    """One commit that sets these vectors, and deletes the ids that have None."""
+    frame = vector_frame(spark, {key: [] if vector is None else vector for key, vector in vectors.items()})
+    kind = "if(size(embedding) = 0, 'delete', 'insert') AS change_type"
+    return frame.selectExpr("*", kind, f"{version}L AS commit_version")
+
+
 def matrix_frame(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """A stored table of the matrix's rows, with their numbers as ids."""
     table = pa.table({"image_id": np.arange(len(matrix)), "embedding": list(matrix.astype(np.float32))})
