@@ -82,6 +82,22 @@ class Cells:
         is_new = ~np.isin(point * len(self) + cell, searched[0] * len(self) + searched[1], assume_unique=True)
         return point[is_new], cell[is_new]
 
+    def least_gaps(self, points: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """For each cell, a distance that nothing in it comes below to any of the points.
+
+        ``homes`` has each point's own centre, which may be one of a larger set that these centres are a part of.
+        """
+        lengths, gaps = row_dots(self.centres, self.centres), np.full(len(self), np.inf)
+        for rows, scores in self.scores(points):
+            own, home = points[rows].astype(np.float64), homes[rows]
+            both = row_dots(home, home)[:, None] + lengths
+            spacing = np.sqrt(np.maximum(both * (1 + _ROUNDING) - 2 * home @ self.centres.T, 0))
+            rounding = _ROUNDING * (both + row_dots(own, own)[:, None])
+            lead = scores - row_dots(home, home - 2 * own)[:, None] - rounding
+            planes = np.divide(lead, 2 * spacing, out=np.zeros_like(lead), where=(lead > 0) & (spacing > 0))
+            np.minimum(gaps, planes.min(axis=0), out=gaps)
+        return gaps
+
     def _reachable(self, points: np.ndarray, radius: np.ndarray, share: float) -> Pairs:
         """The plane between a point's home and cell j is ``(score[j] - score[home]) / (2 * spacing)`` away from it."""
         lengths = row_dots(self.centres, self.centres)

@@ -4,6 +4,7 @@ Whether a cell is in reach depends only on its own centre and on the query's nea
 centre along to each block of the others, and the cells that it collects there are those that ``Probing`` would choose.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,9 +44,8 @@ class JoinedProbing:
     def choose(self, queries: DataFrame, metric: Metric) -> DataFrame:
         centres, reach, is_first_look = self.centres, self.reach, "cells" not in queries.columns
         if is_first_look:
-            homed = lookup(assign_cells(queries, centres, "number"), centres.table, "number", 4 * centres.dimension)
             unbounded = {"radius": F.lit(np.inf), "cells": F.array().cast("array<int>")}
-            queries = homed.drop("number").withColumns(unbounded)
+            queries = _with_own_centre(queries, centres).withColumns(unbounded)
 
         def look(visitors: pa.Table, block: pa.Table) -> pa.Table:
             query = cell = np.empty(0, np.int64)
@@ -57,14 +57,37 @@ class JoinedProbing:
             query, cell = query[cell < len(block)], cell[cell < len(block)]
             return pa.table({"query_no": visitors["query_no"].take(query), "cell": block["number"].take(cell)})
 
-        queries, block_size = materialize(queries), collectable_centres(centres.dimension)
-        parties = queries.count() // _QUERIES_PER_PARTY + 1
-        visitors = queries.select("query_no", "vector", "centre", "radius", bucket(parties, "query_no").alias("party"))
-        visitors = visitors.withColumn("block", F.expr(f"explode(sequence(0, {(centres.count - 1) // block_size}))"))
-        blocks = centres.table.selectExpr("*", f"int(number div {block_size}) AS block")
-        blocks = blocks.withColumn("party", F.expr(f"explode(sequence(0, {parties - 1}))"))
-        met = visitors.groupBy("party", "block").cogroup(blocks.groupBy("party", "block"))
-        reached = met.applyInArrow(look, "query_no bigint, cell int").groupBy("query_no")
+        queries = materialize(queries)
+        visitors = queries.select("query_no", "vector", "centre", "radius")
+        reached = _visit_blocks(visitors, "query_no", centres, look, "query_no bigint, cell int").groupBy("query_no")
         chosen = queries.join(shuffled(reached.agg(F.sort_array(F.collect_list("cell")).alias("reached"))), "query_no")
         unseen = chosen.withColumn("cells", F.array_except("reached", "cells")).drop("reached")
         return materialize(unseen.where(F.array_size("cells") > 0))
+
+
+def cell_gaps(points: DataFrame, centres: Centres) -> np.ndarray:
+    """For each cell, a distance that nothing in it comes below to the ``vector`` of any of the points."""
+
+    def measure(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        cells, homes = Cells(to_matrix(block["centre"], np.float64)), to_matrix(visitors["centre"], np.float64)
+        return pa.table({"number": block["number"], "gap": cells.least_gaps(to_matrix(visitors["vector"]), homes)})
+
+    visitors = materialize(_with_own_centre(points.select("vector").distinct(), centres))
+    gaps = _visit_blocks(visitors, "vector", centres, measure, "number int, gap double")
+    return gaps.groupBy("number").agg(F.min("gap").alias("gap")).toArrow().sort_by("number")["gap"].to_numpy()
+
+
+def _with_own_centre(rows: DataFrame, centres: Centres) -> DataFrame:
+    return lookup(assign_cells(rows, centres, "number"), centres.table, "number", 4 * centres.dimension).drop("number")
+
+
+def _visit_blocks(
+    visitors: DataFrame, key: str, centres: Centres, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Deal materialized rows into parties by their distinct ``key``, and bring each to every block of the centres."""
+    parties, block_size = visitors.count() // _QUERIES_PER_PARTY + 1, collectable_centres(centres.dimension)
+    visitors = visitors.withColumn("party", bucket(parties, key))
+    visitors = visitors.withColumn("block", F.expr(f"explode(sequence(0, {(centres.count - 1) // block_size}))"))
+    blocks = centres.table.selectExpr("*", f"int(number div {block_size}) AS block")
+    blocks = blocks.withColumn("party", F.expr(f"explode(sequence(0, {parties - 1}))"))
+    return visitors.groupBy("party", "block").cogroup(blocks.groupBy("party", "block")).applyInArrow(visit, schema)

@@ -52,6 +52,8 @@ REFRESHED_LISTS = f"""
            n.recommended_image_ids
     FROM {lists("corpus")} o FULL JOIN {lists("changed")} n USING (image_id)"""
 
+ALTERED_LISTS = f"SELECT * FROM ({REFRESHED_LISTS}) WHERE status <> 'same'"
+
 DAILY_RECOMMENDATIONS = f"""
     WITH {REQUESTS},
     wanted AS (SELECT DISTINCT received_at::DATE AS request_day, image_id FROM asked),

@@ -1,14 +1,28 @@
-"""Precomputed recommendation lists that are kept current without recomputing them all."""
+"""Precomputed recommendation lists that are kept current without recomputing them all.
 
-from pyspark.sql import DataFrame, SparkSession
+A list changes only if a vector appears or disappears within its radius, the distance of its last entry. Finding such
+lists is a reverse neighbour search (Yang and Lin, ICDE 2001): a table that follows an index records the largest radius
+in each of its cells, and a sync reads only the cells that some change comes that near to.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from semblance.layout import LIST_LENGTH
 from semblance.neighbors.block import NEIGHBORS_TYPE
+from semblance.neighbors.join import nearest_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
-from semblance.operators.recommend import recommendation_lists, recommended_ids, revise_lists
+from semblance.neighbors.reach import cell_gaps
+from semblance.operators.joins import broadcast_if_few, shuffled
+from semblance.operators.recommend import lists_for, recommendation_lists, recommended_ids, revise_lists
 from semblance.scratch import materialize
 from semblance.sources.partitioned import KeyedTable
+from semblance.store.vector_index import Snapshot
 
 
 class RecommendationTable:
@@ -30,24 +44,94 @@ class RecommendationTable:
 
     def compute(self, vectors: DataFrame, metric: Metric = Euclidean()) -> None:
         """Replace all lists by the exact ones for these vectors."""
-        self.storage.replace(recommendation_lists(vectors, metric=metric))
+        self.storage.replace(recommendation_lists(vectors, metric=metric), index_version=None)
 
     def refresh(self, vectors: DataFrame, touched: DataFrame, metric: Metric = Euclidean()) -> DataFrame:
         """Catch up with ``vectors``, in which only the distinct ``touched`` ids were inserted, changed or deleted.
 
         Only lists that differ are written. Returns every old or new id with its ``status`` and its
-        current ``recommended_image_ids``.
+        current ``recommended_image_ids``. For vectors that are in an index, ``sync`` reads far less.
         """
         stored = self.read()
-        revised = revise_lists(stored, vectors, touched, metric=metric)
-        both = revised.join(stored.toDF("image_id", "before"), "image_id", "full")
-        status = (
-            F.when(F.isnull("neighbors"), "removed")
-            .when(F.isnull("before"), "added")
-            .when(F.col("before.neighbor_id") == F.col("neighbors.neighbor_id"), "same")
-            .otherwise("changed")
-        )
-        is_current = F.col("before").eqNullSafe(F.col("neighbors")).alias("is_current")
-        outcome = materialize(both.select("image_id", status.alias("status"), "neighbors", is_current))
-        self.storage.merge(outcome.where("NOT is_current").select("image_id", "neighbors"))
+        outcome = materialize(_compared(revise_lists(stored, vectors, touched, metric=metric), stored))
+        self.storage.merge(outcome.where("NOT is_current").select("image_id", "neighbors"), index_version=None)
         return recommended_ids(outcome.drop("is_current"))
+
+    def sync(self, index: Snapshot, metric: Euclidean = Euclidean()) -> None:
+        """Make the lists exact for a version of an index. Give every call the same index and ``metric``.
+
+        The first call computes them all. Later ones search again only for the lists that the changes in between can
+        have altered. The version is committed with the lists, so a sync that fails can simply be repeated.
+        """
+        known = self.storage.properties()
+        synced = {"index_version": index.version, "centres": index.centres_name}
+        if known.get("index_version") == index.version:
+            return
+        if known.get("index_version") is None:
+            lists = materialize(lists_for(index.vectors, index, metric=metric, probing=index.probing(1.0)))
+            radii = _cell_radii(lists, index.vectors, index.layout.centre_count)
+            return self.storage.lay_out(lists, index.row_count, radii=radii.tolist(), **synced)
+
+        if known["centres"] == index.centres_name:
+            radii = np.array(known["radii"])
+        else:
+            radii = _cell_radii(self.read(), index.vectors, index.layout.centre_count)
+        changes = materialize(index.changes_since(known["index_version"]))
+        arrived = changes.where("embedding IS NOT NULL").drop("before")
+        disturbed = index.lookup(self._disturbed_by(changes, index, radii, metric))
+        asking = materialize(arrived.union(disturbed.select(arrived.columns)))
+        lists = materialize(lists_for(asking, index, metric=metric, probing=index.probing(1.0)))
+        radii = np.maximum(radii, _cell_radii(lists, asking, len(radii)))
+        removed = changes.where("embedding IS NULL").select("image_id")
+        self.storage.merge(lists.unionByName(removed, allowMissingColumns=True), radii=radii.tolist(), **synced)
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The ids whose ``recommended_image_ids`` are not those of an earlier version, with their ``status``."""
+        earlier, latest = self.storage.version(version), self.storage.version()
+        sides = self.storage.rewritten(latest, earlier), self.storage.rewritten(earlier, latest)
+        outcome = _compared(*(side.where("neighbors IS NOT NULL") for side in sides))
+        return recommended_ids(outcome.where("status != 'same'").drop("is_current"))
+
+    def _disturbed_by(self, changes: DataFrame, index: Snapshot, radii: np.ndarray, metric: Euclidean) -> DataFrame:
+        """The unchanged ids for which the old or new vector of a changed one ranks no later than their last entry."""
+        points = changes.selectExpr("image_id AS neighbor_id", "explode(array(before, embedding)) AS vector").dropna()
+        cells = np.flatnonzero(cell_gaps(points, index.centres) <= metric.point_radius(radii))
+        near = index.in_cells(cells.tolist(), "centre_id")
+        queries = near.selectExpr("image_id", "centre_id", "embedding AS vector", "1 AS k")
+        nearest = nearest_neighbors(queries, points, metric).withColumn("change", F.get("neighbors", 0))
+
+        # Their cell's radius rules out most ids before any list is fetched.
+        bounds = changes.sparkSession.createDataFrame(pa.table({"centre_id": np.arange(len(radii)), "radius": radii}))
+        within = nearest.join(broadcast_if_few(bounds, len(radii)), "centre_id").where("change.distance <= radius")
+        unchanged = within.join(shuffled(changes.select("image_id")), "image_id", "left_anti")
+        suspects = materialize(unchanged.select("image_id", "change"))
+        listed = suspects.join(shuffled(self.matching(suspects)), "image_id")
+        return listed.where(_last_entry().isNull() | (F.col("change") <= _last_entry())).select("image_id")
+
+
+def _compared(lists: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Every id of either side with its ``status``, its ``neighbors``, and whether the earlier row ``is_current``."""
+    both = lists.join(earlier.toDF("image_id", "before"), "image_id", "full")
+    status = (
+        F.when(F.isnull("neighbors"), "removed")
+        .when(F.isnull("before"), "added")
+        .when(F.col("before.neighbor_id") == F.col("neighbors.neighbor_id"), "same")
+        .otherwise("changed")
+    )
+    is_current = F.col("before").eqNullSafe(F.col("neighbors")).alias("is_current")
+    return both.select("image_id", status.alias("status"), "neighbors", is_current)
+
+
+def _last_entry() -> Column:
+    """Null for a list that is not full, and so takes in any vector."""
+    return F.get("neighbors", LIST_LENGTH - 1)
+
+
+def _cell_radii(lists: DataFrame, placed: DataFrame, centre_count: int) -> np.ndarray:
+    """For each ``centre_id``, the largest radius among the lists of the ids that are ``placed`` there."""
+    own = lists.select("image_id", F.coalesce(_last_entry()["distance"], F.lit(math.inf)).alias("radius"))
+    largest = placed.select("image_id", "centre_id").join(shuffled(own), "image_id").groupBy("centre_id").max("radius")
+    radii = np.zeros(centre_count)
+    for centre, radius in largest.collect():
+        radii[centre] = radius
+    return radii

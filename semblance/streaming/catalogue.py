@@ -23,8 +23,8 @@ from semblance.streaming.runner import start
 def keep_current(manifest: DataFrame, landing: str, weights: Weights, workspace: Workspace) -> StreamingQuery:
     """Load arriving manifest entries, embed their new and replaced train pictures, and update all that rests on those.
 
-    The index takes each batch into its existing cells, and is refitted only once it has outgrown them. An image whose
-    list names no replaced picture is compared with the batch's pictures alone, and only lists that differ are written.
+    The index takes each batch into its existing cells, splits those that get crowded, and is refitted only once it has
+    outgrown them all. Only lists that a new or replaced picture enters or leaves are searched for and written again.
     """
     workflow.set_up_store(workspace)
     images, vectors, index = image_table(workspace), workspace.vector_table(), workspace.index()
@@ -41,8 +41,7 @@ def keep_current(manifest: DataFrame, landing: str, weights: Weights, workspace:
             return
         vectors.put(embedded)
         index.sync()
-        if index.is_outgrown():
-            index.rebuild(accept_unsettled=True)
-        lists.refresh(index.snapshot().vectors, embedded.select("image_id"), Euclidean(EMBEDDING_NOISE))
+        index.keep_cells_small()
+        lists.sync(index.snapshot(), Euclidean(EMBEDDING_NOISE))
 
     return start(manifest, workspace.path("progress/keep_current"), handle)

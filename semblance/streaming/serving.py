@@ -68,11 +68,7 @@ def from_live_index(workspace: Workspace, probes: int | None = None) -> Recommen
             fresh = materialize(recommended_ids(lists_for(asking, snapshot, probing=_cell_choice(snapshot, probes))))
             known.merge(fresh)
             lists = lists.union(fresh)
-        versions = {
-            "index_version": F.lit(snapshot.version).cast("bigint"),
-            "model_version": F.lit(snapshot.model_version).cast("int"),
-        }
-        return lists.withColumns(versions)
+        return _with_versions(lists, snapshot)
 
     return recommend
 
@@ -83,6 +79,22 @@ def from_stored_lists(workspace: Workspace) -> Recommender:
     return lambda ids: recommended_ids(table.matching(materialize(ids.select("image_id").distinct())))
 
 
+def from_synced_lists(workspace: Workspace) -> Recommender:
+    """``from_stored_lists``, after bringing them up to the index's current version, which each answer names.
+
+    Unlike ``from_live_index``, this keeps all lists that a sync of the index leaves alone, so it suits an index that
+    changes often but little. Nothing else may write the precomputed lists meanwhile.
+    """
+    index, table, stored = LiveIndex(workspace.index()), workspace.recommendation_table(), from_stored_lists(workspace)
+
+    def recommend(ids: DataFrame) -> DataFrame:
+        snapshot = index.current()
+        table.sync(snapshot)
+        return _with_versions(stored(ids), snapshot)
+
+    return recommend
+
+
 def answer_requests(
     requests: DataFrame, recommender: Recommender, workspace: Workspace, until_caught_up: bool = True
 ) -> StreamingQuery:
@@ -131,6 +143,14 @@ def count_outcomes(requests: DataFrame, known_ids: DataFrame, workspace: Workspa
     return start(distinct, workspace.path("progress/count_outcomes"), handle)
 
 
+def _with_versions(lists: DataFrame, snapshot: Snapshot) -> DataFrame:
+    versions = {
+        "index_version": F.lit(snapshot.version).cast("bigint"),
+        "model_version": F.lit(snapshot.model_version).cast("int"),
+    }
+    return lists.withColumns(versions)
+
+
 def _cell_choice(snapshot: Snapshot, probes: int | None, all_copies: bool = False) -> CellChoice:
     return snapshot.probing(reach=1.0) if probes is None else snapshot.probes(probes, all_copies)
 
