@@ -1,19 +1,25 @@
 """The rows that a neighbour join searches, which it may ask for cell by cell."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from semblance.neighbors.census import Census
 from semblance.operators.joins import is_among
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """``read`` gives at least the rows of some cells, or for None all rows. An index also knows their ``count``."""
+    """``read`` gives at least the rows of some cells, or for None all rows.
+
+    An index also knows their ``count``, and may have a ``census`` of their scopes.
+    """
 
     read: Callable[[Sequence[int] | None], DataFrame]
     count: int | None = None
+    census: Census | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, cell_count: int) -> "Corpus":
@@ -26,4 +32,8 @@ class Corpus:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Corpus":
         """The same rows after a step that keeps them all."""
-        return Corpus(lambda cells: step(self.read(cells)), self.count)
+        return replace(self, read=lambda cells: step(self.read(cells)))
+
+    def read_segments(self, segments: np.ndarray, cell_count: int) -> DataFrame:
+        """At least the rows of some segments, ``scope * cell_count + cell``."""
+        return self.read(self.census.occupied_cells(segments) if self.census else np.unique(segments % cell_count))

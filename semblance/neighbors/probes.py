@@ -17,6 +17,7 @@ from semblance.neighbors.clustering import Centres, assign_by_broadcast
 from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.join import CellChooser, ChosenCells, Probing, nearest_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
+from semblance.neighbors.scoped_probes import cells_in_scope
 from semblance.operators.joins import shuffled
 from semblance.scratch import materialize
 
@@ -81,9 +82,15 @@ def find_neighbors(
     metric: Metric = Euclidean(),
     as_rows: bool = False,
 ) -> DataFrame:
-    """``nearest_neighbors``, also by ``Probes``. A query probes more and more cells until its list is full."""
+    """``nearest_neighbors``, also by ``Probes``.
+
+    A query probes more and more cells until its list is full. If the corpus has a census, one pass is enough for that.
+    """
     if not isinstance(choice, Probes):
         return nearest_neighbors(queries, corpus, metric, choice, as_rows=as_rows)
+    if isinstance(corpus, Corpus) and corpus.census:
+        probing = materialize(cells_in_scope(queries, choice.centres, corpus.census, choice.count))
+        return nearest_neighbors(probing, corpus, metric, choice.chosen, as_rows=as_rows)
     marks = {"_query": F.monotonically_increasing_id(), "_wanted": F.col("k")}
     short, answers = queries.withColumns(marks), []
     while choice.count < choice.centres.count:

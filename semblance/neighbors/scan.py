@@ -47,4 +47,4 @@ class ScannedCorpus:
                     found = Matches()
             yield from found.entries(query_no, k).to_batches()
 
-        return self.corpus.read(np.unique(cells[1])).mapInArrow(scan, ENTRIES_SCHEMA)
+        return self.corpus.read_segments(visits[1], cell_count).mapInArrow(scan, ENTRIES_SCHEMA)

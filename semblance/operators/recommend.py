@@ -1,5 +1,7 @@
 """Recommendations: for an image id, the other ids whose vectors are nearest to its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.probes import CellChoice, Probes, find_neighbors, nearest_cells
 from semblance.operators.joins import lookup
 from semblance.operators.requests import asked_ids
-from semblance.operators.search import Vectors, as_corpus, nearest_to, rows_of
+from semblance.operators.search import Vectors, as_corpus, nearest_to, neighbors_by_label, rows_of
 from semblance.scratch import materialize
 
 
@@ -86,6 +88,16 @@ def recommend_for_bodies(vectors: Vectors, requests: DataFrame, **options) -> Da
     return recommend(vectors, asked_ids(requests), **options)
 
 
+def recommend_from_other_classes(
+    vectors: Vectors, ids: DataFrame | None, classes: Sequence[int], k: int = 1, probing: CellChoice = None
+) -> DataFrame:
+    """``recommend`` the ``k`` nearest images of each ``label`` among the ``classes``, other than the image's own."""
+    others = F.array_except(F.lit([*classes]).cast("array<int>"), F.array(F.col("label").cast("int")))
+    asking = rows_of(vectors, ids).withColumn("label", F.explode(others))
+    queries = asking.selectExpr("image_id", "label", "embedding AS vector", f"{k:d} AS k", "label AS filter_label")
+    return neighbors_by_label(queries, vectors, probing).withColumnRenamed("neighbor_id", "recommended_image_id")
+
+
 def recommend_for_id(vectors: DataFrame, image_id: int, k: int = LIST_LENGTH) -> DataFrame:
     """``recommend`` for one id, among the vectors that are as long as its own: a point lookup and one scan."""
     is_asked = F.col("image_id") == image_id

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from semblance.functions.vectors import euclidean_distance, is_sound
 from semblance.layout import DIMENSION, LIST_LENGTH
 from semblance.neighbors.block import NEIGHBORS_TYPE
+from semblance.neighbors.census import Census
 from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.join import nearest_neighbors, rank_neighbors
 from semblance.neighbors.metrics import Cosine, Metric
@@ -30,6 +32,9 @@ class Indexed(Protocol):
     @property
     def vectors(self) -> DataFrame: ...
 
+    @property
+    def label_census(self) -> Census: ...
+
     def in_cells(self, numbers: Sequence[int], column: str) -> DataFrame: ...
 
     def lookup(self, ids: DataFrame) -> DataFrame: ...
@@ -48,7 +53,7 @@ def rows_of(vectors: Vectors, ids: DataFrame | None = None) -> DataFrame:
 
 def as_corpus(vectors: Vectors, probing: CellChoice, *more: Column) -> DataFrame | Corpus:
     """Vectors under the column names of the neighbour join. An index's rows bring their cell."""
-    column = probing.column if isinstance(probing, Probes) else "centre_id"
+    column = _cell_column(probing)
     cell = [F.col(column).alias("cell")] if probing else []
     columns = F.col("image_id").alias("neighbor_id"), F.col("embedding").alias("vector"), *cell, *more
     if isinstance(vectors, DataFrame) or not probing:
@@ -60,6 +65,30 @@ def as_corpus(vectors: Vectors, probing: CellChoice, *more: Column) -> DataFrame
     return Corpus(read, vectors.row_count)
 
 
+def label_scope() -> Column:
+    """Each row's ``label`` as its ``scope`` in the neighbour join."""
+    return F.coalesce("label", F.lit(_NO_LABEL)).cast("int").alias("scope")
+
+
+def neighbors_by_label(
+    queries: DataFrame, vectors: Vectors, probing: CellChoice = None, as_rows: bool = True
+) -> DataFrame:
+    """The ``nearest_neighbors`` of each query among the vectors with its ``filter_label``, or all if that is null.
+
+    An index knows which cells hold which labels, so the others are neither probed nor read.
+    """
+    corpus, wanted = as_corpus(vectors, probing, label_scope()), F.col("filter_label")
+    if isinstance(vectors, DataFrame):
+        labels = [label for (label,) in vectors.select(label_scope()).distinct().collect()]
+    else:
+        labels = vectors.label_census.scopes
+        if probing and _cell_column(probing) == "centre_id":
+            corpus = replace(corpus, census=vectors.label_census)
+    own = F.array_remove(F.array(wanted), _NO_LABEL)
+    scoped = queries.withColumn("scopes", F.when(wanted.isNull(), F.lit(labels).cast("array<int>")).otherwise(own))
+    return find_neighbors(scoped.drop("filter_label"), corpus, probing, as_rows=as_rows)
+
+
 def knn_join(queries: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH, metric: Metric = Cosine()) -> DataFrame:
     """Replace each query's ``embedding`` by ``rank``, ``neighbor_id`` and ``distance`` of its ``k`` nearest vectors."""
     asking = queries.withColumnRenamed("embedding", "vector").withColumn("k", F.lit(k))
@@ -109,16 +138,9 @@ def search_neighbors(
     match = F.array(F.struct(euclidean_distance("query_vector", "embedding"), wanted_id)).cast(NEIGHBORS_TYPE)
     looked_up = by_id.select(*kept, F.slice(match, 1, passes.cast("int")).alias("neighbors"))
 
-    scope = F.coalesce("label", F.lit(_NO_LABEL)).alias("scope")
-    all_labels = F.lit([label for (label,) in rows_of(vectors).select(scope).distinct().collect()]).cast("array<int>")
-    own_label = F.array_remove(F.array(wanted_label), _NO_LABEL)
-    queries = accepted.where(wanted_id.isNull()).select(
-        *kept,
-        F.col("query_vector").alias("vector"),
-        F.coalesce("num_results", F.lit(LIST_LENGTH)).alias("k"),
-        F.when(wanted_label.isNull(), all_labels).otherwise(own_label).alias("scopes"),
-    )
-    found = find_neighbors(queries, as_corpus(vectors, probing, scope), probing, as_rows=as_rows)
+    k = F.coalesce("num_results", F.lit(LIST_LENGTH)).alias("k")
+    queries = accepted.where(wanted_id.isNull()).select(*kept, F.col("query_vector").alias("vector"), k, wanted_label)
+    found = neighbors_by_label(queries, vectors, probing, as_rows)
     return found.unionByName(rank_neighbors(looked_up) if as_rows else looked_up)
 
 
@@ -142,3 +164,7 @@ def search_responses(
     answered = lists.selectExpr("search_id", "'ok' AS status", "neighbors.neighbor_id AS image_ids")
     refused = searches.select("search_id", search_status(dimension).alias("status")).where("status != 'ok'")
     return answered.unionByName(refused, allowMissingColumns=True)
+
+
+def _cell_column(probing: CellChoice) -> str:
+    return probing.column if isinstance(probing, Probes) else "centre_id"

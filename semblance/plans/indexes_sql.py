@@ -1,6 +1,6 @@
 """What the jobs in ``indexes`` return, in DuckDB SQL."""
 
-from semblance.plans.common_sql import CORPUS, after_changes, sound
+from semblance.plans.common_sql import CORPUS, REQUESTS, after_changes, euclidean, sound
 
 ROWS_PER_SETUP_PHASE = f"""
     WITH {CORPUS}
@@ -15,3 +15,22 @@ INDEX_BEFORE_AND_AFTER_SYNC = f"""
                 WHEN corpus.embedding = synced.embedding THEN 'same' ELSE 'changed' END AS status,
            synced.embedding
     FROM corpus FULL JOIN synced USING (image_id)"""
+
+NEAREST_OF_OTHER_CLASSES = f"""
+    WITH {CORPUS}, {REQUESTS},
+    labelled AS MATERIALIZED (
+        SELECT image_id, embedding, label::INT AS label FROM corpus LEFT JOIN train_pixels USING (image_id))
+    SELECT a.image_id, b.label, 1 AS rank, b.image_id AS recommended_image_id,
+           {euclidean("a.embedding", "b.embedding")} AS distance
+    FROM (FROM labelled SEMI JOIN asked USING (image_id)) a
+    JOIN labelled b ON b.label <= 9 AND b.label IS DISTINCT FROM a.label
+    QUALIFY row_number() OVER (PARTITION BY a.image_id, b.label ORDER BY distance, b.image_id) = 1"""
+
+LABEL_COUNTS_AROUND_SYNC = f"""
+    WITH {CORPUS},
+    indexed AS (
+        SELECT image_id, true AS is_before FROM corpus
+        UNION ALL SELECT image_id, false FROM {after_changes()} WHERE {sound("embedding")})
+    SELECT label::INT AS label, count(*) FILTER (is_before) AS vectors_before,
+           count(*) FILTER (NOT is_before) AS vectors_after
+    FROM indexed LEFT JOIN train_pixels USING (image_id) GROUP BY 1"""

@@ -3,7 +3,8 @@
 It is an inverted file (Jégou et al., TPAMI 2011) with a folder for each cell, or for each few neighbouring cells while
 they are small. A directory, bucketed by id, tells the cell of every id. So fetching a vector reads one bucket and one
 folder, a search reads the folders of the cells that it visits, and a sync rewrites those that its changes leave or
-enter. Each version of the cells names its version of the directory, which makes the two change as one.
+enter. Each version of the cells names its version of the directory, which makes the two change as one. An index with
+labels also names its counts of them per cell, so that a filtered search can pass over the cells that have none.
 """
 
 from collections import Counter
@@ -18,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from semblance.functions.vectors import is_sound
 from semblance.layout import DIMENSION
+from semblance.neighbors.census import Census
 from semblance.neighbors.clustering import CENTRES_SCHEMA, Centres
 from semblance.neighbors.probes import CellChoice, Probes
 from semblance.neighbors.reach import within_reach
 from semblance.operators.changes import DECISION_ORDER, decisions, undecided
 from semblance.operators.joins import broadcast_if_few, is_among, shuffled
+from semblance.operators.search import label_scope
 from semblance.scratch import materialize
 from semblance.sources.partitioned import KeyedTable, PartitionedTable
 from semblance.sources.tables import Table, Version
@@ -43,6 +46,7 @@ _REBUILD_TOLERANCE = 0.06
 _OUTGROWN = 4
 
 _ROWS = "image_id bigint, embedding array<float>, last_version bigint, last_step int, centre_id int, cell_id int"
+_LABEL_COUNTS = "cell_id int, centre_id int, label int, size bigint"
 
 # A deleted id stays in the directory without a cell, so that a late, older change cannot bring it back.
 _ENTRY = ["image_id", "cell_id", *DECISION_ORDER]
@@ -101,6 +105,19 @@ class Snapshot:
         """The rows of each cell. Every change records them, so they need no scan."""
         return self._stored.properties.get("cell_sizes") or _count_cells(self.vectors, self.layout)
 
+    @cached_property
+    def label_counts(self) -> DataFrame:
+        """The ``size`` of each ``label`` in each ``cell_id``, with its ``centre_id``. Every change records them."""
+        if parts := self._stored.properties.get("label_counts"):
+            return self._index.label_counts.scan(parts, StructType.fromDDL(_LABEL_COUNTS))
+        return materialize(_count_labels(self.vectors))
+
+    @cached_property
+    def label_census(self) -> Census:
+        """The ``label_counts`` around each centre."""
+        table = self.label_counts.select(F.col("centre_id").alias("cell"), label_scope(), "size")
+        return Census(table, self.layout.centre_count)
+
     def changes_since(self, version: int) -> DataFrame:
         """Each ``image_id`` whose ``embedding`` differs from that ``before``, in an earlier version; null for none.
 
@@ -167,6 +184,7 @@ class VectorIndex:
         self.storage = PartitionedTable(spark, folder)
         self.directory = KeyedTable(spark, f"{folder}/directory", ["image_id"])
         self.centres = Table(spark, f"{folder}/centres")
+        self.label_counts = Table(spark, f"{folder}/label_counts")
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def create(self, vectors: DataFrame, dimension: int = DIMENSION, fit: Fit = Fit()) -> None:
@@ -278,6 +296,8 @@ class VectorIndex:
         else:
             self.directory.replace(rows.select(_ENTRY).unionByName(deleted))
         fitted = {"centres": self.centres.stage(centres), "dimension": dimension, "seed": fit.seed}
+        if "label" in rows.columns:
+            properties["label_counts"] = self.label_counts.stage(_count_labels(rows))
         self._commit(parts, rows.schema, layout, _count_cells(rows, layout), fitted_rows=count, **fitted, **properties)
 
     def _move(self, moves: _Moves, stored: Version, layout: CellLayout, **properties) -> None:
@@ -288,11 +308,21 @@ class VectorIndex:
             moved_ids = broadcast_if_few(moves.rows.select("image_id"), moves.row_count)
             staying = self.storage.read_partitions(folders, stored).join(moved_ids, "image_id", "left_anti")
             arriving = moves.rows.where("cell_id IS NOT NULL").drop("replaced")
-            parts += self.storage.stage_partitions(staying.unionByName(arriving), layout.folder(), _ORDER)
+            staged = self.storage.stage_partitions(staying.unionByName(arriving), layout.folder(), _ORDER)
+            parts += staged
+            if "label" in stored.schema.names:
+                properties["label_counts"] = self._recount_labels(stored, folders, staged)
         self.directory.take(moves.rows, self.directory.version(stored.properties["directory"]))
         sizes = moves.applied_to(Snapshot(self, stored).cell_sizes, layout)
         self._commit(parts, stored.schema, layout, sizes, **properties)
 
+    def _recount_labels(self, stored: Version, folders: set[int], staged: list[str]) -> list[str]:
+        """Stage a version's ``label_counts`` for when ``staged`` parts replace some folders. Only those are read."""
+        before = Snapshot(self, stored)
+        kept = before.label_counts.withColumn("folder", before.layout.folder()).where(~is_among("folder", folders))
+        recounted = _count_labels(self.storage.scan(staged, stored.schema))
+        return self.label_counts.stage(kept.drop("folder").unionByName(recounted).hint("rebalance"))
+
     def _commit(self, parts: list[str], schema: StructType, layout: CellLayout, sizes: list[int], **properties) -> None:
         """Switch to new folders and to the directory's latest version, which counts for nothing until then."""
         cells = {"layout": asdict(layout), "cell_sizes": sizes, "row_count": sum(sizes)}
@@ -308,3 +338,8 @@ class VectorIndex:
 def _count_cells(rows: DataFrame, layout: CellLayout) -> list[int]:
     counts = dict(rows.groupBy("cell_id").count().collect())
     return [counts.get(cell, 0) for cell in range(layout.cell_count)]
+
+
+def _count_labels(rows: DataFrame) -> DataFrame:
+    label = F.col("label").cast("int").alias("label")
+    return rows.groupBy("cell_id", "centre_id", label).agg(F.count("*").alias("size"))
