@@ -7,7 +7,8 @@ L words that comes again one period later. A factor's occurrences at those dista
 arithmetic progression, and only a few numbers are needed to propose all of its periods. A text of n words takes
 O(log n) sorts, however repetitive it is.
 
-No run crosses documents, so texts are searched where they lie, many at a time, and nothing is shuffled.
+No run crosses documents, so texts are searched where they lie, many at a time, and nothing is shuffled. For scripts
+that put no spaces between words, and for loops within one word, every code point can be taken as a word.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.functions.arrow import from_pairs, repeat_with_index
-from semblance.llm.buffers import by_size, offsets_of, runs_of
+from semblance.llm.buffers import by_size, cut, flat_bytes, offsets_of, runs_of
 from semblance.llm.corpus import merge_spans, span_lists, texts_of, with_text
 from semblance.steps import saved
 
@@ -29,25 +30,27 @@ _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 _RESULT = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
 
-def find_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
+def find_runs(docs: DataFrame, min_length: int = 12, by_character: bool = False) -> DataFrame:
     """Per document: ``n_words``, its ``runs`` of at least ``min_length`` words, and the ``collapsed`` text.
 
     Words are whatever ASCII white space separates, and are numbered from 0. A run has a ``start``, a ``length`` and a
     ``period``; runs may overlap, and are listed by start and then by period. ``collapsed`` joins by single spaces the
-    words that no run contains after its first period.
+    words that no run contains after its first period. With ``by_character`` the words are the code points, white
+    space included, and nothing is put between them.
 
     A null or empty text has no runs and an empty ``collapsed``, and an empty table gives no rows. A long text is
     searched whole, with about 200 bytes of memory per word. The rule for ids applies; other columns are ignored.
     """
+    split, separator = (_characters, "") if by_character else (_split, " ")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _SEARCHED_AT_ONCE):
-            words, offsets = _split(batch["text"])
+            words, offsets = split(batch["text"])
             starts, ends, periods = _runs(words.indices.to_numpy(), offsets, min_length)
             text = np.searchsorted(offsets, starts, "right") - 1
             fields = {"start": starts - offsets[text], "length": ends - starts, "period": periods}
             runs = from_pairs(text, pa.StructArray.from_arrays(fields.values(), [*fields]), len(batch))
-            collapsed = _without(words, offsets, starts + periods, ends)
+            collapsed = pc.binary_join(_without(words, offsets, starts + periods, ends), separator)
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "n_words": np.diff(offsets), "runs": runs, "collapsed": collapsed}
             )
@@ -55,7 +58,7 @@ def find_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     return texts_of(docs).mapInArrow(search, _RESULT)
 
 
-def collapse_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
+def collapse_runs(docs: DataFrame, min_length: int = 12, by_character: bool = False) -> DataFrame:
     """The documents with all their columns, where every run is cut to its first period and the layout is kept.
 
     The words are those of ``collapsed``, but each takes along the white space before it, so line breaks survive and a
@@ -63,17 +66,18 @@ def collapse_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     and ids are treated as in ``find_runs``.
     """
 
-    def cut(text: Column, spans: Column) -> Column:
+    def cut_out(text: Column, spans: Column) -> Column:
         def between_spans(words: Column) -> Column:
             starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words).cast("long"))
             return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
 
         # Passing the words as an argument splits the text once, and not once per span.
-        return F.array_join(F.transform(F.array(F.split(text, _WORD_END)), between_spans)[0], "")
+        words = F.array(F.split(text, "" if by_character else _WORD_END))
+        return F.array_join(F.transform(words, between_spans)[0], "")
 
-    runs = find_runs(docs, min_length).select("doc_id", F.inline("runs"))
+    runs = find_runs(docs, min_length, by_character).select("doc_id", F.inline("runs"))
     repeats = runs.selectExpr("doc_id", "start + period AS start", "start + length AS end")
-    return with_text(docs, saved(span_lists(merge_spans(repeats)), "runs"), cut)
+    return with_text(docs, saved(span_lists(merge_spans(repeats)), "runs"), cut_out)
 
 
 class _Factors(NamedTuple):
@@ -162,9 +166,15 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return lists.values.filter(is_word).dictionary_encode(), offsets_of(is_word)[lists.offsets.to_numpy()]
 
 
+def _characters(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """``_split`` into code points, each of which begins at a byte that does not continue another."""
+    data, offsets = flat_bytes(texts)
+    starts = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+    return cut(data, starts).cast(pa.string()).dictionary_encode(), np.searchsorted(starts, offsets)
+
+
 def _without(words: pa.DictionaryArray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each text's words outside some stretches, joined by spaces."""
+    """Each text's words outside some stretches."""
     covering = np.cumsum(np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1))
     is_kept = covering[:-1] == 0
-    kept = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept).dictionary_decode())
-    return pc.binary_join(kept, " ")
+    return pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept).dictionary_decode())

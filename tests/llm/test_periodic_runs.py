@@ -105,3 +105,22 @@ def test_collapsing_keeps_the_layout_and_all_columns(spark):
         assert " ".join(words_of(collapsed[doc_id])) == plain_collapse(words, found)
         assert found or collapsed[doc_id] == texts[doc_id]
     assert periodic_runs.collapse_runs(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [*ODD_TEXTS, "今天" + "非常好。" * 9 + "再见", "ha" * 30 + "!\n" + "🙂é" * 7, fibonacci_text(11), "x" + " " * 40 + "y"],
+        [None, ""],
+    ],
+)
+def test_loops_without_spaces_are_found_and_cut_by_character(spark, texts):
+    docs = documents(spark, dict(enumerate(texts)))
+    found = by_id(periodic_runs.find_runs(docs, by_character=True))
+    cut = by_id(periodic_runs.collapse_runs(docs, by_character=True))
+    for doc_id, text in enumerate(texts):
+        runs = plain_runs([*(text or "")])
+        repeats = {place for start, length, period in runs for place in range(start + period, start + length)}
+        kept = text and "".join(character for place, character in enumerate(text) if place not in repeats)
+        assert [tuple(run.values()) for run in found[doc_id]["runs"]] == runs
+        assert (found[doc_id]["collapsed"], cut[doc_id]["text"]) == (kept or "", kept)
