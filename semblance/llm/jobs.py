@@ -128,3 +128,15 @@ def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct opening of the conversations: how many share it, and how much text that saves below it."""
     turns = prefix_trie.ordered_turns(read_table(spark, data_dir, "conversations"))
     return prefix_trie.with_ending_digests(prefix_trie.build_trie(turns)).drop("node", "parent")
+
+
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as a tree of turns, in which every opening that several share is written once."""
+    conversations = read_table(spark, data_dir, "conversations")
+    turns = prefix_trie.ordered_turns(conversations)
+    return prefix_trie.with_last_turns(prefix_trie.build_trie(turns).nodes, turns, conversations)
+
+
+def whole_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations without those that only repeat another one, or its first turns."""
+    return prefix_trie.drop_openings(read_table(spark, data_dir, "conversations"))

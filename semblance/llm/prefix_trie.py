@@ -30,6 +30,7 @@ _TOTALS = ["n_leaves", "saved_tokens"]
 _HALVES = ["high", "low"]
 _NODE_BYTES = 128
 _IDS_PER_BLOCK = 1 << 12
+_DIGEST = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32)) AS digest"
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,7 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     rows that tie on ``turn`` go by role and then by text. Rows without a ``conv_id`` and other columns are ignored.
     Texts of any length are digested where they lie, and only those of tied rows take part in the sort.
     """
-    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    turns = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long"), "turn", *said)
-    place = F.struct("conv_id", "turn")
+    turns, place = _without_nulls(conversations), F.struct("conv_id", "turn")
     with Steps(conversations.sparkSession, "turns") as steps:
         ties = steps.save(turns.groupBy("conv_id", "turn").count().where("count > 1").select(place.alias("tie")))
         narrow = turns.join(broadcast_if_few(ties, ties.count(), _NODE_BYTES), place == F.col("tie"), "left").select(
@@ -72,7 +71,7 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
             "turn",
             F.when(F.col("tie").isNotNull(), F.struct("role", "text")).alias("said"),
             F.monotonically_increasing_id().alias("copy"),
-            F.expr("unhex(left(sha2(concat(length(role), ':', role, text), 256), 32))").alias("digest"),
+            F.expr(_DIGEST),
             F.length("text").cast("long").alias("n_chars"),
         )
         numbered = number_rows(steps.save(narrow), ["conv_id"], ["turn", "said", "copy"])
@@ -133,6 +132,37 @@ def with_ending_digests(trie: Trie) -> DataFrame:
     return nodes.withColumn("ends_sha256", F.coalesce("digest", F.lit(sha256().hexdigest()))).drop("digest")
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the trie of some ``turns``, each with the ``role`` and ``text`` of its last one; null at the root.
+
+    With the trie's endings this stores the conversations so that a shared opening is written once: a conversation is
+    the turns from the root to the node where it ends. Equal texts are folded before they are shuffled, and one that
+    many nodes end in is dealt over several tasks.
+    """
+    distinct = _without_nulls(conversations).selectExpr(_DIGEST, "role", "text").dropDuplicates(["digest"])
+    digested = nodes.join(shuffled(turns.select("conv_id", "depth", "digest")), ["conv_id", "depth"], "left")
+    size = _NODE_BYTES + F.octet_length("role").cast("long") + F.octet_length("text")
+    return lookup(digested, saved(distinct, "turn-texts"), "digest", size).select(*nodes.columns, "role", "text")
+
+
+def drop_openings(conversations: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
+    """The rows, with all their columns, of one conversation for each leaf of the trie.
+
+    A log that saves a chat after every turn holds each of its openings as a conversation. Those go, as do all equal
+    conversations but the one with the smallest id, and no sequence of turns is lost. Nulls, ties, repeated rows and
+    long texts count as in ``ordered_turns``, and an empty table stays empty.
+    """
+    nodes = build_trie(ordered_turns(conversations), sharding=sharding).nodes
+    kept = nodes.where("n_children = 0").selectExpr("conv_id", "true AS is_kept")
+    rows = conversations.select(F.col("conv_id").cast("long"), F.struct("*").alias("row"))
+    return lookup(rows, kept, "conv_id").where("is_kept").select("row.*")
+
+
+def _without_nulls(conversations: DataFrame) -> DataFrame:
+    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    return conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long"), "turn", *said)
+
+
 def _paths(turns: DataFrame, sharding: Sharding) -> DataFrame:
     """For each turn, from depth 0: the ``node`` that it leads to, that node's ``parent``, and whether it ``is_last``.
 

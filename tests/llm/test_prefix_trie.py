@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from semblance.llm import jobs, prefix_trie
 from semblance.llm.prefix_trie import Sharding
 from semblance.llm.spilling_queue import SpillingQueue
+from semblance.operators import joins
 from semblance.steps import Steps
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, keyed
 from tests.llm.samples import CLASHING, ODD_TEXTS
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -63,6 +64,17 @@ def described(turns, **options):
     return prefix_trie.with_ending_digests(trie).drop("node", "parent")
 
 
+def odd_rows() -> list[tuple]:
+    """Branching conversations beside nulls, a very long text, tied and repeated rows, and a row without an id."""
+    rows = [(-100 - number // 2, number % 2, "user", text) for number, text in enumerate([*ODD_TEXTS, "a " * 300_000])]
+    rows += [(-60, None, None, None), (-61, 1, "b", "x"), (-61, 1, "a", "y"), (-61, 1, "a", "y"), (-61, None, "", "")]
+    return [*rows, (None, 0, "user", "lost"), *branching_rows(120, 7)]
+
+
+def openings_of(conversations: dict[int, list]) -> set[tuple]:
+    return {tuple(turns[:depth]) for turns in conversations.values() for depth in range(len(turns) + 1)}
+
+
 def test_the_queue_returns_every_item_at_its_time_through_spills_and_merges(tmp_path):
     draw, item = np.random.default_rng(0), np.dtype([("key", "S3"), ("value", np.int64)])
     queue, waiting = SpillingQueue(item, 40, tmp_path.as_uri()), []
@@ -109,6 +121,32 @@ def test_nulls_ties_repeats_and_many_copies_without_broadcasts(spark, large_plan
 
 def test_an_empty_table_has_no_root(spark):
     assert described(spark.createDataFrame([], TURNS)).count() == 0
+    assert prefix_trie.drop_openings(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_the_tree_of_turns_gives_every_conversation_back(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    conversations, expected = spark.createDataFrame(odd_rows(), TURNS).checkpoint(), plain_conversations(odd_rows())
+    trie = prefix_trie.build_trie(turns := prefix_trie.ordered_turns(conversations))
+    tree = keyed(prefix_trie.with_last_turns(trie.nodes, turns, conversations).select("node", "parent", "role", "text"))
+
+    def path_to(node: bytes) -> list[tuple[str, str]]:
+        parent, role, text = tree[node]
+        return [*path_to(parent), (role, text)] if parent else []
+
+    assert {conv_id: path_to(node) for conv_id, node in keyed(trie.endings).items()} == expected
+    assert len(tree) == len(openings_of(expected))
+
+
+def test_copies_and_openings_of_other_conversations_go_and_all_columns_stay(spark):
+    rows, conversations = odd_rows(), plain_conversations(odd_rows())
+    continued = {opening[:-1] for opening in openings_of(conversations)}
+    first = {tuple(turns): conv_id for conv_id, turns in sorted(conversations.items(), reverse=True)}
+    kept = {conv_id for turns, conv_id in first.items() if turns not in continued}
+    extra = {name: F.lit(1) for name in ("row", "is_kept", "digest")}
+    result = prefix_trie.drop_openings(spark.createDataFrame(rows, TURNS).withColumns(extra).checkpoint())
+    assert_same_rows(result, [(*row, 1, 1, 1) for row in rows if row[0] in kept])
+    assert -61 in kept and -60 not in kept
 
 
 def test_job_builds_the_trie_of_the_stored_conversations(spark, data_dir):
