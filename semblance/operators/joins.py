@@ -18,6 +18,9 @@ NARROW_ROW_BYTES = 32
 # A key with more rows than this is hot, and is dealt over as many tasks as that takes.
 ROWS_PER_SALT = 20_000
 
+# Up to so many keys are written into a scan's filter.
+POINT_KEYS = 256
+
 
 def shuffled(rows: DataFrame) -> DataFrame:
     """Join these rows by sort-merge, which spills when it must."""
@@ -40,6 +43,19 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
+def fetch(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The table's rows that match one of so many materialized ``keys``, whose last column is a whole number.
+
+    A handful of keys become a filter, with which Parquet skips all other pages of a file that is sorted by them.
+    """
+    *others, last = keys.columns
+    if count <= POINT_KEYS:
+        table = table.where(is_among(last, sorted({key for (key,) in keys.select(last).dropna().collect()})))
+        if not others:
+            return table
+    return table.join(broadcast_if_few(keys, count), keys.columns, "left_semi").select(table.columns)
+
+
 def semi_join(table: DataFrame, keys: DataFrame, key: str, key_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     """The table's rows whose key occurs in ``keys``. While those are few, the table is scanned but not shuffled."""
     wanted = materialize(keys.select(key).distinct())

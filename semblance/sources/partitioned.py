@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from semblance.functions.hashing import bucket
-from semblance.operators.joins import broadcast_if_few
+from semblance.operators.joins import broadcast_if_few, fetch
 from semblance.scratch import materialize
 from semblance.sources import filesystem
 from semblance.sources.tables import Table, Version
 
+# A page is the least that Parquet reads of a column, and so what it costs to fetch one row by its key.
+PAGE_ROWS = 256
+
 
 class PartitionedTable(Table):
     """A table whose parts are the folders of numbered partitions."""
@@ -35,7 +38,8 @@ class PartitionedTable(Table):
         """Like ``stage``, with a part for each value of ``partition``. Several tasks share one that is very large."""
         name = f"rows-{uuid.uuid4().hex[:12]}"
         dealt = rows.withColumn("part", partition).hint("rebalance", "part").sortWithinPartitions("part", *order)
-        dealt.write.partitionBy("part").parquet(f"{self.folder}/{name}")
+        writer = dealt.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.partitionBy("part").parquet(f"{self.folder}/{name}")
         return [f"{name}/{folder}" for folder in filesystem.subfolders(self.spark, f"{self.folder}/{name}")]
 
     def parts_outside(self, numbers: Iterable[int], version: Version) -> list[str]:
@@ -72,13 +76,12 @@ class KeyedTable(PartitionedTable):
         self._least_bucket_rows = least_bucket_rows
 
     def matching(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
-        """The stored rows with the keys of some materialized rows. Only their buckets are read."""
+        """The stored rows with the keys of some materialized rows. Only their buckets are read, or their pages."""
         version = version or self.version()
         if not version.parts:
             return self.read(version)
         numbers, count = keys.agg(F.collect_set(self._bucket(version)), F.count("*")).first()
-        wanted = broadcast_if_few(keys.select(self.key), count)
-        return self.read_partitions(numbers, version).join(wanted, self.key, "left_semi")
+        return fetch(self.read_partitions(numbers, version), keys.select(self.key), count)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         rows = materialize(rows)

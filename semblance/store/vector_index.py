@@ -24,7 +24,7 @@ from semblance.neighbors.clustering import CENTRES_SCHEMA, Centres
 from semblance.neighbors.probes import CellChoice, Probes
 from semblance.neighbors.reach import within_reach
 from semblance.operators.changes import DECISION_ORDER, decisions, undecided
-from semblance.operators.joins import broadcast_if_few, is_among, shuffled
+from semblance.operators.joins import broadcast_if_few, fetch, is_among, shuffled
 from semblance.operators.search import label_scope
 from semblance.scratch import materialize
 from semblance.sources.partitioned import KeyedTable, PartitionedTable
@@ -141,7 +141,7 @@ class Snapshot:
         entries = directory.version(self._stored.properties["directory"])
         found = materialize(directory.matching(materialize(ids.select("image_id").distinct()), entries))
         cells, count = found.agg(F.collect_set("cell_id"), F.count("*")).first()
-        return self.in_cells(cells).join(broadcast_if_few(found.select("image_id"), count), "image_id", "left_semi")
+        return fetch(self.in_cells(cells), found.select("image_id"), count)
 
     def probes(self, count: int | None = None, all_copies: bool = False) -> Probes:
         """Have a search visit so many cells per query, by default the square root of their number.

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from semblance import workflow
+from semblance.operators.joins import POINT_KEYS
 from semblance.operators.recommend import lookup_embedding, probed_lists, recommendation_lists, recommended_ids
 from semblance.plans.indexes import SETTLED, answer_one_request
+from semblance.sources.partitioned import PAGE_ROWS, KeyedTable
 from semblance.store.cell_layout import Fit
 from semblance.store.vector_index import VectorIndex
 from semblance.store.workspace import Workspace
@@ -46,6 +48,25 @@ def test_one_request_reads_less_than_half_of_the_index(spark, shop, tmp_path):
     assert answer[0][-1] * COUNT <= moved["read"] < COUNT / 2
 
 
+def test_fetching_one_vector_reads_a_page_of_the_directory_and_a_page_of_its_cell(spark, shop, tmp_path):
+    with rows_moved(spark, tmp_path) as moved:
+        assert keyed(lookup_embedding(ids(spark, 42), shop.index().snapshot())) == {42: MATRIX[42].tolist()}
+    assert moved["read"] < 2.1 * PAGE_ROWS
+
+
+@pytest.mark.parametrize("key", [["image_id"], ["split", "image_id"]])
+def test_few_keys_cost_a_page_each_however_large_their_bucket_is(spark, tmp_path, key):
+    table, split = KeyedTable(spark, str(tmp_path / "table"), key, least_bucket_rows=COUNT), "'train' AS split"
+    table.replace(matrix_frame(spark, MATRIX).selectExpr(split, "*"))
+    for count in (0, 1, 30, POINT_KEYS + 1):
+        present = [*range(0, 150 * count, 150)]
+        asked = ids(spark, *present, *present[:1], -1, None).selectExpr(split, "*").checkpoint()
+        with rows_moved(spark, tmp_path) as moved:
+            found = keyed(table.matching(asked).drop("split"))
+        assert found == {image_id: MATRIX[image_id].tolist() for image_id in present}
+        assert moved["read"] <= (count + 1) * PAGE_ROWS
+
+
 def test_a_batch_of_requests_reads_what_its_own_ids_need(spark, shop, tmp_path):
     recommender = serving.from_live_index(shop)
     recommender(spark.range(100, COUNT).toDF("image_id"))
