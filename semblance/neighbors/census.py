@@ -9,7 +9,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from semblance.operators.joins import broadcast_if_few, is_few
 
@@ -23,6 +24,13 @@ class Census:
     table: DataFrame
     cell_count: int
 
+    @classmethod
+    def unscoped(cls, spark: SparkSession, sizes: np.ndarray) -> "Census":
+        """The census of cells with these sizes, all of whose rows have scope 0."""
+        cells = np.flatnonzero(sizes).astype(np.int32)
+        table = pa.table({"cell": cells, "scope": np.zeros_like(cells), "size": sizes[cells]})
+        return cls(spark.createDataFrame(table).coalesce(1), len(sizes))
+
     @cached_property
     def scopes(self) -> list[int]:
         """The scopes that have any rows, ascending."""
@@ -38,6 +46,11 @@ class Census:
         np.add.at(sizes, (np.searchsorted(self.scopes, scope), cell), size)
         return sizes
 
+    def totals(self, first_cells: int) -> list[int]:
+        """The rows that each of the ``scopes`` has in so many of the first cells."""
+        sums = dict(self.table.where(F.col("cell") < first_cells).groupBy("scope").sum("size").collect())
+        return [sums.get(scope, 0) for scope in self.scopes]
+
     def occupied_cells(self, segments: np.ndarray) -> np.ndarray:
         """The distinct cells of those segments, ``scope * cell_count + cell``, that have any rows."""
         scope, cell = np.divmod(np.unique(segments), self.cell_count)

@@ -1,4 +1,4 @@
-"""Choosing the cells of a filtered search from a ``Census``, before any vector is read.
+"""Choosing the cells of a search from a ``Census``, before any vector is read.
 
 A query probes the nearest cells that hold something of its scope, however far away those are, and goes on until they
 hold several times the rows that it asks for. Its list is then sure to be full after one pass, and a query whose scope
@@ -25,10 +25,22 @@ CANDIDATES_PER_RESULT = 4
 def cells_in_scope(queries: DataFrame, centres: Centres, census: Census, least: int) -> DataFrame:
     """Add the ``cells`` to probe, nearest first: ``least`` of them or more, unless fewer hold anything in scope.
 
-    Queries have a ``vector``, ``k``, and as ``scopes`` none, one or all of those of the census.
+    Queries have a ``vector``, ``k``, and as ``scopes`` none, one or all of those of the census; by default 0. Any cells
+    beyond those of the ``centres`` are searched only by queries that could not fill their lists otherwise.
     """
-    if centres.cells is None or census.sizes is None:
-        return _by_join(queries, centres, census, least)
+    if "scopes" not in queries.columns:
+        return cells_in_scope(queries.withColumn("scopes", F.lit([0])), centres, census, least).drop("scopes")
+    choose = _by_join if centres.cells is None or census.sizes is None else _by_broadcast
+    chosen = choose(queries, centres, census, least)
+    if centres.count == census.cell_count:
+        return chosen
+    totals = census.totals(centres.count)
+    is_short = F.col("k") > F.get(F.lit([*totals, sum(totals)]), _view(F.col("scopes"), census))
+    everywhere = F.expr(f"sequence(0, {census.cell_count - 1})")
+    return chosen.withColumn("cells", F.when(is_short, everywhere).otherwise(F.col("cells")))
+
+
+def _by_broadcast(queries: DataFrame, centres: Centres, census: Census, least: int) -> DataFrame:
     shared = share(queries.sparkSession, (centres.cells, np.vstack([census.sizes, census.sizes.sum(axis=0)])))
 
     @F.arrow_udf("array<int>")

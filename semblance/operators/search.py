@@ -35,6 +35,8 @@ class Indexed(Protocol):
     @property
     def label_census(self) -> Census: ...
 
+    def census(self, column: str) -> Census: ...
+
     def in_cells(self, numbers: Sequence[int], column: str) -> DataFrame: ...
 
     def lookup(self, ids: DataFrame) -> DataFrame: ...
@@ -51,18 +53,19 @@ def rows_of(vectors: Vectors, ids: DataFrame | None = None) -> DataFrame:
     return vectors.vectors if ids is None else vectors.lookup(ids)
 
 
-def as_corpus(vectors: Vectors, probing: CellChoice, *more: Column) -> DataFrame | Corpus:
-    """Vectors under the column names of the neighbour join. An index's rows bring their cell."""
+def as_corpus(vectors: Vectors, probing: CellChoice, *scope: Column) -> DataFrame | Corpus:
+    """Vectors under the column names of the neighbour join. An index's rows bring their cell, and it their sizes."""
     column = _cell_column(probing)
     cell = [F.col(column).alias("cell")] if probing else []
-    columns = F.col("image_id").alias("neighbor_id"), F.col("embedding").alias("vector"), *cell, *more
+    columns = F.col("image_id").alias("neighbor_id"), F.col("embedding").alias("vector"), *cell, *scope
     if isinstance(vectors, DataFrame) or not probing:
         return rows_of(vectors).select(*columns)
 
     def read(cells: Sequence[int] | None) -> DataFrame:
         return (vectors.vectors if cells is None else vectors.in_cells(cells, column)).select(*columns)
 
-    return Corpus(read, vectors.row_count)
+    census = vectors.census(column) if isinstance(probing, Probes) and not scope else None
+    return Corpus(read, vectors.row_count, census)
 
 
 def label_scope() -> Column:

@@ -13,6 +13,7 @@ from dataclasses import asdict, replace
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,6 +86,7 @@ class Snapshot:
         self.model_version: int | None = stored.properties.get("model_version")
         self.row_count: int = stored.properties.get("row_count", 0)
         self.layout = CellLayout(**stored.properties.get("layout", {}))
+        self._censuses: dict[str, Census] = {}
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -118,6 +120,15 @@ class Snapshot:
         table = self.label_counts.select(F.col("centre_id").alias("cell"), label_scope(), "size")
         return Census(table, self.layout.centre_count)
 
+    def census(self, column: str = "cell_id") -> Census:
+        """The ``cell_sizes``, or their sums by ``centre_id``, with which probes pass over cells that have emptied."""
+        if column not in self._censuses:
+            sizes = np.array(self.cell_sizes, np.int64)
+            if column == "centre_id":
+                sizes = np.bincount([*range(self.layout.centre_count), *self.layout.overflow], sizes).astype(np.int64)
+            self._censuses[column] = Census.unscoped(self._index.spark, sizes)
+        return self._censuses[column]
+
     def changes_since(self, version: int) -> DataFrame:
         """Each ``image_id`` whose ``embedding`` differs from that ``before``, in an earlier version; null for none.
 

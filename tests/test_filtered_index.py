@@ -80,7 +80,7 @@ def test_both_plans_choose_the_nearest_cells_that_hold_enough(spark, index):
         return chosen
 
     scopes = F.when(F.isnull("filter_label"), F.lit(census.scopes)).otherwise(F.array("filter_label"))
-    for choose in (scoped_probes.cells_in_scope, scoped_probes._by_join):
+    for choose in (scoped_probes._by_broadcast, scoped_probes._by_join):
         chosen = choose(queries(spark, asked).withColumn("scopes", scopes), centres, census, least)
         assert keyed(chosen.select("number", "cells")) == dict(enumerate(plain_choice(*each) for each in asked))
 

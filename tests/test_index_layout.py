@@ -7,7 +7,13 @@ import pytest
 
 from semblance import workflow
 from semblance.operators.joins import POINT_KEYS
-from semblance.operators.recommend import lookup_embedding, probed_lists, recommendation_lists, recommended_ids
+from semblance.operators.recommend import (
+    lists_for,
+    lookup_embedding,
+    probed_lists,
+    recommendation_lists,
+    recommended_ids,
+)
 from semblance.plans.indexes import SETTLED, answer_one_request
 from semblance.sources.partitioned import PAGE_ROWS, KeyedTable
 from semblance.store.cell_layout import Fit
@@ -15,7 +21,7 @@ from semblance.store.vector_index import VectorIndex
 from semblance.store.workspace import Workspace
 from semblance.streaming import serving
 from tests import brute_force
-from tests.helpers import clustered, keyed, matrix_frame, rows, rows_moved, vector_frame
+from tests.helpers import change_feed, clustered, keyed, matrix_frame, rows, rows_moved, vector_frame
 
 COUNT, DIMENSION = 40_000, 4
 MATRIX = clustered(COUNT, DIMENSION)
@@ -134,3 +140,29 @@ def test_copies_are_still_found_once_those_with_the_smallest_ids_are_deleted(spa
     for choice in (snapshot.probes(2), snapshot.probing(1.0)):
         lists = recommendation_lists(snapshot, ids(spark, 399), probing=choice)
         assert keyed(recommended_ids(lists)) == {399: [200, 201, 202, 203, 204]}
+
+
+def test_probes_pass_over_cells_that_deletions_have_emptied(spark, workspace):
+    matrix, index = clustered(2500, 4), workspace.index()
+    index.create(matrix_frame(spark, matrix), 4)
+    withdrawn = np.argsort(np.linalg.norm(matrix - matrix[0], axis=1))[:1200]
+    index.apply_changes(change_feed(spark, dict.fromkeys(withdrawn)))
+    snapshot = index.snapshot()
+    probes, cells = snapshot.probes(3), keyed(snapshot.vectors.select("image_id", "cell_id"))
+    by_distance = np.argsort(np.linalg.norm(snapshot.centres.cells.centres - matrix[0], axis=1))
+    assert not any(snapshot.cell_sizes[cell] for cell in by_distance[: probes.count])
+
+    probed = [cell for cell in by_distance if snapshot.cell_sizes[cell]][: probes.count]
+    exact = brute_force.nearest({0: matrix[0]}, {key: matrix[key] for key in cells if cells[key] in probed}, 5)
+    lists = lists_for(vector_frame(spark, {0: matrix[0]}), snapshot, probing=probes)
+    assert keyed(recommended_ids(lists)) == brute_force.id_lists(exact)
+    assert 0 < len(lists.inputFiles()) <= probes.count
+
+
+@pytest.mark.parametrize("plans", ["chosen_plans", "large_plans"])
+def test_a_list_that_is_longer_than_all_probed_cells_takes_in_the_other_copies(spark, workspace, request, plans):
+    request.getfixturevalue(plans)
+    workspace.index().create(matrix_frame(spark, np.ones((400, 4))), 4)
+    snapshot = workspace.index().snapshot()
+    lists = recommendation_lists(snapshot, ids(spark, 0), k=300, probing=snapshot.probes(1))
+    assert keyed(recommended_ids(lists)) == {0: [*range(1, 301)]}
