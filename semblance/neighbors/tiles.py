@@ -77,7 +77,9 @@ class TiledCorpus:
         one_tile = F.col("first") + bucket(F.col("count"), "query_no")
         every_tile = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
         asking = visits.join(tiles, "block").select(*visits.columns, one_tile.alias("tile"))
-        asked = rows.join(tiles, "block").select("neighbor_id", "vector", "segment", every_tile.alias("tile"))
+        # Queries and rows may stem from one frame, and a cogroup refuses a column that is on both of its sides.
+        own_vector = F.col("vector").alias("vector")
+        asked = rows.join(tiles, "block").select("neighbor_id", own_vector, "segment", every_tile.alias("tile"))
 
         def answer(visitors: pa.Table, members: pa.Table) -> pa.Table:
             ids, segments = members["neighbor_id"].to_numpy(), members["segment"].to_numpy()
