@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -36,6 +38,16 @@ def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(width), len(matrix), buffers).cast(pa.binary())
 
 
+def packed(vectors: Column | str) -> Column:
+    """``to_bytes`` for a Spark column of vectors."""
+
+    @F.arrow_udf("binary")
+    def pack(column: pa.Array) -> pa.Array:
+        return to_bytes(to_matrix(column))
+
+    return pack(vectors)
+
+
 def to_pairs(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The row number and the value of every element in a column of lists."""
     lengths = pc.list_value_length(column).to_numpy()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from semblance.broadcasts import share
-from semblance.functions.arrow import from_pairs, sliced, to_bytes, to_lists, to_matrix, to_pairs
+from semblance.functions.arrow import from_pairs, packed, sliced, to_bytes, to_lists, to_matrix, to_pairs
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block, Matches
 from semblance.neighbors.cells import Cells, segment_visits
 from semblance.neighbors.clustering import collectable_centres, seed_centres
@@ -232,7 +232,8 @@ def _search(
     numbered = queries.withColumn("own", own).select("own", "own.query_no", *asked)
     if probing is None or isinstance(probing, ChosenCells):
         cells = F.col("cells") if probing else F.array(F.lit(0))
-        numbered = materialize(numbered.withColumns({"radius": F.lit(np.inf), "cells": cells}))
+        vector = packed("vector") if isinstance(corpus, TiledCorpus) else F.col("vector")
+        numbered = materialize(numbered.withColumns({"vector": vector, "radius": F.lit(np.inf), "cells": cells}))
         return numbered.select("own.*"), _ranked(corpus.search(numbered), sizes)
 
     is_shared = isinstance(probing, Probing)

@@ -47,7 +47,7 @@ class Probes(NamedTuple):
 CellChoice = Probing | CellChooser | Probes | None
 
 # A query whose list comes back short probes so many times the cells next.
-_WIDENING = 4
+WIDENING = 4
 
 
 def nearest_cells(rows: DataFrame, probes: Probes) -> DataFrame:
@@ -101,7 +101,7 @@ def find_neighbors(
             return reduce(DataFrame.unionByName, answers, found).drop(*marks)
         answers.append(found.join(shuffled(full), "_query", "left_semi"))
         short = probing.drop("cells").join(shuffled(full), "_query", "left_anti")
-        choice = choice._replace(count=_WIDENING * choice.count)
+        choice = choice._replace(count=WIDENING * choice.count)
     everywhere = materialize(short).withColumn("cells", F.expr(f"sequence(0, {choice.chosen.cell_count - 1})"))
     found = nearest_neighbors(everywhere, corpus, metric, choice.chosen, as_rows=as_rows)
     return reduce(DataFrame.unionByName, answers, found).drop(*marks)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semblance.layout import LIST_LENGTH
-from semblance.neighbors.descent import Descent, descend
+from semblance.neighbors.descent import Descent
+from semblance.neighbors.graph import approximate_graphs
 from semblance.neighbors.join import nearest_neighbors, rank_neighbors
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.probes import CellChoice, Probes, find_neighbors, nearest_cells
@@ -63,8 +64,8 @@ def probed_lists(indexed: Vectors, asking: DataFrame, probes: Probes, k: int = L
 
 
 def approximate_lists(vectors: DataFrame, k: int = LIST_LENGTH, descent: Descent = Descent()) -> DataFrame:
-    """Nearly the ``recommendation_lists`` of a whole table, by ``descend``. Lists that it leaves short are exact."""
-    *_, graph = descend(vectors.selectExpr("image_id AS id", "embedding AS vector"), k, descent)
+    """Nearly the ``recommendation_lists`` of a whole table, by ``approximate_graphs``. Short lists are made exact."""
+    *_, graph = approximate_graphs(vectors.selectExpr("image_id AS id", "embedding AS vector"), k, descent)
     full = as_lists(graph.links).where(F.array_size("neighbors") == k)
     done = graph.links.where(F.col("rank") == k).selectExpr("id AS image_id")
     if done.count() == vectors.count():

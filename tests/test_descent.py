@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from semblance.neighbors.descent import Descent, descend
+from semblance.neighbors.graph import approximate_graphs
 from semblance.neighbors.join import rank_neighbors
 from semblance.operators.recommend import approximate_lists
 from semblance.plans import indexes
@@ -36,6 +37,19 @@ def test_rounds_raise_the_recall_and_ten_times_the_rows_cost_little_more_each(sp
     assert per_row[1] < 1.5 * per_row[0] < 3000 / 4
 
 
+def test_probes_alone_are_enough_for_clustered_vectors(spark):
+    matrix = clustered(12_000, 6)
+    (graph,) = approximate_graphs(matrix_frame(spark, matrix).toDF("id", "vector"), 5, Descent(leaf_rows=300))
+    assert recall(graph, matrix) >= 0.97 and graph.comparisons < 12_000**2 / 8
+
+
+@pytest.mark.parametrize("descent", [Descent(leaf_rows=120), Descent(leaf_rows=120, settled=1.0, recall=1.0)])
+def test_descent_and_then_more_probes_follow_until_the_recall_is_reached(spark, descent):
+    matrix = np.random.default_rng(0).normal(size=(3000, 16)).astype("f4")
+    probed, *_, end = approximate_graphs(matrix_frame(spark, matrix).toDF("id", "vector"), 5, descent)
+    assert recall(probed, matrix) < 0.9 and recall(end, matrix) >= descent.recall - 0.02
+
+
 def test_lists_are_full_and_true_around_copies_ties_and_outliers(spark, large_plans):
     vectors = dict(zip(range(-(2**40), 2**60, 2**50), hard_vectors(np.random.default_rng(1), 900).astype("f8")))
     lists = approximate_lists(vector_frame(spark, vectors), descent=Descent(leaf_rows=120))
