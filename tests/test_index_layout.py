@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from semblance import workflow
+from semblance.neighbors.scoped_probes import CANDIDATES_PER_RESULT
 from semblance.operators.joins import POINT_KEYS
 from semblance.operators.recommend import (
     lists_for,
@@ -152,11 +153,13 @@ def test_probes_pass_over_cells_that_deletions_have_emptied(spark, workspace):
     by_distance = np.argsort(np.linalg.norm(snapshot.centres.cells.centres - matrix[0], axis=1))
     assert not any(snapshot.cell_sizes[cell] for cell in by_distance[: probes.count])
 
-    probed = [cell for cell in by_distance if snapshot.cell_sizes[cell]][: probes.count]
+    occupied = [cell for cell in by_distance if snapshot.cell_sizes[cell]]
+    enough = np.searchsorted(np.cumsum(np.take(snapshot.cell_sizes, occupied)), CANDIDATES_PER_RESULT * (5 + 1)) + 1
+    probed = occupied[: max(probes.count, enough)]
     exact = brute_force.nearest({0: matrix[0]}, {key: matrix[key] for key in cells if cells[key] in probed}, 5)
     lists = lists_for(vector_frame(spark, {0: matrix[0]}), snapshot, probing=probes)
     assert keyed(recommended_ids(lists)) == brute_force.id_lists(exact)
-    assert 0 < len(lists.inputFiles()) <= probes.count
+    assert 0 < len(lists.inputFiles()) <= len(probed)
 
 
 @pytest.mark.parametrize("plans", ["chosen_plans", "large_plans"])
