@@ -2,7 +2,7 @@
 
 Junk is either unlike the trusted text, which gives a high perplexity, or a few common words over and over, which
 gives a low one. The low side is judged by the model's lowest order, so that a text is not taken for junk just because
-the model has learnt it, or a copy of it, by heart.
+the model has learnt a near copy of it by heart.
 
 Repeating words of middling frequency gives an ordinary perplexity under the model. Such texts are flagged separately,
 by a low one under their own word counts, as in a cache model (Kuhn and De Mori 1990).
@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from semblance.llm import kneser_ney
-from semblance.llm.corpus import texts_of, without
+from semblance.llm.corpus import join_back, texts_of, without
 from semblance.operators.joins import broadcast_if_few, shuffled
 from semblance.steps import Steps, saved
 
-_DRAWS = 1 << 40
 _LANGUAGE_BYTES = 128
 
 # Logarithms are rounded to multiples of 1 / _BINS. Their quantiles are then exact, from a histogram of bounded size.
@@ -30,10 +29,9 @@ _BINS = 1024
 class Calibration:
     """How the trusted documents of each language are used.
 
-    The model is fitted on a sample of them: ``training_share`` of their text, or more if that is less than
-    ``min_training_chars``, but at most half and about ``max_training_chars``. All the others set the limits: the
-    ``quantile`` of their perplexities times ``tolerance``, and the opposite quantiles of their word perplexities and
-    own perplexities divided by it. Given two different texts, there is always at least one for each purpose.
+    The model is fitted on all of them, and all of them set the limits: the ``quantile`` of their perplexities times
+    ``tolerance``, and the opposite quantiles of their word perplexities and own perplexities divided by it. A trusted
+    text is scored without its own counts and those of its copies, so that it is as new to the model as any other.
 
     A few documents say little of a quantile, so each language's is averaged with that of all languages together, which
     counts as ``prior_documents``. Both are measured from the language's own median.
@@ -44,14 +42,10 @@ class Calibration:
 
     order: int = 3
     min_vocabulary: int = 1 << 13
-    training_share: float = 0.05
-    min_training_chars: int = 1_000_000
-    max_training_chars: int = 1_000_000_000
     quantile: float = 0.99
     tolerance: float = 1.3
     prior_words: int = 64
     prior_documents: int = 100
-    seed: int = 0
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -68,27 +62,22 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
     as empty. An empty table gives no rows. The rule for ids applies, and other columns are ignored.
     """
     texts = texts_of(docs, "lang").withColumn("lang", F.coalesce(F.col("lang").cast("string"), F.lit("")))
-    # Drawing by text keeps all copies of a text on the same side of the split.
-    draw = F.pmod(F.xxhash64("text", F.lit(calibration.seed)), F.lit(_DRAWS))
+    digest = F.unhex(F.sha2(F.concat(F.sha2("lang", 256), "text"), 256)).alias("digest")
     with Steps(docs.sparkSession, "quality") as steps:
-        known = texts.select("doc_id", "lang", F.length("text").alias("chars"), draw.alias("draw"))
-        known = steps.save(steps.save(known).join(shuffled(trusted.select("doc_id")), "doc_id", "left_semi"))
-        least = F.try_divide(F.lit(calibration.min_training_chars), F.sum("chars"))
-        most = F.try_divide(F.lit(calibration.max_training_chars), F.sum("chars"))
-        share = F.least(F.greatest(least, F.lit(calibration.training_share)), most, F.lit(0.5))
-        share = F.greatest(F.least(share * _DRAWS, F.max("draw")), F.min("draw") + 1)
-        shares = steps.save(known.where("chars > 0").groupBy("lang").agg(share.alias("share")))
-        languages = shares.count()
-        known = known.join(broadcast_if_few(shares, languages, _LANGUAGE_BYTES), "lang")
-
-        training = steps.save(known.where("draw < share").select("doc_id"))
-        training = steps.save(texts.join(broadcast_if_few(training, training.count()), "doc_id", "left_semi"))
-        model = kneser_ney.train(training, calibration.order, calibration.min_vocabulary)
-        scores = kneser_ney.perplexities(texts, model, calibration.order)
+        digests = steps.save(texts.where("text != ''").select("doc_id", "lang", digest))
+        known = steps.save(digests.join(shuffled(trusted.select("doc_id")), "doc_id", "left_semi"))
+        languages, known_ids = known.select("lang").distinct().count(), known.select("doc_id")
+        training = texts.join(broadcast_if_few(known_ids, known.count()), "doc_id", "left_semi")
+        model = kneser_ney.train(training, calibration.order, calibration.min_vocabulary, kept_in=steps)
+
+        copies = join_back(digests, known.groupBy("digest").agg(F.count("*").alias("copies")), "digest", steps)
+        copies = steps.save(copies.select("doc_id", "copies"))
+        marked = texts.join(broadcast_if_few(copies, copies.count()), "doc_id", "left")
+        scores = kneser_ney.perplexities(marked, model, calibration.order, left_out="copies")
         words = F.col("n_words") + calibration.prior_words
         scores = scores.withColumn("own_perplexity", words / F.exp(F.try_divide("repetition", words)))
 
-        held_out = scores.where("n_words > 0").join(shuffled(known.where("draw >= share")), "doc_id", "left_semi")
+        held_out = scores.where("n_words > 0 AND perplexity > 0").join(shuffled(known_ids), "doc_id", "left_semi")
         limits = saved(_limits(steps.save(held_out), languages, calibration, steps), "quality-limits")
 
     trust = _trust(calibration)

@@ -77,6 +77,29 @@ def test_perplexities_equal_the_definition_however_much_is_broadcast(spark, orde
         assert row["repetition"] == pytest.approx(sum(count * math.log(count) for count in counts), abs=1e-3)
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_every_text_is_scored_by_a_model_of_all_other_trusted_texts(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "_WORDS_PER_SHARD", 1000)
+    trusted = [*(prose(seed, 150, 900) for seed in range(12)), "lo " * 300, "lo mé " * 300, "zz"]
+    trusted += trusted[:2]
+    texts, settings = [*trusted, trusted[5], prose(99, 300, 900), None], quality.Calibration(order=order)
+    docs = in_languages(spark, {"a": texts, "lone": [trusted[0], "lo mé"]})
+    result = by_id(quality.classify(docs, docs.where(f"doc_id < {len(trusted)} OR doc_id = 100"), settings))
+    for key, text in enumerate(texts):
+        plain = PlainModel([other for other in trusted if other != text], order)
+        expected = [plain.perplexity(text, order, settings.min_vocabulary), plain.perplexity(text, 1)]
+        assert [result[key]["perplexity"], result[key]["word_perplexity"]] == pytest.approx(expected, rel=1e-9)
+    assert [(result[key]["keep"], result[key]["is_judged"]) for key in (100, 101)] == [(True, False)] * 2
+
+
+def test_the_number_of_shards_changes_no_score(spark, monkeypatch):
+    docs = documents(spark, [prose(seed, 300, 900) for seed in range(20)])
+    whole = by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs.where("doc_id < 10"))))
+    for name, size in {"_KEYS_PER_SHARD": 5000, "_WORDS_PER_SHARD": 300, "_CHUNK_BYTES": 2000}.items():
+        monkeypatch.setattr(kneser_ney, name, size)
+    assert by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs.where("doc_id < 10")), hot_grams=50)) == whole
+
+
 def test_junk_goes_and_clean_text_stays_even_if_learnt_by_heart(spark):
     clean = [prose(seed, 200, 500) for seed in range(80)]
     # Junk that is made up for the test.
@@ -121,7 +144,7 @@ def test_limits_and_verdicts_equal_a_plain_version_on_any_partitioning(spark):
     def trust(row: dict) -> float:
         return row["n_words"] / (row["n_words"] + 64)
 
-    held_out = [one[key] for key in by_id(docs.where(f"pmod(xxhash64(text, 0), {2**40}) >= {2**39}"))]
+    held_out = [one[key] for key in by_id(docs)]
     by_lang, kept = {lang: [row for row in held_out if row["lang"] == lang] for lang in texts}, {*one}
     for name, limit, share, sign in [("perplexity", "max", 0.8, 1), ("word_perplexity", "min", 1 - 0.8, -1)]:
         median = {lang: quantile([math.log(row[name]) for row in rows], 0.5) for lang, rows in by_lang.items()}
