@@ -5,7 +5,7 @@ for its rounding error. Only those are measured exactly, so the result is that o
 search in double precision, ties included.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from semblance.functions.arrow import from_pairs, repeat_with_index
 from semblance.neighbors.cells import Pairs
 from semblance.neighbors.metrics import SINGLE_ROUNDING, SINGLE_UNDERFLOW, Metric, row_dots
 from semblance.neighbors.sketch import Sketch
+from semblance.neighbors.visits import Visits, visitors
 
 NEIGHBORS_TYPE = "array<struct<distance: double, neighbor_id: bigint>>"
 ENTRIES_SCHEMA = "query_no bigint, k bigint, distance double, neighbor_id bigint"
@@ -75,9 +76,10 @@ class Block:
         self._first_id = np.append(np.flatnonzero(is_first), len(ids))
         self._vectors = vectors[order[is_first]]
         self._segments = segments[order[is_first]]
+        self._held_segments = np.unique(self._segments)
         self._sketch = Sketch.fit(metric.points(self._vectors)) if queries >= _SKETCHED_FROM_QUERIES else None
 
-    def search(self, vectors: np.ndarray, k: np.ndarray, visits: Pairs, radius: np.ndarray) -> Matches:
+    def search(self, vectors: np.ndarray, k: np.ndarray, visits: Pairs | Visits, radius: np.ndarray) -> Matches:
         """Each query's ``k`` nearest rows in the segments it visits; rows beyond its ``radius`` may be left out.
 
         ``visits`` pairs positions in ``vectors`` with segments.
@@ -86,7 +88,8 @@ class Block:
         points = _in_safe_precision(self._metric.points(vectors, asking=True))
         probes = self._sketch.probes(points, limit) if self._sketch and np.isfinite(limit).any() else None
         found, held, held_count = Matches(), [], 0
-        for queries, rows in self._pairings(k, *visits):
+        asked = visits.to(self._held_segments) if isinstance(visits, Visits) else visitors(visits, k).items()
+        for queries, rows in self._pairings(asked):
             close = None if probes is None else self._sketch.close_pairs(probes[queries], rows)
             query, member, least = close or self._candidates(points, k, limit, queries, rows)
             held.append((queries[query], rows.start + member, least))
@@ -95,12 +98,10 @@ class Block:
                 found, held, held_count = found.merge(self._measure(vectors, k, limit, held), k), [], 0
         return found.merge(self._measure(vectors, k, limit, held), k) if held else found
 
-    def _pairings(self, k: np.ndarray, queries: np.ndarray, segments: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    def _pairings(self, asked: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, slice]]:
         """Queries and a stretch of rows that they visit, few enough for their product to stay in the cache."""
-        order = np.lexsort((k[queries], segments))
-        visited, starts = np.unique(segments[order], return_index=True)
-        firsts, ends = np.searchsorted(self._segments, visited), np.searchsorted(self._segments, visited, "right")
-        for asking, first, end in zip(np.split(queries[order], starts[1:]), firsts, ends):
+        for segment, asking in asked:
+            first, end = self._segments.searchsorted(segment), self._segments.searchsorted(segment, "right")
             for start in range(first, end, _PRODUCT_COLUMNS):
                 stop = min(start + _PRODUCT_COLUMNS, end)
                 step = _PRODUCT_ELEMENTS // max(stop - start, self._vectors.shape[1])

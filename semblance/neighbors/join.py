@@ -26,13 +26,14 @@ from pyspark.sql.types import StructType
 from semblance.broadcasts import share
 from semblance.functions.arrow import from_pairs, packed, sliced, to_bytes, to_lists, to_matrix, to_pairs
 from semblance.neighbors.block import NEIGHBORS_TYPE, Block, Matches
-from semblance.neighbors.cells import Cells, segment_visits
+from semblance.neighbors.cells import Cells
 from semblance.neighbors.clustering import collectable_centres, seed_centres
 from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.kmeans import cluster_points
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.scan import ScannedCorpus
 from semblance.neighbors.tiles import TiledCorpus
+from semblance.neighbors.visits import HELD_VISITS, Visits
 from semblance.operators.folding import fold_partitions
 from semblance.operators.joins import shuffled
 from semblance.scratch import materialize
@@ -44,9 +45,6 @@ _QUERY_COLUMNS = ["vector", "k", "scopes", "cells"]
 _MAX_CELLS_WITH_MARGINS = 2048
 _SAMPLE_PER_CELL = 32
 
-# A task takes so few queries at a time that it holds no more pairs than this, should each visit every cell.
-_HELD_VISITS = 1 << 22
-
 # The first look covers the cells that begin within this share of the distance to a query's own centre.
 FIRST_LOOK = 0.1
 
@@ -206,15 +204,15 @@ def _broadcast_corpus(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, probing = shared.value
         looks_twice = isinstance(probing, Probing)
-        for batch in sliced(batches, max(1, _HELD_VISITS // cell_count)):
+        for batch in sliced(batches, max(1, HELD_VISITS // cell_count)):
             asked, k, scopes = to_matrix(batch["vector"]), batch["k"].to_numpy(), to_pairs(batch["scopes"])
             points = metric.points(asked, asking=True)
             near = probing.cells.around(points, FIRST_LOOK) if looks_twice else to_pairs(batch["cells"])
-            found = block.search(asked, k, segment_visits(near, scopes, cell_count), Matches().radius(k))
+            found = block.search(asked, k, Visits(near, scopes, cell_count, k), Matches().radius(k))
             if looks_twice:
                 radius = found.radius(k)
                 far = probing.cells.within(points, probing.reach * metric.point_radius(radius), near)
-                found = found.merge(block.search(asked, k, segment_visits(far, scopes, cell_count), radius), k)
+                found = found.merge(block.search(asked, k, Visits(far, scopes, cell_count, k), radius), k)
             yield batch.append_column("neighbors", found.lists(len(k))).select([*kept.names, "neighbors"])
 
     tasks = min(spark.sparkContext.defaultParallelism, sizes.queries * sizes.corpus // _PAIRS_PER_TASK)
@@ -258,7 +256,7 @@ def _choose_cells(probing: Broadcast, queries: DataFrame, metric: Metric) -> Dat
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, reach = probing.value
-        for batch in sliced(batches, _HELD_VISITS // len(cells)):
+        for batch in sliced(batches, max(1, HELD_VISITS // len(cells))):
             vectors = to_matrix(batch["vector"])
             points = metric.points(vectors, asking=True)
             if is_first_look:

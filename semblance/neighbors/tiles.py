@@ -20,6 +20,7 @@ from semblance.neighbors.block import ENTRIES_SCHEMA, Block
 from semblance.neighbors.cells import Pairs, segment_visits
 from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.metrics import Metric
+from semblance.neighbors.visits import Visits, list_lengths, portions
 from semblance.operators.joins import broadcast_if_few, is_among
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
@@ -52,6 +53,14 @@ class Placement:
         visit, index = repeat_with_index(self.block_count[lanes])
         return np.divmod(np.unique(visits[0][visit] * self.total + self.first_block[lanes[visit]] + index), self.total)
 
+    def blocks_of(self, queries: pa.Table, cell_count: int) -> pa.ListArray:
+        """For each query, the blocks that hold any of its ``cells`` in any of its ``scopes``."""
+        lists = []
+        for some in portions(queries, list_lengths(queries, "cells") * list_lengths(queries, "scopes")):
+            visits = segment_visits(to_pairs(some["cells"]), to_pairs(some["scopes"]), cell_count)
+            lists.append(from_pairs(*self.route(visits), len(some)))
+        return pa.concat_arrays(lists)
+
 
 @dataclass(frozen=True)
 class TiledCorpus:
@@ -84,10 +93,13 @@ class TiledCorpus:
         def answer(visitors: pa.Table, members: pa.Table) -> pa.Table:
             ids, segments = members["neighbor_id"].to_numpy(), members["segment"].to_numpy()
             block = Block(ids, to_matrix(members["vector"]), segments, metric, len(visitors))
-            wanted = segment_visits(to_pairs(visitors["cells"]), to_pairs(visitors["scopes"]), cell_count)
-            k, radius = visitors["k"].to_numpy(), visitors["radius"].to_numpy()
-            found = block.search(to_matrix(visitors["vector"]), k, wanted, radius)
-            return found.entries(visitors["query_no"].to_numpy(), k)
+            entries = []
+            for some in portions(visitors, list_lengths(visitors, "cells")):
+                k, radius = some["k"].to_numpy(), some["radius"].to_numpy()
+                wanted = Visits(to_pairs(some["cells"]), to_pairs(some["scopes"]), cell_count, k)
+                found = block.search(to_matrix(some["vector"]), k, wanted, radius)
+                entries.append(found.entries(some["query_no"].to_numpy(), k))
+            return pa.concat_tables(entries)
 
         tasks = max(1, min(int(tile_count.sum()), _MAX_WAVES * task_count(spark)))
         left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, asked))
@@ -123,8 +135,7 @@ class TiledCorpus:
 
         @F.arrow_udf("array<bigint>")
         def blocks(cells: pa.Array, scopes: pa.Array) -> pa.Array:
-            visits = segment_visits(to_pairs(cells), to_pairs(scopes), cell_count)
-            return from_pairs(*shared.value.route(visits), len(cells))
+            return shared.value.blocks_of(pa.table({"cells": cells, "scopes": scopes}), cell_count)
 
         block = F.explode_outer(blocks("cells", "scopes")).alias("block")
         return queries.select("query_no", "vector", "k", "radius", "scopes", "cells", block).where("block IS NOT NULL")
