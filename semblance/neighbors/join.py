@@ -1,10 +1,11 @@
 """The k-nearest-neighbour join.
 
-Both sides are counted, and the counts choose among three plans that give the same rows:
+Both sides are counted, and the counts choose among four plans that give the same rows:
 
 * A small corpus is broadcast, and the queries are answered where they lie.
 * A few queries are broadcast, and the corpus, or just the cells of it that they need, is scanned where it lies.
-* Otherwise both sides are shuffled by cell.
+* Up to a block of queries are copied to the blocks of the corpus that they visit, which shuffles both sides by cell.
+* With more queries, the blocks are stored once, and each task reads those that its own queries visit.
 
 Where there are cells, each query first searches those around it, which bounds its k-th distance, and
 then only the others that reach inside the bound. No plan forms the pairs as rows: they exist only
@@ -32,6 +33,7 @@ from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.kmeans import cluster_points
 from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.scan import ScannedCorpus
+from semblance.neighbors.sweep import SweptCorpus
 from semblance.neighbors.tiles import TiledCorpus
 from semblance.neighbors.visits import HELD_VISITS, Visits
 from semblance.operators.folding import fold_partitions
@@ -156,7 +158,9 @@ def nearest_neighbors(
             cell_count = max(_cell_count(sizes, limits), sizes.corpus // (2 * block_rows))
             assigned, probing = _cut_distributed(corpus.read(None), metric, sizes, cell_count)
             corpus = Corpus.of(assigned, probing.cell_count)
-        searched = TiledCorpus(corpus, probing.cell_count, sizes.largest_k, block_rows, metric)
+        # Even if each of so few queries visits every block, their copies are about as many as the corpus has rows.
+        plan = TiledCorpus if sizes.queries <= block_rows else SweptCorpus
+        searched = plan(corpus, probing.cell_count, sizes.largest_k, block_rows, metric)
     numbered, entries = _search(queries, searched, probing, sizes)
     if as_rows:
         return numbered.join(shuffled(entries.drop("k")), "query_no").drop("query_no")
@@ -234,9 +238,11 @@ def _search(
         numbered = materialize(numbered.withColumns({"vector": vector, "radius": F.lit(np.inf), "cells": cells}))
         return numbered.select("own.*"), _ranked(corpus.search(numbered), sizes)
 
-    is_shared = isinstance(probing, Probing)
-    choose = partial(_choose_cells, share(queries.sparkSession, probing)) if is_shared else probing.choose
+    shared = share(queries.sparkSession, probing) if isinstance(probing, Probing) else None
+    choose = partial(_choose_cells, shared) if shared else probing.choose
     near = choose(numbered, corpus.metric)
+    if shared and isinstance(corpus, SweptCorpus):
+        return near.select("own.*"), _ranked(corpus.search(near, shared), sizes)
     found = materialize(_ranked(corpus.search(near), sizes))
     radii = found.where("rank = k").selectExpr("query_no", "distance AS radius")
     bounded = near.drop("own", "radius").join(shuffled(radii), "query_no", "left").fillna(np.inf, "radius")

@@ -6,6 +6,7 @@ many tiles as it takes to bound them as well. A task holds one tile at a time, h
 rows or the queries are.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +62,10 @@ class Placement:
             lists.append(from_pairs(*self.route(visits), len(some)))
         return pa.concat_arrays(lists)
 
+    def holding(self, segments: Iterable[np.ndarray]) -> set[int]:
+        """The blocks that hold any of the segments."""
+        return {block for some in segments for block in self.route((np.zeros_like(some), some))[1].tolist()}
+
 
 @dataclass(frozen=True)
 class TiledCorpus:
@@ -78,7 +83,7 @@ class TiledCorpus:
         ``queries`` is materialized. It has ``query_no``, ``vector``, ``k``, ``radius``, ``scopes`` and ``cells``.
         """
         spark, cell_count, metric = queries.sparkSession, self.cell_count, self.metric
-        rows, placement = self._place(np.flatnonzero(_count_by(queries.select(F.explode("cells")), cell_count)))
+        rows, placement = self._place(self._visited(queries))
         visits = self._route(queries, placement)
         load = _count_by(visits.select("block"), placement.total)
         tile_count = -(-load // (_VISITS_PER_BLOCK_ROW * self.block_rows))
@@ -101,12 +106,19 @@ class TiledCorpus:
                 entries.append(found.entries(some["query_no"].to_numpy(), k))
             return pa.concat_tables(entries)
 
-        tasks = max(1, min(int(tile_count.sum()), _MAX_WAVES * task_count(spark)))
+        tasks = self._tasks(spark, int(tile_count.sum()))
         left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, asked))
         return left.cogroup(right).applyInArrow(answer, ENTRIES_SCHEMA)
 
-    def _place(self, cells: np.ndarray) -> tuple[DataFrame, Placement]:
-        """The rows of some cells, each with its ``segment`` and ``block``."""
+    @staticmethod
+    def _tasks(spark: SparkSession, pieces: int) -> int:
+        return max(1, min(pieces, _MAX_WAVES * task_count(spark)))
+
+    def _visited(self, queries: DataFrame) -> np.ndarray:
+        return np.flatnonzero(_count_by(queries.select(F.explode("cells")), self.cell_count))
+
+    def _place(self, cells: np.ndarray | None) -> tuple[DataFrame, Placement]:
+        """The rows of some cells, or of all, each with its ``segment`` and ``block``."""
         rows = self.corpus.read(cells)
         segment = F.col("scope").cast("bigint") * self.cell_count + F.col("cell")
         rows = rows.withColumns({"segment": segment, "lane": F.pmod(segment, F.lit(_LANES))})

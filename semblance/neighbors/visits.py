@@ -36,6 +36,11 @@ class Visits:
                 if asking is not None and len(asking := asking[in_scope[asking]]):
                     yield segment, asking
 
+    def possible_segments(self) -> Iterator[np.ndarray]:
+        """All segments that are visited and perhaps others, scope by scope."""
+        cells = np.fromiter(self._by_cell, np.int64)
+        return (scope * self._cell_count + cells for scope in self._by_scope)
+
 
 def visitors(visits: Pairs, k: np.ndarray) -> dict[int, np.ndarray]:
     """From pairs of a query and a place, the queries of each place, by ascending ``k``."""

@@ -82,7 +82,10 @@ def clustered(count: int, dimension: int, seed: int = 0) -> np.ndarray:
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Counts, once the block has ended, the rows that its tasks have ``read`` from files and ``written`` to them."""
+    """Counts, once the block has ended, the rows that its tasks have ``read`` from files and ``written`` to them.
+
+    It also has the ``shuffled_bytes`` that they wrote.
+    """
     context, jvm, name, moved = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     where = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
@@ -100,6 +103,7 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if metrics := event.get("Task Metrics"):
             moved["read"] += metrics["Input Metrics"]["Records Read"]
             moved["written"] += metrics["Output Metrics"]["Records Written"]
+            moved["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def final_plan(frame: DataFrame) -> str:

@@ -5,12 +5,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from semblance.functions.arrow import to_lists, to_pairs
 from semblance.neighbors.block import Block, Matches
+from semblance.neighbors.join import Limits, nearest_neighbors
 from semblance.neighbors.metrics import Euclidean
 from semblance.neighbors.tiles import Placement
 from semblance.neighbors.visits import Visits
+from tests import brute_force
+from tests.helpers import assert_same_rows, matrix_frame, rows, rows_moved
 
 
 def with_peak_bytes[T](work: Callable[[], T]) -> tuple[T, int]:
@@ -43,3 +47,15 @@ def test_a_block_never_lists_every_cell_of_a_query_in_every_scope():
 
     found, peak = with_peak_bytes(search)
     assert found.neighbor_id.tolist() == [*range(1000)] and peak < 30e6
+
+
+@pytest.mark.parametrize("asking", [60, 1200])
+def test_the_shuffle_stays_in_proportion_when_every_query_visits_every_block(spark, tmp_path, asking):
+    matrix = np.random.default_rng(0).normal(size=(1200, 256)).astype("f4")
+    corpus = matrix_frame(spark, matrix).toDF("neighbor_id", "vector")
+    queries = corpus.selectExpr("neighbor_id AS image_id", "vector", "3 AS k").where(f"image_id < {asking}")
+    with rows_moved(spark, tmp_path) as moved:
+        found = rows(nearest_neighbors(queries, corpus, limits=Limits(0, 0, 60 * 1024, cell_rows=20), as_rows=True))
+    expected = brute_force.nearest(dict(enumerate(matrix[:asking])), dict(enumerate(matrix)), 3)
+    assert_same_rows(found, brute_force.ranked(expected))
+    assert moved["shuffled_bytes"] < 7 * matrix.nbytes
