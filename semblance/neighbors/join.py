@@ -60,9 +60,13 @@ _PAIRS_PER_TASK = 1 << 22
 
 @dataclass(frozen=True)
 class Limits:
-    """The sizes that choose the plan and bound what a task holds."""
+    """The sizes that choose the plan and bound what a task holds.
 
-    corpus_broadcast_bytes: int = 256 << 20
+    Every Python worker of an executor unpacks its own copy of a broadcast, and keeps it while it is idle. So a corpus
+    is broadcast only up to the size of the block that the other plans give a task.
+    """
+
+    corpus_broadcast_bytes: int = 32 << 20
     query_broadcast_bytes: int = 16 << 20
     block_bytes: int = 32 << 20
     cell_rows: int = 1024

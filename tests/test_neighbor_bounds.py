@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from semblance.functions.arrow import to_lists, to_pairs
+from semblance.neighbors import join
 from semblance.neighbors.block import Block, Matches
 from semblance.neighbors.join import Limits, nearest_neighbors
 from semblance.neighbors.metrics import Euclidean
@@ -59,3 +60,10 @@ def test_the_shuffle_stays_in_proportion_when_every_query_visits_every_block(spa
     expected = brute_force.nearest(dict(enumerate(matrix[:asking])), dict(enumerate(matrix)), 3)
     assert_same_rows(found, brute_force.ranked(expected))
     assert moved["shuffled_bytes"] < 7 * matrix.nbytes
+
+
+def test_a_corpus_of_more_than_a_block_is_not_copied_to_every_worker(spark, monkeypatch):
+    monkeypatch.setattr(join, "_broadcast_corpus", lambda *_: pytest.fail("the corpus was broadcast"))
+    corpus = spark.range(40_000).selectExpr("id AS neighbor_id", "array_repeat(float(id), 256) AS vector")
+    queries = corpus.where("neighbor_id < 100").selectExpr("neighbor_id AS image_id", "vector", "1 AS k")
+    assert_same_rows(nearest_neighbors(queries, corpus, as_rows=True), [(n, 1, n, 0.0) for n in range(100)])
