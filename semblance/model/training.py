@@ -4,7 +4,8 @@ A Spark job per batch would spend its time on scheduling. Instead, each job is a
 batches are dealt out to workers, every worker takes one Adam step (Kingma and Ba, ICLR 2015) per
 batch from the same starting state, and their states are averaged (Stich, "Local SGD Converges Fast
 and Communicates Little", ICLR 2019). The number of workers is part of the recipe, not of the
-cluster, so a run gives the same weights however often it is interrupted.
+cluster, so a run gives the same weights however often it is interrupted. Between the cycles of an
+epoch the state stays on shared storage, so what reaches the driver does not grow with the epoch.
 """
 
 import logging
@@ -27,7 +28,7 @@ from semblance.model.loss import PER_CLASS, batch_loss, model_losses
 from semblance.model.network import Weights
 from semblance.model.separation import Separation, class_separation
 from semblance.model.weights import flatten, from_tensor_rows, to_tensor_rows, unflatten
-from semblance.operators.folding import fold_partitions
+from semblance.operators.folding import sum_on_executors
 from semblance.operators.joins import broadcast_if_few
 from semblance.operators.sampling import draw_positions, filter_classes, shuffle_classes
 from semblance.scratch import materialize
@@ -112,11 +113,12 @@ def fit_embedder(
     if held_out is None or filter_classes(held_out, recipe.classes).count() < MIN_HELD_OUT:
         held_out = images
     for epoch in epochs:
-        total_loss = 0.0
+        total = _weighted(state, 1, 0.0, 0.0)
+        summed = images.sparkSession.createDataFrame([(total.tobytes(),)], "value binary").coalesce(1)
         for batches, rows in examples.cycles(epoch):
-            state, loss = _run_cycle(rows, state, progress.steps, recipe)
+            summed = _run_cycle(rows, batches, summed, total, progress.steps, recipe)
             progress.steps += math.ceil(len(batches) / recipe.workers)
-            total_loss += loss
+        state, total_loss = _averaged(summed.collect()[0].value)
         report = {"epoch": epoch + 1, "training_loss": total_loss / recipe.batches_per_epoch}
         if validation is not None:
             report["validation_loss"] = model_losses(validation, {epoch: _weights(state)}).collect()[0].loss
@@ -160,16 +162,14 @@ class _Examples:
             self._inputs = materialize(extract_features(self._inputs, _weights(state)))
 
     def cycles(self, epoch: int) -> Iterator[tuple[range, DataFrame]]:
-        """The batches of each cycle and their rows, one partition per worker, in the order of training."""
+        """The batches of each cycle and their rows, each with its ``step`` and ``slot``."""
         recipe, inputs, cycles = self._recipe, self._inputs, self._recipe.cycles(epoch)
         if max(self.sizes.values()) > recipe.batches_per_epoch * recipe.per_class:
             # The epoch uses only some of the examples, so its cycles need not scan them all.
             used = self._draws(range(cycles[0].start, cycles[-1].stop))
             inputs = materialize(inputs.join(used, ["label", "position"], "left_semi"))
         for batches in cycles:
-            worker = ((F.col("step") - batches.start) % recipe.workers).cast("int")
-            rows = inputs.join(self._draws(batches), ["label", "position"]).repartitionById(recipe.workers, worker)
-            yield batches, rows.sortWithinPartitions("step", "label", "slot").drop("position", "slot")
+            yield batches, inputs.join(self._draws(batches), ["label", "position"]).drop("position")
 
     def _draws(self, batches: range) -> DataFrame:
         spark, recipe = self._inputs.sparkSession, self._recipe
@@ -204,21 +204,38 @@ def _saved_state(run: Table, recipe: Recipe) -> np.ndarray:
     return np.stack([flatten(from_tensor_rows(rows, column)) for column in _STATE_COLUMNS])
 
 
-def _run_cycle(rows: DataFrame, state: np.ndarray, steps_taken: int, recipe: Recipe) -> tuple[np.ndarray, float]:
-    """The workers' states, averaged by their number of batches, and the sum of the batch losses."""
-    shared = rows.sparkSession.sparkContext.broadcast(state)
+def _weighted(state: np.ndarray, batches: int, earlier_loss: float, loss: float) -> np.ndarray:
+    """A worker's result, in a form that can be added to those of the others."""
+    return np.append([batches, earlier_loss, loss], state.astype(np.float64) * batches)
+
+
+def _averaged(summed: bytes) -> tuple[np.ndarray, float]:
+    """The workers' states, averaged by their number of batches, and the sum of the epoch's batch losses so far."""
+    total = np.frombuffer(summed)
+    return (total[3:] / total[0]).astype(np.float32).reshape(len(_STATE_COLUMNS), -1), float(total[1] + total[2])
+
+
+def _run_cycle(
+    rows: DataFrame, batches: range, summed: DataFrame, like: np.ndarray, steps_taken: int, recipe: Recipe
+) -> DataFrame:
+    """From one row with the sum of the workers' results before some batches, the materialized row after them."""
 
     def work(partition: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        own, count, total_loss = shared.value.copy(), 0, 0.0
-        for count, batch in enumerate(runs(partition, "step"), 1):
+        steps = runs(partition, "step")
+        before = next(steps)
+        (own, earlier_loss), count, total_loss = _averaged(before["value"][0].as_py()), 0, 0.0
+        for count, batch in enumerate(steps, 1):
             loss, gradient = _differentiate(_weights(own), batch, recipe)
             _adam_step(own, flatten(gradient), steps_taken + count, recipe.learning_rate)
             total_loss += loss
-        yield np.append([count, total_loss], own.astype(np.float64) * count)
-
-    total = fold_partitions(rows, recipe.workers, work, np.zeros(2 + state.size))
-    shared.destroy()
-    return (total[2:] / total[0]).astype(np.float32).reshape(state.shape), float(total[1])
+        yield _weighted(own, count, 0.0 if before["worker"][0].as_py() else earlier_loss, total_loss)
+
+    # Each worker gets its copy of the state as a step that sorts before all batches.
+    copies = summed.selectExpr("value", "-1 AS step", f"explode(sequence(0, {recipe.workers - 1})) AS worker")
+    rows = rows.withColumn("worker", ((F.col("step") - batches.start) % recipe.workers).cast("int"))
+    dealt = rows.unionByName(copies, allowMissingColumns=True).repartitionById(recipe.workers, "worker")
+    ordered = dealt.sortWithinPartitions("step", "label", "slot").drop("slot")
+    return materialize(sum_on_executors(ordered, recipe.workers, work, like))
 
 
 def _differentiate(weights: Weights, batch: pa.Table, recipe: Recipe) -> tuple[float, Weights]:

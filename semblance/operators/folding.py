@@ -29,25 +29,48 @@ def fold_partitions(
     neutral under ``combine``. Neighbouring results are combined on the executors until few enough
     are left to collect.
     """
-    dtype, fan_in = start.dtype, max(2, gather_bytes // max(start.nbytes, 1))
+    nodes = _fold(rows, partitions, summarize, start, combine, gather_bytes, to_one=False).toArrow()
+    return reduce(combine, _unpack(nodes, start.dtype), start.ravel()).reshape(start.shape)
+
+
+def sum_on_executors(rows: DataFrame, partitions: int, summarize: Summarize, like: np.ndarray) -> DataFrame:
+    """``fold_partitions`` by addition, without the collect: one row, whose ``value`` has the bytes of the sum.
+
+    There are at most so many ``partitions``, and their arrays have the size and type of ``like``.
+    """
+    return _fold(rows, partitions, summarize, like, np.add, GATHER_BYTES, to_one=True).select("value")
+
+
+def _unpack(nodes: pa.Table, dtype: np.dtype) -> Iterator[np.ndarray]:
+    return map(partial(np.frombuffer, dtype=dtype), nodes.sort_by("node")["value"].to_pylist())
+
+
+def _fold(
+    rows: DataFrame,
+    partitions: int,
+    summarize: Summarize,
+    like: np.ndarray,
+    combine: np.ufunc,
+    gather_bytes: int,
+    to_one: bool,
+) -> DataFrame:
+    """The ``value`` of each ``node`` that is left: just one, or as many as can be gathered in one place."""
+    dtype, fan_in = like.dtype, max(2, gather_bytes // max(like.nbytes, 1))
 
     def pack(node: int, arrays: Iterator[np.ndarray]) -> pa.Table:
         first = next(arrays, None)
         values = [] if first is None else [reduce(combine, arrays, first.astype(dtype)).tobytes()]
         return pa.table({"node": pa.array([node] * len(values), pa.int64()), "value": pa.array(values, pa.binary())})
 
-    def unpack(nodes: pa.Table) -> Iterator[np.ndarray]:
-        return map(partial(np.frombuffer, dtype=dtype), nodes.sort_by("node")["value"].to_pylist())
-
     def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pack(TaskContext.get().partitionId(), iter(summarize(batches))).to_batches()
 
     def parent(children: pa.Table) -> pa.Table:
-        return pack(children["parent"][0].as_py(), unpack(children))
+        return pack(children["parent"][0].as_py(), _unpack(children, dtype))
 
     nodes = rows.mapInArrow(leaf, "node bigint, value binary")
-    while partitions > fan_in:
+    while partitions > (1 if to_one else fan_in):
         partitions = -(-partitions // fan_in)
         children = nodes.withColumn("parent", F.expr(f"node div {fan_in}"))
         nodes = children.groupBy("parent").applyInArrow(parent, nodes.schema)
-    return reduce(combine, unpack(nodes.toArrow()), start.ravel()).reshape(start.shape)
+    return nodes

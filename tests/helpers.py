@@ -84,7 +84,7 @@ def clustered(count: int, dimension: int, seed: int = 0) -> np.ndarray:
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """Counts, once the block has ended, the rows that its tasks have ``read`` from files and ``written`` to them.
 
-    It also has the ``shuffled_bytes`` that they wrote.
+    It also has the ``shuffled_bytes`` that they wrote, and the ``result_bytes`` that they sent to the driver.
     """
     context, jvm, name, moved = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -104,6 +104,7 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             moved["read"] += metrics["Input Metrics"]["Records Read"]
             moved["written"] += metrics["Output Metrics"]["Records Written"]
             moved["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            moved["result_bytes"] += metrics["Result Size"]
 
 
 def final_plan(frame: DataFrame) -> str:

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from semblance.model.embedding import embed
+from semblance.model.training import Recipe, fit_embedder
 from semblance.model.weights import unflatten
 from semblance.plans import releases, training
 from semblance.sources.dataset import Dataset
 from tests import brute_force
-from tests.helpers import keyed
+from tests.helpers import keyed, rows_moved
 
 
 def checked_vectors(result: dict, labels: dict) -> dict:
@@ -55,6 +56,17 @@ def test_resumed_training_reaches_the_same_weights(spark, catalogue):
         assert tuple(shape) == start.shape and np.isfinite(weights).all() and weights != start.ravel().tolist()
 
 
+def test_a_longer_epoch_sends_no_more_weights_to_the_driver(spark, workspace, tmp_path):
+    pixels = "transform(sequence(1, 784), n -> smallint(n * (id + 1) % 256)) AS pixels"
+    images, sent = spark.range(12).selectExpr("id AS image_id", "int(id % 2) AS label", pixels), []
+    for batches in (2, 8):
+        recipe = Recipe((0, 1), per_class=2, epochs=1, batches_per_epoch=batches, workers=2, local_steps=1, goal=None)
+        with rows_moved(spark, tmp_path) as moved:
+            fit_embedder(images, workspace.table(f"run_{batches}"), recipe)
+        sent.append(moved["result_bytes"])
+    assert sent[1] < 1.5 * sent[0]
+
+
 def test_the_recipe_with_the_lower_test_loss_is_chosen(spark, catalogue):
     result, labels = keyed(training.compare_training_recipes(spark, catalogue.folder), 2), catalogue.labels("test")
     verdicts = []
