@@ -55,6 +55,6 @@ def list_lengths(queries: pa.Table, column: str) -> np.ndarray:
 
 
 def portions(queries: pa.Table, visits: np.ndarray) -> Iterator[pa.Table]:
-    """Stretches of queries that have so many ``visits`` each. A stretch exceeds ``HELD_VISITS`` by at most one query."""
+    """Stretches of queries with so many ``visits`` each. A stretch exceeds ``HELD_VISITS`` by at most one query."""
     _, starts, counts = np.unique((np.cumsum(visits) - visits) // HELD_VISITS, return_index=True, return_counts=True)
     return map(queries.slice, starts, counts)
