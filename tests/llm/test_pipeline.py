@@ -34,6 +34,17 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark
     assert_tiles(corpus_pipeline.run(spark, folder).toArrow().to_pylist(), token_ids(kept[3]), 2048)
 
 
+def test_junk_is_told_by_the_words_of_every_trusted_document(spark, tmp_path):
+    def on_topic(topic: int, seed: int) -> str:
+        return " ".join(f"{word}{topic}" for word in prose(seed, 300, 60).split())
+
+    # Each of twelve made-up topics has its own words, and only three trusted documents to make them known.
+    trusted = [on_topic(seed % 12, seed) for seed in range(36)]
+    folder = write_dataset(spark, tmp_path, trusted + [on_topic(topic, 100 + topic) for topic in range(16)], 36)
+    kept = corpus_pipeline.drop_junk(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted(by_id(kept)) == [*range(36 + 12)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_dataset(spark, tmp_path, texts, 0)).count() == 0
