@@ -2,8 +2,8 @@
 
 The rows of one cell in one scope are a segment. Segments are packed into blocks of bounded size,
 and one that is too large is dealt over several. The queries that visit a block are dealt over as
-many tiles as it takes to bound them as well. A task holds one tile at a time, however skewed the
-rows or the queries are.
+many tiles as it takes to bound them as well, and name only that block's cells. A task holds one tile
+at a time, however skewed the rows or the queries are.
 """
 
 from collections.abc import Iterable
@@ -22,7 +22,7 @@ from semblance.neighbors.cells import Pairs, segment_visits
 from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.metrics import Metric
 from semblance.neighbors.visits import Visits, list_lengths, portions
-from semblance.operators.joins import broadcast_if_few, is_among
+from semblance.operators.joins import NARROW_ROW_BYTES, broadcast_if_few, is_among
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
 from semblance.session import task_count
@@ -90,6 +90,7 @@ class TiledCorpus:
         tiles = _ranges(spark, "block", np.cumsum(tile_count) - tile_count, tile_count)
         one_tile = F.col("first") + bucket(F.col("count"), "query_no")
         every_tile = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
+        visits = self._with_own_cells(visits, rows, placement.total)
         asking = visits.join(tiles, "block").select(*visits.columns, one_tile.alias("tile"))
         # Queries and rows may stem from one frame, and a cogroup refuses a column that is on both of its sides.
         own_vector = F.col("vector").alias("vector")
@@ -152,6 +153,13 @@ class TiledCorpus:
         block = F.explode_outer(blocks("cells", "scopes")).alias("block")
         return queries.select("query_no", "vector", "k", "radius", "scopes", "cells", block).where("block IS NOT NULL")
 
+    def _with_own_cells(self, visits: DataFrame, rows: DataFrame, blocks: int) -> DataFrame:
+        """Leave each copy of a query the ``cells`` that its block holds. The whole list grows with the corpus."""
+        cell = F.pmod("segment", F.lit(self.cell_count)).cast("int")
+        held = rows.groupBy("block").agg(F.collect_set(cell).alias("held"))
+        held = broadcast_if_few(held, blocks, 4 * min(self.cell_count, self.block_rows) + NARROW_ROW_BYTES)
+        return visits.join(held, "block").withColumn("cells", F.array_intersect("cells", "held")).drop("held")
+
 
 def _count_by(values: DataFrame, size: int) -> np.ndarray:
     """How often each number below ``size`` occurs in a one-column frame."""

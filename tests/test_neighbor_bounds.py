@@ -10,7 +10,7 @@ import pytest
 from semblance.functions.arrow import to_lists, to_pairs
 from semblance.neighbors import join
 from semblance.neighbors.block import Block, Matches
-from semblance.neighbors.join import Limits, nearest_neighbors
+from semblance.neighbors.join import ChosenCells, Limits, nearest_neighbors
 from semblance.neighbors.metrics import Euclidean
 from semblance.neighbors.tiles import Placement
 from semblance.neighbors.visits import Visits
@@ -67,3 +67,15 @@ def test_a_corpus_of_more_than_a_block_is_not_copied_to_every_worker(spark, monk
     corpus = spark.range(40_000).selectExpr("id AS neighbor_id", "array_repeat(float(id), 256) AS vector")
     queries = corpus.where("neighbor_id < 100").selectExpr("neighbor_id AS image_id", "vector", "1 AS k")
     assert_same_rows(nearest_neighbors(queries, corpus, as_rows=True), [(n, 1, n, 0.0) for n in range(100)])
+
+
+def test_a_block_is_sent_only_its_own_cells_of_those_that_a_query_visits(spark, tmp_path):
+    matrix = np.random.default_rng(0).normal(size=(2000, 4)).astype("f4")
+    corpus = matrix_frame(spark, matrix).toDF("neighbor_id", "vector").selectExpr("*", "int(neighbor_id) AS cell")
+    every_cell = "sort_array(transform(sequence(0, 1999), cell -> struct(hash(cell, neighbor_id), cell AS cell))).cell"
+    queries = corpus.where("cell < 200").selectExpr("neighbor_id AS id", "vector", "3 AS k", f"{every_cell} AS cells")
+    with rows_moved(spark, tmp_path) as moved:
+        found = rows(nearest_neighbors(queries, corpus, Euclidean(), ChosenCells(2000), Limits(0, 0, 3200), True))
+    expected = brute_force.nearest(dict(enumerate(matrix[:200])), dict(enumerate(matrix)), 3)
+    assert_same_rows(found, brute_force.ranked(expected))
+    assert moved["shuffled_bytes"] < 2 * (200 * 2000 * 4)
