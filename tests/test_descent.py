@@ -10,7 +10,7 @@ from semblance.operators.recommend import approximate_lists
 from semblance.plans import indexes
 from semblance.session import ship_package
 from tests import brute_force
-from tests.helpers import clustered, matrix_frame, rows, vector_frame
+from tests.helpers import clustered, matrix_frame, rows, rows_moved, vector_frame
 from tests.test_index_jobs import assert_mostly_exact
 from tests.test_neighbors import hard_vectors
 
@@ -37,6 +37,17 @@ def test_rounds_raise_the_recall_and_ten_times_the_rows_cost_little_more_each(sp
     assert per_row[1] < 1.5 * per_row[0] < 3000 / 4
 
 
+def test_a_round_shuffles_only_the_vectors_that_another_district_needs(spark, tmp_path):
+    random = np.random.default_rng(0)
+    matrix = (random.random((2000, 3)) @ random.normal(size=(3, 1024))).astype("f4")
+    graphs = descend(matrix_frame(spark, matrix).toDF("id", "vector"), 5, Descent(leaf_rows=400))
+    start = next(graphs)
+    with rows_moved(spark, tmp_path) as moved:
+        refined = next(graphs)
+    assert recall(start, matrix) < recall(refined, matrix)
+    assert moved["shuffled_bytes"] < matrix.nbytes
+
+
 def test_probes_alone_are_enough_for_clustered_vectors(spark):
     matrix = clustered(12_000, 6)
     (graph,) = approximate_graphs(matrix_frame(spark, matrix).toDF("id", "vector"), 5, Descent(leaf_rows=300))
