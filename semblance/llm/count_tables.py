@@ -47,6 +47,18 @@ def counts_in(rows: Rows, width: int) -> np.ndarray:
     return counts.reshape(-1, width)
 
 
+def compact(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A ``summed`` table as one row to store. Its keys become their gaps, whose empty high bytes lie together."""
+    planes = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return pack(np.full(len(keys), shard, np.int32), planes.ravel().view(np.uint64), counts)
+
+
+def expand(row: Rows, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of a row that ``compact`` made."""
+    gaps = numbers(row, "keys", np.uint8).reshape(8, -1).T.ravel().view(np.uint64)
+    return gaps.cumsum(), counts_in(row, width)
+
+
 def sums_by(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """The sum of the rows of counts in each of so many numbered groups."""
     sums = np.empty((size, counts.shape[1]), np.int64)

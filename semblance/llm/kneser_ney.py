@@ -8,7 +8,7 @@ Words are whatever white space separates, case and punctuation included. An n-gr
 Documents need ids of their own, as ``corpus.one_per_id`` gives them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
@@ -16,14 +16,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from semblance.broadcasts import released_afterwards, share
 from semblance.functions.arrow import sliced
 from semblance.functions.hashing import bucket
 from semblance.llm.buffers import by_size, factorize, hash_words, mix, offsets_of, random_words, runs_of, split_words
-from semblance.llm.count_tables import SCHEMA, Rows, counts_in, find, look_up, numbers, pack, shard_of, summed, sums_by
+from semblance.llm.count_tables import (
+    SCHEMA,
+    Rows,
+    compact,
+    counts_in,
+    expand,
+    find,
+    look_up,
+    numbers,
+    pack,
+    shard_of,
+    summed,
+    sums_by,
+)
+from semblance.llm.stored_shards import StoredShards, map_shards
+from semblance.scratch import new_folder
 from semblance.session import task_count
 from semblance.steps import Steps, saved
 
@@ -40,16 +55,18 @@ _COUNTS = 5
 _CHUNK = (
     "doc_id array<long>, lang array<string>, copies array<long>, n_words array<long>, vocabulary binary, words binary"
 )
+_PARTS = f"{SCHEMA}, is_word boolean"
 _ANSWERS = "chunk long, place long, small binary, large binary"
 _SCORES = "doc_id long, lang string, n_words long, perplexity double, word_perplexity double, repetition double"
 _CHUNK_BYTES = 1 << 21
 _WORDS_PER_SHARD = 1 << 18
 _KEYS_PER_SHARD = 1 << 20
-_KEYS_PER_ROW = 1 << 15
 _SHARDS_PER_TASK = 4
 
-# A large shuffle is made in so many turns, each of which frees its files before the next.
-_TURNS = 2
+# Much text is counted and scored in up to so many turns, each of which frees its files before the next.
+_MOST_TURNS = 8
+_SHARDS_PER_TURN = 16
+_BYTES_PER_TURN = 1 << 27
 
 _MOST_HEAT = 1 << 15
 _FILTER_SHIFTS = (0, 6, 12)
@@ -57,11 +74,16 @@ _MOST_FILTER_WORDS = 1 << 22
 
 
 class Model(NamedTuple):
-    """A stored table of ``count_tables``, in which each key occurs once and each row has an ascending range of keys."""
+    """A table of ``count_tables``, stored as one ``compact`` row for each of so many ``shards`` that has keys."""
 
-    counts: DataFrame
+    counts: StoredShards
+    shards: int
     min_vocabulary: int
 
+    def read(self, shard: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Inside a task, a shard's ascending keys and their counts, if it has any."""
+        return (expand(row, _COUNTS) for row in self.counts.rows(shard))
+
 
 def train(docs: DataFrame, order: int = 3, min_vocabulary: int = 1, kept_in: Steps | None = None) -> Model:
     """The model of each ``lang``, from every word of the documents. It stays stored, unless it is ``kept_in`` steps.
@@ -71,25 +93,26 @@ def train(docs: DataFrame, order: int = 3, min_vocabulary: int = 1, kept_in: Ste
     """
     if order < 1 or min_vocabulary < 1:
         raise ValueError("the order and the vocabulary must be positive")
-    with Steps(docs.sparkSession, "kneser-ney") as steps:
-        chunks, words = _chunks(docs, F.lit(0), steps)
-        shards = words // _WORDS_PER_SHARD + 1
+    spark = docs.sparkSession
+    with Steps(spark, "kneser-ney") as steps:
 
-        def counted(grams: DataFrame, length: int) -> DataFrame:
-            return _grouped(grams, shards).applyInArrow(
-                lambda shard: _count(shard, length, shards), f"{SCHEMA}, is_word boolean"
-            )
+        def gathered(parts: DataFrame, groups: int) -> StoredShards:
+            return StoredShards.write(_grouped(parts, groups).applyInArrow(_gather, _PARTS), steps.new_folder())
 
-        occurrences = chunks.mapInArrow(partial(_occurrences, order=order, shards=shards), SCHEMA)
-        parts = _in_turns(shards, "shard", lambda due: steps.save(counted(occurrences.where(due), order)))
-        lowest = steps.save(counted(parts.where("is_word"), 1), chunks)
-        parts = parts.where("NOT is_word").union(lowest)
+        with Steps(spark, "training-texts") as texts:
+            chunks, words = _chunks(docs, F.lit(0), texts)
+            shards, layers = words // _WORDS_PER_SHARD + 1, []
+            turns = min(shards // _SHARDS_PER_TURN + 1, _MOST_TURNS)
+            for turn in range(turns):
+                due = range(shards * turn // turns, shards * (turn + 1) // turns)
+                grams = chunks.mapInArrow(partial(_occurrences, order=order, shards=shards, due=due), SCHEMA)
+                parts = _grouped(grams, len(due)).applyInArrow(lambda shard: _count(shard, order, shards), _PARTS)
+                layers.append(gathered(parts, len(due)))
 
-        def merged(due: Column) -> DataFrame:
-            counts = _grouped(parts.where(due), shards).applyInArrow(_merge, SCHEMA)
-            return kept_in.save(counts) if kept_in else saved(counts, "language-model")
-
-        return Model(_in_turns(shards, "shard", merged), min_vocabulary)
+        lowest = gathered(map_shards(spark, shards, partial(_count_words, layers, shards), _PARTS), shards // turns)
+        counts = map_shards(spark, shards, partial(_merge, [*layers, lowest]), SCHEMA)
+        folder = kept_in.new_folder() if kept_in else new_folder(spark, "language-model")
+        return Model(StoredShards.write(counts, folder), shards, min_vocabulary)
 
 
 def perplexities(
@@ -105,40 +128,45 @@ def perplexities(
     The end of a text counts as a word, so a null or empty text has a perplexity too. Both are null for a language
     that the model lacks. Nearly every task needs the ``hot_grams`` most frequent n-grams, so they are broadcast. So is
     a Bloom filter of at most 32 MB that keeps most unknown n-grams out of the shuffle. Neither changes the result.
+    The documents are read more than once, so store those that are costly to compute.
+    """
+    spark, copies = docs.sparkSession, F.zeroifnull(left_out) if left_out else F.lit(0)
+    size = docs.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
+    turns = min(size // _BYTES_PER_TURN + 1, _MOST_TURNS)
+    with released_afterwards():
+        head = _head_of(spark, model, hot_grams)
+        dealt = (docs.where(bucket(turns, "doc_id") == turn) for turn in range(turns))
+        return reduce(DataFrame.union, [_scored(some, copies, model, head, order) for some in dealt])
+
+
+def _scored(docs: DataFrame, copies: Column, model: Model, head: Broadcast, order: int) -> DataFrame:
+    """The stored ``perplexities`` of one turn's documents."""
+    shards, min_vocabulary = model.shards, model.min_vocabulary
+
+    def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        return _score(chunk, answered.sort_by("place"), head.value, order, min_vocabulary)
+
+    with Steps(docs.sparkSession, "scored-texts") as steps:
+        chunks, words = _chunks(docs, copies, steps)
+        asked = chunks.mapInArrow(partial(_ask, head, order, shards), "shard int, keys binary, chunk long")
+        # A small model has few shards, and those who ask one of them are then answered in several parties.
+        groups = order * words // _KEYS_PER_SHARD + 1
+        asked = asked.withColumn("party", bucket(groups // shards + 1, "chunk"))
+        answers = _grouped(asked, groups, "shard", "party").applyInArrow(lambda keys: _answer(keys, model), _ANSWERS)
+        count = chunks.count()
+        texts, found = (_grouped(side, count, "chunk") for side in (chunks, answers))
+        return saved(texts.cogroup(found).applyInArrow(score, _SCORES), "perplexities")
+
+
+def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """The work of about so many full groups, which is too much for its bytes to leave the number of tasks to Spark.
+
+    Without ``keys`` the groups are shards, which are dealt out in rotation.
     """
-    min_vocabulary = model.min_vocabulary
-    with Steps(docs.sparkSession, "perplexities") as steps, released_afterwards():
-        chunks, words = _chunks(docs, F.zeroifnull(left_out) if left_out else F.lit(0), steps)
-        head, size = _head_of(model.counts, hot_grams, steps)
-        shards, answers = (size + order * words) // _KEYS_PER_SHARD + 1, []
-        for turn in range(min(_TURNS, shards)):
-            own = partial(_in_turn, shards=shards, turn=turn)
-            asked = chunks.mapInArrow(partial(_ask, head, order, own), "shard int, keys binary, chunk long")
-            known = model.counts.mapInArrow(partial(_deal, own), SCHEMA)
-            joined = _grouped(asked, shards // _TURNS + 1).cogroup(_grouped(known, shards // _TURNS + 1))
-            answers.append(steps.save(joined.applyInArrow(_answer, _ANSWERS)))
-
-        def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-            return _score(chunk, answered.sort_by("place"), head.value, order, min_vocabulary)
-
-        def scored(due: Column) -> DataFrame:
-            texts, found = (_grouped(side.where(due), count, "chunk") for side in (chunks, all_answers))
-            return saved(texts.cogroup(found).applyInArrow(score, _SCORES), "perplexities")
-
-        count, all_answers = chunks.count(), reduce(DataFrame.union, answers)
-        return _in_turns(count, "chunk", scored)
-
-
-def _in_turns(groups: int, key: str, store: Callable[[Column], DataFrame]) -> DataFrame:
-    """All that is stored for so many groups. Each call is given the condition for the groups that are due."""
-    turns = _TURNS if groups > _TURNS * _SHARDS_PER_TASK else 1
-    return reduce(DataFrame.union, [store(bucket(turns, key) == turn) for turn in range(turns)])
-
-
-def _grouped(rows: DataFrame, groups: int, key: str = "shard") -> GroupedData:
-    """About so many groups, which are too much work for their bytes to leave the number of tasks to Spark."""
     tasks = max(min(groups, task_count(rows.sparkSession)), groups // _SHARDS_PER_TASK, 1)
-    return rows.repartition(tasks, key).groupBy(key)
+    if keys:
+        return rows.repartition(tasks, *keys).groupBy(*keys)
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def _chunks(docs: DataFrame, copies: Column, steps: Steps) -> tuple[DataFrame, int]:
@@ -237,16 +265,29 @@ def _spelled(grams: np.ndarray, shards: int) -> pa.Table:
     return pack(homes[by_shard], grams[first[by_shard]], np.bincount(groups)[by_shard, None])
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch], order: int, shards: int, due: range) -> Iterator[pa.RecordBatch]:
+    """The ``_spelled`` n-grams of each chunk, for the shards that are due."""
     for chunk in sliced(batches, 1):
-        grams = _Grams(chunk, 1)
-        words = grams.keys
+        grams = _Grams(chunk, min(order, 2))
+        homes, words = shard_of(grams.keys[-1], shards), grams.keys[:1]
+        homes[grams.beginnings] = -1
+        places = np.flatnonzero((homes >= due.start) & (homes < due.stop))
         while len(words) < order:
             words = [grams.before(words[0]), *words]
-        spelled = np.delete(np.column_stack([grams.roots[grams.owners], *words]), grams.beginnings, axis=0)
+        spelled = np.column_stack([grams.roots[grams.owners[places]], *(word[places] for word in words)])
         yield from _spelled(spelled, shards).to_batches()
 
 
+def _added_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some spelled n-grams, and the sums of their counts."""
+    groups, first = _distinct(_key(grams))
+    return grams[first], sums_by(groups, counts, len(first))
+
+
+def _marked(parts: list[tuple[pa.Table, bool]]) -> pa.Table:
+    return pa.concat_tables(part.append_column("is_word", pa.repeat(is_word, len(part))) for part, is_word in parts)
+
+
 def _count(shard: pa.Table, length: int, shards: int) -> pa.Table:
     """Parts of the model's counts, from one shard's n-grams and their endings of two words or more.
 
@@ -254,8 +295,7 @@ def _count(shard: pa.Table, length: int, shards: int) -> pa.Table:
     """
     grams, counts, parts = numbers(shard).reshape(-1, length + 1), counts_in(shard, 1), []
     for n in range(length, 1, -1) or [1]:
-        groups, first = _distinct(_key(grams))
-        grams, counts = grams[first], sums_by(groups, counts, len(first))
+        grams, counts = _added_up(grams, counts)
         for keys, terms, padding in (
             (_key(grams), counts, (0, _COUNTS - 1)),
             (_key(grams[:, :-1]), _as_follower(counts[:, 0]), (1, 0)),
@@ -266,12 +306,30 @@ def _count(shard: pa.Table, length: int, shards: int) -> pa.Table:
         grams, counts = np.delete(grams, 1, axis=1), np.ones_like(counts)
     if length > 1:
         parts.append((_spelled(grams, shards), True))
-    return pa.concat_tables(part.append_column("is_word", pa.repeat(is_word, len(part))) for part, is_word in parts)
+    return _marked(parts)
+
+
+def _gather(parts: pa.Table) -> pa.Table:
+    """Add up what one turn has for a shard: a ``compact`` row of counts, and a row of single words."""
+    shard, is_word = parts["shard"][0].as_py(), parts["is_word"].to_numpy()
+    counted, endings = parts.filter(~is_word), parts.filter(is_word)
+    row = compact(shard, *summed(numbers(counted), counts_in(counted, _COUNTS)))
+    words, counts = _added_up(numbers(endings).reshape(-1, 2), counts_in(endings, 1))
+    return _marked([(row, False), (pack(np.full(len(words), shard, np.int32), words, counts), True)])
+
+
+def _gathered_rows(layers: list[StoredShards], shard: int, is_word: bool) -> list[pa.RecordBatch]:
+    return [row for layer in layers for row in layer.rows(shard) if row["is_word"][0].as_py() == is_word]
 
 
-def _merge(parts: pa.Table) -> pa.Table:
-    keys, counts = summed(numbers(parts), counts_in(parts, _COUNTS))
-    return pack(np.arange(len(keys), dtype=np.int32) // _KEYS_PER_ROW, keys, counts)
+def _count_words(layers: list[StoredShards], shards: int, shard: int) -> Iterator[pa.Table]:
+    if rows := _gathered_rows(layers, shard, True):
+        yield _count(pa.Table.from_batches(rows), 1, shards)
+
+
+def _merge(layers: list[StoredShards], shard: int) -> Iterator[pa.Table]:
+    if parts := [expand(row, _COUNTS) for row in _gathered_rows(layers, shard, False)]:
+        yield compact(shard, *summed(*map(np.concatenate, zip(*parts))))
 
 
 @dataclass(frozen=True)
@@ -301,64 +359,50 @@ def _heat(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.maximum(counts[:, 0], counts[:, 1]), _MOST_HEAT)
 
 
-def _head_of(model: DataFrame, hot_grams: int, steps: Steps) -> tuple[Broadcast, int]:
-    """The shared ``_Head`` with at most so many keys, and the number of all keys."""
+def _head_of(spark: SparkSession, model: Model, hot_grams: int) -> Broadcast:
+    """The shared ``_Head`` with at most so many keys."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in sliced(batches, 1):
-            yield pa.record_batch([*np.unique(_heat(counts_in(row, _COUNTS)), return_counts=True)], ["heat", "size"])
+    def tally(shard: int) -> Iterator[pa.Table]:
+        for _, counts in model.read(shard):
+            yield pa.table([*np.unique(_heat(counts), return_counts=True)], ["heat", "size"])
 
-    tallies = steps.save(model.drop("keys").mapInArrow(tally, "heat long, size long").groupBy("heat").sum("size"))
-    heats, sizes = (column.to_numpy() for column in tallies.toArrow().sort_by([("heat", "descending")]))
-    too_cold, size = heats[sizes.cumsum() > hot_grams].max(initial=-1), int(sizes.sum())
-    length = min(size // 2 + 1, _MOST_FILTER_WORDS)
-
-    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in sliced(batches, 1):
-            keys, counts = numbers(row), counts_in(row, _COUNTS)
+    def condense(shard: int) -> Iterator[pa.Table]:
+        for keys, counts in model.read(shard):
             words, bits = _filter_bits(keys, length)
             stretch = np.zeros(words[-1] - words[0] + 1, np.uint64)
             np.bitwise_or.at(stretch, words - words[0], bits)
             # A row without counts is a stretch of the filter, and its shard is the number of the first word.
-            yield from pack(np.full(len(stretch), words[0]), stretch, np.empty((len(stretch), 0), int)).to_batches()
+            yield pack(np.full(len(stretch), words[0]), stretch, np.empty((len(stretch), 0), int))
             is_hot = _heat(counts) > too_cold
-            yield from pack(np.zeros(is_hot.sum(), np.int32), keys[is_hot], counts[is_hot]).to_batches()
-
-    condensed, presence = steps.save(model.mapInArrow(condense, SCHEMA)), np.zeros(length, np.uint64)
-    for first, stretch in condensed.where("length(small) = 0").select("shard", "keys").toLocalIterator(True):
-        presence[first : first + len(stretch) // 8] |= np.frombuffer(stretch, np.uint64)
-    return share(model.sparkSession, _Head(condensed.where("length(small) > 0").toArrow(), presence)), size
+            yield pack(np.zeros(is_hot.sum(), np.int32), keys[is_hot], counts[is_hot])
 
+    with Steps(spark, "model-head") as steps:
+        tallies = steps.save(map_shards(spark, model.shards, tally, "heat long, size long").groupBy("heat").sum("size"))
+        heats, sizes = (column.to_numpy() for column in tallies.toArrow().sort_by([("heat", "descending")]))
+        too_cold = heats[sizes.cumsum() > hot_grams].max(initial=-1)
+        length = min(int(sizes.sum()) // 2 + 1, _MOST_FILTER_WORDS)
+        condensed, presence = steps.save(map_shards(spark, model.shards, condense, SCHEMA)), np.zeros(length, np.uint64)
+        for first, stretch in condensed.where("length(small) = 0").select("shard", "keys").toLocalIterator(True):
+            presence[first : first + len(stretch) // 8] |= np.frombuffer(stretch, np.uint64)
+        return share(spark, _Head(condensed.where("length(small) > 0").toArrow(), presence))
 
-def _in_turn(keys: np.ndarray, shards: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are joined in a turn, and the shard of each of those."""
-    homes = shard_of(keys, shards)
-    is_due = homes % _TURNS == turn
-    return is_due, homes[is_due]
 
-
-def _ask(head: Broadcast, order: int, own: partial, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(head: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk and shard, the ascending keys that the one needs from the other."""
     for chunk in sliced(batches, 1):
-        keys = _Grams(chunk, order).all_keys()
-        keys = np.sort(keys[own(keys)[0]])
+        keys = np.sort(_Grams(chunk, order).all_keys())
         keys = keys[runs_of(keys)[0]]
         keys = keys[head.value.to_ask_for(keys)]
-        asked = pack(own(keys)[1], keys)
+        asked = pack(shard_of(keys, shards), keys)
         yield from asked.append_column("chunk", pa.repeat(chunk["chunk"][0], len(asked))).to_batches()
 
 
-def _deal(own: partial, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in sliced(batches, 1):
-        is_due, homes = own(keys := numbers(row))
-        yield from pack(homes, keys[is_due], counts_in(row, _COUNTS)[is_due]).to_batches()
-
-
-def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+def _answer(asked: pa.Table, model: Model) -> pa.Table:
     """The counts for each row of keys, in their order, so that the keys need not travel back."""
     rows = np.repeat(np.arange(len(asked)), [len(keys) // 8 for keys in asked["keys"].to_pylist()])
-    keys, counts = numbers(asked), summed(numbers(known), counts_in(known, _COUNTS))
-    found = pack(rows, keys, look_up(keys, *counts))
+    keys = numbers(asked)
+    known = next(model.read(asked["shard"][0].as_py()), (keys[:0], np.empty((0, _COUNTS), np.int64)))
+    found = pack(rows, keys, look_up(keys, *known))
     places = asked["shard"].cast(pa.int64())
     return pa.table({"chunk": asked["chunk"], "place": places, "small": found["small"], "large": found["large"]})
 

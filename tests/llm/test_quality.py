@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from semblance.llm import jobs, kneser_ney, quality
+from tests.helpers import rows_moved
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, stored, untidy
 
 
@@ -100,6 +101,22 @@ def test_the_number_of_shards_changes_no_score(spark, monkeypatch):
     assert by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs.where("doc_id < 10")), hot_grams=50)) == whole
 
 
+def test_scoring_shuffles_the_texts_but_not_the_model(spark, tmp_path):
+    model = kneser_ney.train(documents(spark, [prose(seed, 5000, 900) for seed in range(20)]))
+    with rows_moved(spark, tmp_path) as moved:
+        scores = by_id(kneser_ney.perplexities(documents(spark, ["lo mé lo"]), model, hot_grams=0))
+    assert scores[0]["perplexity"] > 1 and moved["shuffled_bytes"] < 50_000
+
+
+def test_the_number_of_turns_changes_no_score(spark, monkeypatch):
+    docs = documents(spark, [*(prose(seed, 300, 900) for seed in range(20)), None])
+    whole = by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs.where("doc_id < 10"))))
+    sizes = {"_WORDS_PER_SHARD": 500, "_SHARDS_PER_TURN": 2, "_BYTES_PER_TURN": 1, "_MOST_TURNS": 3}
+    for name, size in (sizes | {"_KEYS_PER_SHARD": 300, "_CHUNK_BYTES": 2000}).items():
+        monkeypatch.setattr(kneser_ney, name, size)
+    assert by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs.where("doc_id < 10")), hot_grams=50)) == whole
+
+
 def test_junk_goes_and_clean_text_stays_even_if_learnt_by_heart(spark):
     clean = [prose(seed, 200, 500) for seed in range(80)]
     # Junk that is made up for the test.
