@@ -67,9 +67,30 @@ def sums_by(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
+def ranks_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the place of each key among them.
+
+    Sorting numbers is several times quicker than finding their order, so each carries its position in its lowest bits.
+    The rare keys that differ only there are put right afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = keys & ~low
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, low, out=order).view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        keys, order = keys[mended], order[mended]
+    is_new, ranks = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    is_new[1:] = keys[1:] != keys[:-1]
+    ranks[order] = is_new.cumsum() - 1
+    return keys.compress(is_new), ranks
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, ascending, and the sums of their counts."""
-    distinct, groups = np.unique(keys, return_inverse=True)
+    distinct, groups = ranks_of(keys)
     return distinct, sums_by(groups, counts, len(distinct))
 
 
@@ -83,6 +104,13 @@ def find(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def look_up(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The counts of the keys in a ``summed`` table; 0 for those that it lacks."""
-    result, (found, places) = np.zeros((len(keys), counts.shape[1]), np.int64), find(keys, known)
-    result[found] = counts[places]
-    return result
+    found, places = find(keys, known)
+    return scattered(len(keys), (found, counts.take(places, axis=0)))
+
+
+def scattered(size: int, *parts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """So many rows of counts, from pairs of some places and their rows. All others are 0."""
+    places, counts = zip(*parts)
+    sources = np.full(size, -1)
+    sources[np.concatenate(places)] = np.arange(sum(map(len, counts)))
+    return np.concatenate([*counts, np.zeros((1, counts[0].shape[1]), np.int64)]).take(sources, axis=0)

@@ -11,6 +11,7 @@ Documents need ids of their own, as ``corpus.one_per_id`` gives them.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +34,15 @@ from semblance.llm.count_tables import (
     look_up,
     numbers,
     pack,
+    ranks_of,
+    scattered,
     shard_of,
     summed,
     sums_by,
 )
-from semblance.llm.stored_shards import StoredShards, map_shards
+from semblance.llm.records import bucket_order
+from semblance.llm.stored_shards import BAND, StoredShards, bands, map_shards
 from semblance.scratch import new_folder
-from semblance.session import task_count
 from semblance.steps import Steps, saved
 
 # The discounts for counts of 1, 2 and more where too little text leaves them undefined.
@@ -68,6 +71,9 @@ _MOST_TURNS = 8
 _SHARDS_PER_TURN = 16
 _BYTES_PER_TURN = 1 << 27
 
+# The counts of earlier turns take up room, so a turn counts only this share of the shards that the one before did.
+_TAPER = 0.85
+
 _MOST_HEAT = 1 << 15
 _FILTER_SHIFTS = (0, 6, 12)
 _MOST_FILTER_WORDS = 1 << 22
@@ -102,17 +108,25 @@ def train(docs: DataFrame, order: int = 3, min_vocabulary: int = 1, kept_in: Ste
         with Steps(spark, "training-texts") as texts:
             chunks, words = _chunks(docs, F.lit(0), texts)
             shards, layers = words // _WORDS_PER_SHARD + 1, []
-            turns = min(shards // _SHARDS_PER_TURN + 1, _MOST_TURNS)
-            for turn in range(turns):
-                due = range(shards * turn // turns, shards * (turn + 1) // turns)
-                grams = chunks.mapInArrow(partial(_occurrences, order=order, shards=shards, due=due), SCHEMA)
-                parts = _grouped(grams, len(due)).applyInArrow(lambda shard: _count(shard, order, shards), _PARTS)
+            for due in _turns(shards):
+                windows = chunks.mapInArrow(partial(_windows, order=order, shards=shards, due=due), SCHEMA)
+                parts = _grouped(windows, len(due)).applyInArrow(lambda shard: _count(shard, order, shards), _PARTS)
                 layers.append(gathered(parts, len(due)))
 
-        lowest = gathered(map_shards(spark, shards, partial(_count_words, layers, shards), _PARTS), shards // turns)
-        counts = map_shards(spark, shards, partial(_merge, [*layers, lowest]), SCHEMA)
+        counted_words = map_shards(spark, range(shards), partial(_count_words, layers, shards), _PARTS)
+        merge = partial(_merge, [*layers, gathered(counted_words, shards // len(layers))])
         folder = kept_in.new_folder() if kept_in else new_folder(spark, "language-model")
-        return Model(StoredShards.write(counts, folder), shards, min_vocabulary)
+        for band, due in enumerate(bands(shards)):
+            counts = StoredShards.write(map_shards(spark, due, merge, SCHEMA), folder)
+            steps.drop_partition(BAND, band)
+        return Model(counts, shards, min_vocabulary)
+
+
+def _turns(shards: int) -> list[range]:
+    """The shards that are counted in each turn."""
+    shares = np.cumsum(_TAPER ** np.arange(min(shards // _SHARDS_PER_TURN + 1, _MOST_TURNS)))
+    edges = {0, *(round(shards * share / shares[-1]) for share in shares)}
+    return [range(start, stop) for start, stop in pairwise(sorted(edges))]
 
 
 def perplexities(
@@ -134,8 +148,8 @@ def perplexities(
     size = docs.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
     turns = min(size // _BYTES_PER_TURN + 1, _MOST_TURNS)
     with released_afterwards():
-        head = _head_of(spark, model, hot_grams)
-        dealt = (docs.where(bucket(turns, "doc_id") == turn) for turn in range(turns))
+        head, tasks = _head_of(spark, model, hot_grams), _tasks(spark, size // turns // _CHUNK_BYTES + 1)
+        dealt = (docs.where(bucket(turns, "doc_id") == turn).coalesce(tasks) for turn in range(turns))
         return reduce(DataFrame.union, [_scored(some, copies, model, head, order) for some in dealt])
 
 
@@ -158,12 +172,17 @@ def _scored(docs: DataFrame, copies: Column, model: Model, head: Broadcast, orde
         return saved(texts.cogroup(found).applyInArrow(score, _SCORES), "perplexities")
 
 
+def _tasks(spark: SparkSession, groups: int) -> int:
+    """Tasks for so many full groups. Starting one costs about as much as a group, so each takes several if it can."""
+    return max(min(groups, spark.sparkContext.defaultParallelism), groups // _SHARDS_PER_TASK, 1)
+
+
 def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     """The work of about so many full groups, which is too much for its bytes to leave the number of tasks to Spark.
 
     Without ``keys`` the groups are shards, which are dealt out in rotation.
     """
-    tasks = max(min(groups, task_count(rows.sparkSession)), groups // _SHARDS_PER_TASK, 1)
+    tasks = _tasks(rows.sparkSession, groups)
     if keys:
         return rows.repartition(tasks, *keys).groupBy(*keys)
     return rows.repartitionById(tasks, "shard").groupBy("shard")
@@ -177,7 +196,8 @@ def _chunks(docs: DataFrame, copies: Column, steps: Steps) -> tuple[DataFrame, i
             words, offsets = split_words(batch["text"])
             texts = batch.drop_columns("text").append_column("n_words", pa.array(np.diff(offsets), pa.int64()))
             lists = {name: pa.ListArray.from_arrays([0, len(texts)], texts[name]) for name in texts.column_names}
-            places, vocabulary = factorize(hash_words(words))
+            each_once = pa.DictionaryArray.from_arrays(np.arange(len(words.dictionary)), words.dictionary)
+            places, vocabulary = words.indices.to_numpy(), hash_words(each_once)
             # Equal bytes of all numbers lie together, where they compress better.
             planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T
             yield pa.record_batch(lists | {"vocabulary": [vocabulary.tobytes()], "words": [planes.tobytes()]})
@@ -257,31 +277,49 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, runs_of(np.maximum.accumulate(groups))[0]
 
 
-def _spelled(grams: np.ndarray, shards: int) -> pa.Table:
-    """Each distinct n-gram with its number of occurrences. Those that end in the same two words share a shard."""
-    groups, first = _distinct(_key(grams))
-    homes = shard_of(_key(grams[first, -3:]), shards)
-    by_shard = np.argsort(homes, kind="stable")
-    return pack(homes[by_shard], grams[first[by_shard]], np.bincount(groups)[by_shard, None])
+def _dealt(homes: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Spelled n-grams and their counts, as one row for each shard."""
+    by_shard = bucket_order(homes)
+    return pack(homes[by_shard], grams.take(by_shard, axis=0), counts.take(by_shard, axis=0))
+
+
+def _words_ahead(order: int) -> int:
+    """A window holds the word after its n-gram too, if there are contexts of two words or more."""
+    return int(order > 2)
+
 
+def _windows(batches: Iterator[pa.RecordBatch], order: int, shards: int, due: range) -> Iterator[pa.RecordBatch]:
+    """Each chunk's distinct windows with their numbers of occurrences, for the shards that are due.
 
-def _occurrences(batches: Iterator[pa.RecordBatch], order: int, shards: int, due: range) -> Iterator[pa.RecordBatch]:
-    """The ``_spelled`` n-grams of each chunk, for the shards that are due."""
+    A window spells out the n-gram at a position, and the ``_words_ahead``. N-grams that end in the same two words
+    share a shard. That shard so sees all that comes before and after them, and their counts are stored only once.
+    """
     for chunk in sliced(batches, 1):
         grams = _Grams(chunk, min(order, 2))
-        homes, words = shard_of(grams.keys[-1], shards), grams.keys[:1]
-        homes[grams.beginnings] = -1
+        homes, words = shard_of(grams.keys[-1], shards), grams.keys[0]
         places = np.flatnonzero((homes >= due.start) & (homes < due.stop))
-        while len(words) < order:
-            words = [grams.before(words[0]), *words]
-        spelled = np.column_stack([grams.roots[grams.owners[places]], *(word[places] for word in words)])
-        yield from _spelled(spelled, shards).to_batches()
+        owners = grams.owners[places]
+        first, last = grams.beginnings[owners], (grams.beginnings + grams.lengths + 1)[owners]
+        around = (words[np.clip(places + step, first, last)] for step in range(1 - order, 1 + _words_ahead(order)))
+        windows = np.column_stack([grams.roots[owners], *around])
+        groups, kept = _distinct(_key(windows))
+        yield from _dealt(homes[places[kept]], windows.take(kept, axis=0), np.bincount(groups)[:, None]).to_batches()
 
 
 def _added_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of some spelled n-grams, and the sums of their counts."""
-    groups, first = _distinct(_key(grams))
-    return grams[first], sums_by(groups, counts, len(first))
+    keys, groups = ranks_of(_key(grams))
+    examples = np.empty(len(keys), np.int64)
+    examples[groups] = np.arange(len(groups))
+    return grams.take(examples, axis=0), sums_by(groups, counts, len(keys))
+
+
+def _endings(grams: np.ndarray, counts: np.ndarray, shortest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams ``_added_up``, and then their ever shorter endings, each with its number of words before it."""
+    while grams.shape[1] > shortest:
+        grams, counts = _added_up(grams, counts)
+        yield grams, counts
+        grams, counts = np.delete(grams, 1, axis=1), np.ones_like(counts)
 
 
 def _marked(parts: list[tuple[pa.Table, bool]]) -> pa.Table:
@@ -289,23 +327,30 @@ def _marked(parts: list[tuple[pa.Table, bool]]) -> pa.Table:
 
 
 def _count(shard: pa.Table, length: int, shards: int) -> pa.Table:
-    """Parts of the model's counts, from one shard's n-grams and their endings of two words or more.
+    """Parts of the model's counts, from one shard's windows: of its n-grams and their endings of two words or more.
 
     The words that can precede a single word lie in many shards. So such endings are passed on, marked by ``is_word``.
     """
-    grams, counts, parts = numbers(shard).reshape(-1, length + 1), counts_in(shard, 1), []
-    for n in range(length, 1, -1) or [1]:
-        grams, counts = _added_up(grams, counts)
-        for keys, terms, padding in (
-            (_key(grams), counts, (0, _COUNTS - 1)),
-            (_key(grams[:, :-1]), _as_follower(counts[:, 0]), (1, 0)),
-            (_tally_key(grams[:, 0], n), _as_tally(counts[:, 0]), (1, 0)),
-        ):
-            keys, sums = summed(keys, terms)
-            parts.append((pack(shard_of(keys, shards), keys, np.pad(sums, ((0, 0), padding))), False))
-        grams, counts = np.delete(grams, 1, axis=1), np.ones_like(counts)
+    windows, times, parts = numbers(shard).reshape(-1, 1 + length + _words_ahead(length)), counts_in(shard, 1), []
+
+    def except_at(mark: np.uint64, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        stays = windows[:, length] != mix(windows[:, 0] + mark)
+        return grams.compress(stays, axis=0), times.compress(stays, axis=0)
+
+    def add(keys: np.ndarray, terms: np.ndarray, padding: tuple[int, int] = (1, 0)) -> None:
+        keys, sums = summed(keys, terms)
+        parts.append((pack(shard_of(keys, shards), keys, np.pad(sums, ((0, 0), padding))), False))
+
+    if _words_ahead(length):
+        for grams, counts in _endings(*except_at(_END, np.delete(windows, 1, axis=1)), 3):
+            add(_key(grams[:, :-1]), _as_follower(counts[:, 0]))
+    for grams, counts in _endings(*except_at(_BEGIN, windows[:, : length + 1]), min(length, 2)):
+        add(_key(grams), counts, (0, _COUNTS - 1))
+        add(_tally_key(grams[:, 0], grams.shape[1] - 1), _as_tally(counts[:, 0]))
+    add(_key(grams[:, :-1]), _as_follower(counts[:, 0]))
     if length > 1:
-        parts.append((_spelled(grams, shards), True))
+        words, counts = _added_up(np.delete(grams, 1, axis=1), np.ones_like(counts))
+        parts.append((_dealt(shard_of(_key(words), shards), words, counts), True))
     return _marked(parts)
 
 
@@ -343,11 +388,12 @@ class _Head:
     def hot(self) -> tuple[np.ndarray, np.ndarray]:
         return summed(numbers(self.hot_rows), counts_in(self.hot_rows, _COUNTS))
 
-    def to_ask_for(self, keys: np.ndarray) -> np.ndarray:
-        """The places of the keys whose counts only the table can tell."""
+    def sort_out(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the keys whose counts only the table can tell, those of the hot ones, and their rows."""
         words, bits = _filter_bits(keys, len(self.presence))
-        possible = np.flatnonzero(self.presence[words] & bits == bits)
-        return np.delete(possible, find(keys[possible], self.hot[0])[0])
+        possible = np.flatnonzero(self.presence.take(words) & bits == bits)
+        found, rows = find(keys[possible], self.hot[0])
+        return np.delete(possible, found), possible[found], rows
 
 
 def _filter_bits(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -377,11 +423,12 @@ def _head_of(spark: SparkSession, model: Model, hot_grams: int) -> Broadcast:
             yield pack(np.zeros(is_hot.sum(), np.int32), keys[is_hot], counts[is_hot])
 
     with Steps(spark, "model-head") as steps:
-        tallies = steps.save(map_shards(spark, model.shards, tally, "heat long, size long").groupBy("heat").sum("size"))
+        shards = range(model.shards)
+        tallies = steps.save(map_shards(spark, shards, tally, "heat long, size long").groupBy("heat").sum("size"))
         heats, sizes = (column.to_numpy() for column in tallies.toArrow().sort_by([("heat", "descending")]))
         too_cold = heats[sizes.cumsum() > hot_grams].max(initial=-1)
         length = min(int(sizes.sum()) // 2 + 1, _MOST_FILTER_WORDS)
-        condensed, presence = steps.save(map_shards(spark, model.shards, condense, SCHEMA)), np.zeros(length, np.uint64)
+        condensed, presence = steps.save(map_shards(spark, shards, condense, SCHEMA)), np.zeros(length, np.uint64)
         for first, stretch in condensed.where("length(small) = 0").select("shard", "keys").toLocalIterator(True):
             presence[first : first + len(stretch) // 8] |= np.frombuffer(stretch, np.uint64)
         return share(spark, _Head(condensed.where("length(small) > 0").toArrow(), presence))
@@ -392,7 +439,7 @@ def _ask(head: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBa
     for chunk in sliced(batches, 1):
         keys = np.sort(_Grams(chunk, order).all_keys())
         keys = keys[runs_of(keys)[0]]
-        keys = keys[head.value.to_ask_for(keys)]
+        keys = keys[head.value.sort_out(keys)[0]]
         asked = pack(shard_of(keys, shards), keys)
         yield from asked.append_column("chunk", pa.repeat(chunk["chunk"][0], len(asked))).to_batches()
 
@@ -410,9 +457,9 @@ def _answer(asked: pa.Table, model: Model) -> pa.Table:
 def _score(chunk: pa.Table, answers: pa.Table, head: _Head, order: int, min_vocabulary: int) -> pa.Table:
     """Interpolate from the highest order down. A word's probability is ``known`` plus ``rest`` times that below."""
     grams, copies = _Grams(chunk, order), _listed(chunk, "copies").to_numpy()
-    keys, places = np.unique(grams.all_keys(), return_inverse=True)
-    counts = look_up(keys, *head.hot)
-    counts[head.to_ask_for(keys)] = counts_in(answers, _COUNTS)
+    keys, places = ranks_of(grams.all_keys())
+    asked, hot, hot_rows = head.sort_out(keys)
+    counts = scattered(len(keys), (asked, counts_in(answers, _COUNTS)), (hot, head.hot[1].take(hot_rows, axis=0)))
     by_position, by_text = np.split(places, [order * len(grams.owners)])
     by_position, by_text = by_position.reshape(order, -1), by_text.reshape(order + 1, -1)
 
@@ -421,13 +468,14 @@ def _score(chunk: pa.Table, answers: pa.Table, head: _Head, order: int, min_voca
     trained_on = np.flatnonzero(copies[owners])
     known, rest, lost = 0.0, 1.0, copies[owners[trained_on]]
     for n in range(order, 0, -1):
-        gram, context = by_position[n - 1, words], by_position[n - 2, words - 1] if n > 1 else by_text[0, owners]
-        level = _Level(owners, gram, context, counts[gram, 0], counts[context, 1:], counts[by_text[n], 1:])
+        gram, context = by_position[n - 1][words], by_position[n - 2][words - 1] if n > 1 else by_text[0][owners]
+        followers = counts.take(context, axis=0)[:, 1:]
+        level = _Level(owners, gram, context, counts[:, 0][gram], followers, counts[by_text[n], 1:])
         lost = level.leave_out(trained_on, lost)
         own, back_off = level.shares()
         known, rest = known + rest * own, rest * back_off
 
-    vocabulary = level.followers[:, 1:].sum(axis=1) + 1
+    vocabulary = sum(level.followers.T[1:]) + 1
     lacks_model = np.bincount(owners, vocabulary > 1) == 0
     scores = {name: _listed(chunk, name) for name in ("doc_id", "lang", "n_words")}
     for name, probabilities in (

@@ -1,4 +1,7 @@
-"""Tables with a folder per ``shard``. A task reads the shard that it needs, so a join shuffles only its other side."""
+"""Tables with a folder per ``shard``. A task reads the shard that it needs, so a join shuffles only its other side.
+
+The folders are dealt into a few bands, so that a job that uses up a table can free it band by band.
+"""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -7,12 +10,16 @@ from typing import Self
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from semblance.session import return_freed_memory, task_count, temporary_settings
+from semblance.session import return_freed_memory, temporary_settings
 from semblance.sources import filesystem
 from semblance.sources.files import Folder
 from semblance.steps import STEP_SETTINGS
 
+BAND = "band"
+
+_BANDS = 2
 _SHARDS_PER_TASK = 16
 
 
@@ -25,27 +32,34 @@ class StoredShards:
 
     @classmethod
     def write(cls, rows: DataFrame, folder: str) -> Self:
+        """Add the rows of some shards to the table in a folder, which may be new, and return all of it."""
         spark = rows.sparkSession
         folder = filesystem.qualify(spark, folder)
         with temporary_settings(spark, STEP_SETTINGS):
-            writer = rows.write.option("parquet.enable.dictionary", "false").partitionBy("shard")
-            writer.parquet(folder, compression="zstd")
+            writer = rows.withColumn(BAND, F.col("shard") % _BANDS).write.option("parquet.enable.dictionary", "false")
+            writer.parquet(folder, "append", [BAND, "shard"], "zstd")
         return_freed_memory(spark)
-        names = filesystem.subfolders(spark, folder)
-        return cls(folder, frozenset(int(name.removeprefix("shard=")) for name in names if "=" in name))
+        written = [f"{folder}/{name}" for name in filesystem.subfolders(spark, folder) if "=" in name]
+        names = [name for band in written for name in filesystem.subfolders(spark, band)]
+        return cls(folder, frozenset(int(name.removeprefix("shard=")) for name in names))
 
     def rows(self, shard: int) -> Iterator[pa.RecordBatch]:
         """Inside a task, the rows of one shard, one at a time and without the ``shard`` column."""
         if shard not in self.filled:
             return
         folder = Folder(self.folder)
-        for path, _ in folder.entries(f"shard={shard}", False):
+        for path, _ in folder.entries(f"{BAND}={shard % _BANDS}/shard={shard}", False):
             if path.endswith(".parquet"):
                 yield from pq.ParquetFile(pa.py_buffer(folder.read(path))).iter_batches(1, use_threads=False)
 
 
-def map_shards(spark: SparkSession, shards: int, work: Callable[[int], Iterator[pa.Table]], schema: str) -> DataFrame:
-    """The rows that tasks make for each of so many shards, given its number."""
+def bands(shards: int) -> list[range]:
+    """The shards of each band, by its number."""
+    return [range(band, shards, _BANDS) for band in range(min(shards, _BANDS))]
+
+
+def map_shards(spark: SparkSession, shards: range, work: Callable[[int], Iterator[pa.Table]], schema: str) -> DataFrame:
+    """The rows that tasks make for each of the shards, given its number."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,5 +67,5 @@ def map_shards(spark: SparkSession, shards: int, work: Callable[[int], Iterator[
                 for table in work(shard):
                     yield from table.to_batches()
 
-    tasks = max(min(shards, task_count(spark)), shards // _SHARDS_PER_TASK)
-    return spark.range(0, shards, 1, tasks).mapInArrow(each, schema)
+    tasks = max(min(len(shards), spark.sparkContext.defaultParallelism), len(shards) // _SHARDS_PER_TASK)
+    return spark.range(shards.start, shards.stop, shards.step, tasks).mapInArrow(each, schema)
