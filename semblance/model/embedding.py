@@ -11,6 +11,7 @@ from semblance.broadcasts import share
 from semblance.functions.arrow import to_lists, to_matrix
 from semblance.model import network
 from semblance.model.network import Weights
+from semblance.workers import frees_memory
 
 # The network computes in single precision, so distances between its vectors under this count as 0.
 EMBEDDING_NOISE = 1e-5
@@ -36,6 +37,7 @@ def _apply(spark: SparkSession, layers: Callable[[Weights, np.ndarray], np.ndarr
     shared = share(spark, weights)
 
     @F.arrow_udf("array<float>")
+    @frees_memory
     def forward(pixels: pa.Array) -> pa.Array:
         return to_lists(layers(shared.value, to_matrix(pixels, np.int16)).astype(np.float32, copy=False))
 

@@ -25,6 +25,7 @@ from semblance.neighbors.regions import split_into_regions
 from semblance.operators.joins import shuffled
 from semblance.scratch import materialize
 from semblance.session import task_count
+from semblance.workers import frees_memory
 
 CENTRES_SCHEMA = "number int, centre array<float>"
 
@@ -127,6 +128,7 @@ def seed_centres(vectors: DataFrame, shape: tuple[int, int], count: int, seed: i
         quotas = _apportion(count, *map(np.array, shares))
     numbers = {region: range(end - quota, end) for region, quota, end in zip(regions, quotas, np.cumsum(quotas))}
 
+    @frees_memory
     def seed_region(members: pa.Table) -> pa.Table:
         own, members = numbers[members["region"][0].as_py()], members.sort_by("key")
         cells, moving = cluster_points(to_matrix(members["vector"]), max(len(own), 1), members["copies"].to_numpy())
@@ -144,6 +146,7 @@ def nearest_cell(spark: SparkSession, cells: Cells, vector: Column | str) -> Col
     shared = share(spark, cells)
 
     @F.arrow_udf("int")
+    @frees_memory
     def assign(column: pa.Array) -> pa.Array:
         is_null = column.is_null().to_numpy(zero_copy_only=False)
         home = np.zeros(len(column), np.int32)
@@ -186,6 +189,7 @@ def _sum_cells(vectors: DataFrame, centres: Centres, earlier: Centres | None, as
     """For each half of each cell: the sum of its vectors, their number, and how many had another cell ``earlier``."""
     width = centres.dimension + 2
 
+    @frees_memory
     def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:

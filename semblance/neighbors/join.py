@@ -40,6 +40,7 @@ from semblance.operators.folding import fold_partitions
 from semblance.operators.joins import shuffled
 from semblance.scratch import materialize
 from semblance.session import collectable_bytes
+from semblance.workers import frees_memory
 
 _QUERY_COLUMNS = ["vector", "k", "scopes", "cells"]
 
@@ -209,6 +210,7 @@ def _broadcast_corpus(
     segments = rows["scope"].to_numpy().astype(np.int64) * cell_count + home
     shared = share(spark, (Block(rows["neighbor_id"].to_numpy(), vectors, segments, metric, sizes.queries), probing))
 
+    @frees_memory
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, probing = shared.value
         looks_twice = isinstance(probing, Probing)
@@ -264,6 +266,7 @@ def _choose_cells(probing: Broadcast, queries: DataFrame, metric: Metric) -> Dat
     added = StructType.fromDDL("vector binary, radius double, cells array<int>")
     kept = queries.drop(*added.names).schema
 
+    @frees_memory
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, reach = probing.value
         for batch in sliced(batches, max(1, HELD_VISITS // len(cells))):
@@ -317,6 +320,7 @@ def _cut_distributed(corpus: DataFrame, metric: Metric, sizes: _Sizes, count: in
     cells = seed_centres(points, (sizes.corpus, dimension), min(count, collectable_centres(dimension)), 0).centres.cells
     shared = share(corpus.sparkSession, cells)
 
+    @frees_memory
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = to_matrix(batch["vector"])

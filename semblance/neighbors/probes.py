@@ -20,6 +20,7 @@ from semblance.neighbors.metrics import Euclidean, Metric
 from semblance.neighbors.scoped_probes import cells_in_scope
 from semblance.operators.joins import shuffled
 from semblance.scratch import materialize
+from semblance.workers import frees_memory
 
 
 class Probes(NamedTuple):
@@ -60,6 +61,7 @@ def nearest_cells(rows: DataFrame, probes: Probes) -> DataFrame:
     shared = share(rows.sparkSession, centres.cells)
 
     @F.arrow_udf("array<int>")
+    @frees_memory
     def closest(vectors: pa.Array) -> pa.Array:
         return to_lists(shared.value.closest(to_matrix(vectors), count))
 

@@ -24,6 +24,7 @@ from semblance.operators.folding import fold_partitions
 from semblance.operators.joins import lookup, shuffled
 from semblance.scratch import materialize
 from semblance.session import task_count
+from semblance.workers import frees_memory
 
 _QUERIES_PER_PARTY = 1024
 
@@ -50,6 +51,7 @@ class JoinedProbing:
             unbounded = {"radius": F.lit(np.inf), "cells": F.array().cast("array<int>")}
             queries = _with_own_centre(queries, centres).withColumns(unbounded)
 
+        @frees_memory
         def look(visitors: pa.Table, block: pa.Table) -> pa.Table:
             query = cell = np.empty(0, np.int64)
             if len(visitors):

@@ -13,6 +13,7 @@ from semblance.neighbors.block import ENTRIES_SCHEMA, Block, Matches
 from semblance.neighbors.cells import segment_visits
 from semblance.neighbors.corpus import Corpus
 from semblance.neighbors.metrics import Metric
+from semblance.workers import frees_memory
 
 # A task hands its matches on once it holds so many.
 _HELD_MATCHES = 1 << 20
@@ -34,6 +35,7 @@ class ScannedCorpus:
         visits = segment_visits(cells, to_pairs(asked["scopes"]), cell_count)
         shared = share(queries.sparkSession, (to_matrix(asked["vector"]), visits, *plain))
 
+        @frees_memory
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vectors, visits, query_no, k, radius = shared.value
             found = Matches()

@@ -17,6 +17,7 @@ from semblance.neighbors.clustering import Centres
 from semblance.neighbors.join import nearest_neighbors
 from semblance.operators.joins import lookup, shuffled
 from semblance.scratch import materialize
+from semblance.workers import frees_memory
 
 # The probed cells hold so many candidates per result, so that a long list does not end in whatever they happen to have.
 CANDIDATES_PER_RESULT = 4
@@ -44,6 +45,7 @@ def _by_broadcast(queries: DataFrame, centres: Centres, census: Census, least: i
     shared = share(queries.sparkSession, (centres.cells, np.vstack([census.sizes, census.sizes.sum(axis=0)])))
 
     @F.arrow_udf("array<int>")
+    @frees_memory
     def choose(vectors: pa.Array, views: pa.Array, candidates: pa.Array) -> pa.Array:
         (cells, sizes), views, candidates = shared.value, views.to_numpy(), candidates.to_numpy()
         chosen = [np.empty((2, 0), np.int64)]

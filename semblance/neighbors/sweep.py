@@ -28,6 +28,7 @@ from semblance.session import temporary_settings
 from semblance.sources import filesystem
 from semblance.sources.files import Folder
 from semblance.steps import STEP_SETTINGS, Steps
+from semblance.workers import frees_memory
 
 # A party hands its matches on once it holds so many.
 _HELD_MATCHES = 2 * HELD_VISITS
@@ -63,6 +64,7 @@ class SweptCorpus(TiledCorpus):
             filled = {int(name.removeprefix("block=")) for name in filesystem.subfolders(spark, folder) if "=" in name}
             shared = share(spark, _StoredBlocks(folder, placement, filled, self.cell_count, self.metric))
 
+            @frees_memory
             def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for party in _parties(batches, party_rows):
                     query_no, k = party["query_no"].to_numpy(), party["k"].to_numpy()

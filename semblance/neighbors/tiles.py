@@ -26,6 +26,7 @@ from semblance.operators.joins import NARROW_ROW_BYTES, broadcast_if_few, is_amo
 from semblance.operators.ranking import top_per_group
 from semblance.scratch import materialize
 from semblance.session import task_count
+from semblance.workers import frees_memory
 
 # Segments are counted and placed in this many lanes; if there are more, several share one.
 _LANES = (1 << 19) - 1
@@ -96,6 +97,7 @@ class TiledCorpus:
         own_vector = F.col("vector").alias("vector")
         asked = rows.join(tiles, "block").select("neighbor_id", own_vector, "segment", every_tile.alias("tile"))
 
+        @frees_memory
         def answer(visitors: pa.Table, members: pa.Table) -> pa.Table:
             ids, segments = members["neighbor_id"].to_numpy(), members["segment"].to_numpy()
             block = Block(ids, to_matrix(members["vector"]), segments, metric, len(visitors))
@@ -147,6 +149,7 @@ class TiledCorpus:
         shared, cell_count = share(queries.sparkSession, placement), self.cell_count
 
         @F.arrow_udf("array<bigint>")
+        @frees_memory
         def blocks(cells: pa.Array, scopes: pa.Array) -> pa.Array:
             return shared.value.blocks_of(pa.table({"cells": cells, "scopes": scopes}), cell_count)
 

@@ -9,6 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semblance.workers import frees_memory
+
 Summarize = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 # The most that any task, or the final collect, holds of partial results.
@@ -62,6 +64,7 @@ def _fold(
         values = [] if first is None else [reduce(combine, arrays, first.astype(dtype)).tobytes()]
         return pa.table({"node": pa.array([node] * len(values), pa.int64()), "value": pa.array(values, pa.binary())})
 
+    @frees_memory
     def leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pack(TaskContext.get().partitionId(), iter(summarize(batches))).to_batches()
 
