@@ -12,6 +12,7 @@ from semblance.llm.buffers import cut, runs_of
 SCHEMA = "shard int, keys binary, small binary, large binary"
 
 _LARGE = 255
+_NARROW_BELOW = 1 << 30
 
 Rows = pa.Table | pa.RecordBatch
 
@@ -28,9 +29,10 @@ def pack(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray | None = None)
     columns = {"keys": cut(keys.ravel(), edges * np.prod(keys.shape[1:], dtype=int))}
     if counts is not None:
         edges, counts = edges * counts.shape[1], counts.ravel()
-        large = np.flatnonzero(counts >= _LARGE)
-        columns["small"] = cut(np.minimum(counts, _LARGE).astype(np.uint8), edges)
-        columns["large"] = cut(counts[large], np.searchsorted(large, edges))
+        small, large = counts.astype(np.uint8), np.flatnonzero(counts >= _LARGE)
+        small[large] = _LARGE
+        columns["small"] = cut(small, edges)
+        columns["large"] = cut(counts[large].astype(np.int64), np.searchsorted(large, edges))
     return pa.table({"shard": shards[starts]} | {name: column.cast(pa.binary()) for name, column in columns.items()})
 
 
@@ -40,10 +42,10 @@ def numbers(rows: Rows, column: str = "keys", dtype: type = np.uint64) -> np.nda
 
 
 def counts_in(rows: Rows, width: int) -> np.ndarray:
-    """The counts of all entries, of which each has ``width``."""
-    small = numbers(rows, "small", np.uint8)
-    counts = small.astype(np.int64)
-    counts[small == _LARGE] = numbers(rows, "large", np.int64)
+    """The counts of all entries, of which each has ``width``. They take 32 bits, unless one needs more."""
+    small, large = numbers(rows, "small", np.uint8), numbers(rows, "large", np.int64)
+    counts = small.astype(np.int32 if large.max(initial=0) < _NARROW_BELOW else np.int64)
+    counts[small == _LARGE] = large
     return counts.reshape(-1, width)
 
 
@@ -67,8 +69,8 @@ def sums_by(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def ranks_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, ascending, and the place of each key among them.
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, the order that sorts all keys, and where in that order a new one begins.
 
     Sorting numbers is several times quicker than finding their order, so each carries its position in its lowest bits.
     The rare keys that differ only there are put right afterwards.
@@ -82,16 +84,25 @@ def ranks_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (keys[1:] < keys[:-1]).any():
         mended = np.argsort(keys, kind="stable")
         keys, order = keys[mended], order[mended]
-    is_new, ranks = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    is_new = np.ones(len(keys), bool)
     is_new[1:] = keys[1:] != keys[:-1]
+    return keys.compress(is_new), order, is_new
+
+
+def ranks_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the place of each key among them."""
+    (distinct, order, is_new), ranks = _in_order(keys), np.empty(len(keys), np.int64)
     ranks[order] = is_new.cumsum() - 1
-    return keys.compress(is_new), ranks
+    return distinct, ranks
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, ascending, and the sums of their counts."""
-    distinct, groups = ranks_of(keys)
-    return distinct, sums_by(groups, counts, len(distinct))
+    """The distinct keys, ascending, and the sums of their counts. Most keys occur once, so only repeats are added."""
+    (distinct, order, is_new), counts = _in_order(keys), np.ascontiguousarray(counts)
+    sums, repeats = counts.take(order.compress(is_new), axis=0).astype(np.int64, copy=False), np.flatnonzero(~is_new)
+    for total, more in zip(sums.T, counts.take(order[repeats], axis=0).T.astype(np.int64, order="C")):
+        np.add.at(total, repeats - np.arange(1, len(repeats) + 1), more)
+    return distinct, sums
 
 
 def find(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +116,14 @@ def find(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def look_up(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The counts of the keys in a ``summed`` table; 0 for those that it lacks."""
     found, places = find(keys, known)
-    return scattered(len(keys), (found, counts.take(places, axis=0)))
+    table, rows = stacked(len(keys), (found, counts.take(places, axis=0)))
+    return table.take(rows, axis=0)
 
 
-def scattered(size: int, *parts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """So many rows of counts, from pairs of some places and their rows. All others are 0."""
+def stacked(size: int, *parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """From pairs of some places and their counts, one table, and the row of so many places. Others get a row of 0."""
     places, counts = zip(*parts)
-    sources = np.full(size, -1)
-    sources[np.concatenate(places)] = np.arange(sum(map(len, counts)))
-    return np.concatenate([*counts, np.zeros((1, counts[0].shape[1]), np.int64)]).take(sources, axis=0)
+    table = np.concatenate([*counts, np.zeros((1, counts[0].shape[1]), counts[0].dtype)])
+    rows = np.full(size, len(table) - 1)
+    rows[np.concatenate(places)] = np.arange(len(table) - 1)
+    return table, rows

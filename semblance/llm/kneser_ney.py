@@ -8,7 +8,7 @@ Words are whatever white space separates, case and punctuation included. An n-gr
 Documents need ids of their own, as ``corpus.one_per_id`` gives them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import pairwise
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from semblance.broadcasts import released_afterwards, share
-from semblance.functions.arrow import sliced
+from semblance.functions.arrow import repeat_with_index, sliced
 from semblance.functions.hashing import bucket
 from semblance.llm.buffers import by_size, factorize, hash_words, mix, offsets_of, random_words, runs_of, split_words
 from semblance.llm.count_tables import (
@@ -35,8 +35,8 @@ from semblance.llm.count_tables import (
     numbers,
     pack,
     ranks_of,
-    scattered,
     shard_of,
+    stacked,
     summed,
     sums_by,
 )
@@ -74,6 +74,9 @@ _BYTES_PER_TURN = 1 << 27
 # The counts of earlier turns take up room, so a turn counts only this share of the shards that the one before did.
 _TAPER = 0.85
 
+# Arithmetic on so many words at a time stays in the processor's cache, which a whole chunk does not.
+_WORDS_AT_ONCE = 1 << 15
+
 _MOST_HEAT = 1 << 15
 _FILTER_SHIFTS = (0, 6, 12)
 _MOST_FILTER_WORDS = 1 << 22
@@ -167,7 +170,8 @@ def _scored(docs: DataFrame, copies: Column, model: Model, head: Broadcast, orde
         groups = order * words // _KEYS_PER_SHARD + 1
         asked = asked.withColumn("party", bucket(groups // shards + 1, "chunk"))
         answers = _grouped(asked, groups, "shard", "party").applyInArrow(lambda keys: _answer(keys, model), _ANSWERS)
-        count = chunks.count()
+        # Storing the answers frees the shuffle of the keys before that of the texts begins.
+        answers, count = steps.save(answers), chunks.count()
         texts, found = (_grouped(side, count, "chunk") for side in (chunks, answers))
         return saved(texts.cogroup(found).applyInArrow(score, _SCORES), "perplexities")
 
@@ -212,6 +216,11 @@ def _listed(chunk: Rows, column: str) -> pa.Array:
     return chunk[column][0].values
 
 
+def _in_pieces(work: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """``work(rows)`` for a function of each row alone, ``_WORDS_AT_ONCE`` at a time."""
+    return np.concatenate([work(rows[at : at + _WORDS_AT_ONCE]) for at in range(0, len(rows) or 1, _WORDS_AT_ONCE)])
+
+
 class _Grams:
     """The n-grams of a chunk. ``keys[n - 1][i]`` is the n-gram that ends at position ``i``.
 
@@ -225,11 +234,12 @@ class _Grams:
         self.owners = np.repeat(np.arange(texts), self.lengths + 2)
         self.beginnings = offsets[:-1] + 2 * np.arange(texts)
         self.roots = hash_words(_listed(chunk, "lang").dictionary_encode())
-        words = numbers(chunk, "vocabulary")[numbers(chunk, "words", np.uint8).reshape(4, -1).T.ravel().view("<u4")]
+        places = np.stack(numbers(chunk, "words", np.uint8).reshape(4, -1), axis=1).view("<u4").ravel()
+        words = numbers(chunk, "vocabulary").take(places)
         marked = np.insert(words, np.repeat(offsets, 2)[1:-1], np.tile([_BEGIN, _END], texts))
-        self.keys = [mix(marked + self.roots[self.owners])]
+        self.keys = [_in_pieces(mix, marked + np.repeat(self.roots, self.lengths + 2))]
         while len(self.keys) < order:
-            self.keys.append(mix(self.before(self.keys[-1])) + self.keys[0])
+            self.keys.append(_in_pieces(mix, self.before(self.keys[-1])) + self.keys[0])
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """For each position, the value of the one before it."""
@@ -254,7 +264,9 @@ class _Grams:
 
 def _key(grams: np.ndarray) -> np.ndarray:
     """The keys of n-grams that are spelled out as rows of their root and their words."""
-    return reduce(lambda key, word: mix(key) + word, grams.T[1:]) if grams.shape[1] > 1 else grams[:, 0]
+    if grams.shape[1] == 1:
+        return grams[:, 0]
+    return _in_pieces(lambda some: reduce(lambda key, word: mix(key) + word, some.T[1:]), grams)
 
 
 def _tally_key(roots: np.ndarray, order: int) -> np.ndarray:
@@ -346,7 +358,8 @@ def _count(shard: pa.Table, length: int, shards: int) -> pa.Table:
             add(_key(grams[:, :-1]), _as_follower(counts[:, 0]))
     for grams, counts in _endings(*except_at(_BEGIN, windows[:, : length + 1]), min(length, 2)):
         add(_key(grams), counts, (0, _COUNTS - 1))
-        add(_tally_key(grams[:, 0], grams.shape[1] - 1), _as_tally(counts[:, 0]))
+        languages, roots = factorize(grams[:, 0])
+        add(_tally_key(roots, grams.shape[1] - 1), sums_by(languages, _as_tally(counts[:, 0]), len(roots)))
     add(_key(grams[:, :-1]), _as_follower(counts[:, 0]))
     if length > 1:
         words, counts = _added_up(np.delete(grams, 1, axis=1), np.ones_like(counts))
@@ -386,12 +399,16 @@ class _Head:
 
     @cached_property
     def hot(self) -> tuple[np.ndarray, np.ndarray]:
-        return summed(numbers(self.hot_rows), counts_in(self.hot_rows, _COUNTS))
+        order = np.argsort(keys := numbers(self.hot_rows))
+        return keys[order], counts_in(self.hot_rows, _COUNTS).take(order, axis=0)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        words, bits = _filter_bits(keys, len(self.presence))
+        return self.presence.take(words) & bits == bits
 
     def sort_out(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the keys whose counts only the table can tell, those of the hot ones, and their rows."""
-        words, bits = _filter_bits(keys, len(self.presence))
-        possible = np.flatnonzero(self.presence.take(words) & bits == bits)
+        possible = np.flatnonzero(_in_pieces(self.may_hold, keys))
         found, rows = find(keys[possible], self.hot[0])
         return np.delete(possible, found), possible[found], rows
 
@@ -402,7 +419,7 @@ def _filter_bits(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _heat(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.maximum(counts[:, 0], counts[:, 1]), _MOST_HEAT)
+    return np.minimum(np.maximum(counts[:, 0], counts[:, 1]), _MOST_HEAT, dtype=np.int64)
 
 
 def _head_of(spark: SparkSession, model: Model, hot_grams: int) -> Broadcast:
@@ -438,7 +455,7 @@ def _ask(head: Broadcast, order: int, shards: int, batches: Iterator[pa.RecordBa
     """For each chunk and shard, the ascending keys that the one needs from the other."""
     for chunk in sliced(batches, 1):
         keys = np.sort(_Grams(chunk, order).all_keys())
-        keys = keys[runs_of(keys)[0]]
+        keys = keys.compress(np.append(True, keys[1:] != keys[:-1]))
         keys = keys[head.value.sort_out(keys)[0]]
         asked = pack(shard_of(keys, shards), keys)
         yield from asked.append_column("chunk", pa.repeat(chunk["chunk"][0], len(asked))).to_batches()
@@ -455,40 +472,55 @@ def _answer(asked: pa.Table, model: Model) -> pa.Table:
 
 
 def _score(chunk: pa.Table, answers: pa.Table, head: _Head, order: int, min_vocabulary: int) -> pa.Table:
-    """Interpolate from the highest order down. A word's probability is ``known`` plus ``rest`` times that below."""
+    """The ``_SCORES`` of a chunk, given the counts that it asked for."""
     grams, copies = _Grams(chunk, order), _listed(chunk, "copies").to_numpy()
     keys, places = ranks_of(grams.all_keys())
     asked, hot, hot_rows = head.sort_out(keys)
-    counts = scattered(len(keys), (asked, counts_in(answers, _COUNTS)), (hot, head.hot[1].take(hot_rows, axis=0)))
-    by_position, by_text = np.split(places, [order * len(grams.owners)])
+    counts, rows = stacked(len(keys), (asked, counts_in(answers, _COUNTS)), (hot, head.hot[1].take(hot_rows, axis=0)))
+    by_position, by_text = np.split(rows.take(places), [order * len(grams.owners)])
     by_position, by_text = by_position.reshape(order, -1), by_text.reshape(order + 1, -1)
 
-    words = np.delete(np.arange(len(grams.owners)), grams.beginnings)
-    owners = grams.owners[words]
-    trained_on = np.flatnonzero(copies[owners])
-    known, rest, lost = 0.0, 1.0, copies[owners[trained_on]]
-    for n in range(order, 0, -1):
-        gram, context = by_position[n - 1][words], by_position[n - 2][words - 1] if n > 1 else by_text[0][owners]
-        followers = counts.take(context, axis=0)[:, 1:]
-        level = _Level(owners, gram, context, counts[:, 0][gram], followers, counts[by_text[n], 1:])
-        lost = level.leave_out(trained_on, lost)
-        own, back_off = level.shares()
-        known, rest = known + rest * own, rest * back_off
+    means, lacks_model = np.empty((2, len(copies))), np.empty(len(copies), bool)
+    for texts in _alike_texts(grams.lengths, copies):
+        owners, words = repeat_with_index(grams.lengths[texts] + 1)
+        words += (grams.beginnings[texts] + 1)[owners]
+        contexts = by_text[0][texts][owners], *by_position[:-1].take(words - 1, axis=1)
+        orders = zip(by_position.take(words, axis=1), contexts, by_text[1:, texts])
+        levels = [_Level.of(counts, owners, *own_rows) for own_rows in orders]
+        *probabilities, vocabulary = _interpolate(levels, copies[texts][owners], min_vocabulary)
+        means[:, texts] = [np.bincount(owners, np.log(each)) / (grams.lengths[texts] + 1) for each in probabilities]
+        lacks_model[texts] = np.bincount(owners, vocabulary > 1) == 0
 
-    vocabulary = sum(level.followers.T[1:]) + 1
-    lacks_model = np.bincount(owners, vocabulary > 1) == 0
     scores = {name: _listed(chunk, name) for name in ("doc_id", "lang", "n_words")}
-    for name, probabilities in (
-        ("perplexity", known + rest / np.maximum(vocabulary, min_vocabulary)),
-        ("word_perplexity", own + back_off / vocabulary),
-    ):
-        mean = np.bincount(owners, np.log(probabilities)) / (grams.lengths + 1)
+    for name, mean in zip(("perplexity", "word_perplexity"), means):
         scores[name] = pa.array(np.exp(-mean), mask=lacks_model)
     return pa.table(scores | {"repetition": grams.repetition()})
 
 
+def _alike_texts(lengths: np.ndarray, copies: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of texts with about ``_WORDS_AT_ONCE`` words together, of which all were trained on or none."""
+    for texts in np.flatnonzero(copies), np.flatnonzero(copies == 0):
+        starts, sizes = runs_of(np.cumsum(lengths[texts] + 1) // _WORDS_AT_ONCE)
+        yield from (texts[start : start + size] for start, size in zip(starts, sizes))
+
+
+def _interpolate(levels: list["_Level"], lost: np.ndarray, min_vocabulary: int) -> tuple[np.ndarray, ...]:
+    """For each word: its probability, that under the lowest order alone, and the size of the vocabulary.
+
+    From the highest order down, a word's probability is ``known`` plus ``rest`` times that below.
+    """
+    known, rest = 0.0, 1.0
+    for level in reversed(levels):
+        if lost.any():
+            lost = level.leave_out(lost)
+        own, back_off = level.shares()
+        known, rest = known + rest * own, rest * back_off
+    vocabulary = sum(levels[0].followers.T[1:], np.int64(1))
+    return known + rest / np.maximum(vocabulary, min_vocabulary), own + back_off / vocabulary, vocabulary
+
+
 class _Level(NamedTuple):
-    """One order of a chunk: the ``tallies`` of each text, and all else by word."""
+    """One order of some texts: the ``tallies`` of each text, and all else by word."""
 
     owners: np.ndarray
     grams: np.ndarray
@@ -497,28 +529,36 @@ class _Level(NamedTuple):
     followers: np.ndarray
     tallies: np.ndarray
 
-    def leave_out(self, words: np.ndarray, lost: np.ndarray) -> np.ndarray:
-        """Take so much off the n-grams of some words, for their own texts only. Returns the same for the order below.
+    @classmethod
+    def of(cls, table: np.ndarray, owners: np.ndarray, grams: np.ndarray, contexts: np.ndarray, tallies: np.ndarray):
+        """From the rows that the n-grams, their contexts and the texts' tallies have in a table of counts."""
+        counts, followers = table.take(grams, axis=0)[:, 0], table.take(contexts, axis=0)[:, 1:]
+        return cls(owners, grams, contexts, counts, followers, table[tallies, 1:].astype(np.int64))
+
+    def leave_out(self, lost: np.ndarray) -> np.ndarray:
+        """Take so much off each word's n-gram, for its own text only. Returns the same for the order below.
 
         There, an n-gram loses 1 for each longer one that is gone altogether.
         """
-        owners, texts = self.owners[words], len(self.tallies)
-        gram, first = _distinct(self.grams[words] * texts + owners)
-        before = self.counts[words[first]]
+        texts = len(self.tallies)
+        gram, first = _distinct(self.grams * texts + self.owners)
+        before, owners = self.counts[first], self.owners[first]
         after = np.maximum(before - sums_by(gram, lost[:, None], len(first))[:, 0], 0)
-        context, contexts = factorize(self.contexts[words[first]] * texts + owners[first])
-        self.counts[words] = after[gram]
-        change = sums_by(context, _as_follower(after) - _as_follower(before), len(contexts))
-        self.followers[words] += change[context[gram]]
-        self.tallies[:] += sums_by(owners[first], _as_tally(after) - _as_tally(before), texts)
-        return np.bincount(first[(after == 0) & (before > 0)], minlength=len(words))
+        context, contexts = factorize(self.contexts[first] * texts + owners)
+        self.counts[:] = after[gram]
+        context_of_word = context[gram]
+        for followers, change in zip(self.followers.T, (_as_follower(after) - _as_follower(before)).T):
+            followers += np.bincount(context, change, len(contexts)).astype(followers.dtype)[context_of_word]
+        self.tallies[:] += sums_by(owners, _as_tally(after) - _as_tally(before), texts)
+        return np.bincount(first[(after == 0) & (before > 0)], minlength=len(gram))
 
     def shares(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's discounted share of its context's total, and the share that is left for the order below."""
         discounts, (total, *followers) = _discounts(self.tallies), self.followers.T
-        kept = self.counts - discounts[np.minimum(self.counts, 3), self.owners]
-        freed = sum(discount[self.owners] * count for discount, count in zip(discounts[1:], followers))
-        return kept / np.maximum(total, 1), np.where(freed > 0, freed / np.maximum(total, 1), 1.0)
+        kept = self.counts - discounts.T.ravel().take(4 * self.owners + np.minimum(self.counts, 3))
+        freed = sum(discount.take(self.owners) * count for discount, count in zip(discounts[1:], followers))
+        total = np.maximum(total, 1, dtype=np.float64)
+        return kept / total, np.where(freed > 0, freed / total, 1.0)
 
 
 def _discounts(tallies: np.ndarray) -> np.ndarray:

@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from semblance.llm import jobs, kneser_ney, quality
+from semblance.llm import count_tables, jobs, kneser_ney, quality
 from tests.helpers import rows_moved
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, stored, untidy
 
@@ -117,6 +118,37 @@ def test_the_number_of_turns_changes_no_score(spark, monkeypatch):
     assert by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs.where("doc_id < 10")), hot_grams=50)) == whole
 
 
+def test_keys_and_texts_are_not_shuffled_in_the_same_step(spark, monkeypatch):
+    docs, plans, saved = documents(spark, [prose(seed, 300, 900) for seed in range(5)]), [], kneser_ney.saved
+
+    def watched(scores, purpose):
+        plans.append(scores._jdf.queryExecution().optimizedPlan().toString())
+        return saved(scores, purpose)
+
+    monkeypatch.setattr(kneser_ney, "saved", watched)
+    assert len(by_id(kneser_ney.perplexities(docs, kneser_ney.train(docs), hot_grams=0))) == 5
+    assert plans and not any("MapInArrow" in plan or "FlatMapGroupsInArrow" in plan for plan in plans)
+
+
+def test_a_score_does_not_depend_on_the_texts_that_are_worked_on_with_it(spark):
+    docs = documents(spark, [*(prose(seed, 9000, 900) for seed in range(12)), None]).coalesce(1)
+    docs = docs.withColumn("copies", (F.col("doc_id") % 3 > 0).cast("int"))
+    model = kneser_ney.train(docs.where("copies = 1"))
+    together = by_id(kneser_ney.perplexities(docs, model, left_out="copies"))
+    for key in (9, 10):
+        alone = kneser_ney.perplexities(docs.where(F.col("doc_id") == key), model, left_out="copies")
+        assert by_id(alone) == {key: together[key]}
+
+
+@pytest.mark.parametrize("count, size", [(255, 4), (2**30 - 1, 4), (2**40, 8)])
+def test_counts_are_narrow_where_they_can_be_and_their_sums_never_overflow(count, size):
+    keys = np.array([7, 2, 7, 7], np.uint64)
+    counts = count_tables.counts_in(count_tables.pack(np.zeros(4, np.int32), keys, np.tile([count, 1], (4, 1))), 2)
+    distinct, sums = count_tables.summed(keys, counts)
+    assert counts.itemsize == size
+    assert (distinct.tolist(), sums.tolist()) == ([2, 7], [[count, 1], [3 * count, 3]])
+
+
 def test_junk_goes_and_clean_text_stays_even_if_learnt_by_heart(spark):
     clean = [prose(seed, 200, 500) for seed in range(80)]
     # Junk that is made up for the test.
